@@ -1,0 +1,48 @@
+"""Small operations on output folders, through the file system that Spark itself uses."""
+
+import json
+import logging
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+logger = logging.getLogger(__name__)
+
+_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the output of an earlier run and marks its own once it is whole."""
+    writer = rows.write.mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    files, marker = _locate(spark, f"{path}/{_MARKER}")
+    return files.exists(marker)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under ``path``; none if it does not exist."""
+    files, folder = _locate(spark, path)
+    if not files.exists(folder):
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(folder)]
+
+
+def write_report(spark: SparkSession, out_dir: str, figures: Mapping[str, Any]) -> None:
+    """Log a job's headline figures and keep them beside its output as ``report.json``."""
+    logger.info("%s: %s", out_dir, json.dumps(figures, default=float))
+    files, location = _locate(spark, f"{out_dir}/report.json")
+    stream = files.create(location, True)
+    try:
+        stream.write(json.dumps(figures, default=float, indent=2).encode())
+    finally:
+        stream.close()
