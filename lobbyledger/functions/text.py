@@ -62,6 +62,12 @@ def upper_words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(f"{LETTER_OR_DIGIT}+"), 0)
 
 
+def lower_words(text: ColumnOrName, min_letters: int = 1) -> Column:
+    """The distinct runs of at least ``min_letters`` letters in ``text``, in lower case."""
+    runs = F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
+    return F.array_distinct(runs)
+
+
 def form_encode(text: ColumnOrName) -> Column:
     """Encode a query parameter as RFC 3986 asks; Java's encoder differs on ``*`` and ``~``."""
     encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))

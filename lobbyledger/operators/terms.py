@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.lists import distinct_values, or_empty_list
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
-from lobbyledger.functions.text import holds_whole_word, non_empty, null_to_empty
+from lobbyledger.functions.text import holds_whole_word, lower_words, non_empty, null_to_empty
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.spend import labelled
 from lobbyledger.session import materialize
@@ -156,8 +156,7 @@ def suggest_keywords(
     Words have four letters or more and hold none of the topic's keywords. The score is the filings
     inside the topic that use the word, over those outside plus ``damping``.
     """
-    long_words = F.regexp_extract_all(F.lower("specific_issues"), F.lit(r"\p{L}{4,}"), 0)
-    word = F.explode(F.array_distinct(long_words)).alias("word")
+    word = F.explode(lower_words("specific_issues", min_letters=4)).alias("word")
     everywhere = filings.select(word).groupBy("word").agg(F.count("*").alias("n_all"))
     inside = (
         match_topics(filings, of_kind(terms, ISSUE_CODE))

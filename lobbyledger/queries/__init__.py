@@ -22,6 +22,10 @@ AREAS = [
     "agencies",
     "registrants",
     "reports",
+    "streams",
+    "network",
+    "estimates",
+    "models",
 ]
 
 
