@@ -13,10 +13,17 @@ def decode_object(text: ColumnOrName, struct_type: str) -> Column:
     after the first value. The text is therefore decoded inside an envelope, whose closing member
     is reached only if the text before it was complete and had no tail.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":true}')),
-        f"content {struct_type}, envelope_closed boolean",
-        {"allowSingleQuotes": "false"},
-    )
-    # Going through a one-element array parses the text once for both members.
-    return F.transform(F.array(envelope), lambda e: F.when(e["envelope_closed"], e["content"]))[0]
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":true}'))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful"}
+    closed = "envelope_closed boolean"
+
+    def content(decoded: Column) -> Column:
+        # A doubtful text has broken syntax or just a member of another type. A pass that skips
+        # over the content fails only on the former.
+        skimmed = F.from_json(envelope, closed, options)
+        sound = decoded["doubtful"].isNull() | skimmed["envelope_closed"]
+        return F.when(decoded["envelope_closed"] & sound, decoded["content"])
+
+    # Going through a one-element array parses the text once for all members.
+    decoded = F.from_json(envelope, f"content {struct_type}, {closed}, doubtful string", options)
+    return F.transform(F.array(decoded), content)[0]

@@ -1,8 +1,8 @@
 """Scoring which engagements between a company and a firm are about to end."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
@@ -52,6 +52,16 @@ def _engagement_quarters(filings: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression, so that scoring needs no model."""
+    examples = training.select(
+        array_to_vector("signs").alias("features"), as_double("ended").alias("label")
+    )
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+    terms = [F.col("signs")[n] * float(weight) for n, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def predict_engagement_end(
     filings: DataFrame, train_until: int, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -63,20 +73,16 @@ def predict_engagement_end(
     index = F.col("quarter_index")
     last_trained = index_of(train_until, 4)
     last_reported = index_of(study.last_year, study.quarters_covered)
-    quarters = materialize(_engagement_quarters(filings, study)).withColumns(
-        {"features": array_to_vector("signs"), "label": as_double("ended")}
-    )
+    quarters = materialize(_engagement_quarters(filings, study))
     training = quarters.where(index <= last_trained - SILENT_QUARTERS)
-    recent = quarters.where(index > last_trained)
 
     n_quarters, n_ended = training.agg(F.count("*"), F.count_if("ended")).first()
     if 0 < n_ended < n_quarters:
-        recent = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(recent)
-        probability = vector_to_array("probability")[1]
+        probability = _fit_probability(training)
     else:
         # With one outcome or none to learn from, only a smoothed base rate can be given.
         probability = F.lit((n_ended + 1) / (n_quarters + 2))
-    return recent.select(
+    return quarters.where(index > last_trained).select(
         *PAIR,
         year_of(index).alias("year"),
         quarter_of(index).alias("quarter"),

@@ -51,7 +51,7 @@ def first_requests(aliases: DataFrame, years: list[int]) -> DataFrame:
 
 def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column) -> DataFrame:
     """Aggregate the attempts at each page from a requested one on. No body is shuffled."""
-    outline = decode_object("body", "struct<next: string, results: array<struct<>>>")
+    outline = decode_object("body", "struct<count: string, next: string, results: array<struct<>>>")
     readable = F.col("page").isNotNull()
     attempts = with_page(responses, outline).withColumns(
         {
@@ -147,6 +147,34 @@ def resume_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each chain, the filings that the service announced beside those on its landed pages.
+
+    A chain can end properly and still be short, if the listing changed while it was being paged.
+    Its ``status`` is ``unknown`` until a landed page has announced a count.
+    """
+    landing = F.when(F.col("readable"), F.col("response_id"))
+    pages = _summarize_pages(
+        requests,
+        responses,
+        F.min_by("n_results", landing).alias("n_results"),
+        F.min_by(F.col("page.count").try_cast("bigint"), landing).alias("announced"),
+    )
+    chains = pages.groupBy(CHAIN).agg(
+        F.count("n_results").alias("n_pages"),
+        F.sum("n_results").alias("n_landed"),
+        F.max("announced").alias("n_announced"),
+    )
+    status = (
+        F.when(F.col("n_landed") < F.col("n_announced"), "short")
+        .when(F.col("n_landed") > F.col("n_announced"), "surplus")
+        .when(F.col("n_landed") == F.col("n_announced"), "complete")
+        .otherwise("unknown")
+    )
+    every_chain = requests.select(CHAIN).join(chains, CHAIN, "left")
+    return every_chain.fillna(0, ["n_pages", "n_landed"]).withColumn("status", status)
+
+
 def filings_from_pages(
     pages: DataFrame, aliases: DataFrame, text_member: str = ISSUE_TEXT_MEMBER
 ) -> DataFrame:

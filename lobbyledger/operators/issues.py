@@ -3,31 +3,40 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.lists import distinct_agencies, distinct_values, pack
-from lobbyledger.functions.numbers import portion, ratio, total
+from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.ingest import union_batches
 from lobbyledger.operators.spend import dated
 from lobbyledger.session import materialize
 
+NO_CODE = "(none)"
+
 # A House or Senate bill number that does not continue a word or an abbreviation such as "U.S.".
 _CITATION = r"(?=[HhSs])(?<![\p{L}0-9.'])(?i:H\.R\.|HR|S\.|S) ?[0-9]{1,5}(?![0-9])"
 
 
-def issue_code_trend(filings: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Filings and spend per sector, year and issue code. ``split_usd`` adds up across the codes."""
-    paid = dated(filings).where(F.col("lobbying_spend") > 0)
-    per_company = (
-        paid.withColumn("codes", distinct_values("issue_codes"))
+def _spend_by_code(filings: DataFrame) -> DataFrame:
+    """Filings and spend per company, year and code: in full, and ``split`` evenly over codes."""
+    usd = or_zero("lobbying_spend")
+    return (
+        dated(filings)
+        .withColumn("codes", distinct_values("issue_codes"))
         .withColumn("issue_code", F.explode_outer("codes"))
-        .fillna({"issue_code": "(none)"})
+        .fillna({"issue_code": NO_CODE})
         .groupBy("company", "year", "issue_code")
         .agg(
             F.count("*").alias("n_filings"),
-            F.sum("lobbying_spend").alias("full_usd"),
-            F.sum(portion("lobbying_spend", F.greatest(F.size("codes"), F.lit(1)))).alias("split"),
+            F.sum(usd).alias("full_usd"),
+            F.sum(portion(usd, F.greatest(F.size("codes"), F.lit(1)))).alias("split"),
         )
     )
+
+
+def issue_code_trend(filings: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Filings and spend per sector, year and issue code. ``split_usd`` adds up across the codes."""
+    per_company = _spend_by_code(filings.where(F.col("lobbying_spend") > 0))
     return (
         require_sector(per_company, sectors)
         .groupBy("sector", "year", "issue_code")
@@ -40,6 +49,40 @@ def issue_code_trend(filings: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
+def growth_by_issue(filings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Break each company's growth in mean annual spend down into its issue codes.
+
+    ``contribution_pct`` is in points of the company's growth, and adds up to it. Only companies
+    that filed in both periods have rows.
+    """
+    early = F.col("year") < study.split_year
+    by_code = (
+        _spend_by_code(filings)
+        .groupBy("company", "issue_code")
+        .agg(total("split", early).alias("pre_usd"), total("split", ~early).alias("post_usd"))
+    )
+    histories = (
+        dated(filings)
+        .groupBy("company", "year")
+        .agg(total("lobbying_spend").alias("usd"))
+        .groupBy("company")
+        .agg(
+            F.count_if(early).alias("pre_years"),
+            F.count_if(~early).alias("post_years"),
+            ratio(total("usd", early), F.count_if(early)).alias("baseline"),
+        )
+        .where((F.col("pre_years") > 0) & (F.col("post_years") > 0))
+    )
+    pre, post = ratio("pre_usd", "pre_years"), ratio("post_usd", "post_years")
+    return by_code.join(histories, "company").select(
+        "company",
+        "issue_code",
+        pre.alias("pre_avg_usd"),
+        post.alias("post_avg_usd"),
+        (ratio(post - pre, "baseline") * 100).alias("contribution_pct"),
+    )
+
+
 def cited_bills(text: str) -> Column:
     """The distinct bills that a text cites, written like ``HR 12`` and ``S 7``."""
 

@@ -80,6 +80,33 @@ def growth_rates(annual: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return with_growth(period_averages(annual, study), study)
 
 
+def signal_sensitivity(annual: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each company's growth and signal under three treatments of the partly reported last year.
+
+    Counted ``as_filed``, that year drags the later mean down. It can also be ``annualized`` or left
+    out (``closed_years``). A signal is ``robust`` if all three agree.
+    """
+    usd, year = F.col("annual_spend_usd"), F.col("year")
+    closed = F.when(year != study.last_year, usd)
+    # Scaling every year keeps the sums exact, and does not change growth.
+    treatments = {
+        "as_filed": usd,
+        "annualized": F.coalesce(closed * study.quarters_covered, usd * len(QUARTERS)),
+        "closed_years": closed,
+    }
+    figures, signals = [], []
+    for name, amount in treatments.items():
+        pre, post = (
+            ratio(F.sum(F.when(period, amount)), F.count(F.when(period, amount)))
+            for period in (year < study.split_year, year >= study.split_year)
+        )
+        signals.append(classify_signal(pre, post, study))
+        figures.append(percent_change(pre, post).alias(f"{name}_pct"))
+        figures.append(signals[-1].alias(f"{name}_signal"))
+    robust = F.least(*signals) == F.greatest(*signals)
+    return annual.groupBy("company").agg(*figures, robust.alias("robust"))
+
+
 def yoy_growth(annual: DataFrame) -> DataFrame:
     """Each year's change on the calendar year before; null after a gap. Nothing is annualized."""
     years = Window.partitionBy("company").orderBy("year")

@@ -68,8 +68,10 @@ def export_dashboards(
 ) -> dict[str, DataFrame]:
     """Write the four dashboard tables, and return them as they read back from the files."""
     findings = publish(filings, sectors, out_dir, study, dashboard_names(study))
+    spark = filings.sparkSession
+    # CSV cannot tell '' from null, but no dashboard has a row without a company.
     return {
-        name: read_exported_csv(filings.sparkSession, f"{out_dir}/{name}", table.schema)
+        name: read_exported_csv(spark, f"{out_dir}/{name}", table.schema).fillna({"company": ""})
         for name, table in dashboard_tables(findings, study).items()
     }
 

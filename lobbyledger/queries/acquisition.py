@@ -44,6 +44,13 @@ def crawl_resume_plan(spark: SparkSession, data_dir: str, out_dir: str | None =
     return plan.withColumnRenamed("page_no", "resume_page")
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for each chain that as many filings landed as the service said there are."""
+    tables = Tables(spark, data_dir)
+    requests = crawl.first_requests(tables.aliases, DEFAULT_STUDY.years)
+    return crawl.crawl_coverage(requests, tables.responses)
+
+
 def scan_filing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every filing on the landed pages, and quarantine the pages that cannot be read."""
     responses = Tables(spark, data_dir).responses
@@ -111,13 +118,25 @@ SELECT client_name, filing_year, page_no, response_id, retries,
 FROM reached
 """
 
-CRAWL_RESUME_PLAN_SQL = f"""
-WITH RECURSIVE {RESPONSES_SQL}, {CHAINS_SQL},
+LANDED_ANSWERS_SQL = """
 answers AS (
-    SELECT * FROM responses WHERE page IS NOT NULL
+    SELECT * FROM responses WHERE page IS NOT NULL AND page_no >= 1
     QUALIFY row_number() OVER (
         PARTITION BY client_name, filing_year, page_no ORDER BY response_id) = 1
-), {WALK_SQL}
+)"""
+
+CRAWL_COVERAGE_SQL = f"""
+WITH {RESPONSES_SQL}, {CHAINS_SQL}, {LANDED_ANSWERS_SQL}
+SELECT client_name, filing_year, count(page) AS n_pages,
+       coalesce(sum(json_array_length(page, '$.results')), 0)::BIGINT AS n_landed,
+       max(TRY_CAST(page ->> 'count' AS BIGINT)) AS n_announced,
+       coalesce(['short', 'complete', 'surplus'][sign(n_landed - n_announced) + 2], 'unknown')
+           AS status
+FROM chains LEFT JOIN answers USING (client_name, filing_year) GROUP BY client_name, filing_year
+"""
+
+CRAWL_RESUME_PLAN_SQL = f"""
+WITH RECURSIVE {RESPONSES_SQL}, {CHAINS_SQL}, {LANDED_ANSWERS_SQL}, {WALK_SQL}
 SELECT client_name, filing_year, page_no AS resume_page, count(response_id) AS attempts,
        arg_max_null(http_status, response_id) AS last_status,
        arg_max(fetched_at, response_id) AS last_attempt_at

@@ -24,6 +24,12 @@ def agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(agencies.rank_agencies(agencies.agency_spend(listings)))
 
 
+def top_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each company's three main agencies in one line, highest spend first."""
+    listings = agencies.explode_agencies(Tables(spark, data_dir).filings)
+    return agencies.top_agencies(agencies.agency_spend(listings))
+
+
 def agency_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each agency and year, the five companies that spend most on reaching it."""
     return with_doubles(agencies.agency_top_companies(Tables(spark, data_dir).filings))
@@ -55,6 +61,11 @@ SELECT company, agency, sum(usd)::DOUBLE AS spend, count(*) AS n_listings,
 FROM listings WHERE company IS NOT NULL GROUP BY company, agency
 """
 
+TOP_AGENCIES_SQL = f"""
+SELECT company, string_agg(agency, ', ' ORDER BY agency_rank) AS top_agencies
+FROM ({AGENCY_SPEND_SQL}) WHERE agency_rank <= 3 GROUP BY company
+"""
+
 AGENCY_TOP_COMPANIES_SQL = f"""
 WITH {SPENT_SQL}, {LISTINGS_SQL}, {CONTACTS_SQL}
 SELECT agency, year,

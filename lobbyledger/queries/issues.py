@@ -14,6 +14,11 @@ def issue_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(issues.issue_code_trend(tables.filings, tables.sectors))
 
 
+def growth_by_issue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which policy areas account for each company's change in spend from 2022."""
+    return issues.growth_by_issue(Tables(spark, data_dir).filings)
+
+
 def bill_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bills that filings cite, and who spends most on each per year."""
     return with_doubles(issues.bill_mentions(Tables(spark, data_dir).filings))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger.network import centrality, coalitions, graph, names, reach
-from lobbyledger.queries.shared_sql import SPENT_SQL
+from lobbyledger.queries.shared_sql import SPENT_SQL, UPPER_SQL
 from lobbyledger.sources.tables import Tables
 
 
@@ -54,10 +54,10 @@ reached(sector, company, leader, hops) USING KEY (sector, company) AS (
 SELECT * FROM reached
 """
 
-CLIENT_NAME_CLUSTERS_SQL = r"""
+CLIENT_NAME_CLUSTERS_SQL = rf"""
 WITH RECURSIVE named AS (
     SELECT DISTINCT client.name AS name, client_id,
-           regexp_replace(upper(replace(client.name, 'ß', 'SS')), '[^\pL\p{Nd}]', '', 'g') AS spelt
+           regexp_replace({UPPER_SQL.format("client.name")}, '[^\pL\p{{Nd}}]', '', 'g') AS spelt
     FROM raw_filings WHERE client.name <> ''
 ),
 links AS (

@@ -11,6 +11,7 @@ from lobbyledger.queries.shared_sql import (
     ARCHIVE_SQL,
     CORRIDOR_WORDS_SQL,
     FLAT_COLUMNS_SQL,
+    UPPER_SQL,
 )
 from lobbyledger.session import new_folder
 from lobbyledger.sources.tables import Tables
@@ -144,13 +145,13 @@ WHERE client.name <> ''
 GROUP BY ALL
 """
 
-ALIAS_SUGGESTIONS_SQL = r"""
+ALIAS_SUGGESTIONS_SQL = rf"""
 WITH unlisted AS (
     SELECT client.name AS name FROM raw_filings EXCEPT SELECT alias FROM company_aliases
 ),
 cores AS (
     SELECT name, array_to_string([
-        word FOR word IN regexp_extract_all(replace(upper(name), 'ẞ', 'SS'), '[\pL\p{Nd}]+')
+        word FOR word IN regexp_extract_all({UPPER_SQL.format("name")}, '[\pL\p{{Nd}}]+')
         IF word NOT IN ('THE', 'INC', 'CORP', 'CORPORATION', 'CO', 'COMPANY', 'LLC', 'LTD')
     ], '') AS core
     FROM (SELECT name FROM unlisted UNION SELECT alias FROM company_aliases)

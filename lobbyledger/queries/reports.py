@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger.operators import profiles
-from lobbyledger.plans import publishing
+from lobbyledger.plans import prose, publishing
 from lobbyledger.plans.analysis import analyse_pull
 from lobbyledger.queries.shared_sql import (
     CORRIDOR_CODES_SQL,
@@ -13,6 +13,7 @@ from lobbyledger.queries.shared_sql import (
     LISTINGS_SQL,
     PULL_SQL,
     SPENT_SQL,
+    UPPER_SQL,
     YEARLY_SQL,
 )
 from lobbyledger.session import materialize, new_folder
@@ -63,6 +64,17 @@ def brief_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.select("company", "total_text", "growth_text", "is_sample", "prompt")
 
 
+def generate_brief_prose(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    writer: prose.Writer = prose.FACT_DRAFTS,
+) -> DataFrame:
+    """Have every company's brief written and stored; without a ``writer``, as a draft of facts."""
+    prompts = profiles.brief_prompts(_profiles(Tables(spark, data_dir)))
+    return prose.generate_briefs(prompts, writer, f"{out_dir or new_folder(spark, 'prose')}/briefs")
+
+
 def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the company report: a title, a line of figures and the supplied prose for each."""
     tables = Tables(spark, data_dir)
@@ -142,7 +154,7 @@ latest AS (
         FROM yearly GROUP BY company
     )
 )
-SELECT company, upper(replace(company, 'ß', 'SS')) AS title,
+SELECT company, {UPPER_SQL.format("company")} AS title,
        printf('Sector: %s  |  6yr Total: $%.1fM  |  Signal: %s  |  2025 YoY: %s',
               coalesce(sector, 'n/a'), coalesce(total_m, 0), coalesce(brief_signal, 'UNKNOWN'),
               coalesce(printf('%.1f%%', yoy), 'n/a')) AS metrics_line,

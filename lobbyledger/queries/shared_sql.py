@@ -6,6 +6,8 @@ AMOUNT_SQL = f"CASE WHEN {IS_NUMBER_SQL} THEN TRY_CAST(trim({{0}}) AS DECIMAL(18
 WHOLE_NUMBER_SQL = f"""
     CASE WHEN {IS_NUMBER_SQL} AND TRY_CAST({{0}} AS DOUBLE) % 1 = 0
          THEN TRY_CAST(TRY_CAST({{0}} AS DOUBLE) AS INTEGER) END"""
+# DuckDB's upper() maps one character to one, so those that become two are spelt out first.
+UPPER_SQL = "upper(replace(replace(replace({0}, 'ß', 'ss'), 'ﬁ', 'fi'), 'ﬂ', 'fl'))"
 CORRIDOR_WORDS_SQL = """
     coalesce(regexp_matches(lower({0}), 'india|icet|quad|dtti|major defense partner'
         || '|initiative on critical|hal |bangalore|mumbai|new delhi|rupee|indo-pacific'), false)"""

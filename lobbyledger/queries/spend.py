@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbyledger.config import DEFAULT_STUDY
 from lobbyledger.operators import spend
 from lobbyledger.queries.results import with_doubles
-from lobbyledger.queries.shared_sql import GROWTH_PCT_SQL, GROWTH_SQL, SPENT_SQL, YEARLY_SQL
+from lobbyledger.queries.shared_sql import (
+    GROWTH_PCT_SQL,
+    GROWTH_SQL,
+    SIGNAL_SQL,
+    SPENT_SQL,
+    YEARLY_SQL,
+)
 from lobbyledger.sources.tables import Tables
 
 
@@ -24,6 +30,11 @@ def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.growth_rates(_annual(spark, data_dir))
 
 
+def signal_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose urgency signal hinges on how the half-reported last year is counted."""
+    return spend.signal_sensitivity(_annual(spark, data_dir))
+
+
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company's change in spend from one year to the next."""
     return with_doubles(spend.yoy_growth(_annual(spark, data_dir)))
@@ -81,6 +92,28 @@ SELECT company, pre AS pre_2022_avg, post AS post_2022_avg, growth_pct, signal,
 FROM growth
 """
 
+SIGNAL_SENSITIVITY_SQL = f"""
+WITH {SPENT_SQL}, {YEARLY_SQL},
+treated AS (
+    SELECT company, year, factor, usd * CASE year WHEN 2025 THEN nullif(factor, 0) ELSE 1 END AS usd
+    FROM (SELECT *, unnest([0, 1, 2]) AS factor FROM yearly)
+),
+judged AS (
+    SELECT *, {GROWTH_PCT_SQL} AS growth_pct, {SIGNAL_SQL} AS signal FROM (
+        SELECT company, factor,
+               (sum(usd) FILTER (year < 2022))::DOUBLE / count(usd) FILTER (year < 2022) AS pre,
+               (sum(usd) FILTER (year >= 2022))::DOUBLE / count(usd) FILTER (year >= 2022) AS post
+        FROM treated GROUP BY ALL
+    )
+)
+SELECT company, f.growth_pct AS as_filed_pct, f.signal AS as_filed_signal,
+       a.growth_pct AS annualized_pct, a.signal AS annualized_signal,
+       c.growth_pct AS closed_years_pct, c.signal AS closed_years_signal,
+       f.signal = a.signal AND f.signal = c.signal AS robust
+FROM judged f JOIN judged a USING (company) JOIN judged c USING (company)
+WHERE f.factor = 1 AND a.factor = 2 AND c.factor = 0
+"""
+
 YOY_GROWTH_SQL = f"""
 WITH {SPENT_SQL}, {YEARLY_SQL}
 SELECT company, year, post AS annual_spend_usd, pre AS previous_usd, {GROWTH_PCT_SQL} AS yoy_pct

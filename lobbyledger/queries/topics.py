@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.config import INDIA_CORRIDOR
 from lobbyledger.functions.lists import pack
-from lobbyledger.operators import terms, topics
+from lobbyledger.operators import spend, terms, topics
 from lobbyledger.queries.results import with_doubles
 from lobbyledger.queries.shared_sql import (
     CORRIDOR_CODES_SQL,
@@ -29,6 +29,15 @@ def topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(topics.topic_trend(flagged, tables.sectors, INDIA_CORRIDOR))
 
 
+def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the corridor's share of each company's spend from exact dollars, small filers too."""
+    tables = Tables(spark, data_dir)
+    flagged = topics.flag_issue_codes(tables.filings, INDIA_CORRIDOR)
+    trend = topics.topic_trend(flagged, tables.sectors, INDIA_CORRIDOR)
+    annual = spend.annual_spend(tables.filings, tables.sectors)
+    return topics.topic_share(annual, trend, INDIA_CORRIDOR, round_inputs=False)
+
+
 def topic_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sectors on corridor spend, with subtotals by sector, by year and overall."""
     tables = Tables(spark, data_dir)
@@ -95,6 +104,19 @@ FROM spent WHERE year IS NOT NULL AND sector IS NOT NULL AND {CORRIDOR_CODES_SQL
 GROUP BY company, year, sector
 """
 
+TOPIC_SHARE_SQL = f"""
+WITH {SPENT_SQL}
+SELECT company, round_even(whole * 10, 0) / 10 + 0.0 AS total_spend_m,
+       round_even(part * 10, 0) / 10 + 0.0 AS india_spend_m,
+       round_even(part / nullif(whole, 0) * 100 * 10, 0) / 10 + 0.0 AS india_share_pct,
+       round_even((whole - part) * 10, 0) / 10 + 0.0 AS non_india_m
+FROM (
+    SELECT company, sum(usd)::DOUBLE / 1e6 AS whole,
+           coalesce(sum(usd) FILTER ({CORRIDOR_CODES_SQL}), 0)::DOUBLE / 1e6 AS part
+    FROM spent WHERE year IS NOT NULL AND sector IS NOT NULL GROUP BY company
+)
+"""
+
 TOPIC_SECTOR_ROLLUP_SQL = f"""
 WITH {SPENT_SQL}
 SELECT ['sector_year', 'sector', 'year', 'all'][grouping(sector, year) + 1] AS level, sector, year,

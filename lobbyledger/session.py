@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -10,8 +11,6 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import lobbyledger
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; speed on large or skewed input does.
@@ -96,4 +95,4 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def send_code_with_tasks() -> None:
     """Let Python tasks carry the library code they call, so that executors need no install."""
-    cloudpickle.register_pickle_by_value(lobbyledger)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -4,7 +4,7 @@ Each output is a folder of part files. A sorted table is in order across the fil
 output has to pass through a single task.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
@@ -55,12 +55,12 @@ def replace_filing_year(filings: DataFrame, path: str, year: int) -> None:
     The new files are staged and swapped in at the end, so a failed run keeps the old year.
     """
     fresh = filings.where(F.col("filing_year") == year)
-    written = Observation()
-    writer = replacing(fresh.observe(written, F.count("*").alias("rows")))
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("filing_year").parquet(path)
-    if not written.get["rows"]:
+    if fresh.isEmpty():
         # A dynamic overwrite only touches the years for which it has rows.
         replacing(fresh.drop("filing_year").limit(0)).parquet(f"{path}/filing_year={year}")
+    else:
+        writer = replacing(fresh).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("filing_year").parquet(path)
 
 
 def export_profiles(profiles: DataFrame, path: str, keyed: bool = False) -> None:

@@ -13,6 +13,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Protocol
 from urllib.parse import urljoin, urlsplit
 
@@ -96,6 +97,35 @@ def _next_url(url: str, body: str | None) -> str | None:
     return target if target and urlsplit(target)[:2] == urlsplit(url)[:2] else None
 
 
+def _attempts(url: str, transport: Transport, pacing: Pacing) -> Iterator[dict]:
+    """Ask for one page until the answer is no rate limit or the retries are used up."""
+    pause = pacing.page_pause_s * pacing.connections
+    for retry in range(pacing.max_retries + 1):
+        time.sleep(max(pause, pacing.rate_limit_wait_s) if retry else pause)
+        status, body = transport(url, pacing.timeout_s)
+        now = datetime.now(UTC).replace(tzinfo=None)
+        yield {"fetched_at": now, "http_status": status, "body": body}
+        if status != HTTP_RATE_LIMITED:
+            return
+
+
+def _fetch_chains(
+    batches: Iterator[pd.DataFrame], transport: Transport, pacing: Pacing
+) -> Iterator[pd.DataFrame]:
+    for request in itertools.chain.from_iterable(batch.itertuples() for batch in batches):
+        url, visited = request.url, set()
+        while url and url not in visited:
+            attempts = pd.DataFrame(_attempts(url, transport, pacing), dtype=object)
+            yield attempts.assign(
+                client_name=request.client_name,
+                filing_year=request.filing_year,
+                page_no=request.page_no + len(visited),
+            )
+            visited.add(url)
+            answer = attempts.iloc[-1]
+            url = _next_url(url, answer.body) if answer.http_status == HTTP_OK else None
+
+
 @dataclass(frozen=True)
 class LivePages:
     """Asks the service. Chains are spread over ``pacing.connections`` tasks."""
@@ -109,33 +139,7 @@ class LivePages:
         later_page = F.when(F.col("page_no") > 1, F.format_string("page=%d", "page_no"))
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
         work = requests.withColumn("url", F.concat_ws("&", first_page, later_page))
-        attempts = work.repartition(self.pacing.connections).mapInPandas(
-            self._fetch_chains, schemas.API_ATTEMPTS
-        )
+        fetch = partial(_fetch_chains, transport=self.transport, pacing=self.pacing)
+        attempts = work.repartition(self.pacing.connections).mapInPandas(fetch, schemas.API_ATTEMPTS)
         numbered = attempts.select(F.monotonically_increasing_id().alias("response_id"), "*")
         return materialize_table(numbered)
-
-    def _fetch_chains(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for request in itertools.chain.from_iterable(batch.itertuples() for batch in batches):
-            url, visited = request.url, set()
-            while url and url not in visited:
-                attempts = pd.DataFrame(self._attempts(url), dtype=object)
-                yield attempts.assign(
-                    client_name=request.client_name,
-                    filing_year=request.filing_year,
-                    page_no=request.page_no + len(visited),
-                )
-                visited.add(url)
-                answer = attempts.iloc[-1]
-                url = _next_url(url, answer.body) if answer.http_status == HTTP_OK else None
-
-    def _attempts(self, url: str) -> Iterator[dict]:
-        """Ask for one page until the answer is no rate limit or the retries are used up."""
-        pause = self.pacing.page_pause_s * self.pacing.connections
-        for retry in range(self.pacing.max_retries + 1):
-            time.sleep(max(pause, self.pacing.rate_limit_wait_s) if retry else pause)
-            status, body = self.transport(url, self.pacing.timeout_s)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield {"fetched_at": now, "http_status": status, "body": body}
-            if status != HTTP_RATE_LIMITED:
-                return
