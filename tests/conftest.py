@@ -4,6 +4,8 @@ import pytest
 
 from lobbyledger.session import build_session
 from lobbyledger.sources.tables import Tables
+from tests.awkward import awkward_tables
+from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +48,18 @@ def spread_out(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
