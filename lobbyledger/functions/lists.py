@@ -10,6 +10,9 @@ from lobbyledger.functions.text import non_empty, null_to_empty, strip
 LIST_SEPARATOR = "|"
 TEXT_SEPARATOR = " | "
 
+# The usual form of an entity object. Reading it by pattern is far cheaper than starting a parser.
+_PLAIN_ENTITY = r'\A\{"id": ?(?:0|[1-9][0-9]*+), ?"name": ?"([^"\\\x00-\x1f]*+)"\}\z'
+
 
 def or_empty_list(values: ColumnOrName) -> Column:
     return F.coalesce(values, F.array())
@@ -39,8 +42,11 @@ def issue_text(activities: ColumnOrName, max_chars: int | None = None) -> Column
 
 def entity_name(entity: Column) -> Column:
     """The name of a contacted body, which is filed as plain text or as a JSON object."""
-    named = decode_object(entity, "struct<name: string>")
-    return F.when(entity.startswith("{"), named["name"]).otherwise(entity)
+    return (
+        F.when(~entity.startswith("{"), entity)
+        .when(entity.rlike(_PLAIN_ENTITY), F.regexp_extract(entity, _PLAIN_ENTITY, 1))
+        .otherwise(decode_object(entity, "struct<name: string>")["name"])
+    )
 
 
 def agency_set(activities: ColumnOrName, max_agencies: int | None = None) -> Column:

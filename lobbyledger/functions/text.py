@@ -53,8 +53,8 @@ def mentions_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
 def holds_whole_word(text: ColumnOrName, word: ColumnOrName) -> Column:
     """Whether ``word`` occurs literally in ``text`` with no letter or digit on either side."""
     literal = F.regexp_replace(word, r"\p{Punct}", r"\\$0")
-    pattern = F.concat(F.lit(f"(?<!{LETTER_OR_DIGIT})"), literal, F.lit(f"(?!{LETTER_OR_DIGIT})"))
-    return F.rlike(text, pattern)
+    pattern = f"(?:\\A|[^{LETTER_OR_DIGIT}])%s(?!{LETTER_OR_DIGIT})"
+    return F.rlike(text, F.format_string(pattern, literal))
 
 
 def upper_words(text: ColumnOrName) -> Column:

@@ -24,8 +24,8 @@ def _indicators(lists: pd.Series, agencies: pd.Index) -> np.ndarray:
     return matrix
 
 
-def _fit_weights(companies: DataFrame, agencies: pd.Index, ridge: float) -> np.ndarray:
-    """Regress contact with each agency on contact with all others, in closed form (Steck, 2019).
+def _agency_similarities(companies: DataFrame, agencies: pd.Index) -> np.ndarray:
+    """The cosine between every two agencies' sets of companies (Deshpande and Karypis, 2004).
 
     Tasks count how often two agencies share a company, and Spark adds up their counts.
     """
@@ -40,14 +40,13 @@ def _fit_weights(companies: DataFrame, agencies: pd.Index, ridge: float) -> np.n
 
     partial = companies.select("known").mapInPandas(count_together, "cell long, count double")
     cells, counts = partial.groupBy("cell").sum("count").toArrow().columns
-    together = ridge * np.eye(len(agencies))
-    together.flat[cells.to_numpy()] += counts.to_numpy()
-    precision = np.linalg.inv(together)
-    return -precision / precision.diagonal()
+    together = np.zeros((len(agencies), len(agencies)))
+    together.flat[cells.to_numpy()] = counts.to_numpy()
+    return together / np.sqrt(np.outer(together.diagonal(), together.diagonal()))
 
 
 def recommend_agencies(
-    filings: DataFrame, directory: DataFrame, train_until: int, k: int = 5, ridge: float = 100.0
+    filings: DataFrame, directory: DataFrame, train_until: int, k: int = 5
 ) -> DataFrame:
     """For each company, the ``k`` listed agencies new to it that like companies contact most.
 
@@ -74,7 +73,7 @@ def recommend_agencies(
     if len(names) > MAX_AGENCIES:
         raise ValueError(f"Companies contact more than {MAX_AGENCIES} of the directory's agencies")
     agencies = pd.Index(sorted(name for (name,) in names), dtype=object)
-    weights = _fit_weights(companies, agencies, ridge)
+    weights = _agency_similarities(companies, agencies)
 
     def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

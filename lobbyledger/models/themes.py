@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import or_zero, ratio
 from lobbyledger.functions.text import lower_words, non_empty
-from lobbyledger.session import materialize
+from lobbyledger.session import materialize, spread
 
 _COLUMNS = """
     theme int, top_words string, year int, n_filings bigint, spend_usd double, spend_share double"""
@@ -43,11 +43,8 @@ def discover_themes(
         or_zero("lobbying_spend").alias("usd"),
         "specific_issues",
     )
-    # Inference costs far more than reading, so even a small table has to occupy every core.
-    if texts.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        texts = texts.repartition(spark.sparkContext.defaultParallelism)
     words = lower_words("specific_issues", min_letters=3).alias("words")
-    texts = materialize(texts.select("year", "usd", words))
+    texts = materialize(spread(texts).select("year", "usd", words))
     n_texts = texts.count()
     vocabulary = _vocabulary(texts, max(max_word_share * n_texts, 2), vocabulary_size)
     if not vocabulary:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import or_zero, total
-from lobbyledger.network.graph import Network
+from lobbyledger.network.graph import REGISTRANT, Network
 from lobbyledger.session import materialize
 
-# The steps between two checkpoints form one plan, and share one shuffle of the edges.
-_STEPS_PER_CHECKPOINT = 5
+# The steps between two checkpoints form one plan, and share one shuffle of the edges. Must be even.
+_STEPS_PER_CHECKPOINT = 4
 
 
 def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -68,11 +68,14 @@ def core_numbers(network: Network) -> DataFrame:
             .agg(F.max(F.least("core_number", "at_least")).alias("core_number"))
         )
 
-    values = network.nodes.select("node", F.col("degree").alias("core_number"))
-    earlier_sum, value_sum = None, values.agg(total("core_number")).first()[0]
+    firms = network.nodes.where(F.col("node_kind") == REGISTRANT)
+    firms = firms.select("node", F.col("degree").alias("core_number"))
+    earlier_sum, value_sum = None, firms.agg(total("core_number")).first()[0]
     while value_sum != earlier_sum:
+        # A step leads from one side of the network to the other, so the sides take turns.
         for _ in range(_STEPS_PER_CHECKPOINT):
-            values = step(values)
-        values = materialize(values)
-        earlier_sum, value_sum = value_sum, values.agg(total("core_number")).first()[0]
+            firms = step(firms)
+        firms = materialize(firms)
+        earlier_sum, value_sum = value_sum, firms.agg(total("core_number")).first()[0]
+    values = firms.union(step(firms))
     return network.describe(values.withColumn("core_number", F.col("core_number").cast("int")))

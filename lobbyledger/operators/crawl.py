@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lobbyledger import schemas
 from lobbyledger.functions.json import decode_object
 from lobbyledger.functions.lists import length
-from lobbyledger.functions.numbers import or_zero
+from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.functions.text import non_empty
 from lobbyledger.operators.entities import alias_owners
 from lobbyledger.operators.ingest import (
@@ -19,6 +19,7 @@ from lobbyledger.operators.ingest import (
     flatten_filings,
     parse_filings,
 )
+from lobbyledger.operators.ranking import first_per_key
 from lobbyledger.session import materialize
 from lobbyledger.sources.pages import (
     HTTP_OK,
@@ -33,6 +34,8 @@ CHAIN = ["client_name", "filing_year"]
 PAGE = [*CHAIN, "page_no"]
 OK = "ok"
 
+_PAGE_OUTLINE = "struct<count: string, next: string, results: array<struct<>>>"
+
 
 def request_grid(aliases: DataFrame, years: list[int], base_url: str) -> DataFrame:
     """One first-page request per alias listing and year."""
@@ -50,33 +53,40 @@ def first_requests(aliases: DataFrame, years: list[int]) -> DataFrame:
 
 
 def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate the attempts at each page from a requested one on. No body is shuffled."""
-    outline = decode_object("body", "struct<count: string, next: string, results: array<struct<>>>")
+    """Aggregate the attempts at each page of the requested chains. No body is shuffled.
+
+    Pages that were requested or linked to, but never tried, have a row with no attempts.
+    """
+    outline = decode_object("body", _PAGE_OUTLINE)
     readable = F.col("page").isNotNull()
-    attempts = with_page(responses, outline).withColumns(
-        {
-            "readable": readable,
-            "n_results": F.when(readable, length("page.results")).cast("bigint"),
-            "leads_on": non_empty("page.next"),
-        }
+    attempt = F.struct(
+        "response_id",
+        "fetched_at",
+        "http_status",
+        readable.alias("readable"),
+        F.col("page.count").try_cast("bigint").alias("announced"),
+        F.when(readable, length("page.results")).cast("bigint").alias("n_results"),
+        non_empty("page.next").alias("leads_on"),
+    )
+    and_linked = F.when(non_empty("page.next"), F.array(attempt, F.lit(None)))
+    attempts = (
+        with_page(responses, outline)
+        .select(*PAGE, F.posexplode(and_linked.otherwise(F.array(attempt))))
+        .select(*CHAIN, (F.col("page_no") + F.col("pos")).alias("page_no"), "col.*")
+        .unionByName(requests.select(PAGE), allowMissingColumns=True)
     )
-    pages = attempts.groupBy(PAGE).agg(F.count("*").alias("attempts"), *figures)
+    pages = attempts.groupBy(PAGE).agg(F.count("response_id").alias("attempts"), *figures)
     starts = requests.select(*CHAIN, F.col("page_no").alias("start"))
-    wanted = pages.join(starts, CHAIN).where(F.col("page_no") >= F.col("start"))
-    return materialize(wanted.drop("start"))
+    return pages.join(starts, CHAIN).where(F.col("page_no") >= F.col("start")).drop("start")
 
 
-def _last_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """The page at which the walk of each requested chain stops; it may have no response."""
-    leading = pages.where("leads_on").select(PAGE)
-    linked = leading.withColumn("page_no", F.col("page_no") + 1)
-    dead_ends = requests.select(PAGE).union(linked).join(leading, PAGE, "left_anti")
-    return dead_ends.groupBy(CHAIN).agg(F.min("page_no").alias("page_no"))
+def _is_dead_end() -> Column:
+    return ~F.col("leads_on").eqNullSafe(True)
 
 
 def _outcome() -> Column:
     return (
-        F.when(F.col("attempts").isNull(), "missing")
+        F.when(F.col("attempts") == 0, "missing")
         .when(F.col("response_id").isNull(), "rate_limited")
         .when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != HTTP_OK, "http_error")
@@ -93,30 +103,26 @@ def walk_chains(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     limited = F.col("http_status").eqNullSafe(HTTP_RATE_LIMITED)
     answer = F.when(~limited, F.col("response_id"))
-    answer_fields = ["http_status", "readable", "n_results", "leads_on"]
-    pages = _summarize_pages(
-        requests,
-        responses,
-        F.min(answer).alias("response_id"),
-        *[F.min_by(name, answer).alias(name) for name in answer_fields],
+    answer_fields = ["response_id", "http_status", "readable", "n_results", "leads_on"]
+    figures = [F.min_by(name, answer).alias(name) for name in answer_fields]
+    pages = materialize(
+        _summarize_pages(requests, responses, F.count_if(limited).alias("refusals"), *figures)
     )
-    retries = (
+    ends = pages.where(_is_dead_end()).groupBy(CHAIN).agg(F.min("page_no").alias("last_page"))
+    # Refusals that came after a page's answer belong to a later crawl, and are no retries.
+    refused_later = (
         responses.where(limited)
         .select(*PAGE, F.col("response_id").alias("refusal_id"))
-        .join(pages, PAGE)
-        .where(F.col("response_id").isNull() | (F.col("refusal_id") < F.col("response_id")))
+        .join(pages.where(F.col("refusals") > 0), PAGE)
+        .where(F.col("refusal_id") > F.col("response_id"))
         .groupBy(PAGE)
-        .agg(F.count("*").alias("retries"))
+        .agg(F.count("*").alias("later"))
     )
-    last = _last_pages(requests, pages)
-    passed = pages.join(last.withColumnRenamed("page_no", "last_page"), CHAIN).where(
-        F.col("page_no") < F.col("last_page")
-    )
-    reached = passed.drop("last_page").unionByName(last.join(pages, PAGE, "left"))
-    return reached.join(retries, PAGE, "left").select(
+    reached = pages.join(ends, CHAIN).where(F.col("page_no") <= F.col("last_page"))
+    return reached.join(refused_later, PAGE, "left").select(
         *PAGE,
         "response_id",
-        or_zero("retries").alias("retries"),
+        (F.col("refusals") - or_zero("later")).alias("retries"),
         _outcome().alias("outcome"),
         "n_results",
     )
@@ -141,10 +147,8 @@ def resume_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
         F.max_by("http_status", "response_id").alias("last_status"),
         F.max_by("fetched_at", "response_id").alias("last_attempt_at"),
     )
-    stops = _last_pages(requests, pages).join(pages, PAGE, "left")
-    return stops.where(F.col("landed_by").isNull()).select(
-        *PAGE, or_zero("attempts").alias("attempts"), "last_status", "last_attempt_at"
-    )
+    stops = first_per_key(pages.where(_is_dead_end()), CHAIN, "page_no")
+    return stops.where(F.col("landed_by").isNull()).drop("landed_by", "leads_on")
 
 
 def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -158,11 +162,11 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
         requests,
         responses,
         F.min_by("n_results", landing).alias("n_results"),
-        F.min_by(F.col("page.count").try_cast("bigint"), landing).alias("announced"),
+        F.min_by("announced", landing).alias("announced"),
     )
     chains = pages.groupBy(CHAIN).agg(
         F.count("n_results").alias("n_pages"),
-        F.sum("n_results").alias("n_landed"),
+        total("n_results").alias("n_landed"),
         F.max("announced").alias("n_announced"),
     )
     status = (
@@ -171,8 +175,7 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("n_landed") == F.col("n_announced"), "complete")
         .otherwise("unknown")
     )
-    every_chain = requests.select(CHAIN).join(chains, CHAIN, "left")
-    return every_chain.fillna(0, ["n_pages", "n_landed"]).withColumn("status", status)
+    return chains.withColumn("status", status)
 
 
 def filings_from_pages(

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.text import non_empty, upper_words
+from lobbyledger.session import spread
 
 # Words that say nothing about which company a name stands for.
 LEGAL_WORDS = ["THE", "INC", "CORP", "CORPORATION", "CO", "COMPANY", "LLC", "LTD"]
 
+_PROBE = ["distance", "before_gap", "after_gap"]
+
 
 def alias_owners(aliases: DataFrame) -> DataFrame:
     """One row per alias, with its first listing; ``ambiguous`` if other companies list it too."""
@@ -45,19 +48,19 @@ def name_core(name: ColumnOrName) -> Column:
 
 
 def _with_probes(names: DataFrame, name: str) -> DataFrame:
-    """One row for each name's core, and for each way to put ``?`` on or between its characters.
+    """One row for each name's core (``distance`` 0), and for each way to open a gap in it (1).
 
-    Two cores are at most one edit apart exactly if they have such a probe in common. Unlike a
-    shared prefix, a shared probe never pairs cores that are further apart.
+    A gap stands on a character or between two, and its probe is the hashed text on either side.
+    Two cores are at most one edit apart exactly if they have a probe in common. Unlike a shared
+    prefix, a shared probe never pairs cores that are further apart.
     """
-
-    def masked(place: Column) -> Column:
-        before = F.substring("core", 1, F.shiftright(place, 1))
-        return F.concat_ws("?", before, F.substr("core", F.shiftright(place + 1, 1) + 1))
-
-    cores = names.withColumn("core", name_core(name)).where(non_empty("core"))
-    masks = F.transform(F.sequence(F.lit(0), F.length("core") * 2), masked)
-    return cores.withColumn("probe", F.explode(F.array_append(masks, F.col("core"))))
+    cores = spread(names.withColumn("core", name_core(name)), name).where(non_empty("core"))
+    place = F.col("place")
+    before = F.substring("core", 1, F.shiftright(place, 1))
+    after = F.substr("core", F.shiftright(place + 1, 1) + 1)
+    places = F.explode(F.sequence(F.lit(-1), F.length("core") * 2))
+    probe = [(place >= 0).cast("int"), F.xxhash64(before), F.xxhash64(after)]
+    return cores.withColumn("place", places).withColumns(dict(zip(_PROBE, probe)))
 
 
 def suggest_aliases(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -66,18 +69,19 @@ def suggest_aliases(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     An equal core beats an edited one, and then the earlier listing wins.
     """
     names = raw.select(F.col("client.name").alias("client_name")).distinct()
-    unlisted = names.join(aliases, F.col("client_name") == F.col("alias"), "left_anti")
+    # An anti join would be pushed below the aggregate, and shuffle every filing by its client.
+    resolved = resolve_entities(names, aliases, "client_name", keep_unlisted=True)
+    unlisted = resolved.where(F.col("company").isNull())
     # Only a probe's first listing can win, so a name meets one partner however crowded a probe is.
     first_listings = (
-        _with_probes(aliases, "alias")
-        .groupBy("probe")
-        .agg(F.min(F.struct("alias_rank", "alias", "company")).alias("listing"))
+        _with_probes(aliases, "alias").groupBy(_PROBE).agg(F.min("alias_rank").alias("alias_rank"))
     )
-    distance = F.col("probe").contains("?").cast("int").alias("distance")
+    # Spark's size estimate ignores that a name becomes dozens of probes, so rule out a broadcast.
     best = (
         _with_probes(unlisted, "client_name")
-        .join(first_listings, "probe")
+        .join(first_listings.hint("merge"), _PROBE)
         .groupBy("client_name")
-        .agg(F.min(F.struct(distance, "listing")).alias("best"))
+        .agg(F.min(F.struct("distance", "alias_rank")).alias("best"))
     )
-    return best.select("client_name", "best.listing.alias", "best.listing.company", "best.distance")
+    suggested = best.select("client_name", "best.*").join(aliases, "alias_rank")
+    return suggested.select("client_name", "alias", "company", "distance")

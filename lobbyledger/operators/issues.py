@@ -14,7 +14,8 @@ from lobbyledger.session import materialize
 NO_CODE = "(none)"
 
 # A House or Senate bill number that does not continue a word or an abbreviation such as "U.S.".
-_CITATION = r"(?=[HhSs])(?<![\p{L}0-9.'])(?i:H\.R\.|HR|S\.|S) ?[0-9]{1,5}(?![0-9])"
+# A look-behind would see only half of a letter beyond the Basic Multilingual Plane.
+_CITATION = r"(?:\A|[^\p{L}0-9.'])((?i:H\.R\.|HR|S\.|S) ?[0-9]{1,5})(?![0-9])"
 
 
 def _spend_by_code(filings: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def cited_bills(text: str) -> Column:
         chamber = F.when(citation.rlike("^[Hh]"), "HR").otherwise("S")
         return F.concat_ws(" ", chamber, F.regexp_extract(citation, "[0-9]+", 0).cast("int"))
 
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CITATION), 0), bill))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CITATION), 1), bill))
 
 
 def bill_mentions(filings: DataFrame) -> DataFrame:

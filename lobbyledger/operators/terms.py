@@ -10,13 +10,13 @@ from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.functions.text import holds_whole_word, lower_words, non_empty, null_to_empty
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.spend import labelled
-from lobbyledger.session import materialize
+from lobbyledger.session import materialize, materialize_table
 
 KEYWORD = "keyword"
 ISSUE_CODE = "issue_code"
 
 # Up to this many terms travel inside the query plan. More are matched by a join.
-MAX_INLINE_TERMS = 1000
+MAX_INLINE_TERMS = 500
 _PIECE_LENGTH = 6
 
 
@@ -194,13 +194,13 @@ def review_sample(filings: DataFrame, terms: DataFrame, size: int = 20) -> DataF
     matches = materialize(
         match_topics(with_year, of_kind(terms, KEYWORD))
         .select(*stratum, "filing_uuid", "ingest_seq")
-        .join(firsts, ["filing_uuid", "ingest_seq"], "left_semi")
+        .join(firsts, "ingest_seq", "left_semi")
     )
     ticket = F.sha2(F.concat_ws(":", "topic", "filing_uuid"), 256)
     drawn = top_per_key(matches, stratum, [ticket], size, "place")
     sizes = matches.groupBy(stratum).agg(F.count("*").alias("n_matching"))
     details = filings.select("ingest_seq", "company", "specific_issues")
-    return details.join(drawn.join(sizes, stratum), "ingest_seq").select(
+    return details.join(materialize_table(drawn.join(sizes, stratum)), "ingest_seq").select(
         *stratum,
         "filing_uuid",
         "company",

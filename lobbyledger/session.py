@@ -3,9 +3,8 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -77,13 +76,12 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out over the session's shuffle partitions before work that is costly per row.
+
+    Spark sizes tasks by the bytes that they read, and would give a compact input to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
+from lobbyledger.functions import computed_once
 from lobbyledger.functions.json import decode_object
 from lobbyledger.functions.lists import length
 from lobbyledger.functions.numbers import parse_amount, parse_year
@@ -26,9 +27,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 def with_page(responses: DataFrame, page: Column) -> DataFrame:
     """Add ``page`` for the responses with status 200; it is null for all others."""
-    # Filters are not pushed through a generator, so later ones cannot parse the body again.
-    decoded = F.array(F.when(F.col("http_status") == HTTP_OK, page))
-    return responses.select("*", F.explode(decoded).alias("page"))
+    return computed_once(responses, page=F.when(F.col("http_status") == HTTP_OK, page))
 
 
 def decode_pages(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:

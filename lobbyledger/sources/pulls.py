@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
+from lobbyledger.functions import computed_once
 from lobbyledger.functions.lists import unpack
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import empty_to_null
@@ -38,9 +39,7 @@ def split_records(records: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     fields = F.when(text.rlike(_RECORD), F.transform(quoted, _unquote))
-    # Filters are not pushed through a generator, so later ones cannot split the record again.
-    split = records.select("*", F.explode(F.array(fields)).alias("fields"))
-    return split.select(
+    return computed_once(records, fields=fields).select(
         "record_no",
         *_named_fields([F.get("fields", place) for place in range(len(schemas.FILING_COLUMNS))]),
         F.when(F.col("fields").isNull(), text).alias("malformed_text"),

@@ -4,11 +4,12 @@ A per-key state function would put all filings of a large company through one Py
 the totals live in a stored table, and each batch continues them with distributed running sums.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.functions import computed_once
 from lobbyledger.functions.numbers import or_zero, percent_change, ratio
 from lobbyledger.functions.signals import classify_signal
 from lobbyledger.operators.ranking import running_sums
@@ -53,18 +54,18 @@ def _changes_of_signal(rows: DataFrame, yearly: DataFrame, study: Study) -> Data
         for period, in_period in [("pre", early), ("post", ~early)]
         for figure in ("usd", "years")
     }
-
-    def means(totals: dict[str, Column]) -> list[Column]:
-        return [ratio(totals[f"{p}_usd"], totals[f"{p}_years"]) for p in ("pre", "post")]
-
-    after = means({name: F.col(name) for name in added})
-    before = means({name: F.col(name) - own for name, own in added.items()})
-    signals = running_sums(steps, ["company"], ["ingest_seq"], added).select(
+    means = {}
+    for period in ("pre", "post"):
+        usd, years = f"{period}_usd", f"{period}_years"
+        means[f"old_{period}"] = ratio(F.col(usd) - added[usd], F.col(years) - added[years])
+        means[f"new_{period}"] = ratio(usd, years)
+    totals = running_sums(steps, ["company"], ["ingest_seq"], added)
+    signals = computed_once(totals, **means).select(
         "ingest_seq",
         "company",
-        classify_signal(*before, study).alias("old_signal"),
-        classify_signal(*after, study).alias("new_signal"),
-        percent_change(*after).alias("growth_pct"),
+        classify_signal("old_pre", "old_post", study).alias("old_signal"),
+        classify_signal("new_pre", "new_post", study).alias("new_signal"),
+        percent_change("new_pre", "new_post").alias("growth_pct"),
     )
     changed = F.col("old_signal") != F.col("new_signal")
     return signals.where(F.col("ingest_seq").isNotNull() & changed)

@@ -34,6 +34,7 @@ SENTENCES = [
     'He said "no", twice\\',
     " line\r\nbreak\rand\ttab\n ",
     "Said AI first; CAFÉ R&D under 88(k); airport port",
+    "𝔸port, port𝔸, port9, 88(k)s, 𝔸S 3 and 🚀S 8",
     "🚀 電池 " * 130 + "rupee",
     "N/A",
     "",

@@ -51,8 +51,10 @@ def by_node(result, links):
 def test_scores_are_within_a_percent_of_the_exact_solution(spark, folder):
     links = neighbours(Tables(spark, folder).filings, paid_only=True)
     weights = np.array([[links[a][b] for b in links] for a in links])
-    system = np.eye(len(links)) - 0.85 * weights / weights.sum(axis=0)
-    exact = dict(zip(links, np.linalg.solve(system, np.full(len(links), 0.15))))
+    flow, scores = weights / weights.sum(axis=0), np.ones(len(links))
+    for _ in range(300):
+        scores = 0.15 + 0.85 * (flow @ scores)
+    exact = dict(zip(links, scores))
     assert by_node(network.network_centrality(spark, folder), links) == pytest.approx(exact, 0.01)
 
 
