@@ -31,7 +31,8 @@ def agendas(filings: DataFrame) -> DataFrame:
         F.sqrt(F.sum(as_double("count") ** 2)).alias("norm"),
     )
     weights = F.transform("entries.count", lambda count: count / F.col("norm"))
-    return gathered.select("company", F.col("entries.code").alias("codes"), weights.alias("weights"))
+    codes = F.col("entries.code")
+    return gathered.select("company", codes.alias("codes"), weights.alias("weights"))
 
 
 def _priorities(ordering: Column) -> Column:

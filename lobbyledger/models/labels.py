@@ -93,5 +93,6 @@ def predict_issue_codes(raw: DataFrame, train_until: int) -> DataFrame:
         ]
         indexer, hasher, bayes = Pipeline(stages=stages).fit(training).stages
         naming = IndexToString(inputCol="prediction", outputCol="predicted_code")
-        scored = naming.setLabels(indexer.labels).transform(bayes.transform(hasher.transform(others)))
+        numbered = bayes.transform(hasher.transform(others))
+        scored = naming.setLabels(indexer.labels).transform(numbered)
     return scored.select("ingest_seq", "activity_no", "given_code", "predicted_code")

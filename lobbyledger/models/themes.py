@@ -74,11 +74,12 @@ def discover_themes(
             F.sum(F.col("usd") * F.coalesce("share", F.lit(1.0))).alias("spend_usd"),
         )
     )
+    year_usd = F.sum("spend_usd").over(Window.partitionBy("year"))
     return sums.select(
         "theme",
         F.get(F.lit(top_words), "theme").alias("top_words"),
         "year",
         "n_filings",
         "spend_usd",
-        ratio("spend_usd", F.sum("spend_usd").over(Window.partitionBy("year"))).alias("spend_share"),
+        ratio("spend_usd", year_usd).alias("spend_share"),
     )

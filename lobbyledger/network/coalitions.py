@@ -1,6 +1,6 @@
 """Circles of companies and firms that mostly work with each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import as_double
@@ -42,17 +42,15 @@ def _merge(
     def ends(members: DataFrame, end: str) -> DataFrame:
         return members.select(F.col("node").alias(end), F.col("coalition").alias(f"at_{end}"))
 
-    def may_move(name: str) -> Column:
-        return F.xxhash64(name, F.lit(seed)) > 0
-
-    source_moves = may_move("at_source")
+    at_source, at_target = F.col("at_source"), F.col("at_target")
+    source_moves, target_moves = (F.xxhash64(at, F.lit(seed)) > 0 for at in (at_source, at_target))
     bridges = (
         edges.join(ends(companies, "source"), "source")
         .join(ends(firms, "target"), "target")
-        .where(source_moves != may_move("at_target"))
+        .where(source_moves != target_moves)
         .groupBy(
-            F.when(source_moves, F.col("at_source")).otherwise(F.col("at_target")).alias("coalition"),
-            F.when(source_moves, F.col("at_target")).otherwise(F.col("at_source")).alias("host"),
+            F.when(source_moves, at_source).otherwise(at_target).alias("coalition"),
+            F.when(source_moves, at_target).otherwise(at_source).alias("host"),
         )
         .count()
     )

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     contractions = []
     while not contractions or not edges.isEmpty():
         seed = F.lit(len(contractions))
-        tickets = [F.struct(F.xxhash64(seed, end), F.col(end).alias("end")) for end in edges.columns]
+        tickets = [F.struct(F.xxhash64(seed, e), F.col(e).alias("end")) for e in edges.columns]
         merged = materialize(
             edges.groupBy("node").agg(F.min(F.least(*tickets))["end"].alias("component"))
         )

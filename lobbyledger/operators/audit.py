@@ -43,11 +43,9 @@ def stored_totals(filings: DataFrame) -> DataFrame:
 
 def duplicate_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     """How often UUIDs repeat within each source and across all (``combined``), in one shuffle."""
-    tagged = ingest.union_batches(
-        *[rows.select("filing_uuid", F.lit(n).alias("n")) for n, rows in enumerate(sources.values())]
-    )
-    counts = [*(F.count_if(F.col("n") == n) for n in range(len(sources))), F.count("*")]
-    per_uuid = tagged.groupBy("filing_uuid").agg(F.array(*counts).alias("copies"))
+    tagged = [rows.select("filing_uuid", F.lit(tag).alias("tag")) for tag, rows in sources.items()]
+    counts = F.array(*[F.count_if(F.col("tag") == tag) for tag in sources], F.count("*"))
+    per_uuid = ingest.union_batches(*tagged).groupBy("filing_uuid").agg(counts.alias("copies"))
     known = F.col("filing_uuid").isNotNull()
 
     def figures(source: str, copies: Column) -> Column:
@@ -200,7 +198,7 @@ def truncation_loss(
 def ingest_funnel(
     raw: DataFrame, aliases: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """The rows and dollars left after each of the `FUNNEL_STAGES`, from one pass over an archive."""
+    """The rows and dollars left after each of the `FUNNEL_STAGES`, in one pass over an archive."""
     usd = F.col("lobbying_spend")
     delivered = (
         ingest.parse_filings(raw)

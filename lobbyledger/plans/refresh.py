@@ -59,5 +59,5 @@ def refresh(
     published = annual.agg(total("annual_spend_usd")).first()[0]
     accounted = run_report.where(F.col("stage") == FUNNEL_STAGES[-1]).first()["spend_usd"]
     if published != accounted:
-        raise ReconciliationError(f"Annual spend adds up to {published}, the archive to {accounted}")
+        raise ReconciliationError(f"Annual spend sums to {published}, the archive to {accounted}")
     return run_report

@@ -138,7 +138,8 @@ RESOLVE_ENTITIES_SQL = f"""
 WITH {ARCHIVE_SQL},
 claims AS (SELECT alias, count(DISTINCT company) AS n FROM company_aliases GROUP BY alias)
 SELECT client.name AS client_name, company,
-       CASE WHEN n IS NULL THEN 'unlisted' WHEN n > 1 THEN 'ambiguous' ELSE 'resolved' END AS status,
+       CASE WHEN n IS NULL THEN 'unlisted' WHEN n > 1 THEN 'ambiguous'
+            ELSE 'resolved' END AS status,
        count(*) AS n_filings, sum(usd)::DOUBLE AS spend_usd
 FROM delivered LEFT JOIN claims ON client.name = alias
 WHERE client.name <> ''
@@ -230,12 +231,14 @@ FROM reports GROUP BY registrant_name
 
 SPEND_OUTLIERS_SQL = """
 WITH paid AS (
-    SELECT ingest_seq, company, registrant_name, (lobbying_spend::DECIMAL(38, 2) * 100)::BIGINT AS c,
+    SELECT ingest_seq, company, registrant_name,
+           (lobbying_spend::DECIMAL(38, 2) * 100)::BIGINT AS c,
            median(c) OVER pair AS middle, count(*) OVER pair AS n
     FROM filings WHERE company IS NOT NULL AND registrant_name <> '' AND lobbying_spend > 0
     WINDOW pair AS (PARTITION BY company, registrant_name)
 )
-SELECT ingest_seq, company, registrant_name, c / 100 AS lobbying_spend, middle / 100 AS median_spend,
+SELECT ingest_seq, company, registrant_name,
+       c / 100 AS lobbying_spend, middle / 100 AS median_spend,
        lobbying_spend / median_spend AS ratio,
        CASE WHEN c > middle THEN 'high' ELSE 'low' END AS direction
 FROM paid WHERE n >= 6 AND (c >= middle * 8 OR c <= middle / 8)

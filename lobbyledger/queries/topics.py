@@ -172,7 +172,8 @@ judged AS (
            count(*) OVER (PARTITION BY ingest_seq, topic) = 1 AS alone
     FROM hits JOIN filings USING (ingest_seq) WHERE kind = 'keyword' AND trim(term, ' ') <> ''
 )
-SELECT topic, term AS keyword, count(ingest_seq) AS n_hits, count(*) FILTER (as_word) AS n_word_hits,
+SELECT topic, term AS keyword, count(ingest_seq) AS n_hits,
+       count(*) FILTER (as_word) AS n_word_hits,
        count(*) FILTER (alone) AS n_sole_hits,
        coalesce(sum(lobbying_spend) FILTER (alone), 0)::DOUBLE AS sole_spend_usd
 FROM terms LEFT JOIN judged USING (topic, term)

@@ -140,6 +140,7 @@ class LivePages:
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
         work = requests.withColumn("url", F.concat_ws("&", first_page, later_page))
         fetch = partial(_fetch_chains, transport=self.transport, pacing=self.pacing)
-        attempts = work.repartition(self.pacing.connections).mapInPandas(fetch, schemas.API_ATTEMPTS)
+        work = work.repartition(self.pacing.connections)
+        attempts = work.mapInPandas(fetch, schemas.API_ATTEMPTS)
         numbered = attempts.select(F.monotonically_increasing_id().alias("response_id"), "*")
         return materialize_table(numbered)

@@ -21,7 +21,8 @@ from lobbyledger.streaming.runner import (
 
 _ANNUAL = f"company string, year int, n_filings bigint, annual_spend_usd {MONEY_SUM}"
 _WINDOWS = f"""
-    window_start date, sector string, n_filings bigint, spend_usd {MONEY_SUM}, largest_usd {MONEY}"""
+    window_start date, sector string,
+    n_filings bigint, spend_usd {MONEY_SUM}, largest_usd {MONEY}"""
 
 
 def annual_spend(filings: DataFrame, sectors: DataFrame, folder: str) -> LiveTable:

@@ -71,7 +71,8 @@ def test_a_live_crawl_retries_rate_limits_and_isolates_failures(spark, out_dir):
 
 def test_requests_keep_their_pauses_and_are_not_repeated_on_reading(spark, tmp_path):
     calls = tmp_path / "calls"
-    answer = scripted({("A", 1): [(429, None), (200, page(link=link("A", 2)))], ("A", 2): [(404, "")]})
+    first_page = [(429, None), (200, page(link=link("A", 2)))]
+    answer = scripted({("A", 1): first_page, ("A", 2): [(404, "")]})
 
     def transport(url, timeout_s):
         with calls.open("a") as log:
@@ -113,7 +114,8 @@ def test_acquisition_labels_by_request_and_replaces_its_outputs(spark, out_dir):
     ]
     source = RecordedPages(frame(spark, "api_responses", recorded))
     for _ in range(2):
-        acquisition.acquire_filings(alias_table(spark, "ACME", "ZED"), [2022, 2023], source, out_dir)
+        aliases = alias_table(spark, "ACME", "ZED")
+        acquisition.acquire_filings(aliases, [2022, 2023], source, out_dir)
     header, records = csv_records(f"{out_dir}/pull")
     assert header == schemas.FILING_COLUMNS
     assert sorted(records) == [
@@ -146,5 +148,6 @@ def test_pages_can_come_from_a_folder_of_files(spark, tmp_path, out_dir):
 
 def test_the_text_member_can_have_another_name(spark):
     served = raw_filing(lobbying_activities=[{"description": "tariffs"}])
-    results = page_results(frame(spark, "api_responses", [response(body=page(served))]), "description")
+    responses = frame(spark, "api_responses", [response(body=page(served))])
+    results = page_results(responses, text_member="description")
     assert results.first().lobbying_activities[0].specific_issues == "tariffs"

@@ -55,7 +55,8 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, folder):
     tables = Tables(spark, folder)
     known = tables.filings.join(tables.sectors, "company")
     groups = defaultdict(list)
-    for sector, year, usd in known.select("sector", "filing_year", "lobbying_spend").dropna().collect():
+    amounts = known.select("sector", "filing_year", "lobbying_spend").dropna()
+    for sector, year, usd in amounts.collect():
         groups[sector, year].append(float(usd))
     found = estimates.approx_spend_quantiles(spark, folder).collect()
     assert sorted(tuple(row[:2]) for row in found) == sorted(groups)
@@ -94,6 +95,7 @@ def test_busiest_firms(spark, folder):
 
 def test_busiest_firms_when_the_sketch_overflows(spark):
     even = [filing(registrant_name=f"F{n}", issue_codes=["EVEN", "HOT"]) for n in range(30_000)]
-    hot = [filing(registrant_name=f"F{n}", issue_codes=["HOT"]) for n in range(15) for _ in range(n * 40)]
+    busy = [f"F{n}" for n in range(15) for _ in range(n * 40)]
+    hot = [filing(registrant_name=name, issue_codes=["HOT"]) for name in busy]
     filings = frame(spark, "filings", even + hot)
     assert_busiest(operators.top_registrants(filings), filings, error=0.001)

@@ -28,7 +28,7 @@ def assert_cases(spark, function, cases, kind="string"):
 
 
 def test_amounts_are_read_to_the_cent_or_not_at_all(spark):
-    good = {" -5.50 ": "-5.50", "1.2e5": "120000", "+.5": "0.50", "0.005": "0.01", "-1.005": "-1.01"}
+    good = {" -5.50 ": "-5.5", "1.2e5": "120000", "+.5": "0.5", "0.005": "0.01", "-1.005": "-1.01"}
     bad = [None, "", "n/a", "$40,000", "NaN", "1e16", "1e-999999999", "5\n", "٥", "0x10", "1d"]
     cases = {given: Decimal(amount) for given, amount in good.items()} | dict.fromkeys(bad)
     assert_cases(spark, numbers.parse_amount, cases)

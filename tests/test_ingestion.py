@@ -52,7 +52,8 @@ def test_validation_puts_each_filing_on_exactly_one_side(spark, awkward_dir, out
     faults = ingestion.validate_archive(raw, out_dir)
     clean = spark.read.parquet(f"{out_dir}/checked/status=clean")
     quarantined = spark.read.parquet(f"{out_dir}/checked/status=quarantined")
-    assert_same_rows(clean.union(quarantined).select(raw.columns).collect(), raw.distinct().collect())
+    both_sides = clean.union(quarantined).select(raw.columns)
+    assert_same_rows(both_sides.collect(), raw.distinct().collect())
     assert set(tuples(quarantined, "ingest_seq")) == set(tuples(faults, "ingest_seq"))
     assert rows.report(out_dir) == dict(faults.groupBy("reason").count().collect())
 
@@ -136,7 +137,7 @@ def test_reloading_a_year_leaves_the_other_years_files_alone(spark, aliases, out
     stored = [filing("Old", year) for year in (2024, 2025, None)]
     files.write_filing_table(frame(spark, "filings", stored), out_dir)
     untouched = {path for path in part_files(out_dir) if path.parent.name != "filing_year=2025"}
-    archive = frame(spark, "raw_filings", [raw_filing("a", year="2024"), raw_filing("a", year="2025")])
+    archive = frame(spark, "raw_filings", [raw_filing(year="2024"), raw_filing(year="2025")])
 
     with pytest.raises(PySparkException, match="stopped"):
         maintenance.reload_year(failing(archive), aliases, out_dir, 2025)
@@ -162,7 +163,8 @@ def test_a_restarted_refresh_redoes_only_what_was_unfinished(tables, out_dir):
     written["growth"][0].write_text("half written")
     assert tuples(refresh(*inputs)) == unbroken
     assert csv_records(f"{out_dir}/growth") == growth
-    assert [name for name in outputs if part_files(f"{out_dir}/{name}") != written[name]] == ["growth"]
+    rewritten = [name for name in outputs if part_files(f"{out_dir}/{name}") != written[name]]
+    assert rewritten == ["growth"]
 
 
 def test_a_refresh_refuses_exports_that_do_not_add_up(spark, aliases, out_dir):

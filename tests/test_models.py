@@ -100,7 +100,8 @@ def test_held_out_labels_are_mostly_right(spark, data_root, out_dir, scale, quer
 
 @pytest.mark.parametrize("own_sector", ["Tech", "Farm", "Unique", None])
 def test_a_company_s_own_sector_does_not_inform_its_prediction(spark, own_sector):
-    codes = {"T1": ["TEC"], "T2": ["TEC"], "T3": ["TEC"], "F1": ["FRM"], "F2": ["FRM"], "Mute": None}
+    codes = {"T1": ["TEC"], "T2": ["TEC"], "T3": ["TEC"], "F1": ["FRM"], "F2": ["FRM"]}
+    codes["Mute"] = None
     codes["Self"] = ["FRM", *(f"only its own {n}" for n in range(3))]
     filings = frame(spark, "filings", [filing(name, issue_codes=codes[name]) for name in codes] * 9)
     known = rows.sectors(T1="Tech", T2="Tech", T3="Tech", F1="Farm", F2="Farm", Self=own_sector)
@@ -136,20 +137,24 @@ def test_issue_codes_are_learned_from_early_coded_texts_only(spark):
 def quarterly_rows(filings):
     table = filings.drop("issue_codes", "agencies", "posted_at").toPandas().dropna(subset="company")
     table = table[table.filing_year.between(2020, 2025) & table.filing_period.isin(QUARTERS)]
-    return table.assign(year=table.filing_year.astype(int), quarter=table.filing_period.str[1].map(int))
+    quarter = table.filing_period.str[1].map(int)
+    return table.assign(year=table.filing_year.astype(int), quarter=quarter)
 
 
 def until(filings, year, quarter):
-    return filings.where(F.struct("filing_year", "filing_period") <= F.struct(F.lit(year), F.lit(quarter)))
+    last = F.struct(F.lit(year), F.lit(quarter))
+    return filings.where(F.struct("filing_year", "filing_period") <= last)
 
 
 def test_forecasts_start_from_the_true_first_half(spark, any_dir):
     used = quarterly_rows(Tables(spark, any_dir).filings.where("lobbying_spend > 0"))
     whole = used.groupby(["company", "year"]).lobbying_spend.sum()
-    half = used.query("quarter <= 2 and year >= 2024").groupby(["company", "year"]).lobbying_spend.sum()
+    early = used.query("quarter <= 2 and year >= 2024")
+    half = early.groupby(["company", "year"]).lobbying_spend.sum()
     found = tuples(models.forecast_full_year_spend(spark, any_dir))
     assert [row[:4] for row in found] == [
-        (*key, float(usd), float(whole[key]) if key[1] == 2024 else None) for key, usd in half.items()
+        (*key, float(usd), float(whole[key]) if key[1] == 2024 else None)
+        for key, usd in half.items()
     ]
     assert all(first_half <= guess < np.inf for _, _, first_half, _, guess in found)
 
@@ -161,7 +166,8 @@ def test_forecasts_beat_doubling(spark, data_root, out_dir, scale):
     doubling = (found.first_half_usd * 2 / found.actual_usd - 1).abs().mean()
     assert error < 0.9 * doubling
     reported = rows.report(out_dir)
-    assert [reported["forecast_error"], reported["doubling_error"]] == pytest.approx([error, doubling])
+    assert reported["forecast_error"] == pytest.approx(error)
+    assert reported["doubling_error"] == pytest.approx(doubling)
 
 
 def test_later_filings_do_not_change_a_forecast(tables):
@@ -194,8 +200,9 @@ def test_ending_engagements_score_higher(spark, large):
 
 
 def test_later_filings_do_not_change_an_engagement_s_score(tables):
+    first_quarter = "year = 2024 AND quarter = 1"
     full, blind = (
-        tuples(engagements.predict_engagement_end(filings, 2023).where("year = 2024 AND quarter = 1"))
+        tuples(engagements.predict_engagement_end(filings, 2023).where(first_quarter))
         for filings in (tables.filings, until(tables.filings, 2024, "Q1"))
     )
     assert [row[5] for row in full] == pytest.approx([row[5] for row in blind], abs=1e-9)
@@ -260,7 +267,10 @@ def test_planted_themes_are_found_and_followed_over_the_years(spark):
 
 
 def test_themes_account_for_every_text_and_dollar(spark, any_dir):
-    texts = Tables(spark, any_dir).filings.where("specific_issues <> '' AND filing_year IS NOT NULL")
-    expected = texts.groupBy("filing_year").agg(F.count("*"), F.sum("lobbying_spend").cast("double"))
-    found = models.discover_issue_themes(spark, any_dir).groupBy("year").sum("n_filings", "spend_usd")
+    filings = Tables(spark, any_dir).filings
+    texts = filings.where("specific_issues <> '' AND filing_year IS NOT NULL")
+    usd = F.sum("lobbying_spend").cast("double")
+    expected = texts.groupBy("filing_year").agg(F.count("*"), usd)
+    by_theme = models.discover_issue_themes(spark, any_dir)
+    found = by_theme.groupBy("year").sum("n_filings", "spend_usd")
     assert np.allclose(tuples(found), tuples(expected), rtol=1e-9)

@@ -14,14 +14,15 @@ from tests.rows import filing, frame, raw_filing, tuples, write_tables
 
 def chain(length):
     """Companies in a row, each sharing one firm with the next."""
-    return [filing(f"C{n}", registrant_name=f"F{n + step}") for n in range(length) for step in (0, 1)]
+    return [filing(f"C{n}", registrant_name=f"F{m}") for n in range(length) for m in (n, n + 1)]
 
 
 @pytest.fixture(scope="module")
 def lopsided_dir(spark, tmp_path_factory):
     """A hub, a dense block and a long tail, with amounts from cents to billions."""
     chance = random.Random(0)
-    hub = [filing(f"H{n}", usd=10 ** chance.randint(-2, 9), registrant_name="F0") for n in range(400)]
+    fees = [10 ** chance.randint(-2, 9) for _ in range(400)]
+    hub = [filing(f"H{n}", usd=usd, registrant_name="F0") for n, usd in enumerate(fees)]
     block = [filing(f"H{n}", registrant_name=f"B{m}") for n in range(9) for m in range(n + 1)]
     return write_tables(tmp_path_factory.mktemp("lopsided"), filings=hub + block + chain(12))
 

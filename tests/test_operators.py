@@ -181,7 +181,9 @@ def test_rivals_match_brute_force_with_very_popular_firms(spark, min_shared):
 
 def test_outliers_include_the_bounds_and_need_six_filings(spark):
     amounts = {"Six": [10, 10.01, 70, 90, 639.99, 640], "Five": [1, 100, 100, 100, 9000]}
-    filings = [filing(name, usd=usd, registrant_name="F") for name in amounts for usd in amounts[name]]
+    filings = [
+        filing(name, usd=usd, registrant_name="F") for name in amounts for usd in amounts[name]
+    ]
     outliers = reliability.spend_outliers(frame(spark, "filings", filings))
     shown = tuples(outliers, "lobbying_spend", "median_spend", "ratio", "direction")
     assert shown == [(10, 80, 0.125, "low"), (640, 80, 8.0, "high")]

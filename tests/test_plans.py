@@ -46,7 +46,9 @@ def stored_plans(monkeypatch):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_product_forced_broadcast_or_stray_python(spark, data_root, spread_out, stored_plans, name):
+def test_no_product_forced_broadcast_or_stray_python(
+    spark, data_root, spread_out, stored_plans, name
+):
     result = QUERIES[name](spark, f"{data_root}/sf0.001")
     plans = "\n".join([*stored_plans, plan_of(result)])
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plans)

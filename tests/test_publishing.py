@@ -35,7 +35,9 @@ def test_dashboards_are_in_order_across_their_files(spark, data_dir, out_dir, sp
     assert_sorted(f"{out_dir}/agencies", lambda record: (record[0], highest_first(record[2])))
 
 
-def test_a_rerun_replaces_dashboards_and_empty_ones_keep_headers(spark, data_dir, empty_dir, out_dir):
+def test_a_rerun_replaces_dashboards_and_empty_ones_keep_headers(
+    spark, data_dir, empty_dir, out_dir
+):
     headers = {
         "annual_spend": "company,year,sector,annual_spend_usd,annual_spend_m",
         "growth": "company,pre_2022_avg,post_2022_avg,growth_pct,signal",
@@ -84,7 +86,8 @@ def test_prompts_state_the_whole_profile(spark, any_dir):
         quoted = [row.company, profile.sector or "n/a", row.total_text, growth, profile.signal]
         quoted += [profile.top_agencies, profile.sample_issue]
         quoted += [f"{profile.india_filings}, worth ${profile.india_spend_m:.2f}M"]
-        assert all(part in row.prompt for part in [*quoted, "priority", "trajectory", "implication"])
+        quoted += ["priority", "trajectory", "implication"]
+        assert all(part in row.prompt for part in quoted)
     filings = spark.read.parquet(f"{any_dir}/filings.parquet")
     first = filings.where("company IS NOT NULL").orderBy("ingest_seq").first()
     assert [row.company for row in prompts if row.is_sample] == [first.company]
@@ -104,7 +107,8 @@ def test_the_report_has_its_head_and_every_block_in_order(spark, any_dir, out_di
     text = "".join(path.read_bytes().decode() for path in part_files(out_dir))
     head, body = text.split("=" * 60 + "\n\n")
     assert "2025 covers Q1 and Q2 only" in head
-    assert body == "".join(f"{b.title}\n{b.metrics_line}\n{'-' * 60}\n{b.brief}\n\n" for b in blocks)
+    rule = "-" * 60
+    assert body == "".join(f"{b.title}\n{b.metrics_line}\n{rule}\n{b.brief}\n\n" for b in blocks)
 
 
 def test_an_analysis_succeeds_when_nothing_is_on_topic(spark, tmp_path, out_dir):
@@ -114,7 +118,7 @@ def test_an_analysis_succeeds_when_nothing_is_on_topic(spark, tmp_path, out_dir)
     for _ in range(2):
         findings = reports.analyse_csv_pull(spark, folder, out_dir)
     assert tuples(findings) == [("Acme", 100.0, "HIGH URGENCY", 0, 2, 1.5)]
-    sizes = {"annual_spend": 2, "growth": 1, "india": 0, "agencies": 2, "intensity": 1, "heat_map": 1}
+    sizes = dict(annual_spend=2, growth=1, india=0, agencies=2, intensity=1, heat_map=1)
     assert {name: len(csv_records(f"{out_dir}/{name}")[1]) for name in sizes} == sizes
     assert [profile["top_agencies"] for profile in json_lines(f"{out_dir}/profiles")] == ["A, B"]
     assert rows.report(out_dir)["total_spend_usd"] == 3000

@@ -61,7 +61,7 @@ def forget_last_commit(out_dir):
 def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, out_dir, query):
     whole = pq.read_table(f"{awkward_dir}/{SOURCES[query]}.parquet")
     chance = np.random.default_rng(0)
-    order = np.arange(len(whole)) if query in NEED_ORDERED_BATCHES else chance.permutation(len(whole))
+    order = (np.arange if query in NEED_ORDERED_BATCHES else chance.permutation)(len(whole))
     landing = Landing(tmp_path / "landing", SOURCES[query], awkward_dir)
     for number, places in enumerate(np.split(order, [40, len(whole) // 2])):
         landing.land(whole.take(chance.permutation(places)))
@@ -76,7 +76,7 @@ def test_a_running_stream_writes_only_what_changed(spark, empty_dir, tmp_path, o
     landing = Landing(tmp_path / "landing", "filings", empty_dir)
     batches = [
         [filing("Acme", filing_uuid="a"), filing("Zed", filing_uuid="b")],
-        [filing("Acme", filing_uuid="c", ingest_seq=3), filing("Zed", filing_uuid="a", ingest_seq=4)],
+        [filing(filing_uuid="c", ingest_seq=3), filing("Zed", filing_uuid="a", ingest_seq=4)],
     ]
     sectors = frame(spark, "company_sectors", rows.sectors(Acme="Tech", Zed="Tech"))
     arrivals = Tables(spark, landing.folder).stream("filings", max_files_per_batch=1)
@@ -94,7 +94,8 @@ def test_a_running_stream_writes_only_what_changed(spark, empty_dir, tmp_path, o
 
 def test_page_ingest_stores_whole_filings_and_quarantines_pages(spark, awkward_dir, out_dir):
     tables = Tables(spark, awkward_dir)
-    stored = crawling.page_ingest(tables.stream("api_responses"), tables.aliases, out_dir).catch_up()
+    live = crawling.page_ingest(tables.stream("api_responses"), tables.aliases, out_dir)
+    stored = live.catch_up()
     assert stored.columns[:10] == schemas.FILING_COLUMNS
     broken = tuples(unparseable_pages(tables.responses), "response_id")
     assert broken == tuples(spark.read.parquet(f"{out_dir}/quarantine/table"), "response_id") != []
