@@ -1,4 +1,4 @@
-"""Small operations on output folders, through the file system that Spark itself uses."""
+"""Small operations on folders, through the file system that Spark itself uses."""
 
 import json
 import logging
@@ -23,10 +23,14 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
-    files, marker = _locate(spark, f"{path}/{_MARKER}")
-    return files.exists(marker)
+    return is_file(spark, f"{path}/{_MARKER}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

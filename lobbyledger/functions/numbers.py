@@ -84,5 +84,6 @@ def formatted(pattern: str, value: ColumnOrName, missing: str = "n/a") -> Column
 
 
 def portion(usd: ColumnOrName, parts: ColumnOrName) -> Column:
-    """``usd / parts`` as a decimal of twelve places, so that sums of portions are repeatable."""
-    return F.try_divide(as_column(usd).cast("decimal(24,2)"), as_column(parts).cast("decimal(9,0)"))
+    """``usd / parts`` as a decimal of sixteen places, so that sums of portions are repeatable."""
+    divisor = as_column(parts).cast("decimal(13,0)")
+    return F.try_divide(as_column(usd).cast("decimal(22,2)"), divisor)

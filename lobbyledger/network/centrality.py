@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.network.graph import REGISTRANT, Network
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import materialize
 
 # The steps between two checkpoints form one plan, and share one shuffle of the edges. Must be even.
@@ -31,7 +32,7 @@ def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01)
         score = base + damping * F.sum(F.col("share") * F.col("guess"))
         guess, earlier = (F.max(F.when(own, F.col(name))) for name in ("guess", "earlier"))
         return (
-            edges.join(state, F.col("source") == F.col("node"))
+            skew_join(edges, state, F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
             .agg(
                 score.alias("score"),
@@ -60,7 +61,7 @@ def core_numbers(network: Network) -> DataFrame:
 
     def step(values: DataFrame) -> DataFrame:
         return (
-            network.edges.join(values, F.col("source") == F.col("node"))
+            skew_join(network.edges, values, F.col("source") == F.col("node"))
             .groupBy("target", F.least("core_number", "target_degree").alias("core_number"))
             .count()
             .withColumn("at_least", F.sum("count").over(highest_first))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import as_double
 from lobbyledger.network.graph import REGISTRANT, Network
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.session import materialize, materialize_table
 
@@ -25,7 +26,7 @@ def _follow(edges: DataFrame, side: DataFrame, n_edges: int) -> DataFrame:
     )
     gain = F.col("count") - F.col("target_degree") * F.col("volume") / n_edges
     return (
-        ties.join(_volumes(side), "coalition")
+        skew_join(ties, _volumes(side), "coalition")
         .groupBy(F.col("target").alias("node"), F.col("target_degree").alias("degree"))
         .agg(F.max(F.struct(gain, "coalition"))["coalition"].alias("coalition"))
     )
@@ -57,13 +58,13 @@ def _merge(
     volumes = _volumes(companies.unionByName(firms))
     gain = F.col("count") - F.col("volume") * F.col("host_volume") / (2 * n_edges)
     moves = (
-        bridges.join(volumes, "coalition")
-        .join(volumes.toDF("host", "host_volume"), "host")
+        skew_join(bridges, volumes, "coalition")
+        .transform(skew_join, volumes.toDF("host", "host_volume"), "host")
         .where(gain > 0)
         .groupBy("coalition")
         .agg(F.max(F.struct(gain, "host"))["host"].alias("host"))
     )
-    moved = firms.join(moves, "coalition", "left")
+    moved = skew_join(firms, moves, "coalition", "left")
     return moved.select("node", "degree", F.coalesce("host", "coalition").alias("coalition"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.text import empty_to_null, non_empty, upper_words
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import materialize, materialize_table
 
 
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = contractions.pop()
     for merged in reversed(contractions):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").select(
+        labels = skew_join(merged, labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -54,7 +55,7 @@ def client_name_clusters(raw: DataFrame) -> DataFrame:
     marked = named.select("node", F.explode(traits).alias("trait"))
     # Linking each name to one bearer of its trait connects them all without pairing them.
     bearers = marked.groupBy("trait").agg(F.min("node").alias("other"))
-    components = connected_components(marked.join(bearers, "trait").select("node", "other"))
+    components = connected_components(skew_join(marked, bearers, "trait").select("node", "other"))
 
     names = materialize(
         named.select("node")
@@ -65,6 +66,6 @@ def client_name_clusters(raw: DataFrame) -> DataFrame:
     clusters = names.groupBy("component").agg(
         F.min("node").alias("cluster_name"), F.count("*").alias("cluster_size")
     )
-    return names.join(clusters, "component").select(
+    return skew_join(names, clusters, "component").select(
         F.col("node").alias("client_name"), "cluster_name", "cluster_size"
     )

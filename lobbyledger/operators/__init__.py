@@ -1,7 +1,7 @@
 """DataFrame-to-DataFrame steps, for any number of companies, years and topics.
 
 Dollar sums stay exact decimals here. One company, UUID or agency may hold a large part of all
-rows, so rows are aggregated before they are joined or ranked. No join carries a broadcast hint:
-aliases and sectors grow with the data, so Spark broadcasts them only while their measured size
-allows it, and otherwise shuffles and splits the hot keys.
+rows, so rows are aggregated before they are joined or ranked. Aliases and sectors grow with the
+data, so Spark broadcasts them only while their size allows it, and otherwise shuffles and splits
+the hot keys; see `joins`.
 """

@@ -11,6 +11,7 @@ from lobbyledger.functions.quarters import is_quarter
 from lobbyledger.functions.text import mentions_any, non_empty, null_to_empty
 from lobbyledger.operators import ingest
 from lobbyledger.operators.entities import alias_owners, attach_sector, resolve_entities
+from lobbyledger.operators.joins import skew_join
 
 FUNNEL_STAGES = [
     "landed",
@@ -218,7 +219,7 @@ def ingest_funnel(
     for kept in (first_usd.isNotNull(), F.min_by(F.col("sector").isNotNull(), arrival)):
         shares.append((F.when(kept, 1), F.when(kept, first_usd)))
     per_uuid = (
-        delivered.join(owners, "name", "left")
+        skew_join(delivered, owners, "name", "left")
         .groupBy("filing_uuid")
         .agg(
             *[rows.alias(f"{stage}_rows") for stage, (rows, _) in zip(FUNNEL_STAGES, shares)],

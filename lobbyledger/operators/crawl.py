@@ -19,6 +19,7 @@ from lobbyledger.operators.ingest import (
     flatten_filings,
     parse_filings,
 )
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import first_per_key
 from lobbyledger.session import materialize
 from lobbyledger.sources.pages import (
@@ -77,7 +78,7 @@ def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column
     )
     pages = attempts.groupBy(PAGE).agg(F.count("response_id").alias("attempts"), *figures)
     starts = requests.select(*CHAIN, F.col("page_no").alias("start"))
-    return pages.join(starts, CHAIN).where(F.col("page_no") >= F.col("start")).drop("start")
+    return skew_join(pages, starts, CHAIN).where(F.col("page_no") >= F.col("start")).drop("start")
 
 
 def _is_dead_end() -> Column:
@@ -110,15 +111,14 @@ def walk_chains(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     ends = pages.where(_is_dead_end()).groupBy(CHAIN).agg(F.min("page_no").alias("last_page"))
     # Refusals that came after a page's answer belong to a later crawl, and are no retries.
+    refusals = responses.where(limited).select(*PAGE, F.col("response_id").alias("refusal_id"))
     refused_later = (
-        responses.where(limited)
-        .select(*PAGE, F.col("response_id").alias("refusal_id"))
-        .join(pages.where(F.col("refusals") > 0), PAGE)
+        skew_join(refusals, pages.where(F.col("refusals") > 0), PAGE)
         .where(F.col("refusal_id") > F.col("response_id"))
         .groupBy(PAGE)
         .agg(F.count("*").alias("later"))
     )
-    reached = pages.join(ends, CHAIN).where(F.col("page_no") <= F.col("last_page"))
+    reached = skew_join(pages, ends, CHAIN).where(F.col("page_no") <= F.col("last_page"))
     return reached.join(refused_later, PAGE, "left").select(
         *PAGE,
         "response_id",
@@ -189,6 +189,6 @@ def filings_from_pages(
     paid = drop_zero_spend(parse_filings(page_results(pages, text_member)))
     owners = alias_owners(aliases).withColumnRenamed("alias", "client_name")
     found_at = F.struct("alias_rank", "requested_year", "page_no", "position")
-    found = flatten_filings(paid).join(owners, "client_name")
+    found = skew_join(flatten_filings(paid), owners, "client_name")
     ordered = found.select(*schemas.FILING_COLUMNS, found_at.alias("found_at"))
     return dedup_filings(ordered, "found_at").drop("found_at")

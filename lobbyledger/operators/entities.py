@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.text import non_empty, upper_words
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import spread
 
 # Words that say nothing about which company a name stands for.
@@ -28,7 +29,7 @@ def resolve_entities(
     """Add the ``company`` whose alias equals the column ``name`` exactly."""
     owners = alias_owners(aliases).select("alias", "company")
     how = "left" if keep_unlisted else "inner"
-    return rows.join(owners, F.col(name) == F.col("alias"), how).drop("alias")
+    return skew_join(rows, owners, F.col(name) == F.col("alias"), how).drop("alias")
 
 
 def attach_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -78,8 +79,7 @@ def suggest_aliases(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     # Spark's size estimate ignores that a name becomes dozens of probes, so rule out a broadcast.
     best = (
-        _with_probes(unlisted, "client_name")
-        .join(first_listings.hint("merge"), _PROBE)
+        skew_join(_with_probes(unlisted, "client_name"), first_listings.hint("merge"), _PROBE)
         .groupBy("client_name")
         .agg(F.min(F.struct("distance", "alias_rank")).alias("best"))
     )

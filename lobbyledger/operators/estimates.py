@@ -8,6 +8,7 @@ from lobbyledger.functions.numbers import as_double
 from lobbyledger.functions.text import non_empty
 from lobbyledger.operators.agencies import agency_contacts
 from lobbyledger.operators.entities import require_sector
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.spend import dated
 from lobbyledger.session import materialize
@@ -92,7 +93,8 @@ def top_registrants(filings: DataFrame, k: int = 10, tracked: int = 6000) -> Dat
     )
     unsettled = codes.where(~settled).drop("firms")
     if not unsettled.isEmpty():
-        exact = rows.join(unsettled, "issue_code").groupBy(*unsettled.columns, "registrant_name")
+        open_rows = skew_join(rows, unsettled, "issue_code")
+        exact = open_rows.groupBy(*unsettled.columns, "registrant_name")
         counts = counts.unionByName(exact.agg(F.count("*").alias("approx_filings")))
     order = [F.desc("approx_filings"), "registrant_name"]
     return top_per_key(counts, ["issue_code"], order, k, "firm_rank").select(

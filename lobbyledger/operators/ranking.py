@@ -45,6 +45,9 @@ def running_sums(
 
     Keys must not be null, and ``order`` must leave no ties. With no keys, all rows form one run.
     """
+    if not keys:
+        # A constant key avoids Spark's warning that the window takes all data; it takes subtotals.
+        return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, sums).drop("_all")
     terms = {f"_term_{name}": value for name, value in sums.items()}
     # Slice borders come from a sample, so they are fixed here before two plans depend on them.
     sliced = materialize(

@@ -9,6 +9,7 @@ from lobbyledger.functions.quarters import index_of, quarter_label
 from lobbyledger.functions.text import empty_to_null, non_empty
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.ingest import filter_years, identified_once, paid_filings
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.spend import labelled, quarterly
 from lobbyledger.session import materialize
@@ -136,7 +137,7 @@ def rivals_sharing_firms(filings: DataFrame, sectors: DataFrame, min_shared: int
     hires = materialize(require_sector(engagements(filings), sectors))
     market = ["sector", "registrant_name"]
     reach = hires.groupBy(market).agg(F.count("*").alias("n_clients"))
-    shareable = hires.join(reach.where(F.col("n_clients") > 1), market).withColumn(
+    shareable = skew_join(hires, reach.where(F.col("n_clients") > 1), market).withColumn(
         "popularity", F.struct("n_clients", "registrant_name")
     )
     place = F.col("place")
@@ -150,7 +151,7 @@ def rivals_sharing_firms(filings: DataFrame, sectors: DataFrame, min_shared: int
         .withColumn("aside", F.sort_array("aside"))
     )
     proposing = materialize(
-        shareable.join(heads, "company")
+        skew_join(shareable, heads, "company")
         .where(F.col("popularity") <= F.col("cut"))
         .select(*market, F.struct("cut", "company", "aside").alias("side"))
     )
@@ -176,8 +177,6 @@ def rivals_sharing_firms(filings: DataFrame, sectors: DataFrame, min_shared: int
     )
     sizes = hires.groupBy("company").count()
     either = F.col("n_a") + F.col("n_b") - F.col("shared_firms")
-    return (
-        pairs.join(sizes.toDF("company_a", "n_a"), "company_a")
-        .join(sizes.toDF("company_b", "n_b"), "company_b")
-        .select(*pairs.columns, ratio("shared_firms", either).alias("overlap"))
-    )
+    sized = skew_join(pairs, sizes.toDF("company_a", "n_a"), "company_a")
+    sized = skew_join(sized, sizes.toDF("company_b", "n_b"), "company_b")
+    return sized.select(*pairs.columns, ratio("shared_firms", either).alias("overlap"))

@@ -9,6 +9,7 @@ from lobbyledger.functions.quarters import due_date, is_quarter
 from lobbyledger.functions.text import non_empty
 from lobbyledger.operators.entities import resolve_entities
 from lobbyledger.operators.ingest import coerce_year, filter_years, identified_once, parse_filings
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.operators.registrants import PAIR, engaged
 
@@ -106,7 +107,7 @@ def spend_outliers(filings: DataFrame, factor: int = 8, min_filings: int = 6) ->
         .where((F.col("high") >= median * factor) | (F.col("low") * factor <= median))
     )
     direction = F.when(usd >= median * factor, "high").when(usd * factor <= median, "low")
-    judged = paid.join(suspects, PAIR).select(
+    judged = skew_join(paid, suspects, PAIR).select(
         *paid.columns, median, ratio(usd, median).alias("ratio"), direction.alias("direction")
     )
     return judged.where(F.col("direction").isNotNull())

@@ -16,6 +16,7 @@ from lobbyledger.functions.quarters import QUARTERS, quarter_index, quarter_of,
 from lobbyledger.functions.signals import classify_signal, mark_emerging
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.ingest import filter_years
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums, top_per_key
 
 
@@ -209,8 +210,7 @@ def sector_leaders(annual: DataFrame, k: int = 5) -> DataFrame:
     last_year = annual.select("sector", year_after, "company", standing.alias("standing"))
     probes = last_year.join(leaders, [*field, "company"], "left_semi")
     previous_ranks = (
-        last_year.select(*field, F.col("standing").alias("rival"))
-        .join(probes, field)
+        skew_join(last_year.select(*field, F.col("standing").alias("rival")), probes, field)
         .groupBy(*field, "company")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )

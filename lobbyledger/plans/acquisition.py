@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lobbyledger.folders import write_report
 from lobbyledger.operators import crawl
 from lobbyledger.operators.audit import dataset_summary
 from lobbyledger.operators.spend import company_totals
 from lobbyledger.session import materialize, run_together
 from lobbyledger.sinks.files import write_csv, write_filings_csv, write_parquet
-from lobbyledger.sinks.folders import write_report
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_filing_pages, unparseable_pages
 from lobbyledger.sources.service import PageSource
 

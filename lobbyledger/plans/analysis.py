@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.folders import write_report
 from lobbyledger.functions.numbers import or_zero
 from lobbyledger.operators import spend
 from lobbyledger.operators.audit import dataset_summary
@@ -11,7 +12,6 @@ from lobbyledger.plans.ingestion import load_pull
 from lobbyledger.plans.publishing import publish
 from lobbyledger.session import materialize, run_together
 from lobbyledger.sinks.files import write_csv
-from lobbyledger.sinks.folders import write_report
 
 
 def analyse_pull(

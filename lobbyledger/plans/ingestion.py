@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.folders import write_report
 from lobbyledger.functions.numbers import is_bad_amount, parse_year
 from lobbyledger.operators.audit import ingest_problems, with_faults
 from lobbyledger.operators.ingest import build_filing_table, delivered_once
 from lobbyledger.session import materialize_table, run_together
 from lobbyledger.sinks.files import write_filing_table, write_parquet
-from lobbyledger.sinks.folders import write_report
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import read_filing_table
 

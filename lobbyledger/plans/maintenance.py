@@ -6,11 +6,11 @@ from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.folders import is_finished
 from lobbyledger.operators import ingest
 from lobbyledger.session import run_together
 from lobbyledger.sinks.batches import AppendTable, UpsertTable
 from lobbyledger.sinks.files import replace_filing_year, write_filing_table
-from lobbyledger.sinks.folders import is_finished
 from lobbyledger.sources.tables import read_filing_table
 
 # A merge calls a filing updated if one of these has changed.

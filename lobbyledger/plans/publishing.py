@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.folders import replacing
 from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
 from lobbyledger.operators.profiles import Findings, company_profiles, summarize
 from lobbyledger.session import materialize, run_together
 from lobbyledger.sinks.files import export_profiles, write_csv
-from lobbyledger.sinks.folders import replacing
 from lobbyledger.sources.pulls import read_exported_csv
 
 PROFILES = "profiles"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.folders import is_finished
 from lobbyledger.functions.numbers import total
 from lobbyledger.operators.audit import FUNNEL_STAGES, ingest_funnel
 from lobbyledger.operators.ingest import build_filing_table
@@ -11,7 +12,6 @@ from lobbyledger.operators.spend import annual_spend
 from lobbyledger.plans.publishing import PROFILES, dashboard_names, publish
 from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_csv, write_filing_table
-from lobbyledger.sinks.folders import is_finished
 from lobbyledger.sources.pulls import read_exported_csv
 from lobbyledger.sources.tables import read_filing_table
 

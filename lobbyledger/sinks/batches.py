@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lobbyledger.sinks.folders import is_finished, list_names, replacing
+from lobbyledger.folders import is_finished, list_names, replacing
 
 
 @dataclass(frozen=True)

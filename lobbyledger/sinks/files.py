@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
+from lobbyledger.folders import replacing
 from lobbyledger.functions.lists import pack
-from lobbyledger.sinks.folders import replacing
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

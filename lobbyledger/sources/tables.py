@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger import schemas
+from lobbyledger.folders import is_file
 
 
 @dataclass(frozen=True)
@@ -19,11 +20,15 @@ class Tables:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        path = f"{self.folder}/{name}.parquet"
+        if is_file(self.spark, path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        # By default Spark skips a file that lands with a modification time over a week old.
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(path)
 
     @property
     def filings(self) -> DataFrame:

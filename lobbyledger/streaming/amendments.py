@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.operators.ingest import parse_filings
@@ -28,33 +28,36 @@ def current_reports(raw: DataFrame, folder: str) -> LiveTable:
 
 
 def amendment_matches(
-    raw: DataFrame, folder: str, within_days: int = 90, lanes: int = 4
+    raw: DataFrame, folder: str, within_days: int = 90, lanes: int = 8
 ) -> LiveTable:
     """Each amendment with the reports for its client and quarter of the ``within_days`` before it.
 
-    The join key includes a stretch of ``within_days``, so rows that are far apart in time are never
-    compared. It also includes a salt that spreads a busy client's reports over ``lanes`` tasks.
-    Both numbers have to stay the same for the life of ``folder``.
+    The join key includes a stretch of posting time, so rows that are far apart are never compared.
+    It also includes a salt that spreads a busy client's reports over ``lanes`` tasks. Both numbers
+    have to stay the same for the life of ``folder``.
     """
     filings = parse_filings(raw).withColumnRenamed("filing_year", "year")
-    stretch = F.floor(F.unix_date(F.col("posted_at").cast("date")) / within_days)
 
     def side(types: list[str], name: str, amount: str) -> DataFrame:
         rows = filings.where(F.col("filing_type").isin(types)).select(
             *REPORT_KEY,
-            stretch.alias("stretch"),
             F.col("ingest_seq").alias(f"{name}_seq"),
             F.col("posted_at").alias(f"{name}_at"),
             F.col("lobbying_spend").alias(amount),
         )
         return rows.dropna().dropDuplicates([f"{name}_seq"])
 
-    reports = side(REPORT_TYPES, "report", "reported_usd").withColumn(
-        "lane", F.pmod(F.hash("report_seq"), lanes)
+    def stretch(moment: str, days_back: int = 0) -> Column:
+        day = F.unix_date(F.col(moment).cast("date")) - days_back
+        return F.floor(day / (2 * within_days + 1))
+
+    reports = side(REPORT_TYPES, "report", "reported_usd").withColumns(
+        {"stretch": stretch("report_at"), "lane": F.pmod(F.hash("report_seq"), lanes)}
     )
+    in_reach = F.sequence(stretch("amendment_at", within_days), stretch("amendment_at"))
     amendments = (
         side([AMENDMENT], "amendment", "amended_usd")
-        .withColumn("stretch", F.explode(F.array("stretch", F.col("stretch") - 1)))
+        .withColumn("stretch", F.explode(in_reach))
         .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
     delay = F.col("amendment_at") - F.col("report_at")

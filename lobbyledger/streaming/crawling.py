@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
-from lobbyledger.operators.entities import resolve_entities
+from lobbyledger.operators.entities import alias_owners
 from lobbyledger.operators.ingest import drop_zero_spend, flatten_filings, parse_filings
+from lobbyledger.operators.joins import stream_lookup
 from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sources.pages import HTTP_OK, HTTP_RATE_LIMITED, page_results, unparseable_pages
 from lobbyledger.streaming.runner import (
@@ -29,7 +30,8 @@ def page_ingest(responses: DataFrame, aliases: DataFrame, folder: str) -> LiveTa
     """
     spark = responses.sparkSession
     paid = drop_zero_spend(parse_filings(page_results(responses)))
-    labelled = resolve_entities(flatten_filings(paid), aliases, "client_name")
+    owners = alias_owners(aliases).select(F.col("alias").alias("client_name"), "company")
+    labelled = stream_lookup(flatten_filings(paid), owners, "client_name", salt_by="response_id")
     candidates = labelled.where(F.col("filing_uuid").isNotNull()).select(
         *schemas.FILING_COLUMNS, "response_id", "position"
     )

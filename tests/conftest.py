@@ -37,17 +37,29 @@ def out_dir(tmp_path):
 
 
 @pytest.fixture
-def spread_out(spark):
-    """Run as on large data: small shuffles are not merged into one task, nothing is broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def spread_out(configure):
+    """Run as on large data: small shuffles are not merged into one task, nothing is broadcast."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

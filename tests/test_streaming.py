@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from lobbyledger import schemas
 from lobbyledger.queries import streams
 from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.pages import unparseable_pages
 from lobbyledger.sources.tables import Tables
 from lobbyledger.streaming import crawling, dashboards
@@ -92,6 +94,22 @@ def test_a_running_stream_writes_only_what_changed(spark, empty_dir, tmp_path, o
     assert tuples(spark.read.parquet(f"{out_dir}/table/changes/batch=1"), "company") == [("Acme",)]
 
 
+def test_a_table_stored_by_year_can_be_streamed(spark, tables, tmp_path, out_dir):
+    write_filing_table(tables.filings, f"{tmp_path}/filings.parquet")
+    by_year = streams.stream_signal_changes(spark, str(tmp_path), out_dir)
+    assert_matches_sql(by_year, streams.STREAM_SIGNAL_CHANGES_SQL, tables.folder)
+
+
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, empty_dir, tmp_path, out_dir):
+    landing = Landing(tmp_path / "landing", "api_responses", empty_dir)
+    for name in ("FIRST", "RESTORED"):
+        landing.land(rows.arrow_table("api_responses", [rows.response(name, status=429)]))
+        if name == "RESTORED":
+            os.utime(landing.table / "part-1.parquet", (1e9, 1e9))
+        bursts = streams.stream_rate_limit_bursts(spark, landing.folder, out_dir)
+    assert tuples(bursts, "client_name") == [("FIRST",), ("RESTORED",)]
+
+
 def test_page_ingest_stores_whole_filings_and_quarantines_pages(spark, awkward_dir, out_dir):
     tables = Tables(spark, awkward_dir)
     live = crawling.page_ingest(tables.stream("api_responses"), tables.aliases, out_dir)
