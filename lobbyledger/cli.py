@@ -15,7 +15,6 @@ from lobbyledger.queries import catalog
 from lobbyledger.session import build_session
 from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
-from lobbyledger.sources.pulls import read_pull_files
 from lobbyledger.sources.service import SENATE_FILINGS_URL, LivePages, RecordedPages
 
 _STUDY_OPTIONS = ["first_year", "last_year", "quarters_covered", "split_year"]
@@ -82,7 +81,7 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         sectors = spark.read.schema(schemas.COMPANY_SECTORS).parquet(options.sectors)
     else:
         sectors = watchlist.sector_table(spark)
-    return analyse_pull(read_pull_files(spark, options.pull), sectors, options.out, _study(options))
+    return analyse_pull(options.pull, sectors, options.out, _study(options))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 class Topic:
     """A policy subject, recognised by words in the issue text or by issue codes.
 
-    The name prefixes the result columns that describe the topic, as in ``india_filings``.
+    The name goes into the topic's result columns and output folders, as in ``india_filings``.
     """
 
     name: str
     keywords: tuple[str, ...] = ()
     issue_codes: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError("A topic's name may hold only letters, digits and underscores")
+
 
 # The words and the policy areas that mark lobbying on the US-India trade corridor.
 INDIA_CORRIDOR = Topic(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyledger.functions.text import empty_to_null, non_empty, upper_words
+from lobbyledger.functions.text import non_empty, upper_words
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import materialize, materialize_table
 
@@ -50,19 +50,16 @@ def client_name_clusters(raw: DataFrame) -> DataFrame:
     """
     filed = raw.select(F.col("client.name").alias("node"), "client_id")
     named = materialize(filed.where(non_empty("node")).distinct())
-    spelling = empty_to_null(F.array_join(upper_words("node"), ""))
-    traits = F.array_compact(F.array(spelling, F.concat(F.lit("#"), "client_id")))
-    marked = named.select("node", F.explode(traits).alias("trait"))
+    distinct_names = named.select("node").distinct()
+    by_spelling = distinct_names.withColumn("trait", F.array_join(upper_words("node"), ""))
+    by_client_id = named.select("node", F.concat(F.lit("#"), "client_id").alias("trait"))
+    marked = by_spelling.union(by_client_id).where(non_empty("trait"))
     # Linking each name to one bearer of its trait connects them all without pairing them.
     bearers = marked.groupBy("trait").agg(F.min("node").alias("other"))
     components = connected_components(skew_join(marked, bearers, "trait").select("node", "other"))
 
-    names = materialize(
-        named.select("node")
-        .distinct()
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    labelled = distinct_names.join(components, "node", "left")
+    names = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = names.groupBy("component").agg(
         F.min("node").alias("cluster_name"), F.count("*").alias("cluster_size")
     )

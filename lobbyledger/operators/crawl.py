@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
-from lobbyledger.functions.json import decode_object
 from lobbyledger.functions.lists import length
 from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.functions.text import non_empty
@@ -26,8 +25,8 @@ from lobbyledger.sources.pages import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
     ISSUE_TEXT_MEMBER,
+    decode_pages,
     page_results,
-    with_page,
 )
 from lobbyledger.sources.service import first_page_url
 
@@ -35,8 +34,6 @@ CHAIN = ["client_name", "filing_year"]
 PAGE = [*CHAIN, "page_no"]
 OK = "ok"
 
-_PAGE_OUTLINE = "struct<count: string, next: string, results: array<struct<>>>"
-
 
 def request_grid(aliases: DataFrame, years: list[int], base_url: str) -> DataFrame:
     """One first-page request per alias listing and year."""
@@ -58,20 +55,19 @@ def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column
 
     Pages that were requested or linked to, but never tried, have a row with no attempts.
     """
-    outline = decode_object("body", _PAGE_OUTLINE)
-    readable = F.col("page").isNotNull()
     attempt = F.struct(
         "response_id",
         "fetched_at",
         "http_status",
-        readable.alias("readable"),
-        F.col("page.count").try_cast("bigint").alias("announced"),
-        F.when(readable, length("page.results")).cast("bigint").alias("n_results"),
-        non_empty("page.next").alias("leads_on"),
+        "readable",
+        F.col("count").try_cast("bigint").alias("announced"),
+        F.when(F.col("readable"), length("results")).cast("bigint").alias("n_results"),
+        non_empty("next").alias("leads_on"),
     )
-    and_linked = F.when(non_empty("page.next"), F.array(attempt, F.lit(None)))
+    # An attempt that links onwards also leaves an empty entry at the following page.
+    and_linked = F.when(non_empty("next"), F.array(attempt, F.lit(None)))
     attempts = (
-        with_page(responses, outline)
+        decode_pages(responses, result_type="struct<>")
         .select(*PAGE, F.posexplode(and_linked.otherwise(F.array(attempt))))
         .select(*CHAIN, (F.col("page_no") + F.col("pos")).alias("page_no"), "col.*")
         .unionByName(requests.select(PAGE), allowMissingColumns=True)
@@ -181,7 +177,7 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def filings_from_pages(
     pages: DataFrame, aliases: DataFrame, text_member: str = ISSUE_TEXT_MEMBER
 ) -> DataFrame:
-    """The ten-column filing table of landed pages.
+    """The ten-column filing table of landed pages, and where each filing was ``found_at``.
 
     A filing takes the company of the request that found it, whatever client it names. Of several
     finds the first counts: by alias listing, requested year, page and place on the page.
@@ -191,4 +187,4 @@ def filings_from_pages(
     found_at = F.struct("alias_rank", "requested_year", "page_no", "position")
     found = skew_join(flatten_filings(paid), owners, "client_name")
     ordered = found.select(*schemas.FILING_COLUMNS, found_at.alias("found_at"))
-    return dedup_filings(ordered, "found_at").drop("found_at")
+    return dedup_filings(ordered, "found_at")

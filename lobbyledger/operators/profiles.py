@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
-from lobbyledger.functions.numbers import formatted, millions, or_zero
+from lobbyledger.functions.numbers import formatted, millions
 from lobbyledger.functions.signals import UNKNOWN
 from lobbyledger.functions.text import fill_template, null_to_empty
 from lobbyledger.operators import agencies, spend, topics
@@ -36,32 +36,36 @@ METRICS_LINE = (
 
 @dataclass(frozen=True)
 class Findings:
-    """The per-company summaries of a filing table, from which dashboards and profiles are made."""
+    """The per-company summaries of a filing table, from which dashboards and profiles are made.
+
+    They read different columns of it, so together they cost about one scan.
+
+    Attributes:
+        annual: `spend.annual_spend`.
+        agency_spend: `agencies.agency_spend`.
+        companies: Every company with its ``sector``, ``sample_issue`` and topic ``exposure``.
+    """
 
     annual: DataFrame
-    exposure: DataFrame
     agency_spend: DataFrame
     companies: DataFrame
 
 
-def sample_issue(filings: DataFrame, max_chars: int = PROFILE_SAMPLE_CHARS) -> DataFrame:
-    """Every company, with the start of its first issue text and when it was first seen."""
-    return (
-        spend.labelled(filings)
-        .groupBy("company")
-        .agg(
-            topics.first_issue_text(max_chars).alias("sample_issue"),
-            F.min("ingest_seq").alias("first_seq"),
-        )
-    )
+def sample_issue(max_chars: int = PROFILE_SAMPLE_CHARS) -> Column:
+    """Aggregate: the start of a company's first issue text, whatever its topic."""
+    return topics.first_issue_text(max_chars).alias("sample_issue")
 
 
 def summarize(filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY) -> Findings:
+    texts = (
+        topics.flag_keywords(spend.labelled(filings), study.topic)
+        .groupBy("company")
+        .agg(sample_issue(), F.struct(*topics.exposure_figures(study.topic)).alias("exposure"))
+    )
     return Findings(
         annual=spend.annual_spend(filings, sectors),
-        exposure=topics.topic_exposure(topics.flag_keywords(filings, study.topic), study.topic),
         agency_spend=agencies.agency_spend(agencies.explode_agencies(filings)),
-        companies=attach_sector(sample_issue(filings), sectors),
+        companies=attach_sector(texts, sectors),
     )
 
 
@@ -79,11 +83,9 @@ def _with_spend_figures(companies: DataFrame, annual: DataFrame, study: Study) -
 
 def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per company: sector, spend, growth, main agencies, topic exposure, sample text."""
-    topic_filings, topic_spend = f"{study.topic.name}_filings", f"{study.topic.name}_spend_m"
     return (
         _with_spend_figures(findings.companies, findings.annual, study)
         .join(agencies.top_agencies(findings.agency_spend), "company", "left")
-        .join(findings.exposure.select("company", topic_filings, topic_spend), "company", "left")
         .select(
             "company",
             "sector",
@@ -91,8 +93,8 @@ def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFr
             "growth_pct",
             "signal",
             F.coalesce("top_agencies", F.lit("N/A")).alias("top_agencies"),
-            or_zero(topic_filings).alias(topic_filings),
-            or_zero(topic_spend).alias(topic_spend),
+            f"exposure.{study.topic.name}_filings",
+            f"exposure.{study.topic.name}_spend_m",
             "sample_issue",
         )
     )

@@ -76,12 +76,11 @@ def inhouse_outside_spend(
 
 def registrant_turnover(filings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The firms that each company keeps, hires, rehires and drops from one year to the next."""
+    years_filed = [F.max(F.when(F.col("filing_year") == year, year)) for year in study.years]
     careers = (
         filter_years(engaged(filings), study.years)
-        .select(*PAIR, "filing_year")
-        .distinct()
         .groupBy(PAIR)
-        .agg(F.collect_list("filing_year").alias("years"))
+        .agg(F.array_compact(F.array(*years_filed)).alias("years"))
     )
     following = F.transform("years", lambda year: year + 1)
     steps = careers.withColumn("year", F.explode(F.array_union("years", following)))

@@ -206,12 +206,12 @@ def sector_leaders(annual: DataFrame, k: int = 5) -> DataFrame:
     sector_sums = annual.groupBy(field).agg(F.sum("annual_spend_usd").alias("sector_usd"))
 
     standing = F.struct((-F.col("annual_spend_usd")).alias("behind"), "company")
-    year_after = F.try_add("year", F.lit(1)).alias("year")
-    last_year = annual.select("sector", year_after, "company", standing.alias("standing"))
-    probes = last_year.join(leaders, [*field, "company"], "left_semi")
+    standings = annual.select(*field, "company", standing.alias("standing"))
+    year_before = leaders.withColumn("year", F.try_subtract("year", F.lit(1)))
+    probes = standings.join(year_before, [*field, "company"], "left_semi")
     previous_ranks = (
-        skew_join(last_year.select(*field, F.col("standing").alias("rival")), probes, field)
-        .groupBy(*field, "company")
+        skew_join(standings.select(*field, F.col("standing").alias("rival")), probes, field)
+        .groupBy("sector", (F.col("year") + 1).alias("year"), "company")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )
     return (

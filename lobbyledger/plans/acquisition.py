@@ -62,8 +62,8 @@ def acquire_filings(
 ) -> DataFrame:
     """Ask for every alias and year, and return the deduplicated filing table.
 
-    Beside the crawl's own outputs this writes the table as Parquet (``filings``) and as CSV
-    (``pull``), ``spend_by_company``, and a report with the headline figures and failed chains.
+    Beside the crawl's own outputs this writes the table as Parquet (``filings``), as CSV in the
+    order found (``pull``), ``spend_by_company``, and a report of headline figures and failures.
     """
     spark = aliases.sparkSession
     crawled = crawl_pages(crawl.first_requests(aliases, years), source, out_dir)
@@ -74,8 +74,8 @@ def acquire_filings(
         spark,
         dataset_summary(filings).first,
         crawled.failures.count,
-        lambda: write_filings_csv(filings, f"{out_dir}/pull"),
+        lambda: write_filings_csv(filings.orderBy("found_at"), f"{out_dir}/pull"),
         lambda: write_csv(totals, f"{out_dir}/spend_by_company"),
     )
     write_report(spark, out_dir, {**summary.asDict(), "failed_chains": failed_chains})
-    return filings
+    return filings.drop("found_at")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import write_report
-from lobbyledger.functions.numbers import or_zero
 from lobbyledger.operators import spend
 from lobbyledger.operators.audit import dataset_summary
 from lobbyledger.plans.ingestion import load_pull
@@ -15,15 +14,15 @@ from lobbyledger.sinks.files import write_csv
 
 
 def analyse_pull(
-    fields: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
+    pull: DataFrame | str, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Load a pull, publish everything about it, and return each company's main findings.
 
-    ``fields`` comes from `sources.pulls`. Beside the dashboards and profiles this writes the
-    ``intensity`` and ``heat_map`` tables, the headline figures, and the ``load`` quarantine.
+    ``pull`` is a table of CSV records or the path of CSV files. Beside the dashboards and profiles
+    this writes ``intensity``, ``heat_map``, the headline figures, and the quarantine in ``load``.
     """
-    spark = fields.sparkSession
-    filings = load_pull(fields, f"{out_dir}/load", require_year=True)
+    spark = sectors.sparkSession
+    filings = load_pull(spark, pull, f"{out_dir}/load", require_year=True)
     findings, intensity, summary = run_together(
         spark,
         lambda: publish(filings, sectors, out_dir, study),
@@ -39,15 +38,14 @@ def analyse_pull(
     )
     write_report(spark, out_dir, summary.asDict())
 
-    topic_filings = f"{study.topic.name}_filings"
     return (
-        intensity.join(spend.growth_rates(findings.annual, study), "company", "left")
-        .join(findings.exposure, "company", "left")
+        findings.companies.join(intensity, "company")
+        .join(spend.growth_rates(findings.annual, study), "company", "left")
         .select(
             "company",
             "growth_pct",
             "signal",
-            or_zero(topic_filings).alias(topic_filings),
+            f"exposure.{study.topic.name}_filings",
             "total_filings",
             "spend_per_filing_k",
         )

@@ -1,6 +1,6 @@
 """Taking in what has landed: archives of nested filings, and CSV pulls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
@@ -8,7 +8,7 @@ from lobbyledger.folders import write_report
 from lobbyledger.functions.numbers import is_bad_amount, parse_year
 from lobbyledger.operators.audit import ingest_problems, with_faults
 from lobbyledger.operators.ingest import build_filing_table, delivered_once
-from lobbyledger.session import materialize_table, run_together
+from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_filing_table, write_parquet
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import read_filing_table
@@ -46,14 +46,15 @@ def validate_archive(raw: DataFrame, out_dir: str) -> DataFrame:
     return faults.select("ingest_seq", "reason", "filing_uuid", "bad_value")
 
 
-def load_pull(fields: DataFrame, out_dir: str, require_year: bool = False) -> DataFrame:
-    """The filing table in a pull's fields, as given by the readers in `sources.pulls`.
+def load_pull(
+    spark: SparkSession, pull: DataFrame | str, out_dir: str, require_year: bool = False
+) -> DataFrame:
+    """The filing table in a pull, which is a table of CSV records or the path of CSV files.
 
     Malformed records go to ``quarantine`` with a ``reason``, and with ``require_year`` so do those
     without a usable year. The report counts records, bad years and bad amounts.
     """
-    spark = fields.sparkSession
-    fields = materialize_table(fields)
+    fields = pulls.read_pull(spark, pull)
     is_filing = pulls.is_filing_record()
     bad_year = is_filing & parse_year("filing_year").isNull()
     reason = F.when(pulls.is_malformed(), "malformed").when(bad_year & require_year, "bad_year")

@@ -27,10 +27,12 @@ def dashboard_names(study: Study = DEFAULT_STUDY) -> list[str]:
 def dashboard_tables(findings: Findings, study: Study = DEFAULT_STUDY) -> dict[str, DataFrame]:
     """The four dashboard tables by name, each in the order in which it is shown."""
     growth = spend.growth_rates(findings.annual, study).drop("brief_signal")
+    exposure = findings.companies.select("company", "exposure.*")
+    exposure = exposure.where(F.col(f"{study.topic.name}_filings") > 0)
     tables = [
         findings.annual.orderBy("company", "year"),
         growth.orderBy(F.desc_nulls_last("growth_pct"), "company"),
-        findings.exposure.orderBy(F.desc(f"{study.topic.name}_spend_usd"), "company"),
+        exposure.orderBy(F.desc(f"{study.topic.name}_spend_usd"), "company"),
         findings.agency_spend.drop("n_listings").orderBy("company", F.desc("spend"), "agency"),
     ]
     return dict(zip(dashboard_names(study), tables))
@@ -48,7 +50,7 @@ def publish(
     outputs = [*dashboard_names(study), PROFILES] if outputs is None else outputs
     findings = summarize(filings, sectors, study)
     # A summary that feeds several outputs is computed from the filings only once.
-    shared = ["annual", "exposure", "agency_spend"] if PROFILES in outputs else ["annual"]
+    shared = ["annual", "agency_spend", "companies"] if PROFILES in outputs else ["annual"]
     stored = run_together(spark, *[partial(materialize, getattr(findings, s)) for s in shared])
     findings = replace(findings, **dict(zip(shared, stored)))
     tables = dashboard_tables(findings, study)

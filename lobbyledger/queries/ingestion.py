@@ -45,8 +45,7 @@ def flatten_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_filings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the CSV records of a pull into typed filings with their sector."""
     tables = Tables(spark, data_dir)
-    fields = pulls.split_records(tables.pull_records)
-    filings = ingestion.load_pull(fields, out_dir or new_folder(spark, "pull"))
+    filings = ingestion.load_pull(spark, tables.pull_records, out_dir or new_folder(spark, "pull"))
     return with_doubles(
         entities.attach_sector(files.pack_lists(filings), tables.sectors).select(
             F.col("ingest_seq").alias("record_no"),

@@ -18,7 +18,6 @@ from lobbyledger.queries.shared_sql import (
 )
 from lobbyledger.session import materialize, new_folder
 from lobbyledger.sinks.files import export_profiles
-from lobbyledger.sources.pulls import split_records
 from lobbyledger.sources.tables import Tables
 
 
@@ -30,7 +29,7 @@ def analyse_csv_pull(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Run the whole analysis of a CSV pull, export it, and give each company's main findings."""
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "analysis")
-    return analyse_pull(split_records(tables.pull_records), tables.sectors, out_dir)
+    return analyse_pull(tables.pull_records, tables.sectors, out_dir)
 
 
 def export_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

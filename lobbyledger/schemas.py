@@ -33,14 +33,12 @@ RAW_FILINGS = f"""
     client struct<name: string>, registrant struct<name: string>,
     lobbying_activities {ACTIVITIES}"""
 
-# Years and amounts are JSON numbers or strings; a string field takes both.
-PAGE = f"""struct<
-    next: string,
-    results: array<struct<
-        filing_uuid: string, filing_type: string, filing_year: string, filing_period: string,
-        income: string, expenses: string,
-        client: struct<name: string>, registrant: struct<name: string>,
-        lobbying_activities: {ACTIVITIES}>>>"""
+# An element of a page's results. Years and amounts are JSON numbers or strings; text takes both.
+PAGE_RESULT = f"""struct<
+    filing_uuid: string, filing_type: string, filing_year: string, filing_period: string,
+    income: string, expenses: string,
+    client: struct<name: string>, registrant: struct<name: string>,
+    lobbying_activities: {ACTIVITIES}>"""
 
 API_ATTEMPTS = """
     client_name string, filing_year int, page_no int,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger.folders import is_finished, list_names, replacing
+from lobbyledger.session import materialize_table
 
 
 @dataclass(frozen=True)
@@ -82,15 +83,24 @@ class UpsertTable:
             earlier = self.snapshots.batches(before=batch)
             self.snapshots.write(self._merge(earlier[-1:], before=batch + 1), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._merge(self.snapshots.batches(before)[-1:], before)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch.
 
-    def _merge(self, snapshot: list[int], before: int | None) -> DataFrame:
+        ``matching`` has some of the key columns; only the rows that it names are then merged.
+        """
+        return self._merge(self.snapshots.batches(before)[-1:], before, matching)
+
+    def _merge(
+        self, snapshot: list[int], before: int | None, matching: DataFrame | None = None
+    ) -> DataFrame:
         changes = self.changes.batches(before, after=max(snapshot, default=-1))
         versions = self.changes.read_batches(changes)
         if snapshot:
             versions = versions.unionByName(self.snapshots.read_batches(snapshot))
+        if matching is not None and (snapshot or changes):
+            # Stored keys have a known size, so a few are broadcast and the table is not shuffled.
+            wanted = materialize_table(matching.distinct())
+            versions = versions.join(wanted, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.keys])
             latest = versions.groupBy(self.keys).agg(F.max_by(values, "batch").alias("latest"))

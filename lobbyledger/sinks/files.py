@@ -4,7 +4,7 @@ Each output is a folder of part files. A sorted table is in order across the fil
 output has to pass through a single task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
@@ -12,9 +12,16 @@ from lobbyledger.folders import replacing
 from lobbyledger.functions.lists import pack
 
 
+def _without_exponent(name: str) -> Column:
+    """A double as text with the same digits, but ``14160000.0`` where Java writes ``1.416E7``."""
+    plain = F.regexp_replace(F.col(name).try_cast("decimal(38,10)"), r"(?<=\d)0+$", "")
+    return F.coalesce(F.when(F.abs(name) >= 1e7, plain), F.col(name).cast("string"))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write RFC 4180 CSV with a header, also when empty. Null and ``''`` are empty fields."""
-    replacing(rows).csv(
+    doubles = {name: _without_exponent(name) for name, kind in rows.dtypes if kind == "double"}
+    replacing(rows.withColumns(doubles)).csv(
         path,
         header=True,
         escape='"',

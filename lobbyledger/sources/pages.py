@@ -1,5 +1,7 @@
 """Decoding the JSON pages of the filing service."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +27,26 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_page(responses: DataFrame, page: Column) -> DataFrame:
-    """Add ``page`` for the responses with status 200; it is null for all others."""
-    return computed_once(responses, page=F.when(F.col("http_status") == HTTP_OK, page))
-
+def decode_pages(responses: DataFrame, result_type: str) -> DataFrame:
+    """Add each body's ``count``, ``next`` and ``results``, the last as a list of ``result_type``.
 
-def decode_pages(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:
-    """The responses with status 200, with their body as ``page``; null if it is no JSON object.
-
-    ``text_member`` names the member in which the service gives an activity's free text.
+    All three are null unless the response is ``readable``: a JSON object with status 200.
     """
-    served = schemas.PAGE.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`")
-    page = decode_object("body", served).cast(schemas.PAGE)
-    return with_page(responses.where(F.col("http_status") == HTTP_OK), page)
+
+    def page_of(element_type: str) -> Column:
+        members = f"count: string, next: string, results: array<{element_type}>"
+        return F.when(F.col("http_status") == HTTP_OK, decode_object("body", f"struct<{members}>"))
+
+    # One element that is no object voids the whole list, which is then read element by element.
+    elements = page_of("variant")["results"]
+    one_by_one = F.transform(elements, lambda found: decode_object(F.to_json(found), result_type))
+    return computed_once(responses, page=page_of(result_type)).select(
+        *responses.columns,
+        F.col("page").isNotNull().alias("readable"),
+        "page.count",
+        "page.next",
+        F.coalesce("page.results", one_by_one).alias("results"),
+    )
 
 
 def unparseable_pages(responses: DataFrame) -> DataFrame:
@@ -50,12 +59,20 @@ def page_results(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) ->
     """One nested filing per element of each readable page, with its ``position`` from 1.
 
     The response's other columns are carried along; the year that was asked for, which may differ
-    from the filing's own, becomes ``requested_year``.
+    from the filing's own, becomes ``requested_year``. ``text_member`` names the member in which the
+    service gives an activity's free text.
     """
-    pages = decode_pages(responses, text_member).withColumnRenamed("filing_year", "requested_year")
-    carried = [name for name in pages.columns if name not in ("body", "page")]
-    elements = pages.select(*carried, F.posexplode("page.results").alias("offset", "filing"))
-    return elements.select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
+    answered = responses.where(F.col("http_status") == HTTP_OK)
+    answered = answered.withColumnRenamed("filing_year", "requested_year")
+    carried = answered.drop("body").columns
+    # Read as text, a JSON number would pass through a double; as a variant it keeps every cent.
+    served = re.sub("(income|expenses): string", r"\1: variant", schemas.PAGE_RESULT)
+    return (
+        decode_pages(answered, served.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`"))
+        .select(*carried, F.posexplode("results").alias("offset", "filing"))
+        .withColumn("filing", F.col("filing").cast(schemas.PAGE_RESULT))
+        .select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
+    )
 
 
 def scan_filing_pages(responses: DataFrame) -> DataFrame:

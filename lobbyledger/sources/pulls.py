@@ -1,8 +1,4 @@
-"""Reading pulls: flat, ten-column CSV copies of the filing table.
-
-`split_records` and `read_pull_files` give the same shape: ``record_no``, the ten fields as text,
-and ``malformed_text``, which holds the record if it could not be split into ten fields.
-"""
+"""Reading pulls: flat, ten-column CSV copies of the filing table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +9,8 @@ from lobbyledger.functions import computed_once
 from lobbyledger.functions.lists import unpack
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import empty_to_null
+from lobbyledger.operators.ranking import running_sums
+from lobbyledger.session import materialize_table
 
 # A field is wholly quoted with inner quotes doubled, or free of commas, quotes and line breaks.
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
@@ -31,11 +29,8 @@ def _named_fields(fields: list[Column]) -> list[Column]:
     return [empty_to_null(f).alias(name) for f, name in zip(fields, schemas.FILING_COLUMNS)]
 
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Split a table of CSV records (``record_no``, ``csv_text``) into their fields.
-
-    ``from_csv`` repairs stray quotes silently, so the records are checked against the grammar.
-    """
+def _split_records(records: DataFrame) -> DataFrame:
+    """``from_csv`` repairs stray quotes silently, so records are checked against the grammar."""
     text = F.col("csv_text")
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     fields = F.when(text.rlike(_RECORD), F.transform(quoted, _unquote))
@@ -46,23 +41,36 @@ def split_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_pull_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read CSV files with a header into fields. ``record_no`` rises through each file.
-
-    Fields hold line breaks, so one task reads a whole file; large pulls should come in many.
-    Without ``line_end`` it is detected per file, and the same sequence inside a field becomes LF.
-    """
+def _split_files(spark: SparkSession, path: str) -> DataFrame:
     columns = ", ".join(f"{name} string" for name in [*schemas.FILING_COLUMNS, "malformed_text"])
     reader = spark.read.schema(columns).options(
         **CSV_DIALECT, columnNameOfCorruptRecord="malformed_text", columnPruning=False
     )
-    return reader.csv(path, lineSep=line_end).select(
-        F.monotonically_increasing_id().alias("record_no"),
+    # One task reads a whole file, so the ids of its records are consecutive.
+    origin = {"file": F.col("_metadata.file_path"), "id": F.monotonically_increasing_id()}
+    records = materialize_table(reader.csv(path).withColumns(origin))
+    files = records.groupBy("file").agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
+    ends = running_sums(files, [], ["file"], {"last_record": F.col("n")})
+    return records.join(materialize_table(ends), "file").select(
+        (F.col("last_record") - (F.col("last_id") - F.col("id"))).alias("record_no"),
         *_named_fields([F.col(name) for name in schemas.FILING_COLUMNS]),
         "malformed_text",
     )
 
 
+def read_pull(spark: SparkSession, pull: DataFrame | str) -> DataFrame:
+    """Parse a pull once, into ``record_no``, the ten fields as text, and ``malformed_text``.
+
+    ``pull`` is a ``pull_records`` table, or the path of CSV files with a header. Records in files
+    are numbered from 1 in the order of the file names. As fields hold line breaks, a file cannot be
+    split between tasks, so a large pull should come in many. Spark's CSV reader lets stray quotes
+    pass, and turns a file's line ends into LF also inside fields.
+    """
+    if isinstance(pull, DataFrame):
+        return materialize_table(_split_records(pull))
+    return _split_files(spark, pull)
+
+
 def is_malformed() -> Column:
     return F.col("malformed_text").isNotNull()
 

@@ -1,7 +1,8 @@
 """Events that depend on the running totals after every single filing.
 
 A per-key state function would put all filings of a large company through one Python task. Here
-the totals live in a stored table, and each batch continues them with distributed running sums.
+the totals live in a stored table, and each batch continues them with distributed running sums. A
+stored total joins the batch as a row without ``ingest_seq``, which sorts before all filings.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions import computed_once
 from lobbyledger.functions.numbers import or_zero, percent_change, ratio
 from lobbyledger.functions.signals import classify_signal
+from lobbyledger.operators.ingest import union_batches
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.operators.spend import dated
 from lobbyledger.operators.terms import match_topics
@@ -29,12 +31,6 @@ _ALERTS = f"""
     spend_usd {MONEY_SUM}"""
 
 
-def _after_opening(steps: DataFrame, opening: DataFrame, keys: list[str]) -> DataFrame:
-    """Put the stored totals of the keys in ``steps`` before them, as rows without a sequence."""
-    continued = opening.join(steps.select(keys).distinct(), keys, "left_semi")
-    return steps.unionByName(continued, allowMissingColumns=True)
-
-
 def _changes_of_signal(rows: DataFrame, yearly: DataFrame, study: Study) -> DataFrame:
     """The ``rows`` that change their company's signal, given the ``yearly`` sums before them."""
     year_openers = (
@@ -43,11 +39,8 @@ def _changes_of_signal(rows: DataFrame, yearly: DataFrame, study: Study) -> Data
         .join(yearly, ["company", "year"], "left_anti")
         .select("ingest_seq", F.lit(1).alias("years"))
     )
-    steps = _after_opening(
-        rows.join(year_openers, "ingest_seq", "left"),
-        yearly.withColumn("years", F.lit(1)),
-        ["company"],
-    )
+    opening = yearly.withColumn("years", F.lit(1))
+    steps = union_batches(rows.join(year_openers, "ingest_seq", "left"), opening)
     early = F.col("year") < study.split_year
     added = {
         f"{period}_{figure}": or_zero(F.when(in_period, F.col(figure)))
@@ -78,7 +71,8 @@ def signal_changes(filings: DataFrame, folder: str, study: Study = DEFAULT_STUDY
     log = AppendTable(spark, f"{folder}/table", StructType.fromDDL(_SIGNAL_CHANGES))
 
     def store(rows: DataFrame, batch: int) -> None:
-        log.write(_changes_of_signal(rows, yearly.read(before=batch), study), batch)
+        opening = yearly.read(before=batch, matching=rows.select("company"))
+        log.write(_changes_of_signal(rows, opening, study), batch)
         accumulate(yearly, rows.groupBy(keys).agg(F.sum("usd").alias("usd")), batch)
 
     amounts = dated(filings).select("ingest_seq", *keys, or_zero("lobbying_spend").alias("usd"))
@@ -99,7 +93,7 @@ def topic_alerts(
     def store(rows: DataFrame, batch: int) -> None:
         amounts = [F.lit(1).alias("n"), or_zero("lobbying_spend").alias("usd")]
         on_topic = materialize(match_topics(rows, terms).select(*keys, "ingest_seq", *amounts))
-        steps = _after_opening(on_topic, totals.read(before=batch), keys)
+        steps = union_batches(on_topic, totals.read(before=batch, matching=on_topic.select(keys)))
         running = {"n_filings": F.col("n"), "spend_usd": F.col("usd")}
         reached = F.when(F.col("spend_usd") >= threshold_usd, F.col("ingest_seq"))
         closing = materialize(

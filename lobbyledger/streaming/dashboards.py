@@ -75,7 +75,7 @@ def posting_windows(
         by_sector = summed(by_company.fillna({"sector": UNKNOWN}), "sector", "day")
         start = F.explode(F.sequence(F.date_sub("day", days - 1), "day"))
         windows = summed(by_sector.withColumn("window_start", start), *keys)
-        accumulate(table, windows, batch, combine={"largest_usd": F.greatest})
+        accumulate(table, windows, batch, combine={"largest_usd": F.max})
 
     postings = filings.where(F.col("posted_at").isNotNull()).select(
         "company",

@@ -1,6 +1,5 @@
 """What the streams share: starting them, storing their output, and remembering what has come."""
 
-import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lobbyledger.functions import ColumnOrName
+from lobbyledger.session import materialize
 from lobbyledger.sinks.batches import UpsertTable
 
 # State is never evicted, so it is kept on disk and only its changes are uploaded per batch.
@@ -106,18 +106,16 @@ def accumulate(
     table: UpsertTable,
     delta: DataFrame,
     batch: int,
-    combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> None:
     """Add a batch's aggregates to the stored ones. ``combine`` names the columns not to be summed.
 
     The stored values are read as they were before the batch, so repeating it adds nothing twice.
     """
-    values = [name for name in table.columns if name not in table.keys]
-    earlier = table.read(before=batch).select(*table.keys, F.struct(*values).alias("earlier"))
-
-    def combined(name: str) -> Column:
-        merge = (combine or {}).get(name, operator.add)
-        return F.coalesce(merge(F.col("earlier")[name], F.col(name)), name).alias(name)
-
-    joined = delta.join(earlier, table.keys, "left")
-    table.upsert(joined.select(*table.keys, *map(combined, values)), batch)
+    if batch > 0:
+        delta = materialize(delta)
+        earlier = table.read(before=batch, matching=delta.select(table.keys))
+        values = delta.drop(*table.keys).columns
+        totals = [(combine or {}).get(name, F.sum)(name).alias(name) for name in values]
+        delta = delta.unionByName(earlier).groupBy(table.keys).agg(*totals)
+    table.upsert(delta, batch)

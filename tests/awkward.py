@@ -119,7 +119,8 @@ class AwkwardRows(random.Random):
 
     def result(self):
         served = self.nested([*AGENCIES, {"id": 1, "name": "A"}, {"name": "K"}, {"id": 0}])
-        served |= self.choice([{}, {}, {"filing_year": 2021, "income": 1250.5}, {"extra": [1]}])
+        number = self.choice([1250.5, 1.005, 1e-7, 1e22, 40000, float("nan"), True])
+        served |= self.choice([{}, {}, {"filing_year": 2021, "income": number}, {"extra": [1]}])
         return self.or_null({name: value for name, value in served.items() if self.random() > 0.03})
 
     def body(self):

@@ -1,12 +1,13 @@
 """Crawling and page decoding. The service is a function here; nothing uses the network."""
 
 import time
+from decimal import Decimal
 from urllib.parse import parse_qs, urlsplit
 
 from lobbyledger import schemas
 from lobbyledger.operators import crawl
 from lobbyledger.plans import acquisition
-from lobbyledger.sources.pages import page_results, read_page_files
+from lobbyledger.sources.pages import page_results, read_page_files, scan_filing_pages
 from lobbyledger.sources.service import LivePages, Pacing, RecordedPages, http_get
 from tests import rows
 from tests.rows import csv_records, frame, page, raw_filing, response, tuples
@@ -118,7 +119,7 @@ def test_acquisition_labels_by_request_and_replaces_its_outputs(spark, out_dir):
         acquisition.acquire_filings(aliases, [2022, 2023], source, out_dir)
     header, records = csv_records(f"{out_dir}/pull")
     assert header == schemas.FILING_COLUMNS
-    assert sorted(records) == [
+    assert records == [
         ["1", "2021", "Q1", "Acme", "OTHER", "FIRM", "100.00", "", "", ""],
         ["2", "2022", "Q1", "Zed", "ACME INC", "FIRM", "2000000.00", "", "", ""],
     ]
@@ -146,6 +147,19 @@ def test_pages_can_come_from_a_folder_of_files(spark, tmp_path, out_dir):
     assert broken.file_path.endswith("cut.json") and broken.response_id is not None
 
 
+def test_a_member_of_the_wrong_type_costs_no_other_filing(spark):
+    misshapen = raw_filing("2", registrant="FIRM", income={"usd": 1}, lobbying_activities="none")
+    exact = page(7, raw_filing("1", income=0.5), misshapen).replace("0.5", "1234567890123456.78")
+    responses = frame(spark, "api_responses", [response(body=exact)])
+    assert tuples(scan_filing_pages(responses), "position", "filing_uuid", "income") == [
+        (1, None, None),
+        (2, "1", Decimal("1234567890123456.78")),
+        (3, "2", None),
+    ]
+    requests = crawl.first_requests(alias_table(spark, "ACME INC"), [2022])
+    assert tuples(crawl.walk_chains(requests, responses), "outcome", "n_results") == [("ok", 3)]
+
+
 def test_the_text_member_can_have_another_name(spark):
     served = raw_filing(lobbying_activities=[{"description": "tariffs"}])
     responses = frame(spark, "api_responses", [response(body=page(served))])

@@ -68,8 +68,8 @@ def test_unreadable_records_are_quarantined_and_counted(spark, out_dir, require_
         "c,2021,Q1",
         'd,2021,Q1,Ac"me,,,5,,,',
     ]
-    fields = pulls.split_records(frame(spark, "pull_records", [{"csv_text": t} for t in texts]))
-    loaded = ingestion.load_pull(fields, out_dir, require_year)
+    records = frame(spark, "pull_records", [{"csv_text": text} for text in texts])
+    loaded = ingestion.load_pull(spark, records, out_dir, require_year)
     shown = tuples(loaded, "ingest_seq", "filing_year", "lobbying_spend", "specific_issues")
     assert shown == [(2, 2021, 0, 'one, "two"\r\n'), *[(3, None, 5, None)] * (not require_year)]
     rejected = tuples(spark.read.parquet(f"{out_dir}/quarantine"), "record_no", "reason")
@@ -79,19 +79,26 @@ def test_unreadable_records_are_quarantined_and_counted(spark, out_dir, require_
 
 
 def test_files_and_records_load_alike(spark, tables, tmp_path):
-    records = [row.csv_text for row in tables.pull_records.orderBy("record_no").collect()]
-    pull = tmp_path / "pull.csv"
-    pull.write_bytes("\n".join([",".join(schemas.FILING_COLUMNS), *records, ""]).encode())
-    from_files, from_table = (
-        ingestion.load_pull(fields, str(tmp_path / name)).orderBy("ingest_seq").drop("ingest_seq")
-        for name, fields in [
-            ("files", pulls.read_pull_files(spark, str(pull))),
-            ("table", pulls.split_records(tables.pull_records)),
-        ]
-    )
-    assert from_files.collect() == from_table.collect()
-    malformed = {rows.report(tmp_path / name)["malformed_records"] for name in ("files", "table")}
-    assert len(malformed) == 1 and malformed != {0}
+    texts = [row.csv_text for row in tables.pull_records.orderBy("record_no").collect()]
+    (tmp_path / "pull").mkdir()
+    for name, part in {"a": texts[:5], "b": texts[5:700], "c": [], "d": texts[700:]}.items():
+        lines = [",".join(schemas.FILING_COLUMNS), *part, ""]
+        (tmp_path / "pull" / f"{name}.csv").write_bytes("\n".join(lines).encode())
+    records = frame(spark, "pull_records", [{"csv_text": text} for text in texts])
+
+    def load(pull, out_dir):
+        filings = tuples(ingestion.load_pull(spark, pull, out_dir))
+        return filings, tuples(spark.read.parquet(f"{out_dir}/quarantine"), "record_no")
+
+    filings, quarantined = load(records, f"{tmp_path}/from_table")
+    assert filings and quarantined
+    assert load(f"{tmp_path}/pull", f"{tmp_path}/from_files") == (filings, quarantined)
+
+
+def test_a_very_long_field_full_of_quotes_is_read_whole(spark):
+    text = 'a,2021,Q1,Acme,,,5,,"' + 'x"",' * 200_000 + '",'
+    fields = pulls.read_pull(spark, frame(spark, "pull_records", [{"csv_text": text}]))
+    assert fields.first().specific_issues == 'x",' * 200_000
 
 
 def test_a_pull_saved_by_pandas_on_windows_is_read(spark, tmp_path):
@@ -99,7 +106,7 @@ def test_a_pull_saved_by_pandas_on_windows_is_read(spark, tmp_path):
     pull = tmp_path / "pull.csv"
     table = pd.DataFrame([saved, saved | {"agencies": "D"}], columns=schemas.FILING_COLUMNS)
     table.to_csv(pull, index=False, lineterminator="\r\n")
-    loaded = pulls.load_filings(pulls.read_pull_files(spark, str(pull)))
+    loaded = pulls.load_filings(pulls.read_pull(spark, str(pull)))
     assert tuples(loaded, "lobbying_spend", "agencies") == [(5e4, ["A", "B, C"]), (5e4, ["D"])]
 
 

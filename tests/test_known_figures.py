@@ -18,6 +18,7 @@ DISCLOSED = {
 
 @pytest.fixture(scope="module")
 def filings(spark):
+    """Made-up filings that add up to the disclosed totals."""
     rows = []
     for company, (amounts, topic_left) in DISCLOSED.items():
         for year, usd in enumerate(amounts, start=2020):

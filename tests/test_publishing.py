@@ -8,7 +8,7 @@ import pytest
 from lobbyledger.operators import profiles
 from lobbyledger.plans import prose
 from lobbyledger.queries import reports
-from lobbyledger.sinks.files import export_profiles
+from lobbyledger.sinks.files import export_profiles, write_csv
 from tests import rows
 from tests.rows import csv_records, part_files, tuples, write_tables
 
@@ -53,6 +53,12 @@ def test_a_rerun_replaces_dashboards_and_empty_ones_keep_headers(
         assert csv_records(f"{out_dir}/{name}") == (header.split(","), [])
 
 
+def test_large_means_are_written_without_exponent_or_loss(spark, out_dir):
+    means = [14882500.0, -20244775.75, 1e8 / 3, 0.5, 1e15]
+    write_csv(spark.createDataFrame([(mean,) for mean in means], "mean double"), out_dir)
+    assert csv_records(out_dir)[1] == [[repr(mean)] for mean in means]
+
+
 def test_corridor_totals_add_up(spark, data_dir, out_dir):
     reports.export_corridor_dashboards(spark, data_dir, out_dir)
     assert_sorted(f"{out_dir}/india_share", lambda record: highest_first(record[3]))
