@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     acquire = commands.add_parser("acquire", parents=[job, study], help="fetch a filing table")
     acquire.add_argument("--aliases", help="Parquet alias table; by default the starter watchlist")
     acquire.add_argument("--url", default=SENATE_FILINGS_URL, help="address of the filing service")
+    acquire.add_argument("--log", help="folder for the responses; the same one resumes a crawl")
     acquire.add_argument("--recorded", help="Parquet table of responses to use instead of --url")
     acquire.add_argument("--text-member", default=ISSUE_TEXT_MEMBER, help="JSON member with text")
     acquire.set_defaults(job=_acquire)
@@ -72,7 +73,7 @@ def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.recorded:
         source = RecordedPages(spark.read.schema(schemas.API_RESPONSES).parquet(options.recorded))
     else:
-        source = LivePages(options.url)
+        source = LivePages(options.url, log_dir=options.log)
     return acquire_filings(aliases, _study(options).years, source, options.out, options.text_member)
 
 

@@ -211,30 +211,37 @@ def ingest_funnel(
     in_years = matched & F.col("filing_year").isin(study.years)
     paid = in_years & (usd != 0)
 
-    # Each UUID brings its rows and dollars to every stage; to the last two at most one row.
-    weights = [F.col("copies"), F.lit(1), *(F.when(kept, 1) for kept in (matched, in_years, paid))]
-    shares = [(F.sum(weight), F.sum(usd * weight)) for weight in weights]
-    arrival = F.when(paid, F.col("ingest_seq"))
-    first_usd = F.min_by(usd, arrival)
-    for kept in (first_usd.isNotNull(), F.min_by(F.col("sector").isNotNull(), arrival)):
-        shares.append((F.when(kept, 1), F.when(kept, first_usd)))
-    per_uuid = (
+    def first_paid(value: Column) -> Column:
+        return F.min_by(value, F.when(paid, F.col("ingest_seq")))
+
+    # What one UUID brings to each stage, if each of its rows is worth ``value``.
+    def by_stage(value: Column) -> Column:
+        return F.array(
+            F.sum(value * F.col("copies")),
+            F.sum(value),
+            total(value, matched),
+            total(value, in_years),
+            total(value, paid),
+            first_paid(value),
+            first_paid(F.when(F.col("sector").isNotNull(), value)),
+        )
+
+    def summed(name: str) -> Column:
+        return F.array(*[total(F.get(name, n)) for n in range(len(FUNNEL_STAGES))]).alias(name)
+
+    place = F.col("place")
+    n_rows, n_before = F.get("rows", place), F.get("rows", place - 1)
+    return (
         skew_join(delivered, owners, "name", "left")
         .groupBy("filing_uuid")
-        .agg(
-            *[rows.alias(f"{stage}_rows") for stage, (rows, _) in zip(FUNNEL_STAGES, shares)],
-            *[spend.alias(f"{stage}_usd") for stage, (_, spend) in zip(FUNNEL_STAGES, shares)],
+        .agg(by_stage(F.lit(1)).alias("rows"), by_stage(usd).alias("dollars"))
+        .agg(summed("rows"), summed("dollars"))
+        .select("*", F.posexplode(F.lit(FUNNEL_STAGES)).alias("place", "stage"))
+        .select(
+            (place + 1).alias("stage_no"),
+            "stage",
+            n_rows.alias("n_rows"),
+            F.get("dollars", place).alias("spend_usd"),
+            or_zero(n_before - n_rows).alias("rows_dropped"),
         )
     )
-
-    stages = [
-        F.struct(
-            F.lit(place + 1).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            total(f"{stage}_rows").alias("n_rows"),
-            total(f"{stage}_usd").alias("spend_usd"),
-            (total(f"{before}_rows") - total(f"{stage}_rows")).alias("rows_dropped"),
-        )
-        for place, (stage, before) in enumerate(zip(FUNNEL_STAGES, ["landed", *FUNNEL_STAGES]))
-    ]
-    return per_uuid.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))

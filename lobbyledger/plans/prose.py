@@ -1,6 +1,5 @@
 """Having each company's brief written from its prompt, in batches that survive a stop."""
 
-import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -10,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lobbyledger.session import materialize, new_folder, send_code_with_tasks
+from lobbyledger.session import in_turns, materialize, send_code_with_tasks
 from lobbyledger.sinks.batches import UpsertTable
-from lobbyledger.sinks.files import write_parquet
 
 _BRIEFS = "company string, writer string, prompt_digest string, brief string, error string"
 _REQUEST = ["company", "writer", "prompt_digest"]
@@ -71,13 +69,8 @@ def generate_briefs(
     identity = {"writer": F.lit(writer.name), "prompt_digest": F.sha2("prompt", 256)}
     requests = materialize(prompts.select("company", "prompt").withColumns(identity))
     pending = requests.join(table.read().where(F.col("brief").isNotNull()), _REQUEST, "left_anti")
-
-    n_batches = math.ceil(pending.count() / batch_size)
-    if n_batches:
-        shared_out = pending.withColumn("turn", F.pmod(F.xxhash64("company"), n_batches))
-        queue = write_parquet(shared_out, new_folder(spark, "prompts"), partition_by="turn")
-        for turn in range(n_batches):
-            batch = queue.where(F.col("turn") == turn).repartition(tasks, "company")
-            table.upsert(batch.mapInPandas(writer.answer, _BRIEFS), table.changes.next_batch())
+    for batch in in_turns(pending, batch_size):
+        briefs = batch.repartition(tasks, "company").mapInPandas(writer.answer, _BRIEFS)
+        table.upsert(briefs, table.changes.next_batch())
     current = table.read().join(requests, _REQUEST, "left_semi")
     return current.select("company", "brief", "writer", "error")

@@ -1,14 +1,16 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -84,6 +86,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_turns(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All of ``rows`` in parts of about ``size``, for slow work that is stored part by part."""
+    spark = rows.sparkSession
+    n_turns = math.ceil(rows.count() / size)
+    if n_turns:
+        path = new_folder(spark, "turns")
+        dealt = rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns), n_turns))
+        dealt.repartition("turn").write.parquet(path, partitionBy="turn")
+        stored = spark.read.schema(dealt.schema).parquet(path)
+        yield from (stored.where(F.col("turn") == turn).drop("turn") for turn in range(n_turns))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -20,17 +20,22 @@ from urllib.parse import urljoin, urlsplit
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
 from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.text import form_encode
-from lobbyledger.session import materialize_table, send_code_with_tasks
+from lobbyledger.session import in_turns, new_folder, send_code_with_tasks
+from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sources.pages import HTTP_OK, HTTP_RATE_LIMITED
 
 # The public filing search of the US Senate, and the page size that is asked of it.
 SENATE_FILINGS_URL = "https://lda.senate.gov/api/v1/filings/"
 PAGE_SIZE = 25
 
+# Spark gives each task 2^33 row ids, so this leaves room for 1,024 connections.
+_IDS_PER_TURN = 2**43
+
 # Takes a URL and a timeout; gives the status and the body, or two Nones if no answer came.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
@@ -67,6 +72,7 @@ class Pacing:
         timeout_s: Seconds to wait for an answer.
         max_retries: Repeats of a rate-limited request before its chain is left for a later crawl.
         connections: Tasks that fetch at the same time.
+        chains_per_turn: Chains fetched before their responses are logged; the most a stop can cost.
     """
 
     page_pause_s: float = 1.2
@@ -74,6 +80,7 @@ class Pacing:
     timeout_s: float = 15.0
     max_retries: int = 20
     connections: int = 4
+    chains_per_turn: int = 500
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int | None, str | None]:
@@ -128,19 +135,32 @@ def _fetch_chains(
 
 @dataclass(frozen=True)
 class LivePages:
-    """Asks the service. Chains are spread over ``pacing.connections`` tasks."""
+    """Asks the service, and logs its responses after every ``pacing.chains_per_turn`` chains.
+
+    A crawl that is given the ``log_dir`` of a stopped one asks only for what is not in that log.
+    """
 
     base_url: str = SENATE_FILINGS_URL
     pacing: Pacing = Pacing()
     transport: Transport = http_get
+    log_dir: str | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         send_code_with_tasks()
+        spark = requests.sparkSession
+        folder = self.log_dir or new_folder(spark, "responses")
+        log = AppendTable(spark, folder, StructType.fromDDL(schemas.API_RESPONSES))
+        untried = requests.join(log.read(), ["client_name", "filing_year", "page_no"], "left_anti")
+
         later_page = F.when(F.col("page_no") > 1, F.format_string("page=%d", "page_no"))
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
-        work = requests.withColumn("url", F.concat_ws("&", first_page, later_page))
+        work = untried.withColumn("url", F.concat_ws("&", first_page, later_page))
         fetch = partial(_fetch_chains, transport=self.transport, pacing=self.pacing)
-        work = work.repartition(self.pacing.connections)
-        attempts = work.mapInPandas(fetch, schemas.API_ATTEMPTS)
-        numbered = attempts.select(F.monotonically_increasing_id().alias("response_id"), "*")
-        return materialize_table(numbered)
+        for chains in in_turns(work, self.pacing.chains_per_turn):
+            batch = log.next_batch()
+            attempts = chains.repartition(self.pacing.connections).mapInPandas(
+                fetch, schemas.API_ATTEMPTS
+            )
+            response_id = F.monotonically_increasing_id() + batch * _IDS_PER_TURN
+            log.write(attempts.withColumn("response_id", response_id), batch)
+        return log.read()

@@ -1,8 +1,13 @@
 """Crawling and page decoding. The service is a function here; nothing uses the network."""
 
 import time
+from dataclasses import replace
 from decimal import Decimal
+from io import BytesIO
+from unittest.mock import Mock
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
+from urllib.response import addinfourl
 
 from lobbyledger import schemas
 from lobbyledger.operators import crawl
@@ -89,6 +94,25 @@ def test_requests_keep_their_pauses_and_are_not_repeated_on_reading(spark, tmp_p
     assert times[1] - times[0] >= 0.3 and times[2] - times[1] >= 0.1
 
 
+def test_a_stopped_live_crawl_asks_only_for_what_its_log_lacks(spark, out_dir):
+    names = [f"N{n}" for n in range(6)]
+    pacing = replace(NO_WAITING, chains_per_turn=2)
+    for wanted, served in [(names[:2], names[:2]), (names, names[2:])]:
+        transport = scripted({(name, 1): [(429, None), (200, page())] for name in served})
+        requests = crawl.first_requests(alias_table(spark, *wanted), [2022])
+        responses = LivePages(URL, pacing, transport, log_dir=out_dir).fetch(requests)
+    assert len(set(tuples(responses, "response_id"))) == responses.count() == 12
+    walk = tuples(crawl.walk_chains(requests, responses), "client_name", "retries", "outcome")
+    assert walk == [(name, 1, "ok") for name in names]
+
+
+def test_http_answers_and_refusals_keep_their_status(monkeypatch):
+    answer = addinfourl(BytesIO("é".encode()), {}, URL, 200)
+    refusal = HTTPError(URL, 429, "Too Many Requests", {}, None)
+    monkeypatch.setattr("urllib.request.urlopen", Mock(side_effect=[answer, refusal, TimeoutError]))
+    assert [http_get(URL, 1) for _ in range(3)] == [(200, "é"), (429, None), (None, None)]
+
+
 def test_an_unreachable_page_is_no_answer_rather_than_an_error(tmp_path):
     assert http_get((tmp_path / "absent.json").as_uri(), 1) == (None, None)
 
