@@ -69,7 +69,7 @@ def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column
     attempts = (
         decode_pages(responses, result_type="struct<>")
         .select(*PAGE, F.posexplode(and_linked.otherwise(F.array(attempt))))
-        .select(*CHAIN, (F.col("page_no") + F.col("pos")).alias("page_no"), "col.*")
+        .select(*CHAIN, F.try_add("page_no", "pos").alias("page_no"), "col.*")
         .unionByName(requests.select(PAGE), allowMissingColumns=True)
     )
     pages = attempts.groupBy(PAGE).agg(F.count("response_id").alias("attempts"), *figures)

@@ -211,7 +211,7 @@ def sector_leaders(annual: DataFrame, k: int = 5) -> DataFrame:
     probes = standings.join(year_before, [*field, "company"], "left_semi")
     previous_ranks = (
         skew_join(standings.select(*field, F.col("standing").alias("rival")), probes, field)
-        .groupBy("sector", (F.col("year") + 1).alias("year"), "company")
+        .groupBy("sector", (F.col("year").cast("bigint") + 1).alias("year"), "company")
         .agg(F.count_if(F.col("rival") <= F.col("standing")).alias("previous_rank"))
     )
     return (

@@ -119,7 +119,7 @@ WITH {SPENT_SQL}, {YEARLY_SQL}
 SELECT company, year, post AS annual_spend_usd, pre AS previous_usd, {GROWTH_PCT_SQL} AS yoy_pct
 FROM (
     SELECT b.company, b.year, b.usd::DOUBLE AS post, a.usd::DOUBLE AS pre
-    FROM yearly b LEFT JOIN yearly a ON a.company = b.company AND a.year = b.year - 1
+    FROM yearly b LEFT JOIN yearly a ON a.company = b.company AND a.year = b.year::BIGINT - 1
 )
 """
 
@@ -180,7 +180,7 @@ ranked AS (
 SELECT b.sector, b.year, b.place AS spend_rank, b.company, b.usd::DOUBLE AS annual_spend_usd,
        b.usd::DOUBLE / nullif(b.sector_usd, 0)::DOUBLE + 0.0 AS sector_share,
        a.place AS previous_rank
-FROM ranked b LEFT JOIN ranked a ON a.company = b.company AND a.year = b.year - 1
+FROM ranked b LEFT JOIN ranked a ON a.company = b.company AND a.year = b.year::BIGINT - 1
 WHERE b.place <= 5
 """
 

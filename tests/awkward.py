@@ -20,7 +20,7 @@ CODES = ["TRD", "TEC", "TAX", "trd", "DEF", "HSP", "", None]
 AGENCIES = [*"ABCDEFG", " A ", "B\t", "\xa0C\u2003", "a", "Z, Dept of", "nan", " nan", "", None]
 OBJECTS = ['{"name":"A"}', '{"id":0}', '{"name":" H"}', '{"name":"I"', '{"name":"J"} x', "{"]
 PERIODS = ["Q1", "Q2", "Q3", "Q4"] * 4 + ["q3", "mid_year", "", None]
-YEARS = [2019, *range(2020, 2026), *range(2020, 2026), 2026, None]
+YEARS = [2019, *range(2020, 2026), *range(2020, 2026), 2026, 2**31 - 1, None]
 YEAR_TEXTS = [*map(str, range(2019, 2026))] * 4 + ["2021.0", " 2022 ", "2.023e3", "2021.5", "FY21"]
 AMOUNTS = ["100", "545000", "575000", "40000.50", "8000000", "250000", "0", "-100", "-40000.50"]
 AMOUNT_TEXTS = AMOUNTS * 2 + ["1.2e5", " 25 ", "+.5", "7.", "0.004", "0.005", "-0.005", "1e17"]
@@ -134,7 +134,7 @@ class AwkwardRows(random.Random):
         return rows.response(
             name=self.hot(CLIENTS[:3] + CLIENTS[7:9]),
             year=self.choice(YEARS[:-1]),
-            page_no=self.choice([0, 1, 1, 1, 2, 2, 3, 5]),
+            page_no=self.choice([0, 1, 1, 1, 2, 2, 3, 5, 2**31 - 1]),
             status=self.choice([200] * 9 + [429] * 4 + [500, None]),
             body=self.body(),
             fetched_at=rows.START + timedelta(seconds=self.randrange(90) * 30 + self.randrange(2)),
