@@ -46,10 +46,11 @@ def predict_sectors(filings: DataFrame, sectors: DataFrame, smoothing: float = 1
     own = F.col("known").eqNullSafe(F.col("sector")).cast("int")
     weight = F.col("weight")
     support = weight * F.log1p((F.col("sector_weight") - own * weight) / smoothing)
+    # Summed as whole millionths, a score does not depend on the order of its terms.
     supports = (
         evidence.join(counts, "feature")
         .groupBy("company", "sector")
-        .agg(F.sum(support.cast("decimal(18,9)")).alias("support"))
+        .agg((F.sum((support * 1e6).cast("bigint")) / 1e6).alias("support"))
         .join(sizes, "sector")
     )
     dilution = weight * F.log(n_features + (F.col("sector_total") - own * weight) / smoothing)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lobbyledger.functions import computed_once
 from lobbyledger.functions.text import non_empty, upper_words
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import materialize, materialize_table
@@ -51,7 +52,7 @@ def client_name_clusters(raw: DataFrame) -> DataFrame:
     filed = raw.select(F.col("client.name").alias("node"), "client_id")
     named = materialize(filed.where(non_empty("node")).distinct())
     distinct_names = named.select("node").distinct()
-    by_spelling = distinct_names.withColumn("trait", F.array_join(upper_words("node"), ""))
+    by_spelling = computed_once(distinct_names, trait=F.array_join(upper_words("node"), ""))
     by_client_id = named.select("node", F.concat(F.lit("#"), "client_id").alias("trait"))
     marked = by_spelling.union(by_client_id).where(non_empty("trait"))
     # Linking each name to one bearer of its trait connects them all without pairing them.

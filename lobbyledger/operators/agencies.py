@@ -4,10 +4,13 @@ A filing does not say how its amount divides among the bodies it names. Unless a
 split, every body is credited with the whole amount, so sums across agencies exceed real spend.
 """
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.functions import computed_once
 from lobbyledger.functions.lists import distinct_agencies, is_agency_name
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.functions.text import strip
@@ -15,6 +18,11 @@ from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.spend import dated, labelled
 
+UNLISTED = "unlisted"
+
+# A directory of up to this many agencies travels inside the query plan. A longer one is joined.
+MAX_INLINE_AGENCIES = 1000
+
 
 def explode_agencies(filings: DataFrame) -> DataFrame:
     """One row per agency listing, with its ``position`` in the filing's list and the ``spend``."""
@@ -69,29 +77,41 @@ def agency_top_companies(filings: DataFrame, k: int = 5) -> DataFrame:
     return leaders.select(*field, "company_rank", "company", "spend_usd").join(whole_field, field)
 
 
-def agency_focus_mix(filings: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each company's spend by kind of agency, with a filing split evenly over its agencies."""
-    # Filings that name the same agencies are one row from here on.
-    lists = (
-        labelled(filings)
-        .where(F.col("lobbying_spend") > 0)
-        .groupBy("company", F.sort_array(distinct_agencies("agencies")).alias("agencies"))
-        .agg(F.count("*").alias("n_filings"), F.sum("lobbying_spend").alias("usd"))
-    )
-    contacts = (
-        lists.withColumn("agency", F.explode("agencies"))
-        .join(directory, "agency", "left")
-        .fillna({"focus": "unlisted"})
-    )
-    # A filing counts once per focus, so the contacts are regrouped by the list they came from.
-    per_list = contacts.groupBy("company", "agencies", "n_filings", "usd", "focus").agg(
-        F.collect_list("agency").alias("in_focus")
+def _contacts_by_focus(filings: DataFrame, directory: DataFrame, max_inline: int) -> DataFrame:
+    """Each ``agency`` in ``names`` with its ``focus``; one per filing and focus ``is_first``."""
+    listed = directory.select("agency", "focus").limit(max_inline + 1).collect()
+    if len(listed) > max_inline:
+        contacts = filings.withColumn("agency", F.explode("names"))
+        contacts = contacts.join(directory, "agency", "left").fillna({"focus": UNLISTED})
+        in_filing = Window.partitionBy("ingest_seq", "focus").orderBy("agency")
+        return contacts.withColumn("is_first", F.row_number().over(in_filing) == 1)
+
+    focus_of = F.from_json(F.lit(json.dumps(dict(listed))), "map<string, string>")
+    foci = F.transform("names", lambda name: F.coalesce(focus_of[name], F.lit(UNLISTED)))
+    focus = F.get("foci", "place")
+    return (
+        filings.withColumn("foci", foci)
+        .select("*", F.posexplode("names").alias("place", "agency"))
+        .withColumn("focus", focus)
+        .withColumn("is_first", F.array_position("foci", focus) == F.col("place") + 1)
     )
-    shares = per_list.select("*", F.posexplode("in_focus").alias("place", "agency"))
-    mix = shares.groupBy("company", "focus").agg(
-        F.count_distinct("agency").alias("n_agencies"),
-        total("n_filings", F.col("place") == 0).alias("n_filings"),
-        F.sum(portion("usd", F.size("agencies"))).alias("split_usd"),
+
+
+def agency_focus_mix(
+    filings: DataFrame, directory: DataFrame, max_inline: int = MAX_INLINE_AGENCIES
+) -> DataFrame:
+    """Each company's spend by kind of agency, with a filing split evenly over its agencies."""
+    paid = labelled(filings).where(F.col("lobbying_spend") > 0)
+    paid = computed_once(paid, names=distinct_agencies("agencies"))
+    paid = paid.withColumn("portion", portion("lobbying_spend", F.size("names")))
+    mix = (
+        _contacts_by_focus(paid, directory, max_inline)
+        .groupBy("company", "focus")
+        .agg(
+            F.count_distinct("agency").alias("n_agencies"),
+            F.count_if("is_first").alias("n_filings"),
+            F.sum("portion").alias("split_usd"),
+        )
     )
     company_usd = F.sum("split_usd").over(Window.partitionBy("company"))
     return mix.withColumn("focus_share", ratio("split_usd", company_usd))

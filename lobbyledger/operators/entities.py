@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyledger.functions import ColumnOrName
+from lobbyledger.functions import ColumnOrName, computed_once
 from lobbyledger.functions.text import non_empty, upper_words
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.session import spread
@@ -55,7 +55,7 @@ def _with_probes(names: DataFrame, name: str) -> DataFrame:
     Two cores are at most one edit apart exactly if they have a probe in common. Unlike a shared
     prefix, a shared probe never pairs cores that are further apart.
     """
-    cores = spread(names.withColumn("core", name_core(name)), name).where(non_empty("core"))
+    cores = computed_once(spread(names, name), core=name_core(name)).where(non_empty("core"))
     place = F.col("place")
     before = F.substring("core", 1, F.shiftright(place, 1))
     after = F.substr("core", F.shiftright(place + 1, 1) + 1)

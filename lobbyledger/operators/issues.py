@@ -24,13 +24,14 @@ def _spend_by_code(filings: DataFrame) -> DataFrame:
     return (
         dated(filings)
         .withColumn("codes", distinct_values("issue_codes"))
+        .withColumn("portion", portion(usd, F.greatest(F.size("codes"), F.lit(1))))
         .withColumn("issue_code", F.explode_outer("codes"))
         .fillna({"issue_code": NO_CODE})
         .groupBy("company", "year", "issue_code")
         .agg(
             F.count("*").alias("n_filings"),
             F.sum(usd).alias("full_usd"),
-            F.sum(portion(usd, F.greatest(F.size("codes"), F.lit(1)))).alias("split"),
+            F.sum("portion").alias("split"),
         )
     )
 

@@ -190,11 +190,12 @@ def review_sample(filings: DataFrame, terms: DataFrame, size: int = 20) -> DataF
         .agg(F.min("ingest_seq").alias("ingest_seq"))
     )
     with_year = filings.withColumnRenamed("filing_year", "year").where(F.col("year").isNotNull())
-    # The texts stay out of the shuffles, and are fetched for the drawn filings only.
+    # The texts stay out of the shuffles, and are fetched for the drawn filings only. A semi join
+    # would be moved before the matching, and take them along.
     matches = materialize(
         match_topics(with_year, of_kind(terms, KEYWORD))
         .select(*stratum, "filing_uuid", "ingest_seq")
-        .join(firsts, "ingest_seq", "left_semi")
+        .join(firsts.select("ingest_seq"), "ingest_seq")
     )
     ticket = F.sha2(F.concat_ws(":", "topic", "filing_uuid"), 256)
     drawn = top_per_key(matches, stratum, [ticket], size, "place")

@@ -110,6 +110,13 @@ def test_split_spend_adds_up_to_real_spend(tables):
     assert round(split, 2) == used.agg(F.sum("lobbying_spend")).first()[0]
 
 
+def test_a_long_directory_is_joined_with_the_same_result(spark, any_dir):
+    tables = Tables(spark, any_dir)
+    inline = agencies.agency_focus_mix(tables.filings, tables.agency_directory)
+    joined = agencies.agency_focus_mix(tables.filings, tables.agency_directory, max_inline=1)
+    assert tuples(joined) == tuples(inline)
+
+
 def test_issue_contributions_match_brute_force_and_add_up_to_growth(spark, any_dir):
     tables = Tables(spark, any_dir)
     years, sums = defaultdict(lambda: [set(), set()]), defaultdict(lambda: [0.0, 0.0])
