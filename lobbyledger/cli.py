@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger import schemas, watchlist
-from lobbyledger.config import DEFAULT_STUDY, Study
+from lobbyledger.config import DEFAULT_STUDY, Study, Topic
 from lobbyledger.plans.acquisition import acquire_filings
 from lobbyledger.plans.analysis import analyse_pull
 from lobbyledger.queries import catalog
@@ -50,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", parents=[job, study], help="analyse a CSV pull")
     analyse.add_argument("pull", help="CSV file, or folder of CSV files, with a header")
     analyse.add_argument("--sectors", help="Parquet sector table; by default the starter watchlist")
+    analyse.add_argument("--topic", help="name of a topic to follow instead of the trade corridor")
+    analyse.add_argument("--keywords", nargs="+", default=[], help="words that mark the --topic")
     analyse.set_defaults(job=_analyse)
     return parser
 
@@ -82,7 +85,10 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         sectors = spark.read.schema(schemas.COMPANY_SECTORS).parquet(options.sectors)
     else:
         sectors = watchlist.sector_table(spark)
-    return analyse_pull(options.pull, sectors, options.out, _study(options))
+    study = _study(options)
+    if options.topic:
+        study = replace(study, topic=Topic(options.topic, tuple(options.keywords)))
+    return analyse_pull(options.pull, sectors, options.out, study)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,6 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.query not in catalog():
         parser.error(f"no query is named {options.query!r}; `list` prints the names")
+    if options.command == "analyse" and bool(options.topic) != bool(options.keywords):
+        parser.error("--topic and --keywords go together")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lobbyledger").setLevel(logging.INFO)
     options.job(build_session(options.master), options).show(options.show)

@@ -9,7 +9,7 @@ from lobbyledger.folders import write_report
 from lobbyledger.operators import crawl
 from lobbyledger.operators.audit import dataset_summary
 from lobbyledger.operators.spend import company_totals
-from lobbyledger.session import materialize, run_together
+from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_csv, write_filings_csv, write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_filing_pages, unparseable_pages
 from lobbyledger.sources.service import PageSource
@@ -25,12 +25,12 @@ class Crawl:
 
 
 def crawl_pages(requests: DataFrame, source: PageSource, out_dir: str) -> Crawl:
-    """Follow each request's chain, landing good bodies in ``pages`` and the rest in ``failures``.
+    """Follow each request's chain, and store the ``walk``, its good ``pages`` and its ``failures``.
 
     ``requests`` holds one row per chain: the first pages, or the work list of `plan_resume`.
     """
     responses = source.fetch(requests)
-    walk = materialize(crawl.walk_chains(requests, responses))
+    walk = write_parquet(crawl.walk_chains(requests, responses), f"{out_dir}/walk")
     pages, failures = run_together(
         requests.sparkSession,
         lambda: write_parquet(crawl.good_pages(walk, responses), f"{out_dir}/pages"),

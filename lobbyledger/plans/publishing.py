@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
-from lobbyledger.folders import replacing
 from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
 from lobbyledger.operators.profiles import Findings, company_profiles, summarize
 from lobbyledger.session import materialize, run_together
-from lobbyledger.sinks.files import export_profiles, write_csv
+from lobbyledger.sinks.files import export_profiles, write_csv, write_text
 from lobbyledger.sources.pulls import read_exported_csv
 
 PROFILES = "profiles"
@@ -133,6 +132,4 @@ def write_brief_report(blocks: DataFrame, path: str, study: Study = DEFAULT_STUD
     """Write the head and then each company's block as text, in company order across the files."""
     rule = F.lit("-" * _RULE_WIDTH)
     text = F.concat_ws("\n", "title", "metrics_line", rule, "brief", F.lit(""))
-    head = blocks.sparkSession.range(1).select(F.lit(None), F.lit(report_head(study)))
-    in_order = blocks.select("company", text.alias("text")).union(head).orderBy("company")
-    replacing(in_order.select("text")).text(path)
+    write_text(blocks.select("company", text), path, head=report_head(study))

@@ -56,11 +56,14 @@ def company_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return assembled
 
 
-def brief_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def brief_prompts(
+    spark: SparkSession, data_dir: str, template: str = profiles.DEFAULT_PROMPT
+) -> DataFrame:
     """Turn every profile into a prompt for a brief writer, and mark one as the sample."""
     tables = Tables(spark, data_dir)
-    prompts = profiles.mark_sample(profiles.brief_prompts(_profiles(tables)), tables.filings)
-    return prompts.select("company", "total_text", "growth_text", "is_sample", "prompt")
+    prompts = profiles.brief_prompts(_profiles(tables), template=template)
+    marked = profiles.mark_sample(prompts, tables.filings)
+    return marked.select("company", "total_text", "growth_text", "is_sample", "prompt")
 
 
 def generate_brief_prose(

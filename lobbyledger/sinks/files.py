@@ -73,10 +73,22 @@ def replace_filing_year(filings: DataFrame, path: str, year: int) -> None:
 def export_profiles(profiles: DataFrame, path: str, keyed: bool = False) -> None:
     """Write one JSON object per line and company, with missing values as ``null``.
 
-    With ``keyed``, a line is ``{"<company>": {...}}``, so that lines merge into one lookup object.
+    With ``keyed``, the part files joined in name order are instead one object keyed by company.
     """
     if not keyed:
         replacing(profiles).json(path, ignoreNullFields=False)
         return
     entry = F.create_map("company", F.struct(*profiles.drop("company").columns))
-    replacing(profiles.select(F.to_json(entry, {"ignoreNullFields": "false"}))).text(path)
+    member = F.regexp_replace(F.to_json(entry, {"ignoreNullFields": "false"}), r"\A\{|\}\z", "")
+    comma = F.when(F.col("company") < profiles.agg(F.max("company")).scalar(), ",")
+    lines = profiles.select("company", F.concat_ws("", member, comma))
+    write_text(lines, path, head="{", foot="}")
+
+
+def write_text(passages: DataFrame, path: str, head: str, foot: str | None = None) -> None:
+    """Write the second column of ``passages`` in the order of the first, between head and foot."""
+    body = passages.toDF("key", "text").withColumn("section", F.lit(1))
+    ends = F.posexplode(F.array(F.lit(head), F.lit(None), F.lit(foot))).alias("section", "text")
+    frame = passages.sparkSession.range(1).select(ends).dropna()
+    whole = body.unionByName(frame, allowMissingColumns=True).orderBy("section", "key")
+    replacing(whole.select("text")).text(path)

@@ -35,7 +35,9 @@ def test_acquire_then_analyse_with_the_starter_watchlist(spark, tmp_path, out_di
     ]
     responses = f"{write_tables(tmp_path, api_responses=recorded)}/api_responses.parquet"
     main(["acquire", "--recorded", responses, "--out", f"{out_dir}/raw"])
-    main(["analyse", f"{out_dir}/raw/pull", "--out", f"{out_dir}/findings", "--split-year", "2023"])
+    study = ["--split-year", "2023", "--topic", "chips", "--keywords", "wafer"]
+    main(["analyse", f"{out_dir}/raw/pull", "--out", f"{out_dir}/findings", *study])
+    assert csv_records(f"{out_dir}/findings/chips")[0][1] == "chips_filings"
     assert csv_records(f"{out_dir}/findings/growth") == (
         ["company", "pre_2023_avg", "post_2023_avg", "growth_pct", "signal"],
         [["Boeing", "100.0", "120.0", "20.0", "ELEVATED"]],

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from lobbyledger.operators import profiles
 from lobbyledger.plans import prose
 from lobbyledger.queries import reports
 from lobbyledger.sinks.files import export_profiles, write_csv
@@ -17,6 +16,10 @@ def json_lines(folder):
     return [json.loads(line) for path in part_files(folder) for line in path.open(newline="\n")]
 
 
+def joined_text(folder):
+    return "".join(path.read_bytes().decode() for path in part_files(folder))
+
+
 def highest_first(text):
     return (text == "", -float(text or 0))
 
@@ -76,9 +79,14 @@ def test_profiles_are_exported_with_their_nulls(spark, awkward_dir, out_dir):
     assert len(exported) == len(expected) and expected["Zed"]["sector"] is None
     assert {profile["company"]: profile for profile in exported} == expected
 
-    export_profiles(assembled, f"{out_dir}/keyed", keyed=True)
-    entries = [entry for line in json_lines(f"{out_dir}/keyed") for entry in line.items()]
-    assert {name: {"company": name, **fields} for name, fields in entries} == expected
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_keyed_profiles_are_one_json_object(spark, request, out_dir, spread_out, folder):
+    assembled = reports.company_profiles(spark, request.getfixturevalue(folder))
+    export_profiles(assembled, out_dir, keyed=True)
+    exported = json.loads(joined_text(out_dir))
+    listed = [{"company": company, **fields} for company, fields in exported.items()]
+    assert listed == [row.asDict() for row in assembled.orderBy("company").collect()]
 
 
 def test_prompts_state_the_whole_profile(spark, any_dir):
@@ -101,17 +109,14 @@ def test_prompts_state_the_whole_profile(spark, any_dir):
 
 def test_the_prompt_template_can_be_replaced(spark, tmp_path):
     folder = write_tables(tmp_path, filings=[rows.filing()])
-    prompts = profiles.brief_prompts(
-        reports.company_profiles(spark, folder), template="{company}: {total_text} {growth_text}"
-    )
+    prompts = reports.brief_prompts(spark, folder, template="{company}: {total_text} {growth_text}")
     assert prompts.first().prompt == "Acme: $0.0M +0.0%"
 
 
 def test_the_report_has_its_head_and_every_block_in_order(spark, any_dir, out_dir, spread_out):
     for _ in range(2):
         blocks = sorted(reports.brief_report(spark, any_dir, out_dir).collect())
-    text = "".join(path.read_bytes().decode() for path in part_files(out_dir))
-    head, body = text.split("=" * 60 + "\n\n")
+    head, body = joined_text(out_dir).split("=" * 60 + "\n\n")
     assert "2025 covers Q1 and Q2 only" in head
     rule = "-" * 60
     assert body == "".join(f"{b.title}\n{b.metrics_line}\n{rule}\n{b.brief}\n\n" for b in blocks)
