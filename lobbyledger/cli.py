@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger import schemas, watchlist
@@ -88,7 +89,8 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     study = _study(options)
     if options.topic:
         study = replace(study, topic=Topic(options.topic, tuple(options.keywords)))
-    return analyse_pull(options.pull, sectors, options.out, study)
+    findings = analyse_pull(options.pull, sectors, options.out, study)
+    return findings.orderBy("growth_pct", ascending=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -104,4 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--topic and --keywords go together")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lobbyledger").setLevel(logging.INFO)
-    options.job(build_session(options.master), options).show(options.show)
+    try:
+        options.job(build_session(options.master), options).show(options.show)
+    except (AnalysisException, ValueError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.lists import distinct_values
 from lobbyledger.functions.numbers import as_double
+from lobbyledger.operators.filters import labelled
 from lobbyledger.operators.ranking import running_sums, top_per_key
-from lobbyledger.operators.spend import labelled
-from lobbyledger.session import materialize, send_code_with_tasks
+from lobbyledger.session import send_code_with_tasks
+from lobbyledger.staging import materialize
 
 # Centres are dense, so only this many of the commonest codes steer the clustering.
 _MAX_CLUSTERED_CODES = 1024

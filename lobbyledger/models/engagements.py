@@ -9,9 +9,9 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.lists import length
 from lobbyledger.functions.numbers import as_double, or_zero
 from lobbyledger.functions.quarters import index_of, quarter_of, year_of
-from lobbyledger.operators.registrants import PAIR, engaged
-from lobbyledger.operators.spend import quarterly
-from lobbyledger.session import materialize
+from lobbyledger.operators.filters import engaged, quarterly
+from lobbyledger.operators.registrants import PAIR
+from lobbyledger.staging import materialize
 
 # An engagement has ended if it has no filing in this many following quarters.
 SILENT_QUARTERS = 2

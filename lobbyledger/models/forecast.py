@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.numbers import as_double, ratio
-from lobbyledger.operators.spend import quarterly
-from lobbyledger.session import materialize
+from lobbyledger.operators.filters import quarterly
+from lobbyledger.staging import materialize
 
 
 def _company_years(filings: DataFrame, study: Study) -> DataFrame:

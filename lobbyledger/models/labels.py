@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lobbyledger.functions.lists import distinct_agencies, distinct_values
 from lobbyledger.functions.text import empty_to_null, lower_words, non_empty
 from lobbyledger.operators.entities import attach_sector
+from lobbyledger.operators.filters import labelled
 from lobbyledger.operators.ingest import coerce_year, delivered_once
-from lobbyledger.operators.spend import labelled
-from lobbyledger.session import materialize, materialize_table
+from lobbyledger.staging import materialize, materialize_table
 
 _WORD_BUCKETS = 1 << 16
 

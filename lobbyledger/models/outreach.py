@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.operators.agencies import explode_agencies
-from lobbyledger.operators.spend import dated
-from lobbyledger.session import materialize, send_code_with_tasks
+from lobbyledger.operators.filters import dated
+from lobbyledger.session import send_code_with_tasks
+from lobbyledger.staging import materialize
 
 # The model has a weight for every two agencies: 32 MB at this bound. A government has hundreds.
 MAX_AGENCIES = 2000

@@ -6,12 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbyledger.functions.numbers import or_zero, ratio
+from lobbyledger.functions.numbers import ratio, total
 from lobbyledger.functions.text import lower_words, non_empty
-from lobbyledger.session import materialize, spread
+from lobbyledger.staging import materialize, spread
 
-_COLUMNS = """
-    theme int, top_words string, year int, n_filings bigint, spend_usd double, spend_share double"""
+# The updates together take one pass over the texts, or several if there are few texts.
 _UPDATES = 20
 _MIN_TEXTS_PER_UPDATE = 2000
 
@@ -24,6 +23,27 @@ def _vocabulary(texts: DataFrame, max_texts: float, size: int) -> list[str]:
     return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def _learn_themes(
+    texts: DataFrame, n_texts: int, vocabulary: list[str], n_themes: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """The texts with their ``mix`` of themes, null without a known word, and each theme's words."""
+    if not vocabulary:
+        return texts.withColumn("mix", F.lit(None).cast("array<double>")), []
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    model = LDA(
+        k=n_themes,
+        seed=seed,
+        maxIter=_UPDATES,
+        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_TEXTS_PER_UPDATE / n_texts)),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+    ).fit(counted)
+    described = sorted(model.describeTopics(maxTermsPerTopic=8).collect())
+    top_words = [", ".join(vocabulary[term] for term in row.termIndices) for row in described]
+    scored = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+    return scored.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix"))), top_words
+
+
 def discover_themes(
     filings: DataFrame,
     n_themes: int = 20,
@@ -37,47 +57,31 @@ def discover_themes(
     counts for its main theme. Words in more than ``max_word_share`` of the texts are taken for
     boilerplate. Texts with no telling word at all form a row whose theme is null.
     """
-    spark = filings.sparkSession
-    texts = filings.where(F.col("filing_year").isNotNull() & non_empty("specific_issues")).select(
-        F.col("filing_year").alias("year"),
-        or_zero("lobbying_spend").alias("usd"),
-        "specific_issues",
+    words = lower_words("specific_issues", min_letters=3)
+    # Filers repeat their text every quarter. It is learned from, and scored, once per year.
+    repeats = (
+        filings.where(F.col("filing_year").isNotNull() & non_empty("specific_issues"))
+        .groupBy(F.col("filing_year").alias("year"), words.alias("words"))
+        .agg(F.count("*").alias("n_filings"), total("lobbying_spend").alias("usd"))
     )
-    words = lower_words("specific_issues", min_letters=3).alias("words")
-    texts = materialize(spread(texts).select("year", "usd", words))
+    texts = materialize(spread(repeats, "words").sortWithinPartitions("words", "year"))
     n_texts = texts.count()
     vocabulary = _vocabulary(texts, max(max_word_share * n_texts, 2), vocabulary_size)
-    if not vocabulary:
-        return spark.createDataFrame([], _COLUMNS)
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    model = LDA(
-        k=n_themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_TEXTS_PER_UPDATE / n_texts)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counted)
-    described = sorted(model.describeTopics(maxTermsPerTopic=8).collect())
-    top_words = [", ".join(vocabulary[term] for term in row.termIndices) for row in described]
+    scored, top_words = _learn_themes(texts, n_texts, vocabulary, n_themes, seed)
 
-    mix = vector_to_array("topicDistribution")
-    shares = model.transform(counted).select("year", "usd", mix.alias("mix"))
-    themed = F.when(F.array_max("mix") > 0, F.col("mix"))
     main_theme = F.array_position("mix", F.array_max("mix")) - 1
     sums = (
-        shares.select("*", F.posexplode_outer(themed).alias("theme", "share"))
+        scored.select("*", F.posexplode_outer("mix").alias("theme", "share"))
         .groupBy("theme", "year")
         .agg(
-            F.count_if(F.isnull("theme") | (F.col("theme") == main_theme)).alias("n_filings"),
+            total("n_filings", F.col("theme").eqNullSafe(main_theme)).alias("n_filings"),
             F.sum(F.col("usd") * F.coalesce("share", F.lit(1.0))).alias("spend_usd"),
         )
     )
     year_usd = F.sum("spend_usd").over(Window.partitionBy("year"))
     return sums.select(
         "theme",
-        F.get(F.lit(top_words), "theme").alias("top_words"),
+        F.get(F.lit(top_words).cast("array<string>"), "theme").alias("top_words"),
         "year",
         "n_filings",
         "spend_usd",

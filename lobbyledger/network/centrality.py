@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.network.graph import REGISTRANT, Network
 from lobbyledger.operators.joins import skew_join
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 # The steps between two checkpoints form one plan, and share one shuffle of the edges. Must be even.
 _STEPS_PER_CHECKPOINT = 4

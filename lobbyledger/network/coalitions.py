@@ -7,7 +7,7 @@ from lobbyledger.functions.numbers import as_double
 from lobbyledger.network.graph import REGISTRANT, Network
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
-from lobbyledger.session import materialize, materialize_table
+from lobbyledger.staging import materialize, materialize_table
 
 
 def _volumes(members: DataFrame) -> DataFrame:

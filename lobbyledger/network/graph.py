@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import ratio
-from lobbyledger.operators.registrants import PAIR, engaged, engagements
-from lobbyledger.session import materialize
+from lobbyledger.operators.filters import engaged
+from lobbyledger.operators.registrants import PAIR, engagements
+from lobbyledger.staging import materialize
 
 COMPANY = "company"
 REGISTRANT = "registrant"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lobbyledger.functions import computed_once
 from lobbyledger.functions.text import non_empty, upper_words
 from lobbyledger.operators.joins import skew_join
-from lobbyledger.session import materialize, materialize_table
+from lobbyledger.staging import materialize, materialize_table
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from lobbyledger.operators.ingest import union_batches
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.operators.registrants import engagements
 from lobbyledger.operators.spend import company_totals
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 
 def hops_from(origins: DataFrame, filings: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from lobbyledger.functions.lists import distinct_agencies, is_agency_name
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.functions.text import strip
 from lobbyledger.operators.entities import require_sector
+from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.operators.ranking import top_per_key
-from lobbyledger.operators.spend import dated, labelled
 
 UNLISTED = "unlisted"
 

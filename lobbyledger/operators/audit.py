@@ -11,6 +11,7 @@ from lobbyledger.functions.quarters import is_quarter
 from lobbyledger.functions.text import mentions_any, non_empty, null_to_empty
 from lobbyledger.operators import ingest
 from lobbyledger.operators.entities import alias_owners, attach_sector, resolve_entities
+from lobbyledger.operators.filters import filter_years
 from lobbyledger.operators.joins import skew_join
 
 FUNNEL_STAGES = [
@@ -95,7 +96,7 @@ def ingest_audit(raw: DataFrame, aliases: DataFrame, study: Study = DEFAULT_STUD
 
     Every listing of an alias is a request of its own, so a name listed twice counts twice.
     """
-    paid = ingest.drop_zero_spend(ingest.filter_years(_deliveries(raw, "filing_year"), study.years))
+    paid = ingest.drop_zero_spend(filter_years(_deliveries(raw, "filing_year"), study.years))
     found = paid.groupBy(F.col("client_name").alias("alias"), "filing_year").agg(
         F.count("*").alias("n_found"), F.sum("lobbying_spend").alias("usd")
     )

@@ -20,7 +20,6 @@ from lobbyledger.operators.ingest import (
 )
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import first_per_key
-from lobbyledger.session import materialize
 from lobbyledger.sources.pages import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
@@ -29,6 +28,7 @@ from lobbyledger.sources.pages import (
     page_results,
 )
 from lobbyledger.sources.service import first_page_url
+from lobbyledger.staging import materialize
 
 CHAIN = ["client_name", "filing_year"]
 PAGE = [*CHAIN, "page_no"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lobbyledger.functions import ColumnOrName, computed_once
 from lobbyledger.functions.text import non_empty, upper_words
 from lobbyledger.operators.joins import skew_join
-from lobbyledger.session import spread
+from lobbyledger.staging import spread
 
 # Words that say nothing about which company a name stands for.
 LEGAL_WORDS = ["THE", "INC", "CORP", "CORPORATION", "CO", "COMPANY", "LLC", "LTD"]

@@ -8,10 +8,10 @@ from lobbyledger.functions.numbers import as_double
 from lobbyledger.functions.text import non_empty
 from lobbyledger.operators.agencies import agency_contacts
 from lobbyledger.operators.entities import require_sector
+from lobbyledger.operators.filters import dated
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import top_per_key
-from lobbyledger.operators.spend import dated
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14

@@ -12,6 +12,7 @@ from lobbyledger.functions.lists import agency_set, issue_code_set, issue_text
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import null_to_empty
 from lobbyledger.operators.entities import resolve_entities
+from lobbyledger.operators.filters import filter_years
 from lobbyledger.operators.ranking import first_per_key
 
 # What the filing table keeps of a filing's text and of its contacts.
@@ -51,10 +52,6 @@ def drop_zero_spend(filings: DataFrame) -> DataFrame:
     return filings.where(F.col("lobbying_spend") != 0)
 
 
-def filter_years(filings: DataFrame, years: list[int]) -> DataFrame:
-    return filings.where(F.col("filing_year").isin(years))
-
-
 def flatten_filings(
     raw: DataFrame,
     max_issue_chars: int | None = MAX_ISSUE_CHARS,

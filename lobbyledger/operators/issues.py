@@ -7,9 +7,9 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.lists import distinct_agencies, distinct_values, pack
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.operators.entities import require_sector
+from lobbyledger.operators.filters import dated
 from lobbyledger.operators.ingest import union_batches
-from lobbyledger.operators.spend import dated
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 NO_CODE = "(none)"
 

@@ -11,6 +11,7 @@ from lobbyledger.functions.signals import UNKNOWN
 from lobbyledger.functions.text import fill_template, null_to_empty
 from lobbyledger.operators import agencies, spend, topics
 from lobbyledger.operators.entities import attach_sector
+from lobbyledger.operators.filters import labelled
 
 PROFILE_SAMPLE_CHARS = 250
 
@@ -58,7 +59,7 @@ def sample_issue(max_chars: int = PROFILE_SAMPLE_CHARS) -> Column:
 
 def summarize(filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY) -> Findings:
     texts = (
-        topics.flag_keywords(spend.labelled(filings), study.topic)
+        topics.flag_keywords(labelled(filings), study.topic)
         .groupBy("company")
         .agg(sample_issue(), F.struct(*topics.exposure_figures(study.topic)).alias("exposure"))
     )
@@ -130,7 +131,7 @@ def brief_prompts(
 
 def mark_sample(prompts: DataFrame, filings: DataFrame) -> DataFrame:
     """Add ``is_sample``, true for the company that was seen first: the one prompt to proofread."""
-    first = spend.labelled(filings).agg(F.min_by("company", "ingest_seq"))
+    first = labelled(filings).agg(F.min_by("company", "ingest_seq"))
     return prompts.withColumn("is_sample", F.col("company") == first.scalar())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.numbers import or_zero
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:

@@ -6,22 +6,17 @@ from pyspark.sql import functions as F
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.numbers import as_double, ratio, total
 from lobbyledger.functions.quarters import index_of, quarter_label
-from lobbyledger.functions.text import empty_to_null, non_empty
+from lobbyledger.functions.text import empty_to_null
 from lobbyledger.operators.entities import require_sector
-from lobbyledger.operators.ingest import filter_years, identified_once, paid_filings
+from lobbyledger.operators.filters import engaged, filter_years, labelled, quarterly
+from lobbyledger.operators.ingest import identified_once, paid_filings
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import top_per_key
-from lobbyledger.operators.spend import labelled, quarterly
-from lobbyledger.session import materialize
+from lobbyledger.staging import materialize
 
 PAIR = ["company", "registrant_name"]
 
 
-def engaged(filings: DataFrame) -> DataFrame:
-    """The filings that name both a company and a firm."""
-    return labelled(filings).where(non_empty("registrant_name"))
-
-
 def engagements(filings: DataFrame) -> DataFrame:
     """The distinct pairs of company and firm."""
     return engaged(filings).select(PAIR).distinct()

@@ -8,10 +8,11 @@ from lobbyledger.functions.numbers import or_zero, ratio, total
 from lobbyledger.functions.quarters import due_date, is_quarter
 from lobbyledger.functions.text import non_empty
 from lobbyledger.operators.entities import resolve_entities
-from lobbyledger.operators.ingest import coerce_year, filter_years, identified_once, parse_filings
+from lobbyledger.operators.filters import engaged, filter_years
+from lobbyledger.operators.ingest import coerce_year, identified_once, parse_filings
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
-from lobbyledger.operators.registrants import PAIR, engaged
+from lobbyledger.operators.registrants import PAIR
 
 AMENDMENT = "amendment"
 REPORT_TYPES = ["report", "termination"]

@@ -12,30 +12,14 @@ from lobbyledger.functions.numbers import (
     scaled_round,
     total,
 )
-from lobbyledger.functions.quarters import QUARTERS, quarter_index, quarter_of, year_of
+from lobbyledger.functions.quarters import QUARTERS, quarter_of, year_of
 from lobbyledger.functions.signals import classify_signal, mark_emerging
 from lobbyledger.operators.entities import require_sector
-from lobbyledger.operators.ingest import filter_years
+from lobbyledger.operators.filters import dated, filter_years, labelled, quarterly
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums, top_per_key
 
 
-def dated(filings: DataFrame) -> DataFrame:
-    """The filings that name a company and a year, the latter as ``year``."""
-    known = F.col("company").isNotNull() & F.col("filing_year").isNotNull()
-    return filings.where(known).withColumnRenamed("filing_year", "year")
-
-
-def labelled(filings: DataFrame) -> DataFrame:
-    return filings.where(F.col("company").isNotNull())
-
-
-def quarterly(filings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The labelled filings for a calendar quarter of the study, with its ``quarter_index``."""
-    rows = filter_years(labelled(filings), study.years).where(F.col("filing_period").isin(QUARTERS))
-    return rows.withColumn("quarter_index", quarter_index("filing_year", "filing_period"))
-
-
 def annual_spend(filings: DataFrame, sectors: DataFrame) -> DataFrame:
     """Spend per company and year. Years without filings and companies without sector are absent."""
     sums = dated(filings).groupBy("company", "year").agg(total("lobbying_spend").alias("usd"))

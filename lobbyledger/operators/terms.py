@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lobbyledger.functions.lists import distinct_values, or_empty_list
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.functions.text import holds_whole_word, lower_words, non_empty, null_to_empty
+from lobbyledger.operators.filters import labelled
 from lobbyledger.operators.ranking import top_per_key
-from lobbyledger.operators.spend import labelled
-from lobbyledger.session import materialize, materialize_table
+from lobbyledger.staging import materialize, materialize_table
 
 KEYWORD = "keyword"
 ISSUE_CODE = "issue_code"

@@ -12,7 +12,8 @@ from lobbyledger.config import Topic
 from lobbyledger.functions.numbers import millions, or_zero, ratio, scaled_round, total
 from lobbyledger.functions.text import mentions_any, non_empty, null_to_empty
 from lobbyledger.operators.entities import require_sector
-from lobbyledger.operators.spend import annual_spend, dated, labelled
+from lobbyledger.operators.filters import dated, labelled
+from lobbyledger.operators.spend import annual_spend
 
 EXPOSURE_SAMPLE_CHARS = 300
 

@@ -9,8 +9,9 @@ from lobbyledger.operators import spend
 from lobbyledger.operators.audit import dataset_summary
 from lobbyledger.plans.ingestion import load_pull
 from lobbyledger.plans.publishing import publish
-from lobbyledger.session import materialize, run_together
+from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_csv
+from lobbyledger.staging import materialize
 
 
 def analyse_pull(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lobbyledger.session import in_turns, materialize, send_code_with_tasks
+from lobbyledger.session import send_code_with_tasks
 from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.staging import in_turns, materialize
 
 _BRIEFS = "company string, writer string, prompt_digest string, brief string, error string"
 _REQUEST = ["company", "writer", "prompt_digest"]

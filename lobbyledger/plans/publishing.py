@@ -11,9 +11,10 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
 from lobbyledger.operators.profiles import Findings, company_profiles, summarize
-from lobbyledger.session import materialize, run_together
+from lobbyledger.session import run_together
 from lobbyledger.sinks.files import export_profiles, write_csv, write_text
 from lobbyledger.sources.pulls import read_exported_csv
+from lobbyledger.staging import materialize
 
 PROFILES = "profiles"
 _RULE_WIDTH = 60

@@ -13,10 +13,10 @@ from lobbyledger.queries.shared_sql import (
     RESPONSES_SQL,
     RESULTS_SQL,
 )
-from lobbyledger.session import new_folder
 from lobbyledger.sinks.files import pack_lists
 from lobbyledger.sources.service import RecordedPages
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import new_folder
 
 EXAMPLE_SERVICE_URL = "https://filings.example/api/v1/filings/"
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger.models.agendas import company_peers
 from lobbyledger.operators import estimates
-from lobbyledger.session import new_folder
 from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import new_folder
 
 
 def approx_agency_reach(

@@ -11,10 +11,10 @@ from lobbyledger.plans import ingestion, maintenance
 from lobbyledger.plans.refresh import refresh
 from lobbyledger.queries.results import with_doubles
 from lobbyledger.queries.shared_sql import ARCHIVE_SQL, FLAT_COLUMNS_SQL, INGESTED_SQL, PULL_SQL
-from lobbyledger.session import new_folder
 from lobbyledger.sinks import files
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import new_folder
 
 
 def ingest_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from lobbyledger.config import DEFAULT_STUDY
 from lobbyledger.folders import write_report
 from lobbyledger.models import agendas, engagements, forecast, labels, outreach, scoring, themes
 from lobbyledger.queries.results import with_doubles
-from lobbyledger.session import materialize, new_folder
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import materialize, new_folder
 
 # Models learn up to this year. That holds out one whole year, and the open one.
 TRAIN_UNTIL = DEFAULT_STUDY.last_year - 2

@@ -13,8 +13,8 @@ from lobbyledger.queries.shared_sql import (
     FLAT_COLUMNS_SQL,
     UPPER_SQL,
 )
-from lobbyledger.session import new_folder
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import new_folder
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

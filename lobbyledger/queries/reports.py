@@ -16,9 +16,9 @@ from lobbyledger.queries.shared_sql import (
     UPPER_SQL,
     YEARLY_SQL,
 )
-from lobbyledger.session import materialize, new_folder
 from lobbyledger.sinks.files import export_profiles
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import materialize, new_folder
 
 
 def _profiles(tables: Tables) -> DataFrame:

@@ -17,8 +17,8 @@ from lobbyledger.queries.shared_sql import (
     SPENT_SQL,
     TERM_HITS_SQL,
 )
-from lobbyledger.session import new_folder
 from lobbyledger.sources.tables import Tables
+from lobbyledger.staging import new_folder
 from lobbyledger.streaming import alerts, amendments, crawling, dashboards
 
 

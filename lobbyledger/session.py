@@ -1,18 +1,12 @@
-"""Session settings, and the shared folder in which jobs keep intermediate results."""
+"""Starting a Spark session, and running work in it."""
 
-import math
 import sys
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # Results never depend on these settings; speed on large or skewed input does.
 RECOMMENDED_SETTINGS = {
@@ -40,64 +34,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
-            folder = tempfile.mkdtemp(prefix="lobbyledger-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: readers prune columns and joins see the true size.
-
-    Loops that join a result to itself need this form. A checkpoint inherits the size estimate of
-    its plan, and that estimate would be raised to a power on every pass.
-    """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` out over the session's shuffle partitions before work that is costly per row.
-
-    Spark sizes tasks by the bytes that they read, and would give a compact input to very few.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def in_turns(rows: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All of ``rows`` in parts of about ``size``, for slow work that is stored part by part."""
-    spark = rows.sparkSession
-    n_turns = math.ceil(rows.count() / size)
-    if n_turns:
-        path = new_folder(spark, "turns")
-        dealt = rows.withColumn("turn", F.pmod(F.xxhash64(*rows.columns), n_turns))
-        dealt.repartition("turn").write.parquet(path, partitionBy="turn")
-        stored = spark.read.schema(dealt.schema).parquet(path)
-        yield from (stored.where(F.col("turn") == turn).drop("turn") for turn in range(n_turns))
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger.folders import is_finished, list_names, replacing
-from lobbyledger.session import materialize_table
+from lobbyledger.staging import materialize_table
 
 
 @dataclass(frozen=True)

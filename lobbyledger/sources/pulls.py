@@ -10,7 +10,7 @@ from lobbyledger.functions.lists import unpack
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import empty_to_null
 from lobbyledger.operators.ranking import running_sums
-from lobbyledger.session import materialize_table
+from lobbyledger.staging import materialize_table
 
 # A field is wholly quoted with inner quotes doubled, or free of commas, quotes and line breaks.
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.

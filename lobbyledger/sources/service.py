@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 from lobbyledger import schemas
 from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.text import form_encode
-from lobbyledger.session import in_turns, new_folder, send_code_with_tasks
+from lobbyledger.session import send_code_with_tasks
 from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sources.pages import HTTP_OK, HTTP_RATE_LIMITED
+from lobbyledger.staging import in_turns, new_folder
 
 # The public filing search of the US Senate, and the page size that is asked of it.
 SENATE_FILINGS_URL = "https://lda.senate.gov/api/v1/filings/"

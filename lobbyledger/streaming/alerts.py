@@ -13,13 +13,13 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions import computed_once
 from lobbyledger.functions.numbers import or_zero, percent_change, ratio
 from lobbyledger.functions.signals import classify_signal
+from lobbyledger.operators.filters import dated
 from lobbyledger.operators.ingest import union_batches
 from lobbyledger.operators.ranking import running_sums
-from lobbyledger.operators.spend import dated
 from lobbyledger.operators.terms import match_topics
 from lobbyledger.schemas import MONEY_SUM
-from lobbyledger.session import materialize
 from lobbyledger.sinks.batches import AppendTable, UpsertTable
+from lobbyledger.staging import materialize
 from lobbyledger.streaming.runner import LiveTable, accumulate, for_each_batch
 
 _YEARLY_SUMS = f"company string, year int, usd {MONEY_SUM}"

@@ -8,7 +8,7 @@ from lobbyledger.functions.numbers import millions, or_zero, total
 from lobbyledger.functions.signals import UNKNOWN
 from lobbyledger.operators.agencies import agency_contacts
 from lobbyledger.operators.entities import attach_sector, require_sector
-from lobbyledger.operators.spend import dated, labelled
+from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.schemas import MONEY, MONEY_SUM
 from lobbyledger.sinks.batches import UpsertTable
 from lobbyledger.streaming.runner import (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lobbyledger.functions import ColumnOrName
-from lobbyledger.session import materialize
 from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.staging import materialize
 
 # State is never evicted, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {

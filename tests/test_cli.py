@@ -20,6 +20,12 @@ def test_an_unknown_query_is_refused(capsys):
     assert "no query is named 'nothing'" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(spark, tmp_path, out_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "stream_signal_changes", "--data", str(tmp_path), "--out", out_dir])
+    assert f"{tmp_path}/filings.parquet" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", ["growth_rates", "company_profiles"])
 def test_run_stores_a_query_s_result(spark, data_root, out_dir, name):
     main(["run", name, "--data", f"{data_root}/sf0.001", "--out", out_dir])

@@ -19,6 +19,7 @@ from lobbyledger.operators import (
     spend,
     terms,
 )
+from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.sources.tables import Tables
 from tests import rows
 from tests.comparing import assert_same_rows
@@ -104,7 +105,7 @@ def test_profile_defaults_and_agency_ties(spark):
 
 def test_split_spend_adds_up_to_real_spend(tables):
     mix = agencies.agency_focus_mix(tables.filings, tables.agency_directory)
-    paid = spend.labelled(tables.filings).where("lobbying_spend > 0")
+    paid = labelled(tables.filings).where("lobbying_spend > 0")
     used = paid.join(agencies.explode_agencies(paid), "ingest_seq", "left_semi")
     split = mix.agg(F.sum("split_usd")).first()[0]
     assert round(split, 2) == used.agg(F.sum("lobbying_spend")).first()[0]
@@ -120,7 +121,7 @@ def test_a_long_directory_is_joined_with_the_same_result(spark, any_dir):
 def test_issue_contributions_match_brute_force_and_add_up_to_growth(spark, any_dir):
     tables = Tables(spark, any_dir)
     years, sums = defaultdict(lambda: [set(), set()]), defaultdict(lambda: [0.0, 0.0])
-    for row in spend.dated(tables.filings).collect():
+    for row in dated(tables.filings).collect():
         years[row.company][row.year >= 2022].add(row.year)
         codes = set(filter(None, row.issue_codes or [])) or {"(none)"}
         for code in codes:

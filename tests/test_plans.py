@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from lobbyledger.operators.ingest import filter_years
+from lobbyledger.operators.filters import filter_years
 from lobbyledger.queries import catalog
 from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.tables import read_filing_table

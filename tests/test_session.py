@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from lobbyledger import session
+from lobbyledger import session, staging
 
 
 def fake_session(master, setting):
@@ -18,19 +18,19 @@ def fake_session(master, setting):
 
 def test_the_cluster_s_setting_is_used():
     spark = fake_session("yarn", "hdfs:///shared")
-    session.shared_folder(spark)
+    staging.shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(fake_session("yarn", None))
+        staging.shared_folder(fake_session("yarn", None))
 
 
 def test_one_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     spark = fake_session("local[2]", None)
-    session.shared_folder(spark)
+    staging.shared_folder(spark)
     assert Path(*spark.sparkContext.setCheckpointDir.call_args.args).parent == tmp_path
 
 
