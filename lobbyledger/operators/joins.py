@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+def can_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a narrow table is small enough to be sent to every executor."""
+    return rows.count() <= max_rows
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """The same partitions, but Spark no longer knows by which key they were made."""
     return rows.coalesce(2**31 - 1)
@@ -37,7 +42,7 @@ def stream_lookup(
     A small ``lookup`` is broadcast. A larger one is copied into ``lanes``, and the column
     ``salt_by`` deals the stream's rows out over them.
     """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if can_broadcast(lookup, max_broadcast_rows):
         return stream.join(F.broadcast(lookup), key)
     salted = stream.withColumn("_lane", F.pmod(F.hash(salt_by), lanes))
     copies = lookup.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))

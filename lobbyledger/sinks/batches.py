@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger.folders import is_finished, list_names, replacing
-from lobbyledger.staging import materialize_table
+from lobbyledger.operators.joins import can_broadcast
+from lobbyledger.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,8 @@ class UpsertTable:
         if snapshot:
             versions = versions.unionByName(self.snapshots.read_batches(snapshot))
         if matching is not None and (snapshot or changes):
-            # Stored keys have a known size, so a few are broadcast and the table is not shuffled.
-            wanted = materialize_table(matching.distinct())
+            wanted = materialize(matching.distinct())
+            wanted = F.broadcast(wanted) if can_broadcast(wanted) else wanted
             versions = versions.join(wanted, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.keys])
