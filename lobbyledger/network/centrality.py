@@ -6,48 +6,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import or_zero, total
-from lobbyledger.network.graph import REGISTRANT, Network
-from lobbyledger.operators.joins import skew_join
+from lobbyledger.network.graph import COMPANY, REGISTRANT, Network, send_along
 from lobbyledger.staging import materialize
 
-# The steps between two checkpoints form one plan, and share one shuffle of the edges. Must be even.
-_STEPS_PER_CHECKPOINT = 4
+# The turns that each side takes between two checkpoints. They form one plan, and so share one
+# shuffle of the edges.
+_TURNS_PER_CHECKPOINT = 2
 
 
 def page_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Weighted PageRank as ``score``, averaging 1, with a relative error below ``tolerance``.
 
-    The bound holds for every node: it follows once no node's residual exceeds ``tolerance`` times
-    the base score. As the network is undirected, each step may overshoot by a fixed factor
-    (Golub and Varga, 1961), which takes under a third of the steps of plain iteration.
+    Companies and firms take turns in updating their scores, and overshoot by a fixed factor (Young,
+    1954). That takes under a third of the steps of plain iteration. The error bound holds for every
+    node: it follows once all corrections are small beside the base score.
     """
     base = 1 - damping
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    # A weightless loop brings each node its own score, which saves a second join per step.
-    loops = network.nodes.select("node", "node", F.lit(0.0))
-    edges = network.edges.select("source", "target", "share").union(loops)
+    # A loop without a share brings each node its own score, which saves a second join per step.
+    loops = network.nodes.select("node", "node", F.lit(None))
     own = F.col("source") == F.col("target")
 
-    def step(state: DataFrame) -> DataFrame:
-        score = base + damping * F.sum(F.col("share") * F.col("guess"))
-        guess, earlier = (F.max(F.when(own, F.col(name))) for name in ("guess", "earlier"))
+    def step(state: DataFrame, kind: str) -> DataFrame:
+        inward = network.edges.where(F.col("target_kind") == kind)
+        edges = inward.select("source", "target", "share").union(loops)
+        score, last_correction = (F.max(F.when(own, F.col(c))) for c in ("score", "correction"))
+        correction = base + damping * F.sum(F.col("share") * F.col("score")) - score
         return (
-            skew_join(edges, state, F.col("source") == F.col("node"))
+            send_along(edges, state)
             .groupBy(F.col("target").alias("node"))
             .agg(
-                score.alias("score"),
-                (earlier + overshoot * (score - earlier)).alias("guess"),
-                guess.alias("earlier"),
+                (score + overshoot * or_zero(correction)).alias("score"),
+                F.coalesce(F.abs(correction), last_correction).alias("correction"),
             )
         )
 
-    state = network.nodes.select("node", F.lit(1.0).alias("guess"), F.lit(1.0).alias("earlier"))
-    residual = math.inf
-    while residual > tolerance * base:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            state = step(state)
+    state = network.nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("correction"))
+    largest_correction = math.inf
+    while largest_correction * (2 * overshoot - 1) > tolerance * base:
+        for kind in [COMPANY, REGISTRANT] * _TURNS_PER_CHECKPOINT:
+            state = step(state, kind)
         state = materialize(state)
-        residual = state.agg(or_zero(F.max(F.abs(F.col("score") - F.col("earlier"))))).first()[0]
+        largest_correction = state.agg(or_zero(F.max("correction"))).first()[0]
     return network.describe(state.select("node", "score"))
 
 
@@ -61,7 +61,7 @@ def core_numbers(network: Network) -> DataFrame:
 
     def step(values: DataFrame) -> DataFrame:
         return (
-            skew_join(network.edges, values, F.col("source") == F.col("node"))
+            send_along(network.edges, values)
             .groupBy("target", F.least("core_number", "target_degree").alias("core_number"))
             .count()
             .withColumn("at_least", F.sum("count").over(highest_first))
@@ -74,8 +74,8 @@ def core_numbers(network: Network) -> DataFrame:
     earlier_sum, value_sum = None, firms.agg(total("core_number")).first()[0]
     while value_sum != earlier_sum:
         # A step leads from one side of the network to the other, so the sides take turns.
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            firms = step(firms)
+        for _ in range(_TURNS_PER_CHECKPOINT):
+            firms = step(step(firms))
         firms = materialize(firms)
         earlier_sum, value_sum = value_sum, firms.agg(total("core_number")).first()[0]
     values = firms.union(step(firms))

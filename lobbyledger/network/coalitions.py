@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import as_double
-from lobbyledger.network.graph import REGISTRANT, Network
+from lobbyledger.network.graph import REGISTRANT, Network, send_along
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.staging import materialize, materialize_table
@@ -20,7 +20,7 @@ def _follow(edges: DataFrame, side: DataFrame, n_edges: int) -> DataFrame:
     No two nodes of one side are linked, so all of them can move at once (Barber, 2007).
     """
     ties = (
-        edges.join(side, F.col("source") == F.col("node"))
+        send_along(edges, side)
         .groupBy("target", "target_degree", "coalition")
         .count()
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import ratio
 from lobbyledger.operators.filters import engaged
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.registrants import PAIR, engagements
-from lobbyledger.staging import materialize
+from lobbyledger.staging import materialize, materialize_table
 
 COMPANY = "company"
 REGISTRANT = "registrant"
@@ -20,8 +21,8 @@ class Network:
 
     Attributes:
         nodes: ``node``, ``node_kind``, ``name`` and ``degree``.
-        edges: Each edge in both directions: ``source``, ``target``, the ``target_degree``, and the
-            edge's ``share`` of all weight at its source.
+        edges: Each edge in both directions: ``source``, ``target``, ``target_kind``,
+            ``target_degree``, and the edge's ``share`` of all weight at its source.
     """
 
     nodes: DataFrame
@@ -32,6 +33,11 @@ class Network:
         return self.nodes.join(values, "node").drop("node")
 
 
+def send_along(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Each edge with the ``values`` of the ``node`` that is its source."""
+    return skew_join(edges, values, F.col("source") == F.col("node"))
+
+
 def _build(weighted_pairs: DataFrame) -> Network:
     pairs = materialize(weighted_pairs)
     ends = F.create_map(F.lit(COMPANY), "company", F.lit(REGISTRANT), "registrant_name")
@@ -43,7 +49,7 @@ def _build(weighted_pairs: DataFrame) -> Network:
     )
 
     def end(kind: str, name: str) -> DataFrame:
-        figures = F.struct("node", "degree", "strength").alias(f"{kind}_end")
+        figures = F.struct("node", "node_kind", "degree", "strength").alias(f"{kind}_end")
         return nodes.where(F.col("node_kind") == kind).select(F.col("name").alias(name), figures)
 
     company, firm = F.col(f"{COMPANY}_end"), F.col(f"{REGISTRANT}_end")
@@ -51,6 +57,7 @@ def _build(weighted_pairs: DataFrame) -> Network:
         F.struct(
             source["node"].alias("source"),
             target["node"].alias("target"),
+            target["node_kind"].alias("target_kind"),
             target["degree"].alias("target_degree"),
             ratio("weight", source["strength"]).alias("share"),
         )
@@ -61,7 +68,7 @@ def _build(weighted_pairs: DataFrame) -> Network:
         .join(end(REGISTRANT, "registrant_name"), "registrant_name")
         .select(F.inline(F.array(*directions)))
     )
-    return Network(nodes.drop("strength"), materialize(edges))
+    return Network(nodes.drop("strength"), materialize_table(edges))
 
 
 def engagement_network(filings: DataFrame) -> Network:
