@@ -24,7 +24,7 @@ _STUDY_OPTIONS = ["first_year", "last_year", "quarters_covered", "split_year"]
 
 def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--out", required=True, help="folder for the outputs; a rerun replaces them")
+    job.add_argument("--out", required=True, help="folder for the outputs")
     job.add_argument("--master", help="Spark master; by default the configured one")
     job.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     study = argparse.ArgumentParser(add_help=False)

@@ -1,4 +1,5 @@
 """Whole jobs: they chain operators, write their outputs and report on what they did.
 
-A job writes named folders under its ``out_dir``. A rerun replaces those and touches nothing else.
+A job writes named folders under its ``out_dir``. A rerun replaces those, or resumes them where the
+job says so, and touches nothing else.
 """
