@@ -1,7 +1,8 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006)."""
 
+import math
 import os
-from collections import defaultdict
+from collections import defaultdict, deque
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,8 @@ class SumOfSquaresPacker:
     even spread of levels leaves a fitting gap for whatever length comes next.
     """
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
+    def __init__(self, capacity: int, first_window: int = 0):
+        self.capacity, self.first_window = capacity, first_window
         self.levels = np.zeros(capacity + 1, np.int64)
         self.n_windows = 0
         self._windows_at: dict[int, list[int]] = defaultdict(list)
@@ -43,13 +44,17 @@ class SumOfSquaresPacker:
             window = self._windows_at[level].pop()
             self.levels[level] -= 1
         else:
-            window = self.n_windows
+            window = self.first_window + self.n_windows
             self.n_windows += 1
         if level + length < self.capacity:
             self._windows_at[level + length].append(window)
             self.levels[level + length] += 1
         return window, level
 
+    def unfinished(self) -> dict[int, int]:
+        """The level of each window that is not full, emptiest first."""
+        return {window: h for h, windows in sorted(self._windows_at.items()) for window in windows}
+
     def _best_level(self, length: int) -> int:
         fitting = self.levels[: self.capacity - length + 1].nonzero()[0][::-1]
         if not len(fitting):
@@ -61,15 +66,64 @@ class SumOfSquaresPacker:
         return int(fitting[best]) if change[best] <= 2 * self.levels[length] + 1 else 0
 
 
+def _cut_pieces(
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int
+) -> dict[str, pa.Array]:
+    """Each document as full windows and a rest."""
+    piece_bounds = bounds_of(-(-doc_tokens // capacity))
+    row = owners(piece_bounds)
+    start = (np.arange(len(row)) - piece_bounds[row]) * capacity
+    length = np.minimum(doc_tokens[row] - start, capacity)
+    return {
+        "doc_id": doc_ids.take(row),
+        "start": start,
+        "length": length,
+        "token_ids": binary_array(ids.astype("<u4"), ID_BYTES * bounds_of(length)),
+        "doc_tokens": doc_tokens[row],
+    }
+
+
+def _top_up(
+    pieces: pa.RecordBatch, packer: SumOfSquaresPacker, max_padding: float
+) -> pa.RecordBatch:
+    """Pour the emptiest unfinished windows into the widest gaps of the others, as far as needed."""
+    levels, capacity = packer.unfinished(), packer.capacity
+    padding = len(levels) - sum(levels.values()) / capacity
+    n_poured = max(min(int(padding), math.ceil(padding - max_padding * packer.n_windows)), 0)
+    poured, receivers = set(list(levels)[:n_poured]), deque(list(levels)[n_poured:])
+    placed = []
+    for piece in pieces.to_pylist():
+        if piece["sequence_id"] not in poured:
+            placed.append(piece)
+            continue
+        start, ids = piece["start"], piece["token_ids"]
+        while ids:
+            window = receivers[0]
+            length = min(len(ids) // ID_BYTES, capacity - levels[window])
+            part = {"start": start, "length": length, "token_ids": ids[: ID_BYTES * length]}
+            placed.append({**piece, **part, "sequence_id": window, "offset": levels[window]})
+            start, ids = start + length, ids[ID_BYTES * length :]
+            levels[window] += length
+            if levels[window] == capacity:
+                receivers.popleft()
+    return pa.RecordBatch.from_pylist(placed, pieces.schema)
+
+
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 1,
+    max_padding: float = 0.005,
 ) -> DataFrame:
     """Tokenize ``documents`` (``doc_id``, ``text``) and pack them into windows of ``capacity``.
 
-    A document is its token ids and then ``end_id``. It is cut only if it exceeds a window: into
-    full windows and a rest. Each partition is one online stream with a level array of its own, so
-    nothing is shuffled and a task remembers no tokens. Its rows are sorted first, so that a
-    retried task packs alike.
+    A document is its token ids and then ``end_id``. One that exceeds a window is cut into full
+    windows and a rest. Each partition is one online stream with a level array of its own, so
+    nothing is shuffled. Its rows are sorted first, so that a retried task packs alike.
+
+    The end of a stream leaves windows unfinished. If their padding exceeds the share
+    ``max_padding`` of the stream, the emptiest are cut up to fill others; 1 turns that off.
 
     A null or empty text is the one token ``end_id``. Every row is packed, also one whose
     ``doc_id`` is null or repeated. An empty table gives no pieces.
@@ -87,28 +141,19 @@ def pack_documents(
     def pack(batches: Batches) -> Batches:
         # A task has one core; the tokenizer would start a thread for each core of the machine.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, packer = None, SumOfSquaresPacker(capacity)
-        first_sequence = TaskContext.get().partitionId() << 32
+        packer = SumOfSquaresPacker(capacity, TaskContext.get().partitionId() << 32)
+        encoder, waiting = None, []
         for block in in_blocks(batches, TEXT_BYTES_PER_STEP):
             encoder = encoder or TextEncoder(definition.value)
             ids, bounds = encoder.encode(block["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            piece_bounds = bounds_of(-(-doc_tokens // capacity))
-            row = owners(piece_bounds)
-            start = (np.arange(len(row)) - piece_bounds[row]) * capacity
-            length = np.minimum(doc_tokens[row] - start, capacity)
-            window, offset = np.array([packer.place(size) for size in length.tolist()]).T
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(row),
-                    "start": start,
-                    "length": length,
-                    "token_ids": binary_array(ids.astype("<u4"), ID_BYTES * bounds_of(length)),
-                    "doc_tokens": doc_tokens[row],
-                    "sequence_id": first_sequence + window,
-                    "offset": offset,
-                }
-            )
+            new = _cut_pieces(block["doc_id"], ids, doc_tokens, capacity)
+            new["sequence_id"], new["offset"] = zip(*map(packer.place, new["length"].tolist()))
+            pieces = pa.concat_batches([*waiting, pa.record_batch(new)])
+            is_waiting = np.isin(pieces["sequence_id"], list(packer.unfinished()))
+            waiting = [pieces.filter(is_waiting)]
+            yield pieces.filter(~is_waiting)
+        yield from (_top_up(pieces, packer, max_padding) for pieces in waiting)
 
     ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
     return map_batches(ordered, pack, PIECES)
