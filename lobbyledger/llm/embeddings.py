@@ -1,6 +1,8 @@
 """Near-duplicate embeddings: links from a neighbour graph, their components, and a recall audit."""
 
 import logging
+import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ from lobbyledger.operators.joins import skew_join
 
 logger = logging.getLogger(__name__)
 
+_ROUNDING = 1e-9
 _DEGREES = "node long, n_nodes long, n_rows long"
 
 
@@ -41,26 +44,62 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _count_in_tiles(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Count every link that has a crowded end, by comparing those ends with their whole component.
+def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """The members of components with crowded nodes, and whether each is ``in_core``.
 
-    A component is dealt out to tiles, the crowded nodes to the first ones. A task multiplies two
-    tiles and returns counts, so no pair is ever a row.
+    The core is the crowded nodes within half the threshold's angle of their mean. By the triangle
+    inequality they all link to each other.
+    """
+
+    def dot(one: Column | str, other: Column | str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    parts = members.where("is_crowded").select("root", F.posexplode("vector"))
+    means = parts.groupBy("root", "pos").agg(F.avg("col").alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    placed = skew_join(members, means.groupBy("root").agg(centre.alias("centre")), "root")
+    lengths = F.sqrt(dot("vector", "vector")) * F.sqrt(dot("centre", "centre"))
+    cosine = F.try_divide(dot("vector", "centre"), lengths)
+    is_near = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    in_core = (F.col("is_crowded") & is_near.eqNullSafe(True)).alias("in_core")
+    return store(placed.select("root", "node", "copies", "vector", "is_crowded", in_core))
+
+
+def _count_crowded_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Count every link that has a crowded end, exactly, within that end's component.
+
+    Links inside a core need no comparison. For the others the component is dealt out to tiles:
+    first the core, then the other crowded nodes, then the rest. A task multiplies two tiles and
+    returns counts, so no pair is ever a row.
     """
 
     def n_tiles(condition: Column) -> Column:
         return F.ceil(F.count_if(condition) / tile_rows)
 
-    is_crowded, crowded, others = F.col("is_crowded"), F.col("crowded"), F.col("others")
+    def one_of(first: Column, beyond: Column) -> Column:
+        return first + F.pmod(F.xxhash64("node"), beyond - first)
+
+    members = _with_cores(members, threshold)
+    in_core, is_crowded = F.col("in_core"), F.col("is_crowded")
+    sizes = n_tiles(in_core), n_tiles(is_crowded & ~in_core), n_tiles(~is_crowded)
     tilings = members.groupBy("root").agg(
-        n_tiles(is_crowded).alias("crowded"), n_tiles(~is_crowded).alias("others")
+        F.array(*accumulate(sizes)).alias("ends"),
+        F.count_if(in_core).alias("core_nodes"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_rows"),
+    )
+    core_end, crowded_end, end = (F.col("ends")[place] for place in range(3))
+    tiled = skew_join(members, tilings, "root").withColumn(
+        "tile",
+        F.when(in_core, one_of(F.lit(0), core_end))
+        .when(is_crowded, one_of(core_end, crowded_end))
+        .otherwise(one_of(crowded_end, end)),
     )
-    luck = F.xxhash64("node")
-    tile = F.when(is_crowded, F.pmod(luck, crowded)).otherwise(crowded + F.pmod(luck, others))
-    partners = F.sequence(F.lit(0), crowded + F.when(is_crowded, others).otherwise(0) - 1)
-    tiled = skew_join(members, tilings.where(crowded > 0), "root").withColumn("tile", tile)
-    paired = tiled.select("root", "node", "copies", "vector", "tile", F.explode(partners))
-    pair = F.struct("root", F.least("tile", "col"), F.greatest("tile", "col"))
+    first = F.when(in_core, core_end).otherwise(0)
+    beyond = F.when(is_crowded, end).otherwise(crowded_end)
+    partner = F.explode(F.when(first < beyond, F.sequence(first, beyond - 1))).alias("partner")
+    paired = tiled.select("root", "node", "copies", "vector", "tile", partner)
+    pair = F.struct("root", F.least("tile", "partner"), F.greatest("tile", "partner"))
 
     def count(tiles: pa.Table) -> pa.Table:
         [(rows, matrix)] = unit_vectors(tiles)
@@ -70,12 +109,14 @@ def _count_in_tiles(members: DataFrame, threshold: float, tile_rows: int) -> Dat
         linked = matrix[lower] @ matrix[upper].T >= threshold
         if tile.min() == tile.max():
             # Either a tile meets itself, or its partner happens to be empty.
-            linked &= ~np.eye(len(rows), dtype=bool) & (tile == as_numpy(rows["col"]))
+            linked &= ~np.eye(len(rows), dtype=bool) & (tile == as_numpy(rows["partner"]))
         sums = np.zeros((len(rows), 2), np.int64)
         sums[lower], sums[upper] = linked @ weights[upper], linked.T @ weights[lower]
         return pa.table({"node": rows["node"], "n_nodes": sums[:, 0], "n_rows": sums[:, 1]})
 
-    return map_groups(paired.withColumn("pair", pair), "pair", count, _DEGREES)
+    compared = map_groups(paired.withColumn("pair", pair), "pair", count, _DEGREES)
+    others_in_core = F.col("core_nodes") - 1, F.col("core_rows") - F.col("copies")
+    return compared.union(tiled.where(in_core).select("node", *others_in_core))
 
 
 def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int) -> DataFrame:
@@ -93,7 +134,7 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
         .select("node", F.lit(1), "copies")
     )
     degrees = (
-        _count_in_tiles(members, descent.threshold, tile_rows)
+        _count_crowded_links(members, descent.threshold, tile_rows)
         .union(listed)
         .groupBy("node")
         .agg(F.sum("n_nodes").alias("n_nodes"), F.sum("n_rows").alias("n_rows"))
