@@ -1,12 +1,18 @@
 """Joins in which one key may hold a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyledger.staging import materialize_table, spread
+
 # A lookup table of this many names takes some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 200_000
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def can_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a narrow table is small enough to be sent to every executor."""
     return rows.count() <= max_rows
@@ -29,6 +35,36 @@ def skew_join(
     return _forget_partitioning(left.join(_forget_partitioning(right), on, how))
 
 
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = 1000
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution sizes tasks by what they read, and does not see such a join multiply. Here
+    each side of a key is dealt into blocks of about ``block_rows``, and the pairs of blocks are
+    spread over the tasks.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    tilings = sides.groupBy(keys).agg(
+        F.ceil(F.count_if("_left") / block_rows).alias("_n_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / block_rows).alias("_n_columns"),
+    )
+    large = materialize_table(tilings.where(F.col("_n_rows") * F.col("_n_columns") > 1))
+    tile = [*keys, "_rows", "_columns"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"_n{name}", F.lit(1)) for name in (own, other))
+        copies = skew_join(rows, large, keys, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+        )
+        return spread(copies, *tile)
+
+    pairs = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile)
+    return pairs.drop("_rows", "_columns")
+
+
 def stream_lookup(
     stream: DataFrame,
     lookup: DataFrame,

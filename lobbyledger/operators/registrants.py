@@ -10,7 +10,7 @@ from lobbyledger.functions.text import empty_to_null
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.filters import engaged, filter_years, labelled, quarterly
 from lobbyledger.operators.ingest import identified_once, paid_filings
-from lobbyledger.operators.joins import skew_join
+from lobbyledger.operators.joins import pair_join, skew_join
 from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.staging import materialize
 
@@ -126,7 +126,8 @@ def rivals_sharing_firms(filings: DataFrame, sectors: DataFrame, min_shared: int
     Pairing all clients of each firm would be quadratic in the largest firm. This is an exact
     prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006): each company sets aside its
     ``min_shared - 1`` most widely used firms, since any qualifying pair also shares one of the
-    others. Only those others propose pairs, and the firms set aside are then looked up.
+    others. Only those others propose pairs, and the firms set aside are then looked up. A large
+    firm that still proposes has its pairs made by many tasks.
     """
     hires = materialize(require_sector(engagements(filings), sectors))
     market = ["sector", "registrant_name"]
@@ -153,7 +154,7 @@ def rivals_sharing_firms(filings: DataFrame, sectors: DataFrame, min_shared: int
     # Up to the lower of two cuts, the join sees every common firm. Above it, the company with that
     # cut has only the firms that it set aside.
     candidates = (
-        proposing.join(proposing.withColumnRenamed("side", "other"), market)
+        pair_join(proposing, proposing.withColumnRenamed("side", "other"), market)
         .where(F.col("side") < F.col("other"))
         .groupBy("sector", "side", F.col("other.company").alias("company"))
         .agg(F.count("*").alias("n_proposing"))

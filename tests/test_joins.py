@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lobbyledger.operators.joins import skew_join, stream_lookup
+from lobbyledger.operators.joins import pair_join, skew_join, stream_lookup
 
 N_ROWS = 90_000
 
@@ -48,3 +48,13 @@ def test_a_lookup_is_broadcast_or_salted(rows, lookup, as_if_large, max_broadcas
     assert_whole_and_even(joined)
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (max_broadcast_rows == 5000)
+
+
+def test_no_task_makes_most_of_a_large_key_s_pairs(spark, as_if_large):
+    key = F.when(F.col("id") < 1500, F.col("id") % 3).otherwise(F.col("id"))
+    left = spark.range(2000).select(key.alias("key"), F.col("id").alias("one"))
+    right = left.where("one % 2 = 0").withColumnRenamed("one", "other")
+    pairs = pair_join(left, right, ["key"], block_rows=100)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == left.join(right, "key").count()
+    assert max(per_task) < sum(per_task) / 8
