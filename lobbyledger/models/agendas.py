@@ -3,19 +3,18 @@
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.lists import distinct_values
 from lobbyledger.functions.numbers import as_double
+from lobbyledger.functions.vectors import sparse_vector
 from lobbyledger.operators.filters import labelled
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums, top_per_key
 from lobbyledger.session import send_code_with_tasks
 from lobbyledger.staging import materialize
 
-# Centres are dense, so only this many of the commonest codes steer the clustering.
-_MAX_CLUSTERED_CODES = 1024
 _COMPANIES_PER_TASK = 100_000
 
 
@@ -102,26 +101,31 @@ def company_peers(
 
 
 def _with_cluster(companies: DataFrame, k: int, seed: int) -> DataFrame:
-    usage = companies.select(F.explode("codes").alias("code")).groupBy("code").count()
-    commonest = usage.orderBy(F.desc("count"), "code").limit(_MAX_CLUSTERED_CODES).collect()
-    if not commonest:
-        return companies.withColumn("cluster", F.lit(0))
-
-    def weight_of(code: Column) -> Column:
-        place = F.array_position("codes", code).cast("int")
-        return F.coalesce(F.get("weights", place - 1), F.lit(0.0))
+    entries = companies.select("company", F.inline(F.arrays_zip("codes", "weights")))
+    codes = entries.select("codes").distinct()
+    numbers = materialize(running_sums(codes, [], ["codes"], {"number": F.lit(1)}))
+    # Rounding makes agendas equal that differ only by the size of the company.
+    entry = F.struct((F.col("number") - 1).alias("index"), F.round("weights", 12).alias("value"))
+    listed = F.sort_array(F.collect_list(entry)).alias("entries")
+    sparse = skew_join(entries, numbers, "codes").groupBy("company").agg(listed)
+    features = sparse_vector(numbers.count(), F.col("entries.index"), F.col("entries.value"))
 
-    features = array_to_vector(F.transform(F.lit([row.code for row in commonest]), weight_of))
     # The first centres are drawn per partition, so the layout is made to depend on the data alone.
     tasks = companies.count() // _COMPANIES_PER_TASK + 1
-    points = companies.repartition(tasks, "company").sortWithinPartitions("company")
+    points = sparse.repartition(tasks, F.xxhash64("company")).sortWithinPartitions("company")
     points = materialize(points.withColumn("features", features))
-    model = KMeans(k=k, seed=seed, maxIter=40, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    k = points.select("entries").distinct().limit(k).count()
+    if k < 2:
+        return companies.withColumn("cluster", F.lit(0))
+    model = KMeans(k=k, seed=seed, maxIter=40, predictionCol="cluster", solver="row").fit(points)
+    return companies.join(model.transform(points).select("company", "cluster"), "company")
 
 
 def strategy_clusters(filings: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """Segment companies by k-means on their agendas; ``distance`` is to their cluster's mean."""
+    """Segment companies by k-means on their agendas; ``distance`` is to their cluster's mean.
+
+    Every code counts. With fewer than ``k`` distinct agendas, each is a cluster of its own.
+    """
     members = materialize(_with_cluster(materialize(agendas(filings)), k, seed))
     entries = members.select("company", "cluster", F.inline(F.arrays_zip("codes", "weights")))
     means = (

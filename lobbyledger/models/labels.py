@@ -1,19 +1,16 @@
 """Filling in missing labels: a company's sector, and an activity's issue code."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.lists import distinct_agencies, distinct_values
+from lobbyledger.functions.numbers import total
 from lobbyledger.functions.text import empty_to_null, lower_words, non_empty
 from lobbyledger.operators.entities import attach_sector
 from lobbyledger.operators.filters import labelled
 from lobbyledger.operators.ingest import coerce_year, delivered_once
-from lobbyledger.staging import materialize, materialize_table
-
-_WORD_BUCKETS = 1 << 16
+from lobbyledger.operators.joins import skew_join
+from lobbyledger.staging import materialize, materialize_table, spread
 
 
 def predict_sectors(filings: DataFrame, sectors: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -65,6 +62,29 @@ def predict_sectors(filings: DataFrame, sectors: DataFrame, smoothing: float = 1
     )
 
 
+def _likeliest_codes(training: DataFrame, texts: DataFrame, smoothing: float = 0.01) -> DataFrame:
+    """The ``predicted_code`` of each ``text_id``. The model is a table of counts."""
+    # Every text has the word '', so every text meets every code in the join.
+    word, is_word = F.explode(F.array_append("words", "")).alias("word"), F.col("word") != ""
+    used = training.select("given_code", word)
+    counts = materialize_table(used.groupBy("given_code", "word").count())
+    n_distinct = counts.select("word").distinct().count()
+    sizes = counts.groupBy("given_code").agg(
+        total("count", ~is_word).alias("n_texts"), total("count", is_word).alias("n_words")
+    )
+    support = F.when(is_word, F.log1p(F.col("count") / smoothing)).otherwise(0)
+    evidence = spread(texts, "text_id").select("text_id", F.size("words").alias("length"), word)
+    supports = (
+        skew_join(evidence, counts, "word")
+        .groupBy("text_id", "length", "given_code")
+        .agg((F.sum((support * 1e6).cast("bigint")) / 1e6).alias("support"))
+    )
+    dilution = F.col("length") * F.log(n_distinct + F.col("n_words") / smoothing)
+    best = F.max(F.struct(F.log("n_texts") + F.col("support") - dilution, "given_code"))
+    scored = skew_join(supports, sizes, "given_code").groupBy("text_id")
+    return scored.agg(best["given_code"].alias("predicted_code"))
+
+
 def predict_issue_codes(raw: DataFrame, train_until: int) -> DataFrame:
     """Predict the issue code of activities from their text alone, by naive Bayes on its words.
 
@@ -83,17 +103,7 @@ def predict_issue_codes(raw: DataFrame, train_until: int) -> DataFrame:
     )
     activities = materialize_table(delivered_once(activities))
     training, others = activities.where("for_training"), activities.where("NOT for_training")
-
-    if training.isEmpty():
-        scored = others.withColumn("predicted_code", F.lit(None).cast("string"))
-    else:
-        stages = [
-            StringIndexer(inputCol="given_code", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-            NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol=""),
-        ]
-        indexer, hasher, bayes = Pipeline(stages=stages).fit(training).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_code")
-        numbered = bayes.transform(hasher.transform(others))
-        scored = naming.setLabels(indexer.labels).transform(numbered)
+    others = others.withColumn("text_id", F.xxhash64("words"))
+    predictions = _likeliest_codes(training, others.select("text_id", "words").distinct())
+    scored = skew_join(others, predictions, "text_id", "left")
     return scored.select("ingest_seq", "activity_no", "given_code", "predicted_code")

@@ -1,49 +1,29 @@
 """Predicting which agencies a company will approach next."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.operators.agencies import explode_agencies
 from lobbyledger.operators.filters import dated
-from lobbyledger.session import send_code_with_tasks
+from lobbyledger.operators.joins import pair_join, skew_join
+from lobbyledger.operators.ranking import running_sums, top_per_key
 from lobbyledger.staging import materialize
 
-# The model has a weight for every two agencies: 32 MB at this bound. A government has hundreds.
-MAX_AGENCIES = 2000
-
+# Summed as whole billionths, a score does not depend on the order of its terms.
+_SCALE = 1e9
 
-def _indicators(lists: pd.Series, agencies: pd.Index) -> np.ndarray:
-    """A company by agency matrix that is 1 where the company's list holds the agency."""
-    listed = lists.reset_index(drop=True).explode()
-    columns = agencies.get_indexer(listed)
-    matrix = np.zeros((len(lists), len(agencies)))
-    matrix[listed.index[columns >= 0], columns[columns >= 0]] = 1.0
-    return matrix
 
+def _similarities(known: DataFrame, reach: DataFrame) -> DataFrame:
+    """The cosine between two agencies' sets of companies (Deshpande and Karypis, 2004).
 
-def _agency_similarities(companies: DataFrame, agencies: pd.Index) -> np.ndarray:
-    """The cosine between every two agencies' sets of companies (Deshpande and Karypis, 2004).
-
-    Tasks count how often two agencies share a company, and Spark adds up their counts.
+    Only agencies that share a company have a row.
     """
-
-    def count_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(len(agencies) ** 2)
-        for batch in batches:
-            known = _indicators(batch["known"], agencies)
-            counts += (known.T @ known).ravel()
-        cells = counts.nonzero()[0]
-        yield pd.DataFrame({"cell": cells, "count": counts[cells]})
-
-    partial = companies.select("known").mapInPandas(count_together, "cell long, count double")
-    cells, counts = partial.groupBy("cell").sum("count").toArrow().columns
-    together = np.zeros((len(agencies), len(agencies)))
-    together.flat[cells.to_numpy()] = counts.to_numpy()
-    return together / np.sqrt(np.outer(together.diagonal(), together.diagonal()))
+    pairs = pair_join(known, known.withColumnRenamed("agency", "other"), ["company"])
+    together = pairs.groupBy("agency", "other").count()
+    sized = skew_join(together, reach, "agency")
+    sized = skew_join(sized, reach.toDF("other", "other_reach"), "other")
+    cosine = F.col("count") / F.sqrt("reach") / F.sqrt("other_reach")
+    return sized.select("agency", "other", (cosine * _SCALE).cast("bigint").alias("weight"))
 
 
 def recommend_agencies(
@@ -52,49 +32,32 @@ def recommend_agencies(
     """For each company, the ``k`` listed agencies new to it that like companies contact most.
 
     Only filings up to the year ``train_until`` are learned from; ``contacted_later`` says whether
-    the company went on to contact the agency.
+    the company went on to contact the agency. Where like companies suggest too few, the most
+    widely contacted agencies fill the list with a score of 0.
     """
-    send_code_with_tasks()
-    early = F.col("year") <= train_until
-    contacts = (
+    contacts = materialize(
         explode_agencies(dated(filings))
-        .select("company", "agency", early.alias("early"))
+        .select("company", "agency", (F.col("year") > train_until).alias("contacted_later"))
         .distinct()
         .join(directory, "agency", "left_semi")
     )
-    companies = materialize(
-        contacts.groupBy("company")
-        .agg(
-            F.collect_list(F.when(F.col("early"), F.col("agency"))).alias("known"),
-            F.collect_list(F.when(~F.col("early"), F.col("agency"))).alias("later"),
-        )
-        .where(F.size("known") > 0)
-    )
-    names = companies.select(F.explode("known")).distinct().limit(MAX_AGENCIES + 1).collect()
-    if len(names) > MAX_AGENCIES:
-        raise ValueError(f"Companies contact more than {MAX_AGENCIES} of the directory's agencies")
-    agencies = pd.Index(sorted(name for (name,) in names), dtype=object)
-    weights = _agency_similarities(companies, agencies)
-
-    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            known = _indicators(batch["known"], agencies)
-            # Rounding keeps the order of equal scores from depending on the size of the batch.
-            scores = np.where(known > 0, -np.inf, (known @ weights).round(10) + 0.0)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(known, best, axis=1) == 0)
-            picks = best[rows, places]
-            yield pd.DataFrame(
-                {
-                    "company": batch["company"].to_numpy()[rows],
-                    "agency_rank": places + 1,
-                    "agency": agencies[picks],
-                    "score": scores[rows, picks],
-                    "contacted_later": _indicators(batch["later"], agencies)[rows, picks] > 0,
-                }
-            )
-
-    return companies.mapInPandas(
-        recommend,
-        "company string, agency_rank int, agency string, score double, contacted_later boolean",
+    known = contacts.where(~F.col("contacted_later")).select("company", "agency")
+    reach = known.groupBy("agency").agg(F.count("*").alias("reach"))
+    suggested = pair_join(known, materialize(_similarities(known, reach)), ["agency"])
+
+    popular = running_sums(reach, [], [F.desc("reach"), "agency"], {"place": F.lit(1)})
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
+    wanted = known.groupBy("company").count().select("company", places)
+    fillers = skew_join(wanted, popular, "place")
+    scores = (
+        fillers.select("company", "agency", F.lit(0).alias("weight"))
+        .union(suggested.select("company", "other", "weight"))
+        .groupBy("company", "agency")
+        .agg((F.sum("weight") / _SCALE).alias("score"))
+        .join(known, ["company", "agency"], "left_anti")
     )
+    order = [F.desc("score"), F.desc("reach"), "agency"]
+    best = top_per_key(skew_join(scores, reach, "agency"), ["company"], order, k, "agency_rank")
+    judged = best.join(contacts.where("contacted_later"), ["company", "agency"], "left")
+    shown = judged.select("company", "agency_rank", "agency", "score", "contacted_later")
+    return shown.fillna(False)

@@ -1,73 +1,92 @@
 """Discovering what filings are about, beyond the hand-kept topics."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import ratio, total
 from lobbyledger.functions.text import lower_words, non_empty
+from lobbyledger.functions.vectors import sparse_vector
+from lobbyledger.operators.joins import skew_join
 from lobbyledger.staging import materialize, spread
 
-# The updates together take one pass over the texts, or several if there are few texts.
-_UPDATES = 20
-_MIN_TEXTS_PER_UPDATE = 2000
+_PASSES = 10
+_WORDS_PER_THEME = 8
 
 
-def _vocabulary(texts: DataFrame, max_texts: float, size: int) -> list[str]:
-    """The commonest words, without stop words, one-offs and those in more than ``max_texts``."""
+def _telling_words(texts: DataFrame, max_texts: float, n_buckets: int) -> DataFrame:
+    """The ``bucket`` of every word but stop words, one-offs and those in over ``max_texts``."""
     usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     telling = usage.where(F.col("count").between(2, max_texts) & ~F.col("word").isin(stop_words))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
+    return telling.withColumn("bucket", F.pmod(F.xxhash64("word"), n_buckets).cast("int"))
 
 
-def _learn_themes(
-    texts: DataFrame, n_texts: int, vocabulary: list[str], n_themes: int, seed: int
-) -> tuple[DataFrame, list[str]]:
-    """The texts with their ``mix`` of themes, null without a known word, and each theme's words."""
-    if not vocabulary:
-        return texts.withColumn("mix", F.lit(None).cast("array<double>")), []
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    model = LDA(
-        k=n_themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(1 / _UPDATES, _MIN_TEXTS_PER_UPDATE / n_texts)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counted)
-    described = sorted(model.describeTopics(maxTermsPerTopic=8).collect())
-    top_words = [", ".join(vocabulary[term] for term in row.termIndices) for row in described]
-    scored = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return scored.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix"))), top_words
+def _with_features(texts: DataFrame, telling: DataFrame, n_buckets: int) -> DataFrame:
+    used = skew_join(texts.select("text_no", F.explode("words").alias("word")), telling, "word")
+    listed = used.groupBy("text_no").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    buckets = F.coalesce("buckets", F.array())
+    features = sparse_vector(n_buckets, buckets, F.array_repeat(F.lit(1.0), F.size(buckets)))
+    # Random starts are drawn per partition, so the layout is made to depend on the texts alone.
+    laid_out = spread(texts.join(listed, "text_no", "left"), "words")
+    in_order = laid_out.sortWithinPartitions("words", "year")
+    return in_order.select("year", "n_filings", "usd", features.alias("features"))
+
+
+def _top_words(model: LDAModel, telling: DataFrame) -> DataFrame:
+    """Each theme's heaviest buckets, each named by the commonest word in it."""
+    heaviest = model.describeTopics(_WORDS_PER_THEME).select(
+        F.col("topic").alias("theme"), F.posexplode("termIndices").alias("place", "bucket")
+    )
+    commonest = F.max_by("word", F.struct("count", "word")).alias("word")
+    named = telling.join(heaviest, "bucket").groupBy("theme", "place").agg(commonest)
+    words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return named.groupBy("theme").agg(F.array_join(words, ", ").alias("top_words"))
 
 
 def discover_themes(
     filings: DataFrame,
     n_themes: int = 20,
-    vocabulary_size: int = 20_000,
+    n_buckets: int = 1 << 15,
     max_word_share: float = 0.08,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn themes from the issue texts by online LDA, and give each theme's spend per year.
+    """Learn themes from the issue texts by LDA, and give each theme's spend per year.
+
+    Every text takes part in every pass, with all of its telling words. They are hashed into
+    ``n_buckets`` features, so the model has the same size for any vocabulary. Words in more than
+    ``max_word_share`` of the texts are taken for boilerplate.
 
     A filing's spend is divided by its mix of themes, so it adds up across them; the filing itself
-    counts for its main theme. Words in more than ``max_word_share`` of the texts are taken for
-    boilerplate. Texts with no telling word at all form a row whose theme is null.
+    counts for its main theme. Texts with no telling word at all form a row whose theme is null.
     """
     words = lower_words("specific_issues", min_letters=3)
     # Filers repeat their text every quarter. It is learned from, and scored, once per year.
-    repeats = (
+    texts = materialize(
         filings.where(F.col("filing_year").isNotNull() & non_empty("specific_issues"))
         .groupBy(F.col("filing_year").alias("year"), words.alias("words"))
         .agg(F.count("*").alias("n_filings"), total("lobbying_spend").alias("usd"))
+        .withColumn("text_no", F.monotonically_increasing_id())
     )
-    texts = materialize(spread(repeats, "words").sortWithinPartitions("words", "year"))
-    n_texts = texts.count()
-    vocabulary = _vocabulary(texts, max(max_word_share * n_texts, 2), vocabulary_size)
-    scored, top_words = _learn_themes(texts, n_texts, vocabulary, n_themes, seed)
+    telling = materialize(_telling_words(texts, max(max_word_share * texts.count(), 2), n_buckets))
+    if telling.isEmpty():
+        scored = texts.withColumn("mix", F.lit(None).cast("array<double>"))
+        names = telling.select(F.col("bucket").alias("theme"), F.col("word").alias("top_words"))
+    else:
+        counted = materialize(_with_features(texts, telling, n_buckets))
+        model = LDA(
+            k=n_themes,
+            seed=seed,
+            maxIter=_PASSES,
+            subsamplingRate=1.0,
+            learningOffset=0.01,
+            optimizeDocConcentration=False,
+        ).fit(counted)
+        mix = vector_to_array("topicDistribution")
+        scored = model.transform(counted).withColumn("mix", F.when(F.array_max(mix) > 0, mix))
+        names = _top_words(model, telling)
 
     main_theme = F.array_position("mix", F.array_max("mix")) - 1
     sums = (
@@ -78,12 +97,7 @@ def discover_themes(
             F.sum(F.col("usd") * F.coalesce("share", F.lit(1.0))).alias("spend_usd"),
         )
     )
-    year_usd = F.sum("spend_usd").over(Window.partitionBy("year"))
-    return sums.select(
-        "theme",
-        F.get(F.lit(top_words).cast("array<string>"), "theme").alias("top_words"),
-        "year",
-        "n_filings",
-        "spend_usd",
-        ratio("spend_usd", year_usd).alias("spend_share"),
+    share = ratio("spend_usd", F.sum("spend_usd").over(Window.partitionBy("year")))
+    return sums.join(names, "theme", "left").select(
+        "theme", "top_words", "year", "n_filings", "spend_usd", share.alias("spend_share")
     )

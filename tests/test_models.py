@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,27 @@ def test_clusters_are_tight_and_their_distances_true(spark, data_root, awkward_d
     assert (own**2).sum() <= 0.8 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_the_rarest_of_very_many_codes_still_separate_clusters(spark):
+    common = [f"C{n}" for n in range(1100)]
+    filings = [
+        filing(f"{group}{member}", issue_codes=codes)
+        for group in "ABCDEFGH"
+        for member in range(3)
+        for codes in [common, *[[group]] * 40]
+    ]
+    found = agendas.strategy_clusters(frame(spark, "filings", filings)).collect()
+    assert len({(row.company[0], row.cluster) for row in found}) == 8
+    assert len({row.cluster for row in found}) == 8 and max(row.distance for row in found) < 1e-6
+
+
+@pytest.mark.parametrize("n_agendas", [1, 2, 3])
+def test_fewer_agendas_than_clusters(spark, n_agendas):
+    codes = [[f"C{n}" for n in range(30 + company % n_agendas)] for company in range(3)]
+    filings = [filing(f"N{n}", issue_codes=codes[n]) for n in range(3) for _ in range(n + 1)]
+    found = agendas.strategy_clusters(frame(spark, "filings", filings)).collect()
+    assert len(found) == 3 and len({row.cluster for row in found}) == n_agendas
+
+
 def test_clusters_do_not_depend_on_the_layout(tables, request):
     usual = tuples(agendas.strategy_clusters(tables.filings), "company", "cluster")
     request.getfixturevalue("spread_out")
@@ -248,6 +270,26 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, large)
     assert [row[:4] for row in tuples(blind)] == [row[:4] for row in found]
 
 
+def test_any_number_of_agencies_can_be_recommended(spark):
+    names = [f"Body {n}" for n in range(2500)]
+    filings = [filing(f"N{n}", agencies=names[n : n + 5]) for n in range(0, 2500, 5)]
+    filings += [filing("Last", agencies=names[-1:]), filing("Last", 2024, agencies=names[-2:-1])]
+    directory = frame(spark, "agency_directory", [{"agency": name} for name in names])
+    found = outreach.recommend_agencies(frame(spark, "filings", filings), directory, 2023).collect()
+    assert len(found) == 501 * 5
+    last = sorted((row.agency, row.contacted_later) for row in found if row.score > 0)
+    assert last == [(name, name == names[-2]) for name in names[-5:-1]]
+
+
+def test_every_text_gets_a_theme_however_large_the_vocabulary(spark):
+    words = ["x" + "".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    texts = [" ".join(words[start : start + 50]) for start in range(0, len(words), 50)]
+    filings = [filing(year=year, specific_issues=text) for text in texts for year in (2020, 2021)]
+    found = themes.discover_themes(frame(spark, "filings", filings), n_themes=3).collect()
+    assert len(words) > 25_000 and all(row.theme is not None and row.top_words for row in found)
+    assert sum(row.n_filings for row in found) == len(filings)
+
+
 def test_planted_themes_are_found_and_followed_over_the_years(spark):
     vocabularies = {
         2020: "tariff quota steel customs import export border duty".split(),
