@@ -9,66 +9,40 @@ from lobbyledger.functions import computed_once
 from lobbyledger.functions.lists import unpack
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import empty_to_null
-from lobbyledger.operators.ranking import running_sums
+from lobbyledger.sources.csv_lines import read_records, split_fields
 from lobbyledger.staging import materialize_table
 
-# A field is wholly quoted with inner quotes doubled, or free of commas, quotes and line breaks.
-# Possessive quantifiers keep the match linear and off the stack, however long the field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(schemas.FILING_COLUMNS) - 1}}}\z"
-
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _named_fields(fields: list[Column]) -> list[Column]:
-    return [empty_to_null(f).alias(name) for f, name in zip(fields, schemas.FILING_COLUMNS)]
-
-
 def _split_records(records: DataFrame) -> DataFrame:
-    """``from_csv`` repairs stray quotes silently, so records are checked against the grammar."""
-    text = F.col("csv_text")
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(text.rlike(_RECORD), F.transform(quoted, _unquote))
-    return computed_once(records, fields=fields).select(
-        "record_no",
-        *_named_fields([F.get("fields", place) for place in range(len(schemas.FILING_COLUMNS))]),
-        F.when(F.col("fields").isNull(), text).alias("malformed_text"),
-    )
+    fitting = F.array_size("fields") == F.array_size("header")
 
+    def field(name: str) -> Column:
+        place = F.array_position("header", name).cast("int")
+        return F.when(fitting, empty_to_null(F.get("fields", place - 1))).alias(name)
 
-def _split_files(spark: SparkSession, path: str) -> DataFrame:
-    columns = ", ".join(f"{name} string" for name in [*schemas.FILING_COLUMNS, "malformed_text"])
-    reader = spark.read.schema(columns).options(
-        **CSV_DIALECT, columnNameOfCorruptRecord="malformed_text", columnPruning=False
-    )
-    # One task reads a whole file, so the ids of its records are consecutive.
-    origin = {"file": F.col("_metadata.file_path"), "id": F.monotonically_increasing_id()}
-    records = materialize_table(reader.csv(path).withColumns(origin))
-    files = records.groupBy("file").agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
-    ends = running_sums(files, [], ["file"], {"last_record": F.col("n")})
-    return records.join(materialize_table(ends), "file").select(
-        (F.col("last_record") - (F.col("last_id") - F.col("id"))).alias("record_no"),
-        *_named_fields([F.col(name) for name in schemas.FILING_COLUMNS]),
-        "malformed_text",
+    return computed_once(records, fields=split_fields(F.col("csv_text"))).select(
+        "record_no",
+        *map(field, schemas.FILING_COLUMNS),
+        F.when(~fitting.eqNullSafe(True), F.col("csv_text")).alias("malformed_text"),
     )
 
 
 def read_pull(spark: SparkSession, pull: DataFrame | str) -> DataFrame:
     """Parse a pull once, into ``record_no``, the ten fields as text, and ``malformed_text``.
 
-    ``pull`` is a ``pull_records`` table, or the path of CSV files with a header. Records in files
-    are numbered from 1 in the order of the file names. As fields hold line breaks, a file cannot be
-    split between tasks, so a large pull should come in many. Spark's CSV reader lets stray quotes
-    pass, and turns a file's line ends into LF also inside fields.
+    ``pull`` is a ``pull_records`` table, or the path of CSV files; both go through one grammar.
+    Each file names its columns in its first line. They may come in any order, among others.
+
+    Raises:
+        ValueError: If a file's header lacks one of the ten names.
     """
     if isinstance(pull, DataFrame):
-        return materialize_table(_split_records(pull))
-    return _split_files(spark, pull)
+        records = pull.withColumn("header", F.lit(schemas.FILING_COLUMNS))
+    else:
+        records = read_records(spark, pull, schemas.FILING_COLUMNS)
+    return materialize_table(_split_records(records))
 
 
 def is_malformed() -> Column:
