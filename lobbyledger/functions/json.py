@@ -11,7 +11,8 @@ def decode_object(text: ColumnOrName, struct_type: str) -> Column:
 
     On its own, ``from_json`` returns what it could read of a broken document and ignores anything
     after the first value. The text is therefore decoded inside an envelope, whose closing member
-    is reached only if the text before it was complete and had no tail.
+    is reached only if the text before it was complete. A tail either breaks the envelope or adds a
+    third member to it.
     """
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":true}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful"}
@@ -22,7 +23,8 @@ def decode_object(text: ColumnOrName, struct_type: str) -> Column:
         # over the content fails only on the former.
         skimmed = F.from_json(envelope, closed, options)
         sound = decoded["doubtful"].isNull() | skimmed["envelope_closed"]
-        return F.when(decoded["envelope_closed"] & sound, decoded["content"])
+        no_tail = F.array_size(F.json_object_keys(envelope)) == 2
+        return F.when(decoded["envelope_closed"] & sound & no_tail, decoded["content"])
 
     # Going through a one-element array parses the text once for all members.
     decoded = F.from_json(envelope, f"content {struct_type}, {closed}, doubtful string", options)
