@@ -7,19 +7,20 @@ where a walk must stop is the lowest page that does not lead on, which one aggre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyledger import schemas
+from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.lists import length
-from lobbyledger.functions.numbers import or_zero, total
-from lobbyledger.functions.text import non_empty
+from lobbyledger.functions.numbers import or_zero
+from lobbyledger.functions.text import form_encode, non_empty
 from lobbyledger.operators.entities import alias_owners
 from lobbyledger.operators.ingest import (
+    as_filing_table,
     dedup_filings,
     drop_zero_spend,
     flatten_filings,
     parse_filings,
 )
 from lobbyledger.operators.joins import skew_join
-from lobbyledger.operators.ranking import first_per_key
+from lobbyledger.operators.ranking import first_per_key, running_sums
 from lobbyledger.sources.pages import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
@@ -27,12 +28,17 @@ from lobbyledger.sources.pages import (
     decode_pages,
     page_results,
 )
-from lobbyledger.sources.service import first_page_url
 from lobbyledger.staging import materialize
 
 CHAIN = ["client_name", "filing_year"]
 PAGE = [*CHAIN, "page_no"]
 OK = "ok"
+PAGE_SIZE = 25
+
+
+def first_page_url(base_url: str, client_name: ColumnOrName, year: ColumnOrName) -> Column:
+    query = f"%s?client_name=%s&filing_year=%d&format=json&limit={PAGE_SIZE}"
+    return F.format_string(query, F.lit(base_url), form_encode(client_name), year)
 
 
 def request_grid(aliases: DataFrame, years: list[int], base_url: str) -> DataFrame:
@@ -50,25 +56,36 @@ def first_requests(aliases: DataFrame, years: list[int]) -> DataFrame:
     return names.select("client_name", year, F.lit(1).alias("page_no"))
 
 
+def judge_responses(responses: DataFrame, with_uuids: bool = False) -> DataFrame:
+    """Add what a crawl needs to know of each body, unless that is there already.
+
+    That is whether it is ``readable`` and ``leads_on``, the count that it ``announced``, its
+    ``n_results`` and, if asked for, their ``uuids``.
+    """
+    if "readable" in responses.columns and not with_uuids:
+        return responses
+    verdicts = {
+        "leads_on": non_empty("next"),
+        "announced": F.col("count").try_cast("bigint"),
+        "n_results": F.when(F.col("readable"), length("results")).cast("bigint"),
+        **({"uuids": F.col("results.filing_uuid")} if with_uuids else {}),
+    }
+    members = "filing_uuid: string" if with_uuids else ""
+    decoded = decode_pages(responses.drop("readable"), f"struct<{members}>")
+    return decoded.withColumns(verdicts).drop("count", "next", "results")
+
+
 def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column) -> DataFrame:
     """Aggregate the attempts at each page of the requested chains. No body is shuffled.
 
     Pages that were requested or linked to, but never tried, have a row with no attempts.
     """
-    attempt = F.struct(
-        "response_id",
-        "fetched_at",
-        "http_status",
-        "readable",
-        F.col("count").try_cast("bigint").alias("announced"),
-        F.when(F.col("readable"), length("results")).cast("bigint").alias("n_results"),
-        non_empty("next").alias("leads_on"),
-    )
+    judged = judge_responses(responses)
+    attempt = F.struct(*judged.drop(*PAGE, "body").columns)
     # An attempt that links onwards also leaves an empty entry at the following page.
-    and_linked = F.when(non_empty("next"), F.array(attempt, F.lit(None)))
+    and_linked = F.when(F.col("leads_on"), F.array(attempt, F.lit(None)))
     attempts = (
-        decode_pages(responses, result_type="struct<>")
-        .select(*PAGE, F.posexplode(and_linked.otherwise(F.array(attempt))))
+        judged.select(*PAGE, F.posexplode(and_linked.otherwise(F.array(attempt))))
         .select(*CHAIN, F.try_add("page_no", "pos").alias("page_no"), "col.*")
         .unionByName(requests.select(PAGE), allowMissingColumns=True)
     )
@@ -124,11 +141,6 @@ def walk_chains(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def good_pages(walk: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses, with their bodies, that a walk accepted."""
-    return responses.join(walk.where(F.col("outcome") == OK), "response_id", "left_semi")
-
-
 def resume_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For each unfinished chain, the first page that has not landed and its latest attempt.
 
@@ -151,18 +163,19 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For each chain, the filings that the service announced beside those on its landed pages.
 
     A chain can end properly and still be short, if the listing changed while it was being paged.
-    Its ``status`` is ``unknown`` until a landed page has announced a count.
+    A filing is then often served twice in the place of another, so ``n_landed`` counts each UUID
+    once and ``n_repeats`` the further copies. Results without a UUID each count as a filing. The
+    ``status`` is ``unknown`` until a landed page has announced a count.
     """
     landing = F.when(F.col("readable"), F.col("response_id"))
-    pages = _summarize_pages(
-        requests,
-        responses,
-        F.min_by("n_results", landing).alias("n_results"),
-        F.min_by("announced", landing).alias("announced"),
-    )
-    chains = pages.groupBy(CHAIN).agg(
-        F.count("n_results").alias("n_pages"),
-        total("n_results").alias("n_landed"),
+    figures = [F.min_by(name, landing).alias(name) for name in ("announced", "uuids")]
+    pages = _summarize_pages(requests, judge_responses(responses, with_uuids=True), *figures)
+    listed = pages.select("*", F.posexplode_outer("uuids").alias("place", "uuid"))
+    n_repeats = F.count("uuid") - F.count_distinct("uuid")
+    chains = listed.groupBy(CHAIN).agg(
+        F.count_if(F.col("uuids").isNotNull() & (or_zero("place") == 0)).alias("n_pages"),
+        (F.count("place") - n_repeats).alias("n_landed"),
+        n_repeats.alias("n_repeats"),
         F.max("announced").alias("n_announced"),
     )
     status = (
@@ -174,17 +187,32 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return chains.withColumn("status", status)
 
 
-def filings_from_pages(
-    pages: DataFrame, aliases: DataFrame, text_member: str = ISSUE_TEXT_MEMBER
+def found_filings(
+    accepted: DataFrame, pages: DataFrame, aliases: DataFrame, text_member: str = ISSUE_TEXT_MEMBER
 ) -> DataFrame:
-    """The ten-column filing table of landed pages, and where each filing was ``found_at``.
+    """Every paid filing on the ``accepted`` pages, flattened and labelled, repeats included.
+
+    ``accepted`` has the request, ``response_id`` and ``n_results`` of each page, and any columns to
+    carry along. ``pages`` has the bodies, which are flattened before they meet it.
 
-    A filing takes the company of the request that found it, whatever client it names. Of several
-    finds the first counts: by alias listing, requested year, page and place on the page.
+    A filing takes the company of the request that found it, whatever client it names.
+    ``ingest_seq`` counts the results by alias listing, requested year, page and place on the page.
     """
-    paid = drop_zero_spend(parse_filings(page_results(pages, text_member)))
     owners = alias_owners(aliases).withColumnRenamed("alias", "client_name")
-    found_at = F.struct("alias_rank", "requested_year", "page_no", "position")
-    found = skew_join(flatten_filings(paid), owners, "client_name")
-    ordered = found.select(*schemas.FILING_COLUMNS, found_at.alias("found_at"))
-    return dedup_filings(ordered, "found_at")
+    in_order = ["alias_rank", "filing_year", "page_no"]
+    labelled = skew_join(accepted, owners, "client_name")
+    counted = running_sums(labelled, [], in_order, {"reached": F.col("n_results")})
+    bodies = pages.select("response_id", "http_status", "body")
+    paid = flatten_filings(drop_zero_spend(parse_filings(page_results(bodies, text_member))))
+    ingest_seq = F.col("reached") - F.col("n_results") + F.col("position")
+    return paid.join(counted.drop(*PAGE), "response_id").withColumns(
+        {"ingest_seq": ingest_seq, "posted_at": F.lit(None).cast("timestamp_ntz")}
+    )
+
+
+def filings_from_pages(
+    walk: DataFrame, pages: DataFrame, aliases: DataFrame, text_member: str = ISSUE_TEXT_MEMBER
+) -> DataFrame:
+    """The filing table of the pages that a walk accepted. Of several finds the first counts."""
+    accepted = walk.where(F.col("outcome") == OK).select(*PAGE, "response_id", "n_results")
+    return dedup_filings(as_filing_table(found_filings(accepted, pages, aliases, text_member)))

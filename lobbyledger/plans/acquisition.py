@@ -1,23 +1,32 @@
 """Getting filings from the paged service: crawl, resume, and turn pages into a filing table."""
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lobbyledger import schemas
 from lobbyledger.folders import write_report
 from lobbyledger.operators import crawl
 from lobbyledger.operators.audit import dataset_summary
+from lobbyledger.operators.ingest import as_filing_table, dedup_filings
 from lobbyledger.operators.spend import company_totals
 from lobbyledger.session import run_together
+from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sinks.files import write_csv, write_filings_csv, write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_filing_pages, unparseable_pages
 from lobbyledger.sources.service import PageSource
+from lobbyledger.staging import materialize_table
+
+# Under this name, an output folder is also a data folder for the analyses.
+FILING_TABLE = "filings.parquet"
 
 
 @dataclass(frozen=True)
 class Crawl:
-    """Every page that a crawl reached, the good ones with their bodies, and the failed ones."""
+    """Every page that a crawl reached, the readable responses, and the pages that failed."""
 
     walk: DataFrame
     pages: DataFrame
@@ -25,18 +34,17 @@ class Crawl:
 
 
 def crawl_pages(requests: DataFrame, source: PageSource, out_dir: str) -> Crawl:
-    """Follow each request's chain, and store the ``walk``, its good ``pages`` and its ``failures``.
+    """Follow each request's chain, and store the ``responses``, the ``walk`` and its ``failures``.
 
     ``requests`` holds one row per chain: the first pages, or the work list of `plan_resume`.
+    Bodies are judged and landed in one pass, the good ones in ``responses/readable=true``, and the
+    walk reads only the verdicts.
     """
-    responses = source.fetch(requests)
+    judged = crawl.judge_responses(source.fetch(requests))
+    responses = write_parquet(judged, f"{out_dir}/responses", partition_by="readable")
     walk = write_parquet(crawl.walk_chains(requests, responses), f"{out_dir}/walk")
-    pages, failures = run_together(
-        requests.sparkSession,
-        lambda: write_parquet(crawl.good_pages(walk, responses), f"{out_dir}/pages"),
-        lambda: write_parquet(walk.where(F.col("outcome") != crawl.OK), f"{out_dir}/failures"),
-    )
-    return Crawl(walk, pages, failures)
+    failures = write_parquet(walk.where(F.col("outcome") != crawl.OK), f"{out_dir}/failures")
+    return Crawl(walk, responses.where("readable"), failures)
 
 
 def plan_resume(
@@ -59,23 +67,73 @@ def acquire_filings(
     source: PageSource,
     out_dir: str,
     text_member: str = ISSUE_TEXT_MEMBER,
+    sort_pull: bool = False,
 ) -> DataFrame:
     """Ask for every alias and year, and return the deduplicated filing table.
 
-    Beside the crawl's own outputs this writes the table as Parquet (``filings``), as CSV in the
-    order found (``pull``), ``spend_by_company``, and a report of headline figures and failures.
+    Beside the crawl's own outputs this writes the table as `FILING_TABLE`, its ten columns as CSV
+    (``pull``), ``spend_by_company``, and a report of headline figures and failures. The CSV has no
+    ``ingest_seq``; with ``sort_pull`` its records keep that order, at the price of a full sort.
     """
     spark = aliases.sparkSession
     crawled = crawl_pages(crawl.first_requests(aliases, years), source, out_dir)
-    found = crawl.filings_from_pages(crawled.pages, aliases, text_member)
-    filings = write_parquet(found, f"{out_dir}/filings")
+    found = crawl.filings_from_pages(crawled.walk, crawled.pages, aliases, text_member)
+    filings = write_parquet(found, f"{out_dir}/{FILING_TABLE}")
+    pull = filings.orderBy("ingest_seq") if sort_pull else filings
     totals = company_totals(filings).orderBy(F.desc("total_spend_usd"), "company")
     summary, failed_chains, *_ = run_together(
         spark,
         dataset_summary(filings).first,
         crawled.failures.count,
-        lambda: write_filings_csv(filings.orderBy("found_at"), f"{out_dir}/pull"),
+        lambda: write_filings_csv(pull, f"{out_dir}/pull"),
         lambda: write_csv(totals, f"{out_dir}/spend_by_company"),
     )
     write_report(spark, out_dir, {**summary.asDict(), "failed_chains": failed_chains})
-    return filings.drop("found_at")
+    return filings
+
+
+def recover_chains(
+    aliases: DataFrame, years: list[int], source: PageSource, out_dir: str, max_runs: int | None
+) -> DataFrame:
+    """Crawl in runs, each of which takes up the chains that the stored ``attempts`` leave open.
+
+    No landed page is asked for again, also by a later call with the same ``out_dir``. Runs end
+    after ``max_runs``, or when one gets no response at all; a live service always gives one, so set
+    a number for it. ``source`` must never use a ``response_id`` twice: give `LivePages` a log.
+
+    This writes `FILING_TABLE` from the pages of all runs, the ``unfinished`` chains, and a report
+    of the filings that each run gained.
+
+    Returns:
+        The filing table, with the ``response_id`` and ``run_no`` that landed each row.
+    """
+    spark, requests = aliases.sparkSession, crawl.first_requests(aliases, years)
+    schema = StructType.fromDDL(f"{schemas.JUDGED_RESPONSES}, run_no int")
+    log = AppendTable(spark, f"{out_dir}/attempts", schema)
+
+    def open_chains() -> DataFrame:
+        return write_parquet(crawl.resume_plan(requests, log.read()), f"{out_dir}/unfinished")
+
+    unfinished = open_chains()
+    for batch in islice(count(log.next_batch()), max_runs):
+        responses = source.fetch(unfinished)
+        if responses.isEmpty():
+            break
+        log.write(crawl.judge_responses(responses).withColumn("run_no", F.lit(batch + 1)), batch)
+        unfinished = open_chains()
+
+    landed = log.read().where("readable")
+    accepted = landed.select(*crawl.PAGE, "response_id", "n_results", "run_no")
+    found = crawl.found_filings(accepted, landed, aliases)
+    columns = [*as_filing_table(found).columns, "response_id", "run_no"]
+    found = materialize_table(found.select(columns))
+    first_finds = found.groupBy("filing_uuid").agg(F.min("run_no").alias("run_no"))
+    filings, gains, n_unfinished = run_together(
+        spark,
+        lambda: write_parquet(dedup_filings(found), f"{out_dir}/{FILING_TABLE}"),
+        lambda: dict(first_finds.groupBy("run_no").count().collect()),
+        unfinished.count,
+    )
+    by_run = [gains.get(batch + 1, 0) for batch in log.batches()]
+    write_report(spark, out_dir, {"gained_by_run": by_run, "unfinished_chains": n_unfinished})
+    return filings

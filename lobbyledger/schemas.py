@@ -44,6 +44,8 @@ API_ATTEMPTS = """
     client_name string, filing_year int, page_no int,
     fetched_at timestamp_ntz, http_status int, body string"""
 API_RESPONSES = f"response_id bigint, {API_ATTEMPTS}"
+JUDGED_RESPONSES = f"""{API_RESPONSES},
+    readable boolean, leads_on boolean, announced bigint, n_results bigint"""
 
 PULL_RECORDS = "record_no bigint, csv_text string"
 COMPANY_ALIASES = "alias_rank bigint, company string, alias string"

@@ -13,26 +13,32 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
-from lobbyledger.functions import ColumnOrName
-from lobbyledger.functions.text import form_encode
+from lobbyledger.operators.crawl import (
+    PAGE,
+    first_page_url,
+    judge_responses,
+    resume_plan,
+    walk_chains,
+)
+from lobbyledger.operators.joins import skew_join
+from lobbyledger.operators.ranking import running_sums
 from lobbyledger.session import send_code_with_tasks
 from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sources.pages import HTTP_OK, HTTP_RATE_LIMITED
-from lobbyledger.staging import in_turns, new_folder
+from lobbyledger.staging import in_turns, materialize_table, new_folder
 
-# The public filing search of the US Senate, and the page size that is asked of it.
+# The public filing search of the US Senate.
 SENATE_FILINGS_URL = "https://lda.senate.gov/api/v1/filings/"
-PAGE_SIZE = 25
 
 # Spark gives each task 2^33 row ids, so this leaves room for 1,024 connections.
 _IDS_PER_TURN = 2**43
@@ -46,11 +52,6 @@ class PageSource(Protocol):
         """The responses to ``requests``. Reading the result again must not fetch again."""
 
 
-def first_page_url(base_url: str, client_name: ColumnOrName, year: ColumnOrName) -> Column:
-    query = f"%s?client_name=%s&filing_year=%d&format=json&limit={PAGE_SIZE}"
-    return F.format_string(query, F.lit(base_url), form_encode(client_name), year)
-
-
 @dataclass(frozen=True)
 class RecordedPages:
     """Answers from a table of earlier responses, without any network."""
@@ -63,6 +64,31 @@ class RecordedPages:
         return self.responses
 
 
+@dataclass(frozen=True)
+class ReplayedPages:
+    """Plays a recording back as the service gave it: a page's responses one by one, in order.
+
+    A request may say how many ``attempts`` its page has had; those responses are used up.
+    """
+
+    responses: DataFrame
+
+    @cached_property
+    def _verdicts(self) -> DataFrame:
+        judged = materialize_table(judge_responses(self.responses).drop("body"))
+        return materialize_table(running_sums(judged, PAGE, ["response_id"], {"turn": F.lit(1)}))
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        unused = self._verdicts
+        if "attempts" in requests.columns:
+            tried = skew_join(unused, requests.select(*PAGE, "attempts"), PAGE, "left")
+            unused = tried.where(F.col("turn") > F.coalesce("attempts", F.lit(0))).drop("attempts")
+        reached = walk_chains(requests, unused).select(*PAGE, F.col("response_id").alias("answer"))
+        until_answered = F.col("response_id") <= F.coalesce("answer", "response_id")
+        given = skew_join(unused, reached, PAGE).where(until_answered).select("response_id")
+        return self.responses.join(materialize_table(given), "response_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class Pacing:
     """How gently the service is asked.
@@ -138,7 +164,9 @@ def _fetch_chains(
 class LivePages:
     """Asks the service, and logs its responses after every ``pacing.chains_per_turn`` chains.
 
-    A crawl that is given the ``log_dir`` of a stopped one asks only for what is not in that log.
+    A crawl that is given the ``log_dir`` of an earlier one takes up each unfinished chain at its
+    first page that has not landed. Its responses are the new ones, and the earlier ones but for the
+    failures that it has now tried again.
     """
 
     base_url: str = SENATE_FILINGS_URL
@@ -150,12 +178,13 @@ class LivePages:
         send_code_with_tasks()
         spark = requests.sparkSession
         folder = self.log_dir or new_folder(spark, "responses")
-        log = AppendTable(spark, folder, StructType.fromDDL(schemas.API_RESPONSES))
-        untried = requests.join(log.read(), ["client_name", "filing_year", "page_no"], "left_anti")
+        log = AppendTable(spark, folder, StructType.fromDDL(schemas.JUDGED_RESPONSES))
+        first_new_id = log.next_batch() * _IDS_PER_TURN
+        unlanded = resume_plan(requests, log.read()).select(PAGE)
 
         later_page = F.when(F.col("page_no") > 1, F.format_string("page=%d", "page_no"))
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
-        work = untried.withColumn("url", F.concat_ws("&", first_page, later_page))
+        work = unlanded.withColumn("url", F.concat_ws("&", first_page, later_page))
         fetch = partial(_fetch_chains, transport=self.transport, pacing=self.pacing)
         for chains in in_turns(work, self.pacing.chains_per_turn):
             batch = log.next_batch()
@@ -163,5 +192,6 @@ class LivePages:
                 fetch, schemas.API_ATTEMPTS
             )
             response_id = F.monotonically_increasing_id() + batch * _IDS_PER_TURN
-            log.write(attempts.withColumn("response_id", response_id), batch)
-        return log.read()
+            log.write(judge_responses(attempts.withColumn("response_id", response_id)), batch)
+        stands = F.col("readable") | (F.col("http_status") == HTTP_RATE_LIMITED)
+        return log.read().where(stands | (F.col("response_id") >= first_new_id))
