@@ -41,12 +41,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(folder)]
 
 
-def write_report(spark: SparkSession, out_dir: str, figures: Mapping[str, Any]) -> None:
-    """Log a job's headline figures and keep them beside its output as ``report.json``."""
-    logger.info("%s: %s", out_dir, json.dumps(figures, default=float))
-    files, location = _locate(spark, f"{out_dir}/report.json")
+def write_file(spark: SparkSession, path: str, text: str = "") -> None:
+    files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(figures, default=float, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
+
+
+def write_report(spark: SparkSession, out_dir: str, figures: Mapping[str, Any]) -> None:
+    """Log a job's headline figures and keep them beside its output as ``report.json``."""
+    logger.info("%s: %s", out_dir, json.dumps(figures, default=float))
+    write_file(spark, f"{out_dir}/report.json", json.dumps(figures, default=float, indent=2))

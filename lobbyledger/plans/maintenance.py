@@ -1,5 +1,7 @@
 """Keeping a stored filing table current without fetching and rewriting all of it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,27 +9,50 @@ from pyspark.sql.types import StructType
 from lobbyledger import schemas
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import is_finished
+from lobbyledger.functions.numbers import total
 from lobbyledger.operators import ingest
+from lobbyledger.operators.entities import resolve_entities
+from lobbyledger.plans.acquisition import FILING_TABLE
 from lobbyledger.session import run_together
-from lobbyledger.sinks.batches import AppendTable, UpsertTable
-from lobbyledger.sinks.files import replace_filing_year, write_filing_table
+from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.sinks.files import replace_filing_year, write_filing_table, write_parquet
 from lobbyledger.sources.tables import read_filing_table
+from lobbyledger.staging import materialize_table
 
 # A merge calls a filing updated if one of these has changed.
 COMPARED = ["company", "filing_year", "filing_period", "lobbying_spend"]
 
 
+@dataclass(frozen=True)
+class Merge:
+    """A finished merge: its ``number`` in the store, and the ``incoming`` row of each UUID."""
+
+    number: int
+    incoming: DataFrame
+
+
+def _upsert_changes(table: UpsertTable, rows: DataFrame, batch: int) -> None:
+    stored = table.read(before=batch, matching=rows.select(table.keys))
+    table.upsert(rows.select(table.columns).subtract(stored) if batch else rows, batch)
+
+
 class FilingStore:
     """A ten-column filing table in ``folder``, keyed by UUID, into which new filings are merged.
 
-    A merge writes only the incoming rows, and takes effect only once they are all written. Rows
-    without a UUID cannot be merged; they are kept in `unidentified`.
+    A merge writes only the rows that differ from the stored ones, and takes effect only once they
+    are all written. Rows without a UUID cannot be merged. They are kept in `unidentified`, once for
+    each ``source`` and ``ingest_seq``, so merging the same rows again changes neither table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL(schemas.FLAT_FILING)
         self.table = UpsertTable(spark, f"{folder}/filings", schema, ["filing_uuid"])
-        self.unidentified = AppendTable(spark, f"{folder}/unidentified", schema)
+        self.unidentified = UpsertTable(
+            spark,
+            f"{folder}/unidentified",
+            StructType.fromDDL(f"source string, ingest_seq bigint, {schemas.FLAT_FILING}"),
+            ["source", "ingest_seq"],
+        )
 
     def is_new(self) -> bool:
         return not self.table.changes.batches()
@@ -35,22 +60,27 @@ class FilingStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, filings: DataFrame) -> int:
-        """Insert or replace each UUID's first row in ``filings``; returns the merge's number."""
-        merge_no = self.table.changes.next_batch()
-        run_together(
-            filings.sparkSession,
-            lambda: self.unidentified.write(filings.where(F.isnull("filing_uuid")), merge_no),
-            lambda: self.table.upsert(ingest.identified_once(filings), merge_no),
-        )
-        return merge_no
+    def merge(self, filings: DataFrame, source: str = "filings") -> Merge:
+        """Insert or replace each UUID's first row. ``source`` names what ``ingest_seq`` counts."""
+        number = self.table.changes.next_batch()
+        incoming = materialize_table(ingest.identified_once(filings))
+        aside = filings.where(F.isnull("filing_uuid")).withColumn("source", F.lit(source))
+        # The keyed table goes last, because its batch is what marks the merge as done.
+        _upsert_changes(self.unidentified, materialize_table(aside.distinct()), number)
+        _upsert_changes(self.table, incoming, number)
+        return Merge(number, incoming)
 
     def merge_archive(
-        self, raw: DataFrame, aliases: DataFrame, study: Study = DEFAULT_STUDY
-    ) -> int:
-        return self.merge(ingest.as_filing_table(ingest.paid_filings(raw, aliases, study.years)))
-
-    def outcome(self, merge_no: int) -> DataFrame:
+        self,
+        raw: DataFrame,
+        aliases: DataFrame,
+        study: Study = DEFAULT_STUDY,
+        source: str = "archive",
+    ) -> Merge:
+        paid = ingest.paid_filings(raw, aliases, study.years)
+        return self.merge(ingest.as_filing_table(paid), source)
+
+    def outcome(self, merge: Merge) -> DataFrame:
         """Every UUID's `COMPARED` values after a merge, and the ``action`` the merge took on it."""
 
         def keyed(rows: DataFrame, name: str) -> DataFrame:
@@ -64,13 +94,45 @@ class FilingStore:
             .otherwise("updated")
         )
         return (
-            keyed(self.table.read(before=merge_no), "old")
-            .join(keyed(self.table.changes.read_batches([merge_no]), "new"), "filing_uuid", "full")
+            keyed(self.table.read(before=merge.number), "old")
+            .join(keyed(merge.incoming, "new"), "filing_uuid", "full")
             .select("filing_uuid", F.coalesce(new, old).alias("now"), action.alias("action"))
             .select("filing_uuid", "now.*", "action")
         )
 
 
+def relabel(filings: DataFrame, aliases: DataFrame, out_dir: str) -> DataFrame:
+    """Apply an edited alias list to a filing table, and sum what moves between companies.
+
+    A row whose client name is listed takes that alias's company; any other keeps its own. This
+    writes the whole table as `FILING_TABLE`, and the rows that changed as ``changes``.
+
+    Returns:
+        Filings and spend by ``old_company``, ``new_company``, ``filing_year`` and ``outcome``,
+        which is ``unlisted``, ``confirmed`` or ``relabelled``.
+    """
+    stored = filings.withColumnRenamed("company", "old_company")
+    listed = resolve_entities(stored, aliases, "client_name_raw", keep_unlisted=True)
+    outcome = (
+        F.when(F.isnull("company"), "unlisted")
+        .when(F.col("company") == F.col("old_company"), "confirmed")
+        .otherwise("relabelled")
+    )
+    new_company = F.coalesce("company", "old_company")
+    judged = listed.withColumns({"new_company": new_company, "outcome": outcome})
+    table = judged.withColumn("company", new_company).select(filings.columns)
+    moves = ["old_company", "new_company"]
+    changes = judged.where(F.col("outcome") == "relabelled").select("ingest_seq", *moves)
+    run_together(
+        filings.sparkSession,
+        lambda: write_parquet(table, f"{out_dir}/{FILING_TABLE}"),
+        lambda: write_parquet(changes, f"{out_dir}/changes"),
+    )
+    return judged.groupBy(*moves, "filing_year", "outcome").agg(
+        F.count("*").alias("n_filings"), total("lobbying_spend").alias("spend_usd")
+    )
+
+
 def store_by_year_once(filings: DataFrame, table_path: str) -> None:
     """Begin a table stored by year from ``filings``, unless there is one already."""
     if not is_finished(filings.sparkSession, table_path):

@@ -1,10 +1,12 @@
 """The restartable job that goes from a landed archive to all exports."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
-from lobbyledger.folders import is_finished
+from lobbyledger.folders import is_file, is_finished, write_file
 from lobbyledger.functions.numbers import total
 from lobbyledger.operators.audit import FUNNEL_STAGES, ingest_funnel
 from lobbyledger.operators.ingest import build_filing_table
@@ -20,6 +22,14 @@ class ReconciliationError(RuntimeError):
     """The published spend differs from what the archive accounts for."""
 
 
+def _fingerprint(study: Study, *tables: DataFrame) -> str:
+    """A digest of the study and of the tables' rows, whatever their order or files."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    sums = [table.agg(F.count("*"), F.sum(row_hash)).first for table in tables]
+    figures = list(map(tuple, run_together(tables[0].sparkSession, *sums)))
+    return hashlib.sha256(repr((study, figures)).encode()).hexdigest()
+
+
 def refresh(
     raw: DataFrame,
     aliases: DataFrame,
@@ -32,20 +42,27 @@ def refresh(
     The run report accounts for rows and dollars at every stage. It is computed from the archive on
     its own path, and the published annual spend has to add up to its last stage.
 
-    A call with the same ``out_dir`` is a restart: it skips the finished outputs and redoes the
-    rest. Give each new archive a folder of its own.
+    Each finished output is marked with a fingerprint of the inputs and the study. A call with the
+    same ``out_dir`` skips the outputs that bear its own fingerprint, and redoes the rest.
     """
-    spark = raw.sparkSession
+    spark, marker = raw.sparkSession, f"_inputs-{_fingerprint(study, raw, aliases, sectors)}"
 
     def is_open(output: str) -> bool:
-        return not is_finished(spark, f"{out_dir}/{output}")
+        folder = f"{out_dir}/{output}"
+        return not (is_finished(spark, folder) and is_file(spark, f"{folder}/{marker}"))
+
+    def close(*outputs: str) -> None:
+        for output in outputs:
+            write_file(spark, f"{out_dir}/{output}/{marker}")
 
     def export() -> DataFrame:
         if is_open("filings"):
             write_filing_table(build_filing_table(raw, aliases, study), f"{out_dir}/filings")
+            close("filings")
         filings = read_filing_table(spark, f"{out_dir}/filings")
         if outputs := list(filter(is_open, [*dashboard_names(study), PROFILES])):
             publish(filings, sectors, out_dir, study, outputs)
+            close(*outputs)
         columns = annual_spend(filings, sectors).schema
         return read_exported_csv(spark, f"{out_dir}/annual_spend", columns)
 
@@ -53,6 +70,7 @@ def refresh(
         funnel = ingest_funnel(raw, aliases, sectors, study)
         if is_open("run_report"):
             write_csv(funnel, f"{out_dir}/run_report")
+            close("run_report")
         return read_exported_csv(spark, f"{out_dir}/run_report", funnel.schema)
 
     annual, run_report = run_together(spark, export, account)

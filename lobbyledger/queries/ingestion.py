@@ -10,7 +10,13 @@ from lobbyledger.operators.audit import stored_totals
 from lobbyledger.plans import ingestion, maintenance
 from lobbyledger.plans.refresh import refresh
 from lobbyledger.queries.results import with_doubles
-from lobbyledger.queries.shared_sql import ARCHIVE_SQL, FLAT_COLUMNS_SQL, INGESTED_SQL, PULL_SQL
+from lobbyledger.queries.shared_sql import (
+    ARCHIVE_SQL,
+    FLAT_COLUMNS_SQL,
+    INGESTED_SQL,
+    OWNERS_SQL,
+    PULL_SQL,
+)
 from lobbyledger.sinks import files
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import Tables
@@ -88,6 +94,13 @@ def upsert_filings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return with_doubles(store.outcome(store.merge_archive(tables.raw_filings, tables.aliases)))
 
 
+def relabel_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the alias list to the stored filings, and show what moves between companies."""
+    tables = Tables(spark, data_dir)
+    out_dir = out_dir or new_folder(spark, "relabelled")
+    return with_doubles(maintenance.relabel(tables.filings, tables.aliases, out_dir))
+
+
 def reload_filing_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the open year of the stored filing table from the archive, and sum the result."""
     tables = Tables(spark, data_dir)
@@ -173,6 +186,15 @@ SELECT * REPLACE (lobbying_spend::DOUBLE AS lobbying_spend) FROM (
 )
 """
 
+RELABEL_FILINGS_SQL = f"""
+WITH {OWNERS_SQL}
+SELECT f.company AS old_company, coalesce(o.company, f.company) AS new_company, filing_year,
+       CASE WHEN alias IS NULL THEN 'unlisted' WHEN o.company = f.company THEN 'confirmed'
+            ELSE 'relabelled' END AS outcome,
+       count(*) AS n_filings, coalesce(sum(lobbying_spend), 0)::DOUBLE AS spend_usd
+FROM filings f LEFT JOIN owners o ON client_name_raw = alias GROUP BY ALL
+"""
+
 RELOAD_FILING_YEAR_SQL = f"""
 WITH {ARCHIVE_SQL}
 SELECT company, filing_year, count(*) AS n_filings,

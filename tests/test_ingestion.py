@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lobbyledger import schemas
+from lobbyledger import Study, schemas
 from lobbyledger.plans import ingestion, maintenance
 from lobbyledger.plans.refresh import ReconciliationError, refresh
 from lobbyledger.sinks import files
@@ -95,6 +95,46 @@ def test_files_and_records_load_alike(spark, tables, tmp_path):
     assert load(f"{tmp_path}/pull", f"{tmp_path}/from_files") == (filings, quarantined)
 
 
+# Made-up records, most of them deliberately malformed.
+GOOD_RECORDS = [f"g{n},2021,Q1,Acme,,,5,,t,A" for n in range(5)]
+HARD_RECORDS = [
+    *['a,2021,Q1,Acme,,,5,,t,"A', *GOOD_RECORDS],
+    *['b,2021,Q1,Acme,,,5,,"t,A', *GOOD_RECORDS],
+    'ok1,2021,Q1,Acme,,,5,,"x\r\ny",A',
+    'c,2021,Q1,Ac"me,,,5,,t,A',
+    'd,2021,Q1,"Ac"me,,,5,,t,A',
+    'ok2,2021,Q1,Acme,,,5,,"\n\ng9,2021,Q1,Acme,,,5,,t,A\n""\n","A\r"',
+    *['ok3,2021,Q1,Acme,,,5,,t,"\n"'] * 3,
+    'e,2021,"too\nshort"',
+    *['f,2021,Q1,Acme,,,5,,t,"A', *GOOD_RECORDS, 'h,2021,Q1,Acme",,,5,,t,A'],
+    "",
+    'i,2021,Q1,Acme,,,5,,t,"A',
+]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_stray_quotes_in_a_file_cost_only_their_own_record(spark, tmp_path, configure, line_end):
+    pull = tmp_path / "pull.csv"
+    pull.write_bytes(line_end.join([",".join(schemas.FILING_COLUMNS), *HARD_RECORDS]).encode())
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    assert spark.read.text(str(pull)).rdd.getNumPartitions() > 5
+    records = frame(spark, "pull_records", [{"csv_text": text} for text in HARD_RECORDS])
+    from_file = pulls.read_pull(spark, str(pull))
+    assert tuples(from_file) == tuples(pulls.read_pull(spark, records))
+    loaded = tuples(pulls.load_filings(from_file), "filing_uuid", "specific_issues")
+    assert len(loaded) == 20 and ("ok1", "x\r\ny") in loaded
+
+
+def test_columns_are_found_by_their_names(spark, tmp_path):
+    names = ["", *reversed(schemas.FILING_COLUMNS)]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n0,A,t,,5,,,Acme,Q1,2021,u", "utf-8-sig")
+    loaded = pulls.load_filings(pulls.read_pull(spark, str(tmp_path)))
+    assert tuples(loaded, "filing_uuid", "company", "agencies") == [("u", "Acme", ["A"])]
+    (tmp_path / "b.csv").write_text(",".join(names[:-1]))
+    with pytest.raises(ValueError, match="b.csv lacks filing_uuid"):
+        pulls.read_pull(spark, str(tmp_path))
+
+
 def test_a_very_long_field_full_of_quotes_is_read_whole(spark):
     text = 'a,2021,Q1,Acme,,,5,,"' + 'x"",' * 200_000 + '",'
     fields = pulls.read_pull(spark, frame(spark, "pull_records", [{"csv_text": text}]))
@@ -133,11 +173,34 @@ def test_merging_is_idempotent_and_survives_a_stop(spark, aliases, out_dir):
     outcome = store.outcome(store.merge_archive(archive, aliases)).collect()
     assert len(outcome) == 4 and all(row.filing_uuid == row.action for row in outcome)
     assert store.read().columns == schemas.FILING_COLUMNS
-    assert store.unidentified.read().count() == 2
-    merged = tuples(store.read())
-    again = store.outcome(store.merge_archive(archive, aliases))
-    assert {row.action for row in again.collect()} == {"kept", "unchanged"}
-    assert tuples(store.read()) == merged
+    merged, set_aside = tuples(store.read()), tuples(store.unidentified.read())
+    assert [row[:2] for row in set_aside] == [("archive", 3), ("filings", 4)]
+    for _ in range(2):
+        again = store.merge_archive(archive, aliases)
+        assert {row.action for row in store.outcome(again).collect()} == {"kept", "unchanged"}
+        assert (tuples(store.read()), tuples(store.unidentified.read())) == (merged, set_aside)
+        for table in (store.table, store.unidentified):
+            assert table.changes.read_batches([again.number]).count() == 0
+
+
+def test_relabelling_changes_only_companies_and_only_once(spark, tmp_path, out_dir):
+    listings = rows.aliases(("Acme", "ACME INC"), ("Zed", "ACME INC"), ("Acme", "ACME INC"))
+    edited = frame(spark, "company_aliases", listings)
+    stored = [filing(company, client_name_raw="ACME INC") for company in ("Acme", "Zed", None)]
+    stored.append(filing("Zed", usd=None, client_name_raw="acme inc"))
+    filings = frame(spark, "filings", stored)
+    assert tuples(maintenance.relabel(filings, edited, out_dir)) == [
+        (None, "Acme", 2022, "relabelled", 1, 100),
+        ("Acme", "Acme", 2022, "confirmed", 1, 100),
+        ("Zed", "Acme", 2022, "relabelled", 1, 100),
+        ("Zed", "Zed", 2022, "unlisted", 1, 0),
+    ]
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    assert tuples(changes) == [(2, "Zed", "Acme"), (3, None, "Acme")]
+    relabelled = Tables(spark, out_dir).filings
+    assert tuples(relabelled.drop("company")) == tuples(filings.drop("company"))
+    maintenance.relabel(relabelled, edited, f"{tmp_path}/again")
+    assert spark.read.parquet(f"{tmp_path}/again/changes").count() == 0
 
 
 def test_reloading_a_year_leaves_the_other_years_files_alone(spark, aliases, out_dir):
@@ -174,8 +237,18 @@ def test_a_restarted_refresh_redoes_only_what_was_unfinished(tables, out_dir):
     assert rewritten == ["growth"]
 
 
-def test_a_refresh_refuses_exports_that_do_not_add_up(spark, aliases, out_dir):
+def test_a_refresh_with_other_inputs_redoes_its_outputs(spark, aliases, out_dir):
+    sectors = frame(spark, "company_sectors", rows.sectors(Acme="Tech"))
+    for income, study in [("100", Study()), ("7", Study()), ("7", Study(split_year=2024))]:
+        archive = frame(spark, "raw_filings", [raw_filing(income=income)])
+        assert refresh(archive, aliases, sectors, out_dir, study).first().spend_usd == int(income)
+        header, (record,) = csv_records(f"{out_dir}/growth")
+        assert header[1] == study.pre_column and f"{income}.0" in record
+
+
+def test_a_refresh_refuses_exports_that_do_not_add_up(spark, aliases, out_dir, monkeypatch):
     sectors = frame(spark, "company_sectors", rows.sectors(Acme="Tech"))
-    files.write_filing_table(frame(spark, "filings", [filing(usd=99)]), f"{out_dir}/filings")
+    faulty = frame(spark, "filings", [filing(usd=99)])
+    monkeypatch.setattr("lobbyledger.plans.refresh.build_filing_table", lambda *_: faulty)
     with pytest.raises(ReconciliationError, match="99.00.*100.00"):
         refresh(frame(spark, "raw_filings", [raw_filing()]), aliases, sectors, out_dir)
