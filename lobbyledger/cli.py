@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lobbyledger import schemas, watchlist
 from lobbyledger.config import DEFAULT_STUDY, Study, Topic
 from lobbyledger.plans.acquisition import acquire_filings
-from lobbyledger.plans.analysis import analyse_pull
+from lobbyledger.plans.analysis import analyse_pull, publish_from_pages, publish_from_pull
 from lobbyledger.queries import catalog
 from lobbyledger.session import build_session
 from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
-from lobbyledger.sources.service import SENATE_FILINGS_URL, LivePages, RecordedPages
+from lobbyledger.sources.service import SENATE_FILINGS_URL, LivePages, PageSource, RecordedPages
 
 _STUDY_OPTIONS = ["first_year", "last_year", "quarters_covered", "split_year"]
 
@@ -31,6 +31,17 @@ def _parser() -> argparse.ArgumentParser:
     for name in _STUDY_OPTIONS:
         flag = "--" + name.replace("_", "-")
         study.add_argument(flag, type=int, default=getattr(DEFAULT_STUDY, name))
+    pages = argparse.ArgumentParser(add_help=False)
+    pages.add_argument("--aliases", help="Parquet alias table; by default the starter watchlist")
+    pages.add_argument("--url", default=SENATE_FILINGS_URL, help="address of the filing service")
+    pages.add_argument("--log", help="folder for the responses; the same one resumes a crawl")
+    pages.add_argument("--recorded", help="Parquet table of responses to use instead of --url")
+    pages.add_argument("--text-member", default=ISSUE_TEXT_MEMBER, help="JSON member with text")
+    subject = argparse.ArgumentParser(add_help=False)
+    subject.add_argument("--sectors", help="Parquet sector table; by default the starter watchlist")
+    subject.add_argument("--topic", help="name of a topic to follow instead of the trade corridor")
+    subject.add_argument("--keywords", nargs="+", default=[], help="words that mark the --topic")
+    subject.add_argument("--codes", nargs="+", default=[], help="issue codes that mark the --topic")
 
     parser = argparse.ArgumentParser("lobbyledger", description="Analyse lobbying disclosures.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -41,25 +52,45 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the Parquet tables")
     run.set_defaults(job=_run)
 
-    acquire = commands.add_parser("acquire", parents=[job, study], help="fetch a filing table")
-    acquire.add_argument("--aliases", help="Parquet alias table; by default the starter watchlist")
-    acquire.add_argument("--url", default=SENATE_FILINGS_URL, help="address of the filing service")
-    acquire.add_argument("--log", help="folder for the responses; the same one resumes a crawl")
-    acquire.add_argument("--recorded", help="Parquet table of responses to use instead of --url")
-    acquire.add_argument("--text-member", default=ISSUE_TEXT_MEMBER, help="JSON member with text")
+    acquire = commands.add_parser("acquire", parents=[job, study, pages], help="fetch filings")
     acquire.set_defaults(job=_acquire)
 
-    analyse = commands.add_parser("analyse", parents=[job, study], help="analyse a CSV pull")
+    analyse = commands.add_parser("analyse", parents=[job, study, subject], help="analyse a pull")
     analyse.add_argument("pull", help="CSV file, or folder of CSV files, with a header")
-    analyse.add_argument("--sectors", help="Parquet sector table; by default the starter watchlist")
-    analyse.add_argument("--topic", help="name of a topic to follow instead of the trade corridor")
-    analyse.add_argument("--keywords", nargs="+", default=[], help="words that mark the --topic")
     analyse.set_defaults(job=_analyse)
+
+    everything = [job, study, pages, subject]
+    publish = commands.add_parser("publish", parents=everything, help="fetch and publish it all")
+    publish.add_argument("--pull", help="saved CSV pull to start from instead of the service")
+    publish.add_argument("--briefs", help="Parquet table of prose for the report")
+    publish.set_defaults(job=_publish)
     return parser
 
 
 def _study(options: argparse.Namespace) -> Study:
-    return Study(**{name: getattr(options, name) for name in _STUDY_OPTIONS})
+    study = Study(**{name: getattr(options, name) for name in _STUDY_OPTIONS})
+    if getattr(options, "topic", None):
+        topic = Topic(options.topic, tuple(options.keywords), tuple(options.codes))
+        return replace(study, topic=topic)
+    return study
+
+
+def _aliases(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.aliases:
+        return spark.read.schema(schemas.COMPANY_ALIASES).parquet(options.aliases)
+    return watchlist.alias_table(spark)
+
+
+def _sectors(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.sectors:
+        return spark.read.schema(schemas.COMPANY_SECTORS).parquet(options.sectors)
+    return watchlist.sector_table(spark)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> PageSource:
+    if options.recorded:
+        return RecordedPages(spark.read.schema(schemas.API_RESPONSES).parquet(options.recorded))
+    return LivePages(options.url, log_dir=options.log)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,29 +101,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.aliases:
-        aliases = spark.read.schema(schemas.COMPANY_ALIASES).parquet(options.aliases)
-    else:
-        aliases = watchlist.alias_table(spark)
-    if options.recorded:
-        source = RecordedPages(spark.read.schema(schemas.API_RESPONSES).parquet(options.recorded))
-    else:
-        source = LivePages(options.url, log_dir=options.log)
-    return acquire_filings(aliases, _study(options).years, source, options.out, options.text_member)
+    inputs = _aliases(spark, options), _study(options).years, _source(spark, options)
+    return acquire_filings(*inputs, options.out, options.text_member, sort_pull=True)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.sectors:
-        sectors = spark.read.schema(schemas.COMPANY_SECTORS).parquet(options.sectors)
-    else:
-        sectors = watchlist.sector_table(spark)
-    study = _study(options)
-    if options.topic:
-        study = replace(study, topic=Topic(options.topic, tuple(options.keywords)))
-    findings = analyse_pull(options.pull, sectors, options.out, study)
+    findings = analyse_pull(options.pull, _sectors(spark, options), options.out, _study(options))
     return findings.orderBy("growth_pct", ascending=False)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    briefs = spark.read.schema(schemas.BRIEF_TEXTS).parquet(*filter(None, [options.briefs]))
+    rest = _sectors(spark, options), briefs, options.out, _study(options)
+    if options.pull:
+        return publish_from_pull(options.pull, *rest)
+    pages = _aliases(spark, options), _source(spark, options)
+    return publish_from_pages(*pages, *rest, options.text_member)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -102,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.query not in catalog():
         parser.error(f"no query is named {options.query!r}; `list` prints the names")
-    if options.command == "analyse" and bool(options.topic) != bool(options.keywords):
+    if "topic" in options and bool(options.topic) != bool(options.keywords):
         parser.error("--topic and --keywords go together")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lobbyledger").setLevel(logging.INFO)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.numbers import formatted, millions
 from lobbyledger.functions.signals import UNKNOWN
-from lobbyledger.functions.text import fill_template, null_to_empty
+from lobbyledger.functions.text import fill_template, non_empty, null_to_empty
 from lobbyledger.operators import agencies, spend, topics
 from lobbyledger.operators.entities import attach_sector
 from lobbyledger.operators.filters import labelled
+from lobbyledger.operators.joins import broadcasts_allowed, can_broadcast
+from lobbyledger.staging import materialize
 
 PROFILE_SAMPLE_CHARS = 250
+# This many sequence numbers take about 100 MB as a broadcast hash table.
+_MAX_SAMPLES_SENT = 2_000_000
 
 DEFAULT_PROMPT = """\
 Write a short brief on the federal lobbying of {company}, using only these facts.
@@ -39,37 +43,52 @@ METRICS_LINE = (
 class Findings:
     """The per-company summaries of a filing table, from which dashboards and profiles are made.
 
-    They read different columns of it, so together they cost about one scan.
-
     Attributes:
         annual: `spend.annual_spend`.
         agency_spend: `agencies.agency_spend`.
-        companies: Every company with its ``sector``, ``sample_issue`` and topic ``exposure``.
+        exposure: `topics.topic_exposure`.
+        companies: Every company with its ``sector``, its topic's `topics.exposure_figures`, and the
+            ``ingest_seq`` of its first issue text.
+        filings: The table itself, from which that text is fetched.
     """
 
     annual: DataFrame
     agency_spend: DataFrame
+    exposure: DataFrame
     companies: DataFrame
-
-
-def sample_issue(max_chars: int = PROFILE_SAMPLE_CHARS) -> Column:
-    """Aggregate: the start of a company's first issue text, whatever its topic."""
-    return topics.first_issue_text(max_chars).alias("sample_issue")
+    filings: DataFrame
 
 
 def summarize(filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY) -> Findings:
-    texts = (
-        topics.flag_keywords(labelled(filings), study.topic)
-        .groupBy("company")
-        .agg(sample_issue(), F.struct(*topics.exposure_figures(study.topic)).alias("exposure"))
+    flagged = topics.flag_keywords(labelled(filings), study.topic)
+    first_text = F.min(F.when(non_empty("specific_issues"), F.col("ingest_seq")))
+    companies = flagged.groupBy("company").agg(
+        first_text.alias("ingest_seq"), *topics.exposure_figures(study.topic)
     )
     return Findings(
         annual=spend.annual_spend(filings, sectors),
         agency_spend=agencies.agency_spend(agencies.explode_agencies(filings)),
-        companies=attach_sector(texts, sectors),
+        exposure=topics.topic_exposure(flagged, study.topic),
+        companies=attach_sector(companies, sectors),
+        filings=filings,
     )
 
 
+def sample_issue(
+    filings: DataFrame, firsts: DataFrame, max_chars: int = PROFILE_SAMPLE_CHARS
+) -> DataFrame:
+    """The ``company`` and the start of the issue text at each ``ingest_seq`` in ``firsts``.
+
+    Picking a text inside an aggregate would make Spark sort every filing together with its text.
+    """
+    wanted = firsts.select("ingest_seq")
+    is_small = broadcasts_allowed(wanted.sparkSession) and can_broadcast(wanted, _MAX_SAMPLES_SENT)
+    wanted = wanted.hint("broadcast" if is_small else "shuffle_hash")
+    start = F.substring("specific_issues", 1, max_chars).alias("sample_issue")
+    starts = filings.select("ingest_seq", "company", start)
+    return starts.join(wanted, "ingest_seq", "left_semi").drop("ingest_seq")
+
+
 def _with_spend_figures(companies: DataFrame, annual: DataFrame, study: Study) -> DataFrame:
     """Add total, growth and signals. A company without annual spend has 0, 0 and ``UNKNOWN``."""
     sums = annual.groupBy("company").agg(
@@ -84,8 +103,10 @@ def _with_spend_figures(companies: DataFrame, annual: DataFrame, study: Study) -
 
 def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per company: sector, spend, growth, main agencies, topic exposure, sample text."""
+    companies = materialize(findings.companies)
     return (
-        _with_spend_figures(findings.companies, findings.annual, study)
+        _with_spend_figures(companies, findings.annual, study)
+        .join(sample_issue(findings.filings, companies), "company", "left")
         .join(agencies.top_agencies(findings.agency_spend), "company", "left")
         .select(
             "company",
@@ -94,9 +115,9 @@ def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFr
             "growth_pct",
             "signal",
             F.coalesce("top_agencies", F.lit("N/A")).alias("top_agencies"),
-            f"exposure.{study.topic.name}_filings",
-            f"exposure.{study.topic.name}_spend_m",
-            "sample_issue",
+            f"{study.topic.name}_filings",
+            f"{study.topic.name}_spend_m",
+            null_to_empty("sample_issue").alias("sample_issue"),
         )
     )
 

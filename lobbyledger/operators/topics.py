@@ -37,29 +37,29 @@ def flag_issue_codes(filings: DataFrame, topic: Topic) -> DataFrame:
     return filings.withColumn(f"{topic.name}_flag", matches_issue_codes(topic))
 
 
-def first_issue_text(max_chars: int, where: Column | None = None) -> Column:
+def first_issue_text(max_chars: int) -> Column:
     """Aggregate: the start of the first issue text to arrive that is not empty, else ``''``."""
-    wanted = non_empty("specific_issues") & (True if where is None else where)
-    start = F.substring("specific_issues", 1, max_chars)
-    return null_to_empty(F.min_by(start, F.when(wanted, F.col("ingest_seq"))))
+    arrival = F.when(non_empty("specific_issues"), F.col("ingest_seq"))
+    return null_to_empty(F.min_by(F.substring("specific_issues", 1, max_chars), arrival))
 
 
 def exposure_figures(topic: Topic) -> list[Column]:
-    """Aggregates over the flagged filings: their number, their spend and a sample of their text."""
+    """Aggregates over the flagged filings: their number, and their dollars and millions."""
     flag = F.col(f"{topic.name}_flag")
     usd = total("lobbying_spend", flag)
     return [
         F.count_if(flag).alias(f"{topic.name}_filings"),
         usd.alias(f"{topic.name}_spend_usd"),
-        first_issue_text(EXPOSURE_SAMPLE_CHARS, flag).alias("sample_issue"),
         millions(usd, 2).alias(f"{topic.name}_spend_m"),
     ]
 
 
 def topic_exposure(flagged: DataFrame, topic: Topic) -> DataFrame:
-    """The `exposure_figures` of each company that has a flagged filing."""
+    """The `exposure_figures` of each company that has a flagged filing, and a sample text."""
     on_topic = labelled(flagged).where(F.col(f"{topic.name}_flag"))
-    return on_topic.groupBy("company").agg(*exposure_figures(topic))
+    n_filings, usd, in_millions = exposure_figures(topic)
+    sample = first_issue_text(EXPOSURE_SAMPLE_CHARS).alias("sample_issue")
+    return on_topic.groupBy("company").agg(n_filings, usd, sample, in_millions)
 
 
 def topic_trend(flagged: DataFrame, sectors: DataFrame, topic: Topic) -> DataFrame:

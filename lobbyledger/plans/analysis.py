@@ -1,4 +1,4 @@
-"""The whole analysis of a CSV pull, from its records to dashboards and profiles."""
+"""The whole analysis, from a CSV pull or the paged service to everything that is published."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,13 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import write_report
 from lobbyledger.operators import spend
 from lobbyledger.operators.audit import dataset_summary
+from lobbyledger.plans.acquisition import FILING_TABLE, acquire_filings
 from lobbyledger.plans.ingestion import load_pull
-from lobbyledger.plans.publishing import publish
+from lobbyledger.plans.publishing import publish, publish_everything
 from lobbyledger.session import run_together
-from lobbyledger.sinks.files import write_csv
+from lobbyledger.sinks.files import write_csv, write_parquet
+from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
+from lobbyledger.sources.service import PageSource
 from lobbyledger.staging import materialize
 
 
@@ -46,8 +49,35 @@ def analyse_pull(
             "company",
             "growth_pct",
             "signal",
-            f"exposure.{study.topic.name}_filings",
+            f"{study.topic.name}_filings",
             "total_filings",
             "spend_per_filing_k",
         )
     )
+
+
+def publish_from_pages(
+    aliases: DataFrame,
+    source: PageSource,
+    sectors: DataFrame,
+    briefs: DataFrame,
+    out_dir: str,
+    study: Study = DEFAULT_STUDY,
+    text_member: str = ISSUE_TEXT_MEMBER,
+) -> DataFrame:
+    """`acquire_filings`, then `publish_everything`, into one folder. A rerun replaces it all."""
+    filings = acquire_filings(aliases, study.years, source, out_dir, text_member, sort_pull=True)
+    return publish_everything(filings, sectors, briefs, out_dir, study)
+
+
+def publish_from_pull(
+    pull: DataFrame | str,
+    sectors: DataFrame,
+    briefs: DataFrame,
+    out_dir: str,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Like `publish_from_pages`, from a saved pull. Its order of records is the finding order."""
+    loaded = load_pull(sectors.sparkSession, pull, f"{out_dir}/load")
+    filings = write_parquet(loaded, f"{out_dir}/{FILING_TABLE}")
+    return publish_everything(filings, sectors, briefs, out_dir, study)

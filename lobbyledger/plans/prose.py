@@ -13,6 +13,8 @@ from lobbyledger.session import send_code_with_tasks
 from lobbyledger.sinks.batches import UpsertTable
 from lobbyledger.staging import in_turns, materialize
 
+BATCH_SIZE = 50_000
+
 _BRIEFS = "company string, writer string, prompt_digest string, brief string, error string"
 _REQUEST = ["company", "writer", "prompt_digest"]
 
@@ -57,15 +59,21 @@ FACT_DRAFTS = Writer("fact-draft", lambda: draft_from_facts)
 
 
 def generate_briefs(
-    prompts: DataFrame, writer: Writer, folder: str, batch_size: int = 50_000, tasks: int = 8
+    prompts: DataFrame,
+    writer: Writer,
+    folder: str,
+    batch_size: int = BATCH_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Store a brief for every ``company`` and ``prompt``, and return them in ``brief_texts`` shape.
 
-    Each batch is stored as it finishes, with ``tasks`` prompts under way at a time. A later call
-    with the same ``folder`` pays only for briefs that are missing, failed or out of date.
+    Each batch is stored as it finishes, with ``tasks`` prompts under way at a time: by default one
+    for each core of the cluster. A later call with the same ``folder`` pays only for briefs that
+    are missing, failed or out of date.
     """
     send_code_with_tasks()
     spark = prompts.sparkSession
+    tasks = tasks or spark.sparkContext.defaultParallelism
     table = UpsertTable(spark, folder, StructType.fromDDL(_BRIEFS), ["company"])
     identity = {"writer": F.lit(writer.name), "prompt_digest": F.sha2("prompt", 256)}
     requests = materialize(prompts.select("company", "prompt").withColumns(identity))

@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
-from lobbyledger.operators.profiles import Findings, company_profiles, summarize
+from lobbyledger.operators.filters import labelled
+from lobbyledger.operators.profiles import (
+    Findings,
+    brief_prompts,
+    brief_report,
+    company_profiles,
+    summarize,
+)
 from lobbyledger.session import run_together
-from lobbyledger.sinks.files import export_profiles, write_csv, write_text
+from lobbyledger.sinks.files import export_profiles, write_csv, write_parquet, write_text
 from lobbyledger.sources.pulls import read_exported_csv
 from lobbyledger.staging import materialize
 
 PROFILES = "profiles"
+_BEHIND_PROFILES = ["annual", "agency_spend", "companies"]
 _RULE_WIDTH = 60
 
 
@@ -27,17 +35,22 @@ def dashboard_names(study: Study = DEFAULT_STUDY) -> list[str]:
 def dashboard_tables(findings: Findings, study: Study = DEFAULT_STUDY) -> dict[str, DataFrame]:
     """The four dashboard tables by name, each in the order in which it is shown."""
     growth = spend.growth_rates(findings.annual, study).drop("brief_signal")
-    exposure = findings.companies.select("company", "exposure.*")
-    exposure = exposure.where(F.col(f"{study.topic.name}_filings") > 0)
     tables = [
         findings.annual.orderBy("company", "year"),
         growth.orderBy(F.desc_nulls_last("growth_pct"), "company"),
-        exposure.orderBy(F.desc(f"{study.topic.name}_spend_usd"), "company"),
+        findings.exposure.orderBy(F.desc(f"{study.topic.name}_spend_usd"), "company"),
         findings.agency_spend.drop("n_listings").orderBy("company", F.desc("spend"), "agency"),
     ]
     return dict(zip(dashboard_names(study), tables))
 
 
+def _computed(findings: Findings, shared: Sequence[str]) -> Findings:
+    """Store the summaries that feed several outputs, so that each reads the filings only once."""
+    jobs = [partial(materialize, getattr(findings, name)) for name in shared]
+    stored = run_together(findings.filings.sparkSession, *jobs)
+    return replace(findings, **dict(zip(shared, stored)))
+
+
 def publish(
     filings: DataFrame,
     sectors: DataFrame,
@@ -48,11 +61,8 @@ def publish(
     """Write the dashboards and the profiles, or just the named ``outputs``, one folder each."""
     spark = filings.sparkSession
     outputs = [*dashboard_names(study), PROFILES] if outputs is None else outputs
-    findings = summarize(filings, sectors, study)
-    # A summary that feeds several outputs is computed from the filings only once.
-    shared = ["annual", "agency_spend", "companies"] if PROFILES in outputs else ["annual"]
-    stored = run_together(spark, *[partial(materialize, getattr(findings, s)) for s in shared])
-    findings = replace(findings, **dict(zip(shared, stored)))
+    shared = _BEHIND_PROFILES if PROFILES in outputs else ["annual"]
+    findings = _computed(summarize(filings, sectors, study), shared)
     tables = dashboard_tables(findings, study)
 
     def write(name: str) -> None:
@@ -65,17 +75,18 @@ def publish(
     return findings
 
 
+def _read_back(table: DataFrame, path: str) -> DataFrame:
+    # CSV cannot tell '' from null, but no dashboard has a row without a company.
+    return read_exported_csv(table.sparkSession, path, table.schema).fillna({"company": ""})
+
+
 def export_dashboards(
     filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> dict[str, DataFrame]:
     """Write the four dashboard tables, and return them as they read back from the files."""
     findings = publish(filings, sectors, out_dir, study, dashboard_names(study))
-    spark = filings.sparkSession
-    # CSV cannot tell '' from null, but no dashboard has a row without a company.
-    return {
-        name: read_exported_csv(spark, f"{out_dir}/{name}", table.schema).fillna({"company": ""})
-        for name, table in dashboard_tables(findings, study).items()
-    }
+    tables = dashboard_tables(findings, study)
+    return {name: _read_back(table, f"{out_dir}/{name}") for name, table in tables.items()}
 
 
 def dashboard_amounts(tables: dict[str, DataFrame], study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -134,3 +145,52 @@ def write_brief_report(blocks: DataFrame, path: str, study: Study = DEFAULT_STUD
     rule = F.lit("-" * _RULE_WIDTH)
     text = F.concat_ws("\n", "title", "metrics_line", rule, "brief", F.lit(""))
     write_text(blocks.select("company", text), path, head=report_head(study))
+
+
+def publish_everything(
+    filings: DataFrame,
+    sectors: DataFrame,
+    briefs: DataFrame,
+    out_dir: str,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Write all dashboards, the profiles keyed by company, the ``prompts`` and the ``report``.
+
+    Returns:
+        Each company's number of filings, spend, topic spend by issue codes, growth and brief, as
+        they read back from what was written.
+    """
+    spark, topic = filings.sparkSession, study.topic.name
+    findings = _computed(summarize(filings, sectors, study), _BEHIND_PROFILES)
+    tables = dashboard_tables(findings, study)
+
+    def write_profiles() -> None:
+        profiles = materialize(company_profiles(findings, study))
+        export_profiles(profiles, f"{out_dir}/{PROFILES}", keyed=True)
+        prompts = brief_prompts(profiles, study).select("company", "prompt")
+        write_parquet(prompts, f"{out_dir}/prompts")
+
+    def write_blocks() -> DataFrame:
+        blocks = brief_report(findings.companies, findings.annual, briefs, study)
+        blocks = write_parquet(blocks, f"{out_dir}/report_blocks")
+        write_brief_report(blocks, f"{out_dir}/report", study)
+        return blocks
+
+    shares, blocks, *_ = run_together(
+        spark,
+        partial(export_topic_dashboards, filings, sectors, out_dir, study),
+        write_blocks,
+        write_profiles,
+        *[partial(write_csv, table, f"{out_dir}/{name}") for name, table in tables.items()],
+    )
+    sums = ["total_spend_m", f"{topic}_spend_m"]
+    return (
+        labelled(filings)
+        .groupBy("company")
+        .agg(F.count("*").alias("n_filings"))
+        .join(_read_back(shares, f"{out_dir}/{topic}_share"), "company", "left")
+        .join(_read_back(tables["growth"], f"{out_dir}/growth"), "company", "left")
+        .join(blocks, "company")
+        .select("company", "n_filings", *sums, "growth_pct", "brief")
+        .fillna(0.0, sums)
+    )

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger.config import DEFAULT_STUDY
 from lobbyledger.operators import crawl
-from lobbyledger.plans import acquisition
+from lobbyledger.plans import acquisition, analysis
 from lobbyledger.queries.results import with_doubles
 from lobbyledger.queries.shared_sql import (
     AMOUNT_SQL,
+    CORRIDOR_CODES_SQL,
     FLAT_COLUMNS_SQL,
+    GROWTH_SQL,
     OWNERS_SQL,
     RESPONSES_SQL,
     RESULTS_SQL,
+    YEARLY_SQL,
 )
 from lobbyledger.sinks.files import pack_lists
-from lobbyledger.sources.service import RecordedPages
+from lobbyledger.sources.service import RecordedPages, ReplayedPages
 from lobbyledger.sources.tables import Tables
 from lobbyledger.staging import new_folder
 
@@ -66,6 +69,26 @@ def acquire_filings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return with_doubles(pack_lists(filings))
 
 
+def recover_failed_chains(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rerun a faulty crawl until nothing more lands, and say which run landed each filing."""
+    tables = Tables(spark, data_dir)
+    source, out_dir = ReplayedPages(tables.responses), out_dir or new_folder(spark, "recovery")
+    filings = acquisition.recover_chains(tables.aliases, DEFAULT_STUDY.years, source, out_dir, None)
+    shown = ["filing_uuid", "company", "filing_year", "lobbying_spend", "response_id", "run_no"]
+    return with_doubles(filings.select(shown))
+
+
+def publish_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from the paged service to all published outputs, and give each company's main figures."""
+    tables = Tables(spark, data_dir)
+    source, out_dir = RecordedPages(tables.responses), out_dir or new_folder(spark, "published")
+    return analysis.publish_from_pages(
+        tables.aliases, source, tables.sectors, tables.briefs, out_dir
+    )
+
+
 REQUEST_GRID_SQL = """
 SELECT alias_rank, y::INTEGER AS filing_year, company, alias,
        'https://filings.example/api/v1/filings/?client_name='
@@ -126,13 +149,19 @@ answers AS (
 )"""
 
 CRAWL_COVERAGE_SQL = f"""
-WITH {RESPONSES_SQL}, {CHAINS_SQL}, {LANDED_ANSWERS_SQL}
+WITH {RESPONSES_SQL}, {RESULTS_SQL}, {CHAINS_SQL}, {LANDED_ANSWERS_SQL},
+repeats AS (
+    SELECT client_name, requested_year AS filing_year,
+           count(filing_uuid) - count(DISTINCT filing_uuid) AS n
+    FROM results SEMI JOIN answers USING (response_id) GROUP BY ALL
+)
 SELECT client_name, filing_year, count(page) AS n_pages,
-       coalesce(sum(json_array_length(page, '$.results')), 0)::BIGINT AS n_landed,
-       max(TRY_CAST(page ->> 'count' AS BIGINT)) AS n_announced,
+       coalesce(sum(json_array_length(page, '$.results')) - max(n), 0)::BIGINT AS n_landed,
+       coalesce(max(n), 0) AS n_repeats, max(TRY_CAST(page ->> 'count' AS BIGINT)) AS n_announced,
        coalesce(['short', 'complete', 'surplus'][sign(n_landed - n_announced) + 2], 'unknown')
            AS status
-FROM chains LEFT JOIN answers USING (client_name, filing_year) GROUP BY client_name, filing_year
+FROM chains LEFT JOIN answers USING (client_name, filing_year)
+LEFT JOIN repeats USING (client_name, filing_year) GROUP BY client_name, filing_year
 """
 
 CRAWL_RESUME_PLAN_SQL = f"""
@@ -157,16 +186,18 @@ SELECT response_id, place::INTEGER AS position, filing_uuid, year AS filing_year
 FROM results
 """
 
-ACQUIRE_FILINGS_SQL = f"""
-WITH RECURSIVE {RESPONSES_SQL}, {RESULTS_SQL}, {OWNERS_SQL}, {CHAINS_SQL}, {FIRST_ANSWERS_SQL},
-{WALK_SQL},
+FOUND_SQL = f"""
 found AS (
     SELECT *, {FLAT_COLUMNS_SQL} FROM results JOIN owners ON client_name = alias
     WHERE usd <> 0 AND response_id IN (
         SELECT response_id FROM walk JOIN answers USING (client_name, filing_year, page_no))
     QUALIFY row_number() OVER (
         PARTITION BY filing_uuid ORDER BY alias_rank, requested_year, page_no, place) = 1
-)
+)"""
+
+ACQUIRE_FILINGS_SQL = f"""
+WITH RECURSIVE {RESPONSES_SQL}, {RESULTS_SQL}, {OWNERS_SQL}, {CHAINS_SQL}, {FIRST_ANSWERS_SQL},
+{WALK_SQL}, {FOUND_SQL}
 SELECT filing_uuid, year AS filing_year, filing_period, company,
        coalesce(client.name, '') AS client_name_raw,
        coalesce(registrant.name, '') AS registrant_name, usd::DOUBLE AS lobbying_spend,
@@ -175,3 +206,38 @@ SELECT filing_uuid, year AS filing_year, filing_period, company,
        coalesce(array_to_string(agency_list[1:6], '|'), '') AS agencies
 FROM found
 """
+
+# Each failure of a chain before one of its pages lands costs that page, and all later ones, a run.
+RECOVER_FAILED_CHAINS_SQL = f"""
+WITH RECURSIVE {RESPONSES_SQL}, {RESULTS_SQL}, {OWNERS_SQL}, {CHAINS_SQL}, {LANDED_ANSWERS_SQL},
+{WALK_SQL}, {FOUND_SQL},
+failures AS (
+    SELECT r.* FROM responses r JOIN answers a USING (client_name, filing_year, page_no)
+    WHERE r.response_id < a.response_id AND r.http_status IS DISTINCT FROM 429
+)
+SELECT filing_uuid, company, year AS filing_year, usd::DOUBLE AS lobbying_spend, response_id,
+       (SELECT 1 + count(*) FROM failures f
+        WHERE f.client_name = found.client_name AND f.filing_year = found.requested_year
+          AND f.page_no <= found.page_no)::INTEGER AS run_no
+FROM found
+"""
+
+PUBLISH_FROM_PAGES_SQL = f"""
+WITH RECURSIVE {RESPONSES_SQL}, {RESULTS_SQL}, {OWNERS_SQL}, {CHAINS_SQL}, {FIRST_ANSWERS_SQL},
+{WALK_SQL}, {FOUND_SQL},
+spent AS (
+    SELECT company, sector, year, usd, code_list AS issue_codes
+    FROM found LEFT JOIN company_sectors USING (company)
+),
+{YEARLY_SQL}, {GROWTH_SQL}
+SELECT company, n_filings, coalesce(total_m, 0) AS total_spend_m,
+       round_even(coalesce(topic_usd, 0)::DOUBLE / 1e6 * 10, 0) / 10 + 0.0 AS india_spend_m,
+       growth_pct, coalesce(brief, '') AS brief
+FROM (
+    SELECT company, count(*) AS n_filings,
+           sum(usd) FILTER (sector IS NOT NULL AND year IS NOT NULL AND {CORRIDOR_CODES_SQL})
+               AS topic_usd
+    FROM spent GROUP BY company
+)
+LEFT JOIN growth USING (company) LEFT JOIN brief_texts USING (company)
+"""

@@ -71,10 +71,13 @@ def generate_brief_prose(
     data_dir: str,
     out_dir: str | None = None,
     writer: prose.Writer = prose.FACT_DRAFTS,
+    batch_size: int = prose.BATCH_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Have every company's brief written and stored; without a ``writer``, as a draft of facts."""
     prompts = profiles.brief_prompts(_profiles(Tables(spark, data_dir)))
-    return prose.generate_briefs(prompts, writer, f"{out_dir or new_folder(spark, 'prose')}/briefs")
+    folder = f"{out_dir or new_folder(spark, 'prose')}/briefs"
+    return prose.generate_briefs(prompts, writer, folder, batch_size, tasks)
 
 
 def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

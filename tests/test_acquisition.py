@@ -1,5 +1,6 @@
 """Crawling and page decoding. The service is a function here; nothing uses the network."""
 
+import json
 import time
 from dataclasses import replace
 from decimal import Decimal
@@ -9,11 +10,13 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
+import pytest
+
 from lobbyledger import schemas
 from lobbyledger.operators import crawl
 from lobbyledger.plans import acquisition
 from lobbyledger.sources.pages import page_results, read_page_files, scan_filing_pages
-from lobbyledger.sources.service import LivePages, Pacing, RecordedPages, http_get
+from lobbyledger.sources.service import LivePages, Pacing, RecordedPages, ReplayedPages, http_get
 from tests import rows
 from tests.rows import csv_records, frame, page, raw_filing, response, tuples
 
@@ -71,7 +74,8 @@ def test_a_live_crawl_retries_rate_limits_and_isolates_failures(spark, out_dir):
         ("SLOW", 1, 0, "timeout", None),
     ]
     assert spark.read.parquet(f"{out_dir}/failures").count() == 6
-    landed = crawl.filings_from_pages(spark.read.parquet(f"{out_dir}/pages"), aliases)
+    pages = spark.read.parquet(f"{out_dir}/responses/readable=true")
+    landed = crawl.filings_from_pages(crawled.walk, pages, aliases)
     assert [uuid for (uuid,) in tuples(landed, "filing_uuid")] == ["1", "2", "3", "4"]
 
 
@@ -106,6 +110,64 @@ def test_a_stopped_live_crawl_asks_only_for_what_its_log_lacks(spark, out_dir):
     assert walk == [(name, 1, "ok") for name in names]
 
 
+def test_a_rerun_finishes_failed_chains_and_fetches_no_landed_page(spark, tmp_path, out_dir):
+    failures = {"LIMITED": (429, ""), "SLOW": (None, None), "BROKEN": (500, ""), "CUT": (200, "{")}
+    aliases = alias_table(spark, *failures)
+
+    def acquire(answers):
+        source = LivePages(URL, NO_WAITING, scripted(answers), log_dir=f"{tmp_path}/log")
+        filings = acquisition.acquire_filings(aliases, [2022], source, out_dir)
+        in_order = [uuid for _, uuid in tuples(filings, "ingest_seq", "filing_uuid")]
+        return in_order, rows.report(out_dir)["failed_chains"]
+
+    faulty = {(name, 2): [failure] for name, failure in failures.items()}
+    faulty |= {(n, 1): [(200, page(raw_filing(f"{n}1"), link=link(n, 2)))] for n in failures}
+    assert acquire(faulty) == ([f"{name}1" for name in failures], 4)
+    # The script has no first pages now, so asking for one again would fail.
+    healthy = {(name, 2): [(200, page(raw_filing(f"{name}2")))] for name in failures}
+    everything = [f"{name}{page_no}" for name in failures for page_no in (1, 2)]
+    assert acquire(healthy) == acquire({}) == (everything, 0)
+
+
+def test_recovery_goes_on_from_its_stored_attempts(spark, out_dir):
+    recorded = [
+        response("A", status=429),
+        response("A", status=500),
+        response("A", body=page(raw_filing("shared"), link="more")),
+        response("A", body=page(raw_filing("never asked for"))),
+        response("A", page_no=2, status=None),
+        response("A", page_no=2, body=page(raw_filing("late"))),
+        response("B", body=page(raw_filing("shared"), link="more")),
+        response("B", page_no=2, status=429),
+    ]
+    source = ReplayedPages(frame(spark, "api_responses", recorded))
+    inputs = alias_table(spark, "A", "B"), [2022], source, out_dir
+    shown = "filing_uuid", "company", "response_id", "run_no"
+    assert tuples(acquisition.recover_chains(*inputs, 1), *shown) == [("shared", "B", 7, 1)]
+    recovered = acquisition.recover_chains(*inputs, None)
+    assert tuples(recovered, *shown) == [("late", "A", 6, 3), ("shared", "A", 3, 2)]
+    assert rows.report(out_dir) == {"gained_by_run": [1, 0, 1], "unfinished_chains": 1}
+    attempts = tuples(spark.read.parquet(f"{out_dir}/attempts"), "response_id")
+    assert [number for (number,) in attempts] == [1, 2, 3, 5, 6, 7, 8]
+
+
+def test_a_filing_served_twice_leaves_a_chain_short(spark):
+    def listing(uuids, link):
+        return json.dumps({"count": 4, "next": link, "results": list(map(raw_filing, uuids))})
+
+    recorded = [response(body=listing("ab", "more")), response(page_no=2, body=listing("bd", None))]
+    requests = crawl.first_requests(alias_table(spark, "ACME INC"), [2022])
+    coverage = crawl.crawl_coverage(requests, frame(spark, "api_responses", recorded))
+    assert tuples(coverage) == [("ACME INC", 2022, 2, 3, 1, 4, "short")]
+
+
+@pytest.mark.parametrize("tail", [',"next":"p2"', ',"content":{}', ',"envelope_closed":true', "}"])
+def test_an_object_with_a_tail_is_no_page(spark, out_dir, tail):
+    responses = frame(spark, "api_responses", [response(body=page(raw_filing()) + tail)])
+    assert acquisition.scan_pages(responses, out_dir).collect() == []
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == 1
+
+
 def test_http_answers_and_refusals_keep_their_status(monkeypatch):
     answer = addinfourl(BytesIO("é".encode()), {}, URL, 200)
     refusal = HTTPError(URL, 429, "Too Many Requests", {}, None)
@@ -140,7 +202,7 @@ def test_acquisition_labels_by_request_and_replaces_its_outputs(spark, out_dir):
     source = RecordedPages(frame(spark, "api_responses", recorded))
     for _ in range(2):
         aliases = alias_table(spark, "ACME", "ZED")
-        acquisition.acquire_filings(aliases, [2022, 2023], source, out_dir)
+        acquisition.acquire_filings(aliases, [2022, 2023], source, out_dir, sort_pull=True)
     header, records = csv_records(f"{out_dir}/pull")
     assert header == schemas.FILING_COLUMNS
     assert records == [

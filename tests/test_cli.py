@@ -1,9 +1,12 @@
 """The command line, from arguments to files."""
 
+import json
+
 import pytest
 
 from lobbyledger.cli import main
 from lobbyledger.queries import catalog
+from lobbyledger.sources.tables import Tables
 from tests import rows
 from tests.rows import csv_records, page, raw_filing, response, write_tables
 
@@ -48,3 +51,43 @@ def test_acquire_then_analyse_with_the_starter_watchlist(spark, tmp_path, out_di
         ["company", "pre_2023_avg", "post_2023_avg", "growth_pct", "signal"],
         [["Boeing", "100.0", "120.0", "20.0", "ELEVATED"]],
     )
+
+
+def test_publishing_from_pages_and_from_their_saved_pull_agree(spark, tmp_path, out_dir):
+    def served(uuid, year, usd, code, text):
+        activities = [rows.activity(code, text, ["Senate"])]
+        return raw_filing(uuid, year=year, income=usd, lobbying_activities=activities)
+
+    first = served("b", 2021, 1e6, "TRD", 'steel,\n"India"')
+    second = served("a", 2022, 3e6, "TAX", "levies")
+    data = write_tables(
+        tmp_path,
+        api_responses=[response(body=page(second)), response(year=2021, body=page(first))],
+        company_aliases=rows.aliases(("Acme", "ACME INC")),
+        company_sectors=rows.sectors(Acme="Tech"),
+        brief_texts=[{"company": "Acme", "brief": "Some prose."}],
+    )
+    tables = {"sectors": "company_sectors", "briefs": "brief_texts", "aliases": "company_aliases"}
+    inputs = [f"--{flag}={data}/{name}.parquet" for flag, name in tables.items()]
+    starts = {
+        "pages": f"--recorded={data}/api_responses.parquet",
+        "pull": f"--pull={out_dir}/pages/pull",
+    }
+    for name, start in starts.items():
+        folder = f"{out_dir}/{name}"
+        main(["publish", start, *inputs, "--out", folder])
+
+        def text_of(output):
+            return "".join(path.read_text() for path in rows.part_files(f"{folder}/{output}"))
+
+        stored = rows.tuples(Tables(spark, folder).filings, "ingest_seq", "filing_uuid")
+        assert stored == [(1, "b"), (2, "a")]
+        assert csv_records(f"{folder}/india_trend") == (
+            ["company", "year", "sector", "spend", "spend_m"],
+            [["Acme", "2021", "Tech", "1000000.00", "1.0"]],
+        )
+        assert csv_records(f"{folder}/india_share")[1] == [["Acme", "4.0", "1.0", "25.0", "3.0"]]
+        profile = json.loads(text_of("profiles"))["Acme"]
+        assert (profile["growth_pct"], profile["sample_issue"]) == (200.0, 'steel,\n"India"')
+        assert "+200.0%" in spark.read.parquet(f"{folder}/prompts").first().prompt
+        assert "ACME\n" in text_of("report") and "Some prose." in text_of("report")

@@ -12,7 +12,7 @@ from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.tables import read_filing_table
 
 QUERIES = catalog()
-RUN_PYTHON_TASKS = {"approx_company_peers", "recommend_agencies", "generate_brief_prose"}
+RUN_PYTHON_TASKS = {"approx_company_peers", "generate_brief_prose"}
 
 
 def plan_of(rows):
@@ -26,6 +26,12 @@ def columns_read(rows):
     return {name for schema in scans for name in re.findall(r"(\w+):", schema)}
 
 
+def inputs_of(operator, plans):
+    """The names of the columns that go into each such operator in some plans."""
+    lists = re.findall(rf"\(\d+\) {operator}\b.*\nInput ?\[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", listed)) for listed in lists]
+
+
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The plans of everything that is checkpointed or written while the test runs."""
@@ -85,3 +91,27 @@ def test_year_filters_reach_the_files(spark, tables, out_dir):
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, data_dir)))
+
+
+@pytest.mark.parametrize("name", ["crawl_filing_pages", "acquire_filings"])
+def test_no_page_body_is_shuffled(spark, data_root, spread_out, stored_plans, name):
+    QUERIES[name](spark, f"{data_root}/sf0.001")
+    shuffled = inputs_of("Exchange", stored_plans)
+    assert shuffled and not any("body" in columns for columns in shuffled)
+
+
+def test_profiles_sort_no_issue_text(spark, data_root, spread_out, stored_plans):
+    QUERIES["company_profiles"](spark, f"{data_root}/sf0.001")
+    assert "SortAggregate" not in "".join(stored_plans)
+    sorted_columns = inputs_of("Sort", stored_plans)
+    assert sorted_columns and not any(
+        "specific_issues" in columns or {"sample_issue", "ingest_seq"} <= columns
+        for columns in sorted_columns
+    )
+
+
+def test_the_exposure_dashboard_filters_before_it_groups(spark, data_root, stored_plans):
+    QUERIES["export_dashboards"](spark, f"{data_root}/sf0.001")
+    (plan,) = [plan for plan in stored_plans if "sample_issue" in plan]
+    assert re.search(r"\(2\) Filter.*\n.*\nCondition .*specific_issues", plan)
+    assert "sector" not in plan
