@@ -4,6 +4,6 @@ Each function takes a streaming DataFrame and a folder, and returns a `runner.Li
 again with the same folder resumes where it stopped, without losing or doubling a row.
 
 Filings are amended and repeated years later, so no stream has a watermark and no row is too late.
-Where a result depends on which row came first, the source has to deliver its batches in order;
-within a batch, rows may come in any order.
+Where a result depends on which row came first, the source has to deliver its batches in order, and
+the stream stops with an error if it does not. Within a batch, rows may come in any order.
 """

@@ -20,7 +20,7 @@ from lobbyledger.operators.terms import match_topics
 from lobbyledger.schemas import MONEY_SUM
 from lobbyledger.sinks.batches import AppendTable, UpsertTable
 from lobbyledger.staging import materialize
-from lobbyledger.streaming.runner import LiveTable, accumulate, for_each_batch
+from lobbyledger.streaming.runner import LiveTable, accumulate, for_each_batch_in_order
 
 _YEARLY_SUMS = f"company string, year int, usd {MONEY_SUM}"
 _SIGNAL_CHANGES = """
@@ -76,7 +76,8 @@ def signal_changes(filings: DataFrame, folder: str, study: Study = DEFAULT_STUDY
         accumulate(yearly, rows.groupBy(keys).agg(F.sum("usd").alias("usd")), batch)
 
     amounts = dated(filings).select("ingest_seq", *keys, or_zero("lobbying_spend").alias("usd"))
-    return LiveTable(spark, [for_each_batch(amounts, folder, store)], log.read)
+    writer = for_each_batch_in_order(amounts, "ingest_seq", folder, store)
+    return LiveTable(spark, [writer], log.read)
 
 
 def topic_alerts(
@@ -111,5 +112,5 @@ def topic_alerts(
         totals.upsert(closing.withColumn("alerted", F.col("alerted") | reached_now), batch)
 
     needed = ["ingest_seq", "company", "year", "lobbying_spend", "issue_codes", "specific_issues"]
-    writer = for_each_batch(dated(filings).select(needed), folder, store)
+    writer = for_each_batch_in_order(dated(filings).select(needed), "ingest_seq", folder, store)
     return LiveTable(spark, [writer], log.read)

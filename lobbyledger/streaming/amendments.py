@@ -4,8 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lobbyledger.operators.ingest import parse_filings
+from lobbyledger.operators.ingest import delivered_once, parse_filings
+from lobbyledger.operators.joins import pair_join
 from lobbyledger.operators.reliability import (
     AMENDMENT,
     REPORT_KEY,
@@ -13,7 +15,14 @@ from lobbyledger.operators.reliability import (
     report_versions,
     version_order,
 )
-from lobbyledger.streaming.runner import LiveTable, appended, upserted
+from lobbyledger.schemas import MONEY, MONEY_SUM
+from lobbyledger.sinks.batches import AppendTable, UpsertTable
+from lobbyledger.staging import materialize
+from lobbyledger.streaming.runner import LiveTable, for_each_batch, upserted
+
+_MATCHES = f"""
+    amendment_seq bigint, report_seq bigint, client_id bigint, year int, filing_period string,
+    amended_usd {MONEY}, reported_usd {MONEY}, change_usd {MONEY_SUM}"""
 
 
 def current_reports(raw: DataFrame, folder: str) -> LiveTable:
@@ -27,43 +36,58 @@ def current_reports(raw: DataFrame, folder: str) -> LiveTable:
     return upserted(latest.select(*REPORT_KEY, "version.*"), REPORT_KEY, folder)
 
 
-def amendment_matches(
-    raw: DataFrame, folder: str, within_days: int = 90, lanes: int = 8
-) -> LiveTable:
-    """Each amendment with the reports for its client and quarter of the ``within_days`` before it.
-
-    The join key includes a stretch of posting time, so rows that are far apart are never compared.
-    It also includes a salt that spreads a busy client's reports over ``lanes`` tasks. Both numbers
-    have to stay the same for the life of ``folder``.
-    """
-    filings = parse_filings(raw).withColumnRenamed("filing_year", "year")
+def _matches(amendments: DataFrame, reports: DataFrame, within_days: int) -> DataFrame:
+    """The join key includes a stretch of posting time, so rows far apart are never compared."""
 
-    def side(types: list[str], name: str, amount: str) -> DataFrame:
-        rows = filings.where(F.col("filing_type").isin(types)).select(
-            *REPORT_KEY,
-            F.col("ingest_seq").alias(f"{name}_seq"),
-            F.col("posted_at").alias(f"{name}_at"),
-            F.col("lobbying_spend").alias(amount),
-        )
-        return rows.dropna().dropDuplicates([f"{name}_seq"])
+    def side(rows: DataFrame, name: str, amount: str) -> DataFrame:
+        names = {"ingest_seq": f"{name}_seq", "posted_at": f"{name}_at", "lobbying_spend": amount}
+        return rows.select(*REPORT_KEY, *names).withColumnsRenamed(names)
 
     def stretch(moment: str, days_back: int = 0) -> Column:
         day = F.unix_date(F.col(moment).cast("date")) - days_back
         return F.floor(day / (2 * within_days + 1))
 
-    reports = side(REPORT_TYPES, "report", "reported_usd").withColumns(
-        {"stretch": stretch("report_at"), "lane": F.pmod(F.hash("report_seq"), lanes)}
-    )
     in_reach = F.sequence(stretch("amendment_at", within_days), stretch("amendment_at"))
-    amendments = (
-        side([AMENDMENT], "amendment", "amended_usd")
-        .withColumn("stretch", F.explode(in_reach))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    pairs = pair_join(
+        side(amendments, "amendment", "amended_usd").withColumn("stretch", F.explode(in_reach)),
+        side(reports, "report", "reported_usd").withColumn("stretch", stretch("report_at")),
+        [*REPORT_KEY, "stretch"],
     )
     delay = F.col("amendment_at") - F.col("report_at")
-    pairs = amendments.join(reports, [*REPORT_KEY, "stretch", "lane"]).where(
-        delay.between(F.lit(timedelta(0)), F.lit(timedelta(days=within_days)))
+    timely = pairs.where(delay.between(F.lit(timedelta(0)), F.lit(timedelta(days=within_days))))
+    return timely.withColumn("change_usd", F.col("amended_usd") - F.col("reported_usd"))
+
+
+def amendment_matches(raw: DataFrame, folder: str, within_days: int = 90) -> LiveTable:
+    """Each amendment with the reports for its client and quarter of the ``within_days`` before it.
+
+    Every report and amendment is stored once, in ``versions``. A batch is matched with itself and
+    with the stored versions of the same clients and quarters.
+    """
+    spark, is_amendment = raw.sparkSession, F.col("filing_type") == AMENDMENT
+    arrivals = (
+        parse_filings(raw)
+        .withColumnRenamed("filing_year", "year")
+        .where(F.col("filing_type").isin(AMENDMENT, *REPORT_TYPES))
+        .select(*REPORT_KEY, "ingest_seq", "filing_type", "posted_at", "lobbying_spend")
+        .dropna()
     )
-    change = (F.col("amended_usd") - F.col("reported_usd")).alias("change_usd")
-    shown = ["amendment_seq", "report_seq", *REPORT_KEY, "amended_usd", "reported_usd"]
-    return appended(pairs.select(*shown, change), folder)
+    keys = [*REPORT_KEY, "ingest_seq"]
+    versions = UpsertTable(spark, f"{folder}/versions", arrivals.schema, keys)
+    log = AppendTable(spark, f"{folder}/table", StructType.fromDDL(_MATCHES))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        new = materialize(delivered_once(rows))
+        old = versions.read(before=batch, matching=new.select(REPORT_KEY))
+        if batch:
+            old = materialize(old)
+            new = materialize(new.join(old, "ingest_seq", "left_anti"))
+        reports = new.unionByName(old).where(~is_amendment)
+        pairs = _matches(new.where(is_amendment), reports, within_days)
+        if batch:
+            late = _matches(old.where(is_amendment), new.where(~is_amendment), within_days)
+            pairs = pairs.unionByName(late)
+        log.write(pairs, batch)
+        versions.upsert(new, batch)
+
+    return LiveTable(spark, [for_each_batch(arrivals, folder, store)], log.read)

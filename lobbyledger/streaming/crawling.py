@@ -16,7 +16,7 @@ from lobbyledger.streaming.runner import (
     LiveTable,
     appended,
     first_arrivals,
-    for_each_batch,
+    for_each_batch_in_order,
     upserted,
 )
 
@@ -35,11 +35,15 @@ def page_ingest(responses: DataFrame, aliases: DataFrame, folder: str) -> LiveTa
     candidates = labelled.where(F.col("filing_uuid").isNotNull()).select(
         *schemas.FILING_COLUMNS, "response_id", "position"
     )
-    filings = first_arrivals(candidates, "filing_uuid", F.struct("response_id", "position"))
-    table = AppendTable(spark, f"{folder}/table", filings.schema)
+    table = AppendTable(spark, f"{folder}/table", candidates.schema)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        found_at = F.struct("response_id", "position")
+        table.write(first_arrivals(rows, "filing_uuid", found_at, folder, batch), batch)
+
+    writer = for_each_batch_in_order(candidates, "response_id", folder, store)
     quarantine = appended(unparseable_pages(responses), f"{folder}/quarantine")
-    writers = [for_each_batch(filings, folder, table.write), *quarantine.writers]
-    return LiveTable(spark, writers, table.read)
+    return LiveTable(spark, [writer, *quarantine.writers], table.read)
 
 
 def _join_panes(panes: DataFrame, max_gap: timedelta) -> DataFrame:

@@ -16,6 +16,7 @@ from lobbyledger.streaming.runner import (
     accumulate,
     first_arrivals,
     for_each_batch,
+    for_each_batch_in_order,
     upserted,
 )
 
@@ -34,9 +35,9 @@ def annual_spend(filings: DataFrame, sectors: DataFrame, folder: str) -> LiveTab
     table = UpsertTable(spark, f"{folder}/table", StructType.fromDDL(_ANNUAL), keys)
     needed = filings.select("ingest_seq", "filing_uuid", "company", "filing_year", "lobbying_spend")
 
-    def store(new_filings: DataFrame, batch: int) -> None:
+    def store(rows: DataFrame, batch: int) -> None:
         sums = (
-            dated(new_filings)
+            dated(first_arrivals(rows, "filing_uuid", "ingest_seq", folder, batch))
             .groupBy(keys)
             .agg(F.count("*").alias("n_filings"), total("lobbying_spend").alias("annual_spend_usd"))
         )
@@ -48,8 +49,7 @@ def annual_spend(filings: DataFrame, sectors: DataFrame, folder: str) -> LiveTab
             *keys, "sector", "n_filings", "annual_spend_usd", in_millions
         )
 
-    firsts = first_arrivals(needed, "filing_uuid", "ingest_seq")
-    return LiveTable(spark, [for_each_batch(firsts, folder, store)], read)
+    return LiveTable(spark, [for_each_batch_in_order(needed, "ingest_seq", folder, store)], read)
 
 
 def posting_windows(

@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lobbyledger.functions import ColumnOrName
-from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.operators.ingest import union_batches
+from lobbyledger.operators.ranking import first_per_key
+from lobbyledger.sinks.batches import AppendTable, UpsertTable
 from lobbyledger.staging import materialize
 
 # State is never evicted, so it is kept on disk and only its changes are uploaded per batch.
@@ -21,6 +24,10 @@ _STATE_SETTINGS = {
 }
 
 
+class OutOfOrderError(RuntimeError):
+    """A stream that needs its batches in order got an earlier row after a later one."""
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
@@ -67,6 +74,34 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 
+def for_each_batch_in_order(
+    stream: DataFrame, sequence: str, folder: str, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Like `for_each_batch`, for a result that depends on the order of the column ``sequence``.
+
+    Files come by their modification time, which need not be that order. A batch that goes below
+    the highest number so far stops the stream with an `OutOfOrderError`, and stores nothing.
+    """
+    schema = StructType.fromDDL("highest bigint")
+
+    def store_in_order(rows: DataFrame, batch: int) -> None:
+        marks = AppendTable(rows.sparkSession, f"{folder}/reached", schema)
+        rows = materialize(rows)
+        numbers = union_batches(rows, marks.read_batches([batch - 1] if batch else []))
+        extremes = F.min(sequence), F.max(F.coalesce(sequence, "highest")), F.max("highest")
+        lowest, highest, reached = numbers.agg(*extremes).first()
+        if None not in (lowest, reached) and lowest < reached:
+            raise OutOfOrderError(
+                f"{sequence} {lowest} came after {reached}. Start again in a new folder, and take"
+                " the files that are out of order in one batch."
+            )
+        store(rows, batch)
+        mark = rows.sparkSession.range(1, numPartitions=1).withColumn("highest", F.lit(highest))
+        marks.write(mark, batch)
+
+    return for_each_batch(stream, folder, store_in_order)
+
+
 def upserted(aggregates: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
     """Keep a streaming aggregate in a stored table, writing only the keys that changed."""
     spark = aggregates.sparkSession
@@ -83,23 +118,20 @@ def appended(rows: DataFrame, folder: str) -> LiveTable:
     return LiveTable(spark, [writer], lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def first_arrivals(stream: DataFrame, key: str, order_by: ColumnOrName) -> DataFrame:
-    """Each key's first row, emitted once; null is a key like any other. Needs update mode.
+def first_arrivals(
+    rows: DataFrame, key: str, order_by: ColumnOrName, folder: str, batch: int
+) -> DataFrame:
+    """A batch's first row of each key that no earlier batch had; null is a key like any other.
 
-    ``dropDuplicates`` would keep an arbitrary one of the rows that share a batch. An aggregate
-    picks the right one, but emits it again with every repeat. Spark gives all rows of a batch the
-    same ``current_timestamp``, also on a replay, so a key is new if it has seen only one.
+    Only the keys are remembered, in ``seen`` under ``folder``.
     """
-    row = F.struct(*stream.drop(key).columns)
-    seen = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min_by(row, order_by).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    return seen.where("is_new").select(key, "first.*")
+    keyed = first_per_key(rows, [key], order_by).withColumn("key", F.struct(key))
+    keys = keyed.select("key", F.lit(batch).alias("first_batch"))
+    seen = UpsertTable(rows.sparkSession, f"{folder}/seen", keys.schema, ["key"])
+    earlier = seen.read(before=batch, matching=rows.select(F.struct(key).alias("key")))
+    new = materialize(keyed.join(earlier, "key", "left_anti") if batch else keyed)
+    seen.upsert(new.withColumn("first_batch", F.lit(batch)), batch)
+    return new.drop("key")
 
 
 def accumulate(

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
@@ -74,6 +75,29 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_pat
     assert result.count() > 0
 
 
+@pytest.mark.parametrize("query", NEED_ORDERED_BATCHES, ids=lambda query: query.__name__)
+def test_a_batch_out_of_order_stops_the_stream(spark, awkward_dir, tmp_path, out_dir, query):
+    whole = pq.read_table(f"{awkward_dir}/{SOURCES[query]}.parquet")
+    landing = Landing(tmp_path / "landing", SOURCES[query], awkward_dir)
+    landing.land(whole[len(whole) // 2 :])
+    query(spark, landing.folder, out_dir)
+    landing.land(whole[: len(whole) // 2])
+    with pytest.raises(StreamingQueryException, match=r"OutOfOrderError: \w+ -?\d+ came after"):
+        query(spark, landing.folder, out_dir)
+    assert not list(Path(out_dir).rglob("batch=1"))
+
+
+def test_streams_remember_no_text_and_each_amendment_once(spark, awkward_dir, tmp_path):
+    streams.stream_page_ingest(spark, awkward_dir, f"{tmp_path}/pages")
+    (seen,) = (tmp_path / "pages").rglob("seen/changes")
+    assert spark.read.parquet(str(seen)).columns == ["key", "first_batch", "batch"]
+    streams.stream_amendment_matches(spark, awkward_dir, f"{tmp_path}/matches")
+    (versions,) = (tmp_path / "matches").rglob("versions/changes")
+    stored = tuples(spark.read.parquet(str(versions)), "ingest_seq")
+    assert len(set(stored)) == len(stored) > 0
+    assert not list(tmp_path.rglob("state"))
+
+
 def test_a_running_stream_writes_only_what_changed(spark, empty_dir, tmp_path, out_dir):
     landing = Landing(tmp_path / "landing", "filings", empty_dir)
     batches = [
