@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.network.graph import COMPANY, REGISTRANT, Network, send_along
-from lobbyledger.staging import materialize
+from lobbyledger.operators.joins import MAX_BROADCAST_ROWS, broadcasts_allowed, skew_join
+from lobbyledger.staging import materialize, materialize_table
 
 # The turns that each side takes between two checkpoints. They form one plan, and so share one
 # shuffle of the edges.
@@ -56,27 +57,41 @@ def core_numbers(network: Network) -> DataFrame:
 
     Starting from the degrees, each node repeatedly takes the h-index of its neighbours' values.
     The values only fall, and come to rest at the core numbers (Lü and others, 2016).
+
+    A step recomputes only the neighbours of the nodes that have just changed. Once those are few
+    they are broadcast, and only their edges are shuffled.
     """
     highest_first = Window.partitionBy("target").orderBy(F.desc("core_number"))
 
-    def step(values: DataFrame) -> DataFrame:
+    def h_indexes(edges: DataFrame, values: DataFrame) -> DataFrame:
         return (
-            send_along(network.edges, values)
+            send_along(edges, values.select("node", "core_number"))
             .groupBy("target", F.least("core_number", "target_degree").alias("core_number"))
             .count()
             .withColumn("at_least", F.sum("count").over(highest_first))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.max(F.least("core_number", "at_least")).alias("core_number"))
+            .agg(F.max(F.least("core_number", "at_least")).alias("h_index"))
         )
 
-    firms = network.nodes.where(F.col("node_kind") == REGISTRANT)
-    firms = firms.select("node", F.col("degree").alias("core_number"))
-    earlier_sum, value_sum = None, firms.agg(total("core_number")).first()[0]
-    while value_sum != earlier_sum:
-        # A step leads from one side of the network to the other, so the sides take turns.
-        for _ in range(_TURNS_PER_CHECKPOINT):
-            firms = step(step(firms))
-        firms = materialize(firms)
-        earlier_sum, value_sum = value_sum, firms.agg(total("core_number")).first()[0]
-    values = firms.union(step(firms))
-    return network.describe(values.withColumn("core_number", F.col("core_number").cast("int")))
+    def edges_with(end: str, nodes: DataFrame, at_most: int) -> DataFrame:
+        if at_most <= MAX_BROADCAST_ROWS and broadcasts_allowed(nodes.sparkSession):
+            return network.edges.join(F.broadcast(nodes.toDF(end)), end, "left_semi")
+        return skew_join(network.edges, nodes.toDF(end).distinct(), end, "left_semi")
+
+    values = network.nodes.select("node", "degree", F.col("degree").alias("core_number"))
+    edges, lowered = network.edges, F.least("core_number", "h_index")
+    while True:
+        values = materialize_table(
+            values.join(h_indexes(edges, values), "node", "left").select(
+                "node",
+                "degree",
+                lowered.alias("core_number"),
+                (lowered < F.col("core_number")).alias("changed"),
+            )
+        )
+        changed = values.where("changed")
+        n_neighbours = changed.agg(total("degree")).first()[0]
+        if not n_neighbours:
+            return network.describe(values.select("node", F.col("core_number").cast("int")))
+        neighbours = edges_with("source", changed.select("node"), n_neighbours).select("target")
+        edges = edges_with("target", neighbours, n_neighbours)

@@ -18,6 +18,7 @@ from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.filters import dated, filter_years, labelled, quarterly
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums, top_per_key
+from lobbyledger.staging import materialize
 
 
 def annual_spend(filings: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def sector_leaders(annual: DataFrame, k: int = 5) -> DataFrame:
     Ranking a whole sector would sort it in one task. A leader's earlier place is instead found by
     counting the companies that were ahead of it, so each company meets at most ``k`` leaders.
     """
-    annual = annual.select("sector", "year", "company", "annual_spend_usd")
+    annual = materialize(annual.select("sector", "year", "company", "annual_spend_usd"))
     field = ["sector", "year"]
     leaders = top_per_key(annual, field, [F.desc("annual_spend_usd"), "company"], k, "spend_rank")
     sector_sums = annual.groupBy(field).agg(F.sum("annual_spend_usd").alias("sector_usd"))
