@@ -1,6 +1,6 @@
 """How far the reported amounts can be trusted: amendments, late reports and slipped digits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
@@ -34,13 +34,47 @@ def version_order() -> Column:
     return F.struct("posted_at", "ingest_seq")
 
 
-def amendment_adjusted_spend(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Annual spend with every version of a report counted, and with only the current one."""
+def _listed_versions(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The `report_versions` among each UUID's first row, for the clients that have a company."""
     header = ["client_id", "filing_year", "filing_period", "filing_type", "posted_at"]
     filings = parse_filings(raw).select(
         "ingest_seq", "filing_uuid", *header, "client.name", "lobbying_spend"
     )
-    versions = resolve_entities(report_versions(identified_once(filings)), aliases, "name")
+    return resolve_entities(report_versions(identified_once(filings)), aliases, "name").drop("name")
+
+
+def version_spans(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every posted version of each report, in force from ``posted_at`` until ``replaced_at``.
+
+    ``version_no`` counts a report's versions from 1. The current one has no ``replaced_at``.
+    """
+    posted = _listed_versions(raw, aliases).where(F.col("posted_at").isNotNull())
+    numbered = running_sums(posted, REPORT_KEY, [version_order()], {"version_no": F.lit(1)})
+    successors = numbered.select(
+        *REPORT_KEY,
+        (F.col("version_no") - 1).alias("version_no"),
+        F.col("posted_at").alias("replaced_at"),
+    )
+    spans = numbered.join(successors, [*REPORT_KEY, "version_no"], "left")
+    return spans.drop("version_no_overall")
+
+
+def spend_as_known(spans: DataFrame) -> DataFrame:
+    """Annual spend by the `version_spans` in force, at each month end that has moved it."""
+    usd = F.col("lobbying_spend")
+    takes_effect = spans.select("company", "year", F.last_day("posted_at").alias("as_of"), usd)
+    lapses = spans.select("company", "year", F.last_day("replaced_at"), -usd).dropna()
+    by_month = takes_effect.union(lapses).groupBy("company", "year", "as_of")
+    changes = by_month.agg(F.sum(usd).alias("change_usd"))
+    known = F.sum("change_usd").over(Window.partitionBy("company", "year").orderBy("as_of"))
+    return changes.where(F.col("change_usd") != 0).select(
+        "company", "year", "as_of", known.alias("known_usd"), "change_usd"
+    )
+
+
+def amendment_adjusted_spend(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Annual spend with every version of a report counted, and with only the current one."""
+    versions = _listed_versions(raw, aliases)
     reported = versions.groupBy("company", "year").agg(
         F.count("*").alias("n_filings"), F.sum("lobbying_spend").alias("reported_usd")
     )

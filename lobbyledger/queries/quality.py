@@ -13,6 +13,7 @@ from lobbyledger.queries.shared_sql import (
     FLAT_COLUMNS_SQL,
     UPPER_SQL,
 )
+from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.tables import Tables
 from lobbyledger.staging import new_folder
 
@@ -65,6 +66,16 @@ def amendment_adjusted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(reliability.amendment_adjusted_spend(tables.raw_filings, tables.aliases))
 
 
+def spend_revision_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild annual spend as it was known at each month end, and store every report's versions."""
+    tables = Tables(spark, data_dir)
+    path = f"{out_dir or new_folder(spark, 'revisions')}/versions"
+    spans = write_parquet(reliability.version_spans(tables.raw_filings, tables.aliases), path)
+    return with_doubles(reliability.spend_as_known(spans))
+
+
 def late_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which registrants post late, and so how long a quarter's figures stay incomplete."""
     return reliability.late_filers(Tables(spark, data_dir).raw_filings)
@@ -212,6 +223,33 @@ SELECT company, year, count(*) AS n_filings, count(*) FILTER (NOT is_current) AS
 FROM versions GROUP BY company, year
 """
 
+SPEND_REVISION_HISTORY_SQL = f"""
+WITH {ARCHIVE_SQL},
+versions AS (
+    SELECT *, last_day(posted_at::DATE) AS month FROM (
+        SELECT * FROM delivered WHERE filing_uuid IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY filing_uuid ORDER BY ingest_seq) = 1
+    )
+    WHERE filing_type IN ('report', 'termination', 'amendment') AND company IS NOT NULL
+      AND filing_period IN ('Q1', 'Q2', 'Q3', 'Q4')
+      AND posted_at IS NOT NULL AND client_id IS NOT NULL AND year IS NOT NULL
+),
+months AS (SELECT DISTINCT year, month AS as_of FROM versions),
+in_force AS (
+    SELECT company, year, as_of, usd FROM versions JOIN months USING (year) WHERE month <= as_of
+    QUALIFY row_number() OVER (PARTITION BY client_id, year, filing_period, as_of
+                               ORDER BY posted_at DESC, ingest_seq DESC) = 1
+),
+known AS (
+    SELECT company, year, as_of, coalesce(sum(usd), 0) AS usd
+    FROM (SELECT DISTINCT company, year FROM versions) JOIN months USING (year)
+    LEFT JOIN in_force USING (company, year, as_of) GROUP BY ALL
+)
+SELECT company, year, as_of, usd::DOUBLE AS known_usd,
+       (usd - lag(usd, 1, 0) OVER (PARTITION BY company, year ORDER BY as_of))::DOUBLE AS change_usd
+FROM known QUALIFY change_usd <> 0
+"""
+
 LATE_FILERS_SQL = f"""
 WITH {ARCHIVE_SQL}, {IDENTIFIED_SQL},
 reports AS (
