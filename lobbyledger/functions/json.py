@@ -10,22 +10,11 @@ def decode_object(text: ColumnOrName, struct_type: str) -> Column:
     """Decode ``text`` as ``struct_type``; null unless all of it is one JSON object.
 
     On its own, ``from_json`` returns what it could read of a broken document and ignores anything
-    after the first value. The text is therefore decoded inside an envelope, whose closing member
-    is reached only if the text before it was complete. A tail either breaks the envelope or adds a
-    third member to it.
+    after the first value. The text is therefore first skimmed inside an envelope. That has exactly
+    its own two members only if the text is a complete object and has no tail.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":true}'))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful"}
-    closed = "envelope_closed boolean"
-
-    def content(decoded: Column) -> Column:
-        # A doubtful text has broken syntax or just a member of another type. A pass that skips
-        # over the content fails only on the former.
-        skimmed = F.from_json(envelope, closed, options)
-        sound = decoded["doubtful"].isNull() | skimmed["envelope_closed"]
-        no_tail = F.array_size(F.json_object_keys(envelope)) == 2
-        return F.when(decoded["envelope_closed"] & sound & no_tail, decoded["content"])
-
-    # Going through a one-element array parses the text once for all members.
-    decoded = F.from_json(envelope, f"content {struct_type}, {closed}, doubtful string", options)
-    return F.transform(F.array(decoded), content)[0]
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":{}}'))
+    options = {"allowSingleQuotes": "false"}
+    members = F.map_keys(F.from_json(envelope, "map<string, struct<>>", options))
+    is_whole = members == F.lit(["content", "envelope_closed"])
+    return F.when(is_whole, F.from_json(text, struct_type, options))

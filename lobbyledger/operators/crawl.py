@@ -168,12 +168,12 @@ def crawl_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     ``status`` is ``unknown`` until a landed page has announced a count.
     """
     landing = F.when(F.col("readable"), F.col("response_id"))
-    figures = [F.min_by(name, landing).alias(name) for name in ("announced", "uuids")]
+    figures = [F.min_by(name, landing).alias(name) for name in ("announced", "n_results", "uuids")]
     pages = _summarize_pages(requests, judge_responses(responses, with_uuids=True), *figures)
     listed = pages.select("*", F.posexplode_outer("uuids").alias("place", "uuid"))
     n_repeats = F.count("uuid") - F.count_distinct("uuid")
     chains = listed.groupBy(CHAIN).agg(
-        F.count_if(F.col("uuids").isNotNull() & (or_zero("place") == 0)).alias("n_pages"),
+        F.count_if(F.col("n_results").isNotNull() & (or_zero("place") == 0)).alias("n_pages"),
         (F.count("place") - n_repeats).alias("n_landed"),
         n_repeats.alias("n_repeats"),
         F.max("announced").alias("n_announced"),
