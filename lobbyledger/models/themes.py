@@ -12,7 +12,7 @@ from lobbyledger.functions.vectors import sparse_vector
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.staging import materialize, spread
 
-_PASSES = 10
+_PASSES = 20
 _WORDS_PER_THEME = 8
 
 
@@ -81,7 +81,9 @@ def discover_themes(
             seed=seed,
             maxIter=_PASSES,
             subsamplingRate=1.0,
-            learningOffset=0.01,
+            # An update sees all texts, so it may replace the model instead of nudging it.
+            learningOffset=1.0,
+            learningDecay=0.01,
             optimizeDocConcentration=False,
         ).fit(counted)
         mix = vector_to_array("topicDistribution")

@@ -98,8 +98,8 @@ def recover_chains(
     """Crawl in runs, each of which takes up the chains that the stored ``attempts`` leave open.
 
     No landed page is asked for again, also by a later call with the same ``out_dir``. Runs end
-    after ``max_runs``, or when one gets no response at all; a live service always gives one, so set
-    a number for it. ``source`` must never use a ``response_id`` twice: give `LivePages` a log.
+    after ``max_runs``, or when one gets no new response; a live service always gives one, so set a
+    number for it. A ``response_id`` must always mean the same response: give `LivePages` a log.
 
     This writes `FILING_TABLE` from the pages of all runs, the ``unfinished`` chains, and a report
     of the filings that each run gained.
@@ -116,7 +116,7 @@ def recover_chains(
 
     unfinished = open_chains()
     for batch in islice(count(log.next_batch()), max_runs):
-        responses = source.fetch(unfinished)
+        responses = source.fetch(unfinished).join(log.read(), "response_id", "left_anti")
         if responses.isEmpty():
             break
         log.write(crawl.judge_responses(responses).withColumn("run_no", F.lit(batch + 1)), batch)

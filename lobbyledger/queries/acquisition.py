@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lobbyledger import schemas
 from lobbyledger.config import DEFAULT_STUDY
 from lobbyledger.operators import crawl
 from lobbyledger.plans import acquisition, analysis
@@ -66,7 +67,7 @@ def acquire_filings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     source = RecordedPages(tables.responses)
     out_dir = out_dir or new_folder(spark, "acquisition")
     filings = acquisition.acquire_filings(tables.aliases, DEFAULT_STUDY.years, source, out_dir)
-    return with_doubles(pack_lists(filings))
+    return with_doubles(pack_lists(filings.select(schemas.FILING_COLUMNS)))
 
 
 def recover_failed_chains(

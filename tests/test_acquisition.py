@@ -151,6 +151,15 @@ def test_recovery_goes_on_from_its_stored_attempts(spark, out_dir):
     assert [number for (number,) in attempts] == [1, 2, 3, 5, 6, 7, 8]
 
 
+def test_recovery_from_a_live_service_stores_each_attempt_once(spark, tmp_path, out_dir):
+    answers = {("A", 1): [(200, page(raw_filing(), link=link("A", 2)))], ("A", 2): [(500, None)]}
+    source = LivePages(URL, NO_WAITING, scripted(answers), log_dir=f"{tmp_path}/log")
+    filings = acquisition.recover_chains(alias_table(spark, "A"), [2022], source, out_dir, 2)
+    assert tuples(filings, "filing_uuid", "run_no") == [("u1", 1)]
+    attempts = tuples(spark.read.parquet(f"{out_dir}/attempts"), "run_no", "page_no")
+    assert attempts == [(1, 1), (1, 2), (2, 2)]
+
+
 def test_a_filing_served_twice_leaves_a_chain_short(spark):
     def listing(uuids, link):
         return json.dumps({"count": 4, "next": link, "results": list(map(raw_filing, uuids))})
