@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,10 +140,10 @@ def pack_documents(
     def pack(batches: Batches) -> Batches:
         # A task has one core; the tokenizer would start a thread for each core of the machine.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        packer = SumOfSquaresPacker(capacity, TaskContext.get().partitionId() << 32)
-        encoder, waiting = None, []
+        encoder, packer, waiting = None, None, []
         for block in in_blocks(batches, TEXT_BYTES_PER_STEP):
             encoder = encoder or TextEncoder(definition.value)
+            packer = packer or SumOfSquaresPacker(capacity, block["stream"][0].as_py() << 32)
             ids, bounds = encoder.encode(block["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             new = _cut_pieces(block["doc_id"], ids, doc_tokens, capacity)
@@ -156,7 +155,7 @@ def pack_documents(
         yield from (_top_up(pieces, packer, max_padding) for pieces in waiting)
 
     ordered = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, pack, PIECES)
+    return map_batches(ordered.withColumn("stream", F.spark_partition_id()), pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
