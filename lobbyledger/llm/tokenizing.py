@@ -1,102 +1,84 @@
-"""Token ids from a ``tokenizers`` vocabulary file, with each distinct word encoded only once."""
+"""Token ids from a ``tokenizers`` vocabulary file."""
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from lobbyledger.llm.arrays import (
-    as_numpy,
-    binary_array,
-    bounds_of,
-    flat_bytes,
-    flat_lists,
-    list_array,
-)
+from lobbyledger.llm.arrays import bounds_of
 
-# A task forgets the words that it has encoded once they take this much memory.
-CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 512
-ID_LISTS = pa.list_(pa.uint32())
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters that the libraries' Unicode versions may class differently, and very long runs.
+_UNUSUAL = (
+    r"[^\x{0}-\x{FFFF}\x{1F300}-\x{1FAFF}]|[^\pL\pM\pN\pP\pS\pZ\pC]"
+    r"|[^ \n]{1000}|[\t-\r\x{85}\pZ]{200}"
+)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the tokens spell out the bytes of a text, and none reaches across a word's start."""
-    splitter = definition["pre_tokenizer"] or {}
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]
+    flags = ["lstrip", "rstrip", "single_word"]
     return (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or not all("!" <= c <= "~" for c in token["content"])
-            for token in definition["added_tokens"]
-        )
+        and not any(map(model.get, extras))
+        and not any(token[flag] for token in definition["added_tokens"] for flag in flags)
     )
 
 
-def _is_visible(data: np.ndarray) -> np.ndarray:
-    return (data > 0x20) & (data < 0x7F)
+def _by_ranks(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for ``tiktoken``, if its ids are in the order of its merges."""
+    if not _is_plain_byte_level(definition):
+        return None
+    vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    merged = ["".join(merge).replace(" ", "") for merge in merges]
+    if (np.diff([vocabulary[token] for token in merged]) <= 0).any():
+        return None
+    # The file spells a printable byte as itself, and the others as the characters from 256 on.
+    unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    spelling = dict(enumerate(unprintable, 256))
+    tokens = [token for token in vocabulary if len(token) == 1] + merged
+    return tiktoken.Encoding(
+        "ranks",
+        pat_str=_SPLIT,
+        mergeable_ranks={t.translate(spelling).encode("latin-1"): vocabulary[t] for t in tokens},
+        special_tokens={token["content"]: token["id"] for token in definition["added_tokens"]},
+    )
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for columns of texts.
 
-    A byte-level tokenizer starts a new token at the space before a word. Texts are cut there, so
-    that the tokenizer sees only new words and Arrow does the rest. Other tokenizers see all text.
+    For a plain byte-level vocabulary, ``tiktoken`` finds the same ids in a quarter of the time. It
+    gets all texts for which that is certain, and ``tokenizers`` the rest.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, and the bounds of each text in them."""
-        if not self._by_words:
-            return flat_lists(pa.array(map(self._ids, texts.to_pylist()), ID_LISTS))
-        data, text_bounds = flat_bytes(texts)
-        visible = _is_visible(data)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        cut[text_bounds] = True
-        word_bounds = np.flatnonzero(cut)
-        words = binary_array(data, word_bounds).view(pa.string()).dictionary_encode()
-        ids, id_bounds = flat_lists(self._look_up(words.dictionary).take(words.indices))
-        return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self._definition, self._by_ranks = definition, _by_ranks(json.loads(definition))
 
-    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
-            self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
-        usual = pc.match_substring_regex(new, r"(?s)^ .*[\pL\pN\pP\pS]$")
-        chained, single = new.filter(usual), new.filter(pc.invert(usual))
-        single_ids = pa.array(map(self._ids, single.to_pylist()), ID_LISTS)
-        self._words = pa.concat_arrays([self._words, chained, single])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_chain(chained), single_ids])
-        return self._word_ids.take(pc.index_in(words, self._words))
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-    def _encode_chain(self, words: pa.StringArray) -> pa.ListArray:
-        """Encode words that open with a space and end in none, many to a call.
+    def _ids(self, text: str, is_unusual: bool) -> np.ndarray:
+        if is_unusual or self._by_ranks is None:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, np.uint32)
+        return self._by_ranks.encode_to_numpy(text, allowed_special="all")
 
-        Such words keep their tokens when they are strung together, and the tokens' lengths tell
-        where each word ends.
-        """
-        data, bounds = flat_bytes(words)
-        chains = binary_array(data, np.append(bounds[:-1:WORDS_PER_CALL], len(data)))
-        ids = pa.array(map(self._ids, chains.view(pa.string()).to_pylist()), ID_LISTS).flatten()
-        spelled = bounds_of(self._token_bytes[as_numpy(ids)])
-        return list_array(ids, np.searchsorted(spelled, bounds))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` end to end, and the bounds of each text in them."""
+        unusual = pc.match_substring_regex(texts, _UNUSUAL)
+        ids = list(map(self._ids, texts.to_pylist(), unusual.to_pylist()))
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))

@@ -27,18 +27,25 @@ def fills(pieces):
     return list(filled.values())
 
 
+def assert_encoded_as_by_the_library(texts, name=queries.TOKENIZER_FILE):
+    definition = Path(vocabulary_file(name)).read_text()
+    ids, bounds = tokenizing.TextEncoder(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for text, encoding, start, end in zip(texts, expected, bounds, bounds[1:]):
+        assert ids[start:end].tolist() == encoding.ids, text
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 40_000)
+def test_encoding_of_spaces_contractions_and_special_tokens(name):
     rng = random.Random(1)
     parts = [*"      aZ1'.\n\té漢\x85\xa0\x1c\0", "'ll", "<|endoftext|>", "\N{EM SPACE}", "word"]
-    tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    encoder = tokenizing.TextEncoder(Path(vocabulary_file(name)).read_text())
-    for _ in range(4):
-        texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(400)]
-        ids, bounds = encoder.encode(pa.array(texts))
-        for text, start, end in zip(texts, bounds, bounds[1:]):
-            assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1600)]
+    assert_encoded_as_by_the_library([*texts, " \xa0" * 50_000 + "x", "ab" * 50_000], name)
+
+
+def test_encoding_of_every_character_beside_letters_digits_and_spaces():
+    points = [*range(0xD800), *range(0xE000, 0x10200), *range(0x1F200, 0x1FC00)]
+    assert_encoded_as_by_the_library([f"a{c}'s 1{c}'d\n\n{c}" for c in map(chr, points)])
 
 
 def test_each_placement_minimises_the_sum_of_squares():
@@ -63,7 +70,7 @@ def test_each_placement_minimises_the_sum_of_squares():
 
 def test_every_id_lies_in_one_piece(spark, sample_dir, sample_rows):
     tokenizer = Tokenizer.from_file(vocabulary_file())
-    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    pieces = queries.packed_pieces(spark, sample_dir).coalesce(1).collect()
     assert max(fills(pieces)) == 2048
     for doc_id, text in sample_rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
