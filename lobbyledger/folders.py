@@ -12,7 +12,8 @@ logger = logging.getLogger(__name__)
 _MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -24,7 +25,7 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
@@ -35,14 +36,14 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly under ``path``; none if it does not exist."""
-    files, folder = _locate(spark, path)
+    files, folder = locate(spark, path)
     if not files.exists(folder):
         return []
     return [entry.getPath().getName() for entry in files.listStatus(folder)]
 
 
 def write_file(spark: SparkSession, path: str, text: str = "") -> None:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(text.encode())

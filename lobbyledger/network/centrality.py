@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lobbyledger.functions.numbers import or_zero, total
 from lobbyledger.network.graph import COMPANY, REGISTRANT, Network, send_along
 from lobbyledger.operators.joins import MAX_BROADCAST_ROWS, broadcasts_allowed, skew_join
-from lobbyledger.staging import materialize, materialize_table
+from lobbyledger.staging import materialize, materialize_table, release
 
 # The turns that each side takes between two checkpoints. They form one plan, and so share one
 # shuffle of the edges.
@@ -81,14 +81,14 @@ def core_numbers(network: Network) -> DataFrame:
     values = network.nodes.select("node", "degree", F.col("degree").alias("core_number"))
     edges, lowered = network.edges, F.least("core_number", "h_index")
     while True:
-        values = materialize_table(
-            values.join(h_indexes(edges, values), "node", "left").select(
-                "node",
-                "degree",
-                lowered.alias("core_number"),
-                (lowered < F.col("core_number")).alias("changed"),
-            )
+        updated = values.join(h_indexes(edges, values), "node", "left").select(
+            "node",
+            "degree",
+            lowered.alias("core_number"),
+            (lowered < F.col("core_number")).alias("changed"),
         )
+        values, earlier = materialize_table(updated), values
+        release(earlier)
         changed = values.where("changed")
         n_neighbours = changed.agg(total("degree")).first()[0]
         if not n_neighbours:

@@ -4,12 +4,17 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyledger.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -38,15 +43,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune columns and joins see the true size.
 
     Loops that join a result to itself need this form. A checkpoint inherits the size estimate of
     its plan, and that estimate would be raised to a power on every pass.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table from `materialize_table` that nothing will read again; leave any other."""
+    if path := _own_tables.pop(table, None):
+        files, location = locate(table.sparkSession, path)
+        files.delete(location, True)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -38,3 +39,15 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert session.run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_only_the_library_s_own_tables_are_released(spark, out_dir):
+    spark.range(3).write.parquet(out_dir)
+    given = spark.read.parquet(out_dir)
+    own = staging.materialize_table(given)
+    own_files = [Path(urlsplit(uri).path) for uri in own.inputFiles()]
+    for table in (given, own.limit(1)):
+        staging.release(table)
+    assert own.count() == given.count() == 3
+    staging.release(own)
+    assert own_files and not any(path.exists() for path in own_files)
