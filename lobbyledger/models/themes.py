@@ -10,9 +10,10 @@ from lobbyledger.functions.numbers import ratio, total
 from lobbyledger.functions.text import lower_words, non_empty
 from lobbyledger.functions.vectors import sparse_vector
 from lobbyledger.operators.joins import skew_join
+from lobbyledger.operators.ranking import running_sums
 from lobbyledger.staging import materialize, spread
 
-_PASSES = 20
+_PASSES = 12
 _WORDS_PER_THEME = 8
 
 
@@ -21,10 +22,15 @@ def _telling_words(texts: DataFrame, max_texts: float, n_buckets: int) -> DataFr
     usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     telling = usage.where(F.col("count").between(2, max_texts) & ~F.col("word").isin(stop_words))
-    return telling.withColumn("bucket", F.pmod(F.xxhash64("word"), n_buckets).cast("int"))
+    hashed = telling.withColumn("hash", F.pmod(F.xxhash64("word"), n_buckets))
+    # Only buckets in use get a number. Empty ones would draw the prior's mass from the real words.
+    numbers = running_sums(hashed.select("hash").distinct(), [], ["hash"], {"place": F.lit(1)})
+    bucket = (F.col("place") - 1).cast("int").alias("bucket")
+    return hashed.join(numbers, "hash").select("word", "count", bucket)
 
 
-def _with_features(texts: DataFrame, telling: DataFrame, n_buckets: int) -> DataFrame:
+def _with_features(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    n_buckets = telling.agg(F.max("bucket")).first()[0] + 1
     used = skew_join(texts.select("text_no", F.explode("words").alias("word")), telling, "word")
     listed = used.groupBy("text_no").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     buckets = F.coalesce("buckets", F.array())
@@ -55,8 +61,8 @@ def discover_themes(
 ) -> DataFrame:
     """Learn themes from the issue texts by LDA, and give each theme's spend per year.
 
-    Every text takes part in every pass, with all of its telling words. They are hashed into
-    ``n_buckets`` features, so the model has the same size for any vocabulary. Words in more than
+    Every text takes part in every pass, with all of its telling words. They are hashed into at most
+    ``n_buckets`` features, which bounds the model for any vocabulary. Words in more than
     ``max_word_share`` of the texts are taken for boilerplate.
 
     A filing's spend is divided by its mix of themes, so it adds up across them; the filing itself
@@ -75,7 +81,7 @@ def discover_themes(
         scored = texts.withColumn("mix", F.lit(None).cast("array<double>"))
         names = telling.select(F.col("bucket").alias("theme"), F.col("word").alias("top_words"))
     else:
-        counted = materialize(_with_features(texts, telling, n_buckets))
+        counted = materialize(_with_features(texts, telling))
         model = LDA(
             k=n_themes,
             seed=seed,
