@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger.folders import is_finished, list_names, replacing
-from lobbyledger.operators.joins import can_broadcast
+from lobbyledger.operators.joins import broadcasts_allowed, can_broadcast
 from lobbyledger.staging import materialize
 
 
@@ -100,7 +100,8 @@ class UpsertTable:
             versions = versions.unionByName(self.snapshots.read_batches(snapshot))
         if matching is not None and (snapshot or changes):
             wanted = materialize(matching.distinct())
-            wanted = F.broadcast(wanted) if can_broadcast(wanted) else wanted
+            if broadcasts_allowed(wanted.sparkSession) and can_broadcast(wanted):
+                wanted = F.broadcast(wanted)
             versions = versions.join(wanted, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.keys])
