@@ -81,8 +81,9 @@ class ContextTree:
     @classmethod
     def of(cls, words: np.ndarray, bounds: np.ndarray) -> "ContextTree":
         """The tree of some contexts, which are lists of word hashes with the latest word first."""
-        frequent = np.union1d(words, [BOUNDARY])
-        lengths = np.diff(bounds)
+        # The start of a text is always a node, as its total is also the count of the end token.
+        words, bounds = np.append(words, BOUNDARY), np.append(bounds, bounds[-1] + 1)
+        frequent, lengths = np.unique(words), np.diff(bounds)
         node, edges = np.zeros(len(lengths), np.int64), [np.array([NO_NODE * len(frequent)])]
         for depth in range(lengths.max(initial=0)):
             rows = np.flatnonzero(lengths > depth)

@@ -71,8 +71,10 @@ def patterned(seed, n_words):
     return " ".join(words)
 
 
-def test_scores_equal_those_of_a_tree_built_by_brute_force(spark):
-    training = [(n, patterned(n, 200)) for n in range(60)] + [(60, None), (None, "")]
+@pytest.mark.parametrize("n_texts", [60, 3])
+def test_scores_equal_those_of_a_tree_built_by_brute_force(spark, n_texts):
+    training = [(n, patterned(n, 12_000 // n_texts)) for n in range(n_texts)]
+    training += [(60, None), (None, "")]
     scored = [(n, patterned(n, 300)) for n in range(50, 80)] + odd_rows()
     settings = {"max_depth": 4, "min_probability": 0.002}
     score, weights = brute_force_scorer([text for _, text in training], **settings)
