@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.llm.frames import store
 from lobbyledger.operators.joins import skew_join
+from lobbyledger.staging import release
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -48,7 +49,8 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends = [F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")]
     edges = store(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)).distinct())
+        edges, earlier = store(_small_star(_large_star(edges)).distinct()), edges
+        release(earlier)
     roots = edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

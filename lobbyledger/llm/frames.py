@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lobbyledger.llm.arrays import ROW_BYTES
 from lobbyledger.operators.joins import can_broadcast, skew_join
 from lobbyledger.session import send_code_with_tasks
-from lobbyledger.staging import new_folder
+from lobbyledger.staging import materialize_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -123,8 +123,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read that."""
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    with releasing_shuffles(spark):
+    with releasing_shuffles(rows.sparkSession):
+        if path is None:
+            return materialize_table(rows, compression="zstd")
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

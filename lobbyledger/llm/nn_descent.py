@@ -26,7 +26,7 @@ from lobbyledger.llm.arrays import (
 from lobbyledger.llm.frames import Batches, map_batches, store
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import top_per_key
-from lobbyledger.staging import spread
+from lobbyledger.staging import release, spread
 
 CELLS_PER_STEP = 1 << 20
 _EDGES = "node long, neighbour long, cosine double"
@@ -79,7 +79,8 @@ class Descent:
         """Seed a graph, or add seeds to ``graph``, and refine it until its links settle."""
         graph = self.merge(graph, self.seeds(vectors, seed))
         for _ in range(self.max_rounds):
-            graph = self.merge(graph, self.neighbours_of_neighbours(vectors, graph))
+            graph, earlier = self.merge(graph, self.neighbours_of_neighbours(vectors, graph)), graph
+            release(earlier)
             new, links = graph.where(self.is_link).agg(F.count_if("is_new"), F.count("*")).first()
             if new <= self.min_progress * links:
                 break

@@ -170,15 +170,14 @@ def _by_anchor(stretches: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
             lowest = _sliding_minima(hashes + np.arange(len(hashes)), min_bytes - _ANCHOR_BYTES + 1)
             windows = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
             runs = run_bounds(lowest[windows])
+            places = lowest[windows[runs[:-1]]] % (1 << 31)
+            anchors = phrase_hashes(data, places, places + _ANCHOR_BYTES).view(np.int64)
+            # In periodic text the same anchor comes again and again; those runs are joined.
+            joined = run_bounds(anchors, windows[runs[:-1]] // min_bytes)
+            runs, anchors = runs[joined], anchors[joined[:-1]]
             starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + min_bytes
-            places = lowest[starts] % (1 << 31)
-            yield pa.record_batch(
-                {
-                    **_locate(block, bounds, starts),
-                    "text": substrings(data, starts, ends),
-                    "anchor": phrase_hashes(data, places, places + _ANCHOR_BYTES).view(np.int64),
-                }
-            )
+            parts = {"text": substrings(data, starts, ends), "anchor": anchors}
+            yield pa.record_batch(_locate(block, bounds, starts) | parts)
 
     runs = store(_earliest(map_batches(stretches, cut, f"{_STRETCHES}, anchor long")))
     sizes = runs.groupBy("anchor").count()
