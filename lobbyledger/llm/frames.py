@@ -81,7 +81,7 @@ def map_groups(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    keys: list[str],
+    key: str,
     step: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -89,8 +89,7 @@ def map_cogroups(
     send_code_with_tasks()
     # Spark refuses two sides that have columns from the same source, unless they are named anew.
     right = right.select([F.col(name).alias(name) for name in right.columns])
-    keys = [F.col(key) for key in keys]
-    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(step, schema)
+    return left.groupBy(F.col(key)).cogroup(right.groupBy(F.col(key))).applyInArrow(step, schema)
 
 
 def count_blocks(texts: DataFrame, block_bytes: int) -> int:
@@ -99,15 +98,23 @@ def count_blocks(texts: DataFrame, block_bytes: int) -> int:
     return math.ceil((size or 1) / block_bytes)
 
 
+def deal(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key``, which numbers groups of even size, giving the partitions one in turn.
+
+    Hashing so few groups would give some tasks several times their share.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(partitions, key)
+
+
 def deal_into_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
     """Add a ``block`` number and partition by it.
 
     The number follows from the row alone, so a block that is computed twice, or again after the
     loss of an executor, has the same rows. Steps that group by it share this one shuffle.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(n_blocks)))
-    return numbered.repartition(max(partitions, n_blocks // 64), "block")
+    block = F.pmod(F.xxhash64(*texts.columns), F.lit(n_blocks))
+    return deal(texts.withColumn("block", block), "block")
 
 
 @contextmanager

@@ -187,6 +187,6 @@ class InvertedIndex:
         def search(lists: pa.Table, documents: pa.Table) -> pa.Table:
             return _search_segment(lists, documents, shared.value, slop)
 
-        spans = store(map_cogroups(lists, self.documents, ["segment"], search, _SPANS))
+        spans = store(map_cogroups(lists, self.documents, "segment", search, _SPANS))
         shared.unpersist()
         return spans

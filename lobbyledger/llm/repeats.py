@@ -40,6 +40,7 @@ from lobbyledger.llm.frames import (
     BLOCK_BYTES,
     Batches,
     count_blocks,
+    deal,
     deal_into_blocks,
     document_key,
     map_batches,
@@ -112,7 +113,7 @@ def _repetitive_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) ->
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "shard": keys[bounds[:-1]] >> _PHRASE_BITS,
+                "shard": pa.array(keys[bounds[:-1]] >> _PHRASE_BITS, pa.int32()),
                 "packed": pack_lists(keys % (1 << _PHRASE_BITS), bounds, ascending=True),
             }
         )
@@ -135,10 +136,11 @@ def _repetitive_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) ->
         stretches = substrings(data, first, beyond + min_bytes - 1)
         return pa.table({**_locate(block, bounds, first), "text": stretches})
 
-    parcels = "block long, shard long, packed binary"
+    parcels = "block int, shard int, packed binary"
     blocks = deal_into_blocks(texts.withColumn("offset", F.lit(0)), n_blocks)
-    answers = map_groups(map_groups(blocks, "block", ask, parcels), "shard", answer, parcels)
-    return map_cogroups(blocks, answers, ["block"], cut, _STRETCHES)
+    asked = deal(map_groups(blocks, "block", ask, parcels), "shard")
+    answers = deal(map_groups(asked, "shard", answer, parcels), "block")
+    return map_cogroups(blocks, answers, "block", cut, _STRETCHES)
 
 
 def _earliest(stretches: DataFrame) -> DataFrame:
@@ -211,7 +213,7 @@ def _originals(runs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
         return pa.table({**_locate(shard, bounds, starts), "n_windows": ends - starts})
 
     shard = F.pmod("anchor", F.lit(count_blocks(runs, shard_bytes)))
-    sharded = runs.withColumn("shard", shard).drop("anchor")
+    sharded = deal(runs.withColumn("shard", shard).drop("anchor"), "shard")
     return map_groups(sharded, "shard", search, f"{_DOC}, offset long, n_windows long")
 
 

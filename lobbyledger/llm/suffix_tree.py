@@ -32,6 +32,7 @@ from lobbyledger.llm.frames import (
     Batches,
     broadcast,
     count_blocks,
+    deal,
     deal_into_blocks,
     ids_and_texts,
     map_batches,
@@ -48,8 +49,8 @@ WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
 _Figures = tuple[np.ndarray, Iterable[np.ndarray]]
 
 _COUNTS = "shard long, words binary, nodes binary, counts binary"
-_QUESTIONS = "block long, shard long, words binary, nodes binary"
-_ANSWERS = "block long, shard long, counts binary"
+_QUESTIONS = "block int, shard long, words binary, nodes binary"
+_ANSWERS = "block int, shard long, counts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -156,7 +157,8 @@ def _count(texts: DataFrame, tree: ContextTree, n_shards: int, block_bytes: int)
         numbers = np.full(len(shard.words), rows["shard"][0].as_py())
         return pa.table(_Pairs(numbers, shard.words, shard.nodes).packed(counts=shard.counts))
 
-    return store(map_groups(map_batches(texts, count, _COUNTS), "shard", merge, _COUNTS))
+    by_shard = deal(map_batches(texts, count, _COUNTS), "shard")
+    return store(map_groups(by_shard, "shard", merge, _COUNTS))
 
 
 def _sum_by_node(
@@ -276,15 +278,13 @@ class SuffixTreeModel:
             )
 
         blocks = deal_into_blocks(texts, n_blocks)
+        first_lane = F.col("shard") * n_lanes
         asked = map_groups(blocks, "block", ask, _QUESTIONS)
-        answers = map_cogroups(
-            asked.withColumn("lane", (F.col("block") % n_lanes).cast("int")),
-            self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))),
-            ["shard", "lane"],
-            answer,
-            _ANSWERS,
-        )
-        return map_cogroups(blocks, answers, ["block"], score, _SCORES)
+        asked = deal(asked.withColumn("lane", first_lane + F.col("block") % n_lanes), "lane")
+        lanes = F.explode(F.sequence(first_lane, first_lane + n_lanes - 1))
+        stored = deal(self.counts.withColumn("lane", lanes), "lane")
+        answers = deal(map_cogroups(asked, stored, "lane", answer, _ANSWERS), "block")
+        return map_cogroups(blocks, answers, "block", score, _SCORES)
 
 
 def fit_suffix_tree(
