@@ -4,7 +4,6 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from lobbyledger.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -52,13 +49,13 @@ def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFr
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path, compression=compression)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _own_tables[table] = path
+    table._scratch_path = path
     return table
 
 
 def release(table: DataFrame) -> None:
     """Delete a table from `materialize_table` that nothing will read again; leave any other."""
-    if path := _own_tables.pop(table, None):
+    if path := vars(table).pop("_scratch_path", None):
         files, location = locate(table.sparkSession, path)
         files.delete(location, True)
 
