@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
@@ -46,13 +46,13 @@ def page_ingest(responses: DataFrame, aliases: DataFrame, folder: str) -> LiveTa
     return LiveTable(spark, [writer, *quarantine.writers], table.read)
 
 
-def _join_panes(panes: DataFrame, max_gap: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("client_name").orderBy("first_at")
-    opens_burst = F.col("first_at") > F.lag("last_at").over(in_time) + F.lit(max_gap)
+def _join_runs(runs: DataFrame, max_gap: Column) -> DataFrame:
+    in_time = Window.partitionBy("client_name", "day").orderBy("first_at")
+    opens_burst = F.col("first_at") > F.lag("last_at").over(in_time) + max_gap
     return (
-        panes.withColumn("opens_burst", opens_burst)
+        runs.withColumn("opens_burst", opens_burst)
         .withColumn("burst", F.count_if("opens_burst").over(in_time))
-        .groupBy("client_name", "burst")
+        .groupBy("client_name", "day", "burst")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
@@ -62,6 +62,14 @@ def _join_panes(panes: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
+def _join_panes(panes: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Join panes day by day, and then the runs near midnight, of which a day has two at most."""
+    gap = F.lit(max_gap)
+    daily = _join_runs(panes.withColumn("day", F.to_date("first_at")), gap)
+    is_whole = F.to_date(F.col("first_at") - gap) == F.to_date(F.col("last_at") + gap)
+    return _join_runs(daily.withColumn("day", F.when(is_whole, F.col("day"))), gap).drop("day")
+
+
 def failure_bursts(responses: DataFrame, folder: str, max_gap_s: int = 60) -> LiveTable:
     """Each client name's runs of failed requests that are at most ``max_gap_s`` seconds apart.
 

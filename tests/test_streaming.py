@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut, and wherever they are stopped."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -155,3 +156,14 @@ def test_an_upsert_table_reads_the_same_across_snapshots(spark, out_dir):
     assert table.snapshots.batches() == [2, 5]
     assert [dict(tuples(table.read(before=batch))) for batch in range(8)] == history
     assert len(table.read().inputFiles()) == 2
+
+
+def test_bursts_run_on_over_midnight(spark, tmp_path, out_dir):
+    day = 86_400
+    bursts = [[-121], range(-60, 2 * day + 1, 60), [2 * day + 61, 2 * day + 121], [3 * day - 1]]
+    times = [[rows.START + timedelta(seconds=second) for second in burst] for burst in bursts]
+    failures = [rows.response(status=429, fetched_at=at) for burst in times for at in burst]
+    folder = rows.write_tables(tmp_path / "data", api_responses=failures)
+    found = streams.stream_rate_limit_bursts(spark, folder, out_dir)
+    expected = [(burst[0], burst[-1], len(burst)) for burst in times]
+    assert tuples(found, "first_at", "last_at", "n_rate_limited") == expected
