@@ -9,7 +9,7 @@ from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.filters import dated
 from lobbyledger.operators.ingest import union_batches
-from lobbyledger.staging import materialize
+from lobbyledger.staging import materialize, materialize_table, release
 
 NO_CODE = "(none)"
 
@@ -128,6 +128,7 @@ def issue_agency_bundles(
 
     Bundles grow by one item per pass, and only frequent ones grow (Agrawal and Srikant, 1994).
     Items are taken in descending order, which puts codes first, so no bundle without one is tried.
+    Each pass starts from the bundles that the one before it stored.
     """
 
     def tagged(tag: str, values: Column) -> Column:
@@ -145,14 +146,17 @@ def issue_agency_bundles(
     n_baskets = baskets.agg(total("n_filings")).first()[0]
     support = ratio("n_filings", F.lit(n_baskets))
 
-    bundles = _extend(baskets.withColumn("items", F.array().cast("array<string>")))
-    bundles = bundles.where(F.get("items", 0).startswith("code:"))
-    levels = []
-    for _ in range(max_items):
+    growing, levels = baskets.withColumn("items", F.array().cast("array<string>")), []
+    for n_items in range(1, max_items + 1):
+        bundles = _extend(growing).where(F.element_at("items", -1).startswith("code:"))
         counts = bundles.groupBy("items").agg(F.sum("n_filings").alias("n_filings"))
         frequent = counts.where((F.col("n_filings") >= min_filings) & (support >= min_support))
-        levels.append(materialize(frequent))
-        bundles = _extend(bundles.join(levels[-1], "items", "left_semi"))
+        levels.append(materialize_table(frequent))
+        earlier = growing
+        if n_items < max_items:
+            unfinished = bundles.where(F.size("rest") > 0)
+            growing = materialize_table(unfinished.join(levels[-1], "items", "left_semi"))
+        release(earlier)
     return (
         union_batches(*levels)
         .where(F.size("items") > 1)

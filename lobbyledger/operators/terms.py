@@ -148,6 +148,33 @@ def keyword_hit_audit(filings: DataFrame, terms: DataFrame) -> DataFrame:
     return audit.withColumns({name: or_zero(name) for name in figures})
 
 
+def _count_words(filings: DataFrame, codes: DataFrame) -> DataFrame:
+    """How many filings use each word: per ``topic``, and in all under a null one.
+
+    Every filing also gets the code ``''`` of a topic ``''``, so that each text is split only once.
+    A mark in front keeps the real codes and topics apart from those.
+    """
+
+    def marked(name: Column | str) -> Column:
+        return F.concat(F.lit("+"), name)
+
+    worded = filings.select(
+        "ingest_seq",
+        F.array_append(F.transform(or_empty_list("issue_codes"), marked), "").alias("issue_codes"),
+        F.lit("").alias("specific_issues"),
+        lower_words("specific_issues", min_letters=4).alias("words"),
+    )
+    everything = filings.sparkSession.range(1).select(F.lit(""), F.lit(ISSUE_CODE), F.lit(""))
+    real = codes.select(marked("topic").alias("topic"), "kind", marked("term").alias("term"))
+    return (
+        match_topics(worded, real.union(everything))
+        .select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .agg(F.count("*").alias("n_filings"))
+        .withColumn("topic", F.when(non_empty("topic"), F.substr("topic", F.lit(2))))
+    )
+
+
 def suggest_keywords(
     filings: DataFrame, terms: DataFrame, k: int = 20, min_inside: int = 5, damping: int = 10
 ) -> DataFrame:
@@ -156,15 +183,10 @@ def suggest_keywords(
     Words have four letters or more and hold none of the topic's keywords. The score is the filings
     inside the topic that use the word, over those outside plus ``damping``.
     """
-    word = F.explode(lower_words("specific_issues", min_letters=4)).alias("word")
-    everywhere = filings.select(word).groupBy("word").agg(F.count("*").alias("n_all"))
-    inside = (
-        match_topics(filings, of_kind(terms, ISSUE_CODE))
-        .select("topic", word)
-        .groupBy("topic", "word")
-        .agg(F.count("*").alias("n_inside"))
-        .where(F.col("n_inside") >= min_inside)
-    )
+    counts = materialize_table(_count_words(filings, of_kind(terms, ISSUE_CODE)))
+    n_filings, in_topic = F.col("n_filings"), F.col("topic").isNotNull()
+    everywhere = counts.where(~in_topic).select("word", n_filings.alias("n_all"))
+    inside = counts.where(in_topic & (n_filings >= min_inside)).withColumn("n_inside", n_filings)
     known = of_kind(clean_terms(terms), KEYWORD).withColumnRenamed("topic", "known_topic")
     covered = (F.col("topic") == F.col("known_topic")) & F.col("word").contains(F.col("term"))
     scored = (

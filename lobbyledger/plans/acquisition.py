@@ -16,7 +16,7 @@ from lobbyledger.operators.spend import company_totals
 from lobbyledger.session import run_together
 from lobbyledger.sinks.batches import AppendTable
 from lobbyledger.sinks.files import write_csv, write_filings_csv, write_parquet
-from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_filing_pages, unparseable_pages
+from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_with_rejects
 from lobbyledger.sources.service import PageSource
 from lobbyledger.staging import materialize_table
 
@@ -56,9 +56,13 @@ def plan_resume(
 
 
 def scan_pages(responses: DataFrame, out_dir: str) -> DataFrame:
-    """List the filings on landed pages, and set the unreadable pages aside in ``quarantine``."""
-    write_parquet(unparseable_pages(responses), f"{out_dir}/quarantine")
-    return scan_filing_pages(responses)
+    """List the filings on landed pages, and set the unreadable pages aside in ``quarantine``.
+
+    Each body is read once, and only the unreadable ones are stored.
+    """
+    scanned, is_filing = materialize_table(scan_with_rejects(responses)), F.col("rejected").isNull()
+    write_parquet(scanned.where(~is_filing).select("rejected.*"), f"{out_dir}/quarantine")
+    return scanned.where(is_filing).drop("rejected")
 
 
 def acquire_filings(

@@ -55,6 +55,20 @@ def unparseable_pages(responses: DataFrame) -> DataFrame:
     return answered.where(decode_object("body", "struct<next: string>").isNull())
 
 
+def _decode_filings(answered: DataFrame, text_member: str) -> DataFrame:
+    # Read as text, a JSON number would pass through a double; as a variant it keeps every cent.
+    served = re.sub("(income|expenses): string", r"\1: variant", schemas.PAGE_RESULT)
+    return decode_pages(answered, served.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`"))
+
+
+def _one_per_filing(pages: DataFrame, carried: list[str], elements: Column) -> DataFrame:
+    return (
+        pages.select(*carried, elements.alias("offset", "filing"))
+        .withColumn("filing", F.col("filing").cast(schemas.PAGE_RESULT))
+        .select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
+    )
+
+
 def page_results(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:
     """One nested filing per element of each readable page, with its ``position`` from 1.
 
@@ -64,21 +78,13 @@ def page_results(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) ->
     """
     answered = responses.where(F.col("http_status") == HTTP_OK)
     answered = answered.withColumnRenamed("filing_year", "requested_year")
-    carried = answered.drop("body").columns
-    # Read as text, a JSON number would pass through a double; as a variant it keeps every cent.
-    served = re.sub("(income|expenses): string", r"\1: variant", schemas.PAGE_RESULT)
-    return (
-        decode_pages(answered, served.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`"))
-        .select(*carried, F.posexplode("results").alias("offset", "filing"))
-        .withColumn("filing", F.col("filing").cast(schemas.PAGE_RESULT))
-        .select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
-    )
+    pages = _decode_filings(answered, text_member)
+    return _one_per_filing(pages, answered.drop("body").columns, F.posexplode("results"))
 
 
-def scan_filing_pages(responses: DataFrame) -> DataFrame:
-    """An inventory of landed pages: each filing's typed header fields and the size of its lists."""
+def _inventory(filings: DataFrame, *carried: str) -> DataFrame:
     entities = F.flatten(F.array_compact("lobbying_activities.government_entities"))
-    return page_results(responses).select(
+    return filings.select(
         "response_id",
         "position",
         "filing_uuid",
@@ -90,4 +96,22 @@ def scan_filing_pages(responses: DataFrame) -> DataFrame:
         parse_amount("expenses").alias("expenses"),
         length("lobbying_activities").cast("bigint").alias("n_activities"),
         length(entities).cast("bigint").alias("n_entities"),
+        *carried,
     )
+
+
+def scan_filing_pages(responses: DataFrame) -> DataFrame:
+    """An inventory of landed pages: each filing's typed header fields and the size of its lists."""
+    return _inventory(page_results(responses))
+
+
+def scan_with_rejects(responses: DataFrame) -> DataFrame:
+    """`scan_filing_pages` and `unparseable_pages` from one pass over the bodies.
+
+    An unparseable page is a row with its whole response in ``rejected``, which is otherwise null.
+    """
+    pages = _decode_filings(responses.where(F.col("http_status") == HTTP_OK), ISSUE_TEXT_MEMBER)
+    pages = pages.withColumn("rejected", F.when(~F.col("readable"), F.struct(*responses.columns)))
+    rows = _one_per_filing(pages, ["response_id", "rejected"], F.posexplode_outer("results"))
+    is_empty_page = F.col("position").isNull() & F.col("rejected").isNull()
+    return _inventory(rows.where(~is_empty_page), "rejected")

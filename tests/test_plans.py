@@ -115,3 +115,18 @@ def test_the_exposure_dashboard_filters_before_it_groups(spark, data_root, store
     (plan,) = [plan for plan in stored_plans if "sample_issue" in plan]
     assert re.search(r"\(2\) Filter.*\n.*\nCondition .*specific_issues", plan)
     assert "sector" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("scan_filing_pages", "body"), ("suggest_topic_keywords", "specific_issues")],
+)
+def test_wide_columns_are_read_once(spark, data_root, stored_plans, name, column):
+    result = QUERIES[name](spark, f"{data_root}/sf0.001")
+    scans = re.findall(r"ReadSchema: (.*)", "\n".join([*stored_plans, plan_of(result)]))
+    assert sum(f"{column}:" in scan and "rejected:" not in scan for scan in scans) == 1
+
+
+def test_bundles_grow_from_the_stored_level(spark, data_root, stored_plans):
+    QUERIES["issue_agency_bundles"](spark, f"{data_root}/sf0.001")
+    assert max(len(inputs_of("Generate", [plan])) for plan in stored_plans) == 1
