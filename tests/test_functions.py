@@ -3,6 +3,7 @@
 import json
 import sys
 from decimal import Decimal
+from itertools import product
 from urllib.parse import quote_plus
 
 import numpy as np
@@ -124,3 +125,18 @@ def test_templates_take_only_known_fields(spark):
 def test_an_impossible_study_is_refused(options):
     with pytest.raises(ValueError):
         Study(**options)
+
+
+def test_whole_words_equal_brute_force(spark):
+    def strings(longest):
+        return ["".join(s) for n in range(1, longest + 1) for s in product("a𝐀 <>", repeat=n)]
+
+    def holds(whole, word):
+        padded = f" {whole} "
+        starts = [at for at in range(len(whole)) if whole.startswith(word, at)]
+        borders = [padded[at] + padded[at + len(word) + 1] for at in starts]
+        return any(not any(map(str.isalnum, border)) for border in borders)
+
+    cases = {pair: holds(*pair) for pair in product(strings(4), strings(2))}
+    kind = "struct<whole: string, word: string>"
+    assert_cases(spark, lambda pair: text.holds_whole_word(pair.whole, pair.word), cases, kind)
