@@ -13,8 +13,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by all of its visible ``text``, without a shuffle.
 
     Missing end tags and table parts are implied as in a browser. Scripts, styles, the head and
-    templates are left out, and so is what the ``hidden`` attribute, an inline style, or a rule for
-    a tag, class or id hides. Nothing is judged to be boilerplate: menus and footers stay.
+    templates are left out, and so is what the ``hidden`` attribute, an inline style or the page's
+    style sheets hide. Rules compete by importance, specificity and order; those for pseudo-classes
+    or siblings are ignored. Nothing is judged to be boilerplate: menus and footers stay.
 
     Blocks get lines of their own, with a blank line around paragraphs, headings, lists and tables.
     List items get a bullet or number and hang under it. Table cells are padded into columns.

@@ -5,6 +5,7 @@ import unicodedata
 from itertools import zip_longest
 from typing import NamedTuple
 
+from lobbyledger.llm.html_styles import Step, StyleSheet
 from lobbyledger.llm.html_tree import BLOCKS, HEADINGS, ROW_GROUPS, Element, build_tree, tags
 
 COLUMN_GAP = 2
@@ -24,27 +25,6 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _ON_OWN_LINE = BLOCKS | tags("caption optgroup option")
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|opacity)\s*:\s*([\w.-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
-
-
-def _declarations(source: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(source.lower()))
-
-
-def _read_styles(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The top-level rules by selector. Conditional and nested ones are left out."""
-    rules, selectors = {}, []
-    for text, brace in _CSS_PART.findall(_CSS_COMMENT.sub("", "\n".join(sheets))):
-        if brace == "{":
-            selectors.append(text.rpartition(";")[2])
-        elif selectors:
-            names = selectors.pop()
-            if not selectors and (declared := _declarations(text)):
-                for name in names.split(","):
-                    rules.setdefault(name.strip(), {}).update(declared)
-    return rules
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -111,6 +91,7 @@ class _Inherited(NamedTuple):
     verbatim: bool = False
     in_list: bool = False
     counter: list[int] | None = None
+    selectors: frozenset[Step] = frozenset()
 
 
 class _Cell(NamedTuple):
@@ -158,28 +139,19 @@ def _next_marker(item: Element, counter: list[int] | None) -> str:
 
 
 class _Renderer:
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, styles: StyleSheet):
+        self._styles = styles
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """The element's own style, with the more specific rules over the others."""
-        tag, attributes, style = element.tag, element.attributes, {}
+    def _enter(self, element: Element, state: _Inherited) -> tuple[str, _Inherited]:
+        """The element's ``display`` if it is styled, and what its children inherit."""
+        style, selectors = self._styles.apply(element, state.selectors)
+        tag, attributes = element.tag, element.attributes
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            style["display"] = "none"
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            names.append(f"#{attributes.get('id', '')}")
-            for selector in [tag, *[prefix + name for name in names for prefix in ("", tag)]]:
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
+            style.setdefault("display", "none")
         if tag in _NEVER_SHOWN or style.get("opacity") in ("0", "0.0"):
             style["display"] = "none"
-        return style
-
-    def _enter(self, element: Element, state: _Inherited) -> tuple[str, _Inherited]:
-        """The element's ``display`` if it is styled, and what its children inherit."""
-        style = self._style(element)
+        if selectors != state.selectors:
+            state = state._replace(selectors=selectors)
         if "visibility" in style:
             state = state._replace(visible=style["visibility"] not in ("hidden", "collapse"))
         if "white-space" in style or element.tag in _PREFORMATTED:
@@ -266,4 +238,7 @@ class _Renderer:
 def render_page(page: str) -> str:
     """All text that a browser would show for ``page``, laid out in lines."""
     root, sheets = build_tree(page)
-    return "\n".join(_Renderer(_read_styles(sheets)).lines(root, _Inherited()))
+    styles, selectors = StyleSheet(sheets), frozenset()
+    for outer in (Element("html"), root):
+        _, selectors = styles.apply(outer, selectors)
+    return "\n".join(_Renderer(styles).lines(root, _Inherited(selectors=selectors)))

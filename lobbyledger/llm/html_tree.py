@@ -108,6 +108,8 @@ class _Builder:
             parent.children.append(node)
 
     def start(self, tag: str, source: str = "") -> None:
+        if tag == "body":
+            self.open[0].attributes = _attributes(source) | self.open[0].attributes
         if tag in _SKIPPED or tag in _TABLE_PARTS and not self._find({"table"}, _TABLE_SCOPES):
             return
         if tag in _IMPLIED_ENDS:

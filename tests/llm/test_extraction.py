@@ -25,6 +25,22 @@ LAYOUTS = {
         "<i class='w x'>a</i><i id=y>b</i><b>c</b><p class=x>d",
         "c\n\nd",
     ),
+    "active tab": (
+        "<style>.tabs>.tab.on{display:block}.tabs>.tab{display:none}</style>"
+        "<div class=tabs><p class=tab>a<p class='tab on'>b<p><i class=tab>c</i></div>",
+        "b\n\nc",
+    ),
+    "descendants": (
+        "<style>html .home NAV b{display:none}a:hover b,i+b{display:none}</style>"
+        "<body class=home><nav><i><b>a</b>b</i></nav><a><b>c</b></a>",
+        "b\nc",
+    ),
+    "later rule": ("<style>.b{display:none}.a{display:inline}</style><i class='a b'>a", "a"),
+    "important": (
+        "<style>i{display:none ! important}#x{display:none}[data-off='1']{display:none}</style>"
+        "<i style=display:inline>a</i><b id=x style=display:inline>b</b><b data-off=1>c",
+        "b",
+    ),
     "display": ("<div style=display:inline>a</div>b<i style=display:block>c</i>d", "ab\nc\nd"),
     "nested lists": (
         "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f",
@@ -73,6 +89,11 @@ def test_endless_nesting(part):
     assert render_page(part * 3000 + "&#" + "9" * 5000).count("x") == 3000
 
 
+def test_a_long_selector_on_a_deep_page_is_not_backtracked():
+    rule = "div " * 60 + "b{display:none}"
+    assert render_page(f"<style>{rule}</style><b>a</b>{'<div>' * 100}<b>b</b><i>c</i>") == "a\nc"
+
+
 def test_sample_pages_keep_their_visible_characters(spark, data_dir):
     found = dict(queries.page_texts(spark, data_dir).select("page_id", "text").collect())
     for page in queries.read_table(spark, data_dir, "pages").collect():
