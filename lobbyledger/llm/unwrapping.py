@@ -46,6 +46,8 @@ _MAGIC = re.compile(
     r"|(?P<xz>\xFD7zXZ\x00)|(?P<zstd>\x28\xB5\x2F\xFD)"
 )
 _READABLE = re.compile(r"(?:[\t-\r -~]|[\xC2-\xEF][\x80-\xBF]{1,2}){12}")
+# ASCII in UTF-16 of either byte order, as shells on Windows encode their commands.
+_WIDE = re.compile(r"(?:[\t-\r -~]\x00){11,}+[\t-\r -~]?")
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
@@ -124,6 +126,15 @@ def _without_escapes(layer: Layer) -> Iterator[Layer]:
         yield Layer(plain, layer, "+".join(sorted(kinds)), to_outer)
 
 
+def _from_utf16(layer: Layer) -> Iterator[Layer]:
+    def mapping(origin: int) -> Callable[[int, int], Span]:
+        return lambda start, end: (origin + 2 * start, origin + 2 * end - 1)
+
+    if "\0" in layer.text:
+        for run in _WIDE.finditer(layer.text):
+            yield Layer(run[0][::2], layer, "utf16", mapping(run.start()))
+
+
 def _base64_mapping(run: re.Match, skipped: int, n_bytes: int) -> Callable[[int, int], Span]:
     is_wrapped, origin = "\n" in run[0], run.start() + skipped
 
@@ -145,7 +156,7 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             decoded = binascii.a2b_base64(usable + "==").decode("latin-1")
-            if _READABLE.search(decoded) or _MAGIC.search(decoded):
+            if any(sign.search(decoded) for sign in (_READABLE, _MAGIC, _WIDE)):
                 yield Layer(decoded, layer, "base64", _base64_mapping(run, skipped, len(decoded)))
 
 
@@ -184,5 +195,6 @@ def unwrap(layer: Layer, max_bytes: Callable[[], int]) -> Iterator[Layer]:
     stream or of a base64 run that is wrapped over lines.
     """
     yield from _without_escapes(layer)
+    yield from _from_utf16(layer)
     yield from _from_base64(layer)
     yield from _decompressed(layer, max_bytes)

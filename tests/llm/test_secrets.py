@@ -123,3 +123,12 @@ def test_redaction_changes_nothing_else(spark):
     assert found.dtypes == expected.dtypes
     assert in_any_order(found.collect()) == in_any_order(expected.collect())
     assert not find_secrets(clean)
+
+
+@pytest.mark.parametrize("byte_order", ["le", "be"])
+def test_a_secret_in_utf16_is_traced_to_its_characters(byte_order):
+    wide = "$token = 'made-up-value'; run".encode(f"utf-16-{byte_order}")
+    (bare,) = find_secrets(wide.decode())
+    assert wide[bare.start : bare.end : 2] == b"made-up-value"
+    (encoded,) = find_secrets(f"shell -enc {base64.b64encode(wide).decode()}")
+    assert (encoded.kind, encoded.encodings) == ("assign", ["base64", "utf16"])
