@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyledger.llm.frames import store
+from lobbyledger.folders import list_names
+from lobbyledger.llm.frames import releasing_shuffles
 from lobbyledger.llm.warc import UNKNOWN_DATE, page_heads, page_payload
 from lobbyledger.operators.joins import skew_join
 
@@ -18,8 +19,9 @@ def _digest() -> Column:
 class ContentArchive:
     """Two Parquet tables under ``path``, linked by the SHA-256 ``digest`` of the payload.
 
-    ``payloads`` is written first, so a head never refers to something that is not there. An
-    archive is written once; storing into an existing one raises an error.
+    ``payloads`` is written first, so a head never refers to something that is not there. Storing
+    into an existing archive adds all heads, and only the payloads that it lacks. It takes one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -49,8 +51,11 @@ class ContentArchive:
     def _store(self, heads: DataFrame, payloads: DataFrame) -> None:
         # Copies are told by their bytes, and each task drops its own before the shuffle.
         addressed = payloads.distinct().select(_digest().alias("digest"), "payload")
-        store(addressed, f"{self.path}/payloads")
-        store(heads, f"{self.path}/heads")
+        if list_names(self.spark, f"{self.path}/payloads"):
+            addressed = addressed.join(self.payloads, "digest", "left_anti")
+        with releasing_shuffles(self.spark):
+            for name, rows in [("payloads", addressed), ("heads", heads)]:
+                rows.write.parquet(f"{self.path}/{name}", mode="append", compression="zstd")
 
     def records(self) -> DataFrame:
         """The ``head`` and ``payload`` of every stored record, byte for byte, in no order.

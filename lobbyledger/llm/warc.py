@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyledger.folders import list_names, locate
 from lobbyledger.llm.frames import Batches, map_batches, releasing_shuffles, store, text_or_empty
 from lobbyledger.operators.joins import skew_join
 
@@ -22,6 +23,7 @@ RECORD_END = "\r\n\r\n"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_BATCH = 500
+GZIP_LEVEL = 6
 
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HTTP_MESSAGE = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
@@ -144,15 +146,35 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _gzip_but_last_zero(record: bytes) -> bytes:
+    """A gzip member ends with the top byte of its size: 0 below 16 MB, and in an empty member."""
+    member = gzip.compress(record, GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
-    """Write ``records`` into a new folder of gzipped WARC files.
+    """Write ``records`` into a new folder of ``.warc.gz`` files, each record gzipped on its own.
 
-    Spark's text writer passes bytes through unchanged, and commits each file only when it is whole.
+    A reader can so start at any record. Spark's text writer passes bytes through unchanged, and
+    commits each file only when it is whole. Its line end supplies the last byte of each record.
     """
-    whole = records.select(F.concat("head", "payload").cast("string"))
-    options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "THREE"}
-    with releasing_shuffles(records.sparkSession):
-        whole.write.options(**options).text(path, compression="gzip", lineSep=RECORD_END)
+
+    def compress(batches: Batches) -> Batches:
+        for batch in batches:
+            members = [_gzip_but_last_zero(record.as_py()) for record in batch["record"]]
+            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+    spark = records.sparkSession
+    whole = records.select(F.concat("head", "payload", F.lit(RECORD_END.encode())).alias("record"))
+    members = map_batches(whole, compress, "member binary").select(F.col("member").cast("string"))
+    with releasing_shuffles(spark):
+        members.write.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+    for name in list_names(spark, path):
+        if name.endswith(".txt"):
+            files, written = locate(spark, f"{path}/{name}")
+            _, wanted = locate(spark, f"{path}/{name.removesuffix('.txt')}.warc.gz")
+            if not files.rename(written, wanted):
+                raise OSError(f"Could not rename {written} to {wanted}")
 
 
 def _split_records(stream: BinaryIO, file: str) -> Iterator[tuple[bytes, bytes]]:

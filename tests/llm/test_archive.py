@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import zlib
 from pathlib import Path
 
 import pytest
@@ -90,3 +91,26 @@ def test_a_cut_off_file_is_noticed(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"resource", b"0123456789")[:-8])
     with pytest.raises(Exception, match="cut.warc has a record that is not as long"):
         read_warc_files(spark, str(tmp_path)).collect()
+
+
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [record(b"resource", b"x" * size) for size in (0, 5, 1 << 24, 70_000)]
+    rows = spark.createDataFrame([(whole[:-4], b"") for whole in records], ["head", "payload"])
+    write_warc_files(rows.coalesce(1), f"{tmp_path}/out")
+    (file,) = (tmp_path / "out").glob("part-*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert list(filter(None, members)) == records
+
+
+def test_a_later_crawl_adds_only_the_payloads_that_are_new(spark, out_dir):
+    archive = ContentArchive(spark, out_dir)
+    for crawl in [], [(1, None, LARGE), (2, None, "a")], [(3, None, LARGE), (4, None, "b")]:
+        archive.store_pages(spark.createDataFrame(crawl, PAGES))
+    assert archive.payloads.count() == 3
+    payloads = [row.payload.decode() for row in archive.records().collect()]
+    assert sorted(payloads) == [LARGE, LARGE, "a", "b"]
