@@ -23,7 +23,7 @@ RECORD_END = "\r\n\r\n"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_BATCH = 500
-GZIP_LEVEL = 6
+GZIP_LEVEL = 3
 
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HTTP_MESSAGE = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
@@ -197,6 +197,15 @@ def _split_records(stream: BinaryIO, file: str) -> Iterator[tuple[bytes, bytes]]
         yield header + block[:cut], block[cut:]
 
 
+def _records_in(content: pa.Buffer, file: str) -> Iterator[tuple[bytes, bytes]]:
+    is_gzipped = content[:2].to_pybytes() == b"\x1f\x8b"
+    stream = pa.input_stream(content, compression="gzip" if is_gzipped else None)
+    try:
+        yield from _split_records(io.BufferedReader(stream, 1 << 18), file)
+    except OSError as error:
+        raise ValueError(f"{file} cannot be inflated: {error}") from error
+
+
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``head`` and ``payload`` of each record in the WARC files under ``path``.
 
@@ -207,10 +216,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     def split(batches: Batches) -> Batches:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                if stream.peek(2).startswith(b"\x1f\x8b"):
-                    stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 18)
-                records = _split_records(stream, file)
+                records = _records_in(content.as_buffer(), file)
                 while some := list(islice(records, RECORDS_PER_BATCH)):
                     yield pa.record_batch(list(map(pa.array, zip(*some))), ["head", "payload"])
 

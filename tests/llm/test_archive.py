@@ -114,3 +114,12 @@ def test_a_later_crawl_adds_only_the_payloads_that_are_new(spark, out_dir):
     assert archive.payloads.count() == 3
     payloads = [row.payload.decode() for row in archive.records().collect()]
     assert sorted(payloads) == [LARGE, LARGE, "a", "b"]
+
+
+@pytest.mark.parametrize("ending", [b"", bytes(8)], ids=["cut off", "wrong checksum"])
+def test_a_damaged_gzip_file_is_named(spark, tmp_path, ending):
+    # The damage is made up for the test.
+    member = gzip.compress(record(b"resource", b"0123456789"))
+    (tmp_path / "bad.warc.gz").write_bytes(member + member[:-8] + ending)
+    with pytest.raises(Exception, match="bad.warc.gz cannot be inflated"):
+        read_warc_files(spark, str(tmp_path)).collect()
