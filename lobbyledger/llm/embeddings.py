@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.llm.arrays import as_numpy, portions
+from lobbyledger.llm.bridges import find_bridges
 from lobbyledger.llm.components import label_components, name_components
 from lobbyledger.llm.frames import Batches, map_batches, map_groups, store
 from lobbyledger.llm.nn_descent import CELLS_PER_STEP, Descent, unit_vectors
@@ -125,6 +126,7 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
     links = store(graph.where(descent.is_link).select(*ends).toDF("left", "right").distinct())
     states = graph.where(F.col("place") == 1).select("node", "is_crowded")
     members = store(label_components(nodes, links).join(states, "node", "left").fillna(False))
+    bridges = find_bridges(members, descent.threshold, tile_rows)
 
     sparse = members.where(~F.col("is_crowded"))
     directed = links.toDF("node", "other").union(links.select("right", "left"))
@@ -133,13 +135,19 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
         .join(sparse.select(F.col("node").alias("other"), "copies"), "other")
         .select("node", F.lit(1), "copies")
     )
+    # Components are merged after counting: two tight groups have a core each, but none together.
     degrees = (
         _count_crowded_links(members, descent.threshold, tile_rows)
+        .union(bridges.drop("anchor"))
         .union(listed)
         .groupBy("node")
         .agg(F.sum("n_nodes").alias("n_nodes"), F.sum("n_rows").alias("n_rows"))
     )
-    named = name_components(members.drop("vector"))
+    merged = members.drop("vector")
+    if not bridges.isEmpty():
+        ties = members.select("node", "root").union(bridges.select("node", "anchor"))
+        merged = label_components(merged.drop("root"), ties.toDF("left", "right"))
+    named = name_components(merged)
     return store(named.join(degrees, "node", "left").fillna(0, ["n_nodes", "n_rows"]))
 
 
@@ -180,7 +188,7 @@ def link_near_duplicates(
 
     Two vectors link if their labels are equal and their cosine, in double precision, reaches the
     threshold of ``descent``. Exact copies are searched as one node. A node with more links than its
-    list holds has them counted exactly within its component.
+    list holds has all of them found exactly, and they all count for ``n_links`` and components.
 
     The search may miss links. So ``audit_rows`` random vectors are compared with all others, and
     the search goes on from new seeds until they have ``min_recall`` of their links on average. If

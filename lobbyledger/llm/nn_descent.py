@@ -43,9 +43,12 @@ def unit_vectors(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nda
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _some_of_each(sources: np.ndarray, luck: np.ndarray, limit: int) -> np.ndarray:
-    """The indexes of at most ``limit`` entries for each source, chosen by their ``luck``."""
-    order = np.argsort(sources << 32 | (scramble(luck) >> np.uint64(32)).view(np.int64))
+def _some_of_each(
+    sources: np.ndarray, is_link: np.ndarray, luck: np.ndarray, limit: int
+) -> np.ndarray:
+    """The indexes of at most ``limit`` entries for each source: links first, then by ``luck``."""
+    lots = (scramble(luck) >> np.uint64(32)).view(np.int64)
+    order = np.argsort((sources << 1 | ~is_link) << 32 | lots)
     runs = run_bounds(sources[order])
     return order[np.arange(len(order)) - runs[owners(runs)] < limit]
 
@@ -57,7 +60,8 @@ class Descent:
     Attributes:
         neighbours: The length of a list at first. A list that links have saturated is doubled.
         max_neighbours: Where doubling ends. A node with so many links is *crowded*: it keeps a
-            random sample of them, which ties it to its cluster, and leaves the search.
+            random sample of them, which ties it to its cluster, and leaves the search. Only such
+            nodes lose links that were found, so the caller has to compare them exactly.
         trees: How many random orders of the vectors seed the graph.
         leaf_size: How many vectors that are adjacent in such an order are compared.
         max_rounds: Descent ends sooner once a round adds less than ``min_progress`` of the links.
@@ -196,4 +200,5 @@ class Descent:
                     {"node": nodes[source], "neighbour": nodes[target], "cosine": cosines[wanted]}
                 )
                 luck = scramble(nodes[source]) + nodes[target].view(np.uint64)
-                yield edges.take(_some_of_each(source, luck, self.max_neighbours))
+                is_link = cosines[wanted] >= self.threshold
+                yield edges.take(_some_of_each(source, is_link, luck, self.max_neighbours))

@@ -17,6 +17,11 @@ def table(spark, vectors, labels):
     return spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "0 AS node", "1 AS vector")
 
 
+def nodes(spark, vectors, labels):
+    columns = "vec_id AS node", "label AS space", "embedding AS vector"
+    return table(spark, vectors, labels).selectExpr(*columns)
+
+
 def brute_force(vectors, labels):
     unit = vectors.astype(np.float32).astype(np.float64)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -43,6 +48,27 @@ def test_pairs_copies_and_crowds_equal_brute_force(spark):
     assert found.recall == 1
 
 
+def test_single_links_join_crowds_to_each_other_and_to_outliers(spark):
+    rng = np.random.default_rng(3)
+    # Along an arc: an outlier, a crowd's rim, the crowd, two rims that link, and another crowd.
+    angles = np.repeat([-0.34, -0.16, 0, 0.16, 0.34, 0.5], [1, 1, 300, 1, 1, 300])
+    angles = np.tile(np.append(angles, [0.73] * 50), 3)
+    vectors = rng.normal(size=(len(angles), 48)) * 0.002
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    labels = np.repeat(np.arange(3), len(angles) // 3)
+    expected = brute_force(vectors, labels)
+    assert sum(kept for *_, kept in expected) == 6
+    found = link_near_duplicates(table(spark, vectors, labels), tile_rows=64)
+    assert sorted(found.rows.collect()) == expected
+
+
+def test_a_link_is_not_displaced_by_equally_distant_vectors(spark):
+    vectors = np.kron(np.eye(60), [[1, 0], [1, 0.1]])
+    seeds = Descent(trees=1).seeds(nodes(spark, vectors, np.zeros(120, int)), seed=0)
+    links = seeds.where(Descent().is_link).select("node", "neighbour").collect()
+    assert sorted(links) == [(node, node ^ 1) for node in range(120)]
+
+
 def test_descent_finds_the_links_that_the_seeds_miss(spark, caplog):
     vectors, labels = np.random.default_rng(2).normal(size=(1500, 4)), np.zeros(1500, int)
     truth = np.array([n_links for _, n_links, *_ in brute_force(vectors, labels)])
