@@ -24,7 +24,7 @@ _DEGREES = "node long, n_nodes long, n_rows long"
 
 
 class NearDuplicates(NamedTuple):
-    """The result by row, and the share of the audited vectors' true links that it has."""
+    """The result by row, and its audited recall of links between vectors that are not crowded."""
 
     rows: DataFrame
     recall: float
@@ -121,7 +121,10 @@ def _count_crowded_links(members: DataFrame, threshold: float, tile_rows: int) -
 
 
 def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int) -> DataFrame:
-    """Each node with its ``component_id``, and the ``n_nodes`` and ``n_rows`` linked to it."""
+    """Each node with its ``component_id``, and the ``n_nodes`` and ``n_rows`` linked to it.
+
+    ``n_listed`` counts those of its links that have no crowded end, which only the search can find.
+    """
     ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
     links = store(graph.where(descent.is_link).select(*ends).toDF("left", "right").distinct())
     states = graph.where(F.col("place") == 1).select("node", "is_crowded")
@@ -133,22 +136,24 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
     listed = (
         directed.join(sparse, "node", "left_semi")
         .join(sparse.select(F.col("node").alias("other"), "copies"), "other")
-        .select("node", F.lit(1), "copies")
+        .select("node", F.lit(1), "copies", F.lit(1).alias("n_listed"))
     )
+    counts = ["n_nodes", "n_rows", "n_listed"]
     # Components are merged after counting: two tight groups have a core each, but none together.
     degrees = (
         _count_crowded_links(members, descent.threshold, tile_rows)
         .union(bridges.drop("anchor"))
+        .withColumn("n_listed", F.lit(0))
         .union(listed)
         .groupBy("node")
-        .agg(F.sum("n_nodes").alias("n_nodes"), F.sum("n_rows").alias("n_rows"))
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
     merged = members.drop("vector")
     if not bridges.isEmpty():
         ties = members.select("node", "root").union(bridges.select("node", "anchor"))
         merged = label_components(merged.drop("root"), ties.toDF("left", "right"))
     named = name_components(merged)
-    return store(named.join(degrees, "node", "left").fillna(0, ["n_nodes", "n_rows"]))
+    return store(named.join(degrees, "node", "left").fillna(0, counts))
 
 
 def _true_degrees(nodes: DataFrame, threshold: float, n_probes: int) -> DataFrame:
@@ -190,9 +195,10 @@ def link_near_duplicates(
     threshold of ``descent``. Exact copies are searched as one node. A node with more links than its
     list holds has all of them found exactly, and they all count for ``n_links`` and components.
 
-    The search may miss links. So ``audit_rows`` random vectors are compared with all others, and
-    the search goes on from new seeds until they have ``min_recall`` of their links on average. If
-    ``max_searches`` do not get there, a warning is logged.
+    The search may miss links among the other nodes. So ``audit_rows`` of these are drawn and
+    compared with all of them, and the search goes on from new seeds until they have ``min_recall``
+    of those links on average. Links with a crowded end are left out, as a large group would hide
+    any loss. If ``max_searches`` do not get there, a warning is logged.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths do not link. Each row is a vector of its
@@ -211,13 +217,14 @@ def link_near_duplicates(
         *[F.first(name).alias(name) for name in ("space", "vector")],
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-    truth = _true_degrees(nodes, descent.threshold, audit_rows)
 
     graph = None
     for seed in range(max_searches):
         graph = descent.search(nodes, seed, graph)
         settled = _settle(nodes, graph, descent, tile_rows)
-        found = F.coalesce(F.avg(F.col("n_nodes") / F.col("true_nodes")), F.lit(1.0))
+        sparse = nodes.join(settled.where("is_crowded"), "node", "left_anti")
+        truth = _true_degrees(sparse, descent.threshold, audit_rows)
+        found = F.coalesce(F.avg(F.col("n_listed") / F.col("true_nodes")), F.lit(1.0))
         recall = settled.join(F.broadcast(truth), "node").agg(found).first()[0]
         if recall >= min_recall:
             break

@@ -64,7 +64,8 @@ class Descent:
             nodes lose links that were found, so the caller has to compare them exactly.
         trees: How many random orders of the vectors seed the graph.
         leaf_size: How many vectors that are adjacent in such an order are compared.
-        max_rounds: Descent ends sooner once a round adds less than ``min_progress`` of the links.
+        max_rounds: Descent ends sooner once a round adds less than ``min_progress`` of the links
+            between nodes that are not crowded.
     """
 
     threshold: float = 0.98
@@ -85,7 +86,10 @@ class Descent:
         for _ in range(self.max_rounds):
             graph, earlier = self.merge(graph, self.neighbours_of_neighbours(vectors, graph)), graph
             release(earlier)
-            new, links = graph.where(self.is_link).agg(F.count_if("is_new"), F.count("*")).first()
+            crowded = graph.where("is_crowded AND place = 1").select("node").toDF("neighbour")
+            listed = graph.where(self.is_link & ~F.col("is_crowded"))
+            sought = skew_join(listed, crowded, "neighbour", "left_anti")
+            new, links = sought.agg(F.count_if("is_new"), F.count("*")).first()
             if new <= self.min_progress * links:
                 break
         return graph

@@ -87,6 +87,32 @@ def test_descent_finds_the_links_that_the_seeds_miss(spark, caplog):
     assert search(max_rounds=6) > 0.98
 
 
+def beside_a_crowd(n_ordinary, n_crowded):
+    """Scattered vectors and then near copies, their labels, and the true links of the former."""
+    rng = np.random.default_rng(2)
+    ordinary, crowd = rng.normal(size=(n_ordinary, 4)), rng.normal(1, 0.001, (n_crowded, 4))
+    labels = np.repeat([0, 1], [n_ordinary, n_crowded])
+    truth = np.array([n_links for _, n_links, *_ in brute_force(ordinary, labels[:n_ordinary])])
+    return np.vstack([ordinary, crowd]), labels, truth
+
+
+def test_a_crowd_does_not_hide_missed_links_from_the_audit(spark, caplog):
+    vectors, labels, truth = beside_a_crowd(300, 6000)
+    descent = Descent(neighbours=4, max_neighbours=6, trees=1, leaf_size=8, max_rounds=0)
+    with caplog.at_level(logging.WARNING):
+        found = link_near_duplicates(table(spark, vectors, labels), descent, max_searches=1)
+    n_links = np.array([row.n_links for row in sorted(found.rows.collect())[:300]])
+    assert found.recall < 0.98 and "Audited recall" in caplog.text
+    assert math.isclose(found.recall, np.mean(n_links[truth > 0] / truth[truth > 0]))
+
+
+def test_a_crowd_does_not_end_the_descent_of_the_others(spark):
+    vectors, labels, truth = beside_a_crowd(1500, 20_000)
+    descent = Descent(max_neighbours=12, trees=2, leaf_size=8, max_rounds=6, min_progress=0.01)
+    graph = descent.search(nodes(spark, vectors, labels), seed=0)
+    assert graph.where(descent.is_link).where("node < 1500").count() > 0.98 * truth.sum()
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
