@@ -2,12 +2,10 @@
 
 import inspect
 import math
-import os
+from pathlib import Path
 
 import duckdb
 
-from lobbyledger import schemas
-
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -26,10 +24,9 @@ def statement_of(query):
 
 def connect(data_dir):
     database = duckdb.connect()
-    for name in schemas.TABLES:
-        path = f"{data_dir}/{name}.parquet"
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
