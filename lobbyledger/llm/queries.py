@@ -9,10 +9,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbyledger.llm.aligner import Aligner
+from lobbyledger.llm.alignment import count_links
 from lobbyledger.llm.archive import ContentArchive
 from lobbyledger.llm.decontamination import measure_contamination
 from lobbyledger.llm.embeddings import link_near_duplicates
 from lobbyledger.llm.extraction import extract_text
+from lobbyledger.llm.filter_orders import audit_orders, find_failures
 from lobbyledger.llm.inverted_index import InvertedIndex
 from lobbyledger.llm.language import LanguageIdentifier, fit_languages
 from lobbyledger.llm.packing import pack_documents
@@ -21,9 +24,12 @@ from lobbyledger.llm.secrets import DEFAULT_RULES, scan_secrets
 from lobbyledger.llm.simhash import group_near_duplicates
 from lobbyledger.llm.suffix_tree import fit_suffix_tree
 from lobbyledger.llm.warc import describe_records, read_warc_files, write_warc_files
+from lobbyledger.llm.word_table import WordTokenizer, decode_documents, encode_documents
 from lobbyledger.staging import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 SCORING_FOLDS = 7
 LANGUAGE_FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -42,10 +48,14 @@ def learn_languages(documents: DataFrame) -> LanguageIdentifier:
     return fit_languages(documents.where(~is_held_out(LANGUAGE_FOLDS)))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file. The folder defaults to ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def pack_with_checksums(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces with the CRC-32 of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(documents, os.path.join(folder, TOKENIZER_FILE)).select(
+    """Pieces with the CRC-32 of their ids."""
+    return pack_documents(documents, tokenizer_path(TOKENIZER_FILE, tokenizer_dir)).select(
         "doc_id",
         "start",
         "length",
@@ -156,3 +166,76 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.98 or more, and the group that they form."""
     found = link_near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.rows.withColumn("audited_recall", F.lit(found.recall))
+
+
+def word_token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of its ids and of what they decode to."""
+    tokenizer = WordTokenizer(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = decode_documents(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, at each step of all their 120 orders."""
+    failures = find_failures(read_table(spark, data_dir, "documents"))
+    return audit_orders(failures, read_table(spark, data_dir, "labels"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers line up in each document, and how usual its links are in the corpus."""
+    paths = [tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_TOKENIZER_FILE)]
+    aligned = count_links(read_table(spark, data_dir, "documents"), Aligner(*paths)).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+FILTER_ORDER_AUDIT_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t,
+           regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, concat(
+               if(len(words) < 100, 'A', ''),
+               if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(t, '[A-Z]')) > 10 * length(t), 'C', ''),
+               if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+fates AS (
+    SELECT *, filter_order[step] AS "filter",
+           coalesce([n FOR n IN [1, 2, 3, 4, 5] IF contains(failed, filter_order[n])][1], 6) AS gone
+    FROM judged, steps
+)
+SELECT part, filter_order, step, count(*) FILTER (gone > step) AS kept,
+       count(*) FILTER (gone = step) AS removed,
+       count(*) FILTER (gone < step AND contains(failed, "filter")) AS redundant,
+       count(*) FILTER (failed = "filter") AS unique_fails,
+       count(*) FILTER (gone = step AND good) AS good_lost,
+       count(*) FILTER (gone = step AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, "filter"))::BIGINT AS shapley, "filter"
+FROM fates GROUP BY part, filter_order, step, "filter"
+"""

@@ -18,9 +18,16 @@ _UNUSUAL = (
     r"[^\x{0}-\x{FFFF}\x{1F300}-\x{1FAFF}]|[^\pL\pM\pN\pP\pS\pZ\pC]"
     r"|[^ \n]{1000}|[\t-\r\x{85}\pZ]{200}"
 )
+# A vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
+_SPELLING = dict(enumerate((b for b in range(256) if b == 0x20 or not chr(b).isprintable()), 256))
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def token_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_SPELLING).encode("latin-1")
+
+
+def is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]
     flags = ["lstrip", "rstrip", "single_word"]
@@ -36,20 +43,17 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _by_ranks(definition: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for ``tiktoken``, if its ids are in the order of its merges."""
-    if not _is_plain_byte_level(definition):
+    if not is_plain_byte_level(definition):
         return None
     vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
     merged = ["".join(merge).replace(" ", "") for merge in merges]
     if (np.diff([vocabulary[token] for token in merged]) <= 0).any():
         return None
-    # The file spells a printable byte as itself, and the others as the characters from 256 on.
-    unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    spelling = dict(enumerate(unprintable, 256))
     tokens = [token for token in vocabulary if len(token) == 1] + merged
     return tiktoken.Encoding(
         "ranks",
         pat_str=_SPLIT,
-        mergeable_ranks={t.translate(spelling).encode("latin-1"): vocabulary[t] for t in tokens},
+        mergeable_ranks={token_bytes(token): vocabulary[token] for token in tokens},
         special_tokens={token["content"]: token["id"] for token in definition["added_tokens"]},
     )
 

@@ -19,6 +19,6 @@ def sample_dir(spark, data_root, sample_rows, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def no_rows_dir(spark, data_root, tmp_path_factory):
-    names = ["documents", "benchmark", "pages", "embeddings"]
+    names = ["documents", "benchmark", "pages", "embeddings", "labels"]
     tables = {n: spark.read.parquet(f"{data_root}/sf0.001/{n}.parquet").limit(0) for n in names}
     return save(tmp_path_factory.mktemp("no_rows"), **tables)
