@@ -1,30 +1,45 @@
-"""Finding the records in CSV files whose fields may hold line breaks.
+"""Reading CSV files whose fields may hold line breaks, by as many tasks as their size calls for.
 
 Spark's multi-line reader gives a whole file to one task, and lets one unclosed quote swallow the
-records after it. Here files are read as lines, by as many tasks as their size calls for.
-
-A well-formed record has an even number of quotes. So one that spans lines starts at a line with an
-odd number and ends at the next such line. Those lines are joined only if the result is well formed.
-Otherwise the first stands alone, as a malformed record, and reading goes on with the line after it.
+records after it. Here every split is cut (`csv_splits`), parsed and stored by the task that reads
+it. A prefix scan over one summary per split then numbers the records. Only the lines of records
+that cross from one split into the next are shuffled.
 """
 
+import itertools
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyledger.operators.joins import skew_join
-from lobbyledger.operators.ranking import running_sums
+from lobbyledger.functions import computed_once
+from lobbyledger.functions.text import empty_to_null
+from lobbyledger.operators.joins import broadcasts_allowed, skew_join
+from lobbyledger.session import send_code_with_tasks
+from lobbyledger.sources.csv_splits import Summary, cut_split, settle
 from lobbyledger.staging import materialize_table
 
+Batches = Iterator[pa.RecordBatch]
+
+# A task cuts this much at a time. A longer split, such as a compressed file, counts as several.
+MAX_SPLIT_BYTES = 64 << 20
+# The offsets of this many splits, over 100 TB of files, take about 100 MB as a broadcast.
+_MAX_SPLITS_SENT = 2_000_000
+
 # A field is wholly quoted with inner quotes doubled, or free of commas, quotes and line breaks.
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
-_IN_ORDER = ["file", "block", "line_id"]
 
-
-def _quoted_fields(text: Column) -> Column:
-    closed = F.concat(text, F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
-    return F.when(closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), fields)
+_CANDIDATES = """split_id long, layout long, line long, if_afresh long, if_continuing long,
+    is_loose boolean, raw binary, summary struct<file: long, start: long, state: string>"""
+_SETTLED = """split_id long, split_no long, n_before long,
+    continues boolean, is_continued boolean, n_records long"""
 
 
 def _unquote(field: Column) -> Column:
@@ -34,94 +49,159 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """A record's fields; null unless all are well formed. ``from_csv`` repairs stray quotes."""
-    return F.transform(_quoted_fields(text), _unquote)
+    closed = F.concat(text, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1)
+    return F.transform(F.when(closed.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), fields), _unquote)
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def name_fields(records: DataFrame, names: Sequence[str], header: Column) -> DataFrame:
+    """Replace ``csv_text`` by the fields ``names`` of the ``header``, and ``malformed_text``."""
+    fitting = F.array_size("fields") == F.array_size(header)
 
+    def field(name: str) -> Column:
+        place = F.array_position(header, name).cast("int")
+        return F.when(fitting, empty_to_null(F.get("fields", place - 1))).alias(name)
 
-def _describe_lines(lines: DataFrame) -> DataFrame:
-    """For each line, its number of fields in each role that it could have; null if it cannot."""
-    line, bare, quote = F.col("line"), _without_line_end(F.col("line")), F.lit('"')
-    is_odd = F.regexp_count(line, quote) % 2 == 1
-    roles = {
-        "alone": F.when(~is_odd, bare),
-        "opening": F.when(is_odd, F.concat(line, quote)),
-        "inside": F.when(~is_odd, F.concat(quote, line, quote)),
-        "closing": F.when(is_odd, F.concat(quote, bare)),
-    }
-    sizes = [F.array_size(_quoted_fields(text)).alias(role) for role, text in roles.items()]
-    return lines.select(*_IN_ORDER, "width", is_odd.alias("is_odd"), *sizes)
-
-
-def _joined_spans(counted: DataFrame) -> DataFrame:
-    """The spans that are records, by number. Span ``n`` runs from odd line ``n`` to the next."""
-    is_odd, n_odd = F.col("is_odd"), F.col("n_odd")
-    openers = counted.where(is_odd).select(
-        "file", "width", n_odd.alias("span"), F.col("opening").alias("n_fields"), "is_odd"
-    )
-    others = counted.withColumns(
-        {"span": n_odd - is_odd.cast("int"), "n_fields": F.coalesce("inside", "closing")}
-    )
-    spans = (
-        openers.unionByName(others, allowMissingColumns=True)
-        .groupBy("file", "width", "span")
-        .agg(
-            ((F.count_if(is_odd) == 2) & (F.count("n_fields") == F.count("*"))).alias("sound"),
-            (F.sum(F.col("n_fields") - 1) + 1).alias("n_fields"),
-            F.count_if(F.col("alone") == F.col("width")).alias("n_swallowed"),
-        )
+    return computed_once(records, fields=split_fields(F.col("csv_text"))).select(
+        *records.drop("csv_text").columns,
+        *map(field, names),
+        F.when(~fitting.eqNullSafe(True), F.col("csv_text")).alias("malformed_text"),
     )
-    # Lines with the wrong number of fields are one bad record too, unless that hides good ones.
-    fitting = (F.col("n_fields") == F.col("width")) | (F.col("n_swallowed") == 0)
-    sound = spans.where(F.col("sound") & fitting).select("span")
 
-    # Consecutive spans share a line. The earlier one gets it, so every other span of a run counts.
-    runs = running_sums(sound, [], ["span"], {"place": F.lit(1)})
-    runs = runs.select("span", (F.col("span") - F.col("place")).alias("run"))
-    placed = skew_join(runs, runs.groupBy("run").agg(F.min("span").alias("first")), "run")
-    return placed.where((F.col("span") - F.col("first")) % 2 == 0).select("span")
+
+def _by_split(batches: Batches) -> Iterator[tuple[tuple[str, int], Iterator[pa.Array]]]:
+    """The file and the start of each split that a task reads, and its lines in portions."""
+
+    def portions() -> Iterator[tuple[tuple[str, int], pa.Array]]:
+        for batch in batches:
+            ends = [pc.run_end_encode(batch[key]).run_ends.tolist() for key in ("file", "start")]
+            for first, end in itertools.pairwise(sorted({0}.union(*ends))):
+                split = batch["file"][first].as_py(), batch["start"][first].as_py()
+                yield split, batch["line"][first:end]
+
+    for split, found in itertools.groupby(portions(), itemgetter(0)):
+        yield split, map(itemgetter(1), found)
+
+
+def _first_lines(batches: Batches) -> Batches:
+    for (file, _), portions in _by_split(batches):
+        yield pa.record_batch({"file": [file], "line": next(portions)[:1]})
+
+
+def _read_headers(lines: DataFrame, required: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The names in each file's first line, in order. Spark lists as many files to plan a scan."""
+    firsts = lines.where(F.col("start") == 0).mapInArrow(_first_lines, "file string, line binary")
+    found = firsts.select("file", split_fields(_as_record(F.col("line"))).alias("names"))
+    headers = {}
+    for file, names in sorted(found.collect()):
+        if missing := [name for name in required if name not in (names or [])]:
+            raise ValueError(f"The header of {file} lacks {', '.join(missing)}")
+        headers[file] = tuple(names)
+    return headers
+
+
+def _bounded(portions: Iterator[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
+    held = []
+    for portion in filter(len, portions):
+        held.append(portion)
+        if sum(part.nbytes for part in held) >= max_bytes:
+            yield pa.concat_arrays(held)
+            held = []
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def _cut_splits(
+    batches: Batches, files: Mapping[str, tuple[int, int]], widths: Sequence[int], max_bytes: int
+) -> Batches:
+    split_ids = itertools.count(TaskContext.get().partitionId() << 32)
+    for (file, start), portions in _by_split(batches):
+        file_no, layout = files[file]
+        if start == 0:
+            portions = itertools.chain([next(portions)[1:]], portions)
+        for lines, split_id in zip(_bounded(portions, max_bytes), split_ids):
+            cut = cut_split(lines, widths[layout])
+            size, state = len(cut.texts), json.dumps(cut.summary)
+            summary = pa.array([{"file": file_no, "start": start, "state": state}])
+            yield pa.record_batch(
+                {
+                    "split_id": pa.repeat(split_id, size),
+                    "layout": pa.repeat(layout, size),
+                    "line": cut.lines,
+                    "if_afresh": cut.places[0],
+                    "if_continuing": cut.places[1],
+                    "is_loose": cut.is_loose,
+                    "raw": cut.texts,
+                    "summary": pa.concat_arrays([summary, pa.nulls(size - 1, summary.type)]),
+                }
+            )
+
+
+def _scan_summaries(batches: Batches, widths: Sequence[int]) -> Batches:
+    summaries, n_before = itertools.chain.from_iterable(map(pa.RecordBatch.to_pylist, batches)), 0
+    for (_, layout), found in itertools.groupby(summaries, itemgetter("file", "layout")):
+        states = {row["split_id"]: Summary(*json.loads(row["state"])) for row in found}
+        rows = []
+        for split_id, settled in zip(states, settle(list(states.values()), widths[layout])):
+            where = {"split_id": split_id, "split_no": len(rows), "n_before": n_before}
+            rows.append(where | settled._asdict())
+            n_before += settled.n_records
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _as_record(raw: Column) -> Column:
+    text = raw.cast("string")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def read_records(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """``record_no``, ``csv_text`` and the file's ``header`` names, for the files under ``path``.
+def read_fields(
+    spark: SparkSession, path: str, names: Sequence[str], max_split_bytes: int = MAX_SPLIT_BYTES
+) -> DataFrame:
+    """``record_no``, and what `name_fields` gives, for the records of the files under ``path``.
 
-    Records are numbered from 1 in the order of the file names. Lines end with LF or CR LF.
+    Records are numbered from 1 in the order of the file names. Lines end with LF or CR LF. The
+    result does not depend on where the files are split.
 
     Raises:
-        ValueError: If the first line of a file lacks one of the ``required`` names.
+        ValueError: If the first line of a file lacks one of the ``names``.
     """
-    lines = materialize_table(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    firsts = lines.where(F.col("block") == 0).groupBy("file").agg(F.min("line_id").alias("line_id"))
-    names = split_fields(_without_line_end(F.col("line"))).alias("header")
-    headers = lines.join(materialize_table(firsts), "line_id", "left_semi")
-    headers = materialize_table(headers.select("file", F.col("line_id").alias("header_id"), names))
-    missing = F.array_except(F.lit(required), F.coalesce("header", F.array()))
-    if lacking := headers.where(F.size(missing) > 0).select("file", missing).first():
-        raise ValueError(f"The header of {lacking[0]} lacks {', '.join(lacking[1])}")
-
-    body = skew_join(lines, headers, "file").where(F.col("line_id") != F.col("header_id"))
-    described = materialize_table(_describe_lines(body.withColumn("width", F.size("header"))))
-    counted = running_sums(described, [], _IN_ORDER, {"n_odd": F.col("is_odd").cast("int")})
-    counted = materialize_table(counted)
-    joined = materialize_table(_joined_spans(counted))
-    continues = F.col("n_odd") - F.col("is_odd").cast("int") == F.col("span")
-    marked = skew_join(counted, joined, continues, "left").select(*_IN_ORDER, "span")
-    numbered = running_sums(marked, [], _IN_ORDER, {"record_no": F.isnull("span").cast("int")})
-
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
-    records = (
-        lines.join(numbered.select("line_id", "record_no"), "line_id")
-        .groupBy("record_no", "file")
-        .agg(F.array_join(parts, "\n").alias("csv_text"))
-        .withColumn("csv_text", _without_line_end(F.col("csv_text")))
+    send_code_with_tasks()
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary").alias("line"),
     )
-    return skew_join(records, headers, "file").select("record_no", "csv_text", "header")
+    headers = _read_headers(lines, names)
+    layouts = sorted({tuple(names), *headers.values()})
+    files = {file: (n, layouts.index(header)) for n, (file, header) in enumerate(headers.items())}
+    widths = list(map(len, layouts))
+
+    def parse(rows: DataFrame) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(layouts)), "array<array<string>>")
+        records = rows.withColumn("csv_text", _as_record(F.col("raw"))).drop("raw")
+        return name_fields(records, names, F.get(listed, F.col("layout").cast("int")))
+
+    cut = partial(_cut_splits, files=files, widths=widths, max_bytes=max_split_bytes)
+    loose = F.when(F.col("is_loose"), F.col("raw").cast("string"))
+    stored = materialize_table(parse(lines.mapInArrow(cut, _CANDIDATES).withColumn("loose", loose)))
+
+    summaries = stored.select("summary.*", "split_id", "layout").where(F.col("file").isNotNull())
+    in_order = summaries.repartition(1).sortWithinPartitions("file", "start", "split_id")
+    scan = partial(_scan_summaries, widths=widths)
+    splits = materialize_table(in_order.mapInArrow(scan, _SETTLED))
+    n_splits, any_crossed = splits.coalesce(1).agg(F.count("*"), F.bool_or("continues")).first()
+    if broadcasts_allowed(spark) and n_splits <= _MAX_SPLITS_SENT:
+        splits = F.broadcast(splits)
+
+    place = F.when(F.col("continues"), F.col("if_continuing")).otherwise(F.col("if_afresh"))
+    crosses = (place == 0) | (F.col("is_continued") & (place >= F.col("n_records")))
+    numbered = skew_join(stored, splits, "split_id").where(place >= 0)
+    numbered = numbered.withColumn("record_no", F.col("n_before") + F.least(place, "n_records"))
+    columns = ["record_no", *names, "malformed_text"]
+    whole = numbered.where(~crosses).select(columns)
+    if not any_crossed:
+        return whole
+    parts = F.sort_array(F.collect_list(F.struct("split_no", "line", "loose")))["loose"]
+    joined = numbered.where(crosses).groupBy("record_no", "layout")
+    joined = joined.agg(F.array_join(parts, "\n").alias("raw"))
+    return whole.union(materialize_table(parse(joined).select(columns)))

@@ -5,30 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
-from lobbyledger.functions import computed_once
 from lobbyledger.functions.lists import unpack
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
-from lobbyledger.functions.text import empty_to_null
-from lobbyledger.sources.csv_lines import read_records, split_fields
+from lobbyledger.sources.csv_lines import name_fields, read_fields
 from lobbyledger.staging import materialize_table
 
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
 
-def _split_records(records: DataFrame) -> DataFrame:
-    fitting = F.array_size("fields") == F.array_size("header")
-
-    def field(name: str) -> Column:
-        place = F.array_position("header", name).cast("int")
-        return F.when(fitting, empty_to_null(F.get("fields", place - 1))).alias(name)
-
-    return computed_once(records, fields=split_fields(F.col("csv_text"))).select(
-        "record_no",
-        *map(field, schemas.FILING_COLUMNS),
-        F.when(~fitting.eqNullSafe(True), F.col("csv_text")).alias("malformed_text"),
-    )
-
-
 def read_pull(spark: SparkSession, pull: DataFrame | str) -> DataFrame:
     """Parse a pull once, into ``record_no``, the ten fields as text, and ``malformed_text``.
 
@@ -38,11 +22,11 @@ def read_pull(spark: SparkSession, pull: DataFrame | str) -> DataFrame:
     Raises:
         ValueError: If a file's header lacks one of the ten names.
     """
+    names = schemas.FILING_COLUMNS
     if isinstance(pull, DataFrame):
-        records = pull.withColumn("header", F.lit(schemas.FILING_COLUMNS))
-    else:
-        records = read_records(spark, pull, schemas.FILING_COLUMNS)
-    return materialize_table(_split_records(records))
+        records = pull.select("record_no", "csv_text")
+        return materialize_table(name_fields(records, names, F.lit(names)))
+    return read_fields(spark, pull, names)
 
 
 def is_malformed() -> Column:

@@ -1,10 +1,13 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lobbyledger.session import build_session
 from lobbyledger.sources.tables import Tables
 from tests.awkward import awkward_tables
+from tests.plans import plan_of
 from tests.rows import write_tables
 
 
@@ -69,6 +72,25 @@ def spread_out(configure):
     )
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of everything that is checkpointed or written while the test runs."""
+    plans = []
+
+    def recording(method, rows_of):
+        def record(self, *args, **options):
+            plans.append(plan_of(rows_of(self)))
+            return method(self, *args, **options)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
+    for name in ("parquet", "csv", "json", "text"):
+        method = recording(getattr(DataFrameWriter, name), lambda writer: writer._df)
+        monkeypatch.setattr(DataFrameWriter, name, method)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
