@@ -5,16 +5,38 @@ from pyspark.sql import functions as F
 
 from lobbyledger.functions import ColumnOrName
 
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_fault"}
 
-def decode_object(text: ColumnOrName, struct_type: str) -> Column:
-    """Decode ``text`` as ``struct_type``; null unless all of it is one JSON object.
 
-    On its own, ``from_json`` returns what it could read of a broken document and ignores anything
-    after the first value. The text is therefore first skimmed inside an envelope. That has exactly
-    its own two members only if the text is a complete object and has no tail.
-    """
+def _skim_and_decode(text: ColumnOrName, struct_type: str) -> Column:
+    """The envelope has exactly its own two members only if the text is one complete object."""
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"envelope_closed":{}}'))
-    options = {"allowSingleQuotes": "false"}
-    members = F.map_keys(F.from_json(envelope, "map<string, struct<>>", options))
+    members = F.map_keys(F.from_json(envelope, "map<string, struct<>>", _OPTIONS))
     is_whole = members == F.lit(["content", "envelope_closed"])
-    return F.when(is_whole, F.from_json(text, struct_type, options))
+    return F.when(is_whole, F.from_json(text, struct_type, _OPTIONS))
+
+
+def decode_object(text: ColumnOrName, struct_type: str, lenient: bool = True) -> Column:
+    """Decode ``text`` as ``struct_type`` in one pass; null unless all of it is one JSON object.
+
+    On its own, ``from_json`` returns what it could read of a broken document and ignores anything
+    after the first value. The text is therefore read in a list, between two seals that hold its
+    hash. It cannot forge those, so it is one whole value if they come out as its two neighbours.
+
+    The parser reports bad syntax and a member of the wrong type alike. If ``lenient``, such texts
+    alone are read again to tell the two apart, and a wrong member is null instead of the object.
+    """
+    text_hash = F.xxhash64(text)
+    seal = F.concat(F.lit('{"_seal":'), text_hash.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"sealed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    element_type = struct_type.replace("struct<", "struct<_seal: bigint, ", 1)
+    read = F.from_json(envelope, f"sealed array<{element_type}>, _fault string", _OPTIONS)
+
+    def content(found: Column) -> Column:
+        before, value, after = (F.get(found["sealed"], place) for place in range(3))
+        is_sealed = (before["_seal"] == text_hash) & (after["_seal"] == text_hash)
+        decoded = F.when(found["_fault"].isNull(), F.when(is_sealed, value.dropFields("_seal")))
+        return decoded.otherwise(_skim_and_decode(text, struct_type)) if lenient else decoded
+
+    # Going through a one-element array parses the text once, however often the result is used.
+    return F.transform(F.array(read), content)[0]

@@ -25,6 +25,7 @@ from lobbyledger.sources.pages import (
     HTTP_OK,
     HTTP_RATE_LIMITED,
     ISSUE_TEXT_MEMBER,
+    decode_filings,
     decode_pages,
     page_results,
 )
@@ -56,23 +57,34 @@ def first_requests(aliases: DataFrame, years: list[int]) -> DataFrame:
     return names.select("client_name", year, F.lit(1).alias("page_no"))
 
 
+def _with_verdicts(decoded: DataFrame) -> DataFrame:
+    verdicts = {
+        "leads_on": non_empty("next"),
+        "announced": F.col("count").try_cast("bigint"),
+        "n_results": F.when(F.col("readable"), length("results")).cast("bigint"),
+    }
+    return decoded.withColumns(verdicts).drop("count", "next")
+
+
 def judge_responses(responses: DataFrame, with_uuids: bool = False) -> DataFrame:
     """Add what a crawl needs to know of each body, unless that is there already.
 
     That is whether it is ``readable`` and ``leads_on``, the count that it ``announced``, its
     ``n_results`` and, if asked for, their ``uuids``.
     """
-    if "readable" in responses.columns and not with_uuids:
-        return responses
-    verdicts = {
-        "leads_on": non_empty("next"),
-        "announced": F.col("count").try_cast("bigint"),
-        "n_results": F.when(F.col("readable"), length("results")).cast("bigint"),
-        **({"uuids": F.col("results.filing_uuid")} if with_uuids else {}),
-    }
-    members = "filing_uuid: string" if with_uuids else ""
-    decoded = decode_pages(responses.drop("readable"), f"struct<{members}>")
-    return decoded.withColumns(verdicts).drop("count", "next", "results")
+    if "readable" not in responses.columns or (with_uuids and "results" not in responses.columns):
+        decoded = decode_pages(responses.drop("readable"), "struct<filing_uuid: string>")
+        responses = _with_verdicts(decoded)
+    uuids = {"uuids": F.col("results.filing_uuid")} if with_uuids else {}
+    return responses.withColumns(uuids).drop("results")
+
+
+def typed_responses(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:
+    """The verdicts of `judge_responses` and the typed ``results``, from one parse of each body.
+
+    Once this is stored, no later step reads a body.
+    """
+    return _with_verdicts(decode_filings(responses.drop("readable", "results"), text_member))
 
 
 def _summarize_pages(requests: DataFrame, responses: DataFrame, *figures: Column) -> DataFrame:
@@ -193,7 +205,7 @@ def found_filings(
     """Every paid filing on the ``accepted`` pages, flattened and labelled, repeats included.
 
     ``accepted`` has the request, ``response_id`` and ``n_results`` of each page, and any columns to
-    carry along. ``pages`` has the bodies, which are flattened before they meet it.
+    carry along. ``pages`` has their results or bodies, which are flattened before they meet it.
 
     A filing takes the company of the request that found it, whatever client it names.
     ``ingest_seq`` counts the results by alias listing, requested year, page and place on the page.
@@ -202,8 +214,9 @@ def found_filings(
     in_order = ["alias_rank", "filing_year", "page_no"]
     labelled = skew_join(accepted, owners, "client_name")
     counted = running_sums(labelled, [], in_order, {"reached": F.col("n_results")})
-    bodies = pages.select("response_id", "http_status", "body")
-    paid = flatten_filings(drop_zero_spend(parse_filings(page_results(bodies, text_member))))
+    content = "results" if "results" in pages.columns else "body"
+    served = page_results(pages.select("response_id", "http_status", content), text_member)
+    paid = flatten_filings(drop_zero_spend(parse_filings(served)))
     ingest_seq = F.col("reached") - F.col("n_results") + F.col("position")
     return paid.join(counted.drop(*PAGE), "response_id").withColumns(
         {"ingest_seq": ingest_seq, "posted_at": F.lit(None).cast("timestamp_ntz")}

@@ -33,15 +33,17 @@ class Crawl:
     failures: DataFrame
 
 
-def crawl_pages(requests: DataFrame, source: PageSource, out_dir: str) -> Crawl:
+def crawl_pages(
+    requests: DataFrame, source: PageSource, out_dir: str, text_member: str = ISSUE_TEXT_MEMBER
+) -> Crawl:
     """Follow each request's chain, and store the ``responses``, the ``walk`` and its ``failures``.
 
     ``requests`` holds one row per chain: the first pages, or the work list of `plan_resume`.
-    Bodies are judged and landed in one pass, the good ones in ``responses/readable=true``, and the
-    walk reads only the verdicts.
+    Each body is parsed once, and landed with its verdicts and typed ``results``, the good ones in
+    ``responses/readable=true``. The walk reads only the verdicts.
     """
-    judged = crawl.judge_responses(source.fetch(requests))
-    responses = write_parquet(judged, f"{out_dir}/responses", partition_by="readable")
+    typed = crawl.typed_responses(source.fetch(requests), text_member)
+    responses = write_parquet(typed, f"{out_dir}/responses", partition_by="readable")
     walk = write_parquet(crawl.walk_chains(requests, responses), f"{out_dir}/walk")
     failures = write_parquet(walk.where(F.col("outcome") != crawl.OK), f"{out_dir}/failures")
     return Crawl(walk, responses.where("readable"), failures)
@@ -80,8 +82,8 @@ def acquire_filings(
     ``ingest_seq``; with ``sort_pull`` its records keep that order, at the price of a full sort.
     """
     spark = aliases.sparkSession
-    crawled = crawl_pages(crawl.first_requests(aliases, years), source, out_dir)
-    found = crawl.filings_from_pages(crawled.walk, crawled.pages, aliases, text_member)
+    crawled = crawl_pages(crawl.first_requests(aliases, years), source, out_dir, text_member)
+    found = crawl.filings_from_pages(crawled.walk, crawled.pages, aliases)
     filings = write_parquet(found, f"{out_dir}/{FILING_TABLE}")
     pull = filings.orderBy("ingest_seq") if sort_pull else filings
     totals = company_totals(filings).orderBy(F.desc("total_spend_usd"), "company")
@@ -112,7 +114,7 @@ def recover_chains(
         The filing table, with the ``response_id`` and ``run_no`` that landed each row.
     """
     spark, requests = aliases.sparkSession, crawl.first_requests(aliases, years)
-    schema = StructType.fromDDL(f"{schemas.JUDGED_RESPONSES}, run_no int")
+    schema = StructType.fromDDL(f"{schemas.TYPED_RESPONSES}, run_no int")
     log = AppendTable(spark, f"{out_dir}/attempts", schema)
 
     def open_chains() -> DataFrame:
@@ -123,7 +125,7 @@ def recover_chains(
         responses = source.fetch(unfinished).join(log.read(), "response_id", "left_anti")
         if responses.isEmpty():
             break
-        log.write(crawl.judge_responses(responses).withColumn("run_no", F.lit(batch + 1)), batch)
+        log.write(crawl.typed_responses(responses).withColumn("run_no", F.lit(batch + 1)), batch)
         unfinished = open_chains()
 
     landed = log.read().where("readable")

@@ -46,6 +46,7 @@ API_ATTEMPTS = """
 API_RESPONSES = f"response_id bigint, {API_ATTEMPTS}"
 JUDGED_RESPONSES = f"""{API_RESPONSES},
     readable boolean, leads_on boolean, announced bigint, n_results bigint"""
+TYPED_RESPONSES = f"{JUDGED_RESPONSES}, results array<{PAGE_RESULT}>"
 
 PULL_RECORDS = "record_no bigint, csv_text string"
 COMPANY_ALIASES = "alias_rank bigint, company string, alias string"

@@ -45,7 +45,7 @@ def decode_pages(responses: DataFrame, result_type: str) -> DataFrame:
         F.col("page").isNotNull().alias("readable"),
         "page.count",
         "page.next",
-        F.coalesce("page.results", one_by_one).alias("results"),
+        F.when(F.col("page").isNotNull(), F.coalesce("page.results", one_by_one)).alias("results"),
     )
 
 
@@ -55,31 +55,35 @@ def unparseable_pages(responses: DataFrame) -> DataFrame:
     return answered.where(decode_object("body", "struct<next: string>").isNull())
 
 
-def _decode_filings(answered: DataFrame, text_member: str) -> DataFrame:
+def decode_filings(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:
+    """`decode_pages` with whole filings as ``results``, in the shape of `schemas.PAGE_RESULT`.
+
+    ``text_member`` names the member in which the service gives an activity's free text.
+    """
     # Read as text, a JSON number would pass through a double; as a variant it keeps every cent.
     served = re.sub("(income|expenses): string", r"\1: variant", schemas.PAGE_RESULT)
-    return decode_pages(answered, served.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`"))
+    pages = decode_pages(responses, served.replace(ISSUE_TEXT_MEMBER, f"`{text_member}`"))
+    return pages.withColumn("results", F.col("results").cast(f"array<{schemas.PAGE_RESULT}>"))
 
 
 def _one_per_filing(pages: DataFrame, carried: list[str], elements: Column) -> DataFrame:
-    return (
-        pages.select(*carried, elements.alias("offset", "filing"))
-        .withColumn("filing", F.col("filing").cast(schemas.PAGE_RESULT))
-        .select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
-    )
+    filings = pages.select(*carried, elements.alias("offset", "filing"))
+    return filings.select(*carried, (F.col("offset") + 1).alias("position"), "filing.*")
 
 
 def page_results(responses: DataFrame, text_member: str = ISSUE_TEXT_MEMBER) -> DataFrame:
     """One nested filing per element of each readable page, with its ``position`` from 1.
 
     The response's other columns are carried along; the year that was asked for, which may differ
-    from the filing's own, becomes ``requested_year``. ``text_member`` names the member in which the
-    service gives an activity's free text.
+    from the filing's own, becomes ``requested_year``. Pages that were landed with their ``results``
+    are not decoded again, and their bodies are not read.
     """
-    answered = responses.where(F.col("http_status") == HTTP_OK)
-    answered = answered.withColumnRenamed("filing_year", "requested_year")
-    pages = _decode_filings(answered, text_member)
-    return _one_per_filing(pages, answered.drop("body").columns, F.posexplode("results"))
+    pages = responses.where(F.col("http_status") == HTTP_OK)
+    pages = pages.withColumnRenamed("filing_year", "requested_year")
+    carried = pages.drop("body", "results").columns
+    if "results" not in pages.columns:
+        pages = decode_filings(pages, text_member)
+    return _one_per_filing(pages, carried, F.posexplode("results"))
 
 
 def _inventory(filings: DataFrame, *carried: str) -> DataFrame:
@@ -110,7 +114,7 @@ def scan_with_rejects(responses: DataFrame) -> DataFrame:
 
     An unparseable page is a row with its whole response in ``rejected``, which is otherwise null.
     """
-    pages = _decode_filings(responses.where(F.col("http_status") == HTTP_OK), ISSUE_TEXT_MEMBER)
+    pages = decode_filings(responses.where(F.col("http_status") == HTTP_OK))
     pages = pages.withColumn("rejected", F.when(~F.col("readable"), F.struct(*responses.columns)))
     rows = _one_per_filing(pages, ["response_id", "rejected"], F.posexplode_outer("results"))
     is_empty_page = F.col("position").isNull() & F.col("rejected").isNull()

@@ -101,6 +101,20 @@ def test_only_whole_json_objects_are_decoded(spark):
     assert_cases(spark, lambda body: decode_object(body, shape).isNotNull(), cases)
 
 
+def test_sound_objects_need_no_second_reading_and_seals_cannot_be_forged(spark):
+    # Made-up bodies that try to break out of the list in which they are read.
+    forged = ['{}],"sealed":[{},{"next":"x"}', '{"next":"x"},{"_seal":0}]}', '{"next":"x"},{}']
+    sound = {' {"next":"x","more":[NaN]}\n': "x", '{"_seal":1,"_fault":2,"next":"y"}': "y"}
+    mistyped = '{"next":"x","results":7}'
+
+    def link(lenient):
+        shape = "struct<next: string, results: array<string>>"
+        return lambda body: decode_object(body, shape, lenient)["next"]
+
+    assert_cases(spark, link(False), {**dict.fromkeys(forged), **sound, mistyped: None})
+    assert_cases(spark, link(True), {**dict.fromkeys(forged), **sound, mistyped: "x"})
+
+
 def test_quarters_follow_each_other_across_years(spark):
     def following(value):
         return quarters.quarter_label(quarters.quarter_index(F.lit(2021), value) + 1)
