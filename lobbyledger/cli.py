@@ -13,11 +13,14 @@ from lobbyledger import schemas, watchlist
 from lobbyledger.config import DEFAULT_STUDY, Study, Topic
 from lobbyledger.plans.acquisition import acquire_filings
 from lobbyledger.plans.analysis import analyse_pull, publish_from_pages, publish_from_pull
+from lobbyledger.plans.ingestion import load_pull
+from lobbyledger.plans.release import publish_release
 from lobbyledger.queries import catalog
 from lobbyledger.session import build_session
 from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
 from lobbyledger.sources.service import SENATE_FILINGS_URL, LivePages, PageSource, RecordedPages
+from lobbyledger.sources.tables import Tables
 
 _STUDY_OPTIONS = ["first_year", "last_year", "quarters_covered", "split_year"]
 
@@ -64,6 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--pull", help="saved CSV pull to start from instead of the service")
     publish.add_argument("--briefs", help="Parquet table of prose for the report")
     publish.set_defaults(job=_publish)
+
+    purpose = "publish all findings as one release of single files"
+    single = commands.add_parser("release", parents=[job, study, subject], help=purpose)
+    start = single.add_mutually_exclusive_group(required=True)
+    start.add_argument("--data", help="folder with the filing table, such as a crawl's --out")
+    start.add_argument("--pull", help="saved CSV pull to start from")
+    single.add_argument("--briefs", help="Parquet table of prose; adds the report")
+    single.set_defaults(job=_release)
     return parser
 
 
@@ -119,6 +130,17 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_from_pages(*pages, *rest, options.text_member)
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.pull:
+        filings = load_pull(spark, options.pull, f"{options.out}/load")
+    else:
+        filings = Tables(spark, options.data).filings
+    briefs = options.briefs and spark.read.schema(schemas.BRIEF_TEXTS).parquet(options.briefs)
+    inputs = filings, _sectors(spark, options), options.out, _study(options), briefs
+    files = publish_release(*inputs).outputs.items()
+    return spark.createDataFrame(list(files), "output string, path string")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -133,6 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lobbyledger").setLevel(logging.INFO)
     try:
-        options.job(build_session(options.master), options).show(options.show)
+        result = options.job(build_session(options.master), options)
+        result.show(options.show, truncate=options.command != "release")
     except (AnalysisException, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -2,7 +2,9 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 logger = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
+_BUFFER_BYTES = 1 << 20
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -51,6 +54,37 @@ def write_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear whole or not at all, by writing it under a hidden name first.
+
+    Raises:
+        FileExistsError: If there is one already. Only a file system that refuses to rename onto a
+            file, as HDFS does, also tells two writers apart that arrive in the same instant.
+    """
+    hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_file(spark, hidden, text)
+    (files, location), (_, written) = locate(spark, path), locate(spark, hidden)
+    if files.exists(location) or not files.rename(written, location):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    files, location = locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def join_parts(spark: SparkSession, folder: str, path: str, head: str = "") -> None:
+    """Copy the part files of ``folder`` into a new file, in name order and a buffer at a time."""
+    files, location = locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(head.encode())
+        for name in sorted(n for n in list_names(spark, folder) if n.startswith("part-")):
+            part_files, part = locate(spark, f"{folder}/{name}")
+            with closing(part_files.open(part)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, _BUFFER_BYTES)
+
+
 def write_report(spark: SparkSession, out_dir: str, figures: Mapping[str, Any]) -> None:
     """Log a job's headline figures and keep them beside its output as ``report.json``."""
     logger.info("%s: %s", out_dir, json.dumps(figures, default=float))

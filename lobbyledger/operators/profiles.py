@@ -1,19 +1,15 @@
 """One profile per company, and the prompts and report blocks that are written from it."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.numbers import formatted, millions
 from lobbyledger.functions.signals import UNKNOWN
-from lobbyledger.functions.text import fill_template, non_empty, null_to_empty
-from lobbyledger.operators import agencies, spend, topics
-from lobbyledger.operators.entities import attach_sector
-from lobbyledger.operators.filters import labelled
+from lobbyledger.functions.text import fill_template, null_to_empty
+from lobbyledger.operators import agencies, spend
+from lobbyledger.operators.findings import Findings
 from lobbyledger.operators.joins import broadcasts_allowed, can_broadcast
-from lobbyledger.staging import materialize
 
 PROFILE_SAMPLE_CHARS = 250
 # This many sequence numbers take about 100 MB as a broadcast hash table.
@@ -39,41 +35,6 @@ METRICS_LINE = (
 )
 
 
-@dataclass(frozen=True)
-class Findings:
-    """The per-company summaries of a filing table, from which dashboards and profiles are made.
-
-    Attributes:
-        annual: `spend.annual_spend`.
-        agency_spend: `agencies.agency_spend`.
-        exposure: `topics.topic_exposure`.
-        companies: Every company with its ``sector``, its topic's `topics.exposure_figures`, and the
-            ``ingest_seq`` of its first issue text.
-        filings: The table itself, from which that text is fetched.
-    """
-
-    annual: DataFrame
-    agency_spend: DataFrame
-    exposure: DataFrame
-    companies: DataFrame
-    filings: DataFrame
-
-
-def summarize(filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY) -> Findings:
-    flagged = topics.flag_keywords(labelled(filings), study.topic)
-    first_text = F.min(F.when(non_empty("specific_issues"), F.col("ingest_seq")))
-    companies = flagged.groupBy("company").agg(
-        first_text.alias("ingest_seq"), *topics.exposure_figures(study.topic)
-    )
-    return Findings(
-        annual=spend.annual_spend(filings, sectors),
-        agency_spend=agencies.agency_spend(agencies.explode_agencies(filings)),
-        exposure=topics.topic_exposure(flagged, study.topic),
-        companies=attach_sector(companies, sectors),
-        filings=filings,
-    )
-
-
 def sample_issue(
     filings: DataFrame, firsts: DataFrame, max_chars: int = PROFILE_SAMPLE_CHARS
 ) -> DataFrame:
@@ -103,10 +64,9 @@ def _with_spend_figures(companies: DataFrame, annual: DataFrame, study: Study) -
 
 def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per company: sector, spend, growth, main agencies, topic exposure, sample text."""
-    companies = materialize(findings.companies)
     return (
-        _with_spend_figures(companies, findings.annual, study)
-        .join(sample_issue(findings.filings, companies), "company", "left")
+        _with_spend_figures(findings.companies, findings.annual, study)
+        .join(sample_issue(findings.filings, findings.first_texts), "company", "left")
         .join(agencies.top_agencies(findings.agency_spend), "company", "left")
         .select(
             "company",
@@ -150,9 +110,9 @@ def brief_prompts(
     return profiles.withColumns(texts).withColumn("prompt", fill_template(template, fields))
 
 
-def mark_sample(prompts: DataFrame, filings: DataFrame) -> DataFrame:
+def mark_sample(prompts: DataFrame, findings: Findings) -> DataFrame:
     """Add ``is_sample``, true for the company that was seen first: the one prompt to proofread."""
-    first = labelled(filings).agg(F.min_by("company", "ingest_seq"))
+    first = findings.by_year.agg(F.min_by("company", "first_seq"))
     return prompts.withColumn("is_sample", F.col("company") == first.scalar())
 
 

@@ -165,16 +165,14 @@ def spend_concentration(totals: DataFrame) -> DataFrame:
     return ranked.select(*totals.columns, "spend_rank", share.alias("cumulative_share"))
 
 
-def lobbying_intensity(filings: DataFrame) -> DataFrame:
-    """Thousands of dollars per identified filing: few large engagements, or many small ones."""
-    sums = (
-        labelled(filings)
-        .groupBy("company")
-        .agg(
-            F.count("filing_uuid").alias("total_filings"),
-            total("lobbying_spend").alias("total_spend"),
-        )
-    )
+def lobbying_intensity(filings: DataFrame, n_identified: Column | None = None) -> DataFrame:
+    """Thousands of dollars per identified filing: few large engagements, or many small ones.
+
+    Where the rows are sums already, ``n_identified`` is the aggregate that counts those filings.
+    """
+    n_filings = F.count("filing_uuid") if n_identified is None else n_identified
+    figures = n_filings.alias("total_filings"), total("lobbying_spend").alias("total_spend")
+    sums = labelled(filings).groupBy("company").agg(*figures)
     per_filing = scaled_round(ratio("total_spend", "total_filings"), 1, unit=1e3)
     return sums.withColumn("spend_per_filing_k", per_filing)
 

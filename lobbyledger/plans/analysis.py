@@ -1,7 +1,6 @@
 """The whole analysis, from a CSV pull or the paged service to everything that is published."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import write_report
@@ -11,10 +10,9 @@ from lobbyledger.plans.acquisition import FILING_TABLE, acquire_filings
 from lobbyledger.plans.ingestion import load_pull
 from lobbyledger.plans.publishing import publish, publish_everything
 from lobbyledger.session import run_together
-from lobbyledger.sinks.files import write_csv, write_parquet
+from lobbyledger.sinks.files import write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
 from lobbyledger.sources.service import PageSource
-from lobbyledger.staging import materialize
 
 
 def analyse_pull(
@@ -22,28 +20,18 @@ def analyse_pull(
 ) -> DataFrame:
     """Load a pull, publish everything about it, and return each company's main findings.
 
-    ``pull`` is a table of CSV records or the path of CSV files. Beside the dashboards and profiles
-    this writes ``intensity``, ``heat_map``, the headline figures, and the quarantine in ``load``.
+    ``pull`` is a table of CSV records or the path of CSV files. Beside what `publish` releases,
+    this writes the headline figures, and the quarantine in ``load``.
     """
     spark = sectors.sparkSession
     filings = load_pull(spark, pull, f"{out_dir}/load", require_year=True)
-    findings, intensity, summary = run_together(
-        spark,
-        lambda: publish(filings, sectors, out_dir, study),
-        lambda: materialize(spend.lobbying_intensity(filings)),
-        dataset_summary(filings).first,
-    )
-    by_intensity = intensity.orderBy(F.desc_nulls_last("spend_per_filing_k"), "company")
-    heat_map = spend.spend_pivot(findings.annual, study.years).orderBy("company")
-    run_together(
-        spark,
-        lambda: write_csv(by_intensity, f"{out_dir}/intensity"),
-        lambda: write_csv(heat_map, f"{out_dir}/heat_map"),
+    findings, summary = run_together(
+        spark, lambda: publish(filings, sectors, out_dir, study), dataset_summary(filings).first
     )
     write_report(spark, out_dir, summary.asDict())
 
     return (
-        findings.companies.join(intensity, "company")
+        findings.companies.join(findings.intensity, "company")
         .join(spend.growth_rates(findings.annual, study), "company", "left")
         .select(
             "company",

@@ -1,30 +1,28 @@
-"""Publishing findings: dashboard tables as CSV, profiles as JSON, and the report as text."""
+"""Publishing findings: dashboard tables as CSV, profiles as JSON, and the report as text.
 
-from collections.abc import Sequence
-from dataclasses import replace
+A job's outputs are folders of parts, and go out together as one of the `Releases` in ``out_dir``.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
-from lobbyledger.operators.filters import labelled
-from lobbyledger.operators.profiles import (
-    Findings,
-    brief_prompts,
-    brief_report,
-    company_profiles,
-    summarize,
-)
+from lobbyledger.operators.findings import Findings, summarize
+from lobbyledger.operators.profiles import brief_prompts, brief_report, company_profiles
+from lobbyledger.schemas import FILING_TYPES
 from lobbyledger.session import run_together
 from lobbyledger.sinks.files import export_profiles, write_csv, write_parquet, write_text
+from lobbyledger.sinks.releases import Releases
 from lobbyledger.sources.pulls import read_exported_csv
 from lobbyledger.staging import materialize
 
 PROFILES = "profiles"
-_BEHIND_PROFILES = ["annual", "agency_spend", "companies"]
 _RULE_WIDTH = 60
 
 
@@ -44,49 +42,82 @@ def dashboard_tables(findings: Findings, study: Study = DEFAULT_STUDY) -> dict[s
     return dict(zip(dashboard_names(study), tables))
 
 
-def _computed(findings: Findings, shared: Sequence[str]) -> Findings:
-    """Store the summaries that feed several outputs, so that each reads the filings only once."""
-    jobs = [partial(materialize, getattr(findings, name)) for name in shared]
-    stored = run_together(findings.filings.sparkSession, *jobs)
-    return replace(findings, **dict(zip(shared, stored)))
+def topic_tables(findings: Findings) -> dict[str, DataFrame]:
+    """The dashboards of the topic as its issue codes define it, in order.
 
+    They are ``<topic>_trend`` per company and year, ``<topic>_share`` per company, and
+    ``<topic>_sectors``, whose last row, without a sector, is the overall total.
+    """
+    name, trend = findings.topic.name, findings.trend
+    share = topics.topic_share(findings.annual, trend, findings.topic)
+    return {
+        f"{name}_trend": trend.orderBy("company", "year"),
+        f"{name}_share": share.orderBy(F.desc_nulls_last(f"{name}_share_pct"), "company"),
+        f"{name}_sectors": topics.sector_totals(trend).orderBy(F.asc_nulls_last("sector")),
+    }
 
-def publish(
-    filings: DataFrame,
-    sectors: DataFrame,
-    out_dir: str,
-    study: Study = DEFAULT_STUDY,
-    outputs: Sequence[str] | None = None,
-) -> Findings:
-    """Write the dashboards and the profiles, or just the named ``outputs``, one folder each."""
-    spark = filings.sparkSession
-    outputs = [*dashboard_names(study), PROFILES] if outputs is None else outputs
-    shared = _BEHIND_PROFILES if PROFILES in outputs else ["annual"]
-    findings = _computed(summarize(filings, sectors, study), shared)
-    tables = dashboard_tables(findings, study)
+
+def overview_tables(findings: Findings, study: Study = DEFAULT_STUDY) -> dict[str, DataFrame]:
+    """The ``intensity`` of each company's filings and the ``heat_map`` of its years, in order."""
+    return {
+        "intensity": findings.intensity.orderBy(F.desc_nulls_last("spend_per_filing_k"), "company"),
+        "heat_map": spend.spend_pivot(findings.annual, study.years).orderBy("company"),
+    }
+
+
+def all_tables(findings: Findings, study: Study = DEFAULT_STUDY) -> dict[str, DataFrame]:
+    tables = dashboard_tables(findings, study) | overview_tables(findings, study)
+    return tables | topic_tables(findings)
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as CSV under its name, side by side."""
+    run_together(spark, *[partial(write_csv, rows, f"{folder}/{n}") for n, rows in tables.items()])
+
+
+def write_findings(
+    findings: Findings, folder: str, outputs: Sequence[str], study: Study = DEFAULT_STUDY
+) -> None:
+    """Write the named ``outputs`` into ``folder``: any of `all_tables`, and `PROFILES`."""
+    tables = all_tables(findings, study)
 
     def write(name: str) -> None:
         if name == PROFILES:
-            export_profiles(company_profiles(findings, study), f"{out_dir}/{name}")
+            export_profiles(company_profiles(findings, study), f"{folder}/{name}")
         else:
-            write_csv(tables[name], f"{out_dir}/{name}")
+            write_csv(tables[name], f"{folder}/{name}")
+
+    run_together(findings.cells.sparkSession, *[partial(write, name) for name in outputs])
 
-    run_together(spark, *[partial(write, name) for name in outputs])
+
+def publish(
+    filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
+) -> Findings:
+    """Publish the four dashboards, the `overview_tables` and the profiles."""
+    findings = summarize(filings, sectors, study)
+    outputs = [*dashboard_names(study), *overview_tables(findings, study), PROFILES]
+    with Releases(filings.sparkSession, out_dir).publishing() as folder:
+        write_findings(findings, folder, outputs, study)
     return findings
 
 
-def _read_back(table: DataFrame, path: str) -> DataFrame:
+def read_dashboard(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     # CSV cannot tell '' from null, but no dashboard has a row without a company.
-    return read_exported_csv(table.sparkSession, path, table.schema).fillna({"company": ""})
+    return read_exported_csv(spark, path, schema).fillna({"company": ""})
+
+
+def _read_back(tables: Mapping[str, DataFrame], folder: str, name: str) -> DataFrame:
+    return read_dashboard(tables[name].sparkSession, f"{folder}/{name}", tables[name].schema)
 
 
 def export_dashboards(
     filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> dict[str, DataFrame]:
-    """Write the four dashboard tables, and return them as they read back from the files."""
-    findings = publish(filings, sectors, out_dir, study, dashboard_names(study))
-    tables = dashboard_tables(findings, study)
-    return {name: _read_back(table, f"{out_dir}/{name}") for name, table in tables.items()}
+    """Publish the four dashboard tables, and return them as they read back from the files."""
+    tables = dashboard_tables(summarize(filings, sectors, study), study)
+    with Releases(filings.sparkSession, out_dir).publishing() as folder:
+        write_tables(filings.sparkSession, tables, folder)
+    return {name: _read_back(tables, folder, name) for name in tables}
 
 
 def dashboard_amounts(tables: dict[str, DataFrame], study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -107,29 +138,12 @@ def dashboard_amounts(tables: dict[str, DataFrame], study: Study = DEFAULT_STUDY
 def export_topic_dashboards(
     filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Write the dashboards of the study's topic, defined by issue codes, and return the shares.
-
-    They are ``<topic>_trend`` per company and year, ``<topic>_share`` per company, and
-    ``<topic>_sectors``, whose last row, without a sector, is the overall total.
-    """
-    spark, topic = filings.sparkSession, study.topic
-    flagged = topics.flag_issue_codes(filings, topic)
-    annual, trend = run_together(
-        spark,
-        lambda: materialize(spend.annual_spend(filings, sectors)),
-        lambda: materialize(topics.topic_trend(flagged, sectors, topic)),
-    )
-    share = topics.topic_share(annual, trend, topic)
-    tables = {
-        "trend": trend.orderBy("company", "year"),
-        "share": share.orderBy(F.desc_nulls_last(f"{topic.name}_share_pct"), "company"),
-        "sectors": topics.sector_totals(trend).orderBy(F.asc_nulls_last("sector")),
-    }
-    run_together(
-        spark,
-        *[partial(write_csv, rows, f"{out_dir}/{topic.name}_{n}") for n, rows in tables.items()],
-    )
-    return share
+    """Publish the `topic_tables` of the study's topic, and return the shares."""
+    unread = {n: F.lit(None).cast(FILING_TYPES[n]) for n in ("specific_issues", "agencies")}
+    findings = summarize(filings.withColumns(unread), sectors, study)
+    with Releases(filings.sparkSession, out_dir).publishing() as folder:
+        write_tables(filings.sparkSession, topic_tables(findings), folder)
+    return topics.topic_share(findings.annual, findings.trend, study.topic)
 
 
 def report_head(study: Study = DEFAULT_STUDY) -> str:
@@ -154,42 +168,36 @@ def publish_everything(
     out_dir: str,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Write all dashboards, the profiles keyed by company, the ``prompts`` and the ``report``.
+    """Publish `all_tables`, the profiles keyed by company, the ``prompts`` and the ``report``.
 
     Returns:
         Each company's number of filings, spend, topic spend by issue codes, growth and brief, as
         they read back from what was written.
     """
     spark, topic = filings.sparkSession, study.topic.name
-    findings = _computed(summarize(filings, sectors, study), _BEHIND_PROFILES)
-    tables = dashboard_tables(findings, study)
+    findings = summarize(filings, sectors, study)
+    tables = all_tables(findings, study)
 
-    def write_profiles() -> None:
+    def write_profiles(folder: str) -> None:
         profiles = materialize(company_profiles(findings, study))
-        export_profiles(profiles, f"{out_dir}/{PROFILES}", keyed=True)
+        export_profiles(profiles, f"{folder}/{PROFILES}", keyed=True)
         prompts = brief_prompts(profiles, study).select("company", "prompt")
-        write_parquet(prompts, f"{out_dir}/prompts")
+        write_parquet(prompts, f"{folder}/prompts")
 
-    def write_blocks() -> DataFrame:
+    def write_blocks(folder: str) -> DataFrame:
         blocks = brief_report(findings.companies, findings.annual, briefs, study)
-        blocks = write_parquet(blocks, f"{out_dir}/report_blocks")
-        write_brief_report(blocks, f"{out_dir}/report", study)
+        blocks = write_parquet(blocks, f"{folder}/report_blocks")
+        write_brief_report(blocks, f"{folder}/report", study)
         return blocks
 
-    shares, blocks, *_ = run_together(
-        spark,
-        partial(export_topic_dashboards, filings, sectors, out_dir, study),
-        write_blocks,
-        write_profiles,
-        *[partial(write_csv, table, f"{out_dir}/{name}") for name, table in tables.items()],
-    )
+    with Releases(spark, out_dir).publishing() as folder:
+        writers = write_blocks, write_profiles, partial(write_tables, spark, tables)
+        blocks, *_ = run_together(spark, *[partial(write, folder) for write in writers])
     sums = ["total_spend_m", f"{topic}_spend_m"]
     return (
-        labelled(filings)
-        .groupBy("company")
-        .agg(F.count("*").alias("n_filings"))
-        .join(_read_back(shares, f"{out_dir}/{topic}_share"), "company", "left")
-        .join(_read_back(tables["growth"], f"{out_dir}/growth"), "company", "left")
+        findings.companies.select("company", "n_filings")
+        .join(_read_back(tables, folder, f"{topic}_share"), "company", "left")
+        .join(_read_back(tables, folder, "growth"), "company", "left")
         .join(blocks, "company")
         .select("company", "n_filings", *sums, "growth_pct", "brief")
         .fillna(0.0, sums)

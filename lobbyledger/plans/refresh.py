@@ -9,9 +9,10 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import is_file, is_finished, write_file
 from lobbyledger.functions.numbers import total
 from lobbyledger.operators.audit import FUNNEL_STAGES, ingest_funnel
+from lobbyledger.operators.findings import summarize
 from lobbyledger.operators.ingest import build_filing_table
 from lobbyledger.operators.spend import annual_spend
-from lobbyledger.plans.publishing import PROFILES, dashboard_names, publish
+from lobbyledger.plans.publishing import PROFILES, dashboard_names, write_findings
 from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_csv, write_filing_table
 from lobbyledger.sources.pulls import read_exported_csv
@@ -61,7 +62,7 @@ def refresh(
             close("filings")
         filings = read_filing_table(spark, f"{out_dir}/filings")
         if outputs := list(filter(is_open, [*dashboard_names(study), PROFILES])):
-            publish(filings, sectors, out_dir, study, outputs)
+            write_findings(summarize(filings, sectors, study), out_dir, outputs, study)
             close(*outputs)
         columns = annual_spend(filings, sectors).schema
         return read_exported_csv(spark, f"{out_dir}/annual_spend", columns)

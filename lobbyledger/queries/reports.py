@@ -1,9 +1,16 @@
 """Dashboards, profiles, prompts and the company report."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lobbyledger.operators import profiles
-from lobbyledger.plans import prose, publishing
+from lobbyledger.operators.entities import attach_sector
+from lobbyledger.operators.filters import labelled
+from lobbyledger.operators.findings import summarize
+from lobbyledger.operators.spend import annual_spend
+from lobbyledger.plans import prose, publishing, release
 from lobbyledger.plans.analysis import analyse_pull
 from lobbyledger.queries.shared_sql import (
     CORRIDOR_CODES_SQL,
@@ -22,7 +29,7 @@ from lobbyledger.staging import materialize, new_folder
 
 
 def _profiles(tables: Tables) -> DataFrame:
-    return profiles.company_profiles(profiles.summarize(tables.filings, tables.sectors))
+    return profiles.company_profiles(summarize(tables.filings, tables.sectors))
 
 
 def analyse_csv_pull(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,6 +56,17 @@ def export_corridor_dashboards(
     return publishing.export_topic_dashboards(tables.filings, tables.sectors, out_dir)
 
 
+def publish_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = date(2025, 1, 1)
+) -> DataFrame:
+    """Release all findings as single files, as known at a cutoff and now, and show what changed."""
+    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "released")
+    known_then = tables.filings.where(F.col("posted_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    old = release.publish_release(known_then, tables.sectors, out_dir)
+    new = release.publish_release(tables.filings, tables.sectors, out_dir)
+    return release.compare_releases(spark, old, new)
+
+
 def company_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble one profile per company, and export the profiles as JSON."""
     assembled = materialize(_profiles(Tables(spark, data_dir)))
@@ -61,8 +79,9 @@ def brief_prompts(
 ) -> DataFrame:
     """Turn every profile into a prompt for a brief writer, and mark one as the sample."""
     tables = Tables(spark, data_dir)
-    prompts = profiles.brief_prompts(_profiles(tables), template=template)
-    marked = profiles.mark_sample(prompts, tables.filings)
+    findings = summarize(tables.filings, tables.sectors)
+    prompts = profiles.brief_prompts(profiles.company_profiles(findings), template=template)
+    marked = profiles.mark_sample(prompts, findings)
     return marked.select("company", "total_text", "growth_text", "is_sample", "prompt")
 
 
@@ -83,8 +102,9 @@ def generate_brief_prose(
 def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the company report: a title, a line of figures and the supplied prose for each."""
     tables = Tables(spark, data_dir)
-    findings = profiles.summarize(tables.filings, tables.sectors)
-    blocks = materialize(profiles.brief_report(findings.companies, findings.annual, tables.briefs))
+    companies = attach_sector(labelled(tables.filings).select("company").distinct(), tables.sectors)
+    annual = annual_spend(tables.filings, tables.sectors)
+    blocks = materialize(profiles.brief_report(companies, annual, tables.briefs))
     publishing.write_brief_report(blocks, f"{out_dir or new_folder(spark, 'briefs')}/report")
     return blocks
 
@@ -128,6 +148,34 @@ FROM (
 )
 """
 
+PUBLISH_RELEASE_SQL = f"""
+WITH {SPENT_SQL},
+released AS (
+    SELECT *, unnest(if(posted_at < TIMESTAMP '2025-01-01', [1, 2], [2])) AS number
+    FROM spent WHERE company IS NOT NULL
+),
+unrounded AS (
+    SELECT number, 'heatmap' AS output, company, year::VARCHAR AS item,
+           round_even(sum(usd)::DOUBLE / 1e6 * 100, 0) / 100 AS value
+    FROM released WHERE sector IS NOT NULL AND year BETWEEN 2020 AND 2025 GROUP BY ALL
+    UNION ALL
+    SELECT number, 'intensity', company, 'spend_per_filing_k',
+           sum(usd)::DOUBLE / nullif(count(filing_uuid), 0) / 1000
+    FROM released GROUP BY number, company
+    UNION ALL
+    SELECT number, 'profiles', company, 'total_spend_m',
+           coalesce(sum(usd) FILTER (year IS NOT NULL AND sector IS NOT NULL), 0)::DOUBLE / 1e6
+    FROM released GROUP BY number, company
+),
+figures AS (SELECT * REPLACE (round_even(value * 10, 0) / 10 + 0.0 AS value) FROM unrounded)
+SELECT output, company, item, max(value) FILTER (number = 1) AS old_value,
+       max(value) FILTER (number = 2) AS new_value,
+       CASE WHEN min(number) = 2 THEN 'added'
+            WHEN old_value IS NOT DISTINCT FROM new_value THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM figures GROUP BY output, company, item
+"""
+
 COMPANY_PROFILES_SQL = f"""
 WITH {SPENT_SQL}, {YEARLY_SQL}, {GROWTH_SQL}, {LISTINGS_SQL},
 companies AS (

@@ -1,15 +1,21 @@
 """Writers for tables that people and dashboards read.
 
 Each output is a folder of part files. A sorted table is in order across the files' names, so no
-output has to pass through a single task.
+output has to pass through a single task. Where readers need one file, the parts are joined last.
 """
 
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbyledger import schemas
-from lobbyledger.folders import replacing
+from lobbyledger.folders import join_parts, replacing
 from lobbyledger.functions.lists import pack
+from lobbyledger.staging import scratch_folder
 
 
 def _without_exponent(name: str) -> Column:
@@ -18,12 +24,12 @@ def _without_exponent(name: str) -> Column:
     return F.coalesce(F.when(F.abs(name) >= 1e7, plain), F.col(name).cast("string"))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write RFC 4180 CSV with a header, also when empty. Null and ``''`` are empty fields."""
     doubles = {name: _without_exponent(name) for name, kind in rows.dtypes if kind == "double"}
     replacing(rows.withColumns(doubles)).csv(
         path,
-        header=True,
+        header=header,
         escape='"',
         lineSep="\n",
         emptyValue="",
@@ -32,6 +38,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def write_one_file(
+    spark: SparkSession, path: str, write_parts: Callable[[str], None], head: str = ""
+) -> None:
+    """Have Spark compute, sort and format the parts in parallel, then join their bytes.
+
+    That last copy is serial, as one file demands. It suits summaries, not the filing table.
+    """
+    with scratch_folder(spark, "parts") as parts:
+        write_parts(parts)
+        join_parts(spark, parts, path, head)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Like `write_csv`, as one new file with one header."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    write_records = partial(write_csv, rows, header=False)
+    write_one_file(rows.sparkSession, path, write_records, header.getvalue())
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet and return the stored rows, so that later steps do not compute them again."""
     replacing(rows).parquet(path, partitionBy=partition_by)

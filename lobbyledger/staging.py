@@ -4,6 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` that is deleted again when the block ends."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        files, location = locate(spark, path)
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)

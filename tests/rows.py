@@ -101,3 +101,9 @@ def csv_records(folder):
 
 def report(folder):
     return json.loads(Path(folder, "report.json").read_text())
+
+
+def published(folder):
+    """The path of each output of the current release, as its manifest gives them."""
+    manifest = json.loads(max(Path(folder, "manifests").glob("[0-9]*.json")).read_text())
+    return {name: Path(folder, path) for name, path in manifest["outputs"].items()}

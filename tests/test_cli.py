@@ -8,7 +8,7 @@ from lobbyledger.cli import main
 from lobbyledger.queries import catalog
 from lobbyledger.sources.tables import Tables
 from tests import rows
-from tests.rows import csv_records, page, raw_filing, response, write_tables
+from tests.rows import csv_records, page, published, raw_filing, response, write_tables
 
 
 def test_list_describes_every_query(capsys):
@@ -46,8 +46,8 @@ def test_acquire_then_analyse_with_the_starter_watchlist(spark, tmp_path, out_di
     main(["acquire", "--recorded", responses, "--out", f"{out_dir}/raw"])
     study = ["--split-year", "2023", "--topic", "chips", "--keywords", "wafer"]
     main(["analyse", f"{out_dir}/raw/pull", "--out", f"{out_dir}/findings", *study])
-    assert csv_records(f"{out_dir}/findings/chips")[0][1] == "chips_filings"
-    assert csv_records(f"{out_dir}/findings/growth") == (
+    assert csv_records(published(f"{out_dir}/findings")["chips"])[0][1] == "chips_filings"
+    assert csv_records(published(f"{out_dir}/findings")["growth"]) == (
         ["company", "pre_2023_avg", "post_2023_avg", "growth_pct", "signal"],
         [["Boeing", "100.0", "120.0", "20.0", "ELEVATED"]],
     )
@@ -76,18 +76,24 @@ def test_publishing_from_pages_and_from_their_saved_pull_agree(spark, tmp_path,
     for name, start in starts.items():
         folder = f"{out_dir}/{name}"
         main(["publish", start, *inputs, "--out", folder])
+        outputs = published(folder)
 
         def text_of(output):
-            return "".join(path.read_text() for path in rows.part_files(f"{folder}/{output}"))
+            return "".join(path.read_text() for path in rows.part_files(outputs[output]))
 
         stored = rows.tuples(Tables(spark, folder).filings, "ingest_seq", "filing_uuid")
         assert stored == [(1, "b"), (2, "a")]
-        assert csv_records(f"{folder}/india_trend") == (
+        assert csv_records(outputs["india_trend"]) == (
             ["company", "year", "sector", "spend", "spend_m"],
             [["Acme", "2021", "Tech", "1000000.00", "1.0"]],
         )
-        assert csv_records(f"{folder}/india_share")[1] == [["Acme", "4.0", "1.0", "25.0", "3.0"]]
+        assert csv_records(outputs["india_share"])[1] == [["Acme", "4.0", "1.0", "25.0", "3.0"]]
         profile = json.loads(text_of("profiles"))["Acme"]
         assert (profile["growth_pct"], profile["sample_issue"]) == (200.0, 'steel,\n"India"')
-        assert "+200.0%" in spark.read.parquet(f"{folder}/prompts").first().prompt
+        assert "+200.0%" in spark.read.parquet(str(outputs["prompts"])).first().prompt
         assert "ACME\n" in text_of("report") and "Some prose." in text_of("report")
+        assert csv_records(outputs["intensity"])[1] == [["Acme", "2", "4000000.00", "2000.0"]]
+        assert csv_records(outputs["heat_map"])[1] == [["Acme", "", "1.0", "3.0", "", "", ""]]
+
+    main(["release", f"--data={out_dir}/pages", *inputs[:2], "--out", f"{out_dir}/files"])
+    assert "Some prose." in published(f"{out_dir}/files")["company_briefs.txt"].read_text()

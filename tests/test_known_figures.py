@@ -4,6 +4,7 @@ import pytest
 
 from lobbyledger import INDIA_CORRIDOR, Study, Topic, watchlist
 from lobbyledger.operators import profiles, spend, topics
+from lobbyledger.operators.findings import summarize
 from tests.rows import filing, frame, tuples
 
 # Dollars disclosed in each year from 2020 to 2025, and in all under the corridor's issue codes.
@@ -60,7 +61,7 @@ def test_topic_share(filings, sectors):
 
 
 def test_metrics_lines(spark, filings, sectors):
-    findings = profiles.summarize(filings, sectors)
+    findings = summarize(filings, sectors)
     no_briefs = frame(spark, "brief_texts", [])
     blocks = profiles.brief_report(findings.companies, findings.annual, no_briefs)
     assert [line.split("  |  ")[1:] for _, line in tuples(blocks, "title", "metrics_line")] == [
@@ -81,7 +82,7 @@ def test_run_rate_doubles_the_rounded_half_year(filings, sectors):
 
 def test_another_study_changes_figures_and_column_names(filings, sectors):
     study = Study(split_year=2024, high_growth_pct=50, topic=Topic("tax", keywords=("levy",)))
-    findings = profiles.summarize(filings, sectors, study)
+    findings = summarize(filings, sectors, study)
     growth = spend.growth_rates(findings.annual, study)
     apple = ("Apple", 11465000.0, 15975000.0, 39.3, "ELEVATED")
     assert tuples(growth, *growth.columns[:5])[0] == apple

@@ -19,6 +19,7 @@ from lobbyledger.operators import (
     spend,
     terms,
 )
+from lobbyledger.operators.findings import summarize
 from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.sources.tables import Tables
 from tests import rows
@@ -95,7 +96,7 @@ def test_profile_defaults_and_agency_ties(spark):
         filing(None),
     ]
     sectors = frame(spark, "company_sectors", rows.sectors(Acme="Tech", New="Tech"))
-    findings = profiles.summarize(frame(spark, "filings", filings), sectors)
+    findings = summarize(frame(spark, "filings", filings), sectors)
     assert tuples(profiles.company_profiles(findings)) == [
         ("Acme", "Tech", 0.0, 80.0, "HIGH URGENCY", "D, A, B", 0, 0.0, "b"),
         ("New", "Tech", 2.0, None, "STABLE/DECLINING", "N/A", 1, 2.0, "Mumbai " + "x" * 243),

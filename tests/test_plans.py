@@ -3,54 +3,17 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from lobbyledger.operators.filters import filter_years
 from lobbyledger.queries import catalog
 from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.tables import read_filing_table
+from tests.plans import columns_read, inputs_of, plan_of
 
 QUERIES = catalog()
 RUN_PYTHON_TASKS = {"approx_company_peers", "generate_brief_prose"}
 
 
-def plan_of(rows):
-    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(mode)
-
-
-def columns_read(rows):
-    """The names, nested ones included, in the schemas of a plan's file scans."""
-    scans = re.findall(r"ReadSchema: (.*)", plan_of(rows))
-    return {name for schema in scans for name in re.findall(r"(\w+):", schema)}
-
-
-def inputs_of(operator, plans):
-    """The names of the columns that go into each such operator in some plans."""
-    lists = re.findall(rf"\(\d+\) {operator}\b.*\nInput ?\[\d+\]: (.*)", "\n".join(plans))
-    return [set(re.findall(r"(\w+)#", listed)) for listed in lists]
-
-
-@pytest.fixture
-def stored_plans(monkeypatch):
-    """The plans of everything that is checkpointed or written while the test runs."""
-    plans = []
-
-    def recording(method, rows_of):
-        def record(self, *args, **options):
-            plans.append(plan_of(rows_of(self)))
-            return method(self, *args, **options)
-
-        return record
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
-    for name in ("parquet", "csv", "json", "text"):
-        method = recording(getattr(DataFrameWriter, name), lambda writer: writer._df)
-        monkeypatch.setattr(DataFrameWriter, name, method)
-    return plans
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_product_forced_broadcast_or_stray_python(
     spark, data_root, spread_out, stored_plans, name
@@ -130,3 +93,18 @@ def test_wide_columns_are_read_once(spark, data_root, stored_plans, name, column
 def test_bundles_grow_from_the_stored_level(spark, data_root, stored_plans):
     QUERIES["issue_agency_bundles"](spark, f"{data_root}/sf0.001")
     assert max(len(inputs_of("Generate", [plan])) for plan in stored_plans) == 1
+
+
+def test_acquisition_reads_and_parses_bodies_in_one_step(spark, data_root, stored_plans):
+    QUERIES["acquire_filings"](spark, f"{data_root}/sf0.001")
+    scans = re.findall(r"ReadSchema: (.*)", "\n".join(stored_plans))
+    assert sum("body:" in scan for scan in scans) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("company_profiles", 2), ("brief_prompts", 2), ("publish_release", 2 * 3)]
+)
+def test_all_parts_share_one_summary(spark, data_root, stored_plans, name, n_scans):
+    result = QUERIES[name](spark, f"{data_root}/sf0.001")
+    plans = "\n".join([*stored_plans, plan_of(result)])
+    assert len(re.findall(r"Location: .*/filings.parquet", plans)) == n_scans

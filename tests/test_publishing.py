@@ -9,7 +9,7 @@ from lobbyledger.plans import prose
 from lobbyledger.queries import reports
 from lobbyledger.sinks.files import export_profiles, write_csv
 from tests import rows
-from tests.rows import csv_records, part_files, tuples, write_tables
+from tests.rows import csv_records, part_files, published, tuples, write_tables
 
 
 def json_lines(folder):
@@ -31,11 +31,11 @@ def assert_sorted(folder, key):
 
 def test_dashboards_are_in_order_across_their_files(spark, data_dir, out_dir, spread_out):
     reports.export_dashboards(spark, data_dir, out_dir)
-    assert len(part_files(f"{out_dir}/agencies")) > 1
-    assert_sorted(f"{out_dir}/annual_spend", lambda record: record[:2])
-    assert_sorted(f"{out_dir}/growth", lambda record: highest_first(record[3]))
-    assert_sorted(f"{out_dir}/india", lambda record: highest_first(record[2]))
-    assert_sorted(f"{out_dir}/agencies", lambda record: (record[0], highest_first(record[2])))
+    assert len(part_files(published(out_dir)["agencies"])) > 1
+    assert_sorted(published(out_dir)["annual_spend"], lambda record: record[:2])
+    assert_sorted(published(out_dir)["growth"], lambda record: highest_first(record[3]))
+    assert_sorted(published(out_dir)["india"], lambda record: highest_first(record[2]))
+    assert_sorted(published(out_dir)["agencies"], lambda row: (row[0], highest_first(row[2])))
 
 
 def test_a_rerun_replaces_dashboards_and_empty_ones_keep_headers(
@@ -53,7 +53,7 @@ def test_a_rerun_replaces_dashboards_and_empty_ones_keep_headers(
         reports.export_dashboards(spark, folder, out_dir)
         reports.export_corridor_dashboards(spark, folder, out_dir)
     for name, header in headers.items():
-        assert csv_records(f"{out_dir}/{name}") == (header.split(","), [])
+        assert csv_records(published(out_dir)[name]) == (header.split(","), [])
 
 
 def test_large_means_are_written_without_exponent_or_loss(spark, out_dir):
@@ -64,9 +64,9 @@ def test_large_means_are_written_without_exponent_or_loss(spark, out_dir):
 
 def test_corridor_totals_add_up(spark, data_dir, out_dir):
     reports.export_corridor_dashboards(spark, data_dir, out_dir)
-    assert_sorted(f"{out_dir}/india_share", lambda record: highest_first(record[3]))
-    *by_sector, overall = csv_records(f"{out_dir}/india_sectors")[1]
-    trend_usd = sum(Decimal(record[3]) for record in csv_records(f"{out_dir}/india_trend")[1])
+    assert_sorted(published(out_dir)["india_share"], lambda record: highest_first(record[3]))
+    *by_sector, overall = csv_records(published(out_dir)["india_sectors"])[1]
+    trend_usd = sum(Decimal(record[3]) for record in csv_records(published(out_dir)["india_trend"])[1])
     assert overall[0] == ""
     assert Decimal(overall[1]) == sum(Decimal(record[1]) for record in by_sector) == trend_usd
 
@@ -130,8 +130,9 @@ def test_an_analysis_succeeds_when_nothing_is_on_topic(spark, tmp_path, out_dir)
         findings = reports.analyse_csv_pull(spark, folder, out_dir)
     assert tuples(findings) == [("Acme", 100.0, "HIGH URGENCY", 0, 2, 1.5)]
     sizes = dict(annual_spend=2, growth=1, india=0, agencies=2, intensity=1, heat_map=1)
-    assert {name: len(csv_records(f"{out_dir}/{name}")[1]) for name in sizes} == sizes
-    assert [profile["top_agencies"] for profile in json_lines(f"{out_dir}/profiles")] == ["A, B"]
+    assert {name: len(csv_records(published(out_dir)[name])[1]) for name in sizes} == sizes
+    (profile,) = json_lines(published(out_dir)["profiles"])
+    assert profile["top_agencies"] == "A, B"
     assert rows.report(out_dir)["total_spend_usd"] == 3000
     assert rows.report(f"{out_dir}/load")["bad_years"] == 1
 
