@@ -228,4 +228,5 @@ def filings_from_pages(
 ) -> DataFrame:
     """The filing table of the pages that a walk accepted. Of several finds the first counts."""
     accepted = walk.where(F.col("outcome") == OK).select(*PAGE, "response_id", "n_results")
-    return dedup_filings(as_filing_table(found_filings(accepted, pages, aliases, text_member)))
+    found = as_filing_table(found_filings(accepted, pages, aliases, text_member))
+    return dedup_filings(found, source=page_results(pages, text_member))

@@ -11,6 +11,7 @@ from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.lists import agency_set, issue_code_set, issue_text
 from lobbyledger.functions.numbers import or_zero, parse_amount, parse_year
 from lobbyledger.functions.text import null_to_empty
+from lobbyledger.operators.bloom import BloomFilter, sift
 from lobbyledger.operators.entities import resolve_entities
 from lobbyledger.operators.filters import filter_years
 from lobbyledger.operators.ranking import first_per_key
@@ -79,14 +80,27 @@ def delivered_once(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def dedup_filings(filings: DataFrame, order_by: ColumnOrName = "ingest_seq") -> DataFrame:
-    """Keep the first row of each UUID across all companies; rows without one count as one UUID."""
-    return first_per_key(filings, ["filing_uuid"], order_by)
+def dedup_filings(
+    filings: DataFrame, order_by: ColumnOrName = "ingest_seq", source: DataFrame | None = None
+) -> DataFrame:
+    """Keep the first row of each UUID across all companies; rows without one count as one UUID.
+
+    A pass over the UUIDs alone puts the repeated ones into a Bloom filter, and only rows that it
+    claims are shuffled. ``source`` may be a table that is cheaper for that pass, from which the
+    filings were picked. ``filings`` must give the same rows each time that it is read.
+    """
+    repeated = BloomFilter.of_repeated(filings if source is None else source, "filing_uuid")
+    suspects, unique = sift(filings, "filing_uuid", repeated)
+    return first_per_key(suspects, ["filing_uuid"], order_by).union(unique)
+
+
+def identified(filings: DataFrame) -> DataFrame:
+    return filings.where(F.col("filing_uuid").isNotNull())
 
 
 def identified_once(filings: DataFrame) -> DataFrame:
-    """The first row of each UUID, leaving out the rows that have none."""
-    return dedup_filings(filings.where(F.col("filing_uuid").isNotNull()))
+    """The first row of each UUID, leaving out the rows that have none. For rows without texts."""
+    return first_per_key(identified(filings), ["filing_uuid"], "ingest_seq")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -104,17 +118,20 @@ def compact_pulls(*pulls: DataFrame) -> DataFrame:
     """The first row of each UUID in appended pulls, with what is known of its dropped copies.
 
     ``n_copies`` counts the UUID's rows. ``conflicting`` says that they disagree on the company or
-    the amount. Where two pulls use the same ``ingest_seq``, the earlier pull wins.
+    the amount. Where two pulls use the same ``ingest_seq``, the earlier pull wins. As in
+    `dedup_filings`, nearly all rows whose UUID is unique pass without a shuffle.
     """
     rows = union_batches(*[pull.withColumn("pull_no", F.lit(n)) for n, pull in enumerate(pulls)])
     columns = rows.drop("pull_no").columns
     values = F.struct(*[name for name in columns if name != "filing_uuid"])
-    groups = rows.groupBy("filing_uuid").agg(
+    suspects, unique = sift(rows, "filing_uuid", BloomFilter.of_repeated(rows, "filing_uuid"))
+    groups = suspects.groupBy("filing_uuid").agg(
         F.min_by(values, F.struct("ingest_seq", "pull_no")).alias("first"),
         F.count("*").alias("n_copies"),
         (_varies("company") | _varies("lobbying_spend")).alias("conflicting"),
     )
-    return groups.select("*", "first.*").select(*columns, "n_copies", "conflicting")
+    compacted = groups.select("*", "first.*").select(*columns, "n_copies", "conflicting")
+    return compacted.union(unique.select(*columns, F.lit(1), F.lit(False)))
 
 
 def paid_filings(raw: DataFrame, aliases: DataFrame, years: list[int]) -> DataFrame:
@@ -132,4 +149,4 @@ def build_filing_table(
     raw: DataFrame, aliases: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The clean filing table of an archive: labelled, paid, in the study's years, once per UUID."""
-    return dedup_filings(as_filing_table(paid_filings(raw, aliases, study.years)))
+    return dedup_filings(as_filing_table(paid_filings(raw, aliases, study.years)), source=raw)
