@@ -15,7 +15,7 @@ from lobbyledger.operators.ingest import as_filing_table, dedup_filings
 from lobbyledger.operators.spend import company_totals
 from lobbyledger.session import run_together
 from lobbyledger.sinks.batches import AppendTable
-from lobbyledger.sinks.files import write_csv, write_filings_csv, write_parquet
+from lobbyledger.sinks.files import write_csv, write_filing_table, write_filings_csv, write_parquet
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER, scan_with_rejects
 from lobbyledger.sources.service import PageSource
 from lobbyledger.staging import materialize_table
@@ -84,7 +84,7 @@ def acquire_filings(
     spark = aliases.sparkSession
     crawled = crawl_pages(crawl.first_requests(aliases, years), source, out_dir, text_member)
     found = crawl.filings_from_pages(crawled.walk, crawled.pages, aliases)
-    filings = write_parquet(found, f"{out_dir}/{FILING_TABLE}")
+    filings = write_filing_table(found, f"{out_dir}/{FILING_TABLE}")
     pull = filings.orderBy("ingest_seq") if sort_pull else filings
     totals = company_totals(filings).orderBy(F.desc("total_spend_usd"), "company")
     summary, failed_chains, *_ = run_together(
@@ -136,7 +136,7 @@ def recover_chains(
     first_finds = found.groupBy("filing_uuid").agg(F.min("run_no").alias("run_no"))
     filings, gains, n_unfinished = run_together(
         spark,
-        lambda: write_parquet(dedup_filings(found), f"{out_dir}/{FILING_TABLE}"),
+        lambda: write_filing_table(dedup_filings(found), f"{out_dir}/{FILING_TABLE}"),
         lambda: dict(first_finds.groupBy("run_no").count().collect()),
         unfinished.count,
     )

@@ -10,7 +10,7 @@ from lobbyledger.plans.acquisition import FILING_TABLE, acquire_filings
 from lobbyledger.plans.ingestion import load_pull
 from lobbyledger.plans.publishing import publish, publish_everything
 from lobbyledger.session import run_together
-from lobbyledger.sinks.files import write_parquet
+from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.pages import ISSUE_TEXT_MEMBER
 from lobbyledger.sources.service import PageSource
 
@@ -67,5 +67,5 @@ def publish_from_pull(
 ) -> DataFrame:
     """Like `publish_from_pages`, from a saved pull. Its order of records is the finding order."""
     loaded = load_pull(sectors.sparkSession, pull, f"{out_dir}/load")
-    filings = write_parquet(loaded, f"{out_dir}/{FILING_TABLE}")
+    filings = write_filing_table(loaded, f"{out_dir}/{FILING_TABLE}")
     return publish_everything(filings, sectors, briefs, out_dir, study)

@@ -2,19 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
 from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import is_finished
+from lobbyledger.functions.lists import or_empty_list, pack
 from lobbyledger.functions.numbers import total
 from lobbyledger.operators import ingest
 from lobbyledger.operators.entities import resolve_entities
 from lobbyledger.plans.acquisition import FILING_TABLE
 from lobbyledger.session import run_together
 from lobbyledger.sinks.batches import UpsertTable
+from lobbyledger.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 from lobbyledger.sinks.files import replace_filing_year, write_filing_table, write_parquet
 from lobbyledger.sources.tables import read_filing_table
 from lobbyledger.staging import materialize_table
@@ -39,14 +41,18 @@ def _upsert_changes(table: UpsertTable, rows: DataFrame, batch: int) -> None:
 class FilingStore:
     """A ten-column filing table in ``folder``, keyed by UUID, into which new filings are merged.
 
-    A merge writes only the rows that differ from the stored ones, and takes effect only once they
-    are all written. Rows without a UUID cannot be merged. They are kept in `unidentified`, once for
-    each ``source`` and ``ingest_seq``, so merging the same rows again changes neither table.
+    It is stored by year and by bucket of the UUID. A merge reads only the buckets of its UUIDs,
+    writes only the rows that differ, and takes effect only once they are all written.
+
+    Rows without a UUID cannot be merged. They are kept in `unidentified`, once for each ``source``
+    and ``ingest_seq``, so merging the same rows again changes neither table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
         schema = StructType.fromDDL(schemas.FLAT_FILING)
-        self.table = UpsertTable(spark, f"{folder}/filings", schema, ["filing_uuid"])
+        self.table = BucketedTable(
+            spark, f"{folder}/filings", schema, "filing_uuid", "filing_year", n_buckets
+        )
         self.unidentified = UpsertTable(
             spark,
             f"{folder}/unidentified",
@@ -63,11 +69,11 @@ class FilingStore:
     def merge(self, filings: DataFrame, source: str = "filings") -> Merge:
         """Insert or replace each UUID's first row. ``source`` names what ``ingest_seq`` counts."""
         number = self.table.changes.next_batch()
-        incoming = materialize_table(ingest.identified_once(filings))
+        incoming = materialize_table(ingest.dedup_filings(ingest.identified(filings)))
         aside = filings.where(F.isnull("filing_uuid")).withColumn("source", F.lit(source))
         # The keyed table goes last, because its batch is what marks the merge as done.
         _upsert_changes(self.unidentified, materialize_table(aside.distinct()), number)
-        _upsert_changes(self.table, incoming, number)
+        self.table.upsert(incoming, number)
         return Merge(number, incoming)
 
     def merge_archive(
@@ -100,6 +106,30 @@ class FilingStore:
             .select("filing_uuid", "now.*", "action")
         )
 
+    def corrections(self, merge: Merge) -> DataFrame:
+        """Each stored ``field`` that a merge changed, with both values as text; lists are sorted.
+
+        Only the merge's own batch and the buckets of its UUIDs are read.
+        """
+        fields = [name for name in schemas.FILING_COLUMNS if name != "filing_uuid"]
+
+        def as_text(name: str) -> Column:
+            if name in schemas.LIST_COLUMNS:
+                return pack(F.sort_array(or_empty_list(name)))
+            return F.col(name).cast("string")
+
+        def listed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select("filing_uuid", F.array(*map(as_text, fields)).alias(name))
+
+        written = self.table.changes.read_batches([merge.number]).where(~F.col("is_tombstone"))
+        return (
+            listed(self.table.find(written, before=merge.number), "old_value")
+            .join(listed(written, "new_value"), "filing_uuid")
+            .withColumn("field", F.lit(fields))
+            .select("filing_uuid", F.inline(F.arrays_zip("field", "old_value", "new_value")))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        )
+
 
 def relabel(filings: DataFrame, aliases: DataFrame, out_dir: str) -> DataFrame:
     """Apply an edited alias list to a filing table, and sum what moves between companies.
@@ -125,7 +155,7 @@ def relabel(filings: DataFrame, aliases: DataFrame, out_dir: str) -> DataFrame:
     changes = judged.where(F.col("outcome") == "relabelled").select("ingest_seq", *moves)
     run_together(
         filings.sparkSession,
-        lambda: write_parquet(table, f"{out_dir}/{FILING_TABLE}"),
+        lambda: write_filing_table(table, f"{out_dir}/{FILING_TABLE}"),
         lambda: write_parquet(changes, f"{out_dir}/changes"),
     )
     return judged.groupBy(*moves, "filing_year", "outcome").agg(

@@ -85,13 +85,25 @@ def dedup_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return with_doubles(compacted.select(*shown, "n_copies", "conflicting"))
 
 
-def upsert_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the archive by UUID into a store begun from the filing table, and say what changed."""
-    tables = Tables(spark, data_dir)
-    store = maintenance.FilingStore(spark, out_dir or new_folder(spark, "store"))
+def _merge_archive(
+    tables: Tables, out_dir: str | None
+) -> tuple[maintenance.FilingStore, maintenance.Merge]:
+    store = maintenance.FilingStore(tables.spark, out_dir or new_folder(tables.spark, "store"))
     if store.is_new():
         store.merge(tables.filings)
-    return with_doubles(store.outcome(store.merge_archive(tables.raw_filings, tables.aliases)))
+    return store, store.merge_archive(tables.raw_filings, tables.aliases)
+
+
+def upsert_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the archive by UUID into a store begun from the filing table, and say what changed."""
+    store, merge = _merge_archive(Tables(spark, data_dir), out_dir)
+    return with_doubles(store.outcome(merge))
+
+
+def filing_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the archive into the store, and list every stored field that it overwrote."""
+    store, merge = _merge_archive(Tables(spark, data_dir), out_dir)
+    return store.corrections(merge)
 
 
 def relabel_filings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,6 +198,30 @@ SELECT * REPLACE (lobbying_spend::DOUBLE AS lobbying_spend) FROM (
 )
 """
 
+FILING_CORRECTIONS_SQL = f"""
+WITH {ARCHIVE_SQL}, {INGESTED_SQL},
+earlier AS (
+    SELECT filing_uuid, [
+        filing_year::VARCHAR, filing_period, company, client_name_raw, registrant_name,
+        lobbying_spend::VARCHAR, coalesce(array_to_string(list_sort(issue_codes), '|'), ''),
+        specific_issues, coalesce(array_to_string(list_sort(agencies), '|'), '')] AS old_values
+    FROM filings QUALIFY row_number() OVER (PARTITION BY filing_uuid ORDER BY ingest_seq) = 1
+),
+incoming AS (
+    SELECT filing_uuid, [
+        year::VARCHAR, filing_period, company, client.name, coalesce(registrant.name, ''),
+        usd::VARCHAR, coalesce(array_to_string(code_list, '|'), ''), substr(whole_text, 1, 600),
+        coalesce(array_to_string(agency_list[1:6], '|'), '')] AS new_values
+    FROM (SELECT *, {FLAT_COLUMNS_SQL} FROM ingested)
+)
+SELECT * FROM (
+    SELECT filing_uuid, unnest({schemas.FILING_COLUMNS[1:]}) AS field,
+           unnest(old_values) AS old_value, unnest(new_values) AS new_value
+    FROM earlier JOIN incoming USING (filing_uuid)
+)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
 RELABEL_FILINGS_SQL = f"""
 WITH {OWNERS_SQL}
 SELECT f.company AS old_company, coalesce(o.company, f.company) AS new_company, filing_year,

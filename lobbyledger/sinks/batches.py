@@ -24,6 +24,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def batches(self, before: int | None = None, after: int = -1) -> list[int]:
         """The numbers of the finished batches between the two bounds, ascending."""
@@ -37,7 +38,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields()])
-        replacing(typed).parquet(self._folder(batch))
+        replacing(typed).parquet(self._folder(batch), partitionBy=list(self.partition_by) or None)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")

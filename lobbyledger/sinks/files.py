@@ -61,7 +61,7 @@ def write_csv_file(rows: DataFrame, path: str) -> None:
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet and return the stored rows, so that later steps do not compute them again."""
     replacing(rows).parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def pack_lists(filings: DataFrame) -> DataFrame:
@@ -74,12 +74,12 @@ def write_filings_csv(filings: DataFrame, path: str) -> None:
     write_csv(pack_lists(filings.select(schemas.FILING_COLUMNS)), path)
 
 
-def write_filing_table(filings: DataFrame, path: str) -> None:
-    """Write a filing table as Parquet, in one folder per filing year.
+def write_filing_table(filings: DataFrame, path: str) -> DataFrame:
+    """Write a filing table as Parquet, in one folder per filing year, and return the stored rows.
 
     The rows are not gathered by year first: that would put a sixth of the table into one task.
     """
-    replacing(filings).partitionBy("filing_year").parquet(path)
+    return write_parquet(filings, path, partition_by="filing_year")
 
 
 def replace_filing_year(filings: DataFrame, path: str, year: int) -> None:

@@ -73,7 +73,7 @@ class Releases:
         return self._switch(self.current().number + 1, self.read(number).outputs)
 
     def unused(self, n_kept: int = 1) -> list[str]:
-        """The folders of superseded or failed runs that the last ``n_kept`` releases do not need."""
+        """The folders of earlier or failed runs that the last ``n_kept`` releases do not need."""
         kept = self.numbers()[-n_kept:]
         needed = {path.split("/")[1] for n in kept for path in self.read(n).outputs.values()}
         homes = sorted(set(list_names(self.spark, f"{self.folder}/releases")) - needed)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
 from lobbyledger.folders import is_file
@@ -16,7 +17,10 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema = StructType.fromDDL(schemas.TABLES[name])
+        # Spark lists last the column by which a table is divided into folders.
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later."""
