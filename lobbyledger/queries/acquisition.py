@@ -18,6 +18,7 @@ from lobbyledger.queries.shared_sql import (
     YEARLY_SQL,
 )
 from lobbyledger.sinks.files import pack_lists
+from lobbyledger.sources.pacing import hourly_pacing
 from lobbyledger.sources.service import RecordedPages, ReplayedPages
 from lobbyledger.sources.tables import Tables
 from lobbyledger.staging import new_folder
@@ -55,6 +56,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_coverage(requests, tables.responses)
 
 
+def crawl_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how hard the service was pressed, and the pause that should follow."""
+    return hourly_pacing(Tables(spark, data_dir).responses)
+
+
 def scan_filing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every filing on the landed pages, and quarantine the pages that cannot be read."""
     responses = Tables(spark, data_dir).responses
@@ -175,6 +181,19 @@ LEFT JOIN api_responses USING (client_name, filing_year, page_no)
 GROUP BY ALL
 """
 
+CRAWL_PACING_SQL = """
+SELECT *, least(60, greatest(1.2, pause_s * CASE
+           WHEN n_refused = 0 THEN 0.8
+           ELSE least(4, 1.25 * n_requests / nullif(n_requests - n_refused, 0)) END
+       )) AS next_pause_s
+FROM (
+    SELECT date_trunc('hour', fetched_at) AS hour, count(*) AS n_requests,
+           count(*) FILTER (http_status = 429) AS n_refused,
+           epoch(max(fetched_at) - min(fetched_at)) / nullif(count(*) - 1, 0) AS pause_s
+    FROM api_responses GROUP BY hour
+)
+"""
+
 SCAN_FILING_PAGES_SQL = f"""
 WITH {RESPONSES_SQL}, {RESULTS_SQL}
 SELECT response_id, place::INTEGER AS position, filing_uuid, year AS filing_year, filing_period,

@@ -7,14 +7,14 @@ A page source answers a table of requests (``client_name``, ``filing_year``, ``p
 import http.client
 import itertools
 import json
-import time
+import logging
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
@@ -34,17 +34,32 @@ from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.session import send_code_with_tasks
 from lobbyledger.sinks.batches import AppendTable
+from lobbyledger.sources.pacing import Pacing, Throttle, pace_after, parse_retry_after
 from lobbyledger.sources.pages import HTTP_OK, HTTP_RATE_LIMITED
 from lobbyledger.staging import in_turns, materialize_table, new_folder
 
+logger = logging.getLogger(__name__)
+
 # The public filing search of the US Senate.
 SENATE_FILINGS_URL = "https://lda.senate.gov/api/v1/filings/"
 
 # Spark gives each task 2^33 row ids, so this leaves room for 1,024 connections.
 _IDS_PER_TURN = 2**43
 
-# Takes a URL and a timeout; gives the status and the body, or two Nones if no answer came.
-Transport = Callable[[str, float], tuple[int | None, str | None]]
+# Each logged attempt also has the `Pace` of its connection after the answer.
+_PACE = "pause_s double, not_before double"
+
+
+class Answer(NamedTuple):
+    """What a request got, and the seconds to wait if it was told. No status means no answer."""
+
+    status: int | None
+    body: str | None
+    retry_after_s: float | None = None
+
+
+# Takes a URL and a timeout.
+Transport = Callable[[str, float], Answer]
 
 
 class PageSource(Protocol):
@@ -89,36 +104,15 @@ class ReplayedPages:
         return self.responses.join(materialize_table(given), "response_id", "left_semi")
 
 
-@dataclass(frozen=True)
-class Pacing:
-    """How gently the service is asked.
-
-    Attributes:
-        page_pause_s: Seconds between two requests, over all connections together.
-        rate_limit_wait_s: Seconds to wait after a 429 before asking for the page again.
-        timeout_s: Seconds to wait for an answer.
-        max_retries: Repeats of a rate-limited request before its chain is left for a later crawl.
-        connections: Tasks that fetch at the same time.
-        chains_per_turn: Chains fetched before their responses are logged; the most a stop can cost.
-    """
-
-    page_pause_s: float = 1.2
-    rate_limit_wait_s: float = 15.0
-    timeout_s: float = 15.0
-    max_retries: int = 20
-    connections: int = 4
-    chains_per_turn: int = 500
-
-
-def http_get(url: str, timeout_s: float) -> tuple[int | None, str | None]:
+def http_get(url: str, timeout_s: float) -> Answer:
     request = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
         with urllib.request.urlopen(request, timeout=timeout_s) as answer:
-            return answer.status, answer.read().decode("utf-8", errors="replace")
+            return Answer(answer.status, answer.read().decode("utf-8", errors="replace"))
     except urllib.error.HTTPError as refusal:
-        return refusal.code, None
+        return Answer(refusal.code, None, parse_retry_after(refusal.headers.get("Retry-After")))
     except (OSError, http.client.HTTPException):
-        return None, None
+        return Answer(None, None)
 
 
 def _next_url(url: str, body: str | None) -> str | None:
@@ -131,25 +125,25 @@ def _next_url(url: str, body: str | None) -> str | None:
     return target if target and urlsplit(target)[:2] == urlsplit(url)[:2] else None
 
 
-def _attempts(url: str, transport: Transport, pacing: Pacing) -> Iterator[dict]:
+def _attempts(url: str, transport: Transport, throttle: Throttle) -> Iterator[dict]:
     """Ask for one page until the answer is no rate limit or the retries are used up."""
-    pause = pacing.page_pause_s * pacing.connections
-    for retry in range(pacing.max_retries + 1):
-        time.sleep(max(pause, pacing.rate_limit_wait_s) if retry else pause)
-        status, body = transport(url, pacing.timeout_s)
+    for _ in range(throttle.pacing.max_retries + 1):
+        throttle.wait()
+        status, body, retry_after_s = Answer(*transport(url, throttle.pacing.timeout_s))
+        throttle.note(status, retry_after_s)
         now = datetime.now(UTC).replace(tzinfo=None)
-        yield {"fetched_at": now, "http_status": status, "body": body}
-        if status != HTTP_RATE_LIMITED:
+        yield {"fetched_at": now, "http_status": status, "body": body, **throttle.pace._asdict()}
+        if status != HTTP_RATE_LIMITED or throttle.is_barred():
             return
 
 
 def _fetch_chains(
-    batches: Iterator[pd.DataFrame], transport: Transport, pacing: Pacing
+    batches: Iterator[pd.DataFrame], transport: Transport, throttle: Throttle
 ) -> Iterator[pd.DataFrame]:
     for request in itertools.chain.from_iterable(batch.itertuples() for batch in batches):
         url, visited = request.url, set()
-        while url and url not in visited:
-            attempts = pd.DataFrame(_attempts(url, transport, pacing), dtype=object)
+        while url and url not in visited and not throttle.is_barred():
+            attempts = pd.DataFrame(_attempts(url, transport, throttle), dtype=object)
             yield attempts.assign(
                 client_name=request.client_name,
                 filing_year=request.filing_year,
@@ -167,6 +161,9 @@ class LivePages:
     A crawl that is given the ``log_dir`` of an earlier one takes up each unfinished chain at its
     first page that has not landed. Its responses are the new ones, and the earlier ones but for the
     failures that it has now tried again.
+
+    Every turn takes its pace from the last one in the log, so a wait that the service has asked of
+    one connection also binds the others, and a later crawl.
     """
 
     base_url: str = SENATE_FILINGS_URL
@@ -178,18 +175,23 @@ class LivePages:
         send_code_with_tasks()
         spark = requests.sparkSession
         folder = self.log_dir or new_folder(spark, "responses")
-        log = AppendTable(spark, folder, StructType.fromDDL(schemas.JUDGED_RESPONSES))
+        log = AppendTable(spark, folder, StructType.fromDDL(f"{schemas.JUDGED_RESPONSES}, {_PACE}"))
         first_new_id = log.next_batch() * _IDS_PER_TURN
         unlanded = resume_plan(requests, log.read()).select(PAGE)
 
         later_page = F.when(F.col("page_no") > 1, F.format_string("page=%d", "page_no"))
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
         work = unlanded.withColumn("url", F.concat_ws("&", first_page, later_page))
-        fetch = partial(_fetch_chains, transport=self.transport, pacing=self.pacing)
         for chains in in_turns(work, self.pacing.chains_per_turn):
-            batch = log.next_batch()
+            batch, last_turn = log.next_batch(), log.read_batches(log.batches()[-1:])
+            throttle = Throttle(self.pacing, pace_after(last_turn, self.pacing))
+            if throttle.is_barred():
+                until = datetime.fromtimestamp(throttle.pace.not_before, UTC)
+                logger.warning("The service takes no requests until %s; crawl again then", until)
+                break
+            fetch = partial(_fetch_chains, transport=self.transport, throttle=throttle)
             attempts = chains.repartition(self.pacing.connections).mapInPandas(
-                fetch, schemas.API_ATTEMPTS
+                fetch, f"{schemas.API_ATTEMPTS}, {_PACE}"
             )
             response_id = F.monotonically_increasing_id() + batch * _IDS_PER_TURN
             log.write(judge_responses(attempts.withColumn("response_id", response_id)), batch)

@@ -4,6 +4,7 @@ import json
 import time
 from dataclasses import replace
 from decimal import Decimal
+from email.utils import formatdate
 from io import BytesIO
 from unittest.mock import Mock
 from urllib.error import HTTPError
@@ -15,8 +16,9 @@ import pytest
 from lobbyledger import schemas
 from lobbyledger.operators import crawl
 from lobbyledger.plans import acquisition
+from lobbyledger.sources.pacing import Pace, Pacing, Throttle, parse_retry_after
 from lobbyledger.sources.pages import page_results, read_page_files, scan_filing_pages
-from lobbyledger.sources.service import LivePages, Pacing, RecordedPages, ReplayedPages, http_get
+from lobbyledger.sources.service import LivePages, RecordedPages, ReplayedPages, http_get
 from tests import rows
 from tests.rows import csv_records, frame, page, raw_filing, response, tuples
 
@@ -179,9 +181,61 @@ def test_an_object_with_a_tail_is_no_page(spark, out_dir, tail):
 
 def test_http_answers_and_refusals_keep_their_status(monkeypatch):
     answer = addinfourl(BytesIO("é".encode()), {}, URL, 200)
-    refusal = HTTPError(URL, 429, "Too Many Requests", {}, None)
+    refusal = HTTPError(URL, 429, "Too Many Requests", {"Retry-After": "7"}, None)
     monkeypatch.setattr("urllib.request.urlopen", Mock(side_effect=[answer, refusal, TimeoutError]))
-    assert [http_get(URL, 1) for _ in range(3)] == [(200, "é"), (429, None), (None, None)]
+    expected = [(200, "é", None), (429, None, 7), (None, None, None)]
+    assert [http_get(URL, 1) for _ in range(3)] == expected
+
+
+def test_a_wait_is_read_as_seconds_or_as_a_date():
+    assert 90 < parse_retry_after(formatdate(time.time() + 100, usegmt=True)) <= 100
+    assert parse_retry_after("Sun Nov  6 08:49:37 1994") == 0
+    assert parse_retry_after(" 120 ") == 120
+    assert set(map(parse_retry_after, [None, "", "-5", "nan", "soon"])) == {None}
+
+
+def refusing_once(calls, retry_after_s):
+    """A service that refuses the first request of all, and notes the time of each in a file."""
+
+    def transport(url, timeout_s):
+        with calls.open("a") as log:
+            print(time.time(), file=log)
+        try:
+            calls.with_suffix(".refused").touch(exist_ok=False)
+        except FileExistsError:
+            return 200, page()
+        return 429, None, retry_after_s
+
+    return transport
+
+
+def test_the_asked_wait_is_kept_and_the_next_turn_slows_down(spark, tmp_path, out_dir):
+    pacing = Pacing(page_pause_s=0.05, rate_limit_wait_s=60, connections=1, chains_per_turn=3)
+    requests = crawl.first_requests(alias_table(spark, *"ABCDEFGHI"), [2022])
+    LivePages(URL, pacing, refusing_once(tmp_path / "calls", 0.7), out_dir).fetch(requests)
+    times = list(map(float, (tmp_path / "calls").read_text().split()))
+    assert len(times) == 10 and 0.7 <= times[1] - times[0] < 60
+    turns = tuples(spark.read.parquet(out_dir).groupBy("batch", "pause_s").count())
+    n_first = turns[0][2]
+    slowed = 0.05 * 1.25 * n_first / (n_first - 1)
+    assert [pause for _, pause, _ in turns] == pytest.approx([0.05, slowed, slowed / 1.25])
+    assert times[n_first + 1] - times[n_first] >= slowed
+
+
+def test_a_long_wait_asked_of_one_connection_stops_all_of_them(spark, tmp_path, out_dir):
+    pacing, calls = replace(NO_WAITING, chains_per_turn=3), tmp_path / "calls"
+    source = LivePages(URL, pacing, refusing_once(calls, 3600), out_dir)
+    requests = crawl.first_requests(alias_table(spark, *"ABCDEFGHI"), [2022])
+    n_asked = source.fetch(requests).count()
+    assert tuples(spark.read.parquet(out_dir).select("batch").distinct()) == [(0,)]
+    assert crawl.resume_plan(requests, source.fetch(requests)).count() == 9 - n_asked + 1
+    assert len(calls.read_text().split()) == n_asked < 9
+
+
+def test_a_connection_first_sits_out_the_wait_of_the_turn_before():
+    not_before = time.time() + 0.2
+    Throttle(NO_WAITING, Pace(0, not_before)).wait()
+    assert time.time() >= not_before
 
 
 def test_an_unreachable_page_is_no_answer_rather_than_an_error(tmp_path):
@@ -218,6 +272,8 @@ def test_acquisition_labels_by_request_and_replaces_its_outputs(spark, out_dir):
         ["1", "2021", "Q1", "Acme", "OTHER", "FIRM", "100.00", "", "", ""],
         ["2", "2022", "Q1", "Zed", "ACME INC", "FIRM", "2000000.00", "", "", ""],
     ]
+    years = {path.parent.name for path in rows.part_files(f"{out_dir}/filings.parquet")}
+    assert years == {"filing_year=2021", "filing_year=2022"}
     by_company = [["Zed", "2000000.00", "2.0"], ["Acme", "100.00", "0.0"]]
     assert csv_records(f"{out_dir}/spend_by_company")[1] == by_company
     assert rows.report(out_dir) == {
