@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study, Topic
+from lobbyledger.functions.keywords import mentions_any
 from lobbyledger.functions.numbers import is_bad_amount, millions, or_zero, parse_year, total
 from lobbyledger.functions.quarters import is_quarter
-from lobbyledger.functions.text import mentions_any, non_empty, null_to_empty
+from lobbyledger.functions.text import non_empty, null_to_empty
 from lobbyledger.operators import ingest
 from lobbyledger.operators.entities import alias_owners, attach_sector, resolve_entities
 from lobbyledger.operators.filters import filter_years

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lobbyledger.functions.keywords import MAX_TREE_DEPTH, longest_matches
 from lobbyledger.functions.lists import distinct_values, or_empty_list
 from lobbyledger.functions.numbers import or_zero, portion, ratio, total
 from lobbyledger.functions.text import holds_whole_word, lower_words, non_empty, null_to_empty
@@ -17,6 +18,8 @@ ISSUE_CODE = "issue_code"
 
 # Up to this many terms travel inside the query plan. More are matched by a join.
 MAX_INLINE_TERMS = 500
+# Up to this many keywords make one pattern, of some tens of megabytes in a task at the most.
+MAX_TREE_KEYWORDS = 100_000
 _PIECE_LENGTH = 6
 
 
@@ -60,48 +63,74 @@ def _match_inline(filings: DataFrame, terms: list[Row]) -> DataFrame:
     return filings.withColumn("_text", text).select(*filings.columns, F.inline(touched))
 
 
-def _match_by_join(filings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Look up every short piece of each text among the keywords' first characters, then verify."""
-    keywords = of_kind(terms, KEYWORD).withColumn("piece", F.substring("term", 1, _PIECE_LENGTH))
-    piece_lengths = keywords.agg(F.collect_set(F.length("piece"))).first()[0]
-    text = F.lower(null_to_empty("specific_issues"))
+def _pieces_by_tree(keywords: DataFrame, stems: list[str]) -> tuple[Column, DataFrame]:
+    """A text's longest matches, and for each possible one the keywords that it starts with."""
+    stem = F.substring("term", 1, MAX_TREE_DEPTH)
+    lengths = F.sequence(F.lit(1), F.length("piece"))
+    prefixes = F.explode(F.transform(lengths, lambda n: F.left("piece", n)))
+    implied = keywords.select(stem.alias("piece")).distinct().withColumn("stem", prefixes)
+    lookup = implied.join(keywords.withColumn("stem", stem), "stem").drop("stem")
+    return longest_matches("text", stems), materialize_table(lookup)
+
+
+def _all_pieces(keywords: DataFrame) -> tuple[Column, DataFrame]:
+    """Every short piece of a text, and the keywords by their first characters."""
+    lookup = keywords.withColumn("piece", F.substring("term", 1, _PIECE_LENGTH))
+    piece_lengths = lookup.agg(F.collect_set(F.length("piece"))).first()[0]
     pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}})).")) for n in piece_lengths]
-    all_pieces = F.array_distinct(F.concat(F.array().cast("array<string>"), *pieces))
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *pieces)), lookup
+
+
+def _match_by_join(
+    filings: DataFrame, terms: DataFrame, key: str, max_tree_keywords: int
+) -> DataFrame:
+    """Take pieces from each text in one pass, join them to the keywords, then verify."""
+    keywords = of_kind(terms, KEYWORD)
+    stems = keywords.select(F.substring("term", 1, MAX_TREE_DEPTH)).distinct()
+    stems = [stem for (stem,) in stems.limit(max_tree_keywords + 1).collect()]
+    is_small = len(stems) <= max_tree_keywords
+    pieces, lookup = _pieces_by_tree(keywords, stems) if is_small else _all_pieces(keywords)
+    text = F.lower(null_to_empty("specific_issues"))
     by_keyword = (
-        filings.select("ingest_seq", text.alias("text"))
-        .withColumn("piece", F.explode(all_pieces))
+        filings.select(key, text.alias("text"))
+        .withColumn("piece", F.explode(pieces))
         .drop("text")
-        .join(keywords, "piece")
+        .join(lookup, "piece")
         .drop("piece")
     )
-    codes = filings.select("ingest_seq", F.explode(F.array_distinct("issue_codes")).alias("term"))
+    codes = filings.select(key, F.explode(F.array_distinct("issue_codes")).alias("term"))
 
     def found(kind: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.col("term"))))
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("term"))))
 
     candidates = (
         by_keyword.unionByName(codes.join(of_kind(terms, ISSUE_CODE), "term"))
-        .groupBy("ingest_seq", "topic")
+        .groupBy(key, "topic")
         .agg(found(KEYWORD).alias("keywords_hit"), found(ISSUE_CODE).alias("codes_hit"))
     )
-    verified = filings.join(candidates, "ingest_seq").withColumn(
+    verified = filings.join(candidates, key).withColumn(
         "keywords_hit", F.filter("keywords_hit", lambda keyword: text.contains(keyword))
     )
     return verified.where(F.size("keywords_hit") + F.size("codes_hit") > 0)
 
 
 def match_topics(
-    filings: DataFrame, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
+    filings: DataFrame,
+    terms: DataFrame,
+    key: str = "ingest_seq",
+    max_inline_terms: int = MAX_INLINE_TERMS,
+    max_tree_keywords: int = MAX_TREE_KEYWORDS,
 ) -> DataFrame:
     """One row per filing and ``topic`` it touches, with sorted ``keywords_hit`` and ``codes_hit``.
 
     A keyword hits anywhere in the lower-cased text, also inside a word. A code must be equal.
+    ``key`` tells the rows apart. The two limits choose the plan, and never change the result.
     """
     terms = clean_terms(terms)
     listed = terms.limit(max_inline_terms + 1).collect()
     if len(listed) <= max_inline_terms:
         return _match_inline(filings, listed)
-    return _match_by_join(filings, terms)
+    return _match_by_join(filings, terms, key, max_tree_keywords)
 
 
 def apportioned_topic_share(filings: DataFrame, terms: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import Topic
+from lobbyledger.functions.keywords import mentions_any
 from lobbyledger.functions.numbers import millions, or_zero, ratio, scaled_round, total
-from lobbyledger.functions.text import mentions_any, non_empty, null_to_empty
+from lobbyledger.functions.text import non_empty, null_to_empty
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.operators.spend import annual_spend

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lobbyledger import INDIA_CORRIDOR, Study
 from lobbyledger.functions import numbers, quarters, signals, text
 from lobbyledger.functions.json import decode_object
+from lobbyledger.functions.keywords import mentions_any
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -66,8 +67,8 @@ def test_signal_is_judged_on_rounded_growth(spark):
 def test_keywords_hit_inside_words(spark):
     hits = dict.fromkeys(["INDIA", "Indiana", "squadron", "lethal aid"], True)
     misses = dict.fromkeys(["halt", "lethal", "", None], False)
-    assert_cases(spark, lambda v: text.mentions_any(v, INDIA_CORRIDOR.keywords), hits | misses)
-    assert_cases(spark, lambda v: text.mentions_any(v, ["", "A.C"]), {"abc": False, "a.c": True})
+    assert_cases(spark, lambda v: mentions_any(v, INDIA_CORRIDOR.keywords), hits | misses)
+    assert_cases(spark, lambda v: mentions_any(v, ["", "A.C"]), {"abc": False, "a.c": True})
 
 
 def test_white_space_is_that_of_unicode():
