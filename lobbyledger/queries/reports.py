@@ -10,8 +10,9 @@ from lobbyledger.operators.entities import attach_sector
 from lobbyledger.operators.filters import labelled
 from lobbyledger.operators.findings import summarize
 from lobbyledger.operators.spend import annual_spend
-from lobbyledger.plans import prose, publishing, release
+from lobbyledger.plans import prose, publishing, release, review
 from lobbyledger.plans.analysis import analyse_pull
+from lobbyledger.queries.results import with_doubles
 from lobbyledger.queries.shared_sql import (
     CORRIDOR_CODES_SQL,
     CORRIDOR_TEXT_SQL,
@@ -20,6 +21,7 @@ from lobbyledger.queries.shared_sql import (
     LISTINGS_SQL,
     PULL_SQL,
     SPENT_SQL,
+    TERM_HITS_SQL,
     UPPER_SQL,
     YEARLY_SQL,
 )
@@ -99,6 +101,13 @@ def generate_brief_prose(
     return prose.generate_briefs(prompts, writer, folder, batch_size, tasks)
 
 
+def audit_brief_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the topics of each brief against the filings, and hold back unsupported briefs."""
+    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "review")
+    claims = review.review_briefs(tables.briefs, tables.filings, tables.topic_terms, out_dir)
+    return with_doubles(claims)
+
+
 def brief_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the company report: a title, a line of figures and the supplied prose for each."""
     tables = Tables(spark, data_dir)
@@ -198,6 +207,26 @@ SELECT company, sector, coalesce(total_m, 0) AS total_spend_m,
 FROM companies LEFT JOIN growth USING (company) LEFT JOIN targets USING (company)
 """
 
+AUDIT_BRIEF_CLAIMS_SQL = f"""
+WITH {SPENT_SQL}, {TERM_HITS_SQL},
+named AS (
+    SELECT DISTINCT company, topic, true AS is_named FROM brief_texts, terms
+    WHERE kind = 'keyword' AND contains(lower(brief), term)
+),
+evidence AS (
+    SELECT company, topic, count(*) AS n, sum(usd) AS total,
+           first(ingest_seq ORDER BY usd DESC, ingest_seq) AS evidence_seq
+    FROM (SELECT DISTINCT ingest_seq, topic FROM hits) JOIN spent USING (ingest_seq)
+    WHERE company IN (SELECT company FROM brief_texts WHERE brief <> '') GROUP BY company, topic
+)
+SELECT company, topic, coalesce(n, 0) AS n_filings, coalesce(total, 0)::DOUBLE AS spend_usd,
+       evidence_seq,
+       CASE WHEN n IS NULL THEN 'unsupported' WHEN is_named THEN 'supported'
+            ELSE 'omitted' END AS verdict,
+       bool_or(n IS NULL) OVER (PARTITION BY company) AS held
+FROM named FULL JOIN evidence USING (company, topic)
+"""
+
 BRIEF_REPORT_SQL = f"""
 WITH {SPENT_SQL}, {YEARLY_SQL}, {GROWTH_SQL},
 latest AS (

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lobbyledger.config import INDIA_CORRIDOR
 from lobbyledger.functions.lists import pack
-from lobbyledger.operators import spend, terms, topics
+from lobbyledger.operators import controls, spend, terms, topics
 from lobbyledger.queries.results import with_doubles
 from lobbyledger.queries.shared_sql import (
     CORRIDOR_CODES_SQL,
     CORRIDOR_TEXT_SQL,
+    GROWTH_SQL,
     SPENT_SQL,
     TERM_HITS_SQL,
+    YEARLY_SQL,
 )
 from lobbyledger.sources.tables import Tables
 
@@ -87,6 +89,12 @@ def topic_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.review_sample(tables.filings, tables.topic_terms)
 
 
+def topic_matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether early lobbyists on a topic grew faster than like-sized peers that were not."""
+    tables = Tables(spark, data_dir)
+    return controls.matched_controls(tables.filings, tables.sectors, tables.topic_terms)
+
+
 TOPIC_EXPOSURE_SQL = f"""
 SELECT company, count(*) AS india_filings,
        coalesce(sum(lobbying_spend), 0)::DOUBLE AS india_spend_usd,
@@ -218,3 +226,31 @@ WHERE filing_year IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY topic, filing_year ORDER BY sha256(topic || ':' || filing_uuid)) <= 20
 """
+
+TOPIC_MATCHED_CONTROLS_SQL = f"""
+WITH {SPENT_SQL}, {YEARLY_SQL}, {GROWTH_SQL}, {TERM_HITS_SQL},
+participants AS (
+    SELECT company, sector, growth_pct, sum(usd) AS size FROM yearly JOIN growth USING (company)
+    WHERE year < 2022 AND pre > 0 AND post IS NOT NULL GROUP BY ALL
+),
+exposed AS (
+    SELECT DISTINCT topic, company FROM hits JOIN filings USING (ingest_seq)
+    WHERE kind = 'issue_code' AND filing_year < 2022
+),
+unexposed AS (
+    SELECT * FROM (SELECT * FROM (SELECT DISTINCT topic FROM terms), participants)
+    ANTI JOIN exposed USING (topic, company)
+),
+pairs AS (
+    SELECT e.topic, p.company, c.company AS control, p.growth_pct,
+           c.growth_pct AS control_growth_pct,
+           round_even((p.growth_pct - c.growth_pct) * 10, 0) / 10 + 0.0 AS excess_points
+    FROM exposed e JOIN participants p USING (company)
+    LEFT JOIN unexposed c ON c.topic = e.topic AND c.sector = p.sector
+    QUALIFY row_number() OVER (
+        PARTITION BY e.topic, p.company ORDER BY abs(p.size - c.size), c.company) = 1
+)
+SELECT *, (quantile_disc(excess_points, 0.5) OVER topics
+           - quantile_disc(-excess_points, 0.5) OVER topics) / 2 AS topic_median_points
+FROM pairs WINDOW topics AS (PARTITION BY topic)
+"""

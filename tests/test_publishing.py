@@ -66,7 +66,8 @@ def test_corridor_totals_add_up(spark, data_dir, out_dir):
     reports.export_corridor_dashboards(spark, data_dir, out_dir)
     assert_sorted(published(out_dir)["india_share"], lambda record: highest_first(record[3]))
     *by_sector, overall = csv_records(published(out_dir)["india_sectors"])[1]
-    trend_usd = sum(Decimal(record[3]) for record in csv_records(published(out_dir)["india_trend"])[1])
+    _, trend = csv_records(published(out_dir)["india_trend"])
+    trend_usd = sum(Decimal(record[3]) for record in trend)
     assert overall[0] == ""
     assert Decimal(overall[1]) == sum(Decimal(record[1]) for record in by_sector) == trend_usd
 
@@ -180,3 +181,30 @@ def test_fact_drafts_cover_every_company(spark, data_dir):
     drafts = reports.generate_brief_prose(spark, data_dir).collect()
     assert sorted(row.company for row in drafts) == sorted(totals)
     assert all(totals[row.company] in row.brief and row.writer == "fact-draft" for row in drafts)
+
+
+def test_briefs_with_unsupported_topics_are_held_back(spark, tmp_path, out_dir):
+    # Made-up briefs.
+    briefs = {"Acme": "On WAFERS and levies.", "Zed": "A levy.", "Moo": "", "Void": None}
+    terms = [("chips", "keyword", "Wafer"), ("tax", "keyword", "lev"), ("tax", "issue_code", "TAX")]
+    filings = [
+        rows.filing(usd=None, issue_codes=["TAX"], specific_issues="levy"),
+        *[rows.filing(usd=5, issue_codes=["TAX"])] * 2,
+        rows.filing("Zed", specific_issues="wafer levy"),
+        rows.filing("Moo", specific_issues="wafer"),
+    ]
+    given = {
+        "brief_texts": [{"company": company, "brief": brief} for company, brief in briefs.items()],
+        "topic_terms": rows.terms(*terms),
+    }
+    reports.audit_brief_claims(spark, write_tables(tmp_path / "first", **given), out_dir)
+    folder = write_tables(tmp_path / "second", filings=filings, **given)
+    assert tuples(reports.audit_brief_claims(spark, folder, out_dir)) == [
+        ("Acme", "chips", 0, 0.0, None, "unsupported", True),
+        ("Acme", "tax", 3, 10.0, 2, "supported", True),
+        ("Zed", "chips", 1, 100.0, 4, "omitted", False),
+        ("Zed", "tax", 1, 100.0, 4, "supported", False),
+    ]
+    held, cleared = (spark.read.parquet(str(published(out_dir)[n])) for n in ("held", "cleared"))
+    assert tuples(held) == [("Acme", briefs.pop("Acme"), ["chips"])]
+    assert dict(tuples(cleared)) == briefs

@@ -337,3 +337,50 @@ def test_engagement_spells(check):
     filings = [filing(year=year, filing_period=q, registrant_name="F") for year, q in quarters]
     expected = [("2021Q4", "2022Q1", 2, 3, 300.0, False), ("2025Q2", "2025Q2", 1, 1, 100.0, True)]
     check("engagement_spells", [("Acme", "F", *row) for row in expected], filings=filings)
+
+
+def test_topic_matched_controls(check):
+    # Dollars before and from 2022, and the issue codes before.
+    companies = {
+        "A": (90, 90, []),
+        "B": (90, 180, []),
+        "C": (100, 150, ["TAX"]),
+        "D": (105, 105, ["TAX"]),
+        "E": (110, 121, []),
+        "F": (110, 220, ["TAX"]),
+        "No baseline": (0, 5, ["TAX"]),
+        "Moo": (100, 300, ["TAX"]),
+    }
+    filings = [filing(c, 2019, usd, issue_codes=codes) for c, (usd, _, codes) in companies.items()]
+    filings += [filing(c, 2022, usd, issue_codes=["TAX"]) for c, (_, usd, _) in companies.items()]
+    expected = [
+        ("C", "A", 50.0, 0.0, 50.0),
+        ("D", "E", 0.0, 10.0, -10.0),
+        ("F", "E", 100.0, 10.0, 90.0),
+        ("Moo", None, 200.0, None, None),
+    ]
+    check(
+        "topic_matched_controls",
+        [("tax", *row, 50.0) for row in expected],
+        filings=filings,
+        company_sectors=rows.sectors(**dict.fromkeys(companies, "Tech") | {"Moo": "Farm"}),
+        topic_terms=rows.terms(("tax", "issue_code", "TAX")),
+    )
+
+
+def test_crawl_pacing(check):
+    attempts = [(0, 0, 200), (0, 2, 429), (1, 0, 200), (1, 10, None), (2, 0, 429), (2, 30, 429)]
+    recorded = [
+        rows.response(status=status, fetched_at=datetime(2025, 1, 1, hour, 0, second))
+        for hour, second, status in attempts
+    ]
+    expected = [(2, 1, 2.0, 5.0), (2, 0, 10.0, 8.0), (2, 2, 30.0, 60.0)]
+    hours = [(datetime(2025, 1, 1, hour), *row) for hour, row in enumerate(expected)]
+    check("crawl_pacing", hours, api_responses=recorded)
+
+
+def test_filing_corrections(check):
+    same = {"client_name_raw": "ACME INC", "registrant_name": "FIRM", "specific_issues": ""}
+    stored = [filing(filing_uuid="a", **same), filing(year=None, usd=5, filing_uuid="b", **same)]
+    expected = [("b", "filing_year", None, "2022"), ("b", "lobbying_spend", "5.00", "100.00")]
+    check("filing_corrections", expected, filings=stored, raw_filings=list(map(raw_filing, "abc")))
