@@ -4,6 +4,9 @@ Spark splits the texts into words, and the tokenizer sees each distinct word onc
 are then joined to that table. Frequent words would be hot keys of a shuffle, so a bounded number of
 them is joined by broadcast, which leaves an *outline* of each document: their numbers, and gaps.
 Only the rare words are shuffled to the table, and their ids come back to the gaps by position.
+
+The two broadcast joins are hash joins of Arrow columns inside the tasks. A Spark row for each word
+and each token, and gathering those into documents again, would cost more than all the rest.
 """
 
 import json
@@ -16,12 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lobbyledger.functions.numbers import or_zero
 from lobbyledger.llm import arrays
 from lobbyledger.llm.arrays import as_numpy, binary_array, bounds_of, flat_bytes, list_array
 from lobbyledger.llm.frames import Batches, broadcast, ids_and_texts, map_batches, store
@@ -34,8 +35,7 @@ MAX_FREQUENT_WORDS = 250_000
 _MAX_FREQUENT_BYTES = 32
 
 _GAP = 0
-_ID = np.dtype("<u4")
-_ROWS_AT_A_TIME = 1 << 18
+_AT_A_TIME = 1 << 20
 
 # How the supported tokenizers split a text: contractions, letters, digits one by one, other signs.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -86,14 +86,19 @@ class WordTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def id_type(self) -> np.dtype:
+        """The narrowest little-endian type that holds every id."""
+        return np.min_scalar_type(max(self._tokenizer.get_vocab().values())).newbyteorder("<")
+
     def encode(self, words: pa.Array) -> pa.BinaryArray:
-        """The ids of each word, as little-endian unsigned 32-bit integers."""
+        """The ids of each word, packed as `id_type`."""
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
         ids = [encode(word).ids for word in words.to_pylist()]
-        bounds = bounds_of(list(map(len, ids))) * _ID.itemsize
-        return binary_array(np.fromiter(chain.from_iterable(ids), _ID), bounds)
+        bounds = bounds_of(list(map(len, ids))) * self.id_type.itemsize
+        return binary_array(np.fromiter(chain.from_iterable(ids), self.id_type), bounds)
 
-    def pieces(self, spark: SparkSession, readable: bool = False) -> DataFrame:
+    def pieces(self, readable: bool = False) -> pa.RecordBatch:
         """Each ``id`` of the vocabulary, and the bytes that it decodes to as ``piece``."""
         vocabulary, word_end = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
 
@@ -102,7 +107,7 @@ class WordTokenizer:
             return token_bytes(stem) + b" " * (stem != entry) if readable else f"{entry} ".encode()
 
         ids = pa.array(vocabulary.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "piece": list(map(spell, vocabulary))}))
+        return pa.record_batch({"id": ids, "piece": list(map(spell, vocabulary))})
 
 
 def _words() -> Column:
@@ -122,65 +127,52 @@ def build_word_table(documents: DataFrame, tokenizer: WordTokenizer) -> DataFram
     return store(map_batches(counts, encode, "word string, n long, ids binary"))
 
 
-def _number_frequent(table: DataFrame, max_words: int) -> DataFrame:
-    """At most ``max_words`` short words, with a ``number`` from 1 for the most frequent."""
+def _most_frequent(table: DataFrame, max_words: int) -> pa.Table:
+    """At most ``max_words`` rows of the table, for short words, the most frequent first."""
     short = table.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
     level = F.floor(F.log2("n") * 16).alias("level")
     least, room = float("inf"), max_words
     for found, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
         if (room := room - n_words) >= 0:
             least = found
-    chosen = short.where(level >= least).repartition(1).sortWithinPartitions(F.desc("n"), "word")
-    return store(chosen.withColumn("number", (F.monotonically_increasing_id() + 1).cast("int")))
+    return short.where(level >= least).toArrow().sort_by([("n", "descending")])
 
 
-def _regroup(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Exploded lists that have been through a broadcast join: whole ones, and their bounds."""
+def _portions(lists: pa.ListArray) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+    """Some rows at a time: which they are, their elements end to end, and the bounds."""
+    sizes = as_numpy(pc.list_value_length(lists).fill_null(0))
+    for rows in arrays.portions(sizes, _AT_A_TIME):
+        yield rows, lists[rows].flatten(), bounds_of(sizes[rows])
 
-    def whole(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        rows = pa.concat_batches(held)
-        positions = as_numpy(rows["position"])
-        if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
-            raise RuntimeError("The elements of a list arrived out of order")
-        return rows, np.append(np.flatnonzero(positions == 0), len(rows))
 
-    held, n_held = [], 0
+def _outline(batches: Batches, frequent_words: Broadcast) -> Batches:
     for batch in batches:
-        if n_held >= _ROWS_AT_A_TIME and (cut := pc.index(batch["position"], 0).as_py()) >= 0:
-            yield whole([*held, batch[:cut]])
-            held, n_held, batch = [], 0, batch[cut:]
-        held.append(batch)
-        n_held += len(batch)
-    if n_held:
-        yield whole(held)
-
-
-def _outline(batches: Batches) -> Batches:
-    for rows, bounds in _regroup(batches):
-        numbers = as_numpy(rows["number"])
-        gap_bounds = bounds_of(numbers == _GAP)[bounds]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(bounds[:-1]),
-                "numbers": arrays.pack_lists(numbers, bounds),
-                "rare_words": list_array(rows["rare_word"].drop_null(), gap_bounds),
-            }
-        )
-
-
-def _fill_outlines(batches: Batches, frequent_ids: Broadcast) -> Batches:
+        for rows, words, bounds in _portions(batch["words"]):
+            numbers = as_numpy(pc.index_in(words, frequent_words.value).fill_null(-1)) + 1
+            is_gap = numbers == _GAP
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows],
+                    "numbers": arrays.pack_lists(numbers, bounds),
+                    "rare_words": list_array(words.filter(is_gap), bounds_of(is_gap)[bounds]),
+                }
+            )
+
+
+def _fill_outlines(batches: Batches, frequent_ids: Broadcast, id_type: np.dtype) -> Batches:
     for batch in filter(len, batches):
         sizes = as_numpy(pc.binary_length(batch["numbers"]))
-        for rows in map(batch.__getitem__, arrays.portions(sizes, _ROWS_AT_A_TIME)):
+        for rows in map(batch.__getitem__, arrays.portions(sizes, _AT_A_TIME)):
             numbers, bounds = arrays.unpack_lists(rows["numbers"])
             word_ids = pa.concat_arrays([frequent_ids.value, rows["rare_ids"].flatten()])
             numbers[numbers == _GAP] = np.arange(len(frequent_ids.value), len(word_ids)) + 1
             packed, word_bounds = flat_bytes(word_ids.take(numbers - 1))
+            ids, ends = packed.view(id_type).astype("<i4"), word_bounds[bounds] // id_type.itemsize
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "ids": list_array(packed.view("<i4"), word_bounds[bounds] // _ID.itemsize),
-                    "token_ids": binary_array(packed, word_bounds[bounds]),
+                    "ids": list_array(ids, ends),
+                    "token_ids": binary_array(ids, ends * ids.itemsize),
                 }
             )
 
@@ -191,7 +183,7 @@ def encode_documents(
     """The ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for each whole ``text``.
 
     A null or empty text has no ids. Each row gets a row back, also where ``doc_id`` is null or
-    repeated, and an empty table gives none. Other columns are ignored. A task holds some 250,000
+    repeated, and an empty table gives none. Other columns are ignored. A task holds a million
     words at a time, or one document if that is longer. ``max_frequent_words`` decides only which
     words are joined by broadcast and which by shuffle, never the result.
 
@@ -199,67 +191,60 @@ def encode_documents(
         ``doc_id``, the list ``ids``, and as ``token_ids`` the same in little-endian unsigned 32-bit
         integers.
     """
-    table = build_word_table(documents, tokenizer)
-    frequent = _number_frequent(table, max_frequent_words)
-    numbered = (
-        ids_and_texts(documents)
-        .select("doc_id", F.posexplode(_words()).alias("position", "word"))
-        .join(F.broadcast(frequent.select("word", "number")), "word", "left")
-        .select(
-            "doc_id",
-            "position",
-            F.coalesce("number", F.lit(_GAP)).alias("number"),
-            F.when(F.isnull("number"), F.col("word")).alias("rare_word"),
-        )
+    spark, table = documents.sparkSession, build_word_table(documents, tokenizer)
+    frequent = _most_frequent(table, max_frequent_words)
+    frequent_words, frequent_ids = (
+        broadcast(spark, frequent[name].combine_chunks()) for name in ("word", "ids")
+    )
+    outlines = map_batches(
+        ids_and_texts(documents).select("doc_id", _words().alias("words")),
+        partial(_outline, frequent_words=frequent_words),
+        "doc_id long, numbers binary, rare_words array<string>",
     )
-    schema = "doc_id long, numbers binary, rare_words array<string>"
-    outlines = map_batches(numbered, _outline, schema)
     outlines = store(outlines.withColumn("row", F.monotonically_increasing_id()))
 
     gaps = outlines.select("row", F.posexplode("rare_words").alias("position", "word"))
-    by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    # The gaps of a document meet different tasks of the join, so nothing could be combined there.
-    found = skew_join(gaps, table, "word").repartition("row")
-    fillings = store(found.groupBy("row").agg(by_position.alias("rare_ids")))
-
-    frequent_ids = frequent.select("number", "ids").toArrow().sort_by("number")["ids"]
-    shared = broadcast(documents.sparkSession, frequent_ids.combine_chunks())
+    # Storing each step lets its shuffle files and its input go before the next one adds its own.
+    found = store(skew_join(gaps, table, "word").select("row", "position", "ids"))
     release(table)
-    release(frequent)
+    by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    # The gaps of a document met different tasks of the join, so nothing could be combined there.
+    fillings = store(found.repartition("row").groupBy("row").agg(by_position.alias("rare_ids")))
+    release(found)
     return map_batches(
         outlines.join(fillings, "row", "left").select("doc_id", "numbers", "rare_ids"),
-        partial(_fill_outlines, frequent_ids=shared),
+        partial(_fill_outlines, frequent_ids=frequent_ids, id_type=tokenizer.id_type),
         "doc_id long, ids array<int>, token_ids binary",
     )
 
 
-def _concatenate(batches: Batches) -> Batches:
-    for rows, bounds in _regroup(batches):
-        data, piece_bounds = flat_bytes(rows["piece"].fill_null(b""))
-        texts = binary_array(data, piece_bounds[bounds])
-        yield pa.record_batch({"others": rows["others"].take(bounds[:-1]), "text": texts})
+def _join_pieces(lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.BinaryArray:
+    texts = [pa.array([], pa.binary())]
+    for _, ids, bounds in _portions(lists):
+        joined = pieces["piece"].take(pc.index_in(ids, pieces["id"]))
+        data, piece_bounds = flat_bytes(joined.fill_null(b""))
+        texts.append(binary_array(data, piece_bounds[bounds]))
+    return pa.concat_arrays(texts)
 
 
 def decode_documents(
     encoded: DataFrame, tokenizer: WordTokenizer, readable: bool = False
 ) -> DataFrame:
-    """Replace each list of ``ids`` by its ``text``, through a join with the vocabulary. No shuffle.
+    """Replace each list of ``ids`` by its ``text``, through a join with the pieces. No shuffle.
 
     The text is that of ``Tokenizer.decode(ids, skip_special_tokens=False)``: the entries of the
     vocabulary with spaces between them. With ``readable`` it is the words that they spell.
 
     Ids that are null or not in the vocabulary are skipped, and a null or empty list gives ``''``.
-    Each row gets a row back with its other columns, but for an earlier ``text``. A task holds some
-    250,000 pieces at a time, or one document if that is longer.
+    Each row gets a row back with its other columns, but for an earlier ``text``. A task holds one
+    Arrow batch of lists at a time, or one list if that is longer.
     """
-    names = [name.replace("`", "``") for name in encoded.drop("ids", "text").columns]
-    others = F.struct(F.lit(True).alias("ids"), *[f"`{name}`" for name in names]).alias("others")
-    position = or_zero("position").alias("position")
-    spelt = (
-        encoded.select(others, F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(tokenizer.pieces(encoded.sparkSession, readable)), "id", "left")
-        .select(position, "piece", F.when(position == 0, F.col("others")).alias("others"))
-    )
-    schema = StructType([spelt.schema["others"]]).add("text", "binary")
-    text = F.rtrim(F.make_valid_utf8(F.col("text").cast("string"))).alias("text")
-    return map_batches(spelt, _concatenate, schema).select("others.*", text).drop("ids")
+    pieces = broadcast(encoded.sparkSession, tokenizer.pieces(readable))
+
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        return _join_pieces(ids, pieces.value)
+
+    spelt = spell(F.col("ids").cast("array<int>")).cast("string")
+    text = F.make_valid_utf8(spelt) if readable else spelt
+    return encoded.drop("text").withColumn("text", F.rtrim(text)).drop("ids")

@@ -70,7 +70,7 @@ def test_no_character_is_wrongly_cut_from_a_point(spark, tokenizer, library):
 def test_the_table_has_each_word_once(spark, tokenizer, library):
     corpus = documents(spark, [(1, "go, go. Go"), (2, "go,"), (3, None)])
     table = build_word_table(corpus, tokenizer).collect()
-    found = {word: (n, [i for (i,) in struct.iter_unpack("<I", ids)]) for word, n, ids in table}
+    found = {word: (n, [i for (i,) in struct.iter_unpack("<H", ids)]) for word, n, ids in table}
     counts = {"go": 3, "Go": 1, ",": 2, ".": 1, "": 3}
     assert found == {word: (n, ids_of(library, word)) for word, n in counts.items()}
 
