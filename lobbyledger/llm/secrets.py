@@ -1,8 +1,7 @@
 """Finding and redacting credentials, also where they are hidden under layers of encoding."""
 
 import re
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,48 +45,41 @@ DEFAULT_RULES = (
     Rule("access", re.compile(r"AKIA[A-Z0-9]+"), min_length=20),
     Rule("hex", re.compile(r"[0-9a-f]{24,}")),
 )
-UNREADABLE = "unreadable"
-# What the layers of one text may add up to: a fixed allowance, and a multiple of its length.
-DECODED_ALLOWANCE = 16 << 20
-MAX_EXPANSION = 32
 
 _FINDINGS = pa.list_(
     pa.struct(zip(Finding._fields, [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())]))
 )
 
 
+def _scan(layer: Layer, rules: Sequence[Rule]) -> Iterator[tuple[int, Finding]]:
+    for rank, rule in enumerate(rules):
+        for match in rule.pattern.finditer(layer.text):
+            start, end = match.span(rule.pattern.groups)
+            if end - start >= rule.min_length:
+                yield rank, Finding(rule.kind, *layer.trace(start, end))
+
+
 def find_secrets(text: str, rules: Sequence[Rule] = DEFAULT_RULES) -> list[Finding]:
     """The findings in one text, by start, then in the order of ``rules``.
 
-    A worklist scans each layer and queues the layers inside it, until nothing new decodes. The
-    same content from the same place is queued once, which ends cycles. A layer that would exceed
-    the allowance, as a decompression bomb does, is reported whole as ``unreadable``.
+    A worklist scans each layer and takes up the layers inside it, until nothing new decodes. The
+    same content from the same place is scanned once, which ends cycles. There is no limit on what
+    is decoded. The worklist goes depth first and so holds one window of each level at a time.
     """
     found: dict[tuple[int, int, int], Finding] = {}
-    worklist, seen = deque([Layer(text)]), set()
-    allowance = DECODED_ALLOWANCE + MAX_EXPANSION * len(text)
-
-    def report(rank: int, kind: str, start: int, end: int, encodings: list[str]) -> None:
-        found.setdefault((start, rank, end), Finding(kind, start, end, encodings))
-
+    worklist, seen = [iter([Layer(text)])], set()
     while worklist:
-        layer = worklist.popleft()
-        for rank, rule in enumerate(rules):
-            for match in rule.pattern.finditer(layer.text):
-                start, end = match.span(rule.pattern.groups)
-                if end - start >= rule.min_length:
-                    report(rank, rule.kind, *layer.trace(start, end))
-        for inner in unwrap(layer, lambda: max(allowance, 0) + 1):
-            start, end, encodings = inner.trace(0, len(inner.text))
-            identity = start, end, xxhash.xxh3_128_intdigest(inner.text.encode())
-            if identity in seen:
-                continue
-            seen.add(identity)
-            allowance -= len(inner.text)
-            if allowance < 0:
-                report(len(rules), UNREADABLE, start, end, encodings)
-            else:
-                worklist.append(inner)
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
+            continue
+        start, end, _ = layer.trace(0, len(layer.text))
+        identity = start, end, xxhash.xxh3_128_intdigest(layer.text.encode())
+        if identity in seen:
+            continue
+        seen.add(identity)
+        for rank, finding in _scan(layer, rules):
+            found.setdefault((finding.start, rank, finding.end), finding)
+        worklist.append(unwrap(layer))
     return [found[key] for key in sorted(found)]
 
 
@@ -105,7 +97,9 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     """Scan each whole ``text``, without a shuffle.
 
     A null or empty text has no findings. Each row gets a row back, also where ``doc_id`` is null
-    or repeated, and an empty table gives none. Findings of different kinds may overlap.
+    or repeated, and an empty table gives none. Findings of different kinds may overlap. Other
+    columns are ignored. A task holds one whole text at a time, and a megabyte of each layer that
+    is inflated from it; a decompression bomb costs time, but no memory.
 
     Returns:
         ``doc_id`` and ``findings``, a list of `Finding`. Those in plain text have no encodings.
@@ -129,7 +123,7 @@ def redact_secrets(
     """Put ``marker`` in the place of each finding in ``text``; overlapping ones share a marker.
 
     Where a text changes, ``length_column`` gets its new length. All else stays as it is, also a
-    null text.
+    null text, repeated rows, other columns and an empty table.
     """
     send_code_with_tasks()
 

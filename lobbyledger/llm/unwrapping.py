@@ -1,17 +1,15 @@
 """Peeling URL, Unicode, base64 and compression layers off a text, and mapping spans back."""
 
 import binascii
-import bz2
 import html.entities
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-import zstandard
+from lobbyledger.llm.inflating import Compressed, Reader, find_streams, in_pieces
 
 Span = tuple[int, int]
 
@@ -38,32 +36,26 @@ _SHORT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", '"': '"', "'": "'", "/": "/"}
 _BASE64 = re.compile(
     r"[A-Za-z0-9+/_-]{16,}+(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]++)*={0,2}"
 )
+_MORE_BASE64 = re.compile(r"[A-Za-z0-9+/_\r\n-]*")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 
-# The bytes with which each compressed format starts.
-_MAGIC = re.compile(
-    r"(?P<gzip>\x1F\x8B\x08)|(?P<zlib>\x78[\x01\x5E\x9C\xDA])|(?P<bzip2>BZh[1-9]1AY&SY)"
-    r"|(?P<xz>\xFD7zXZ\x00)|(?P<zstd>\x28\xB5\x2F\xFD)"
-)
 _READABLE = re.compile(r"(?:[\t-\r -~]|[\xC2-\xEF][\x80-\xBF]{1,2}){12}")
 # ASCII in UTF-16 of either byte order, as shells on Windows encode their commands.
 _WIDE = re.compile(r"(?:[\t-\r -~]\x00){11,}+[\t-\r -~]?")
-_DECOMPRESSORS = {
-    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
-    "zlib": zlib.decompressobj,
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": lambda: lzma.LZMADecompressor(memlimit=256 << 20),
-}
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A text, or what part of an ``outer`` layer decodes to. Bytes are held as Latin-1."""
+    """A text, or what part of an ``outer`` layer decodes to. Bytes are held as Latin-1.
+
+    A layer that a window of inflated text cuts short can ``read_on`` beyond its own end.
+    """
 
     text: str
     outer: "Layer | None" = None
     encoding: str = ""
     to_outer: Callable[[int, int], Span] | None = None
+    read_on: Reader | None = None
 
     def trace(self, start: int, end: int) -> tuple[int, int, list[str]]:
         """Where a span came from in the original text, and through which encodings."""
@@ -100,6 +92,21 @@ def _unescape(kind: str, escape: str) -> str:
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
+def _read_unescaped(outer: Reader, to_outer: Callable[..., Span], start: int) -> Iterator[str]:
+    def undo(text: str) -> str:
+        return _ESCAPE.sub(lambda match: _unescape(match.lastgroup, match[0]), text)
+
+    held = ""
+    for text in outer(to_outer(start, start + 1)[0]):
+        held += text
+        # An escape near the end may go on in the next piece.
+        limit = max(len(held) - 32, 0)
+        cut = min([limit, *(m.start() for m in _ESCAPE.finditer(held) if m.end() > limit)])
+        yield undo(held[:cut])
+        held = held[cut:]
+    yield undo(held)
+
+
 def _without_escapes(layer: Layer) -> Iterator[Layer]:
     """The layer with all its escapes undone at once, since one secret may mix several kinds."""
     text = layer.text
@@ -123,7 +130,8 @@ def _without_escapes(layer: Layer) -> Iterator[Layer]:
         )
 
     if pieces and (plain := "".join(pieces) + text[outer[-1] :]):
-        yield Layer(plain, layer, "+".join(sorted(kinds)), to_outer)
+        read_on = layer.read_on and partial(_read_unescaped, layer.read_on, to_outer)
+        yield Layer(plain, layer, "+".join(sorted(kinds)), to_outer, read_on)
 
 
 def _from_utf16(layer: Layer) -> Iterator[Layer]:
@@ -146,6 +154,24 @@ def _base64_mapping(run: re.Match, skipped: int, n_bytes: int) -> Callable[[int,
     return to_outer
 
 
+def _decode_base64(digits: str) -> str:
+    usable = digits[: len(digits) - (len(digits) % 4 == 1)]
+    return binascii.a2b_base64(usable + "==").decode("latin-1")
+
+
+def _read_base64(outer: Reader, origin: int, start: int) -> Iterator[str]:
+    digits = ""
+    for text in outer(origin):
+        run = _MORE_BASE64.match(text)[0]
+        digits += run.translate(_STANDARD_ALPHABET)
+        n_whole = len(digits) // 4 * 4
+        yield _decode_base64(digits[:n_whole])[start:]
+        digits, start = digits[n_whole:], max(start - n_whole // 4 * 3, 0)
+        if len(run) < len(text):
+            break
+    yield _decode_base64(digits)[start:]
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     for run in _BASE64.finditer(layer.text):
         is_word = run[0].isalpha() and (run[0][1:].islower() or run[0].isupper())
@@ -154,42 +180,27 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         digits = run[0].translate(_STANDARD_ALPHABET)
         # The run may begin with other characters of the alphabet, such as the end of a URL path.
         for skipped in range(4):
-            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            decoded = binascii.a2b_base64(usable + "==").decode("latin-1")
-            if any(sign.search(decoded) for sign in (_READABLE, _MAGIC, _WIDE)):
-                yield Layer(decoded, layer, "base64", _base64_mapping(run, skipped, len(decoded)))
-
-
-def _inflate(kind: str, data: memoryview, max_bytes: int) -> bytes:
-    try:
-        if kind == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(max_bytes)
-        return _DECOMPRESSORS[kind]().decompress(data, max_bytes)
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return b""
-
+            decoded = _decode_base64(digits[skipped:])
+            if _READABLE.search(decoded) or _WIDE.search(decoded) or any(find_streams(decoded)):
+                origin = run.start() + skipped
+                to_outer = _base64_mapping(run, skipped, len(decoded))
+                read_on = layer.read_on and partial(_read_base64, layer.read_on, origin)
+                yield Layer(decoded, layer, "base64", to_outer, read_on)
 
-def _stream_end(magic: re.Match, data: memoryview, n_bytes: int) -> int:
-    """The end of the shortest stretch from ``magic`` on that inflates to ``n_bytes``."""
 
-    def is_enough(end: int) -> bool:
-        return len(_inflate(magic.lastgroup, data[magic.start() : end], n_bytes)) == n_bytes
-
-    return bisect_left(range(len(data)), True, magic.end(), key=is_enough)
-
-
-def _decompressed(layer: Layer, max_bytes: Callable[[], int]) -> Iterator[Layer]:
-    if layer.outer is None:
-        return
-    data = memoryview(layer.text.encode("latin-1", "replace"))
-    for magic in _MAGIC.finditer(layer.text):
-        if plain := _inflate(magic.lastgroup, data[magic.start() :], max_bytes()):
-            span = magic.start(), _stream_end(magic, data, len(plain))
-            yield Layer(plain.decode("latin-1"), layer, magic.lastgroup, lambda *_, s=span: s)
+def _decompressed(layer: Layer) -> Iterator[Layer]:
+    for magic in find_streams(layer.text):
+        read = layer.read_on or partial(in_pieces, layer.text)
+        stream = Compressed(magic.lastgroup, partial(read, magic.start()))
+        # One start of a zlib stream is also common in formulas, which would inflate to noise.
+        if stream.is_complete or magic[0] != "x^":
+            span = magic.start(), min(magic.start() + stream.size, len(layer.text))
+            for text, read_on in stream.windows():
+                yield Layer(text, layer, magic.lastgroup, lambda *_, whole=span: whole, read_on)
 
 
-def unwrap(layer: Layer, max_bytes: Callable[[], int]) -> Iterator[Layer]:
-    """Every layer directly inside ``layer``. Each decompression stops at ``max_bytes()``.
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """Every layer directly inside ``layer``. A long compressed stream gives one for each window.
 
     Spans map back to the very escapes or base64 digits that spell them, and to all of a compressed
     stream or of a base64 run that is wrapped over lines.
@@ -197,4 +208,4 @@ def unwrap(layer: Layer, max_bytes: Callable[[], int]) -> Iterator[Layer]:
     yield from _without_escapes(layer)
     yield from _from_utf16(layer)
     yield from _from_base64(layer)
-    yield from _decompressed(layer, max_bytes)
+    yield from _decompressed(layer)

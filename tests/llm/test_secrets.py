@@ -5,6 +5,7 @@ import hashlib
 import lzma
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import permutations
 from urllib.parse import quote, quote_plus
@@ -12,7 +13,7 @@ from urllib.parse import quote, quote_plus
 import pytest
 import zstandard
 
-from lobbyledger.llm import queries, secrets
+from lobbyledger.llm import inflating, queries, secrets
 from lobbyledger.llm.secrets import find_secrets, redact_secrets
 from lobbyledger.llm.unwrapping import Layer
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, save
@@ -103,16 +104,81 @@ def test_harmless_encodings_are_left_alone():
 
 
 def test_a_cycle_ends(monkeypatch):
-    def reverse(layer, _):
+    def reverse(layer):
         yield Layer(layer.text[::-1], layer, "reversed", lambda *_: (0, len(layer.text)))
 
     monkeypatch.setattr(secrets, "unwrap", reverse)
     assert find_secrets(ACCESS_KEY[::-1]) == [("access", 0, 20, ["reversed"])]
 
 
-def test_a_decompression_bomb_is_reported():
-    bomb = base64.b64encode(zstandard.compress(bytes(100 << 20))).decode()
-    assert [finding[:2] for finding in find_secrets(f"x {bomb}")] == [("unreadable", 2)]
+def peel(text, origins):
+    """A naive decoder's layers, in which every character knows the span that it came from."""
+    escape = r"%([0-9a-f]{2})|\\u([0-9a-f]{4})|&#([0-9]+);|(?s:.)"
+    found = list(re.finditer(escape, text))
+    if len(found) < len(text):
+        numbers = [int(m[1] or m[2], 16) if m[1] or m[2] else int(m[3] or ord(m[0])) for m in found]
+        spans = [(origins[m.start()][0], origins[m.end() - 1][1]) for m in found]
+        yield "".join(map(chr, numbers)), spans
+    for run in re.finditer("(?:[A-Za-z0-9+/]{4}){4,}(?:[A-Za-z0-9+/=]{4})?", text):
+        data, own = base64.b64decode(run[0]), origins[run.start() : run.end()]
+        lasts = [(8 * n + 7) // 6 for n in range(len(data) - 1)] + [-1]
+        yield data.decode("latin-1"), [(own[8 * n // 6][0], own[e][1]) for n, e in enumerate(lasts)]
+    if text.startswith("\x1f\x8b"):
+        plain = gzip.decompress(text.encode("latin-1")).decode("latin-1")
+        yield plain, [(origins[0][0], origins[-1][1])] * len(plain)
+
+
+def naive_spans(text, origins):
+    listed = (span.split(":") for span in plain_spans(text))
+    own = {(kind, origins[int(start)][0], origins[int(end) - 1][1]) for kind, start, end in listed}
+    return own.union(*(naive_spans(*layer) for layer in peel(text, origins)))
+
+
+def test_decoded_spans_equal_those_of_a_naive_decoder():
+    rng = random.Random(1)
+
+    def nested(depth):
+        if not depth:
+            return rng.choice([ASSIGNMENT, ACCESS_KEY, f"key {HEX_KEY}", "nothing to see here"])
+        wrap = WRAPPERS[rng.choice(["url", "backslash", "entity", "base64", "gzip"])]
+        return f"so {wrap(nested(depth - 1))} and {nested(rng.randrange(depth))}"
+
+    for text in (nested(rng.randint(1, 3)) for _ in range(150)):
+        expected = naive_spans(text, [(n, n + 1) for n in range(len(text))])
+        assert {finding[:3] for finding in find_secrets(text)} == expected
+
+
+def test_a_huge_layer_is_scanned_to_its_end_in_little_memory(spark):
+    packed = WRAPPERS["gzip"]("GET /index 200 0.001s\n" * 1_000_000 + ASSIGNMENT)
+    text = f"A log, 100%2525 whole: {packed} End."
+    tracemalloc.start()
+    found = find_secrets(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(f.kind, text[f.start : f.end]) for f in found] == [("assign", packed)]
+    assert peak < 10 << 20
+    redacted = redact_secrets(documents(spark, [(1, text)])).first().text
+    assert redacted == text.replace(packed, "[REDACTED]")
+
+
+@pytest.mark.parametrize("inner", ["gzip", "bzip2", "xz", "zstd"])
+def test_a_stream_that_crosses_the_windows_of_another_is_read_whole(monkeypatch, inner):
+    monkeypatch.setattr(inflating, "WINDOW_BYTES", 1001)
+    monkeypatch.setattr(inflating, "OVERLAP_BYTES", 100)
+    hidden = WRAPPERS[inner](f"{prose(1, 3000)} {ASSIGNMENT}")
+    assert len(hidden) > 5000
+    for n_before in range(860, 1010, 7):
+        found = find_secrets(WRAPPERS["gzip"](" " * n_before + hidden))
+        assert [finding.kind for finding in found] == ["assign"]
+        assert find_secrets(WRAPPERS[inner](" " * n_before + ASSIGNMENT))
+
+
+def test_damaged_and_bare_streams_are_scanned():
+    # Deliberately corrupted: a wrong checksum, and a stream that is cut off.
+    sound = gzip.compress(f"{ASSIGNMENT} {prose(1, 20)}".encode(), mtime=0)
+    for stream in (sound, sound[:-8] + bytes(8), sound[:-15]):
+        for text in (base64.b64encode(stream).decode(), stream.decode("latin-1")):
+            assert [finding[:2] for finding in find_secrets(f"x {text}")] == [("assign", 2)]
 
 
 def test_redaction_changes_nothing_else(spark):
