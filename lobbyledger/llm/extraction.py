@@ -5,29 +5,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.llm.frames import text_or_empty
-from lobbyledger.llm.html_layout import render_page
+from lobbyledger.llm.html_layout import Layout, render_page
 from lobbyledger.session import send_code_with_tasks
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Replace the column ``html`` by all of its visible ``text``, without a shuffle.
 
     Missing end tags and table parts are implied as in a browser. Scripts, styles, the head and
-    templates are left out, and so is what the ``hidden`` attribute, an inline style or the page's
-    style sheets hide. Rules compete by importance, specificity and order; those for pseudo-classes
-    or siblings are ignored. Nothing is judged to be boilerplate: menus and footers stay.
+    templates are left out, and so is what closed details, the ``hidden`` attribute, an inline style
+    or the page's style sheets hide. Rules compete by importance, specificity and order. Those under
+    ``@media`` count if they suit the screen of ``layout``; those for pseudo-classes or siblings are
+    ignored. Nothing is judged to be boilerplate: menus and footers stay.
 
     Blocks get lines of their own, with a blank line around paragraphs, headings, lists and tables.
     List items get a bullet or number and hang under it. Table cells are padded into columns.
     Preformatted text keeps its white space; elsewhere it collapses.
 
     A null or empty page gives the empty text. Every row stays, repeated or not, with its other
-    columns, except that an existing ``text`` is replaced.
+    columns, except that an existing ``text`` is replaced. An empty table stays empty. A task holds
+    the tree of one page at a time, however long or deep that is.
     """
     send_code_with_tasks()
 
     @F.arrow_udf("string")
     def render(sources: pa.Array) -> pa.Array:
-        return pa.array([render_page(source.as_py()) for source in sources], pa.string())
+        return pa.array([render_page(source.as_py(), layout) for source in sources], pa.string())
 
     return pages.withColumn("text", render(text_or_empty("html"))).drop("html")

@@ -2,15 +2,14 @@
 
 import re
 import unicodedata
+from collections.abc import Generator
 from itertools import zip_longest
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from lobbyledger.llm.html_styles import Step, StyleSheet
 from lobbyledger.llm.html_tree import BLOCKS, HEADINGS, ROW_GROUPS, Element, build_tree, tags
 
 COLUMN_GAP = 2
-# A longer cell overflows, instead of having every other row padded to its length.
-MAX_COLUMN_WIDTH = 120
 MAX_COLSPAN = 1000
 
 # How browsers display elements by default.
@@ -25,6 +24,40 @@ _PREFORMATTED = tags("listing pre textarea xmp")
 _ON_OWN_LINE = BLOCKS | tags("caption optgroup option")
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
+# The Roman numerals, from the largest down.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
+# A piece of rendering. It yields the pieces that it needs, and is sent their results.
+_Task = Generator["_Task", Any, Any]
+
+
+class Layout(NamedTuple):
+    """How pages are set. No setting but ``screen_width`` changes which text is shown.
+
+    Attributes:
+        screen_width: The pixels by which media queries are decided.
+        max_column_width: A longer cell overflows, instead of having all other rows padded to it.
+        max_nesting: List items, quotations and tables within this many others are still marked
+            and kept apart, but no longer indented or aligned. The white space of a page would
+            otherwise grow with the square of its depth.
+    """
+
+    screen_width: int = 1280
+    max_column_width: int = 120
+    max_nesting: int = 60
+
+
+def _run(task: _Task) -> Any:
+    """Run nested tasks on a stack of their own, since pages can be deeper than Python's."""
+    stack, result = [task], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -85,12 +118,13 @@ class _Flow:
 
 
 class _Inherited(NamedTuple):
-    """What an element hands down. ``counter`` holds the next number and the step of a list."""
+    """What an element hands down. ``counter`` has a list's next number, its step and its type."""
 
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
-    counter: list[int] | None = None
+    nesting: int = 0
+    counter: list | None = None
     selectors: frozenset[Step] = frozenset()
 
 
@@ -101,11 +135,11 @@ class _Cell(NamedTuple):
     flush_right: bool
 
 
-def _align(rows: list[list[_Cell]]) -> list[str]:
+def _align(rows: list[list[_Cell]], max_width: int) -> list[str]:
     """Lines in which the cells of each column start at the same place."""
     starts, edge = {0: 0}, 0
     for cell in sorted((cell for row in rows for cell in row), key=lambda c: c.column + c.span):
-        width = max((w for w in map(_width, cell.lines) if w <= MAX_COLUMN_WIDTH), default=0)
+        width = max((w for w in map(_width, cell.lines) if w <= max_width), default=0)
         edge = max(edge, starts[cell.column] + width + COLUMN_GAP * bool(cell.lines))
         starts[cell.column + cell.span] = edge
     lines = []
@@ -124,23 +158,44 @@ def _align(rows: list[list[_Cell]]) -> list[str]:
     return lines
 
 
-def _start_counter(numbered: Element) -> list[int]:
-    if "reversed" in numbered.attributes:
-        return [_number(numbered, "start", sum(e.tag == "li" for e in numbered.elements())), -1]
-    return [_number(numbered, "start", 1), 1]
+def _start_counter(numbered: Element) -> list:
+    step, kind = -1 if "reversed" in numbered.attributes else 1, numbered.attributes.get("type")
+    first = 1 if step > 0 else sum(element.tag == "li" for element in numbered.elements())
+    return [_number(numbered, "start", first), step, kind]
 
 
-def _next_marker(item: Element, counter: list[int] | None) -> str:
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in letters (``a``) or Roman numerals (``i``) of that case; else in digits."""
+    text, rest = "", number
+    if kind in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for sign, value in _ROMAN.items():
+            times, rest = divmod(rest, value)
+            text += sign * times
+    return (text.upper() if kind in ("A", "I") else text) or str(number)
+
+
+def _next_marker(item: Element, counter: list | None) -> str:
     if counter is None:
         return "* "
     number = _number(item, "value", counter[0])
     counter[0] = number + counter[1]
-    return f"{number}. "
+    return f"{_numeral(number, item.attributes.get('type', counter[2]))}. "
+
+
+def _unfolded(element: Element) -> list[Element | str]:
+    """The children, of which closed details show only the first summary."""
+    if element.tag == "details" and "open" not in element.attributes:
+        return [child for child in element.elements() if child.tag == "summary"][:1]
+    return element.children
 
 
 class _Renderer:
-    def __init__(self, styles: StyleSheet):
-        self._styles = styles
+    def __init__(self, styles: StyleSheet, layout: Layout):
+        self._styles, self._layout = styles, layout
 
     def _enter(self, element: Element, state: _Inherited) -> tuple[str, _Inherited]:
         """The element's ``display`` if it is styled, and what its children inherit."""
@@ -162,16 +217,16 @@ class _Renderer:
         entered = [(child, *self._enter(child, state)) for child in parent.elements()]
         return [(child, inner) for child, display, inner in entered if display != "none"]
 
-    def lines(self, element: Element, state: _Inherited) -> list[str]:
+    def lines(self, element: Element, state: _Inherited) -> _Task:
         """The content of ``element``, laid out on its own."""
         flow = _Flow()
-        self._content(element, state, flow)
+        yield self._content(element, state._replace(nesting=state.nesting + 1), flow)
         return flow.finish()
 
-    def _content(self, element: Element, state: _Inherited, flow: _Flow) -> None:
-        for place, child in enumerate(element.children):
+    def _content(self, element: Element, state: _Inherited, flow: _Flow) -> _Task:
+        for place, child in enumerate(_unfolded(element)):
             if not isinstance(child, str):
-                self._element(child, state, flow)
+                yield from self._element(child, state, flow)
             elif not state.visible:
                 flow.write(" ")
             elif not state.verbatim:
@@ -180,7 +235,7 @@ class _Renderer:
                 opens = place == 0 and element.tag in _PREFORMATTED
                 flow.write_verbatim(child.removeprefix("\n") if opens else child)
 
-    def _element(self, element: Element, state: _Inherited, flow: _Flow) -> None:
+    def _element(self, element: Element, state: _Inherited, flow: _Flow) -> _Task:
         tag, (display, state) = element.tag, self._enter(element, state)
         if display == "none":
             return
@@ -189,36 +244,52 @@ class _Renderer:
             return
         inline = display.startswith(("inline", "contents")) if display else tag not in _ON_OWN_LINE
         if inline and tag != "table":
-            self._content(element, state, flow)
+            yield self._content(element, state, flow)
             return
         spaced = tag in _SPACED or tag in _LISTS and not state.in_list
         flow.end_block(spaced)
-        if tag == "table":
-            flow.write_verbatim("\n".join(self._table(element, state)))
-        elif tag == "li" or tag in _INDENTED:
+        has_room = state.nesting <= self._layout.max_nesting
+        if tag == "table" and has_room:
+            flow.write_verbatim("\n".join((yield self._table(element, state))))
+        elif tag == "table":
+            yield self._unaligned_table(element, state, flow)
+        elif (tag == "li" or tag in _INDENTED) and has_room:
             marker = _next_marker(element, state.counter) if tag == "li" else "  "
-            lines = self.lines(element, state)
+            lines = yield self.lines(element, state)
             hanging = [line and " " * len(marker) + line for line in lines[1:]]
             flow.write_verbatim("\n".join([marker + line for line in lines[:1]] + hanging))
         elif tag in _LISTS:
             counter = _start_counter(element) if tag == "ol" else None
-            self._content(element, state._replace(in_list=True, counter=counter), flow)
+            yield self._content(element, state._replace(in_list=True, counter=counter), flow)
         else:
-            self._content(element, state, flow)
+            if tag == "li":
+                flow.write(_next_marker(element, state.counter))
+            yield self._content(element, state, flow)
         flow.end_block(spaced)
 
-    def _table(self, table: Element, state: _Inherited) -> list[str]:
+    def _parts(self, table: Element, state: _Inherited) -> list[tuple[Element, _Inherited]]:
+        places = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
+        return sorted(self._shown(table, state), key=lambda part: places.get(part[0].tag, 0))
+
+    def _table(self, table: Element, state: _Inherited) -> _Task:
         captions, rows = [], []
-        parts = self._shown(table, state)
-        parts.sort(key=lambda part: {"thead": 0, "tfoot": 2}.get(part[0].tag, 1))
-        for part, inner in parts:
+        for part, inner in self._parts(table, state):
             if part.tag in ROW_GROUPS:
-                rows += self._rows(part, inner)
+                rows += yield self._rows(part, inner)
             else:
-                captions += self.lines(part, inner)
-        return captions + _align(rows)
-
-    def _rows(self, group: Element, state: _Inherited) -> list[list[_Cell]]:
+                captions += yield self.lines(part, inner)
+        return captions + _align(rows, self._layout.max_column_width)
+
+    def _unaligned_table(self, table: Element, state: _Inherited, flow: _Flow) -> _Task:
+        for part in self._parts(table, state):
+            rows = (self._shown(*row) for row in self._shown(*part))
+            for cells in rows if part[0].tag in ROW_GROUPS else [[part]]:
+                for cell in cells:
+                    yield self._content(*cell, flow)
+                    flow.write(" ")
+                flow.end_block()
+
+    def _rows(self, group: Element, state: _Inherited) -> _Task:
         rows, taken_until = [], {}
         for number, (row, row_state) in enumerate(self._shown(group, state)):
             cells, column = [], 0
@@ -229,16 +300,14 @@ class _Renderer:
                 if (height := _number(cell, "rowspan", 1) or len(group.children)) > 1:
                     taken_until |= dict.fromkeys(range(column, column + span), number + height)
                 flush_right = cell.attributes.get("align", "").lower() == "right"
-                cells.append(_Cell(column, span, self.lines(cell, cell_state), flush_right))
+                cells.append(_Cell(column, span, (yield self.lines(cell, cell_state)), flush_right))
                 column += span
             rows.append(cells)
         return rows
 
 
-def render_page(page: str) -> str:
+def render_page(page: str, layout: Layout = Layout()) -> str:
     """All text that a browser would show for ``page``, laid out in lines."""
     root, sheets = build_tree(page)
-    styles, selectors = StyleSheet(sheets), frozenset()
-    for outer in (Element("html"), root):
-        _, selectors = styles.apply(outer, selectors)
-    return "\n".join(_Renderer(styles).lines(root, _Inherited(selectors=selectors)))
+    renderer = _Renderer(StyleSheet(sheets, layout.screen_width), layout)
+    return "\n".join(_run(renderer.lines(Element("", children=[root]), _Inherited())))

@@ -16,6 +16,10 @@ _DECLARATION = re.compile(
 _NAME = re.compile(r"""[.#]?[\w-]++|\*|\[[\w-]++(?:=(?:"[^"]*+"|'[^']*+'|[\w-]++))?\]""")
 _STEP = re.compile(rf"\s*+(>?)\s*+((?:{_NAME.pattern})++)")
 _SELECTOR = re.compile(rf"(?:\s*+>?\s*+(?:{_NAME.pattern}))++")
+_WIDTH = re.compile(
+    r"\(\s*(?P<side>min|max)-width\s*:\s*(?P<number>[0-9]+(?:\.[0-9]+)?)(?P<unit>px|r?em)?\s*\)"
+)
+_PIXELS_PER_EM = 16
 _INLINE_RANK = (float("inf"),)
 
 # Declarations sort by whether they are important, their rule's rank, and their place in the rule.
@@ -37,15 +41,34 @@ def _declarations(source: str, rank: tuple) -> list[_Declaration]:
     return [(bool(mark), rank, place, name, value) for place, (name, value, mark) in found]
 
 
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """Each selector with the body of its rule. Conditional and nested rules are left out."""
-    heads = []
+def _holds(condition: str, screen_width: int) -> bool:
+    if width := _WIDTH.fullmatch(condition):
+        bound = float(width["number"]) * (1 if width["unit"] == "px" else _PIXELS_PER_EM)
+        return screen_width >= bound if width["side"] == "min" else screen_width <= bound
+    return condition in ("", "all", "screen")
+
+
+def _suits_screen(media: str, screen_width: int) -> bool:
+    """Whether one of a list of media queries holds. Features other than the width never do."""
+    for query in map(str.strip, media.lower().split(",")):
+        conditions = re.split(r"\band\b", re.sub(r"^(not|only)\b", "", query))
+        if all(_holds(c.strip(), screen_width) for c in conditions) != query.startswith("not"):
+            return True
+    return False
+
+
+def _rules(sheet: str, screen_width: int) -> Iterator[tuple[str, str]]:
+    """Each selector with the body of its rule, also within media rules that suit the screen."""
+    open_blocks = [("", True)]
     for text, brace in _PART.findall(_COMMENT.sub("", sheet)):
         if brace == "{":
-            heads.append(text.rpartition(";")[2])
-        elif heads:
-            head = heads.pop()
-            if not heads and _DECLARATION.search(text.lower()):
+            head = text.rpartition(";")[2].strip()
+            is_media = head[:6].lower() == "@media"
+            applies = open_blocks[-1][1] and is_media and _suits_screen(head[6:], screen_width)
+            open_blocks.append((head, applies))
+        elif len(open_blocks) > 1:
+            head, _ = open_blocks.pop()
+            if open_blocks[-1][1] and _DECLARATION.search(text.lower()):
                 yield from ((selector.strip(), text) for selector in head.split(","))
 
 
@@ -80,9 +103,11 @@ class StyleSheet:
     They are matched from the root down, so no ancestor is looked at twice.
     """
 
-    def __init__(self, sheets: list[str]):
+    def __init__(self, sheets: list[tuple[str, str]], screen_width: int):
         self._starting_with: dict[str, list[Step]] = defaultdict(list)
-        for order, (selector, body) in enumerate(chain(*map(_top_level_rules, sheets))):
+        suiting = [sheet for sheet, media in sheets if _suits_screen(media, screen_width)]
+        rules = chain.from_iterable(_rules(sheet, screen_width) for sheet in suiting)
+        for order, (selector, body) in enumerate(rules):
             if _SELECTOR.fullmatch(selector):
                 step = _first_step(selector, body, order)
                 self._starting_with[min(step.names)].append(step)

@@ -2,12 +2,10 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 
-# Deeper elements become siblings, as in browsers. This bounds recursion and loses no text.
-MAX_DEPTH = 120
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -82,57 +80,79 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Builder:
+    """Open elements are indexed by tag, so a page of any depth is built in linear time."""
+
     def __init__(self):
-        self.open = [Element("body")]
+        self.root = Element("html", children=[Element("body")])
+        # An inline element that ends before the blocks inside it leaves None in its place.
+        self.open: list[Element | None] = list(self.root.children)
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
+        self._table_parents: dict[int, Element] = {}
 
-    def _find(self, wanted: Set[str], scopes: Set[str] = frozenset()) -> int:
+    def _innermost(self, wanted: Set[str]) -> int:
+        return max([0, *(depths[-1] for tag in wanted if (depths := self._depths.get(tag)))])
+
+    def find(self, wanted: Set[str], scopes: Set[str] = frozenset()) -> int:
         """The depth of the innermost wanted element, or 0 if a scope or the root comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in wanted:
-                return depth
-            if self.open[depth].tag in scopes:
-                break
-        return 0
+        depth = self._innermost(wanted)
+        return depth if depth in (0, len(self.open) - 1) or depth >= self._innermost(scopes) else 0
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self.open))
+        elif element.tag == "table":
+            self._table_parents[len(self.open)] = self.open[-1]
+        self.open.append(element)
+
+    def _end_from(self, depth: int, keep_blocks: bool = False) -> None:
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            inline = self._inline_depths.pop()
+            self._depths[self.open[inline].tag].pop()
+            self.open[inline] = None
+        while self.open[-1] is None or len(self.open) > depth and not keep_blocks:
+            if block := self.open.pop():
+                self._depths[block.tag].pop()
 
     def _close(self, wanted: Set[str], scopes: Set[str] = frozenset()) -> bool:
-        if depth := self._find(wanted, scopes):
-            del self.open[depth:]
+        if depth := self.find(wanted, scopes):
+            self._end_from(depth)
         return bool(depth)
 
     def add(self, node: Element | str) -> None:
         """Append ``node``. What stands in a table but in no cell goes before the table."""
         parent = self.open[-1]
         if parent.tag in _TABLE_FRAME and (isinstance(node, str) or node.tag not in _TABLE_PARTS):
-            self.open[self._find({"table"}) - 1].children.insert(-1, node)
+            self._table_parents[self.find({"table"})].children.insert(-1, node)
         else:
             parent.children.append(node)
 
     def start(self, tag: str, source: str = "") -> None:
-        if tag == "body":
-            self.open[0].attributes = _attributes(source) | self.open[0].attributes
-        if tag in _SKIPPED or tag in _TABLE_PARTS and not self._find({"table"}, _TABLE_SCOPES):
+        if tag in ("body", "html"):
+            outer = self.open[0] if tag == "body" else self.root
+            outer.attributes = _attributes(source) | outer.attributes
+        if tag in _SKIPPED or tag in _TABLE_PARTS and not self.find({"table"}, _TABLE_SCOPES):
             return
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
+            self._close(HEADINGS)
         if tag in _TABLE_PARTS:
-            del self.open[self._find(_TABLE_FRAME) + 1 :]
+            self._end_from(self.find(_TABLE_FRAME) + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
             elif tag == "tr" and self.open[-1].tag == "table":
                 self.start("tbody")
-        else:
-            del self.open[MAX_DEPTH:]
-            if tag == "table" and self.open[-1].tag in _TABLE_FRAME:
-                self.end("table")
+        elif tag == "table" and self.open[-1].tag in _TABLE_FRAME:
+            self.end("table")
         element = Element(tag, _attributes(source) if source else {})
         self.add(element)
-        closes_itself = source.endswith("/") and (tag in _FOREIGN or self._find(_FOREIGN))
+        closes_itself = source.endswith("/") and (tag in _FOREIGN or self.find(_FOREIGN))
         if tag not in VOID and not closes_itself:
-            self.open.append(element)
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag == "table" or tag in _TABLE_PARTS:
@@ -145,13 +165,13 @@ class _Builder:
             scopes = _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES
             if not self._close({tag}, scopes) and tag in ("br", "p"):
                 self.add(Element(tag))
-        elif depth := self._find({tag}, _SCOPES):
+        elif depth := self.find({tag}, _SCOPES):
             # An inline element ends, but the blocks that began inside it stay open.
-            self.open[depth:] = [element for element in self.open[depth:] if element.tag in BLOCKS]
+            self._end_from(depth, keep_blocks=True)
 
 
-def build_tree(page: str) -> tuple[Element, list[str]]:
-    """The page's root element, and the style sheets in it that apply on any screen."""
+def build_tree(page: str) -> tuple[Element, list[tuple[str, str]]]:
+    """The page's root element, and its style sheets with their media. Templates are inert."""
     builder, styles, done = _Builder(), [], 0
     page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
     page = page.replace("\r\n", "\n").replace("\r", "\n")
@@ -168,7 +188,7 @@ def build_tree(page: str) -> tuple[Element, list[str]]:
                 end = found.start() if (found := _TEXT_ENDS[tag].search(page, done)) else len(page)
                 text, done = page[done:end], end
                 builder.add(text if tag in RAW_TEXT else _unescape(text))
-                if tag == "style" and _attributes(source).get("media", "all") in ("all", "screen"):
-                    styles.append(text)
+                if tag == "style" and not builder.find({"template"}):
+                    styles.append((text, _attributes(source).get("media", "")))
     builder.add(_unescape(page[done:]))
-    return builder.open[0], styles
+    return builder.root, styles

@@ -1,12 +1,13 @@
 import html
 import random
 import re
+from itertools import zip_longest
 
 import pytest
 
 from lobbyledger.llm import queries
 from lobbyledger.llm.extraction import extract_text
-from lobbyledger.llm.html_layout import render_page
+from lobbyledger.llm.html_layout import Layout, render_page
 from tests.llm.corpora import in_any_order
 
 LAYOUTS = {
@@ -62,6 +63,20 @@ LAYOUTS = {
         "a   b  e\ncc  d",
     ),
     "strays in a table": ("<table>a<tfoot><td>f<tbody><tr><b>c</b><td>d</table>", "ac\n\nd\nf"),
+    "media": (
+        "<style>i,u{display:none}@media screen{i{display:inline}}"
+        "@media only screen and (max-width:600px),print{b{display:none}}"
+        "@media not print{@media (min-width: 40em){u{display:inline}s{display:none}}}</style>"
+        "<style media=print>b{display:none}</style><i>a</i><b>b</b><u>c</u><s>d</s>",
+        "abc",
+    ),
+    "inert style": ("<template><style>p{display:none}</style></template><p>a", "a"),
+    "details": ("<details>a<summary>b</summary>c</details><details open>d</details>", "b\nd"),
+    "hidden body": ("<body hidden>a", ""),
+    "list types": (
+        "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d",
+        "z. a\naa. b\nMCMXCIV. c\n0. d",
+    ),
     "drawing": ("<svg><title>t</title><style/><path/><text>a</text></svg>b", "ab"),
 }
 
@@ -89,6 +104,52 @@ def test_endless_nesting(part):
     assert render_page(part * 3000 + "&#" + "9" * 5000).count("x") == 3000
 
 
+@pytest.mark.parametrize("name", ["hidden", "hidden item", "nested lists", "spans", "nested table"])
+def test_unclosed_tags_before_it_change_no_layout(name):
+    page, text = LAYOUTS[name]
+    assert render_page("<font><div>" * 20_000 + "</font>" * 10_000 + page) == text
+
+
+def test_beyond_the_nesting_only_white_space_is_lost():
+    for page, text in LAYOUTS.values():
+        assert sorted(render_page(page, Layout(max_nesting=0)).split()) == sorted(text.split())
+
+
+def random_box(rng, depth, in_list=False):
+    """The markup of a random block, its lines, and whether blank lines surround it."""
+    kind = rng.choice(["div", "p", "hidden", *["blockquote", "ul", "ol", "table"] * bool(depth)])
+    if kind in ("div", "p"):
+        word = "w" * rng.randint(1, 9)
+        return f"<{kind}> a\n <b>{word}</b></{kind}>", [f"a {word}"], kind == "p"
+    if kind == "hidden":
+        return "<div><p hidden>no</p>yes</div>", ["yes"], False
+    inner = [random_flow(rng, depth - 1, in_list or kind in ("ul", "ol")) for _ in range(4)]
+    if kind == "blockquote":
+        markup, lines = inner[0]
+        return f"<blockquote>{markup}</blockquote>", [f"  {line}".rstrip() for line in lines], True
+    if kind == "table":
+        width = max(len(line) for _, lines in inner[::2] for line in lines) + 2
+        rows = [zip_longest(inner[n][1], inner[n + 1][1], fillvalue="") for n in (0, 2)]
+        lines = [f"{left:{width}}{right}".rstrip() for row in rows for left, right in row]
+        return "<table><td>{}<td>{}<tr><td>{}<td>{}</table>".format(*next(zip(*inner))), lines, True
+    markup, laid_out = "".join(f"<li>{markup}" for markup, _ in inner[:2]), []
+    for marker, (_, lines) in zip(["1. ", "2. "] if kind == "ol" else ["* "] * 2, inner):
+        laid_out += [marker + lines[0], *[(" " * len(marker) + s).rstrip() for s in lines[1:]]]
+    return f"<{kind}>{markup}</{kind}>", laid_out, not in_list
+
+
+def random_flow(rng, depth, in_list=False):
+    first, second = (random_box(rng, d, in_list) for d in rng.sample([depth, depth // 2], 2))
+    return first[0] + second[0], first[1] + [""] * (first[2] or second[2]) + second[1]
+
+
+def test_random_trees_equal_boxes_that_are_laid_out_as_they_are_built():
+    rng = random.Random(1)
+    for _ in range(200):
+        page, lines = random_flow(rng, 3)
+        assert render_page(page) == "\n".join(lines), page
+
+
 def test_a_long_selector_on_a_deep_page_is_not_backtracked():
     rule = "div " * 60 + "b{display:none}"
     assert render_page(f"<style>{rule}</style><b>a</b>{'<div>' * 100}<b>b</b><i>c</i>") == "a\nc"
