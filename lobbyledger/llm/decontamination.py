@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbyledger.llm.frames import without
 from lobbyledger.llm.inverted_index import InvertedIndex
+from lobbyledger.staging import release
 
 _DOCUMENT = ["segment", "ordinal"]
 
@@ -51,7 +52,12 @@ def measure_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: float = 5
 ) -> DataFrame:
-    """The rows of ``documents`` that are not contaminated, with all their columns."""
+    """The rows of ``documents`` that are not contaminated, with all their columns.
+
+    Null texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     index = InvertedIndex.build(documents)
     measured = measure_contamination(index, benchmark, window, min_percent=min_percent)
-    return without(documents, measured.where("contaminated"))
+    clean = without(documents, measured.where("contaminated"))
+    release(index.entries)
+    return clean

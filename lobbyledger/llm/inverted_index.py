@@ -20,6 +20,7 @@ from lobbyledger.llm.arrays import (
     bounds_of,
     in_blocks,
     pack_lists,
+    portions,
     ranges,
     split_words,
     unpack_lists,
@@ -35,7 +36,9 @@ from lobbyledger.llm.frames import (
     store,
     text_or_empty,
 )
-from lobbyledger.llm.postings import NO_TERM, Postings
+from lobbyledger.llm.postings import CANDIDATES_PER_STEP, NO_TERM, Matches, Postings
+from lobbyledger.operators.joins import skew_join
+from lobbyledger.staging import release
 
 # Words are runs of ASCII letters and digits and of any other than ASCII characters.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -57,11 +60,16 @@ _SPANS = "segment long, ordinal long, doc_id long, item_id string, start long, e
 
 
 class _Windows(NamedTuple):
-    """The phrases to look for: rows of ``terms`` from ``vocabulary``, each of an ``item``."""
+    """The distinct phrases to look for, as rows of ``terms`` from ``vocabulary``.
+
+    Phrases that belong to the same items form a ``family``. ``members`` has a row of item and
+    family for each such item, in the order of the items.
+    """
 
     vocabulary: pa.BinaryArray
     terms: np.ndarray
-    item: np.ndarray
+    family: np.ndarray
+    members: np.ndarray
     item_ids: pa.Array
 
 
@@ -80,7 +88,26 @@ def _cut_windows(items: pa.Table, window: int) -> _Windows:
     places = ranges(words.bounds[:-1], n_windows)[:, None] + np.arange(window)
     inside = places < words.bounds[item + 1, None]
     terms = np.append(words.codes, np.int32(NO_TERM))[np.where(inside, places, -1)]
-    return _Windows(words.vocabulary, terms, item, items["item_id"].combine_chunks())
+    distinct, phrase = np.unique(terms, axis=0, return_inverse=True)
+    owners, families = [set() for _ in distinct], {}
+    for number, owner in zip(phrase.tolist(), item.tolist()):
+        owners[number].add(owner)
+    family = np.array([families.setdefault(frozenset(own), len(families)) for own in owners], int)
+    members = sorted((owner, number) for own, number in families.items() for owner in own)
+    members = np.array(members, int).reshape(-1, 2)
+    return _Windows(words.vocabulary, distinct, family, members, items["item_id"].combine_chunks())
+
+
+def _by_item(by_family: Matches, members: np.ndarray) -> Matches:
+    """Hand the merged spans of each family to its items, and merge those of each item."""
+    item, family = members.T
+    firsts = np.searchsorted(by_family.phrase, family)
+    sizes = np.searchsorted(by_family.phrase, family, "right") - firsts
+    found = [Matches(*np.zeros((3, 0), np.int64))]
+    for part in portions(sizes, CANDIDATES_PER_STEP):
+        spans, owner = ranges(firsts[part], sizes[part]), np.repeat(item[part], sizes[part])
+        found.append(Matches(owner, by_family.start[spans], by_family.end[spans]).merged())
+    return Matches(*map(np.hstack, zip(*found))).merged()
 
 
 def _search_segment(lists: pa.Table, documents: pa.Table, windows: _Windows, slop: int) -> pa.Table:
@@ -92,14 +119,8 @@ def _search_segment(lists: pa.Table, documents: pa.Table, windows: _Windows, slo
     present = np.append(as_numpy(rows.is_valid()), True)
     possible = np.flatnonzero(present[windows.terms].all(axis=1))
     found = postings.match(windows.terms[possible], slop)
-
-    # Overlapping matches of an item merge. Shifting each item past the last keeps items apart.
-    item = windows.item[possible[found.phrase]]
-    order = np.lexsort((found.start, item))
-    item, start, shift = item[order], found.start[order], item[order] * (doc_bounds[-1] + 1)
-    reached = np.maximum.accumulate(found.end[order] + shift)
-    opens = start + shift >= np.append(0, reached)[:-1]
-    item, start, end = item[opens], start[opens], (reached - shift)[np.roll(opens, -1)]
+    by_family = found._replace(phrase=windows.family[possible[found.phrase]]).merged()
+    item, start, end = _by_item(by_family, windows.members)
     document = postings.document_at(start)
     places = {"start": start - doc_bounds[document], "end": end - doc_bounds[document]}
     keys = {name: documents[name].take(document) for name in ("segment", "ordinal", "doc_id")}
@@ -164,8 +185,8 @@ class InvertedIndex:
         a window must occur as an exact phrase. Otherwise its words must come in order with at most
         that many others between them, and the tightest span around its rarest word counts.
 
-        Items are broadcast in blocks of about ``block_bytes``, one pass over the index for each.
-        Only the posting lists of a block's terms are shuffled.
+        The index is scanned once, for the posting lists of the items' terms. Items are broadcast
+        to those in blocks of about ``block_bytes``. Equal windows of a block are searched once.
 
         Returns:
             ``segment``, ``ordinal``, ``doc_id``, ``item_id`` as a string, and the span of words
@@ -175,14 +196,24 @@ class InvertedIndex:
         n_blocks = count_blocks(texts, block_bytes)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         blocks = (texts.where(block == number).distinct().toArrow() for number in range(n_blocks))
-        spans = [self._search_block(_cut_windows(rows, window), slop) for rows in blocks]
+        lists = self.postings if n_blocks == 1 else self._lists_for(texts)
+        spans = [self._search_block(lists, _cut_windows(rows, window), slop) for rows in blocks]
+        release(lists)
         return reduce(DataFrame.union, spans)
 
-    def _search_block(self, windows: _Windows, slop: int) -> DataFrame:
+    def _lists_for(self, texts: DataFrame) -> DataFrame:
+        def list_terms(batches: Batches) -> Batches:
+            for block in in_blocks(batches, BLOCK_BYTES):
+                yield pa.record_batch({"term": split_words(block["text"], SEPARATORS).vocabulary})
+
+        terms = store(map_batches(texts, list_terms, "term binary").distinct())
+        return store(skew_join(self.postings, terms, "term", "left_semi"))
+
+    def _search_block(self, postings: DataFrame, windows: _Windows, slop: int) -> DataFrame:
         spark = self.entries.sparkSession
         shared = broadcast(spark, windows)
         terms = spark.createDataFrame(pa.table({"term": windows.vocabulary}))
-        lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
+        lists = postings.join(F.broadcast(terms), "term", "left_semi")
 
         def search(lists: pa.Table, documents: pa.Table) -> pa.Table:
             return _search_segment(lists, documents, shared.value, slop)

@@ -17,6 +17,16 @@ class Matches(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
+    def merged(self) -> "Matches":
+        """One span for each run of overlapping spans of a phrase, by phrase and start."""
+        order = np.lexsort((self.start, self.phrase))
+        phrase, start = self.phrase[order], self.start[order]
+        # Shifting each phrase past the last keeps phrases apart.
+        shift = phrase.astype(np.int64) * _STRIDE
+        reached = np.maximum.accumulate(self.end[order] + shift)
+        opens = start + shift >= np.append(0, reached)[:-1]
+        return Matches(phrase[opens], start[opens], (reached - shift)[np.roll(opens, -1)])
+
 
 class Postings:
     """The ascending ``positions`` of each term in a segment, whose documents lie end to end."""
@@ -33,6 +43,7 @@ class Postings:
         """Where each phrase occurs in one document, with at most ``slop`` other words inside.
 
         ``phrases`` has a row of terms for each phrase, filled up at the end with `NO_TERM`.
+        Overlapping matches of a phrase are merged step by step, so they never pile up.
         """
         sizes = np.append(np.diff(self._bounds), _STRIDE)[phrases]
         by_rarity = np.argsort(sizes, axis=1, kind="stable")
@@ -40,7 +51,7 @@ class Postings:
         for part in portions(sizes.min(axis=1), CANDIDATES_PER_STEP):
             phrase, anchor = self._intersect(phrases[part], by_rarity[part], slop)
             phrase += part.start
-            found.append(self._align(phrases, phrase, by_rarity[phrase, 0], anchor, slop))
+            found.append(self._align(phrases, phrase, by_rarity[phrase, 0], anchor, slop).merged())
         return Matches(*map(np.hstack, zip(*found)))
 
     def _next(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:

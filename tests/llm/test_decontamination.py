@@ -80,3 +80,13 @@ def test_documents_go_from_a_twentieth_on(spark):
     found = drop_contaminated(table, benchmark).collect()
     assert in_any_order(found) == in_any_order(documents(spark, kept).collect())
     assert drop_contaminated(table, benchmark.limit(0)).count() == table.count()
+
+
+def test_periodic_texts_and_passages_that_many_items_share(spark):
+    passage = " ".join(f"w{n}" for n in range(100))
+    rows = [(1, "la " * 1_000_000), (2, f"x {passage} y {passage}"), (3, "la " * 12)]
+    items = [(0, "la " * 1000), *[(n, f"q{n} {passage} {'la ' * 13}") for n in range(1, 1001)]]
+    index = InvertedIndex.build(documents(spark, rows))
+    found = measure_contamination(index, spark.createDataFrame(items, ITEMS))
+    figures = found.selectExpr("doc_id", "n_hit", "size(item_ids)", "size(spans)").collect()
+    assert sorted(figures) == [(1, 1_000_000, 1001, 1001), (2, 200, 1000, 2000), (3, 0, 0, 0)]
