@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbyledger.functions.numbers import total
 from lobbyledger.llm.arrays import as_numpy, portions
 from lobbyledger.llm.bridges import find_bridges
 from lobbyledger.llm.components import label_components, name_components
@@ -19,15 +20,26 @@ from lobbyledger.operators.joins import skew_join
 
 logger = logging.getLogger(__name__)
 
+# The audit goes on until it has met this many nodes that have a link.
+ENOUGH_LINKED = 100
+
 _ROUNDING = 1e-9
 _DEGREES = "node long, n_nodes long, n_rows long"
 
 
 class NearDuplicates(NamedTuple):
-    """The result by row, and its audited recall of links between vectors that are not crowded."""
+    """The result by row, and the audit of the links between vectors that are not crowded.
+
+    Attributes:
+        recall: The share that the search found; None if the audit met no link to measure it by.
+        n_audited_links: The true links on which that rests, counted from each audited end.
+        is_exact: Whether the search fell short, so that ``rows`` were completed by comparing all.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
+    n_audited_links: int
+    is_exact: bool
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
@@ -120,7 +132,9 @@ def _count_crowded_links(members: DataFrame, threshold: float, tile_rows: int) -
     return compared.union(tiled.where(in_core).select("node", *others_in_core))
 
 
-def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int) -> DataFrame:
+def _settle(
+    nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int, all_crowded: bool = False
+) -> DataFrame:
     """Each node with its ``component_id``, and the ``n_nodes`` and ``n_rows`` linked to it.
 
     ``n_listed`` counts those of its links that have no crowded end, which only the search can find.
@@ -128,6 +142,8 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
     ends = F.least("node", "neighbour"), F.greatest("node", "neighbour")
     links = store(graph.where(descent.is_link).select(*ends).toDF("left", "right").distinct())
     states = graph.where(F.col("place") == 1).select("node", "is_crowded")
+    if all_crowded:
+        states = nodes.select("node", F.lit(True).alias("is_crowded"))
     members = store(label_components(nodes, links).join(states, "node", "left").fillna(False))
     bridges = find_bridges(members, descent.threshold, tile_rows)
 
@@ -156,12 +172,10 @@ def _settle(nodes: DataFrame, graph: DataFrame, descent: Descent, tile_rows: int
     return store(named.join(degrees, "node", "left").fillna(0, counts))
 
 
-def _true_degrees(nodes: DataFrame, threshold: float, n_probes: int) -> DataFrame:
-    """The ``true_nodes`` that each of a few random nodes links to, by a scan of all vectors."""
-    vectors = nodes.select("node", "space", "vector")
-    drawn = vectors.orderBy(F.xxhash64("vector")).limit(n_probes).toArrow()
+def _true_degrees(vectors: DataFrame, drawn: pa.Table, threshold: float) -> DataFrame:
+    """The ``true_nodes`` that each ``drawn`` node links to, by a scan of all vectors."""
     by_length = {matrix.shape[1]: (rows, matrix) for rows, matrix in unit_vectors(drawn)}
-    shared = nodes.sparkSession.sparkContext.broadcast(by_length)
+    shared = vectors.sparkSession.sparkContext.broadcast(by_length)
 
     def count(batches: Batches) -> Batches:
         for rows, matrix in (part for batch in batches for part in unit_vectors(batch)):
@@ -181,11 +195,31 @@ def _true_degrees(nodes: DataFrame, threshold: float, n_probes: int) -> DataFram
     return store(counts.groupBy("node").agg(F.sum("count").alias("true_nodes")))
 
 
+def _audit(
+    nodes: DataFrame, settled: DataFrame, threshold: float, n_rows: int, max_turns: int
+) -> tuple[float | None, int]:
+    """The mean recall of random nodes, and their links. Turns go on until those are enough."""
+    sparse = nodes.join(settled.where("is_crowded"), "node", "left_anti")
+    vectors = sparse.select("node", "space", "vector", F.xxhash64("content").alias("draw"))
+    undrawn, found, n_linked, n_links = vectors, 0.0, 0, 0
+    for _ in range(max_turns):
+        drawn = undrawn.orderBy("draw").limit(n_rows).toArrow()
+        truth = _true_degrees(vectors, drawn, threshold)
+        sums = total(F.col("n_listed") / F.col("true_nodes")), F.count("*"), total("true_nodes")
+        turn = settled.join(F.broadcast(truth), "node").agg(*sums).first()
+        found, n_linked, n_links = found + turn[0], n_linked + turn[1], n_links + turn[2]
+        if n_linked >= ENOUGH_LINKED or len(drawn) < n_rows:
+            break
+        undrawn = vectors.where(F.col("draw") > drawn["draw"][-1].as_py())
+    return found / n_linked if n_linked else None, n_links
+
+
 def link_near_duplicates(
     embeddings: DataFrame,
     descent: Descent = Descent(),
     min_recall: float = 0.98,
     audit_rows: int = 2000,
+    max_audit_turns: int = 25,
     max_searches: int = 4,
     tile_rows: int = 2048,
 ) -> NearDuplicates:
@@ -195,10 +229,12 @@ def link_near_duplicates(
     threshold of ``descent``. Exact copies are searched as one node. A node with more links than its
     list holds has all of them found exactly, and they all count for ``n_links`` and components.
 
-    The search may miss links among the other nodes. So ``audit_rows`` of these are drawn and
-    compared with all of them, and the search goes on from new seeds until they have ``min_recall``
-    of those links on average. Links with a crowded end are left out, as a large group would hide
-    any loss. If ``max_searches`` do not get there, a warning is logged.
+    The search may miss links among the other nodes. So ``audit_rows`` of these at a time are drawn
+    and compared with all of them, until `ENOUGH_LINKED` have a link or ``max_audit_turns`` are
+    over. The search goes on from new seeds until they have ``min_recall`` of those links on
+    average. Links with a crowded end are left out, as a large group would hide any loss. If
+    ``max_searches`` do not get there, every node is treated as crowded, which is exact but
+    quadratic within a label.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
     or non-finite component. Vectors of different lengths do not link. Each row is a vector of its
@@ -207,7 +243,7 @@ def link_near_duplicates(
 
     Returns:
         Rows of ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the lowest
-        ``vec_id`` that links lead to) and ``kept`` (whether that is its own), and the recall.
+        ``vec_id`` that links lead to) and ``kept`` (whether that is its own), and the audit.
     """
     rows = _comparable(embeddings)
     by_content = rows.dropna(subset="content").groupBy("content")
@@ -222,14 +258,12 @@ def link_near_duplicates(
     for seed in range(max_searches):
         graph = descent.search(nodes, seed, graph)
         settled = _settle(nodes, graph, descent, tile_rows)
-        sparse = nodes.join(settled.where("is_crowded"), "node", "left_anti")
-        truth = _true_degrees(sparse, descent.threshold, audit_rows)
-        found = F.coalesce(F.avg(F.col("n_listed") / F.col("true_nodes")), F.lit(1.0))
-        recall = settled.join(F.broadcast(truth), "node").agg(found).first()[0]
-        if recall >= min_recall:
+        recall, n_links = _audit(nodes, settled, descent.threshold, audit_rows, max_audit_turns)
+        if not (is_short := recall is not None and recall < min_recall):
             break
-    else:
-        logger.warning("Audited recall is %.3f after %d searches", recall, max_searches)
+    if is_short:
+        logger.warning("Audited recall is only %.3f; comparing all vectors instead", recall)
+        settled = _settle(nodes, graph, descent, tile_rows, all_crowded=True)
 
     component = F.when(F.col("content").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     result = skew_join(rows.select("vec_id", "content"), settled, "content", "left").select(
@@ -238,4 +272,4 @@ def link_near_duplicates(
         component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
     )
-    return NearDuplicates(result, recall)
+    return NearDuplicates(result, recall, n_links, is_short)

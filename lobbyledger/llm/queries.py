@@ -165,7 +165,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.98 or more, and the group that they form."""
     found = link_near_duplicates(read_table(spark, data_dir, "embeddings"))
-    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+    recall, n_links = F.lit(found.recall).cast("double"), F.lit(found.n_audited_links).cast("long")
+    return found.rows.withColumns({"audited_recall": recall, "audited_links": n_links})
 
 
 def word_token_digests(

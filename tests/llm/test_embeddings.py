@@ -69,21 +69,19 @@ def test_a_link_is_not_displaced_by_equally_distant_vectors(spark):
     assert sorted(links) == [(node, node ^ 1) for node in range(120)]
 
 
-def test_descent_finds_the_links_that_the_seeds_miss(spark, caplog):
+def test_descent_finds_the_links_that_the_seeds_miss(spark):
     vectors, labels = np.random.default_rng(2).normal(size=(1500, 4)), np.zeros(1500, int)
     truth = np.array([n_links for _, n_links, *_ in brute_force(vectors, labels)])
 
     def search(max_rounds):
         descent = Descent(trees=2, leaf_size=8, max_rounds=max_rounds, min_progress=0.01)
-        found = link_near_duplicates(table(spark, vectors, labels), descent, max_searches=1)
+        found = link_near_duplicates(table(spark, vectors, labels), descent, min_recall=0)
         n_links = np.array([row.n_links for row in sorted(found.rows.collect())])
         assert (n_links <= truth).all()
         assert math.isclose(found.recall, np.mean(n_links[truth > 0] / truth[truth > 0]))
         return found.recall
 
-    with caplog.at_level(logging.WARNING):
-        assert search(max_rounds=0) < 0.8
-    assert "Audited recall" in caplog.text
+    assert search(max_rounds=0) < 0.8
     assert search(max_rounds=6) > 0.98
 
 
@@ -96,13 +94,12 @@ def beside_a_crowd(n_ordinary, n_crowded):
     return np.vstack([ordinary, crowd]), labels, truth
 
 
-def test_a_crowd_does_not_hide_missed_links_from_the_audit(spark, caplog):
+def test_a_crowd_does_not_hide_missed_links_from_the_audit(spark):
     vectors, labels, truth = beside_a_crowd(300, 6000)
     descent = Descent(neighbours=4, max_neighbours=6, trees=1, leaf_size=8, max_rounds=0)
-    with caplog.at_level(logging.WARNING):
-        found = link_near_duplicates(table(spark, vectors, labels), descent, max_searches=1)
+    found = link_near_duplicates(table(spark, vectors, labels), descent, min_recall=0)
     n_links = np.array([row.n_links for row in sorted(found.rows.collect())[:300]])
-    assert found.recall < 0.98 and "Audited recall" in caplog.text
+    assert found.recall < 0.98
     assert math.isclose(found.recall, np.mean(n_links[truth > 0] / truth[truth > 0]))
 
 
@@ -113,6 +110,19 @@ def test_a_crowd_does_not_end_the_descent_of_the_others(spark):
     assert graph.where(descent.is_link).where("node < 1500").count() > 0.98 * truth.sum()
 
 
+def test_rare_links_are_audited_and_a_short_search_is_finished_exactly(spark, caplog):
+    rng = np.random.default_rng(4)
+    vectors, labels = rng.normal(size=(1500, 48)), np.zeros(1500, int)
+    vectors[:6] = vectors[6:12] + rng.normal(size=(6, 48)) * 0.15
+    rows, weak = table(spark, vectors, labels), Descent(trees=1, leaf_size=2, max_rounds=0)
+    unmeasured = link_near_duplicates(rows, weak, audit_rows=5, max_audit_turns=2)
+    assert unmeasured[1:] == (None, 0, False)
+    with caplog.at_level(logging.WARNING):
+        found = link_near_duplicates(rows, weak, audit_rows=600, max_searches=1)
+    assert found.recall < 0.98 and found[2:] == (12, True) and "Audited recall" in caplog.text
+    assert sorted(found.rows.collect()) == brute_force(vectors, labels)
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
@@ -121,5 +131,5 @@ def test_odd_vectors(spark, tmp_path):
     rows += [(31, [1.0, 2.0], 1)] * 2 + [(30, [1e30, 2e30], 1), (None, [1e-30, 2e-30], 1)]
     expected += [(31, 3, 30, False)] * 2 + [(30, 3, 30, True), (None, 3, 30, False)]
     folder = save(tmp_path, embeddings=spark.createDataFrame(rows, EMBEDDINGS))
-    found = queries.embedding_groups(spark, folder).drop("audited_recall").collect()
-    assert in_any_order(found) == in_any_order(expected)
+    found = queries.embedding_groups(spark, folder).drop("audited_recall", "audited_links")
+    assert in_any_order(found.collect()) == in_any_order(expected)
