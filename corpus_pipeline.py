@@ -12,6 +12,7 @@ from lobbyledger.llm.frames import store
 from lobbyledger.llm.queries import learn_languages, pack_with_checksums, read_table
 from lobbyledger.llm.secrets import redact_secrets
 from lobbyledger.llm.simhash import drop_near_duplicates
+from lobbyledger.staging import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +53,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        earlier, docs = docs, store(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
