@@ -7,9 +7,10 @@ from lobbyledger.config import DEFAULT_STUDY, Study
 from lobbyledger.folders import write_report
 from lobbyledger.functions.numbers import is_bad_amount, parse_year
 from lobbyledger.operators.audit import ingest_problems, with_faults
+from lobbyledger.operators.entities import attach_sector
 from lobbyledger.operators.ingest import build_filing_table, delivered_once
 from lobbyledger.session import run_together
-from lobbyledger.sinks.files import write_filing_table, write_parquet
+from lobbyledger.sinks.files import pack_lists, write_filing_table, write_parquet
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import read_filing_table
 
@@ -70,3 +71,22 @@ def load_pull(
     )
     write_report(spark, out_dir, counts.asDict())
     return pulls.load_filings(fields.where(reason.isNull()))
+
+
+def load_with_sectors(pull: DataFrame | str, sectors: DataFrame, out_dir: str) -> DataFrame:
+    """`load_pull` as one flat row per record, with its ``year`` and its company's ``sector``."""
+    filings = load_pull(sectors.sparkSession, pull, out_dir)
+    return attach_sector(pack_lists(filings), sectors).select(
+        F.col("ingest_seq").alias("record_no"),
+        "filing_uuid",
+        F.col("filing_year").alias("year"),
+        "filing_period",
+        "company",
+        "sector",
+        "client_name_raw",
+        "registrant_name",
+        "lobbying_spend",
+        "issue_codes",
+        "specific_issues",
+        "agencies",
+    )

@@ -1,11 +1,10 @@
 """Building and maintaining the filing table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lobbyledger import schemas
 from lobbyledger.config import DEFAULT_STUDY
-from lobbyledger.operators import entities, ingest
+from lobbyledger.operators import ingest
 from lobbyledger.operators.audit import stored_totals
 from lobbyledger.plans import ingestion, maintenance
 from lobbyledger.plans.refresh import refresh
@@ -50,24 +49,8 @@ def flatten_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_filings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the CSV records of a pull into typed filings with their sector."""
-    tables = Tables(spark, data_dir)
-    filings = ingestion.load_pull(spark, tables.pull_records, out_dir or new_folder(spark, "pull"))
-    return with_doubles(
-        entities.attach_sector(files.pack_lists(filings), tables.sectors).select(
-            F.col("ingest_seq").alias("record_no"),
-            "filing_uuid",
-            F.col("filing_year").alias("year"),
-            "filing_period",
-            "company",
-            "sector",
-            "client_name_raw",
-            "registrant_name",
-            "lobbying_spend",
-            "issue_codes",
-            "specific_issues",
-            "agencies",
-        )
-    )
+    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "pull")
+    return with_doubles(ingestion.load_with_sectors(tables.pull_records, tables.sectors, out_dir))
 
 
 def write_filings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
