@@ -1,5 +1,6 @@
 """A content-addressed web archive: each payload once, and the exact head of every record."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from lobbyledger.folders import list_names
 from lobbyledger.llm.frames import releasing_shuffles
 from lobbyledger.llm.warc import UNKNOWN_DATE, page_heads, page_payload
 from lobbyledger.operators.joins import skew_join
+from lobbyledger.sinks.releases import Releases
 
 
 def _digest() -> Column:
@@ -20,8 +22,9 @@ class ContentArchive:
     """Two Parquet tables under ``path``, linked by the SHA-256 ``digest`` of the payload.
 
     ``payloads`` is written first, so a head never refers to something that is not there. Storing
-    into an existing archive adds all heads, and only the payloads that it lacks. It takes one
-    writer at a time.
+    into an existing archive adds all heads, and only the payloads that it lacks. Heads that are
+    stored under the name of an earlier ``crawl`` replace its heads all at once, so a job can be run
+    again. It takes one writer at a time.
     """
 
     spark: SparkSession
@@ -29,7 +32,9 @@ class ContentArchive:
 
     @property
     def heads(self) -> DataFrame:
-        return self.spark.read.schema("head binary, digest binary").parquet(f"{self.path}/heads")
+        crawls = Releases(self.spark, f"{self.path}/heads").current()
+        reader = self.spark.read.schema("head binary, digest binary")
+        return reader.parquet(*map(crawls.path, crawls.outputs))
 
     @property
     def payloads(self) -> DataFrame:
@@ -37,25 +42,31 @@ class ContentArchive:
         return reader.parquet(f"{self.path}/payloads")
 
     def store_pages(
-        self, pages: DataFrame, min_revisit_bytes: int = 1000, date: str = UNKNOWN_DATE
+        self,
+        pages: DataFrame,
+        min_revisit_bytes: int = 1000,
+        date: str = UNKNOWN_DATE,
+        crawl: str | None = None,
     ) -> None:
         """Store a record for each page, by the rules of `warc.page_heads`. There may be none."""
         payloads = pages.select(page_payload().alias("payload"))
-        self._store(page_heads(pages, min_revisit_bytes, date), payloads)
+        self._store(page_heads(pages, min_revisit_bytes, date), payloads, crawl)
 
-    def store_records(self, records: DataFrame) -> None:
+    def store_records(self, records: DataFrame, crawl: str | None = None) -> None:
         """Store ``records`` (``head``, ``payload``) as they are. A null payload is an empty one."""
         filled = records.select("head", F.coalesce("payload", F.lit(b"")).alias("payload"))
-        self._store(filled.select("head", _digest().alias("digest")), filled.select("payload"))
+        heads = filled.select("head", _digest().alias("digest"))
+        self._store(heads, filled.select("payload"), crawl)
 
-    def _store(self, heads: DataFrame, payloads: DataFrame) -> None:
+    def _store(self, heads: DataFrame, payloads: DataFrame, crawl: str | None) -> None:
         # Copies are told by their bytes, and each task drops its own before the shuffle.
         addressed = payloads.distinct().select(_digest().alias("digest"), "payload")
         if list_names(self.spark, f"{self.path}/payloads"):
             addressed = addressed.join(self.payloads, "digest", "left_anti")
-        with releasing_shuffles(self.spark):
-            for name, rows in [("payloads", addressed), ("heads", heads)]:
-                rows.write.parquet(f"{self.path}/{name}", mode="append", compression="zstd")
+        crawls = Releases(self.spark, f"{self.path}/heads")
+        with releasing_shuffles(self.spark), crawls.publishing() as folder:
+            addressed.write.parquet(f"{self.path}/payloads", mode="append", compression="zstd")
+            heads.write.parquet(f"{folder}/{crawl or uuid.uuid4().hex}", compression="zstd")
 
     def records(self) -> DataFrame:
         """The ``head`` and ``payload`` of every stored record, byte for byte, in no order.

@@ -25,6 +25,7 @@ from lobbyledger.llm.simhash import group_near_duplicates
 from lobbyledger.llm.suffix_tree import fit_suffix_tree
 from lobbyledger.llm.warc import describe_records, read_warc_files, write_warc_files
 from lobbyledger.llm.word_table import WordTokenizer, decode_documents, encode_documents
+from lobbyledger.sinks.releases import Releases
 from lobbyledger.staging import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -91,9 +92,10 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Archive the pages by content, rebuild WARC files from that, and list what those hold."""
     out_dir = out_dir or new_folder(spark, "archive")
     archive = ContentArchive(spark, out_dir)
-    archive.store_pages(read_table(spark, data_dir, "pages"))
-    write_warc_files(archive.records(), f"{out_dir}/warc")
-    return describe_records(read_warc_files(spark, f"{out_dir}/warc")).select(
+    archive.store_pages(read_table(spark, data_dir, "pages"), crawl="pages")
+    with Releases(spark, out_dir).publishing() as folder:
+        write_warc_files(archive.records(), f"{folder}/warc")
+    return describe_records(read_warc_files(spark, f"{folder}/warc")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
 

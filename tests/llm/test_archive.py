@@ -1,7 +1,7 @@
 import gzip
 import hashlib
+import shutil
 import zlib
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lobbyledger.llm import queries
 from lobbyledger.llm.archive import ContentArchive
 from lobbyledger.llm.warc import read_warc_files, write_warc_files
 from tests.llm.corpora import in_any_order, prose, save
+from tests.rows import published
 
 PAGES = "page_id long, url string, html string"
 LARGE, BORDER, SMALL = f"<p>{prose(1, 400)}", "é" * 500, "x" * 999
@@ -42,14 +43,16 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path, out_dir):
         kind = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     pages = spark.createDataFrame(ROWS, PAGES).selectExpr("*", "1 AS digest", "2 AS payload")
-    found = queries.archived_pages(spark, save(tmp_path, pages=pages), out_dir).collect()
+    folder = save(tmp_path, pages=pages)
+    for _ in range(2):
+        found = queries.archived_pages(spark, folder, out_dir).collect()
     assert in_any_order(row[:5] for row in found) == in_any_order(expected)
     urls = {row.page_id: row.url for row in found}
     assert urls[10] == urls[11] == "about:blank"
     assert urls[12] == "http://b.example/x%20y%0D%0AWARC-Type:%20revisit"
 
     assert ContentArchive(spark, out_dir).payloads.count() == 6
-    files = [gzip.decompress(file.read_bytes()) for file in Path(out_dir, "warc").glob("part*")]
+    files = [gzip.decompress(f.read_bytes()) for f in published(out_dir)["warc"].glob("part*")]
     assert sum(content.count(LARGE.encode() + b"\r\n\r\n") for content in files) == 2
     assert all(content.startswith(b"WARC/1.1\r\n") for content in files if content)
 
@@ -80,7 +83,7 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path, spread_out):
 def test_a_damaged_payload_is_noticed(spark, tmp_path, damage):
     sound, damaged = (ContentArchive(spark, f"{tmp_path}/{name}") for name in ("sound", "damaged"))
     sound.store_pages(spark.createDataFrame([(1, None, "<p>")], PAGES))
-    sound.heads.write.parquet(f"{damaged.path}/heads")
+    shutil.copytree(f"{sound.path}/heads", f"{damaged.path}/heads")
     changed = sound.payloads.withColumn("payload", F.expr(damage))
     changed.write.parquet(f"{damaged.path}/payloads")
     with pytest.raises(Exception, match="Missing or damaged payload"):
