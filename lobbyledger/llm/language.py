@@ -150,7 +150,8 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``und`` with score 0, and rejected. If no language
         was learned, the other texts are ``und`` too, but there is no ground to reject them. Ties go
-        to the language that sorts first. Each row gets a row back, whatever its ``doc_id``.
+        to the language that sorts first. Each row gets a row back, whatever its ``doc_id``. Other
+        columns are ignored, and a very long text is scored in steps of three million characters.
 
         Returns:
             ``doc_id``, ``text_hash``, ``lang_pred`` (the language with the lowest
@@ -176,7 +177,10 @@ class LanguageIdentifier:
         )
 
     def drop_rejected(self, documents: DataFrame) -> DataFrame:
-        """The rows that `identify` does not reject, with all their columns."""
+        """The rows that `identify` does not reject, with all their columns.
+
+        Repeated rows stay or go together, and an empty table stays empty.
+        """
         return without(documents, self.identify(documents).where("rejected"))
 
 

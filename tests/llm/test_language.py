@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -57,6 +59,23 @@ def test_a_text_scores_alike_alone_among_others_and_in_steps(identifier, monkeyp
     assert together == pytest.approx(np.array(alone))
 
 
+def test_predictions_and_scores_follow_from_the_textbook_probabilities(spark):
+    def grams(text):
+        padded = "  " + re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
+        return [padded[start : start + 3] for start in range(len(padded) - 2)]
+
+    training = {"north": prose(1, 150, NORTH), "south": prose(2, 150, SOUTH)}
+    counts = {name: Counter(grams(text)) for name, text in training.items()}
+    fitted = fit_languages(documents(spark, [(1, t, n) for n, t in training.items()]), order=3)
+    texts = [prose(n, 2, f"{NORTH} {SOUTH}") for n in range(30)]
+    for row in fitted.identify(documents(spark, enumerate(texts))).collect():
+        own = grams(texts[row.doc_id])
+        odds = {n: math.prod(textbook_probability(counts[n], gram) for gram in own) for n in counts}
+        best = max(odds, key=odds.get)
+        expected = -math.log2(odds[best]) / len(own), odds[best] / sum(odds.values())
+        assert row.lang_pred == best and (row.cross_entropy, row.score) == pytest.approx(expected)
+
+
 def test_held_out_accuracy(spark, data_dir):
     found = queries.document_languages(spark, data_dir)
     rows = found.join(queries.read_table(spark, data_dir, "documents"), "doc_id").collect()
