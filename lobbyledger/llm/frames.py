@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lobbyledger.llm.arrays import ROW_BYTES
 from lobbyledger.operators.joins import can_broadcast, skew_join
@@ -64,7 +65,9 @@ def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for executors on which the library is not installed."""
     send_code_with_tasks()
     return rows.mapInArrow(step, schema)

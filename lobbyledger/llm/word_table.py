@@ -35,7 +35,7 @@ MAX_FREQUENT_WORDS = 250_000
 _MAX_FREQUENT_BYTES = 32
 
 _GAP = 0
-_AT_A_TIME = 1 << 20
+_AT_A_TIME = 1 << 18
 
 # How the supported tokenizers split a text: contractions, letters, digits one by one, other signs.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -138,16 +138,16 @@ def _most_frequent(table: DataFrame, max_words: int) -> pa.Table:
     return short.where(level >= least).toArrow().sort_by([("n", "descending")])
 
 
-def _portions(lists: pa.ListArray) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+def _portions(lists: pa.ListArray, size: int) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
     """Some rows at a time: which they are, their elements end to end, and the bounds."""
     sizes = as_numpy(pc.list_value_length(lists).fill_null(0))
-    for rows in arrays.portions(sizes, _AT_A_TIME):
+    for rows in arrays.portions(sizes, size):
         yield rows, lists[rows].flatten(), bounds_of(sizes[rows])
 
 
 def _outline(batches: Batches, frequent_words: Broadcast) -> Batches:
     for batch in batches:
-        for rows, words, bounds in _portions(batch["words"]):
+        for rows, words, bounds in _portions(batch["words"], 4 * MAX_FREQUENT_WORDS):
             numbers = as_numpy(pc.index_in(words, frequent_words.value).fill_null(-1)) + 1
             is_gap = numbers == _GAP
             yield pa.record_batch(
@@ -183,7 +183,7 @@ def encode_documents(
     """The ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for each whole ``text``.
 
     A null or empty text has no ids. Each row gets a row back, also where ``doc_id`` is null or
-    repeated, and an empty table gives none. Other columns are ignored. A task holds a million
+    repeated, and an empty table gives none. Other columns are ignored. A task holds about a million
     words at a time, or one document if that is longer. ``max_frequent_words`` decides only which
     words are joined by broadcast and which by shuffle, never the result.
 
@@ -218,13 +218,13 @@ def encode_documents(
     )
 
 
-def _join_pieces(lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.BinaryArray:
-    texts = [pa.array([], pa.binary())]
-    for _, ids, bounds in _portions(lists):
-        joined = pieces["piece"].take(pc.index_in(ids, pieces["id"]))
-        data, piece_bounds = flat_bytes(joined.fill_null(b""))
-        texts.append(binary_array(data, piece_bounds[bounds]))
-    return pa.concat_arrays(texts)
+def _join_pieces(batches: Batches, pieces: Broadcast) -> Batches:
+    for batch in batches:
+        for rows, ids, bounds in _portions(batch["ids"], _AT_A_TIME):
+            joined = pieces.value["piece"].take(pc.index_in(ids, pieces.value["id"]))
+            data, piece_bounds = flat_bytes(joined.fill_null(b""))
+            texts = binary_array(data, piece_bounds[bounds])
+            yield batch[rows].drop_columns("ids").append_column("text", texts)
 
 
 def decode_documents(
@@ -236,15 +236,15 @@ def decode_documents(
     vocabulary with spaces between them. With ``readable`` it is the words that they spell.
 
     Ids that are null or not in the vocabulary are skipped, and a null or empty list gives ``''``.
-    Each row gets a row back with its other columns, but for an earlier ``text``. A task holds one
-    Arrow batch of lists at a time, or one list if that is longer.
+    Each row gets a row back with its other columns, but for an earlier ``text``. A task spells some
+    250,000 ids at a time, or one list if that is longer.
     """
     pieces = broadcast(encoded.sparkSession, tokenizer.pieces(readable))
-
-    @F.arrow_udf("binary")
-    def spell(ids: pa.Array) -> pa.Array:
-        return _join_pieces(ids, pieces.value)
-
-    spelt = spell(F.col("ids").cast("array<int>")).cast("string")
-    text = F.make_valid_utf8(spelt) if readable else spelt
-    return encoded.drop("text").withColumn("text", F.rtrim(text)).drop("ids")
+    given = encoded.drop("text").withColumn("ids", F.col("ids").cast("array<int>"))
+    # Spark cannot hand a column to Python if its name has a point in it.
+    plain = given.toDF(*[c if c == "ids" else f"_{n}" for n, c in enumerate(given.columns)])
+    schema = plain.drop("ids").schema.add("text", "binary")
+    spelt = map_batches(plain, partial(_join_pieces, pieces=pieces), schema)
+    text = F.rtrim(F.col("text").cast("string"))
+    texts = spelt.withColumn("text", F.make_valid_utf8(text) if readable else text)
+    return texts.toDF(*given.drop("ids").columns, "text")
