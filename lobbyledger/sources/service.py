@@ -182,7 +182,9 @@ class LivePages:
         later_page = F.when(F.col("page_no") > 1, F.format_string("page=%d", "page_no"))
         first_page = first_page_url(self.base_url, "client_name", "filing_year")
         work = unlanded.withColumn("url", F.concat_ws("&", first_page, later_page))
-        for chains in in_turns(work, self.pacing.chains_per_turn):
+        turns = in_turns(work, self.pacing.chains_per_turn)
+        # A turn without chains would log no pace.
+        for chains in (turn for turn in turns if not turn.isEmpty()):
             batch, last_turn = log.next_batch(), log.read_batches(log.batches()[-1:])
             throttle = Throttle(self.pacing, pace_after(last_turn, self.pacing))
             if throttle.is_barred():
