@@ -1,79 +1,68 @@
 """One stored summary of a filing table, from which all dashboards and profiles are made."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study, Topic
-from lobbyledger.functions.lists import is_agency_name, or_empty_list
 from lobbyledger.functions.numbers import millions, total
-from lobbyledger.functions.text import non_empty, strip
-from lobbyledger.operators import spend, topics
+from lobbyledger.functions.text import non_empty
+from lobbyledger.operators import agencies, spend, topics
 from lobbyledger.operators.entities import attach_sector
 from lobbyledger.operators.filters import labelled
 from lobbyledger.staging import materialize_table
 
 
-def summary_cells(filings: DataFrame, topic: Topic) -> DataFrame:
-    """Sums by company and year, and by company and agency, from one scan and one shuffle.
-
-    Each filing is counted once under a null ``agency``, and once more for every agency that it
-    lists. All figures are numbers, so a task combines its rows in a hash table and sorts nothing.
-    """
-    marked = labelled(filings).select(
-        "company",
-        "filing_year",
-        "ingest_seq",
-        "lobbying_spend",
-        "agencies",
-        F.col("filing_uuid").isNotNull().alias("is_identified"),
-        non_empty("specific_issues").alias("has_text"),
-        topics.matches_keywords(topic).alias("by_keyword"),
-        topics.matches_issue_codes(topic).alias("by_code"),
-    )
-    entries = F.posexplode(F.array_prepend(or_empty_list("agencies"), None))
-    is_filing, agency = F.col("pos") == 0, strip("col").alias("agency")
+def _yearly_figures(filings: DataFrame, topic: Topic) -> DataFrame:
+    """All figures are numbers, so a task combines its rows in a hash table and sorts nothing."""
+    marks = {
+        "has_text": non_empty("specific_issues"),
+        "by_keyword": topics.matches_keywords(topic),
+        "by_code": topics.matches_issue_codes(topic),
+    }
     return (
-        marked.select("*", entries)
-        .where(is_filing | is_agency_name(agency))
-        .groupBy("company", F.when(is_filing, F.col("filing_year")).alias("filing_year"), agency)
+        labelled(filings)
+        .withColumns(marks)
+        .groupBy("company", "filing_year")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.count("*").alias("n_filings"),
             total("lobbying_spend").alias("lobbying_spend"),
-            F.count_if("is_identified").alias("n_identified"),
+            F.count_if("by_code").alias("n_by_code"),
+            total("lobbying_spend", F.col("by_code")).alias("usd_by_code"),
+            F.count("filing_uuid").alias("n_identified"),
             F.min("ingest_seq").alias("first_seq"),
             F.min(F.when(F.col("has_text"), F.col("ingest_seq"))).alias("first_text_seq"),
             F.count_if("by_keyword").alias("n_by_keyword"),
             total("lobbying_spend", F.col("by_keyword")).alias("usd_by_keyword"),
-            F.count_if("by_code").alias("n_by_code"),
-            total("lobbying_spend", F.col("by_code")).alias("usd_by_code"),
         )
     )
 
 
 @dataclass(frozen=True)
 class Findings:
-    """The tables that follow from the stored `summary_cells` of ``filings``.
+    """The sums of ``filings`` by company and year and by company and agency, and what follows.
 
     Only sample texts are fetched from the filings themselves.
     """
 
-    cells: DataFrame
+    by_year: DataFrame
+    agency_spend: DataFrame
     filings: DataFrame
     sectors: DataFrame
-    topic: Topic
+    study: Study
 
     @property
-    def by_year(self) -> DataFrame:
-        return self.cells.where(F.isnull("agency"))
+    def topic(self) -> Topic:
+        return self.study.topic
 
-    @property
+    @cached_property
     def annual(self) -> DataFrame:
         """`spend.annual_spend`."""
         return spend.annual_spend(self.by_year, self.sectors)
 
-    @property
+    @cached_property
     def trend(self) -> DataFrame:
         """`topics.topic_trend`, by issue codes."""
         coded = {
@@ -82,39 +71,50 @@ class Findings:
         }
         return topics.topic_trend(self.by_year.withColumns(coded), self.sectors, self.topic)
 
-    @property
+    @cached_property
     def intensity(self) -> DataFrame:
         """`spend.lobbying_intensity`."""
         return spend.lobbying_intensity(self.by_year, F.sum("n_identified"))
 
-    @property
-    def agency_spend(self) -> DataFrame:
-        """`agencies.agency_spend`."""
-        sums = F.col("lobbying_spend").alias("spend"), F.col("n_rows").alias("n_listings")
-        return self.cells.where(F.col("agency").isNotNull()).select("company", "agency", *sums)
-
-    @property
+    @cached_property
     def exposure(self) -> DataFrame:
         """`topics.topic_exposure`, by keywords."""
         return topics.topic_exposure(topics.flag_keywords(self.filings, self.topic), self.topic)
 
-    @property
+    @cached_property
     def first_texts(self) -> DataFrame:
         """The ``ingest_seq`` of each company's first issue text."""
         return self.by_year.groupBy("company").agg(F.min("first_text_seq").alias("ingest_seq"))
 
-    @property
+    @cached_property
     def companies(self) -> DataFrame:
-        """Every company with its ``n_filings``, its exposure by keywords, and its ``sector``."""
-        sums = self.by_year.groupBy("company").agg(
-            F.sum("n_rows").alias("n_filings"),
+        """Each company's `spend.whole_and_periods`, filings, exposure by keywords and sector."""
+        as_annual = {"filing_year": "year", "lobbying_spend": "annual_spend_usd"}
+        years = self.by_year.withColumnsRenamed(as_annual)
+        sums = years.groupBy("company").agg(
+            *spend.whole_and_periods(self.study),
+            F.sum("n_filings").alias("n_filings"),
             F.sum("n_by_keyword").alias(f"{self.topic.name}_filings"),
             millions(F.sum("usd_by_keyword"), 2).alias(f"{self.topic.name}_spend_m"),
         )
         return attach_sector(sums, self.sectors)
 
 
-def summarize(filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY) -> Findings:
-    """Scan ``filings`` once, and store their summary."""
-    cells = materialize_table(summary_cells(filings, study.topic))
-    return Findings(cells, filings, sectors, study.topic)
+def summarize(
+    filings: DataFrame, sectors: DataFrame, study: Study = DEFAULT_STUDY, for_profiles: bool = True
+) -> Findings:
+    """Store the summary of ``filings``. Its two scans share no wide column.
+
+    Dashboards alone need less. Unless it is ``for_profiles``, no text is read for the summary, the
+    agency sums are left to their one reader, and there are no ``companies`` or ``first_texts``.
+    """
+    by_year = _yearly_figures(filings, study.topic)
+    by_agency = agencies.agency_spend(agencies.explode_agencies(filings))
+    if for_profiles:
+        both = materialize_table(by_year.unionByName(by_agency, allowMissingColumns=True))
+        by_year = both.where(F.isnull("agency")).select(by_year.columns)
+        by_agency = both.where(~F.isnull("agency")).select(by_agency.columns)
+    else:
+        from_texts = "first_text_seq", "n_by_keyword", "usd_by_keyword"
+        by_year = materialize_table(by_year.drop(*from_texts))
+    return Findings(by_year, by_agency, filings, sectors, study)

@@ -14,6 +14,7 @@ from lobbyledger.functions.text import null_to_empty
 from lobbyledger.operators.bloom import BloomFilter, sift
 from lobbyledger.operators.entities import resolve_entities
 from lobbyledger.operators.filters import filter_years
+from lobbyledger.operators.joins import is_tiny
 from lobbyledger.operators.ranking import first_per_key
 
 # What the filing table keeps of a filing's text and of its contacts.
@@ -87,8 +88,11 @@ def dedup_filings(
 
     A pass over the UUIDs alone puts the repeated ones into a Bloom filter, and only rows that it
     claims are shuffled. ``source`` may be a table that is cheaper for that pass, from which the
-    filings were picked. ``filings`` must give the same rows each time that it is read.
+    filings were derived. If it is tiny, shuffling all costs less than planning them twice.
+    ``filings`` must give the same rows each time that it is read.
     """
+    if source is not None and is_tiny(source):
+        return first_per_key(filings, ["filing_uuid"], order_by)
     repeated = BloomFilter.of_repeated(filings if source is None else source, "filing_uuid")
     suspects, unique = sift(filings, "filing_uuid", repeated)
     return first_per_key(suspects, ["filing_uuid"], order_by).union(unique)

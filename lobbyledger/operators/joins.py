@@ -18,6 +18,12 @@ def can_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return rows.count() <= max_rows
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` by its own estimate of their size. It runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """The same partitions, but Spark no longer knows by which key they were made."""
     return rows.coalesce(2**31 - 1)

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
-from lobbyledger.functions.numbers import formatted, millions
-from lobbyledger.functions.signals import UNKNOWN
+from lobbyledger.functions.numbers import formatted
 from lobbyledger.functions.text import fill_template, null_to_empty
 from lobbyledger.operators import agencies, spend
 from lobbyledger.operators.findings import Findings
-from lobbyledger.operators.joins import broadcasts_allowed, can_broadcast
+from lobbyledger.operators.joins import broadcasts_allowed, can_broadcast, is_tiny
 
 PROFILE_SAMPLE_CHARS = 250
 # This many sequence numbers take about 100 MB as a broadcast hash table.
@@ -43,7 +42,9 @@ def sample_issue(
     Picking a text inside an aggregate would make Spark sort every filing together with its text.
     """
     wanted = firsts.select("ingest_seq")
-    is_small = broadcasts_allowed(wanted.sparkSession) and can_broadcast(wanted, _MAX_SAMPLES_SENT)
+    is_small = is_tiny(wanted) or (
+        broadcasts_allowed(wanted.sparkSession) and can_broadcast(wanted, _MAX_SAMPLES_SENT)
+    )
     wanted = wanted.hint("broadcast" if is_small else "shuffle_hash")
     start = F.substring("specific_issues", 1, max_chars).alias("sample_issue")
     starts = filings.select("ingest_seq", "company", start)
@@ -51,21 +52,15 @@ def sample_issue(
 
 
 def _with_spend_figures(companies: DataFrame, annual: DataFrame, study: Study) -> DataFrame:
-    """Add total, growth and signals. A company without annual spend has 0, 0 and ``UNKNOWN``."""
-    sums = annual.groupBy("company").agg(
-        millions(F.sum("annual_spend_usd"), 1).alias("total_spend_m"), *spend.period_means(study)
-    )
-    joined = companies.join(spend.with_growth(sums, study), "company", "left")
-    # Growth that is undefined for a company with annual spend stays null.
-    growth = F.when(F.col("signal").isNull(), 0.0).otherwise(F.col("growth_pct"))
-    defaults = {"total_spend_m": 0.0, "signal": UNKNOWN, "brief_signal": UNKNOWN}
-    return joined.withColumn("growth_pct", growth).fillna(defaults)
+    sums = annual.groupBy("company").agg(*spend.whole_and_periods(study))
+    joined = companies.select("company", "sector").join(sums, "company", "left")
+    return spend.with_standing(joined, study)
 
 
 def company_profiles(findings: Findings, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per company: sector, spend, growth, main agencies, topic exposure, sample text."""
     return (
-        _with_spend_figures(findings.companies, findings.annual, study)
+        spend.with_standing(findings.companies, study)
         .join(sample_issue(findings.filings, findings.first_texts), "company", "left")
         .join(agencies.top_agencies(findings.agency_spend), "company", "left")
         .select(

@@ -13,7 +13,7 @@ from lobbyledger.functions.numbers import (
     total,
 )
 from lobbyledger.functions.quarters import QUARTERS, quarter_of, year_of
-from lobbyledger.functions.signals import classify_signal, mark_emerging
+from lobbyledger.functions.signals import UNKNOWN, classify_signal, mark_emerging
 from lobbyledger.operators.entities import require_sector
 from lobbyledger.operators.filters import dated, filter_years, labelled, quarterly
 from lobbyledger.operators.joins import skew_join
@@ -61,6 +61,21 @@ def with_growth(averages: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     )
 
 
+def whole_and_periods(study: Study = DEFAULT_STUDY) -> list[Column]:
+    """Aggregates of annual spend: ``total_spend_m`` of the rows with a year, and `period_means`."""
+    with_year = F.when(F.col("year").isNotNull(), F.col("annual_spend_usd"))
+    return [millions(F.sum(with_year), 1).alias("total_spend_m"), *period_means(study)]
+
+
+def with_standing(companies: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """`with_growth`, but a company without sector or annual spend has 0, 0 and ``UNKNOWN``."""
+    is_unknown = F.isnull("sector") | F.isnull("total_spend_m")
+    defaults = {"total_spend_m": 0.0, "growth_pct": 0.0, "signal": UNKNOWN, "brief_signal": UNKNOWN}
+    return with_growth(companies, study).withColumns(
+        {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in defaults.items()}
+    )
+
+
 def growth_rates(annual: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Growth from the earlier to the later period. A partly reported year counts as a whole one."""
     return with_growth(period_averages(annual, study), study)

@@ -15,7 +15,6 @@ from lobbyledger.functions.quarters import QUARTERS
 from lobbyledger.operators import spend, topics
 from lobbyledger.operators.findings import Findings, summarize
 from lobbyledger.operators.profiles import brief_prompts, brief_report, company_profiles
-from lobbyledger.schemas import FILING_TYPES
 from lobbyledger.session import run_together
 from lobbyledger.sinks.files import export_profiles, write_csv, write_parquet, write_text
 from lobbyledger.sinks.releases import Releases
@@ -78,8 +77,8 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 def write_findings(
     findings: Findings, folder: str, outputs: Sequence[str], study: Study = DEFAULT_STUDY
 ) -> None:
-    """Write the named ``outputs`` into ``folder``: any of `all_tables`, and `PROFILES`."""
-    tables = all_tables(findings, study)
+    """Write the named ``outputs`` into ``folder``: dashboards, `overview_tables` and `PROFILES`."""
+    tables = dashboard_tables(findings, study) | overview_tables(findings, study)
 
     def write(name: str) -> None:
         if name == PROFILES:
@@ -95,7 +94,7 @@ def publish(
 ) -> Findings:
     """Publish the four dashboards, the `overview_tables` and the profiles."""
     findings = summarize(filings, sectors, study)
-    outputs = [*dashboard_names(study), *overview_tables(findings, study), PROFILES]
+    outputs = [*dashboard_names(study), "intensity", "heat_map", PROFILES]
     with Releases(filings.sparkSession, out_dir).publishing() as folder:
         write_findings(findings, folder, outputs, study)
     return findings
@@ -114,7 +113,7 @@ def export_dashboards(
     filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> dict[str, DataFrame]:
     """Publish the four dashboard tables, and return them as they read back from the files."""
-    tables = dashboard_tables(summarize(filings, sectors, study), study)
+    tables = dashboard_tables(summarize(filings, sectors, study, for_profiles=False), study)
     with Releases(filings.sparkSession, out_dir).publishing() as folder:
         write_tables(filings.sparkSession, tables, folder)
     return {name: _read_back(tables, folder, name) for name in tables}
@@ -139,8 +138,7 @@ def export_topic_dashboards(
     filings: DataFrame, sectors: DataFrame, out_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Publish the `topic_tables` of the study's topic, and return the shares."""
-    unread = {n: F.lit(None).cast(FILING_TYPES[n]) for n in ("specific_issues", "agencies")}
-    findings = summarize(filings.withColumns(unread), sectors, study)
+    findings = summarize(filings, sectors, study, for_profiles=False)
     with Releases(filings.sparkSession, out_dir).publishing() as folder:
         write_tables(filings.sparkSession, topic_tables(findings), folder)
     return topics.topic_share(findings.annual, findings.trend, study.topic)

@@ -32,15 +32,12 @@ def decode_pages(responses: DataFrame, result_type: str) -> DataFrame:
 
     All three are null unless the response is ``readable``: a JSON object with status 200.
     """
-
-    def page_of(element_type: str) -> Column:
-        members = f"count: string, next: string, results: array<{element_type}>"
-        return F.when(F.col("http_status") == HTTP_OK, decode_object("body", f"struct<{members}>"))
-
+    page_type = "struct<count: string, next: string, results: array<{}>>".format
+    page = F.when(F.col("http_status") == HTTP_OK, decode_object("body", page_type(result_type)))
     # One element that is no object voids the whole list, which is then read element by element.
-    elements = page_of("variant")["results"]
-    one_by_one = F.transform(elements, lambda found: decode_object(F.to_json(found), result_type))
-    return computed_once(responses, page=page_of(result_type)).select(
+    elements = F.from_json("body", page_type("variant"))["results"]
+    one_by_one = F.transform(elements, lambda found: F.from_json(F.to_json(found), result_type))
+    return computed_once(responses, page=page).select(
         *responses.columns,
         F.col("page").isNotNull().alias("readable"),
         "page.count",
