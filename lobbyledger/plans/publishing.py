@@ -86,7 +86,7 @@ def write_findings(
         else:
             write_csv(tables[name], f"{folder}/{name}")
 
-    run_together(findings.cells.sparkSession, *[partial(write, name) for name in outputs])
+    run_together(findings.filings.sparkSession, *[partial(write, name) for name in outputs])
 
 
 def publish(

@@ -89,8 +89,10 @@ def _n_fields(lines: pa.Array, before: bytes = b"", after: bytes = b"") -> np.nd
     before, after, nothing = (pa.scalar(part, lines.type) for part in (before, after, b""))
     texts = pc.binary_join_element_wise(before, lines, after, nothing)
     is_sound = pc.match_substring_regex(texts, rf"\A{_FIELD}(?:,{_FIELD})*\r?\z")
-    commas = _count(pc.replace_substring_regex(texts, '"[^"]*"', ""), ",")
-    return np.where(is_sound, commas + 1, 0)
+    unquoted = pc.replace_substring_regex(texts.filter(is_sound), '"[^"]*"', "")
+    n_fields = np.zeros(len(lines), int)
+    n_fields[np.flatnonzero(is_sound)] = _count(unquoted, ",") + 1
+    return n_fields
 
 
 def _is_record(

@@ -239,7 +239,7 @@ def test_a_connection_first_sits_out_the_wait_of_the_turn_before():
 
 
 def test_an_unreachable_page_is_no_answer_rather_than_an_error(tmp_path):
-    assert http_get((tmp_path / "absent.json").as_uri(), 1) == (None, None)
+    assert http_get((tmp_path / "absent.json").as_uri(), 1) == (None, None, None)
 
 
 def test_the_work_list_finishes_a_broken_crawl(spark, out_dir):
