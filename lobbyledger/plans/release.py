@@ -33,7 +33,7 @@ def publish_release(
     """Publish every dashboard table and the profiles of any filing table, one file each.
 
     With ``briefs``, the report is part of the release too. It replaces the current release in
-    ``out_dir`` all at once, or not at all. The filings are scanned three times in all.
+    ``out_dir`` all at once, or not at all. All outputs share one stored summary.
     """
     spark, findings = filings.sparkSession, summarize(filings, sectors, study)
     releases = Releases(spark, out_dir)

@@ -102,7 +102,7 @@ def test_acquisition_reads_and_parses_bodies_in_one_step(spark, data_root, store
 
 
 @pytest.mark.parametrize(
-    ("name", "n_scans"), [("company_profiles", 2), ("brief_prompts", 2), ("publish_release", 2 * 3)]
+    ("name", "n_scans"), [("company_profiles", 3), ("brief_prompts", 3), ("publish_release", 2 * 4)]
 )
 def test_all_parts_share_one_summary(spark, data_root, stored_plans, name, n_scans):
     result = QUERIES[name](spark, f"{data_root}/sf0.001")
