@@ -43,7 +43,7 @@ def test_the_report_equals_brute_force(spark, sample_dir, sample_rows):
     assert in_any_order(found) == in_any_order(expected)
 
 
-def test_many_segments_and_benchmark_blocks(spark, out_dir):
+def test_many_segments_and_benchmark_blocks(spark, out_dir, stored_plans):
     rng = random.Random(1)
 
     def text(n_words):
@@ -58,8 +58,11 @@ def test_many_segments_and_benchmark_blocks(spark, out_dir):
 
     found = measure_contamination(index, benchmark, window=5).drop("text_hash", "spans")
     assert in_any_order(found.collect()) == in_any_order(brute_force(rows, items, 5))
+    stored_plans.clear()
     in_blocks, at_once = index.search(benchmark, 5, block_bytes=1500), index.search(benchmark, 5)
     assert in_any_order(in_blocks.collect()) == in_any_order(at_once.collect())
+    scans = re.findall(r"Location: (.*)\n(?:.*\n)?ReadSchema: .*positions", "".join(stored_plans))
+    assert len(scans) > 4 and sum("/table-" not in location for location in scans) == 2
 
 
 @pytest.mark.parametrize("slop, expected", [(0, [1]), (1, [1, 2]), (3, [1, 2, 3])])
