@@ -1,28 +1,32 @@
-"""The tree of a probabilistic suffix tree, and the walk of a block of texts through it.
+"""The arithmetic of a probabilistic suffix tree, on the tokens that one task holds.
 
-A node is a context. The root is the empty one, and a child reaches one word further back. The
-counts of what follows each context are not kept here: they grow with the corpus, and stay in Spark.
+A node is a context. The root is the empty one, and a child reaches one word further back. The few
+contexts with too many tokens for one task form the *trunk*. Every other child of the root or of the
+trunk starts a *branch*, which one task grows from all its tokens. Both pass the same test.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from lobbyledger.llm.arrays import as_numpy, find, scramble, split_words
 
 WHITE_SPACE = b" \t\n\v\f\r"
-ROOT = 0
-NO_NODE = -1
 # The token that ends a text, and the context before its first word.
 BOUNDARY = 0
+# The hash of the empty context.
+ROOT = np.ones(1, np.int64)
+# The step at which a history ends.
+STOP = 0
+# The weights that are tried for a context's own frequencies.
+WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
 
 
 class Tokens(NamedTuple):
-    """Texts as one ``stream`` of indexes into ``words``, which are hashes.
+    """Texts as one ``stream`` of indexes into ``words``, which are 62-bit hashes.
 
     The stream opens with a boundary, and has one after each text. Text ``i`` consists of the tokens
     ``stream[1:][bounds[i]:bounds[i + 1]]``.
@@ -32,110 +36,187 @@ class Tokens(NamedTuple):
     stream: np.ndarray
     bounds: np.ndarray
 
-    def reach_further(self, places: np.ndarray, depth: int) -> np.ndarray:
-        """Whether the tokens at ``places`` have more history than the ``depth`` words seen."""
-        return self.stream[places + 1 - depth] != BOUNDARY
+    def before(self, places: np.ndarray, distance: int) -> np.ndarray:
+        """The words that stand ``distance`` before the tokens at ``places``."""
+        return self.words[self.stream[places + 1 - distance]]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
     words = split_words(texts, WHITE_SPACE)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_numpy(words.vocabulary)), np.uint64)
-    # A high bit keeps hashes clear of the small numbers that stand for frequent words.
-    hashes = (hashes >> np.uint64(2)).view(np.int64) | 1 << 62
+    hashes = (hashes >> np.uint64(2)).view(np.int64)
     stream = np.insert(words.codes + 1, words.bounds, BOUNDARY)
     return Tokens(np.append(BOUNDARY, hashes), stream, words.bounds + np.arange(len(words.bounds)))
 
 
-def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each of ``wanted`` among distinct ``keys``, by hashing; -1 if it is missing."""
-    return as_numpy(pc.index_in(wanted, pa.array(keys)).fill_null(-1))
+def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The 62-bit hash of each context with one more word."""
+    return (scramble(scramble(contexts) + words.view(np.uint64)) >> np.uint64(2)).view(np.int64)
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, found by hashing, and the index of each key among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return as_numpy(encoded.dictionary), as_numpy(encoded.indices).astype(np.int64)
 
 
 class Level(NamedTuple):
-    """The tokens whose context of some depth is in the tree: their ``places`` and its ``nodes``."""
+    """Tokens at ``places``, their contexts of one depth, and how often they follow those."""
 
     places: np.ndarray
     nodes: np.ndarray
+    counts: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Level":
+        rows = np.flatnonzero(chosen)
+        return Level(self.places[rows], self.nodes[rows], self.counts[rows])
+
+
+class Estimates(NamedTuple):
+    """Each token's smoothed probability from all counts, and from the counts without itself."""
+
+    full: np.ndarray
+    left_out: np.ndarray
+
+    def gains(self, level: Level, times: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """By weight and node, the log-likelihood gained on tokens that occur ``times`` each.
+
+        Tokens are predicted without themselves. Plain frequencies would make any sparse context
+        look informative, since most words follow it once or never.
+        """
+        alone = np.bincount(level.nodes, times * (level.counts == 1), len(total))
+        recurs = (level.counts > 1) & (times > 0)
+        (places, nodes, counts), times = level.where(recurs), times[recurs]
+        excess = (counts - 1) / (total[nodes] - 1) / self.left_out[places] - 1
+        gained = [np.bincount(nodes, times * np.log1p(w * excess), len(total)) for w in WEIGHTS]
+        return np.outer(np.log1p(-np.array(WEIGHTS)), alone) + gained
+
+    def mix(self, level: Level, total: np.ndarray, weight: np.ndarray) -> None:
+        """Move the tokens whose context is retained into that longer state."""
+        places, nodes, counts = level.where(weight[level.nodes] > 0)
+        total, weight = total[nodes], weight[nodes]
+        self.full[places] += weight * (counts / total - self.full[places])
+        self.left_out[places] += weight * ((counts - 1) / (total - 1) - self.left_out[places])
+
+
+@dataclass(frozen=True)
+class DivergenceTest:
+    """Which contexts of up to ``max_depth`` words are retained, at any size of corpus.
+
+    A context is tested if ``min_count`` training tokens follow it. It mixes its own frequencies
+    with its parent's smoothed distribution, by the weight that predicts left-out tokens best. It is
+    retained if it then diverges from its parent by ``min_divergence`` nats per token, and by
+    ``min_gain`` in all.
+    """
+
+    max_depth: int = 3
+    min_count: int = 8
+    min_divergence: float = 0.01
+    min_gain: float = 3.0
+
+    def __post_init__(self):
+        if self.max_depth < 1 or self.min_count < 2:
+            raise ValueError("A tested context needs a word, and two tokens to leave one out")
+
+    def weights(self, gains: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The weight of each context; 0 unless it is retained."""
+        diverges = gains.max(axis=0) >= np.maximum(self.min_divergence * total, self.min_gain)
+        return np.take(WEIGHTS, gains.argmax(axis=0)) * (diverges & (total >= self.min_count))
+
+
+def count_weights(weights: np.ndarray) -> np.ndarray:
+    return np.array([np.count_nonzero(weights == weight) for weight in WEIGHTS])
 
 
 @dataclass(frozen=True)
-class ContextTree:
-    """Arrays by node, in which parents come before their children.
+class Trunk:
+    """The most common contexts, to which every task has access.
 
     Attributes:
-        frequent: The sorted hashes of the words that contexts are made of. An index into it is a
-            *symbol*.
-        parent, symbol: The next shorter context, and the word that this one adds before it.
-        total: How many training tokens follow the context.
-        weight: The share of the context's own frequencies in its smoothed distribution. The rest
-            is its parent's distribution.
+        contexts: Their sorted hashes. An index into it is a *node*.
+        depth: The words in the longest.
+        root_size: The training tokens plus the distinct ones among them.
+        total: How many training tokens follow each node.
+        weight: The share of a node's own frequencies in its distribution. The rest is its parent's.
     """
 
-    frequent: np.ndarray
-    parent: np.ndarray
-    symbol: np.ndarray
-    depth: np.ndarray
-    total: np.ndarray
-    weight: np.ndarray
-
-    @classmethod
-    def of(cls, words: np.ndarray, bounds: np.ndarray) -> "ContextTree":
-        """The tree of some contexts, which are lists of word hashes with the latest word first."""
-        # The start of a text is always a node, as its total is also the count of the end token.
-        words, bounds = np.append(words, BOUNDARY), np.append(bounds, bounds[-1] + 1)
-        frequent, lengths = np.unique(words), np.diff(bounds)
-        node, edges = np.zeros(len(lengths), np.int64), [np.array([NO_NODE * len(frequent)])]
-        for depth in range(lengths.max(initial=0)):
-            rows = np.flatnonzero(lengths > depth)
-            keys = node[rows] * len(frequent) + find(frequent, words[bounds[rows] + depth])
-            distinct, node[rows] = np.unique(keys, return_inverse=True)
-            node[rows] += sum(map(len, edges))
-            edges.append(distinct)
-        parent, symbol = np.divmod(np.hstack(edges), len(frequent))
-        depths = np.repeat(np.arange(len(edges)), list(map(len, edges)))
-        return cls(frequent, parent, symbol, depths, np.zeros_like(parent), np.zeros(len(parent)))
-
-    def __len__(self) -> int:
-        return len(self.parent)
-
-    def pruned(self) -> "ContextTree":
-        """Cut off the nodes without weight, unless they lie on the way to one that has some."""
-        needed = self.weight > 0
-        for depth in range(self.depth.max(), 0, -1):
-            needed[self.parent[needed & (self.depth == depth)]] = True
-        return replace(self, parent=np.where(needed, self.parent, NO_NODE))
-
-    def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """A frequent word's symbol, which packs into fewer bytes, and any other's hash."""
-        symbols = lookup(self.frequent, hashes)
-        return np.where(symbols >= 0, symbols, hashes)
-
-    def walk(self, tokens: Tokens) -> list[Level]:
-        """Follow each token's history from the root, to its longest suffix in the tree."""
-        symbols = lookup(self.frequent, tokens.words)[tokens.stream]
-        children = np.flatnonzero(self.parent != NO_NODE).astype(np.int32)
-        stride = len(self.frequent) + 1
-        edges = self.parent[children] * stride + self.symbol[children]
-        places = np.arange(len(tokens.stream) - 1, dtype=np.int32)
-        nodes = np.full(len(places), ROOT, np.int32)
-        levels = [Level(places, nodes)]
-        for depth in range(1, int(self.depth.max()) + 1):
-            edge = lookup(edges, nodes.astype(np.int64) * stride + symbols[places + 1 - depth])
-            places, nodes = places[edge >= 0], children[edge[edge >= 0]]
-            levels.append(Level(places, nodes))
-            further = tokens.reach_further(places, depth)
-            places, nodes = places[further], nodes[further]
-        return levels
-
-    def shards(self, words: np.ndarray, nodes: np.ndarray, n_shards: int) -> np.ndarray:
-        """Where the count of each word after each context is kept.
-
-        A rare word has all its counts in one shard. A frequent word's are spread by the context's
-        latest word. Either way a count lies beside that for the parent context, except for the
-        plain counts of frequent words, which the tree knows itself.
-        """
-        latest = self.symbol.copy()
-        for depth in range(2, self.depth.max() + 1):
-            latest[self.depth == depth] = latest[self.parent[self.depth == depth]]
-        salt = np.where(words < len(self.frequent), latest[nodes] << 31, 0)
-        return (scramble(words + salt) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    contexts: np.ndarray
+    depth: int
+    root_size: int = 0
+    total: np.ndarray | None = None
+    weight: np.ndarray | None = None
+
+    def walk(self, tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each depth, the places of the tokens whose context is in the trunk, and its nodes."""
+        places, paths = np.arange(len(tokens.stream) - 1), []
+        nodes = find(self.contexts, extend(ROOT, tokens.words))[tokens.stream[:-1]]
+        for depth in range(1, self.depth + 1):
+            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
+            paths.append((places, nodes))
+            further = tokens.before(places, depth) != BOUNDARY
+            places, shorter = places[further], self.contexts[nodes[further]]
+            nodes = find(self.contexts, extend(shorter, tokens.before(places, depth + 1)))
+        return paths
+
+    def estimates(self, plain: np.ndarray, levels: list[Level]) -> Estimates:
+        """From the add-one root through ``levels``, for tokens with those ``plain`` counts."""
+        found = Estimates((plain + 1) / (self.root_size + 1), plain / max(self.root_size, 1))
+        for level in levels:
+            found.mix(level, self.total, self.weight)
+        return found
+
+
+class Histories(NamedTuple):
+    """Tokens that have left their texts, with all that their branches need to know of them.
+
+    Attributes:
+        words, plain: The id of each token's word, and its count in all training texts.
+        learns: Whether the token is a training token.
+        steps: A row for each token, from its latest word back. A step is `STOP`, one more than a
+            node of the trunk, or a word's id moved beyond those.
+        counts: For each step in the trunk, row by row, how often the token follows that context.
+    """
+
+    words: np.ndarray
+    plain: np.ndarray
+    learns: np.ndarray
+    steps: np.ndarray
+    counts: np.ndarray
+
+
+def grow_branches(
+    trunk: Trunk, test: DivergenceTest, histories: Histories
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count and test the contexts of whole branches, and score their tokens.
+
+    Returns:
+        Each token's probability, and the number of retained contexts by depth and weight.
+    """
+    words, plain, learns, steps, counts = histories
+    n_nodes = len(trunk.contexts)
+    in_trunk = (steps != STOP) & (steps <= n_nodes)
+    places, depths = np.nonzero(in_trunk)
+    given = Level(places, steps[places, depths] - 1, counts)
+    estimates = trunk.estimates(plain, [given.where(depths == d) for d in range(trunk.depth)])
+
+    parents, retained = np.zeros(len(words), np.int64), []
+    for step, is_given in zip(steps.T, in_trunk.T):
+        places = np.flatnonzero((step > n_nodes) & (parents >= 0))
+        contexts, nodes = distinct(step[places] * (parents.max() + 1) + parents[places])
+        total = np.bincount(nodes[learns[places]], minlength=len(contexts))
+        is_tested = total >= test.min_count
+        rows = np.flatnonzero(is_tested[nodes])
+        places, nodes, total = places[rows], np.cumsum(is_tested)[nodes[rows]] - 1, total[is_tested]
+
+        pairs, pair = distinct(words[places] * len(total) + nodes)
+        seen = np.bincount(pair[learns[places]], minlength=len(pairs))
+        examples = np.empty(len(pairs), np.int64)
+        examples[pair] = np.arange(len(pair))
+        gains = estimates.gains(Level(places[examples], nodes[examples], seen), seen, total)
+        weight = test.weights(gains, total)
+        estimates.mix(Level(places, nodes, seen[pair]), total, weight)
+        retained.append(count_weights(weight))
+
+        parents = np.where(is_given, step, -1)
+        parents[places] = n_nodes + 1 + nodes
+    return estimates.full, np.array(retained)

@@ -22,7 +22,7 @@ from lobbyledger.llm.packing import pack_documents
 from lobbyledger.llm.repeats import remove_repeats
 from lobbyledger.llm.secrets import DEFAULT_RULES, scan_secrets
 from lobbyledger.llm.simhash import group_near_duplicates
-from lobbyledger.llm.suffix_tree import fit_suffix_tree
+from lobbyledger.llm.suffix_tree import score_documents
 from lobbyledger.llm.warc import describe_records, read_warc_files, write_warc_files
 from lobbyledger.llm.word_table import WordTokenizer, decode_documents, encode_documents
 from lobbyledger.sinks.releases import Releases
@@ -76,13 +76,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model of six sevenths of the corpus."""
     documents, held_out = read_table(spark, data_dir, "documents"), is_held_out(SCORING_FOLDS)
-    model = fit_suffix_tree(documents.where(~held_out))
-    return model.score(documents).select(
+    scores = score_documents(documents, is_training=~held_out)
+    return scores.rows.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(scores.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -1,326 +1,291 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree of contexts has a proven size bound and is broadcast. The counts of the words that follow
-them have none, and are sharded. A block of text exchanges one packed row with each shard, holding
-each of its distinct (context, word) pairs once, so a very common word is no hot key.
+The divergence test alone decides which contexts are retained. So the tree grows with the corpus,
+and is never in one place:
+
+1. The most common contexts become the trunk, which has a bounded size and is broadcast.
+2. Blocks of text learn the corpus-wide counts of their words, alone and after the trunk's contexts.
+3. The trunk is tested depth by depth, on sums over the blocks.
+4. Every token goes to the shard of the branch by which its history leaves the trunk. That shard has
+   all tokens of the branch, so it counts and tests the branch's contexts and scores the tokens.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyledger.llm.arrays import (
-    as_numpy,
-    find,
-    flat_lists,
-    in_blocks,
-    list_sums,
-    matrix_rows,
-    pack_lists,
-    run_bounds,
-    unpack_lists,
+from lobbyledger.llm import arrays
+from lobbyledger.llm.arrays import as_numpy, matrix_rows, pack_lists, run_bounds, unpack_lists
+from lobbyledger.llm.context_tree import (
+    BOUNDARY,
+    ROOT,
+    STOP,
+    WEIGHTS,
+    DivergenceTest,
+    Histories,
+    Trunk,
+    count_weights,
+    distinct,
+    extend,
+    grow_branches,
+    tokenize,
 )
-from lobbyledger.llm.context_tree import ROOT, ContextTree, Level, Tokens, lookup, tokenize
 from lobbyledger.llm.frames import (
     BLOCK_BYTES,
     Batches,
     broadcast,
     count_blocks,
     deal,
-    deal_into_blocks,
-    ids_and_texts,
     map_batches,
-    map_cogroups,
     map_groups,
+    releasing_shuffles,
     store,
     text_or_empty,
 )
+from lobbyledger.llm.token_blocks import Block, count_tokens, is_first_block, read_blocks
+from lobbyledger.staging import release, scratch_folder
 
-# The weights that are tried for a context's own frequencies.
-WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97)
+# A node takes 24 bytes in a broadcast.
+MAX_TRUNK_NODES = 2_000_000
+# The shards are served in turns, so that only a part of the tokens is in a shuffle at a time.
+_TURNS = 2
+_DRAWS_PER_NODE = 32
+_BLOCKS_PER_FILE = 4
 
-# Nodes, and for each of some figures an array with a value to add to each of these nodes.
-_Figures = tuple[np.ndarray, Iterable[np.ndarray]]
+_TOKENS = """block long, shard long,
+    texts binary, words binary, plain binary, steps binary, counts binary"""
+_SUBTOTALS = "block long, shard int, texts binary, scores binary, retained array<long>"
+_TOTALS = "block int, scores array<double>, retained array<long>"
 
-_COUNTS = "shard long, words binary, nodes binary, counts binary"
-_QUESTIONS = "block int, shard long, words binary, nodes binary"
-_ANSWERS = "block int, shard long, counts binary"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# Some nodes of the trunk, and for each figure a row with what to add to those nodes.
+_Figures = tuple[np.ndarray, np.ndarray]
 
 
-class _Pairs(NamedTuple):
-    """Distinct (word, node) pairs, sorted by shard, word and node."""
+class Scores(NamedTuple):
+    """The result by row, and what was learned from ``n_tokens`` tokens of ``n_types`` kinds.
 
-    shards: np.ndarray
-    words: np.ndarray
-    nodes: np.ndarray
+    Attributes:
+        retained: The number of contexts in the tree, by depth from 1 and by place in `WEIGHTS`.
+        trunk: The part of the tree that was broadcast.
+    """
+
+    rows: DataFrame
+    n_tokens: int
+    n_types: int
+    retained: np.ndarray
+    trunk: Trunk
 
-    def packed(self, **more: np.ndarray) -> dict[str, pa.Array]:
-        bounds = run_bounds(self.shards)
-        return {
-            "shard": pa.array(self.shards[bounds[:-1]], pa.int64()),
-            "words": pack_lists(self.words, bounds, ascending=True),
-            "nodes": pack_lists(self.nodes, bounds),
-            **{name: pack_lists(values, bounds) for name, values in more.items()},
-        }
 
+def _choose_trunk(texts: DataFrame, max_depth: int, block_bytes: int, max_nodes: int) -> Trunk:
+    """The contexts with more tokens than about a fifth of a block of prose has.
 
-def _pairs(
-    tree: ContextTree, tokens: Tokens, levels: list[Level], n_shards: int
-) -> tuple[_Pairs, np.ndarray]:
-    """The pairs of a block, and which of them each token has, level after level."""
-    ids, rank = np.unique(tree.word_ids(tokens.words), return_inverse=True)
-    ranks = rank[tokens.stream[1:]]
-    keys = np.hstack([ranks[level.places] * len(tree) + level.nodes for level in levels])
-    keys, of_token = np.unique(keys, return_inverse=True)
-    words, nodes = ids[keys // len(tree)], keys % len(tree)
-    shards = tree.shards(words, nodes, n_shards)
-    order = np.argsort(shards, kind="stable")
-    place = np.empty(len(order), np.int32)
-    place[order] = np.arange(len(order))
-    return _Pairs(shards[order], words[order], nodes[order]), place[of_token]
-
-
-class _Shard:
-    """The counts in some packed rows, summed by (word, node) and in that order."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, n_nodes: int):
-        words = unpack_lists(rows["words"], ascending=True)[0]
-        self._ids, self._n_nodes = np.sort(as_numpy(pa.array(words).unique())), n_nodes
-        keys = self._key(words, unpack_lists(rows["nodes"])[0])
-        order = np.argsort(keys, kind="stable")
-        bounds = run_bounds(keys[order])
-        self._keys = keys[order[bounds[:-1]]]
-        self.words, self.nodes = self._ids[self._keys // n_nodes], self._keys % n_nodes
-        self.counts = list_sums(unpack_lists(rows["counts"])[0][order], bounds, np.int64)
-
-    def _key(self, words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return lookup(self._ids, words).astype(np.int64) * self._n_nodes + nodes
-
-    def count(self, words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.append(self.counts, 0)[find(self._keys, self._key(words, nodes))]
-
-
-def _candidates(
-    texts: DataFrame, max_depth: int, min_probability: float, min_count: int, block_bytes: int
-) -> ContextTree:
-    """A tree with every context that is common enough, and some that are nearly so.
-
-    A block reports the contexts that reach half of ``min_probability`` in it. What the blocks leave
-    unreported thus adds up to less than half the count that a context needs.
+    Like the bounds of a range partitioning they are found from randomly drawn places, and decide
+    only where a context is counted.
     """
-    share = min_probability / 2
+    rate = min(_DRAWS_PER_NODE / (block_bytes / 32), 1)
 
-    def report(batches: Batches) -> Batches:
-        for block in in_blocks(batches, block_bytes):
+    def draw(batches: Batches) -> Batches:
+        for block in arrays.in_blocks(batches, block_bytes):
             tokens = tokenize(block["text"])
-            n_tokens, n_words = len(tokens.stream) - 1, len(tokens.words)
-            places, context = np.arange(n_tokens), np.zeros(n_tokens, np.int64)
-            contexts = np.zeros((1, 0), np.int64)
-            yield pa.record_batch({"context": matrix_rows(contexts), "count": [n_tokens]})
+            rng, n_tokens = np.random.default_rng(tokens.words[-8:]), tokens.bounds[-1]
+            places = rng.integers(n_tokens, size=math.ceil(rate * n_tokens))
+            contexts = np.repeat(ROOT, len(places))
             for depth in range(1, max_depth + 1):
-                keys = context * n_words + tokens.stream[places + 1 - depth]
-                distinct, counts = np.unique(keys, return_counts=True)
-                common = counts >= share * n_tokens
-                shorter, word = np.divmod(distinct[common], n_words)
-                contexts = np.column_stack([contexts[shorter], tokens.words[word]])
-                yield pa.record_batch({"context": matrix_rows(contexts), "count": counts[common]})
-                context = lookup(distinct[common], keys).astype(np.int64)
-                further = (context >= 0) & tokens.reach_further(places, depth)
-                places, context = places[further], context[further]
-
-    reports = map_batches(texts, report, "context array<long>, count long")
-    counts = store(reports.groupBy("context").agg(F.sum("count").alias("count")))
-    unreported = share * (counts.agg(F.max("count")).first()[0] or 0)
-    common = counts.where(F.col("count") >= max(unreported, min_count - unreported))
-    return ContextTree.of(*flat_lists(common.select("context").toArrow()["context"]))
-
-
-def _count(texts: DataFrame, tree: ContextTree, n_shards: int, block_bytes: int) -> DataFrame:
-    """A row for each shard, with the counts of its words after its contexts."""
-    shared = broadcast(texts.sparkSession, tree)
-
-    def count(batches: Batches) -> Batches:
-        for block in in_blocks(batches, block_bytes):
-            tokens = tokenize(block["text"])
-            pairs, of_token = _pairs(shared.value, tokens, shared.value.walk(tokens), n_shards)
-            yield pa.record_batch(pairs.packed(counts=np.bincount(of_token)))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        shard = _Shard(rows, len(shared.value))
-        numbers = np.full(len(shard.words), rows["shard"][0].as_py())
-        return pa.table(_Pairs(numbers, shard.words, shard.nodes).packed(counts=shard.counts))
+                words = tokens.before(places, depth)
+                contexts = extend(contexts, words)
+                yield pa.record_batch({"context": contexts, "depth": np.full(len(places), depth)})
+                places, contexts = places[words != BOUNDARY], contexts[words != BOUNDARY]
 
-    by_shard = deal(map_batches(texts, count, _COUNTS), "shard")
-    return store(map_groups(by_shard, "shard", merge, _COUNTS))
+    drawn = map_batches(texts.select("text"), draw, "context long, depth long")
+    common = drawn.groupBy("context", "depth").count().where(F.col("count") >= _DRAWS_PER_NODE)
+    found = common.orderBy(F.desc("count"), "depth", "context").limit(max_nodes).toArrow()
+    return Trunk(np.sort(as_numpy(found["context"])), int(as_numpy(found["depth"]).max(initial=0)))
 
 
 def _sum_by_node(
-    counts: DataFrame,
-    tree: ContextTree,
-    measure: Callable[[ContextTree, _Shard], _Figures],
-    n_figures: int,
-) -> np.ndarray:
-    """What ``measure`` finds in all shards together, with a row for each figure."""
-    shared = broadcast(counts.sparkSession, tree)
+    blocks: DataFrame, trunk: Trunk, measure: Callable[[Trunk, Block], _Figures], n_figures: int
+) -> _Figures:
+    """What ``measure`` finds in all blocks together."""
+    shared = broadcast(blocks.sparkSession, trunk)
     names = [f"figure_{number}" for number in range(n_figures)]
 
     def subtotal(batches: Batches) -> Batches:
-        for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-            nodes, figures = measure(shared.value, _Shard(row, len(shared.value)))
-            seen = np.flatnonzero(np.bincount(nodes))
-            sums = [np.bincount(nodes, figure)[seen].astype(float) for figure in figures]
-            yield pa.record_batch([seen, *sums], ["node", *names])
+        for _, block in read_blocks(batches):
+            nodes, figures = measure(shared.value, block)
+            yield pa.record_batch([nodes, *figures.astype(float)], ["node", *names])
 
     schema = ", ".join(["node long", *[f"{name} double" for name in names]])
-    sums = map_batches(counts, subtotal, schema).groupBy("node").sum(*names).toArrow()
+    sums = map_batches(blocks, subtotal, schema).groupBy("node").sum(*names).toArrow()
     shared.unpersist()
-    by_node = np.zeros((n_figures, len(tree)))
-    by_node[:, as_numpy(sums["node"])] = [as_numpy(column) for column in sums.columns[1:]]
-    return by_node
-
-
-def _tokens_and_types(tree: ContextTree, shard: _Shard) -> _Figures:
-    return shard.nodes, [shard.counts, np.ones(len(shard.nodes))]
-
+    return as_numpy(sums["node"]), np.array([as_numpy(column) for column in sums.columns[1:]])
+
+
+def _totals(trunk: Trunk, block: Block) -> _Figures:
+    places, nodes, _ = map(np.hstack, zip(*block.levels))
+    nodes, local = distinct(nodes)
+    return nodes, np.bincount(local, block.learns[block.texts()[places]])[None]
+
+
+def _gains(trunk: Trunk, block: Block, depth: int) -> _Figures:
+    level = block.levels[depth]
+    nodes, local = distinct(level.nodes)
+    estimates = trunk.estimates(block.plain[block.stream[1:]], block.levels[:depth])
+    times = block.learns[block.texts()[level.places]]
+    return nodes, estimates.gains(level._replace(nodes=local), times, trunk.total[nodes])
+
+
+def _test_trunk(blocks: DataFrame, trunk: Trunk, test: DivergenceTest) -> tuple[Trunk, np.ndarray]:
+    """The trunk with its totals and weights, and its retained contexts by depth and weight."""
+    total, weight = np.zeros((2, len(trunk.contexts)))
+    trunk = replace(trunk, total=total, weight=weight)
+    retained = np.zeros((test.max_depth, len(WEIGHTS)), np.int64)
+    if trunk.depth:
+        nodes, sums = _sum_by_node(blocks, trunk, _totals, 1)
+        total[nodes] = sums[0]
+    for depth in range(trunk.depth):
+        nodes, gains = _sum_by_node(blocks, trunk, partial(_gains, depth=depth), len(WEIGHTS))
+        weight[nodes] = test.weights(gains, total[nodes])
+        retained[depth] = count_weights(weight[nodes])
+    return trunk, retained
+
+
+def _send_tokens(
+    batches: Batches, n_nodes: int, test: DivergenceTest, n_shards: int, turn: int
+) -> Batches:
+    """A row from each block to each shard of a turn. ``texts`` holds twice the text plus learns."""
+    for number, block in read_blocks(batches):
+        steps, counts, branches = block.trace(n_nodes, test)
+        shards = np.where(branches == STOP, number, arrays.scramble(branches) % n_shards)
+        shards = shards.astype(np.min_scalar_type(n_shards))
+        chosen = np.flatnonzero(shards % _TURNS == turn)
+        chosen = chosen[np.argsort(shards[chosen], kind="stable")]
+        bounds, texts = run_bounds(shards[chosen]), block.texts()[chosen]
+        steps, step_bounds = steps.T[chosen].ravel(), bounds * test.max_depth
+        given = np.flatnonzero((steps != STOP) & (steps <= n_nodes))
+        counts = counts[given % test.max_depth, chosen[given // test.max_depth]]
+        words = block.stream[chosen + 1]
+        yield pa.record_batch(
+            {
+                "block": np.full(len(bounds) - 1, number),
+                "shard": shards[chosen[bounds[:-1]]].astype(np.int64) // _TURNS,
+                "texts": pack_lists(2 * texts + block.learns[texts], bounds, ascending=True),
+                "words": pack_lists(block.ids[words], bounds),
+                "plain": pack_lists(block.plain[words], bounds),
+                "steps": pack_lists(steps, step_bounds),
+                "counts": pack_lists(counts, np.searchsorted(given, step_bounds)),
+            }
+        )
+
+
+def _score_shard(rows: pa.Table, trunk: Trunk, test: DivergenceTest) -> pa.Table:
+    """A row back to each block, with the log10 probability of each text's tokens in this shard."""
+    rows = rows.sort_by("block")
+    texts, bounds = unpack_lists(rows["texts"], ascending=True)
+    words, plain, steps, counts = (
+        unpack_lists(rows[name])[0] for name in ("words", "plain", "steps", "counts")
+    )
+    histories = Histories(words, plain, texts % 2 == 1, steps.reshape(len(words), -1), counts)
+    probabilities, retained = grow_branches(trunk, test, histories)
+    runs = run_bounds(arrays.owners(bounds), texts)
+    scores, bounds = arrays.list_sums(np.log10(probabilities), runs), np.searchsorted(runs, bounds)
+    carried = arrays.bounds_of(retained.size * is_first_block(rows))
+    return pa.table(
+        {
+            "block": rows["block"],
+            "shard": rows["shard"],
+            "texts": pack_lists(texts[runs[:-1]] // 2, bounds, ascending=True),
+            "scores": arrays.binary_array(scores, bounds * scores.itemsize),
+            "retained": arrays.list_array(retained.ravel(), carried),
+        }
+    )
+
+
+def _score_in_turns(
+    blocks: DataFrame, trunk: Trunk, test: DivergenceTest, n_shards: int
+) -> list[DataFrame]:
+    """For each turn, a table of what it adds to the ``scores`` of each block's texts."""
+    shared, n_nodes = broadcast(blocks.sparkSession, trunk), len(trunk.contexts)
+
+    def score(rows: pa.Table) -> pa.Table:
+        return _score_shard(rows, shared.value, test)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard")
+        texts = unpack_lists(rows["texts"], ascending=True)[0]
+        scores = np.bincount(texts, arrays.flat_bytes(rows["scores"])[0].view(float))
+        retained = arrays.flat_lists(rows["retained"])[0].reshape(-1, test.max_depth * len(WEIGHTS))
+        sums = {"scores": scores[None], "retained": retained.sum(axis=0, keepdims=True)}
+        return pa.table({"block": rows["block"][:1]} | {n: matrix_rows(s) for n, s in sums.items()})
+
+    turns = []
+    for turn in range(min(_TURNS, n_shards)):
+        send = partial(_send_tokens, n_nodes=n_nodes, test=test, n_shards=n_shards, turn=turn)
+        tokens = deal(map_batches(blocks, send, _TOKENS), "shard")
+        subtotals = deal(map_groups(tokens, "shard", score, _SUBTOTALS), "block")
+        turns.append(store(map_groups(subtotals, "block", add_up, _TOTALS)))
+    shared.unpersist()
+    return turns
 
-def _gains(tree: ContextTree, shard: _Shard, depth: int, n_types: int) -> _Figures:
-    """For the pairs at ``depth``, the log-likelihood gained over the parent with each weight.
 
-    Each token is predicted from the counts without itself. Plain frequencies would make any sparse
-    context look informative, since most words follow it once or never.
-    """
-    rows = np.flatnonzero(tree.depth[shard.nodes] == depth)
-    words, path = shard.words[rows], [shard.nodes[rows]]
-    for _ in range(depth):
-        path.append(tree.parent[path[-1]])
-
-    def frequency(counts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return (counts - 1) / np.maximum(tree.total[nodes] - 1, 1)
-
-    # Something follows every word, so a frequent word occurs as often as it is a context.
-    as_context = np.zeros(len(tree.frequent), np.int64)
-    as_context[tree.symbol[tree.depth == 1]] = tree.total[tree.depth == 1]
-    plain, is_frequent = shard.count(words, path[-1]), words < len(tree.frequent)
-    plain[is_frequent] = as_context[words[is_frequent]]
-    parent = plain / (tree.total[ROOT] + n_types)
-    for nodes in path[-2:0:-1]:
-        parent += tree.weight[nodes] * (frequency(shard.count(words, nodes), nodes) - parent)
-    counts = shard.counts[rows]
-    excess = frequency(counts, path[0]) / parent - 1
-    return path[0], (counts * np.log1p(weight * excess) for weight in WEIGHTS)
-
-
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """What `fit_suffix_tree` has learned from ``n_tokens`` tokens, ``n_types`` of them distinct."""
-
-    tree: ContextTree
-    counts: DataFrame
-    n_shards: int
-    n_tokens: int
-    n_types: int
-    block_bytes: int
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Score each whole ``text``: every token in the state of its longest retained context.
-
-        A null or empty text is the end token alone. Each row gets a row back, also where
-        ``doc_id`` is null or repeated. A model without training text gives every token
-        probability 1, as the unknown word is all that it can predict.
-
-        Returns:
-            ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the text's log10
-            probability under the root alone (``base_score``) and under the tree (``score``).
-        """
-        texts = ids_and_texts(documents)
-        n_blocks = count_blocks(texts, self.block_bytes)
-        # A small model is copied, so that a shard answers about one block's worth of questions.
-        n_shards, n_lanes = self.n_shards, max(round(n_blocks / self.n_shards), 1)
-        shared = broadcast(documents.sparkSession, self.tree)
-        smoothed_total = self.n_tokens + self.n_types + 1
-
-        def ask(block: pa.Table) -> pa.Table:
-            tokens = tokenize(block["text"])
-            packed = _pairs(shared.value, tokens, shared.value.walk(tokens), n_shards)[0].packed()
-            return pa.table({"block": pa.repeat(block["block"][0], len(packed["shard"])), **packed})
-
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            words, bounds = unpack_lists(asked["words"], ascending=True)
-            counts = _Shard(stored, len(shared.value)).count(words, unpack_lists(asked["nodes"])[0])
-            addresses = asked.select(["block", "shard"])
-            return addresses.append_column("counts", pack_lists(counts, bounds))
-
-        def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-            tree, tokens = shared.value, tokenize(block["text"])
-            levels = tree.walk(tokens)
-            of_token = _pairs(tree, tokens, levels, n_shards)[1]
-            counts = unpack_lists(answered.sort_by("shard")["counts"])[0][of_token]
-            plain, *deeper = np.split(counts, np.cumsum([len(level.places) for level in levels]))
-            base = (plain + 1) / smoothed_total
-            mixed = base.copy()
-            for (places, nodes), seen in zip(levels[1:], deeper):
-                mixed[places] += tree.weight[nodes] * (seen / tree.total[nodes] - mixed[places])
-            return pa.table(
-                {
-                    "doc_id": block["doc_id"],
-                    "n_tokens": np.diff(tokens.bounds),
-                    "n_known": list_sums(plain > 0, tokens.bounds, np.int64),
-                    "base_score": list_sums(np.log10(base), tokens.bounds),
-                    "score": list_sums(np.log10(mixed), tokens.bounds),
-                }
-            )
-
-        blocks = deal_into_blocks(texts, n_blocks)
-        first_lane = F.col("shard") * n_lanes
-        asked = map_groups(blocks, "block", ask, _QUESTIONS)
-        asked = deal(asked.withColumn("lane", first_lane + F.col("block") % n_lanes), "lane")
-        lanes = F.explode(F.sequence(first_lane, first_lane + n_lanes - 1))
-        stored = deal(self.counts.withColumn("lane", lanes), "lane")
-        answers = deal(map_cogroups(asked, stored, "lane", answer, _ANSWERS), "block")
-        return map_cogroups(blocks, answers, "block", score, _SCORES)
-
-
-def fit_suffix_tree(
+def score_documents(
     documents: DataFrame,
-    max_depth: int = 3,
-    min_probability: float = 2e-5,
-    min_count: int = 8,
-    min_divergence: float = 0.01,
-    min_gain: float = 3.0,
+    is_training: Column | bool = True,
+    test: DivergenceTest = DivergenceTest(),
     block_bytes: int = BLOCK_BYTES,
-) -> SuffixTreeModel:
-    """Learn from every ``text``. Tokens are its words, with A-Z lower-cased, and then an end.
-
-    A context of up to ``max_depth`` words is a candidate if it precedes ``min_probability`` of all
-    tokens, and ``min_count`` at least. So the tree has no more than ``2 / min_probability`` nodes
-    at each depth, whatever the size of the corpus. Words are told apart by 62-bit hashes.
-
-    The root is the add-one unigram model. Each context mixes its own frequencies with its parent's
-    smoothed distribution, by the weight that predicts left-out tokens best. It is retained if it
-    then diverges from its parent by ``min_divergence`` nats per token and ``min_gain`` in all.
-
-    A null text is an empty one, a repeated row counts each time, and the table may be empty.
+    max_trunk_nodes: int = MAX_TRUNK_NODES,
+) -> Scores:
+    """Grow a tree from the rows for which ``is_training`` is true, and score all rows by it.
+
+    The tokens of a ``text`` are its words, with A-Z lower-cased, and then an end. Words are told
+    apart by 62-bit hashes. The root is the add-one unigram model, and ``test`` decides on every
+    longer context. A token is scored in the state of its longest retained context. To score one
+    corpus by another, give their union.
+
+    A null or empty text is the end token alone. A repeated row counts each time and gets a row
+    back, also where ``doc_id`` is null. Other columns are ignored, and an empty table gives none.
+    Without training text every token has probability 1, as only the unknown word can be predicted.
+
+    A task holds the tokens of about ``block_bytes`` of text, or of one document if that is longer.
+    Once the trunk is full, a branch may have ``max_depth / max_trunk_nodes`` of all tokens. Neither
+    setting changes the result.
+
+    Returns:
+        Rows of ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the log10
+        probability under the root alone (``base_score``) and under the tree (``score``).
     """
-    texts = documents.select(text_or_empty().alias("text"))
-    n_shards = count_blocks(texts, block_bytes)
-    tree = _candidates(texts, max_depth, min_probability, min_count, block_bytes)
-    counts = _count(texts, tree, n_shards, block_bytes)
-    totals, types = _sum_by_node(counts, tree, _tokens_and_types, 2).astype(np.int64)
-    tree, n_tokens, n_types = replace(tree, total=totals), int(totals[ROOT]), int(types[ROOT])
-
-    common = totals >= max(min_probability * n_tokens, min_count)
-    for depth in range(1, tree.depth.max() + 1):
-        measure = partial(_gains, depth=depth, n_types=n_types)
-        gains = _sum_by_node(counts, tree, measure, len(WEIGHTS))
-        diverges = gains.max(axis=0) >= np.maximum(min_divergence * totals, min_gain)
-        retained = common & diverges & (tree.depth == depth)
-        best = np.array(WEIGHTS)[gains.argmax(axis=0)]
-        tree = replace(tree, weight=np.where(retained, best, tree.weight))
-    return SuffixTreeModel(tree.pruned(), counts, n_shards, n_tokens, n_types, block_bytes)
+    spark, learns = documents.sparkSession, F.lit(is_training).eqNullSafe(True).alias("learns")
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), learns)
+    n_blocks = count_blocks(texts, block_bytes)
+    trunk = _choose_trunk(texts, test.max_depth, block_bytes, max_trunk_nodes)
+    with scratch_folder(spark, "tokens") as folder:
+        counted = count_tokens(texts, trunk, n_blocks)
+        # A reader takes thousands of rows of a file at once, and these rows are large.
+        with releasing_shuffles(spark):
+            writer = counted.write.option("maxRecordsPerFile", _BLOCKS_PER_FILE)
+            writer.parquet(folder, compression="zstd")
+        counted = spark.read.schema(counted.schema).parquet(folder)
+        blocks = counted.select("block", "packed")
+        listed = counted.select("block", F.posexplode("documents")).select("block", "pos", "col.*")
+        n_tokens = listed.where("learns").agg(F.sum("n_tokens")).first()[0] or 0
+        n_types = counted.agg(F.sum("n_types")).first()[0] or 0
+
+        trunk, retained = _test_trunk(blocks, replace(trunk, root_size=n_tokens + n_types), test)
+        turns = _score_in_turns(blocks, trunk, test, n_blocks)
+        totals = reduce(DataFrame.union, turns)
+        scores = totals.select("block", F.posexplode("scores")).groupBy("block", "pos")
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(trunk.root_size + 1)
+        scored = listed.join(scores.agg(F.sum("col").alias("score")), ["block", "pos"])
+        scored = scored.withColumn("base_score", base)
+        rows = store(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"))
+    for place, count in totals.select(F.posexplode("retained")).groupBy("pos").sum("col").collect():
+        retained.flat[place] += count
+    for table in turns:
+        release(table)
+    return Scores(rows, n_tokens, n_types, retained, trunk)

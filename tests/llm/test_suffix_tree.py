@@ -4,9 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lobbyledger.llm import queries
-from lobbyledger.llm.suffix_tree import WEIGHTS, fit_suffix_tree
+from lobbyledger.llm.context_tree import WEIGHTS, DivergenceTest
+from lobbyledger.llm.suffix_tree import score_documents
 from tests.llm.corpora import documents, odd_rows
 
 END = None
@@ -24,7 +26,7 @@ def histories(text, max_depth):
         yield stream[place], [tuple(before[:depth]) for depth in range(len(before) + 1)]
 
 
-def brute_force_scorer(texts, max_depth, min_probability, min_count=8):
+def brute_force_scorer(texts, max_depth, min_count=8):
     follows = defaultdict(Counter)
     for text in texts:
         for token, contexts in histories(text, max_depth):
@@ -45,7 +47,7 @@ def brute_force_scorer(texts, max_depth, min_probability, min_count=8):
         return parent + weights[context] * (frequency(token, context, left_out) - parent)
 
     for context in sorted(totals, key=len)[1:]:
-        if totals[context] >= max(min_probability * totals[()], min_count):
+        if totals[context] >= min_count:
             ratios = [
                 (count, frequency(token, context, 1) / smoothed(token, context[:-1], 1))
                 for token, count in follows[context].items()
@@ -71,21 +73,44 @@ def patterned(seed, n_words):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("n_texts", [60, 3])
-def test_scores_equal_those_of_a_tree_built_by_brute_force(spark, n_texts):
+def check_against_brute_force(spark, training, others, max_depth=3, **settings):
+    """Compare every score and the retained contexts; return the result and the expected weights."""
+    score, weights = brute_force_scorer([text for _, text in training], max_depth)
+    table = documents(spark, [(*row, "training") for row in training] + others)
+    is_training = F.col("lang") == "training"
+    found = score_documents(table, is_training, DivergenceTest(max_depth), **settings)
+
+    by_kind = Counter((len(context), weight) for context, weight in weights.items())
+    depths = range(1, max_depth + 1)
+    assert found.retained.tolist() == [[by_kind[depth, w] for w in WEIGHTS] for depth in depths]
+    scores = sorted((str(row.doc_id), row.score) for row in found.rows.collect())
+    expected = sorted((str(doc_id), score(text)) for doc_id, text in training + others)
+    assert scores == [(doc_id, pytest.approx(value, rel=1e-9)) for doc_id, value in expected]
+    return found, weights
+
+
+@pytest.mark.parametrize("n_texts, max_trunk_nodes, trunk_depths", [(60, 99, {2, 3}), (3, 2, {1})])
+def test_scores_equal_those_of_a_tree_built_by_brute_force(
+    spark, n_texts, max_trunk_nodes, trunk_depths
+):
     training = [(n, patterned(n, 12_000 // n_texts)) for n in range(n_texts)]
     training += [(60, None), (None, "")]
-    scored = [(n, patterned(n, 300)) for n in range(50, 80)] + odd_rows()
-    settings = {"max_depth": 4, "min_probability": 0.002}
-    score, weights = brute_force_scorer([text for _, text in training], **settings)
+    others = [(n, patterned(n, 300)) for n in range(50, 80)] + odd_rows()
+    found, weights = check_against_brute_force(
+        spark, training, others, max_depth=4, block_bytes=8000, max_trunk_nodes=max_trunk_nodes
+    )
     assert {(b"b", b"a"), (b"b", b"a", b"d")} <= set(weights)
     assert (b"c", b"d") not in weights
+    assert found.trunk.depth in trunk_depths
+
 
-    model = fit_suffix_tree(documents(spark, training), **settings, block_bytes=8000)
-    assert model.n_shards > 3
-    assert sorted(model.tree.weight[model.tree.weight > 0]) == sorted(weights.values())
-    found = sorted(row.score for row in model.score(documents(spark, scored)).collect())
-    assert found == pytest.approx(sorted(score(text) for _, text in scored), rel=1e-9)
+def test_a_rare_context_is_retained_beside_one_that_holds_most_tokens(spark):
+    training = [(n, "la " * 5000) for n in range(100)]
+    training += [(100 + n, f"w{n} one rare reply w{n} two rare answer") for n in range(8)]
+    others = [(200, "la la one rare reply"), (201, "la la one rare answer")]
+    found, weights = check_against_brute_force(spark, training, others, block_bytes=200_000)
+    assert (b"rare", b"one") in weights and 8 / found.n_tokens < 2e-5
+    assert (len(found.trunk.contexts), found.trunk.depth) == (3, 3)
 
 
 def test_base_figures_are_exact(spark, sample_dir, sample_rows):
@@ -110,5 +135,5 @@ def test_the_tree_beats_its_root_on_held_out_documents(spark, data_dir):
 
 
 def test_a_model_of_nothing_is_sure_of_the_unknown_word(spark):
-    scores = fit_suffix_tree(documents(spark, [])).score(documents(spark, [(1, "a b")]))
-    assert scores.collect() == [(1, 3, 0, 0.0, 0.0)]
+    scores = score_documents(documents(spark, [(1, "a b")]), is_training=False)
+    assert scores.rows.collect() == [(1, 3, 0, 0.0, 0.0)]
