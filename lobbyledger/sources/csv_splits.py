@@ -8,7 +8,7 @@ All that a split lacks is therefore one bit: whether it *continues* a record. It
 answers, which soon agree, and leaves a `Summary`. A scan over the summaries then settles the bits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,8 @@ class Stretch(NamedTuple):
     """Lines with an even number of quotes, as the middle of a record.
 
     Attributes:
-        fits_inside: Whether each is well formed if it starts and ends inside a quoted field.
+        fits_inside: Whether each is well formed if it starts and ends inside a quoted field, and
+            the odd lines around them can open and close a record. If not, the rest is not known.
         n_commas: The commas that then stand between fields.
         holds_record: Whether one of the lines is a whole record by itself.
     """
@@ -80,8 +81,14 @@ class Settled(NamedTuple):
     n_records: int
 
 
-def _count(texts: pa.Array, part: str) -> np.ndarray:
-    return pc.count_substring(texts, part).to_numpy()
+def _flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` end to end, and the bounds of each in them."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, int)
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def _n_fields(lines: pa.Array, before: bytes = b"", after: bytes = b"") -> np.ndarray:
@@ -89,12 +96,42 @@ def _n_fields(lines: pa.Array, before: bytes = b"", after: bytes = b"") -> np.nd
     before, after, nothing = (pa.scalar(part, lines.type) for part in (before, after, b""))
     texts = pc.binary_join_element_wise(before, lines, after, nothing)
     is_sound = pc.match_substring_regex(texts, rf"\A{_FIELD}(?:,{_FIELD})*\r?\z")
-    unquoted = pc.replace_substring_regex(texts.filter(is_sound), '"[^"]*"', "")
+    # Sound texts have their quotes in pairs, so a comma between fields follows an even number.
+    data, bounds = _flatten(texts.filter(is_sound))
+    quotes, commas = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord(","))
+    separators = commas[np.searchsorted(quotes, commas) % 2 == 0]
     n_fields = np.zeros(len(lines), int)
-    n_fields[np.flatnonzero(is_sound)] = _count(unquoted, ",") + 1
+    n_fields[np.flatnonzero(is_sound)] = np.diff(np.searchsorted(separators, bounds)) + 1
     return n_fields
 
 
+def _until_decided(
+    rows: np.ndarray, stretch_of: np.ndarray, is_undecided: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Ever more ``rows`` of each stretch, for as long as the caller leaves it undecided."""
+    places = np.arange(len(rows)) - np.searchsorted(stretch_of[rows], stretch_of[rows])
+    done = 0
+    while (is_left := (places >= done) & is_undecided[stretch_of[rows]]).any():
+        done = 8 * done + 2
+        yield rows[is_left & (places < done)]
+
+
+def _examine(
+    lines: pa.Array, quotes: np.ndarray, stretch_of: np.ndarray, may_fit: np.ndarray, width: int
+) -> Stretch:
+    """Describe all stretches. One line usually rules a stretch out, so most are never parsed."""
+    even = np.flatnonzero(quotes % 2 == 0)
+    fits_inside, n_commas = may_fit.copy(), np.zeros(len(may_fit), int)
+    for rows in _until_decided(even[quotes[even] > 0], stretch_of, fits_inside):
+        as_middle = _n_fields(lines.take(rows), b'"', b'"')
+        fits_inside[stretch_of[rows[as_middle == 0]]] = False
+        np.add.at(n_commas, stretch_of[rows], as_middle - 1)
+    lacks_record = fits_inside.copy()
+    for rows in _until_decided(even, stretch_of, lacks_record):
+        lacks_record[stretch_of[rows[_n_fields(lines.take(rows)) == width]]] = False
+    return Stretch(fits_inside, n_commas, fits_inside & ~lacks_record)
+
+
 def _is_record(
     opening: np.ndarray, between: Stretch, closing: np.ndarray, width: int
 ) -> np.ndarray:
@@ -113,19 +150,15 @@ def _take_in_turn(is_record: np.ndarray) -> np.ndarray:
 
 def cut_split(lines: pa.Array, width: int) -> Cut:
     """Cut binary ``lines``, at least one, from a file whose records have ``width`` fields."""
-    n_lines, quotes = len(lines), _count(lines, '"')
+    n_lines, (data, line_bounds) = len(lines), _flatten(lines)
+    quotes = np.diff(np.searchsorted(np.flatnonzero(data == ord('"')), line_bounds))
     odd = np.flatnonzero(quotes % 2)
     opening, closing = _n_fields(lines.take(odd), after=b'"'), _n_fields(lines.take(odd), b'"')
 
     # Stretch k lies before odd line k, and the last one after them all.
     stretch_of = np.cumsum(quotes % 2) - quotes % 2
-    even = np.flatnonzero(quotes % 2 == 0)
-    as_middle = _n_fields(lines.take(even), b'"', b'"')
-    stretches = Stretch(*(np.full(len(odd) + 1, at_first) for at_first in (True, 0, False)))
-    stretches.fits_inside[stretch_of[even[as_middle == 0]]] = False
-    np.add.at(stretches.n_commas, stretch_of[even], as_middle - 1)
-    inside = even[stretches.fits_inside[stretch_of[even]]]
-    stretches.holds_record[stretch_of[inside[_n_fields(lines.take(inside)) == width]]] = True
+    may_fit = np.append(True, opening > 0) & np.append(closing > 0, True)
+    stretches = _examine(lines, quotes, stretch_of, may_fit, width)
     between = Stretch(*(flags[1:-1] for flags in stretches))
     is_record = _is_record(opening[:-1], between, closing[1:], width)
 

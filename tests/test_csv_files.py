@@ -12,6 +12,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from lobbyledger.sources import csv_splits
 from lobbyledger.sources.csv_lines import read_fields
 from lobbyledger.sources.csv_splits import cut_split, settle
 from tests.plans import inputs_of, measure
@@ -100,6 +101,28 @@ def test_records_of_one_line_are_never_shuffled(spark, tmp_path, configure, stor
     assert measure(found, "shuffleRecordsWritten") == 0
 
 
+@pytest.mark.parametrize("line", ['1,"x, y"', "1,x"])
+def test_few_lines_are_parsed_to_find_the_records(monkeypatch, line):
+    parsed, n_fields = [], csv_splits._n_fields
+
+    def recording(lines, *around, **named):
+        parsed.append(len(lines))
+        return n_fields(lines, *around, **named)
+
+    monkeypatch.setattr(csv_splits, "_n_fields", recording)
+    lines = [*[line] * 1000, 'x,"one', 'field"', *[line] * 1000]
+    assert cut_split(pa.array(lines, pa.binary()), len(NAMES)).summary.n_records[0] == 2001
+    assert sum(parsed) <= 10
+
+
+@pytest.mark.parametrize("late_line", ["more", 'a ""quote""', '"x"y', "x,y"])
+def test_the_last_line_of_a_long_field_still_decides(late_line):
+    lines = ['x,y,"', *['say ""it""', "plain"] * 200, late_line, '"']
+    cut = cut_split(pa.array(lines, pa.binary()), len(NAMES))
+    records = cut.texts.filter(cut.places[0] > 0).cast(pa.string())
+    assert records.to_pylist() == read_in_one_go(lines)
+
+
 def test_files_without_records_give_none(spark, tmp_path):
     assert read_fields(spark, str(tmp_path), NAMES).collect() == []
     (tmp_path / "pull.csv").write_text("a,b\n")
