@@ -4,6 +4,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from lobbyledger.llm.frames import (
     without,
 )
 from lobbyledger.llm.kneser_ney import CharacterModel, hash_grams
+from lobbyledger.operators.joins import skew_join
+from lobbyledger.staging import release
 
 UNDETERMINED = "und"
 CHARACTERS_PER_STEP = 3 << 20
@@ -42,6 +45,8 @@ RESERVE_EVERY = 5
 # standard errors, as the surprisal of one character varies by about two bits.
 NOISE_BITS = 6.0
 TEMPERATURES = [2.0**power for power in range(11)]
+# What the models of all languages together may take in a broadcast.
+MAX_MODEL_BYTES = 128 << 20
 
 _SPACE = ord(" ")
 _ARRAYS = [field.name for field in fields(CharacterModel)]
@@ -55,6 +60,10 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _described(texts: DataFrame) -> DataFrame:
+    return texts.withColumns({"text_hash": F.xxhash64("text"), "has_letter": _has_letter()})
+
+
 def _normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code points and bounds: letters and marks in lower case, and one space for all between."""
     data, _ = flat_bytes(texts)
@@ -158,16 +167,17 @@ class LanguageIdentifier:
             ``cross_entropy``, in bits per character), its calibrated probability ``score``, and
             ``rejected``: whether the text is too unlike even that language.
         """
-        texts = ids_and_texts(documents).withColumns(
-            {"text_hash": F.xxhash64("text"), "has_letter": _has_letter()}
-        )
+        return self.judge(self.measure(_described(ids_and_texts(documents))))
+
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """The result of `identify`, for texts whose entropies are known already."""
         judged = F.col("has_letter") & F.lit(bool(self.languages))
         lowest = F.col("lowest")
         best = F.array_position("entropies", lowest).cast("int") - 1
         language = F.get(F.lit(self.languages).cast("array<string>"), best)
         limit = F.get(F.lit(self.limits).cast("array<double>"), best)
         rejected = F.when(judged, _beyond_noise(lowest) > limit).otherwise(~F.col("has_letter"))
-        return self.measure(texts).select(
+        return measured.select(
             "doc_id",
             "text_hash",
             F.when(judged, language).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -194,8 +204,7 @@ def _sample(labelled: DataFrame, max_characters: int) -> DataFrame:
     sizes = labelled.groupBy("lang").agg(
         F.sum(F.length("text")).alias("characters"), F.min(_draw()).alias("first")
     )
-    # One row for each language; every one of them becomes a model that is broadcast anyway.
-    sized = labelled.join(F.broadcast(store(sizes)), "lang").withColumn("draw", _draw())
+    sized = skew_join(labelled, store(sizes), "lang").withColumn("draw", _draw())
     reserved = F.pmod(F.xxhash64("text"), F.lit(RESERVE_EVERY)) == 0
     early = F.col("draw") <= 2 * max_characters / F.col("characters")
     drawn = sized.where(early & ~reserved | (F.col("draw") == F.col("first")))
@@ -209,7 +218,9 @@ def _sample(labelled: DataFrame, max_characters: int) -> DataFrame:
     )
 
 
-def _estimate(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
+def _estimate(sample: DataFrame, order: int) -> DataFrame:
+    """A row for each ``lang``, with the arrays of its `CharacterModel`."""
+
     def count(batches: Batches) -> Batches:
         for block in in_blocks(batches, CHARACTERS_PER_STEP):
             for language in pc.unique(block["lang"]):
@@ -231,11 +242,33 @@ def _estimate(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
 
     counts = map_batches(sample, count, "lang string, gram array<int>, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    models = map_groups(totals, "lang", estimate, _MODELS).toArrow().sort_by("lang")
-    return {
-        language: CharacterModel(*[as_numpy(models[name][row].values) for name in _ARRAYS])
-        for row, language in enumerate(models["lang"].to_pylist())
+    return map_groups(totals, "lang", estimate, _MODELS)
+
+
+def _fit_models(
+    labelled: DataFrame, order: int, max_characters: int, max_model_bytes: int
+) -> tuple[dict[str, CharacterModel], DataFrame]:
+    """The models and their sample, which is drawn smaller until they fit ``max_model_bytes``."""
+    model_bytes = F.octet_length("lang") + 8 * sum(F.size(name).cast("long") for name in _ARRAYS)
+    while True:
+        sample = store(_sample(labelled, max_characters))
+        stored = store(_estimate(sample, order))
+        if (n_bytes := stored.agg(F.sum(model_bytes)).first()[0] or 0) <= max_model_bytes:
+            break
+        if max_characters <= 1:
+            raise ValueError(f"Even on one text of each language the models take {n_bytes} bytes")
+        drawn = sample.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n"))
+        largest = min(drawn.first()[0], max_characters)
+        max_characters = max(largest * max_model_bytes // (2 * n_bytes), 1)
+        release(sample)
+        release(stored)
+    rows = stored.toArrow().sort_by("lang")
+    release(stored)
+    models = {
+        language: CharacterModel(*[as_numpy(rows[name][row].values) for name in _ARRAYS])
+        for row, language in enumerate(rows["lang"].to_pylist())
     }
+    return models, sample
 
 
 def _calibrate(
@@ -256,33 +289,56 @@ def _calibrate(
     )
 
 
-def fit_languages(
-    labelled: DataFrame,
+class Identified(NamedTuple):
+    """An identifier, and the ``rows`` that it gives for the corpus from which it has learned."""
+
+    identifier: LanguageIdentifier
+    rows: DataFrame
+
+
+def identify_languages(
+    documents: DataFrame,
+    is_training: Column | bool = True,
     order: int = 4,
     max_characters: int = 2_000_000,
     keep_share: float = 0.999,
     margin_bits: float = 0.5,
-) -> LanguageIdentifier:
-    """Learn the languages of ``labelled`` (``text``, ``lang``).
+    max_model_bytes: int = MAX_MODEL_BYTES,
+) -> Identified:
+    """Learn from ``text`` and ``lang`` where ``is_training`` holds, and identify every row.
 
-    Each language's model is fitted on a sample of at most ``max_characters`` plus one text. That
-    bounds what is broadcast to ``2 * order`` entries per sampled character, at any corpus size.
+    Each language's model is fitted on a sample of at most ``max_characters`` plus one text. The
+    models are weighed before they leave the executors. If there are so many languages that they
+    exceed ``max_model_bytes``, the samples are drawn smaller.
 
-    All other labelled texts calibrate it. A language's limit lies ``margin_bits`` above the
-    cross-entropy that ``keep_share`` of its texts stay under, allowing for the noise in short
-    texts; without such texts it rejects nothing. The temperature minimises the log loss.
+    Every text is then scored once. The labelled ones outside the samples calibrate the models. A
+    language's limit lies ``margin_bits`` above the cross-entropy that ``keep_share`` of its texts
+    stay under, allowing for the noise in short texts; without such texts it rejects nothing. The
+    temperature minimises the log loss.
 
     Rows with a null ``lang``, or a text that is null or has no letter, teach nothing. A repeated
-    text is fitted once. An empty table gives an identifier that knows no language.
+    text is fitted once. An empty table gives no rows, and an identifier that knows no language.
+
+    Raises:
+        ValueError: If one text of each language already makes the models too large.
     """
-    texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    texts = texts.where(F.col("lang").isNotNull() & _has_letter())
-    sample = store(_sample(texts, max_characters))
-    models = _estimate(sample, order)
-    shared = broadcast(labelled.sparkSession, list(models.values()))
-    raw = LanguageIdentifier(list(models), shared, order, [math.inf] * len(models))
-    if not models:
-        return raw
-    measured = raw.measure(texts.withColumn("text_hash", F.xxhash64("text")))
-    fitted = F.broadcast(sample.select(F.xxhash64("text").alias("text_hash")))
-    return _calibrate(raw, measured.join(fitted, "text_hash", "left_anti"), keep_share, margin_bits)
+    label = F.when(F.lit(is_training), F.col("lang").cast("string")).alias("lang")
+    texts = documents.select(F.col("doc_id").cast("long"), label, text_or_empty().alias("text"))
+    texts, teaches = _described(texts), F.col("lang").isNotNull() & F.col("has_letter")
+    labelled = texts.where(teaches).select("lang", "text")
+    models, sample = _fit_models(labelled, order, max_characters, max_model_bytes)
+    shared = broadcast(documents.sparkSession, list(models.values()))
+    identifier = LanguageIdentifier(list(models), shared, order, [math.inf] * len(models))
+    measured = store(identifier.measure(texts))
+    if models:
+        fitted = sample.select(F.xxhash64("text").alias("text_hash"))
+        unseen = skew_join(measured.where(teaches), fitted, "text_hash", "left_anti")
+        identifier = _calibrate(identifier, unseen, keep_share, margin_bits)
+    release(sample)
+    return Identified(identifier, identifier.judge(measured))
+
+
+def fit_languages(labelled: DataFrame, **settings) -> LanguageIdentifier:
+    """An identifier for other corpora, from ``text`` and ``lang``; see `identify_languages`."""
+    texts = labelled.select(F.lit(None).alias("doc_id"), "text", "lang").dropna(subset="lang")
+    return identify_languages(texts, **settings).identifier

@@ -17,7 +17,7 @@ from lobbyledger.llm.embeddings import link_near_duplicates
 from lobbyledger.llm.extraction import extract_text
 from lobbyledger.llm.filter_orders import audit_orders, find_failures
 from lobbyledger.llm.inverted_index import InvertedIndex
-from lobbyledger.llm.language import LanguageIdentifier, fit_languages
+from lobbyledger.llm.language import Identified, identify_languages
 from lobbyledger.llm.packing import pack_documents
 from lobbyledger.llm.repeats import remove_repeats
 from lobbyledger.llm.secrets import DEFAULT_RULES, scan_secrets
@@ -45,8 +45,8 @@ def is_held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(HELD_OUT_FOLD)
 
 
-def learn_languages(documents: DataFrame) -> LanguageIdentifier:
-    return fit_languages(documents.where(~is_held_out(LANGUAGE_FOLDS)))
+def learn_languages(documents: DataFrame) -> Identified:
+    return identify_languages(documents, is_training=~is_held_out(LANGUAGE_FOLDS))
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -126,8 +126,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the labels of three quarters of the corpus."""
-    documents = read_table(spark, data_dir, "documents")
-    identified = learn_languages(documents).identify(documents)
+    identified = learn_languages(read_table(spark, data_dir, "documents")).rows
     held_out = is_held_out(LANGUAGE_FOLDS).alias("held_out")
     return identified.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
 

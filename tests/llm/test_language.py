@@ -8,8 +8,9 @@ import pytest
 
 from lobbyledger.llm import language, queries
 from lobbyledger.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
-from lobbyledger.llm.language import fit_languages
+from lobbyledger.llm.language import fit_languages, identify_languages
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.plans import plan_of
 
 # The syllables of made-up languages; the last one is never learned.
 NORTH, SOUTH, FOREIGN = "ka lo mi ren tus vä", "que ño la si dor mi", "zhy prz wcz gly ghu"
@@ -116,3 +117,26 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     rows = documents(spark, [(1, "words"), (2, "12")])
     found = fit_languages(rows).identify(rows).select("doc_id", "lang_pred", "rejected")
     assert sorted(found.collect()) == [(1, "und", False), (2, "und", True)]
+
+
+@pytest.fixture(scope="module")
+def two_languages(spark):
+    syllables = {"x": "ka lo mi ren tus vä bo ne", "y": "qu zy wh ij gp fc"}
+    rows = [(n, prose(n, 40, syllables[lang]), lang) for n, lang in enumerate("xy" * 30)]
+    return documents(spark, rows)
+
+
+def test_a_corpus_is_scored_once_for_calibration_and_result(two_languages, stored_plans):
+    identifier, rows = identify_languages(two_languages)
+    scoring = [plan for plan in stored_plans if "MapInArrow" in plan and "entropies" in plan]
+    assert len(scoring) == 1 and "MapInArrow" not in plan_of(rows)
+    assert sorted(rows.collect()) == sorted(identifier.identify(two_languages).collect())
+
+
+def test_models_are_weighed_before_they_are_broadcast(two_languages):
+    identifier, rows = identify_languages(two_languages, max_model_bytes=25_000)
+    models = identifier.models.value
+    assert sum(array.nbytes for model in models for array in vars(model).values()) <= 25_000
+    assert all(row.lang_pred == "xy"[row.doc_id % 2] for row in rows.collect())
+    with pytest.raises(ValueError, match="one text of each language"):
+        identify_languages(two_languages, max_model_bytes=10)
