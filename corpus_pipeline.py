@@ -8,7 +8,7 @@ Stages accept nulls in any column, repeated rows, further columns and empty tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbyledger.llm.decontamination import drop_contaminated
-from lobbyledger.llm.frames import store
+from lobbyledger.llm.frames import store, without
 from lobbyledger.llm.queries import learn_languages, pack_with_checksums, read_table
 from lobbyledger.llm.secrets import redact_secrets
 from lobbyledger.llm.simhash import drop_near_duplicates
@@ -17,7 +17,7 @@ from lobbyledger.staging import release
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
-    return learn_languages(docs).drop_rejected(docs)
+    return without(docs, learn_languages(docs).rows.where("rejected"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
