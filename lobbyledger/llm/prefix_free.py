@@ -1,4 +1,4 @@
-"""Prefix-free parsing, and the suffix order that follows from it (Boucher et al., 2019).
+"""Prefix-free parsing, and the suffix array of its dictionary (Boucher et al., 2019).
 
 A *trigger* is a window of `WINDOW` bytes whose rolling hash is low enough. A *phrase* runs from one
 trigger to the end of the next, so neighbours overlap by a window, and the ends of a text act as
@@ -12,9 +12,8 @@ where those are equal, by the phrases that follow.
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow.compute as pc
 
-from lobbyledger.llm.arrays import as_numpy, flat_bytes, owners, run_bounds, scramble, substrings
+from lobbyledger.llm.arrays import run_bounds, scramble
 
 WINDOW = 8
 # One window in so many is a trigger.
@@ -44,10 +43,10 @@ class Parse(NamedTuple):
     bounds: np.ndarray
 
 
-def parse(data: np.ndarray, bounds: np.ndarray) -> Parse:
+def parse(data: np.ndarray, bounds: np.ndarray, spacing: int = TRIGGER_SPACING) -> Parse:
     is_trigger = np.zeros(len(data) + WINDOW, bool)
     hashes = rolling_hashes(data, WINDOW)
-    is_trigger[: len(hashes)] = hashes < (1 << 32) // TRIGGER_SPACING
+    is_trigger[: len(hashes)] = hashes < (1 << 32) // spacing
     is_trigger[bounds[1:, None] - np.arange(1, WINDOW)] = False
     triggers = np.flatnonzero(is_trigger)
     cuts = np.searchsorted(triggers, bounds)
@@ -76,16 +75,6 @@ def phrase_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return hashes
 
 
-def have_same_prefix(data: np.ndarray, one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """Whether the same ``size`` bytes, eight at least, follow ``one`` and ``other``."""
-    words, rows = _words(data), np.arange(len(one))
-    for offset in [size - _WORD, *range(0, size - _WORD, _WORD)]:
-        rows = rows[words[one[rows] + offset] == words[other[rows] + offset]]
-    same = np.zeros(len(one), bool)
-    same[rows] = True
-    return same
-
-
 def _refine(rank: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Break ties in ``rank`` by ``keys`` of at most 36 bits; return the ``rows`` that still tie.
 
@@ -99,7 +88,7 @@ def _refine(rank: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return rows[np.repeat(np.diff(new) > 1, np.diff(new))]
 
 
-def _rank_dictionary_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def rank_dictionary_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The inverse suffix array of phrase suffixes, by radix steps of four bytes; equals tie."""
     words, rank, rows, done = _words(data), np.zeros(len(ends), np.int64), np.arange(len(ends)), 0
     while len(rows):
@@ -110,40 +99,3 @@ def _rank_dictionary_suffixes(data: np.ndarray, starts: np.ndarray, ends: np.nda
         done += 4
         rows = rows[ends[rows] - starts[rows] >= done]
     return rank
-
-
-def _rank_parse_suffixes(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The inverse suffix array of the parse, by prefix doubling. A suffix ends with its text."""
-    rank, done = np.zeros(len(symbols), np.int64), 1
-    rows = _refine(rank, np.arange(len(symbols)), symbols)
-    while len(rows := rows[rows + done <= ends[rows]]):
-        further = np.where(rows + done < ends[rows], rank[(rows + done) % len(rank)] + 1, 0)
-        rows = _refine(rank, rows, further)
-        done *= 2
-    return rank
-
-
-def suffix_order(data: np.ndarray, bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The order of the suffixes at ``positions``, each of which ends with its text.
-
-    Bytes are compared only in the dictionary of distinct phrases, which repetition keeps small.
-    Equal suffixes come in any order.
-    """
-    phrases = parse(data, bounds)
-    encoded = substrings(data, phrases.starts, phrases.ends).dictionary_encode()
-    entry = as_numpy(encoded.indices)
-    letters, entry_bounds = flat_bytes(encoded.dictionary)
-
-    text_ends = phrases.bounds[1:][owners(phrases.bounds)]
-    symbols = as_numpy(pc.rank(encoded.dictionary)).astype(np.int64)[entry]
-    following = np.roll(_rank_parse_suffixes(symbols, text_ends) + 1, -1)
-    following[phrases.bounds[1:] - 1] = 0
-
-    phrase = np.searchsorted(phrases.starts, positions, "right") - 1
-    in_dictionary = entry_bounds[entry[phrase]] + positions - phrases.starts[phrase]
-    rank = np.zeros(len(letters), np.int32)
-    rank[in_dictionary] = 1
-    used = np.flatnonzero(rank)
-    used_ends = entry_bounds[np.searchsorted(entry_bounds, used, "right")]
-    rank[used] = _rank_dictionary_suffixes(letters, used, used_ends)
-    return np.argsort(rank[in_dictionary].astype(np.int64) << 32 | following[phrase])

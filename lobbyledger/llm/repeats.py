@@ -5,12 +5,11 @@ occur earlier in the corpus, and removes what the others cover:
 
 1. The corpus is parsed, and its dictionary tells which phrases occur twice. A window that holds a
    unique phrase is unique. The stretches of text that remain are highly repetitive.
-2. Their suffixes are dealt out to shards, such that those with equal windows meet.
-3. Each shard combines the suffix arrays of its dictionary and parse. Equal windows are neighbours
-   in that order, and the earliest of them is the *original*.
+2. Stretches that are equal as a whole form a class, for which its first member stands.
+3. The suffix arrays of their parse and dictionary combine into one order (`corpus_order`). Equal
+   windows are neighbours in it, and the earliest of them is the *original*.
 
-Only originals are reported back. So wherever copies meet, all but the first can be dropped by a
-``min`` that Spark applies before its shuffle, and a passage in every document is no hot key.
+Only originals are reported back: every other window of a stretch is a repeat.
 """
 
 from functools import partial
@@ -30,12 +29,12 @@ from lobbyledger.llm.arrays import (
     list_sums,
     owners,
     pack_lists,
-    ranges,
     run_bounds,
     substrings,
     true_runs,
     unpack_lists,
 )
+from lobbyledger.llm.corpus_order import PLACE, CorpusOrder, earliest, locate
 from lobbyledger.llm.frames import (
     BLOCK_BYTES,
     Batches,
@@ -49,33 +48,19 @@ from lobbyledger.llm.frames import (
     store,
     text_or_empty,
 )
-from lobbyledger.llm.prefix_free import (
-    have_same_prefix,
-    parse,
-    phrase_hashes,
-    rolling_hashes,
-    suffix_order,
-)
-from lobbyledger.operators.joins import skew_join
+from lobbyledger.llm.prefix_free import WINDOW, parse, phrase_hashes
+from lobbyledger.staging import release
 
 # A dictionary shard has under a million phrases. With so many bits for each, one unique phrase in
 # a few hundred passes for repeated, which costs some work and never changes the result.
 _PHRASE_BITS = 28
-_ANCHOR_BYTES = 16
+# Sorting costs a row for each trigger, and one for each window without any. This makes them fewest.
+_TRIGGERS_PER_WINDOW = 5
 
-_DOC = "doc struct<doc_id: long, text_hash: long>"
-_DOC_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
-_STRETCHES = f"{_DOC}, offset long, text binary"
+_STRETCHES = f"{PLACE}, text binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def _locate(rows: pa.Table, bounds: np.ndarray, places: np.ndarray) -> dict[str, pa.Array]:
-    """The ``doc`` and ``offset`` of places in the joined texts of ``rows``."""
-    row = np.searchsorted(bounds, places, "right") - 1
-    offsets = as_numpy(rows["offset"])[row] + places - bounds[row]
-    return {"doc": rows["doc"].take(row).cast(_DOC_TYPE), "offset": pa.array(offsets)}
-
-
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in some range."""
     steps = np.zeros(size + 1, np.int32)
@@ -134,7 +119,7 @@ def _repetitive_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) ->
         ends = np.append(phrases.starts[unique] + 1, bounds[1:])
         first, beyond = true_runs(~_covered(np.maximum(starts, 0), ends, len(data)))
         stretches = substrings(data, first, beyond + min_bytes - 1)
-        return pa.table({**_locate(block, bounds, first), "text": stretches})
+        return pa.table({**locate(block, bounds, first), "text": stretches})
 
     parcels = "block int, shard int, packed binary"
     blocks = deal_into_blocks(texts.withColumn("offset", F.lit(0)), n_blocks)
@@ -143,80 +128,6 @@ def _repetitive_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) ->
     return map_cogroups(blocks, answers, "block", cut, _STRETCHES)
 
 
-def _earliest(stretches: DataFrame) -> DataFrame:
-    """Of the stretches that differ only in their place, the first in the corpus."""
-    alike = [name for name in stretches.columns if name not in ("doc", "offset")]
-    firsts = stretches.groupBy(alike).agg(F.min(F.struct("doc", "offset")).alias("first"))
-    return firsts.select("first.*", *alike)
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        values, span = np.minimum(values[:-step], values[step:]), span + step
-    return values
-
-
-def _by_anchor(stretches: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """Cut stretches into runs of windows with the same ``anchor``, the lowest rolling hash inside.
-
-    Equal windows have equal anchors, and so have most neighbours, which lets them travel together.
-    An anchor with more text than fits a shard is replaced by the hash of each single window.
-    """
-
-    def cut(batches: Batches) -> Batches:
-        for block in in_blocks(batches, shard_bytes):
-            data, bounds = flat_bytes(block["text"])
-            hashes = rolling_hashes(data, _ANCHOR_BYTES).astype(np.int64) << 31
-            lowest = _sliding_minima(hashes + np.arange(len(hashes)), min_bytes - _ANCHOR_BYTES + 1)
-            windows = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
-            runs = run_bounds(lowest[windows])
-            places = lowest[windows[runs[:-1]]] % (1 << 31)
-            anchors = phrase_hashes(data, places, places + _ANCHOR_BYTES).view(np.int64)
-            # In periodic text the same anchor comes again and again; those runs are joined.
-            joined = run_bounds(anchors, windows[runs[:-1]] // min_bytes)
-            runs, anchors = runs[joined], anchors[joined[:-1]]
-            starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + min_bytes
-            parts = {"text": substrings(data, starts, ends), "anchor": anchors}
-            yield pa.record_batch(_locate(block, bounds, starts) | parts)
-
-    runs = store(_earliest(map_batches(stretches, cut, f"{_STRETCHES}, anchor long")))
-    sizes = runs.groupBy("anchor").count()
-    hot = store(sizes.where(F.col("count") * 2 * min_bytes > shard_bytes).select("anchor"))
-    if hot.isEmpty():
-        return runs
-    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("text") - min_bytes))
-    window = F.substring("text", F.col("shift") + 1, min_bytes)
-    windows = (
-        skew_join(runs, hot, "anchor", "left_semi")
-        .withColumn("shift", shifts)
-        .select("doc", (F.col("offset") + F.col("shift")).alias("offset"), window.alias("text"))
-    )
-    singles = _earliest(windows).withColumn("anchor", F.xxhash64("text"))
-    return skew_join(runs, hot, "anchor", "left_anti").unionByName(store(singles))
-
-
-def _originals(runs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """The windows in ``runs`` that have no earlier copy: ``doc``, ``offset`` and ``n_windows``."""
-
-    def search(shard: pa.Table) -> pa.Table:
-        in_corpus = [(name, "ascending") for name in (".doc.doc_id", ".doc.text_hash", "offset")]
-        shard = shard.sort_by(in_corpus, null_placement="at_start")
-        data, bounds = flat_bytes(shard["text"])
-        windows = ranges(bounds[:-1], np.diff(bounds) - min_bytes + 1)
-        suffixes = windows[suffix_order(data, bounds, windows)]
-        repeats = have_same_prefix(data, suffixes[1:], suffixes[:-1], min_bytes)
-        original = np.zeros(len(data), bool)
-        original[np.minimum.reduceat(suffixes, np.flatnonzero(np.append(True, ~repeats)))] = True
-        starts, ends = true_runs(original)
-        return pa.table({**_locate(shard, bounds, starts), "n_windows": ends - starts})
-
-    shard = F.pmod("anchor", F.lit(count_blocks(runs, shard_bytes)))
-    sharded = deal(runs.withColumn("shard", shard).drop("anchor"), "shard")
-    return map_groups(sharded, "shard", search, f"{_DOC}, offset long, n_windows long")
-
-
 def _cut_out(batches: Batches, min_bytes: int, block_bytes: int) -> Batches:
     """Remove the windows that a document's ``marks`` name as suspect, but not as original."""
     for block in in_blocks(batches, block_bytes):
@@ -256,26 +167,28 @@ def remove_repeats(
 
     A null text is an empty one. A null ``doc_id`` comes first, and different texts under one id are
     ordered by their hash. A repeated row is one document, whose result each of its rows gets. An
-    empty table gives no rows.
+    empty table gives no rows. Other columns are ignored.
 
     Returns:
         ``doc_id``, ``n_bytes``, the maximal ``removed`` spans of bytes (``start``, ``end``), and
         the ``kept`` bytes. A cut may fall within a character.
     """
-    if min_bytes < _ANCHOR_BYTES:
-        raise ValueError(f"min_bytes must be at least {_ANCHOR_BYTES}")
+    if min_bytes < 2 * WINDOW:
+        raise ValueError(f"min_bytes must be at least {2 * WINDOW}")
     # Sorting suffixes takes several times the memory per byte that parsing does.
-    shard_bytes = max(block_bytes // 3, 4 * min_bytes)
+    order = CorpusOrder(min_bytes, min_bytes // _TRIGGERS_PER_WINDOW, max(block_bytes // 3, 1))
     text = text_or_empty().cast("binary")
     texts = documents.select(document_key().alias("doc"), text.alias("text"))
     stretches = store(_repetitive_stretches(texts, min_bytes, block_bytes))
-    runs = _by_anchor(_earliest(stretches), min_bytes, shard_bytes)
+    classes = store(earliest(stretches))
 
-    originals = _originals(runs, min_bytes, shard_bytes).withColumn("original", F.lit(True))
+    originals = order.first_occurrences(classes).withColumn("original", F.lit(True))
     n_windows = F.octet_length("text") - min_bytes + 1
     suspects = stretches.select("doc", "offset", n_windows, F.lit(False))
     listed = F.collect_list(F.struct("offset", "n_windows", "original"))
     marks = store(originals.union(suspects).groupBy("doc").agg(listed.alias("marks")))
+    release(stretches)
+    release(classes)
     marked = texts.join(marks, "doc", "left").withColumn("marks", F.coalesce("marks", F.array()))
     cut_out = partial(_cut_out, min_bytes=min_bytes, block_bytes=block_bytes)
     return map_batches(marked, cut_out, _RESULT)

@@ -2,14 +2,14 @@ import hashlib
 import random
 import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
 from lobbyledger.llm import queries
 from lobbyledger.llm.arrays import flat_bytes
-from lobbyledger.llm.prefix_free import WINDOW, parse, suffix_order
+from lobbyledger.llm.corpus_order import PLACE, CorpusOrder
+from lobbyledger.llm.prefix_free import WINDOW, parse
 from lobbyledger.llm.repeats import remove_repeats
 from tests.llm.corpora import documents, in_any_order, prose
 
@@ -46,6 +46,11 @@ def patchwork(rng, source, n_texts):
     return ["".join(patch() for _ in range(rng.randrange(6))) for _ in range(n_texts)]
 
 
+def placed(spark, texts):
+    rows = [((n, 0), 0, text) for n, text in enumerate(texts)]
+    return spark.createDataFrame(rows, f"{PLACE}, text binary").coalesce(3)
+
+
 def test_phrases_overlap_by_a_trigger_and_spell_the_text():
     text = prose(1, 500).encode()
     phrases = parse(*flat_bytes(pa.array([text])))
@@ -54,17 +59,46 @@ def test_phrases_overlap_by_a_trigger_and_spell_the_text():
     assert (phrases.starts[1:] + WINDOW == phrases.ends[:-1]).all()
 
 
-@pytest.mark.parametrize("alphabet", ["ab", "\0\1a", "abcdefgh é"])
-def test_dictionary_and_parse_give_the_suffix_array(alphabet):
+@pytest.mark.parametrize(
+    "alphabet, depth", [("ab", 5000), ("\0\1a", 5000), ("abcdefgh é", 5000), ("abc", 30)]
+)
+def test_dictionary_and_parse_give_the_suffix_array(spark, alphabet, depth):
     rng = random.Random(alphabet)
     texts = [text.encode() for text in patchwork(rng, "".join(rng.choices(alphabet, k=300)), 60)]
-    suffixes = [text[start:] for text in texts for start in range(len(text))]
-    order = suffix_order(*flat_bytes(pa.array(texts)), np.arange(len(suffixes)))
-    assert [suffixes[place] for place in order] == sorted(suffixes)
+    intervals = CorpusOrder(depth, 12, 5000).suffix_array(placed(spark, texts)).collect()
+    order = [(place.doc.doc_id, place.offset) for row in intervals for place in row.places]
+    assert sorted(order) == [(n, at) for n, text in enumerate(texts) for at in range(len(text))]
+    suffixes = [texts[n][start : start + depth] for n, start in order]
+    assert suffixes == sorted(suffixes)
+
+
+@pytest.mark.parametrize("spacing", [2, 8, 1000])
+def test_neighbours_give_first_occurrences_across_pieces(spark, spacing):
+    rng, common = random.Random(spacing), prose(3, 12)
+    texts = patchwork(rng, prose(4, 60), 30) + [f"{n % 7}{common}" for n in range(60)]
+    texts = [text.encode() for text in [*texts, "a" * 3000, "ab" * 900]]
+    firsts = {}
+    for n, text in enumerate(texts):
+        for start in range(len(text) - 39):
+            firsts.setdefault(text[start : start + 40], (n, start))
+    runs = CorpusOrder(40, spacing, 4000).first_occurrences(placed(spark, texts)).collect()
+    found = [(doc.doc_id, offset + n) for doc, offset, size in runs for n in range(size)]
+    assert sorted(found) == sorted(firsts.values())
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [(1, prose(5, 200))]])
+def test_tables_without_repeats(spark, rows):
+    found = remove_repeats(documents(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 100))
+
+
+def test_a_periodic_document_longer_than_a_block(spark):
+    long = spark.sql("SELECT 1L AS doc_id, repeat('abc', 2200000) AS text")
+    assert remove_repeats(long).first().kept == b"abc"
 
 
 @pytest.mark.parametrize("size, block_bytes", [(100, 12_000), (16, 6000)])
-def test_many_blocks_and_hot_anchors(spark, size, block_bytes):
+def test_many_blocks_and_hot_passages(spark, size, block_bytes):
     rng = random.Random(size)
     source, common = prose(1, 300), prose(2, 25)
     texts = patchwork(rng, source, 150) + [f"{n * n}{common}{n}" for n in range(120)]
