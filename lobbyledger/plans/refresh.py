@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyledger.config import DEFAULT_STUDY, Study
-from lobbyledger.folders import is_file, is_finished, write_file
+from lobbyledger.folders import is_finished
 from lobbyledger.functions.numbers import total
 from lobbyledger.operators.audit import FUNNEL_STAGES, ingest_funnel
 from lobbyledger.operators.findings import summarize
@@ -15,12 +15,13 @@ from lobbyledger.operators.spend import annual_spend
 from lobbyledger.plans.publishing import PROFILES, dashboard_names, write_findings
 from lobbyledger.session import run_together
 from lobbyledger.sinks.files import write_csv, write_filing_table
+from lobbyledger.sinks.releases import Releases
 from lobbyledger.sources.pulls import read_exported_csv
 from lobbyledger.sources.tables import read_filing_table
 
 
 class ReconciliationError(RuntimeError):
-    """The published spend differs from what the archive accounts for."""
+    """The exported spend differs from what the archive accounts for."""
 
 
 def _fingerprint(study: Study, *tables: DataFrame) -> str:
@@ -28,7 +29,14 @@ def _fingerprint(study: Study, *tables: DataFrame) -> str:
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
     sums = [table.agg(F.count("*"), F.sum(row_hash)).first for table in tables]
     figures = list(map(tuple, run_together(tables[0].sparkSession, *sums)))
-    return hashlib.sha256(repr((study, figures)).encode()).hexdigest()
+    return hashlib.sha256(repr((study, figures)).encode()).hexdigest()[:32]
+
+
+def _reconcile(annual: DataFrame, run_report: DataFrame) -> None:
+    exported = annual.agg(total("annual_spend_usd")).first()[0]
+    accounted = run_report.where(F.col("stage") == FUNNEL_STAGES[-1]).first()["spend_usd"]
+    if exported != accounted:
+        raise ReconciliationError(f"Annual spend sums to {exported}, the archive to {accounted}")
 
 
 def refresh(
@@ -38,45 +46,46 @@ def refresh(
     out_dir: str,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Write the filing table, the dashboards, the profiles and the ``run_report``; return the last.
+    """Publish the filing table, dashboards, profiles and ``run_report``; return the last.
 
     The run report accounts for rows and dollars at every stage. It is computed from the archive on
-    its own path, and the published annual spend has to add up to its last stage.
+    its own path, and the written annual spend has to add up to its last stage. Only then do the
+    outputs become the current one of the `Releases` in ``out_dir``, all at once.
 
-    Each finished output is marked with a fingerprint of the inputs and the study. A call with the
-    same ``out_dir`` skips the outputs that bear its own fingerprint, and redoes the rest.
+    A run is named by a fingerprint of its inputs and the study. Called again with the same ones, it
+    skips the outputs that it has finished, published or not, and redoes the rest.
+
+    Raises:
+        ReconciliationError: If the sums differ. The earlier release stays current.
     """
-    spark, marker = raw.sparkSession, f"_inputs-{_fingerprint(study, raw, aliases, sectors)}"
-
-    def is_open(output: str) -> bool:
-        folder = f"{out_dir}/{output}"
-        return not (is_finished(spark, folder) and is_file(spark, f"{folder}/{marker}"))
-
-    def close(*outputs: str) -> None:
-        for output in outputs:
-            write_file(spark, f"{out_dir}/{output}/{marker}")
-
-    def export() -> DataFrame:
-        if is_open("filings"):
-            write_filing_table(build_filing_table(raw, aliases, study), f"{out_dir}/filings")
-            close("filings")
-        filings = read_filing_table(spark, f"{out_dir}/filings")
-        if outputs := list(filter(is_open, [*dashboard_names(study), PROFILES])):
-            write_findings(summarize(filings, sectors, study), out_dir, outputs, study)
-            close(*outputs)
-        columns = annual_spend(filings, sectors).schema
-        return read_exported_csv(spark, f"{out_dir}/annual_spend", columns)
-
-    def account() -> DataFrame:
-        funnel = ingest_funnel(raw, aliases, sectors, study)
-        if is_open("run_report"):
-            write_csv(funnel, f"{out_dir}/run_report")
-            close("run_report")
-        return read_exported_csv(spark, f"{out_dir}/run_report", funnel.schema)
-
-    annual, run_report = run_together(spark, export, account)
-    published = annual.agg(total("annual_spend_usd")).first()[0]
-    accounted = run_report.where(F.col("stage") == FUNNEL_STAGES[-1]).first()["spend_usd"]
-    if published != accounted:
-        raise ReconciliationError(f"Annual spend sums to {published}, the archive to {accounted}")
+    spark, run = raw.sparkSession, _fingerprint(study, raw, aliases, sectors)
+    releases = Releases(spark, out_dir)
+    published = releases.current().written_by(run)
+    kept = {output: path for output, path in published.items() if is_finished(spark, path)}
+
+    with releases.publishing(run=run) as draft:
+
+        def path(output: str) -> str:
+            return kept.get(output, f"{draft}/{output}")
+
+        def is_open(output: str) -> bool:
+            return not is_finished(spark, path(output))
+
+        def export() -> DataFrame:
+            if is_open("filings"):
+                write_filing_table(build_filing_table(raw, aliases, study), path("filings"))
+            filings = read_filing_table(spark, path("filings"))
+            if outputs := list(filter(is_open, [*dashboard_names(study), PROFILES])):
+                write_findings(summarize(filings, sectors, study), draft, outputs, study)
+            columns = annual_spend(filings, sectors).schema
+            return read_exported_csv(spark, path("annual_spend"), columns)
+
+        def account() -> DataFrame:
+            funnel = ingest_funnel(raw, aliases, sectors, study)
+            if is_open("run_report"):
+                write_csv(funnel, path("run_report"))
+            return read_exported_csv(spark, path("run_report"), funnel.schema)
+
+        annual, run_report = run_together(spark, export, account)
+        _reconcile(annual, run_report)
     return run_report

@@ -32,6 +32,11 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.outputs[name]}"
 
+    def written_by(self, run: str) -> dict[str, str]:
+        """The path of each output that was written under the name ``run``."""
+        homes = {name: path.split("/")[1] for name, path in self.outputs.items()}
+        return {n: self.path(n) for n, home in homes.items() if home.partition("-")[2] == run}
+
 
 @dataclass(frozen=True)
 class Releases:
@@ -54,19 +59,25 @@ class Releases:
         return self.read(numbers[-1]) if numbers else Release(self.folder, 0, {})
 
     @contextmanager
-    def publishing(self, keep_others: bool = True) -> Iterator[str]:
+    def publishing(self, keep_others: bool = True, run: str | None = None) -> Iterator[str]:
         """Give a folder to write outputs into, and make them current if the block ends well.
 
-        With ``keep_others``, current outputs that are not written anew stay part of the release.
+        With ``keep_others``, current outputs that are not written anew stay part of the release,
+        and a block that writes nothing publishes nothing.
+
+        A job that names its ``run`` gets the same folder again after a stop, with all that it had
+        written, unless another release has come between. Only one job may use a name at a time.
 
         Raises:
             FileExistsError: If another run has published in the meantime.
         """
         earlier = self.current()
-        home = f"releases/{earlier.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        home = f"releases/{earlier.number + 1:06d}-{run or uuid.uuid4().hex[:8]}"
         yield f"{self.folder}/{home}"
         written = {n: f"{home}/{n}" for n in list_names(self.spark, f"{self.folder}/{home}")}
-        self._switch(earlier.number + 1, {**(earlier.outputs if keep_others else {}), **written})
+        if written or not keep_others:
+            others = earlier.outputs if keep_others else {}
+            self._switch(earlier.number + 1, {**others, **written})
 
     def restore(self, number: int) -> Release:
         """Make the outputs of an earlier release current again, under a new number."""

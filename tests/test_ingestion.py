@@ -11,6 +11,7 @@ from lobbyledger import Study, schemas
 from lobbyledger.plans import ingestion, maintenance
 from lobbyledger.plans.refresh import ReconciliationError, refresh
 from lobbyledger.sinks import files
+from lobbyledger.sinks.releases import Releases
 from lobbyledger.sources import pulls
 from lobbyledger.sources.tables import Tables, read_filing_table
 from tests import rows
@@ -225,16 +226,41 @@ def test_a_restarted_refresh_redoes_only_what_was_unfinished(tables, out_dir):
     inputs = (tables.raw_filings, tables.aliases, tables.sectors, out_dir)
     unbroken = tuples(refresh(*inputs))
     outputs = ["agencies", "annual_spend", "filings", "growth", "india", "profiles", "run_report"]
-    assert sorted(path.name for path in Path(out_dir).iterdir()) == outputs
-    written = {name: part_files(f"{out_dir}/{name}") for name in outputs}
-    growth = csv_records(f"{out_dir}/growth")
+    paths = rows.published(out_dir)
+    assert sorted(paths) == outputs
+    written = {name: part_files(paths[name]) for name in outputs}
+    growth = csv_records(paths["growth"])
 
-    Path(out_dir, "growth", "_SUCCESS").unlink()
+    Path(paths["growth"], "_SUCCESS").unlink()
     written["growth"][0].write_text("half written")
     assert tuples(refresh(*inputs)) == unbroken
-    assert csv_records(f"{out_dir}/growth") == growth
-    rewritten = [name for name in outputs if part_files(f"{out_dir}/{name}") != written[name]]
-    assert rewritten == ["growth"]
+    paths = rows.published(out_dir)
+    assert csv_records(paths["growth"]) == growth
+    assert [name for name in outputs if part_files(paths[name]) != written[name]] == ["growth"]
+
+
+def test_a_stopped_refresh_publishes_nothing_and_is_resumed(spark, aliases, out_dir, monkeypatch):
+    sectors = frame(spark, "company_sectors", rows.sectors(Acme="Tech"))
+    old, new = (frame(spark, "raw_filings", [raw_filing(income=usd)]) for usd in ("100", "7"))
+    refresh(old, aliases, sectors, out_dir)
+    earlier = {path: part_files(path) for path in rows.published(out_dir).values()}
+
+    def stop(profiles, path):
+        Path(path).mkdir()
+        Path(path, "part-00000.json").write_text("half written")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("lobbyledger.plans.publishing.export_profiles", stop)
+        refresh(new, aliases, sectors, out_dir)
+    assert {path: part_files(path) for path in rows.published(out_dir).values()} == earlier
+
+    drafted = set(part_files(out_dir))
+    for _ in range(2):
+        assert refresh(new, aliases, sectors, out_dir).first().spend_usd == 7
+    paths = rows.published(out_dir)
+    assert Releases(spark, out_dir).numbers() == [1, 2] and not earlier.keys() & paths.values()
+    assert [name for name in paths if drafted.isdisjoint(part_files(paths[name]))] == ["profiles"]
 
 
 def test_a_refresh_with_other_inputs_redoes_its_outputs(spark, aliases, out_dir):
@@ -242,7 +268,7 @@ def test_a_refresh_with_other_inputs_redoes_its_outputs(spark, aliases, out_dir)
     for income, study in [("100", Study()), ("7", Study()), ("7", Study(split_year=2024))]:
         archive = frame(spark, "raw_filings", [raw_filing(income=income)])
         assert refresh(archive, aliases, sectors, out_dir, study).first().spend_usd == int(income)
-        header, (record,) = csv_records(f"{out_dir}/growth")
+        header, (record,) = csv_records(rows.published(out_dir)["growth"])
         assert header[1] == study.pre_column and f"{income}.0" in record
 
 
@@ -252,3 +278,4 @@ def test_a_refresh_refuses_exports_that_do_not_add_up(spark, aliases, out_dir, m
     monkeypatch.setattr("lobbyledger.plans.refresh.build_filing_table", lambda *_: faulty)
     with pytest.raises(ReconciliationError, match="99.00.*100.00"):
         refresh(frame(spark, "raw_filings", [raw_filing()]), aliases, sectors, out_dir)
+    assert not Releases(spark, out_dir).numbers()
