@@ -1,6 +1,7 @@
 """The restartable job that goes from a landed archive to all exports."""
 
 import hashlib
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,10 @@ def refresh(
     releases = Releases(spark, out_dir)
     published = releases.current().written_by(run)
     kept = {output: path for output, path in published.items() if is_finished(spark, path)}
+    findings = [*dashboard_names(study), PROFILES]
+    is_current = kept.keys() >= {"filings", *findings, "run_report"}
 
-    with releases.publishing(run=run) as draft:
+    with nullcontext() if is_current else releases.publishing(run=run) as draft:
 
         def path(output: str) -> str:
             return kept.get(output, f"{draft}/{output}")
@@ -75,7 +78,7 @@ def refresh(
             if is_open("filings"):
                 write_filing_table(build_filing_table(raw, aliases, study), path("filings"))
             filings = read_filing_table(spark, path("filings"))
-            if outputs := list(filter(is_open, [*dashboard_names(study), PROFILES])):
+            if outputs := list(filter(is_open, findings)):
                 write_findings(summarize(filings, sectors, study), draft, outputs, study)
             columns = annual_spend(filings, sectors).schema
             return read_exported_csv(spark, path("annual_spend"), columns)
