@@ -13,6 +13,7 @@ begin. So they meet in one piece, or in consecutive ones if the trigger is frequ
 phrase or passage is a hot key.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,13 +36,17 @@ from lobbyledger.llm.arrays import (
     substrings,
     true_runs,
 )
-from lobbyledger.llm.frames import Batches, count_blocks, map_batches, store
+from lobbyledger.llm.frames import Batches, count_blocks, map_batches, setting, store
 from lobbyledger.llm.prefix_free import WINDOW, parse, rank_dictionary_suffixes
 
 PLACE = "doc struct<doc_id: long, text_hash: long>, offset long"
 _DOC_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _PLACES = "places array<struct<doc: struct<doc_id: long, text_hash: long>, offset: long>>"
 
+_SAMPLES_PER_RANGE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+# Spark collects three times so many keys to place the ranges: some 50 MB at a depth of 100.
+_MAX_SAMPLES = 100_000
+
 
 def locate(rows: pa.Table, bounds: np.ndarray, places: np.ndarray) -> dict[str, pa.Array]:
     """The ``doc`` and ``offset`` of places in the joined texts of ``rows``."""
@@ -179,16 +184,14 @@ class CorpusOrder:
     piece_bytes: int
 
     def suffix_array(self, texts: DataFrame) -> DataFrame:
-        """The ``places`` of all suffixes, in sorted intervals that each have a common ``prefix``."""
+        """The ``places`` of all suffixes, in sorted intervals with a common ``prefix`` each."""
 
-        def combine(batches: Batches) -> Batches:
-            for rows in in_blocks(batches, self.piece_bytes):
-                yield _Piece(rows, shortest=1).intervals()
+        def combine(rows: pa.RecordBatch) -> Batches:
+            yield _Piece(rows, shortest=1).intervals()
 
-        rows = self._sorted_parse(texts, shortest=1, with_copies=True)
-        ranked = rows.withColumn("parse_rank", F.monotonically_increasing_id())
-        intervals = map_batches(ranked, combine, f"prefix binary, parse_rank long, {_PLACES}")
-        return store(intervals).orderBy("prefix", "parse_rank").drop("parse_rank")
+        rows = self._parse_suffixes(texts, shortest=1, with_copies=True)
+        intervals = self._sorted(texts, rows, combine, f"prefix binary, parse_rank long, {_PLACES}")
+        return intervals.orderBy("prefix", "parse_rank").drop("parse_rank")
 
     def first_occurrences(self, texts: DataFrame) -> DataFrame:
         """Where each distinct window of ``depth`` bytes first stands, as runs of ``n_windows``.
@@ -196,12 +199,11 @@ class CorpusOrder:
         Equal windows are neighbours within an interval, so the intervals are read where they arise.
         """
 
-        def combine(batches: Batches) -> Batches:
-            for rows in in_blocks(batches, self.piece_bytes):
-                yield from _Piece(rows, shortest=self.depth).firsts(self.depth)
+        def combine(rows: pa.RecordBatch) -> Batches:
+            return _Piece(rows, shortest=self.depth).firsts(self.depth)
 
-        rows = self._sorted_parse(texts, shortest=self.depth, with_copies=False)
-        firsts = store(map_batches(rows, combine, f"{PLACE}, n_windows long, text binary"))
+        rows = self._parse_suffixes(texts, shortest=self.depth, with_copies=False)
+        firsts = self._sorted(texts, rows, combine, f"{PLACE}, n_windows long, text binary")
         joined = earliest(firsts.dropna(subset="text")).select("doc", "offset", F.lit(1))
         return firsts.where(F.isnull("text")).drop("text").union(joined)
 
@@ -220,8 +222,8 @@ class CorpusOrder:
         led = np.array([starts, cuts, ends])[:, starts < beyond]
         return np.hstack([led, [alone, alone, alone_ends]])
 
-    def _sorted_parse(self, texts: DataFrame, shortest: int, with_copies: bool) -> DataFrame:
-        """The suffix array of the parse, for the suffixes of at least ``shortest`` bytes.
+    def _parse_suffixes(self, texts: DataFrame, shortest: int, with_copies: bool) -> DataFrame:
+        """The suffixes of the parse that order the texts' suffixes of ``shortest`` bytes or more.
 
         A row's ``text`` starts with a trigger, and its ``lead`` is the phrase up to that trigger.
         A suffix that meets no trigger within the depth is ordered by the dictionary alone; it is a
@@ -243,7 +245,27 @@ class CorpusOrder:
                     lead, text = substrings(data, starts, cuts), substrings(data, cuts, ends)
                     yield pa.record_batch(dict(locate(block, bounds, cuts), lead=lead, text=text))
 
-        rows = map_batches(texts, cut, f"{PLACE}, lead binary, text binary")
-        n_ranges = count_blocks(texts, self.piece_bytes)
-        ranged = rows.repartitionByRange(n_ranges, "text", "doc", "offset")
-        return ranged.sortWithinPartitions("text")
+        return map_batches(texts, cut, f"{PLACE}, lead binary, text binary")
+
+    def _sorted(
+        self,
+        texts: DataFrame,
+        rows: DataFrame,
+        combine: Callable[[pa.RecordBatch], Batches],
+        schema: str,
+    ) -> DataFrame:
+        """Sort ``rows`` into the suffix array of the parse, and store what each piece gives."""
+
+        def by_piece(batches: Batches) -> Batches:
+            for piece in in_blocks(batches, self.piece_bytes):
+                yield from combine(piece)
+
+        spark, n_ranges = texts.sparkSession, count_blocks(texts, self.piece_bytes)
+        n_samples = min(int(spark.conf.get(_SAMPLES_PER_RANGE)), max(_MAX_SAMPLES // n_ranges, 1))
+        ranked = (
+            rows.repartitionByRange(n_ranges, "text", "doc", "offset")
+            .sortWithinPartitions("text")
+            .withColumn("parse_rank", F.monotonically_increasing_id())
+        )
+        with setting(spark, _SAMPLES_PER_RANGE, n_samples):
+            return store(map_batches(ranked, by_piece, schema))

@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -121,14 +121,19 @@ def deal_into_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, not at some later time."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session until the block ends."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(name, earlier)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each write as it ends, not at some later time."""
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
