@@ -1,14 +1,24 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order index."""
 
-import string
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyledger.llm.arrays import as_numpy, flat_lists, list_sums, whole_groups
+from lobbyledger.llm.arrays import (
+    as_numpy,
+    bounds_of,
+    flat_bytes,
+    in_blocks,
+    list_sums,
+    ranges,
+    true_runs,
+    whole_groups,
+)
 from lobbyledger.llm.components import label_components, merge_labels, name_components
 from lobbyledger.llm.frames import Batches, document_key, ids_and_texts, map_batches, store, without
 from lobbyledger.llm.gray_index import GrayIndex
@@ -17,8 +27,37 @@ from lobbyledger.operators.ranking import top_per_key
 from lobbyledger.staging import spread
 
 BITS = 64
+SEED = 42
 HASHES_PER_STEP = 1 << 14
 
+_BYTES_PER_STEP = 1 << 20
+_SPACE = ord(" ")
+# Lower-cases A-Z, and turns all ASCII white space into spaces.
+_PLAIN = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's hashes. With one space after every word, a shingle is a range of bytes."""
+    data, bounds = flat_bytes(texts)
+    data = np.frombuffer(np.insert(data, bounds[1:], _SPACE).tobytes().translate(_PLAIN), np.uint8)
+    is_kept = data != _SPACE
+    starts, ends = true_runs(is_kept)
+    is_kept[ends] = True
+    spaced, places = data[is_kept].tobytes(), bounds_of(ends - starts + 1)
+
+    word_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    n_words = np.diff(word_bounds)
+    widths = np.minimum(n_words, shingle_words)
+    counts = np.where(n_words > 0, n_words - widths + 1, 0)
+    firsts = ranges(word_bounds[:-1], counts)
+    starts, ends = places[firsts], places[firsts + np.repeat(widths, counts)] - 1
+    hashes = np.empty(len(firsts), np.uint64)
+    for first in range(0, len(hashes), HASHES_PER_STEP):
+        part = slice(first, first + HASHES_PER_STEP)
+        shingles = [spaced[at:end] for at, end in zip(starts[part].tolist(), ends[part].tolist())]
+        hashes[part] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+    return hashes, bounds_of(counts)
+
 
 def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each list of hashes, the bits that are set in more than half of them."""
@@ -37,26 +76,15 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 4) -> DataF
 
     A-Z is lower-cased and ASCII white space separates words. Every run of ``shingle_words`` words
     votes with its XXH64 (seed 42); a shorter text is one shingle. Without words, as for a null
-    text, the fingerprint is 0.
+    text, the fingerprint is 0. A task holds a megabyte of text, or one document if that is longer.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    worded = ids_and_texts(documents).select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all(lowered, F.lit(r"\S+"), 0).alias("words"),
-    )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        F.when(F.size("words") > 0, starts).otherwise(F.array()),
-        lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))),
-    )
 
     def vote(batches: Batches) -> Batches:
-        for batch in batches:
-            fingerprints = pa.array(_majority_bits(*flat_lists(batch["hashes"])))
-            yield batch.drop_columns("hashes").append_column("fingerprint", fingerprints)
+        for block in in_blocks(batches, _BYTES_PER_STEP):
+            fingerprints = pa.array(_majority_bits(*_shingle_hashes(block["text"], shingle_words)))
+            yield block.drop_columns("text").append_column("fingerprint", fingerprints)
 
-    hashed = worded.select("doc_id", "text_hash", hashes.alias("hashes"))
+    hashed = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
     return map_batches(hashed, vote, "doc_id long, text_hash long, fingerprint long")
 
 

@@ -7,13 +7,13 @@ import xxhash
 
 from lobbyledger.llm import queries
 from lobbyledger.llm.gray_index import GrayIndex, gray_rank
-from lobbyledger.llm.simhash import drop_near_duplicates, link_fingerprints
+from lobbyledger.llm.simhash import drop_near_duplicates, fingerprint_documents, link_fingerprints
 from tests.llm.corpora import documents, in_any_order, prose
 
 
-def fingerprint(text):
+def fingerprint(text, width=4):
     words = (text or "").encode().lower().split()
-    shingles = [words[start : start + 4] for start in range(max(len(words) - 3, bool(words)))]
+    shingles = [words[at : at + width] for at in range(max(len(words) - width + 1, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -39,6 +39,16 @@ def clustered_prints(n_prints):
     return sorted(set(prints))
 
 
+@pytest.mark.parametrize("width", [1, 4])
+def test_fingerprints_with_any_white_space_and_length(spark, width):
+    rng, letters = random.Random(width), "aZÉ\0\x1c\x85\xa0 \t\n\v\f\r"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(25))) for _ in range(300)]
+    rows = list(enumerate([*texts, None, "X" * 7_000_000, prose(1, 20_000), "", "last"]))
+    found = fingerprint_documents(documents(spark, rows), width).collect()
+    prints = {row.doc_id: row.fingerprint % 2**64 for row in found}
+    assert prints == {doc_id: fingerprint(text, width) for doc_id, text in rows}
+
+
 def test_gray_rank_inverts_the_gray_code():
     ranks = np.array([0, 1, 2, 3, 77, 2**40 + 5, 2**64 - 1], np.uint64)
     assert (gray_rank(ranks ^ (ranks >> np.uint64(1))) == ranks).all()
