@@ -132,7 +132,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the plain ones, and all spans."""
+    """The secrets in each document: counts and a digest of the plain ones, and all spans.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
+    rules = [rule._replace(whole_match=True) for rule in DEFAULT_RULES]
     plain = F.filter("findings", lambda finding: F.size(finding["encodings"]) == 0)
 
     def count(kind: str) -> Column:
@@ -142,9 +146,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
-        *[count(rule.kind) for rule in DEFAULT_RULES],
+        *[count(rule.kind) for rule in rules],
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )

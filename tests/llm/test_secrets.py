@@ -37,14 +37,14 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, group=2):
     patterns = [
         r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)",
         "()(AKIA[A-Z0-9]+)",
         "()([0-9a-f]+)",
     ]
     spans = [
-        (match.start(2), rank, match.end(2))
+        (match.start(group), rank, match.end(group))
         for rank, (pattern, least) in enumerate(zip(patterns, [6, 20, 24]))
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= least
@@ -60,16 +60,28 @@ def test_plain_secrets_are_found_by_their_rules(spark, tmp_path):
     rows.append((500, WRAPPERS["gzip"](ASSIGNMENT)))
     expected = []
     for doc_id, text in rows:
-        listed = ",".join(plain_spans(text))
+        listed = ",".join(plain_spans(text, group=0))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     found = queries.secret_spans(spark, save(tmp_path, documents=documents(spark, rows))).collect()
     assert in_any_order(row[:5] for row in found) == in_any_order(expected)
     spans = {row.doc_id: row.spans for row in found}
-    assert all(set(plain_spans(text)) <= set(spans[n].split(",")) for n, text in rows)
+    assert all(set(plain_spans(text, group=0)) <= set(spans[n].split(",")) for n, text in rows)
     assert spans[500].startswith("assign:0:") and spans[900] == spans[906] == ""
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f'é token = "{HEX_KEY}"'), (2, "password = short"), (3, "a token%3Dabcdef")]
+    found = queries.secret_spans(spark, save(tmp_path, documents=documents(spark, rows)))
+    both = "assign:2:43,hex:11:43"
+    of_both, of_none = (hashlib.sha256(listed.encode()).hexdigest() for listed in (both, ""))
+    assert in_any_order(found.collect()) == [
+        (1, 1, 0, 1, of_both, both),
+        (2, 0, 0, 0, of_none, ""),
+        (3, 0, 0, 0, of_none, "assign:2:16"),
+    ]
+
+
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_secrets_are_found_under_any_layers(depth):
     for names in list(permutations(WRAPPERS, depth))[:: depth**2 // 2 or 1]:
