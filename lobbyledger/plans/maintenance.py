@@ -69,7 +69,7 @@ class FilingStore:
     def merge(self, filings: DataFrame, source: str = "filings") -> Merge:
         """Insert or replace each UUID's first row. ``source`` names what ``ingest_seq`` counts."""
         number = self.table.changes.next_batch()
-        incoming = materialize_table(ingest.dedup_filings(ingest.identified(filings)))
+        incoming = materialize_table(ingest.dedup_filings(ingest.identified(filings)), "zstd")
         aside = filings.where(F.isnull("filing_uuid")).withColumn("source", F.lit(source))
         # The keyed table goes last, because its batch is what marks the merge as done.
         _upsert_changes(self.unidentified, materialize_table(aside.distinct()), number)

@@ -60,13 +60,19 @@ class BucketedTable:
         return self._latest(changed).union(settled.select(self.columns))
 
     def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows with one of the ``keys``. No other bucket than theirs is opened."""
+        """The rows with one of the ``keys``. No other bucket than theirs is opened.
+
+        A Bloom filter of the keys holds back nearly all other rows of those buckets, so what is
+        shuffled grows with the keys, not with the table.
+        """
         versions, batches = self._versions(before)
         if not batches:
             return versions.select(self.columns)
         touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
         nearby = versions.where(F.col("bucket").isin(touched))
-        found = nearby.join(keys.select(self.key), self.key, "left_semi")
+        wanted = BloomFilter.of_hashes(keys.select(F.xxhash64(self.key)).distinct())
+        likely, _ = sift(nearby, self.key, wanted)
+        found = likely.join(keys.select(self.key), self.key, "left_semi")
         return self._latest(found) if len(batches) > 1 else found.select(self.columns)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:

@@ -56,3 +56,11 @@ def test_only_the_needed_years_and_buckets_are_opened(spark, open_table, out_dir
     # The changed and the settled rows are each read from the year's five old files and its new one.
     assert measure(table.read().where("year = 2021"), "numFiles") == 2 * (5 + 1)
     assert measure(table.read(), "shuffleRecordsWritten") < 5
+
+
+def test_a_lookup_does_not_shuffle_the_rest_of_its_buckets(spark, open_table, spread_out):
+    table = open_table(n_buckets=2)
+    table.upsert(spark.range(5000).selectExpr("string(id) uuid", "2020 year", "'old' text"), 0)
+    found = table.find(spark.range(4900, 5100).selectExpr("string(id) AS uuid"))
+    assert tuples(found) == [(str(n), 2020, "old") for n in range(4900, 5000)]
+    assert measure(found, "shuffleRecordsWritten") < 500
