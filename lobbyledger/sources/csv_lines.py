@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -27,9 +28,11 @@ from lobbyledger.staging import materialize_table
 
 Batches = Iterator[pa.RecordBatch]
 
-# A task cuts this much at a time. A longer split, such as a compressed file, counts as several.
-MAX_SPLIT_BYTES = 64 << 20
-# The offsets of this many splits, over 100 TB of files, take about 100 MB as a broadcast.
+# A task cuts this much at a time, in some ten times the memory. A longer split counts as several.
+MAX_SPLIT_BYTES = 4 << 20
+# What a line counts besides its text, so that a run of empty lines is bounded too.
+_LINE_BYTES = 8
+# The offsets of this many splits, some 8 TB of files, take about 100 MB as a broadcast.
 _MAX_SPLITS_SENT = 2_000_000
 
 # A field is wholly quoted with inner quotes doubled, or free of commas, quotes and line breaks.
@@ -101,12 +104,17 @@ def _read_headers(lines: DataFrame, required: Sequence[str]) -> dict[str, tuple[
 
 
 def _bounded(portions: Iterator[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
-    held = []
-    for portion in filter(len, portions):
-        held.append(portion)
-        if sum(part.nbytes for part in held) >= max_bytes:
-            yield pa.concat_arrays(held)
-            held = []
+    """The same lines in runs of at most ``max_bytes`` and one line, however they arrive."""
+    held, room = [], max_bytes
+    for portion in portions:
+        while len(portion):
+            ends = np.cumsum(pc.binary_length(portion).to_numpy() + _LINE_BYTES)
+            n_lines = min(int(np.searchsorted(ends, room)) + 1, len(portion))
+            held.append(portion[:n_lines])
+            portion, room = portion[n_lines:], room - ends[n_lines - 1]
+            if room <= 0:
+                lines, held, room = pa.concat_arrays(held), [], max_bytes
+                yield lines
     if held:
         yield pa.concat_arrays(held)
 

@@ -8,11 +8,12 @@ import gzip
 import itertools
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from lobbyledger.sources import csv_splits
+from lobbyledger.sources import csv_lines, csv_splits
 from lobbyledger.sources.csv_lines import read_fields
 from lobbyledger.sources.csv_splits import cut_split, settle
 from tests.plans import inputs_of, measure
@@ -123,6 +124,19 @@ def test_the_last_line_of_a_long_field_still_decides(late_line):
     assert records.to_pylist() == read_in_one_go(lines)
 
 
+@pytest.mark.parametrize("n_portions", [1, 40])
+def test_a_long_split_is_cut_in_little_memory(n_portions):
+    record = ['x,"' + "word, " * 60, "word, " * 60 + '"']
+    portion = pa.array(record * (80_000 // n_portions), pa.binary())
+    tracemalloc.start()
+    runs = csv_lines._bounded(iter([portion] * n_portions), csv_lines.MAX_SPLIT_BYTES)
+    summaries = [cut_split(lines, len(NAMES)).summary for lines in runs]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(split.n_records for split in settle(summaries, len(NAMES))) == 80_000
+    assert peak < 32 << 20
+
+
 def test_files_without_records_give_none(spark, tmp_path):
     assert read_fields(spark, str(tmp_path), NAMES).collect() == []
     (tmp_path / "pull.csv").write_text("a,b\n")
