@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_BYTES = 6 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -136,6 +137,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a block hand rows to Python `BLOCK_BYTES` at a time, or one longer row.
+
+    An executor holds each batch several times over outside its heap, and idle workers keep theirs.
+    """
+    return setting(spark, _BATCH_BYTES, BLOCK_BYTES)
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read that."""
     with releasing_shuffles(rows.sparkSession):

@@ -16,6 +16,7 @@ from lobbyledger.llm.decontamination import measure_contamination
 from lobbyledger.llm.embeddings import link_near_duplicates
 from lobbyledger.llm.extraction import extract_text
 from lobbyledger.llm.filter_orders import audit_orders, find_failures
+from lobbyledger.llm.frames import small_batches, store
 from lobbyledger.llm.inverted_index import InvertedIndex
 from lobbyledger.llm.language import Identified, identify_languages
 from lobbyledger.llm.packing import pack_documents
@@ -186,7 +187,9 @@ def word_token_digests(
         "ids",
     )
     decoded = decode_documents(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    # The digests are small. Storing them lets the long lists of ids pass in batches of known size.
+    with small_batches(spark):
+        return store(decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text"))
 
 
 def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

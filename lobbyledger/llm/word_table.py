@@ -25,7 +25,14 @@ from tokenizers import Tokenizer
 
 from lobbyledger.llm import arrays
 from lobbyledger.llm.arrays import as_numpy, binary_array, bounds_of, flat_bytes, list_array
-from lobbyledger.llm.frames import Batches, broadcast, ids_and_texts, map_batches, store
+from lobbyledger.llm.frames import (
+    Batches,
+    broadcast,
+    ids_and_texts,
+    map_batches,
+    small_batches,
+    store,
+)
 from lobbyledger.llm.tokenizing import token_bytes
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.staging import release
@@ -201,7 +208,8 @@ def encode_documents(
         partial(_outline, frequent_words=frequent_words),
         "doc_id long, numbers binary, rare_words array<string>",
     )
-    outlines = store(outlines.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(spark):
+        outlines = store(outlines.withColumn("row", F.monotonically_increasing_id()))
 
     gaps = outlines.select("row", F.posexplode("rare_words").alias("position", "word"))
     # Storing each step lets its shuffle files and its input go before the next one adds its own.

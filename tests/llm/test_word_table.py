@@ -6,14 +6,14 @@ import sys
 import pytest
 from tokenizers import Tokenizer
 
-from lobbyledger.llm import queries
+from lobbyledger.llm import frames, queries, word_table
 from lobbyledger.llm.word_table import (
     WordTokenizer,
     build_word_table,
     decode_documents,
     encode_documents,
 )
-from tests.llm.corpora import documents, in_any_order, odd_rows, prose
+from tests.llm.corpora import documents, in_any_order, odd_rows, prose, save
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,24 @@ def test_a_document_longer_than_a_batch_comes_back_whole(spark, tokenizer):
     assert in_any_order(decoded.collect()) == in_any_order(rows)
 
 
+def test_long_documents_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def map_small_batches(rows, step, schema):
+        def checked(batch):
+            if batch.nbytes > 100_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return frames.map_batches(rows, lambda batches: step(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frames, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(word_table, "map_batches", map_small_batches)
+    corpus = documents(spark, [(n, "one two " * 500) for n in range(200)], partitions=1)
+    earlier = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = queries.word_token_digests(spark, save(tmp_path, documents=corpus))
+    assert [row.n_tokens for row in found.collect()] == [1000] * 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == earlier
+
+
 def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, tokenizer, library, spread_out):
     every_id = list(range(library.get_vocab_size() + 5))
     lists = [every_id, [], None, [None, 5, -1], [5], [5]]
