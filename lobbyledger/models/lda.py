@@ -1,0 +1,180 @@
+"""Latent Dirichlet allocation by variational Bayes, for texts given as lists of ``buckets``.
+
+Spark's own ``LDA`` infers one text at a time, and for short texts that is mostly overhead. Here a
+task infers many at once, and equal neighbours only once. Spark sums their counts by bucket.
+
+The steps, the priors and the random draws are those of Spark's online ``LDA`` with a
+``subsamplingRate`` of 1 and a fixed ``docConcentration``. For the same seed and partitions both
+give the same model, up to rounding.
+"""
+
+import json
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lobbyledger.session import send_code_with_tasks
+
+Batches = Iterator[pa.RecordBatch]
+
+# An update is as large as the corpus, so it may replace the model instead of nudging it.
+_DECAY = 0.01
+# A text is settled once its weights move by no more than this on average.
+_TOLERANCE = 1e-3
+# Spark scores texts from this seed, whichever one the model was learned with.
+_SCORING_SEED = 1_421_925_485
+# Words times themes that are inferred together: few enough to stay in a processor's cache.
+_CELLS_AT_A_TIME = 1 << 18
+_DIGAMMA_SERIES = [3617 / 8160, -1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12]
+
+
+def _random_start(spark: SparkSession, seeds: list[int], size: int) -> np.ndarray:
+    """For each seed, ``size`` weights near 1, from the generator that Spark's ``LDA`` uses."""
+    distributions = spark._jvm.breeze.stats.distributions
+    gamma, basis = distributions.Gamma, distributions.RandBasis
+    twister = spark._jvm.org.apache.commons.math3.random.MersenneTwister
+    rows = []
+    for seed in seeds:
+        # A small seed would reach the JVM as an int, and start another sequence than the long.
+        halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+        halves[0], halves[1] = np.array([seed], ">i8").view(">i4").tolist()
+        drawn = gamma(100.0, 0.01, basis(twister(halves))).sample(size)
+        rows.append(json.loads(drawn.mkString("[", ",", "]")))
+    return np.array(rows)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By the asymptotic series at ``x + 6``, and six steps back from there, taken in pairs."""
+    shifted, pair = x + 6, x * (x + 5)
+    inverse = 1 / shifted
+    square, series = inverse * inverse, np.zeros_like(x)
+    for coefficient in _DIGAMMA_SERIES:
+        series += coefficient
+        series *= square
+    series -= 0.5 * inverse
+    series -= (2 * x + 5) * (1 / pair + 1 / (pair + 4) + 1 / (pair + 6))
+    return shifted * np.exp(series)
+
+
+def _affinities(model: np.ndarray) -> np.ndarray:
+    """How well each bucket fits each theme. A last row of zeros stands for no word."""
+    affinities = _exp_digamma(model) / _exp_digamma(model.sum(axis=0))
+    return np.pad(affinities, [(0, 1), (0, 0)])
+
+
+def _explain(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factors by theme and by word that turn the affinities of ``words`` into shares of themes."""
+    by_theme = _exp_digamma(weights)
+    return by_theme, 1 / (np.einsum("twk,tk->tw", words, by_theme) + 1e-100)
+
+
+def _settle(words: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The theme weights of texts, from their affinities by text, word and theme."""
+    n_texts, _, n_themes = words.shape
+    weights, settled = np.tile(start, (n_texts, 1)), np.empty((n_texts, n_themes))
+    places, is_moving = np.arange(n_texts), np.ones(n_texts, bool)
+    while len(places):
+        by_theme, by_word = _explain(words, weights)
+        earlier, weights = weights, by_theme * (by_word[:, None] @ words)[:, 0] + 1 / n_themes
+        moves_on = is_moving & (np.abs(weights - earlier).sum(axis=1) > _TOLERANCE * n_themes)
+        stopped, is_moving = np.flatnonzero(is_moving != moves_on), moves_on
+        settled[places[stopped]] = weights[stopped]
+        # Taking the settled texts out copies all others, so it waits until that pays.
+        if np.count_nonzero(is_moving) < 0.8 * len(places):
+            words, weights, places, is_moving = (
+                values[is_moving] for values in (words, weights, places, is_moving)
+            )
+    return settled
+
+
+def _blocks(lists: pa.ListArray, n_themes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts of like length: their rows, their distinct lists padded with -1, and which is whose."""
+    bounds, buckets = lists.offsets.to_numpy(), np.append(lists.values.to_numpy(), -1)
+    sizes = np.diff(bounds)
+    left = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
+    while len(left):
+        places = np.arange(sizes[left[0]])
+        rows, left = np.split(left, [_CELLS_AT_A_TIME // (len(places) * n_themes) + 1])
+        padded = buckets[np.where(places < sizes[rows, None], bounds[rows, None] + places, -1)]
+        is_new = np.append(True, (padded[1:] != padded[:-1]).any(axis=1))
+        yield rows, padded[is_new], np.cumsum(is_new) - 1
+
+
+def _count_words(batches: Batches, shared: Broadcast) -> Batches:
+    affinities, starts = shared.value
+    start, counts = starts[TaskContext.get().partitionId()], np.zeros_like(affinities)
+    for batch in batches:
+        for _, buckets, owners in _blocks(batch["buckets"], len(start)):
+            words = affinities[buckets]
+            by_theme, by_word = _explain(words, _settle(words, start))
+            by_word *= np.bincount(owners)[:, None]
+            for theme, factors in enumerate(by_theme.T):
+                np.add.at(counts[:, theme], buckets.ravel(), (by_word * factors[:, None]).ravel())
+    counts *= affinities
+    used = np.flatnonzero(counts.any(axis=1))
+    columns = {f"theme_{n}": column for n, column in enumerate(counts[used].T)}
+    yield pa.record_batch({"bucket": used, **columns})
+
+
+def _expected_counts(texts: DataFrame, model: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often ``texts`` use each bucket for each theme, as ``model`` sees them."""
+    shared = texts.sparkSession.sparkContext.broadcast((_affinities(model), starts))
+    names = [f"theme_{n}" for n in range(model.shape[1])]
+    schema = ", ".join(["bucket long", *(f"{name} double" for name in names)])
+    by_task = texts.mapInArrow(partial(_count_words, shared=shared), schema)
+    buckets, *sums = by_task.groupBy("bucket").sum(*names).toArrow().columns
+    shared.destroy()
+    counts = np.zeros_like(model)
+    counts[buckets.to_numpy()] = np.column_stack(sums)
+    return counts
+
+
+def fit(texts: DataFrame, n_buckets: int, n_themes: int, n_passes: int, seed: int) -> np.ndarray:
+    """The weight of each bucket in each theme. ``texts`` are read in every pass; store them first.
+
+    A pass resamples all texts with replacement, at their full number. Only the model and its
+    updates pass through the driver.
+    """
+    send_code_with_tasks()
+    spark, n_partitions = texts.sparkSession, texts.rdd.getNumPartitions()
+    chance = spark._jvm.java.util.Random(seed)
+    drawn = _random_start(spark, [chance.nextLong()], n_themes * n_buckets)
+    model, n_updates = drawn.reshape(n_themes, n_buckets).T.copy(), 0
+    for _ in range(n_passes):
+        resampled = texts.select("buckets").sample(True, 1.0, chance.nextLong())
+        if resampled.isEmpty():
+            continue
+        first_seed, n_updates = chance.nextLong(), n_updates + 1
+        starts = _random_start(spark, [first_seed + n for n in range(n_partitions)], n_themes)
+        counts = _expected_counts(resampled, model, starts)
+        if counts.any():
+            step = (1 + n_updates) ** -_DECAY
+            model = (1 - step) * model + step * (counts + 1 / n_themes)
+    return model
+
+
+def _add_mixes(batches: Batches, shared: Broadcast) -> Batches:
+    affinities, (start,) = shared.value
+    for batch in batches:
+        mixes = np.zeros((len(batch), len(start)))
+        for rows, buckets, owners in _blocks(batch["buckets"], len(start)):
+            weights = _settle(affinities[buckets], start)
+            mixes[rows] = (weights / weights.sum(axis=1, keepdims=True))[owners]
+        bounds = np.arange(len(batch) + 1) * len(start)
+        lists = pa.ListArray.from_arrays(bounds, mixes.ravel(), mask=pa.array(~mixes.any(axis=1)))
+        yield batch.drop_columns("buckets").append_column("mix", lists)
+
+
+def with_mixes(texts: DataFrame, model: np.ndarray) -> DataFrame:
+    """Replace ``buckets`` by ``mix``, the share of each theme; null for a text without any."""
+    send_code_with_tasks()
+    spark = texts.sparkSession
+    starts = _random_start(spark, [_SCORING_SEED], model.shape[1])
+    shared = spark.sparkContext.broadcast((_affinities(model), starts))
+    schema = texts.drop("buckets").withColumn("mix", F.lit(None).cast("array<double>")).schema
+    return texts.mapInArrow(partial(_add_mixes, shared=shared), schema)

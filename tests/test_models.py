@@ -6,10 +6,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
-from lobbyledger.models import agendas, engagements, forecast, labels, outreach, themes
+from lobbyledger.functions.vectors import sparse_vector
+from lobbyledger.models import agendas, engagements, forecast, labels, lda, outreach, themes
 from lobbyledger.queries import estimates, models
 from lobbyledger.sources.tables import Tables
 from tests import rows
@@ -290,6 +293,29 @@ def test_every_text_gets_a_theme_however_large_the_vocabulary(spark):
     assert sum(row.n_filings for row in found) == len(filings)
 
 
+def test_texts_inferred_together_give_the_model_and_mixes_of_sparks_lda(spark):
+    chance = random.Random(0)
+    lists = [sorted(chance.sample(range(40), chance.randrange(9))) for _ in range(200)]
+    texts = spark.createDataFrame(list(enumerate(sorted(lists))), "n int, buckets array<int>")
+    texts = texts.localCheckpoint()
+    ones = F.array_repeat(F.lit(1.0), F.size("buckets"))
+    vectors = texts.withColumn("features", sparse_vector(40, F.col("buckets"), ones))
+    learning = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
+    expected = LDA(k=4, seed=7, maxIter=3, optimizeDocConcentration=False, **learning).fit(vectors)
+
+    model = lda.fit(texts, n_buckets=40, n_themes=4, n_passes=3, seed=7)
+    assert np.allclose(model, expected.topicsMatrix().toArray(), rtol=1e-7, atol=0)
+    mixes = dict(lda.with_mixes(texts, model).collect())
+    for row in expected.transform(vectors).collect():
+        assert mixes[row.n] == (pytest.approx(list(row.topicDistribution)) if row.buckets else None)
+
+
+def test_equal_neighbours_are_inferred_once():
+    ((rows, buckets, owners),) = lda._blocks(pa.array([[5], [1, 2], [1, 2], [], [1, 3]]), 20)
+    assert buckets.tolist() == [[1, 2], [1, 3], [5, -1]]
+    assert dict(zip(rows, owners)) == {1: 0, 2: 0, 4: 1, 0: 2}
+
+
 def test_planted_themes_are_found_and_followed_over_the_years(spark):
     vocabularies = {
         2020: "tariff quota steel customs import export border duty".split(),
