@@ -1,13 +1,14 @@
 """Discovering what filings are about, beyond the hand-kept topics."""
 
-import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyledger.functions.numbers import ratio, total
 from lobbyledger.functions.text import lower_words, non_empty
-from lobbyledger.models import lda
+from lobbyledger.functions.vectors import sparse_vector
 from lobbyledger.operators.joins import skew_join
 from lobbyledger.operators.ranking import running_sums
 from lobbyledger.staging import materialize, spread
@@ -28,22 +29,22 @@ def _telling_words(texts: DataFrame, max_texts: float, n_buckets: int) -> DataFr
     return hashed.join(numbers, "hash").select("word", "count", bucket)
 
 
-def _with_buckets(texts: DataFrame, telling: DataFrame) -> DataFrame:
+def _with_features(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    n_buckets = telling.agg(F.max("bucket")).first()[0] + 1
     used = skew_join(texts.select("text_no", F.explode("words").alias("word")), telling, "word")
     listed = used.groupBy("text_no").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     buckets = F.coalesce("buckets", F.array())
+    features = sparse_vector(n_buckets, buckets, F.array_repeat(F.lit(1.0), F.size(buckets)))
     # Random starts are drawn per partition, so the layout is made to depend on the texts alone.
     laid_out = spread(texts.join(listed, "text_no", "left"), "words")
     in_order = laid_out.sortWithinPartitions("words", "year")
-    return in_order.select("year", "n_filings", "usd", buckets.alias("buckets"))
+    return in_order.select("year", "n_filings", "usd", features.alias("features"))
 
 
-def _top_words(model: np.ndarray, telling: DataFrame) -> DataFrame:
+def _top_words(model: LDAModel, telling: DataFrame) -> DataFrame:
     """Each theme's heaviest buckets, each named by the commonest word in it."""
-    ranked = np.argsort(-model, axis=0, kind="stable")[:_WORDS_PER_THEME]
-    heaviest = telling.sparkSession.createDataFrame(
-        [(theme, place, int(bucket)) for (place, theme), bucket in np.ndenumerate(ranked)],
-        "theme int, place int, bucket int",
+    heaviest = model.describeTopics(_WORDS_PER_THEME).select(
+        F.col("topic").alias("theme"), F.posexplode("termIndices").alias("place", "bucket")
     )
     commonest = F.max_by("word", F.struct("count", "word")).alias("word")
     named = telling.join(heaviest, "bucket").groupBy("theme", "place").agg(commonest)
@@ -60,7 +61,7 @@ def discover_themes(
 ) -> DataFrame:
     """Learn themes from the issue texts by LDA, and give each theme's spend per year.
 
-    Every pass draws on all texts, with all of their telling words. Those are hashed into at most
+    Every text takes part in every pass, with all of its telling words. They are hashed into at most
     ``n_buckets`` features, which bounds the model for any vocabulary. Words in more than
     ``max_word_share`` of the texts are taken for boilerplate.
 
@@ -80,19 +81,27 @@ def discover_themes(
         scored = texts.withColumn("mix", F.lit(None).cast("array<double>"))
         names = telling.select(F.col("bucket").alias("theme"), F.col("word").alias("top_words"))
     else:
-        counted = materialize(_with_buckets(texts, telling))
-        n_used = telling.agg(F.max("bucket")).first()[0] + 1
-        model = lda.fit(counted, n_used, n_themes, _PASSES, seed)
-        scored = lda.with_mixes(counted, model)
+        counted = materialize(_with_features(texts, telling))
+        model = LDA(
+            k=n_themes,
+            seed=seed,
+            maxIter=_PASSES,
+            subsamplingRate=1.0,
+            # An update sees all texts, so it may replace the model instead of nudging it.
+            learningOffset=1.0,
+            learningDecay=0.01,
+            optimizeDocConcentration=False,
+        ).fit(counted)
+        mix = vector_to_array("topicDistribution")
+        scored = model.transform(counted).withColumn("mix", F.when(F.array_max(mix) > 0, mix))
         names = _top_words(model, telling)
 
     main_theme = F.array_position("mix", F.array_max("mix")) - 1
     sums = (
-        scored.withColumn("main_theme", main_theme)
-        .select("*", F.posexplode_outer("mix").alias("theme", "share"))
+        scored.select("*", F.posexplode_outer("mix").alias("theme", "share"))
         .groupBy("theme", "year")
         .agg(
-            total("n_filings", F.col("theme").eqNullSafe(F.col("main_theme"))).alias("n_filings"),
+            total("n_filings", F.col("theme").eqNullSafe(main_theme)).alias("n_filings"),
             F.sum(F.col("usd") * F.coalesce("share", F.lit(1.0))).alias("spend_usd"),
         )
     )
