upsert_filings: stop re-reading a merge's input

Symptom: A merge evaluated its input four times. For an archive, each pass parsed it and joined the aliases again.
Evidence: On 607,178 filings and 296,940 archive rows, the query read 6,363,389 rows in 23 scans and 48 stages; the archive alone was scanned four times.
Fix: Flatten and label an archive once. Pick up rows without a UUID in the pass that finds repeated ones, write a first merge without a scratch copy, and skip the semi join that the upsert's own join repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 919 s, shuffle 3.32 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.82 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 177 -> 176 MB; at 6 GB of input CPU 3137 -> 2775 s, shuffle 24.23 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 24.66 -> 16.24 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1021 -> 932 s, shuffle 3.25 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.70 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 177 -> 176 MB.

@@ -70,6 +70,6 @@ class BloomFilter:
 
 
 def sift(rows: DataFrame, key: str, members: BloomFilter | None) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be a member, and the rest. Without a filter, any key may be one."""
-    is_suspect = F.lit(True) if members is None else members.might_hold(key)
+    """The rows whose key is null or may be a member, and the rest. Without a filter, any may be."""
+    is_suspect = F.lit(True) if members is None else F.isnull(key) | members.might_hold(key)
     return rows.where(is_suspect), rows.where(~is_suspect)

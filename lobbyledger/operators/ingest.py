@@ -1,5 +1,6 @@
 """From nested filings, as the source publishes them, to the flat filing table."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from lobbyledger.operators.entities import resolve_entities
 from lobbyledger.operators.filters import filter_years
 from lobbyledger.operators.joins import is_tiny
 from lobbyledger.operators.ranking import first_per_key
+from lobbyledger.staging import materialize_table
 
 # What the filing table keeps of a filing's text and of its contacts.
 MAX_ISSUE_CHARS = 600
@@ -81,8 +83,24 @@ def delivered_once(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+def _first_per_uuid(
+    filings: DataFrame, order_by: ColumnOrName, set_aside: Callable[[DataFrame], None] | None
+) -> DataFrame:
+    if set_aside is None:
+        return first_per_key(filings, ["filing_uuid"], order_by)
+    # A row without a UUID is its own key, so only its exact copies are dropped.
+    no_uuid = F.isnull("filing_uuid")
+    keyed = filings.withColumn("_row", F.when(no_uuid, F.struct(*filings.columns)))
+    firsts = materialize_table(first_per_key(keyed, ["filing_uuid", "_row"], order_by), "zstd")
+    set_aside(firsts.where(no_uuid).select("_row.*"))
+    return identified(firsts).drop("_row")
+
+
 def dedup_filings(
-    filings: DataFrame, order_by: ColumnOrName = "ingest_seq", source: DataFrame | None = None
+    filings: DataFrame,
+    order_by: ColumnOrName = "ingest_seq",
+    source: DataFrame | None = None,
+    set_aside: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Keep the first row of each UUID across all companies; rows without one count as one UUID.
 
@@ -90,12 +108,15 @@ def dedup_filings(
     claims are shuffled. ``source`` may be a table that is cheaper for that pass, from which the
     filings were derived. If it is tiny, shuffling all costs less than planning them twice.
     ``filings`` must give the same rows each time that it is read.
+
+    If ``set_aside`` is given, it is called with the distinct rows that have no UUID, and they are
+    left out of the result. They are found in the same pass as the repeated UUIDs.
     """
     if source is not None and is_tiny(source):
-        return first_per_key(filings, ["filing_uuid"], order_by)
+        return _first_per_uuid(filings, order_by, set_aside)
     repeated = BloomFilter.of_repeated(filings if source is None else source, "filing_uuid")
     suspects, unique = sift(filings, "filing_uuid", repeated)
-    return first_per_key(suspects, ["filing_uuid"], order_by).union(unique)
+    return _first_per_uuid(suspects, order_by, set_aside).union(unique)
 
 
 def identified(filings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from lobbyledger.sinks.batches import UpsertTable
 from lobbyledger.sinks.buckets import DEFAULT_BUCKETS, BucketedTable
 from lobbyledger.sinks.files import replace_filing_year, write_filing_table, write_parquet
 from lobbyledger.sources.tables import read_filing_table
-from lobbyledger.staging import materialize_table
+from lobbyledger.staging import materialize_table, release
 
 # A merge calls a filing updated if one of these has changed.
 COMPARED = ["company", "filing_year", "filing_period", "lobbying_spend"]
@@ -69,10 +69,17 @@ class FilingStore:
     def merge(self, filings: DataFrame, source: str = "filings") -> Merge:
         """Insert or replace each UUID's first row. ``source`` names what ``ingest_seq`` counts."""
         number = self.table.changes.next_batch()
-        incoming = materialize_table(ingest.dedup_filings(ingest.identified(filings)), "zstd")
-        aside = filings.where(F.isnull("filing_uuid")).withColumn("source", F.lit(source))
+
+        def set_aside(rows: DataFrame) -> None:
+            _upsert_changes(self.unidentified, rows.withColumn("source", F.lit(source)), number)
+
         # The keyed table goes last, because its batch is what marks the merge as done.
-        _upsert_changes(self.unidentified, materialize_table(aside.distinct()), number)
+        firsts = ingest.dedup_filings(filings, set_aside=set_aside).select(self.table.columns)
+        if number == 0:
+            # An empty table reads the rows once and stores them all, so they need no scratch copy.
+            self.table.upsert(firsts, number)
+            return Merge(number, self.read())
+        incoming = materialize_table(firsts, "zstd")
         self.table.upsert(incoming, number)
         return Merge(number, incoming)
 
@@ -84,7 +91,11 @@ class FilingStore:
         source: str = "archive",
     ) -> Merge:
         paid = ingest.paid_filings(raw, aliases, study.years)
-        return self.merge(ingest.as_filing_table(paid), source)
+        # A merge makes several passes, and each would parse and label the archive again.
+        flat = materialize_table(ingest.as_filing_table(paid), "zstd")
+        merge = self.merge(flat, source)
+        release(flat)
+        return merge
 
     def outcome(self, merge: Merge) -> DataFrame:
         """Every UUID's `COMPARED` values after a merge, and the ``action`` the merge took on it."""

@@ -59,11 +59,12 @@ class BucketedTable:
         changed, settled = sift(versions, self.key, BloomFilter.of_hashes(later_keys.distinct()))
         return self._latest(changed).union(settled.select(self.columns))
 
-    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def find(self, keys: DataFrame, before: int | None = None, exact: bool = True) -> DataFrame:
         """The rows with one of the ``keys``. No other bucket than theirs is opened.
 
         A Bloom filter of the keys holds back nearly all other rows of those buckets, so what is
-        shuffled grows with the keys, not with the table.
+        shuffled grows with the keys, not with the table. A caller that joins the rows to the keys
+        anyway can turn ``exact`` off; the few others then stay in, which saves a join.
         """
         versions, batches = self._versions(before)
         if not batches:
@@ -71,8 +72,9 @@ class BucketedTable:
         touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
         nearby = versions.where(F.col("bucket").isin(touched))
         wanted = BloomFilter.of_hashes(keys.select(F.xxhash64(self.key)).distinct())
-        likely, _ = sift(nearby, self.key, wanted)
-        found = likely.join(keys.select(self.key), self.key, "left_semi")
+        found, _ = sift(nearby, self.key, wanted)
+        if exact or wanted is None:
+            found = found.join(keys.select(self.key), self.key, "left_semi")
         return self._latest(found) if len(batches) > 1 else found.select(self.columns)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -80,7 +82,7 @@ class BucketedTable:
         changes = rows.select(*self.columns, F.lit(False).alias("is_tombstone"))
         if self.changes.batches(before=batch):
             old, new = F.col("_old"), F.struct(*self.columns)
-            stored = self.find(rows, before=batch).select(self.key, new.alias("_old"))
+            stored = self.find(rows, before=batch, exact=False).select(self.key, new.alias("_old"))
             has_moved = ~old[self.divided_by].eqNullSafe(F.col(self.divided_by))
             written = F.array(
                 F.when(~old.eqNullSafe(new), new.withField("is_tombstone", F.lit(False))),

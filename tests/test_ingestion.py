@@ -1,5 +1,6 @@
 """What the loading and maintenance jobs leave on disk, also after reruns and stops."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -184,6 +185,43 @@ def test_merging_is_idempotent_and_survives_a_stop(spark, aliases, out_dir):
             assert table.changes.read_batches([again.number]).count() == 0
 
 
+def test_a_merge_does_not_read_its_input_over_and_over(spark, tables, out_dir, stored_plans):
+    def scans_of(column):
+        return len(re.findall(rf"ReadSchema: .*\b{column}:", "\n".join(stored_plans)))
+
+    store = maintenance.FilingStore(spark, out_dir)
+    store.merge(tables.filings)
+    # Whole rows are read twice: those with a repeated or missing UUID, and then the rest.
+    assert "\n".join(stored_plans).count("filings.parquet]") == 2
+    stored_plans.clear()
+    store.merge_archive(tables.raw_filings, tables.aliases)
+    assert scans_of("lobbying_activities") == scans_of("alias_rank") == 1
+    assert "LeftSemi" not in stored_plans[-1]
+
+
+@pytest.mark.parametrize("n_unidentified", [0, 1, 3])
+def test_merges_set_aside_each_row_without_a_uuid(spark, out_dir, n_unidentified):
+    unnamed = [filing("Anon", usd=None, ingest_seq=10 + n) for n in range(n_unidentified)]
+    named = [filing(company, filing_uuid=uuid) for company, uuid in ("Aa", "Ba", "Cb")]
+    filings = frame(spark, "filings", [*named, filing(None, None, filing_uuid=""), *unnamed])
+    store = maintenance.FilingStore(spark, out_dir)
+    first = store.merge(filings, "once")
+    second = store.merge(filings.union(filings), "twice")
+    for merge, action in [(first, "inserted"), (second, "unchanged")]:
+        outcome = tuples(store.outcome(merge), "filing_uuid", "company", "action")
+        assert outcome == [("", None, action), ("a", "A", action), ("b", "C", action)]
+    expected = [(name, row["ingest_seq"], "Anon") for name in ("once", "twice") for row in unnamed]
+    assert tuples(store.unidentified.read(), "source", "ingest_seq", "company") == expected
+
+
+def test_merging_nothing_changes_nothing(spark, aliases, out_dir):
+    store = maintenance.FilingStore(spark, out_dir)
+    assert tuples(store.outcome(store.merge(frame(spark, "filings", [])))) == []
+    archive = frame(spark, "raw_filings", [])
+    assert tuples(store.outcome(store.merge_archive(archive, aliases))) == []
+    assert tuples(store.read()) == tuples(store.unidentified.read()) == []
+
+
 def test_relabelling_changes_only_companies_and_only_once(spark, tmp_path, out_dir):
     listings = rows.aliases(("Acme", "ACME INC"), ("Zed", "ACME INC"), ("Acme", "ACME INC"))
     edited = frame(spark, "company_aliases", listings)
