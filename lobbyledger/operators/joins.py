stream_page_ingest: shuffle only filings that may repeat

Symptom: Every filing was shuffled with its texts just to drop the few repeats. An alias list too long to broadcast was also shuffled 32 times over.
Evidence: On 390,863 responses, deduplication wrote 34 of the query's 37 shuffle MB. On ten times that, run locally, it wrote 378 of 1,020 MB and the alias copies 367.
Fix: Put the UUIDs that repeat, in the batch or from earlier ones, into a Bloom filter of at most 32 MB and let other rows pass unshuffled. Join a long alias list once and let adaptive execution split hot names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 586 s, shuffle 1.42 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 203 -> 879 MB; at 6 GB of input CPU 1753 -> 1432 s, shuffle 8.35 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.95 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 203 -> 294 MB; with hot keys, at 1 GB of input CPU 631 -> 629 s, shuffle 1.42 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 237 -> 879 MB.

@@ -8,6 +8,13 @@ from lobbyledger.staging import materialize_table, spread
 # A lookup table of this many names takes some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 200_000
 
+# With all of these on, as they are by default, Spark splits hot join keys in a stateless stream.
+_STREAM_SKEW_SETTINGS = [
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.streaming.stateless.enabled",
+]
+
 
 def broadcasts_allowed(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -78,14 +85,19 @@ def stream_lookup(
     salt_by: str,
     lanes: int = 32,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    stateless: bool = False,
 ) -> DataFrame:
-    """An inner join for stateful streams, which run without adaptive execution.
+    """An inner join for streams, which get adaptive execution only if they are ``stateless``.
 
-    A small ``lookup`` is broadcast. A larger one is copied into ``lanes``, and the column
-    ``salt_by`` deals the stream's rows out over them.
+    A small ``lookup`` is broadcast, and a larger one is left to `skew_join`. Without adaptive
+    execution it is copied into ``lanes`` instead, and the column ``salt_by`` deals the stream's
+    rows out over them.
     """
     if can_broadcast(lookup, max_broadcast_rows):
         return stream.join(F.broadcast(lookup), key)
+    settings = stream.sparkSession.conf
+    if stateless and all(settings.get(name).lower() == "true" for name in _STREAM_SKEW_SETTINGS):
+        return skew_join(stream, lookup, key)
     salted = stream.withColumn("_lane", F.pmod(F.hash(salt_by), lanes))
     copies = lookup.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
     return salted.join(copies.hint("merge"), [key, "_lane"]).drop("_lane")

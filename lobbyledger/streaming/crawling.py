@@ -31,7 +31,9 @@ def page_ingest(responses: DataFrame, aliases: DataFrame, folder: str) -> LiveTa
     spark = responses.sparkSession
     paid = drop_zero_spend(parse_filings(page_results(responses)))
     owners = alias_owners(aliases).select(F.col("alias").alias("client_name"), "company")
-    labelled = stream_lookup(flatten_filings(paid), owners, "client_name", salt_by="response_id")
+    labelled = stream_lookup(
+        flatten_filings(paid), owners, "client_name", salt_by="response_id", stateless=True
+    )
     candidates = labelled.where(F.col("filing_uuid").isNotNull()).select(
         *schemas.FILING_COLUMNS, "response_id", "position"
     )

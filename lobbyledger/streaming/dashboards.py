@@ -36,8 +36,9 @@ def annual_spend(filings: DataFrame, sectors: DataFrame, folder: str) -> LiveTab
     needed = filings.select("ingest_seq", "filing_uuid", "company", "filing_year", "lobbying_spend")
 
     def store(rows: DataFrame, batch: int) -> None:
+        # These rows are narrow, so sorting them takes less memory than counting their keys.
         sums = (
-            dated(first_arrivals(rows, "filing_uuid", "ingest_seq", folder, batch))
+            dated(first_arrivals(rows, "filing_uuid", "ingest_seq", folder, batch, sifted=False))
             .groupBy(keys)
             .agg(F.count("*").alias("n_filings"), total("lobbying_spend").alias("annual_spend_usd"))
         )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lobbyledger.functions import ColumnOrName
+from lobbyledger.operators.bloom import BloomFilter, sift
 from lobbyledger.operators.ingest import union_batches
 from lobbyledger.operators.ranking import first_per_key
 from lobbyledger.sinks.batches import AppendTable, UpsertTable
@@ -119,19 +120,32 @@ def appended(rows: DataFrame, folder: str) -> LiveTable:
 
 
 def first_arrivals(
-    rows: DataFrame, key: str, order_by: ColumnOrName, folder: str, batch: int
+    rows: DataFrame, key: str, order_by: ColumnOrName, folder: str, batch: int, sifted: bool = True
 ) -> DataFrame:
     """A batch's first row of each key that no earlier batch had; null is a key like any other.
 
-    Only the keys are remembered, in ``seen`` under ``folder``.
+    Only the keys are remembered, in ``seen`` under ``folder``. If ``sifted``, those that repeat,
+    within the batch or from an earlier one, go into a Bloom filter, and only rows that it claims
+    are shuffled. ``rows`` are read several times, so they should be materialized.
     """
-    keyed = first_per_key(rows, [key], order_by).withColumn("key", F.struct(key))
-    keys = keyed.select("key", F.lit(batch).alias("first_batch"))
+    remembered = F.struct(key).alias("key"), F.lit(batch).alias("first_batch")
+    keys = rows.select(*remembered)
     seen = UpsertTable(rows.sparkSession, f"{folder}/seen", keys.schema, ["key"])
-    earlier = seen.read(before=batch, matching=rows.select(F.struct(key).alias("key")))
-    new = materialize(keyed.join(earlier, "key", "left_anti") if batch else keyed)
-    seen.upsert(new.withColumn("first_batch", F.lit(batch)), batch)
-    return new.drop("key")
+    earlier = seen.read(before=batch, matching=keys.select("key")).select("key")
+    repeated = None
+    if sifted:
+        earlier = materialize(earlier) if batch else earlier
+        counts = rows.select(key).union(earlier.select("key.*")).groupBy(F.xxhash64(key)).count()
+        # Stored first, so that no task holds both the counts and the words of the filter.
+        hashes = materialize(counts.where(F.col("count") > 1).drop("count"))
+        repeated = BloomFilter.of_hashes(hashes)
+    suspects, unique = sift(rows, key, repeated)
+    firsts = first_per_key(suspects, [key], order_by)
+    if batch:
+        firsts = firsts.join(earlier, F.struct(key) == F.col("key"), "left_anti")
+    new = materialize(firsts.union(unique))
+    seen.upsert(new.select(*remembered), batch)
+    return new
 
 
 def accumulate(

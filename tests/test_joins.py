@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lobbyledger.operators.joins import pair_join, skew_join, stream_lookup
+from tests.plans import plan_of
 
 N_ROWS = 90_000
 
@@ -50,6 +51,16 @@ def test_a_lookup_is_broadcast_or_salted(rows, lookup, as_if_large, max_broadcas
     assert ("Broadcast" in capsys.readouterr().out) == (max_broadcast_rows == 5000)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_stateless_lookup_is_salted_only_if_spark_cannot_split_it(
+    rows, lookup, as_if_large, configure, adaptive
+):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    joined = stream_lookup(rows, lookup, "key", "id", max_broadcast_rows=0, stateless=True)
+    assert_whole_and_even(joined)
+    assert ("_lane" in plan_of(joined)) == (adaptive == "false")
+
+
 def test_no_task_makes_most_of_a_large_key_s_pairs(spark, as_if_large):
     key = F.when(F.col("id") < 1500, F.col("id") % 3).otherwise(F.col("id"))
     left = spark.range(2000).select(key.alias("key"), F.col("id").alias("one"))

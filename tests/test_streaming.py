@@ -11,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from lobbyledger import schemas
+from lobbyledger.operators import joins
+from lobbyledger.operators.bloom import BloomFilter
 from lobbyledger.queries import streams
 from lobbyledger.sinks.batches import UpsertTable
 from lobbyledger.sinks.files import write_filing_table
 from lobbyledger.sources.pages import unparseable_pages
 from lobbyledger.sources.tables import Tables
-from lobbyledger.streaming import crawling, dashboards
+from lobbyledger.streaming import crawling, dashboards, runner
 from tests import rows
 from tests.comparing import assert_matches_sql, statement_of
+from tests.plans import measure, plan_of
 from tests.rows import filing, frame, tuples
 
 NEED_ORDERED_BATCHES = {
@@ -144,6 +147,46 @@ def test_page_ingest_stores_whole_filings_and_quarantines_pages(spark, awkward_d
     assert broken == tuples(spark.read.parquet(f"{out_dir}/quarantine/table"), "response_id") != []
 
 
+def test_rows_with_a_new_key_arrive_without_a_shuffle(spark, spread_out, monkeypatch, out_dir):
+    shuffled, materialize = [], runner.materialize
+
+    def counting(kept):
+        if "text" in kept.columns:
+            shuffled.append(measure(kept, "shuffleRecordsWritten"))
+        return materialize(kept)
+
+    monkeypatch.setattr(runner, "materialize", counting)
+    for batch, start in enumerate([0, 4990]):
+        numbers = spark.range(start, start + 5000).union(spark.range(start + 20, start + 30))
+        arrived = numbers.selectExpr("id", "string(id) AS uuid", "'words' AS text")
+        new = runner.first_arrivals(arrived, "uuid", "id", out_dir, batch)
+        assert tuples(new, "id") == [(n,) for n in range(5000 * batch, start + 5000)]
+    assert len(shuffled) == 2 and max(shuffled) < 250
+
+
+@pytest.mark.parametrize("has_filter", [True, False])
+def test_null_empty_and_repeated_keys_arrive_once(spark, monkeypatch, out_dir, has_filter):
+    if not has_filter:
+        monkeypatch.setattr(BloomFilter, "of_hashes", lambda hashes: None)
+    batches = [
+        ([("a", 2), ("a", 1), ("a", 1), (None, 3), ("", 4)], [(None, 3), ("", 4), ("a", 1)]),
+        ([], []),
+        ([(None, 5), ("", 6), ("a", 7), ("b", 9), ("b", 8), ("c", 10)], [("b", 8), ("c", 10)]),
+    ]
+    for batch, (arrived, expected) in enumerate(batches):
+        arrived = spark.createDataFrame(arrived, "uuid string, place int").coalesce(1)
+        assert tuples(runner.first_arrivals(arrived, "uuid", "place", out_dir, batch)) == expected
+
+
+def test_pages_meet_a_long_alias_list_without_copying_it(spark, awkward_dir, monkeypatch, out_dir):
+    monkeypatch.setattr(joins, "can_broadcast", lambda *_: False)
+    tables = Tables(spark, awkward_dir)
+    live = crawling.page_ingest(tables.stream("api_responses"), tables.aliases, out_dir)
+    assert not any("_lane" in plan_of(writer._df) for writer in live.writers)
+    stored = streams.stream_page_ingest(spark, awkward_dir, out_dir)
+    assert_matches_sql(stored, streams.STREAM_PAGE_INGEST_SQL, awkward_dir)
+
+
 def test_an_upsert_table_reads_the_same_across_snapshots(spark, out_dir):
     schema = StructType.fromDDL("key int, value int")
     table = UpsertTable(spark, out_dir, schema, ["key"], snapshot_every=3)
