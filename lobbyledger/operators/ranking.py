stream_topic_alerts: slice only hot keys for running totals

Symptom: Every company, topic and year went through the sliced running sum that only a hot key needs.
Evidence: On 607,178 filings, the 953,747 topic matches were shuffled twice and their subtotals four more times: 102 MB written and read for 46 MB of filings.
Fix: Count the matches in a bounded number of key groups, slice only keys with more than half a task's share, and sum the others in one window. Without a hot key, the closing totals share that window's shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 632 -> 626 s, shuffle 0.94 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 487 -> 210 MB; at 6 GB of input CPU 2230 -> 2075 s, shuffle 5.60 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.50 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 998 -> 780 MB; with hot keys, at 1 GB of input CPU 563 -> 546 s, shuffle 0.83 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 487 -> 371 MB.

@@ -9,6 +9,9 @@ from lobbyledger.functions import ColumnOrName
 from lobbyledger.functions.numbers import or_zero
 from lobbyledger.staging import materialize
 
+# Keys are counted in this many groups per task, so that few keys share a hot key's group.
+_GROUPS_PER_TASK = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:
     """Each key's row with the lowest ``order_by``; null is a key like any other.
@@ -31,11 +34,39 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """True for every key with over half a task's share of ``rows``; none if no key has that many.
+
+    Groups of keys are counted, so what is shuffled and collected does not grow with the keys.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64(*keys), _GROUPS_PER_TASK * n_tasks)
+    sizes = dict(rows.groupBy(group).count().collect())
+    most = sum(sizes.values()) / n_tasks / 2
+    hot = [number for number, size in sizes.items() if size > most]
+    return group.isin(hot) if hot else None
+
+
+def _sums_in_one_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sums: Mapping[str, Column]
+) -> DataFrame:
+    # Rows with a null key are left out, as they are where slices are joined to their offsets.
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    overall = {f"{name}_overall": F.sum(value).over(every) for name, value in sums.items()}
+    return rows.withColumns(running | overall)
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     sums: Mapping[str, Column],
+    slice_all: bool = True,
 ) -> DataFrame:
     """Add a running sum ``<name>`` and its final value ``<name>_overall`` for each of ``sums``.
 
@@ -43,11 +74,20 @@ def running_sums(
     the sort order. Each slice is summed on its own and then offset by the slices before it, so the
     only window over a whole key sees one row per slice.
 
+    Slicing shuffles the rows twice. Without ``slice_all`` only hot keys are sliced, and the others
+    are shuffled once. That takes a pass to count them, so ``rows`` should be materialized.
+
     Keys must not be null, and ``order`` must leave no ties. With no keys, all rows form one run.
     """
     if not keys:
         # A constant key avoids Spark's warning that the window takes all data; it takes subtotals.
         return running_sums(rows.withColumn("_all", F.lit(0)), ["_all"], order, sums).drop("_all")
+    if not slice_all:
+        is_hot = _is_hot(rows, keys)
+        if is_hot is None:
+            return _sums_in_one_window(rows, keys, order, sums)
+        sliced = running_sums(rows.where(is_hot), keys, order, sums)
+        return _sums_in_one_window(rows.where(~is_hot), keys, order, sums).unionByName(sliced)
     terms = {f"_term_{name}": value for name, value in sums.items()}
     # Slice borders come from a sample, so they are fixed here before two plans depend on them.
     sliced = materialize(

@@ -98,7 +98,7 @@ def topic_alerts(
         running = {"n_filings": F.col("n"), "spend_usd": F.col("usd")}
         reached = F.when(F.col("spend_usd") >= threshold_usd, F.col("ingest_seq"))
         closing = materialize(
-            running_sums(steps, keys, ["ingest_seq"], running)
+            running_sums(steps, keys, ["ingest_seq"], running, slice_all=False)
             .groupBy(keys)
             .agg(
                 F.sum("n").alias("n"),

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lobbyledger.operators.filters import dated, labelled
 from lobbyledger.sources.tables import Tables
 from tests import rows
 from tests.comparing import assert_same_rows
+from tests.plans import measure
 from tests.rows import activity, filing, frame, raw_filing, tuples
 
 
@@ -85,6 +87,17 @@ def test_running_sums_cross_slice_borders(spark, spread_out):
     assert tuples(summed, *table.columns, "sum", "sum_overall") == sorted(expected)
 
 
+@pytest.mark.parametrize("n_hot", [0, 2000])
+def test_slicing_only_hot_keys_gives_the_same_sums(spark, spread_out, n_hot):
+    key = f"CASE WHEN id < {n_hot} THEN -1 WHEN id % 97 > 0 THEN id % 300 END AS key"
+    table = spark.range(4000).selectExpr(key, "id AS place", "id % 19 - 9 AS value")
+    summing = partial(ranking.running_sums, table, ["key"], ["place"], {"sum": F.col("value")})
+    summed, sliced = summing(slice_all=False), summing()
+    assert tuples(summed, *sliced.columns) == tuples(sliced)
+    assert summed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+    assert measure(summed, "shuffleRecordsWritten") < 4100
+
+
 def test_profile_defaults_and_agency_ties(spark):
     filings = [
         filing("Acme", 2020, 5, agencies=["C", " B ", "A", "", "nan"]),

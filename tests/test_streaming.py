@@ -21,7 +21,7 @@ from lobbyledger.sources.tables import Tables
 from lobbyledger.streaming import crawling, dashboards, runner
 from tests import rows
 from tests.comparing import assert_matches_sql, statement_of
-from tests.plans import measure, plan_of
+from tests.plans import inputs_of, measure, plan_of
 from tests.rows import filing, frame, tuples
 
 NEED_ORDERED_BATCHES = {
@@ -187,6 +187,23 @@ def test_pages_meet_a_long_alias_list_without_copying_it(spark, awkward_dir, mon
     assert_matches_sql(stored, streams.STREAM_PAGE_INGEST_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("n_hot", [0, 400])
+def test_alerts_slice_only_hot_keys(spark, spread_out, stored_plans, tmp_path, out_dir, n_hot):
+    amounts = [200_000, None, -100_000, 150_000, -300_000, 400_000]
+    usual = [filing(f"C{n}", usd=usd, issue_codes=["TRD"]) for usd in amounts for n in range(200)]
+    hot = [filing("Hot", usd=1000, issue_codes=["TRD"])] * n_hot
+    odd = [filing(None, issue_codes=["TRD"]), filing(year=None, issue_codes=["TRD"]), filing()]
+    terms = rows.terms(("trade", "issue_code", "TRD"), ("trade", "keyword", "tariff"))
+    folder = rows.write_tables(tmp_path / "data", filings=[*usual, *hot, *odd], topic_terms=terms)
+    found = streams.stream_topic_alerts(spark, folder, out_dir)
+    assert_matches_sql(found, streams.STREAM_TOPIC_ALERTS_SQL, folder)
+    assert found.count() == 200 + bool(n_hot)
+    if n_hot:
+        assert any("rangepartitioning" in plan for plan in stored_plans)
+    else:
+        assert len(inputs_of("Exchange", stored_plans)) == 1
+
+
 def test_an_upsert_table_reads_the_same_across_snapshots(spark, out_dir):
     schema = StructType.fromDDL("key int, value int")
     table = UpsertTable(spark, out_dir, schema, ["key"], snapshot_every=3)
